@@ -1,0 +1,91 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+import operator
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+from tillscope.functions.names import column
+from tillscope.session import checkpoint_with, shuffle_partitions
+
+BROADCAST_SETTING = "spark.tillscope.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A checkpointed table of per-key facts, whose measured size decides how it is joined."""
+
+    table: DataFrame
+    rows: int
+    fits_broadcast: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Lookup":
+        """Checkpoint ``table``, measuring it on the way."""
+        stored, size = checkpoint_with(table, rows=F.count("*"), bytes=F.sum(_row_bytes(table)))
+        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+        return cls(stored, size["rows"], (size["bytes"] or 0) < limit)
+
+    def select(self, *columns: Column | str) -> "Lookup":
+        """Narrow or rename the table without measuring it again."""
+        return replace(self, table=self.table.select(*columns))
+
+    def attach(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", work: DataFrame | None = None
+    ) -> DataFrame:
+        """Join ``rows`` to the table: by broadcast if it fits, else by ``salted_join``."""
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        return salted_join(rows, self.table, keys, how, work)
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    variable = [
+        F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
+        for field in table.schema
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
+    ]
+    return sum(variable, F.lit(8 * (len(table.columns) + 1)).cast("long"))
+
+
+def lookup_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Give each row the facts of its key. Without keys, ``facts`` is one row that holds for all."""
+    if keys:
+        return Lookup.of(facts).attach(rows, keys, how)
+    return rows.withColumn("_facts", facts.select(F.struct("*")).scalar()).select("*", "_facts.*").drop("_facts")
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", work: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join in which a hot key is shared among several tasks.
+
+    ``work`` has one row per key and its cost in a column ``work``; by default the cost is the key's
+    number of left rows. A key that costs more than one task's share gets that many lanes. Each of
+    its left rows takes one lane and its right rows are copied to all, so other keys pay nothing.
+    """
+    tasks = shuffle_partitions(left.sparkSession)
+    if work is None:
+        work = left.groupBy(*keys).agg(F.count("*").alias("work"))
+    work, cost = checkpoint_with(work, total=F.sum("work"), highest=F.max("work"))
+    if not cost["total"] or cost["highest"] * tasks <= cost["total"]:
+        return left.repartition(tasks, *keys).join(right, list(keys), how)
+
+    # Fewer than `tasks` keys can each hold more than 1/tasks of the work, which bounds the broadcast.
+    lanes = F.ceil(F.col("work") * (tasks / cost["total"])).cast("int")
+    hot = work.where(lanes > 1).select(*(F.col(key).alias(f"_hot_{key}") for key in keys), lanes.alias("_lanes"))
+    is_hot = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys))
+
+    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), is_hot, "left").withColumn("_lane", lane).drop(*hot.columns)
+
+    # The partition number parts exact copies, and a retried task still picks the same lanes.
+    lane_count = F.coalesce("_lanes", F.lit(1))
+    spread = with_lane(left, F.pmod(F.hash(F.spark_partition_id(), *map(column, left.columns)), lane_count))
+    copied = with_lane(right, F.explode(F.sequence(F.lit(0), lane_count - 1)))
+    return spread.repartition(tasks, *keys, "_lane").join(copied, [*keys, "_lane"], how).drop("_lane")
