@@ -1,0 +1,41 @@
+"""Every query whose result SQL can state is compared with that SQL, run by DuckDB."""
+
+from importlib import import_module
+
+import pytest
+
+from tests.support import assert_matches_sql
+from tillscope.errors import NoRowsError
+
+AREAS = ("ingest", "customers", "segments", "baskets", "statistics", "preprocessing", "features", "streams")
+REFUSE_EMPTY_INPUT = ("segmentation_clean_lines", "rfm_table", "rfm_standardized")
+
+
+def _queries_with_sql():
+    for area in AREAS:
+        queries, statements = (vars(import_module(f"tillscope.plans.{area}{suffix}")) for suffix in ("", "_sql"))
+        for name, query in queries.items():
+            if getattr(query, "__module__", None) == f"tillscope.plans.{area}" and name.upper() in statements:
+                yield pytest.param(query, statements[name.upper()], id=name)
+
+
+each_query = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+
+
+@each_query
+def test_on_the_sample_tables(spark, data_dir, query, sql):
+    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+
+@each_query
+def test_on_odd_rows_by_the_paths_for_large_data(spark, odd_dir, as_if_large, query, sql):
+    assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
+
+
+@each_query
+def test_on_empty_tables(spark, empty_dir, query, sql):
+    if query.__name__ in REFUSE_EMPTY_INPUT:
+        with pytest.raises(NoRowsError):
+            query(spark, empty_dir)
+    else:
+        assert_matches_sql(query(spark, empty_dir), empty_dir, sql)
