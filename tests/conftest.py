@@ -6,7 +6,7 @@ import pytest
 
 from tests.odd_tables import write_odd_tables
 from tests.support import add_file, configured
-from tillscope.operators.skew import BROADCAST_SETTING
+from tillscope.operators.joins import BROADCAST_SETTING
 from tillscope.session import build_session
 from tillscope.sources.tables import SCHEMAS
 

@@ -7,8 +7,8 @@ whose layouts differ from row to row and whose malformed lines must be told apar
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear and off the stack, however long the line.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# A quoted or a plain field. Possessive quantifiers keep matching linear and off the stack, however long the line.
+_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -21,15 +21,10 @@ def split_lines(content: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """A line's comma-separated values, or null if it uses a quote other than around a whole field."""
-    enclosed = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED), F.transform(enclosed, _unquote)
-    )
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    # No line holds a line feed, so one can stand in for each comma that separates fields.
+    marked = F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD}", "\n$1$2")
+    unquoted = F.replace(F.substr(marked, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), F.split(unquoted, "\n"))
 
 
 def position_of(header: Column, *names: str) -> Column:

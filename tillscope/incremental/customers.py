@@ -13,8 +13,8 @@ from tillscope.session import checkpoint, concurrently
 from tillscope.sources.state import BatchStore, KeyedTable
 
 CUSTOMERS = KeyedTable("customers", ["customer_id"], {"last_purchase": F.max, "frequency": F.sum, "monetary": F.sum})
-_COUNTED_INVOICES = "counted_invoices"
-_INVOICE_KEY = ["customer_id", "invoice_no"]
+COUNTED_INVOICES = "counted_invoices"
+INVOICE_KEY = ("customer_id", "invoice_no")
 
 
 def merge_customers(store: BatchStore, lines: DataFrame, batches: Batches) -> None:
@@ -25,26 +25,31 @@ def merge_customers(store: BatchStore, lines: DataFrame, batches: Batches) -> No
     lines, numbers = unapplied(store, lines, batches)
     if not numbers:
         return
-    invoices = lines.groupBy("batch", *_INVOICE_KEY).agg(
-        F.max("invoice_date").alias("last_purchase"), F.sum("total_price").alias("monetary")
-    )
-    if store.has(_COUNTED_INVOICES):
-        counted = recent_invoices(store.read(_COUNTED_INVOICES), lines).withColumn("batch", F.lit(-1))
-        invoices = invoices.unionByName(counted, allowMissingColumns=True)
-    is_new = F.col("batch") == F.min("batch").over(Window.partitionBy(*_INVOICE_KEY))
-    invoices = checkpoint(invoices.withColumn("is_new", is_new).where("batch >= 0"))
+    invoices = checkpoint(_invoice_parts(store, lines))
     changes = invoices.groupBy("batch", "customer_id").agg(
         F.max("last_purchase").alias("last_purchase"),
         F.count_if("is_new").alias("frequency"),
         F.sum("monetary").alias("monetary"),
     )
-    keys, customers = concurrently(
+    counted, customers = concurrently(
         store.spark,
-        lambda: store.stage_batches(_COUNTED_INVOICES, invoices.where("is_new").select("batch", *_INVOICE_KEY), numbers),
-        lambda: store.stage_batches(CUSTOMERS.name, changes, numbers),
+        lambda: store.stage_batches(COUNTED_INVOICES, invoices.where("is_new").select("batch", *INVOICE_KEY), numbers),
+        lambda: store.stage_batches(CUSTOMERS, changes, numbers),
     )
     for number in numbers:
-        store.commit(number, keys[number], store.compacted(CUSTOMERS, customers[number]), **batches[number])
+        store.commit(number, counted[number], customers[number], **batches[number])
+
+
+def _invoice_parts(store: BatchStore, lines: DataFrame) -> DataFrame:
+    """What each batch brings of each invoice; ``is_new`` if neither the store nor an earlier batch had any of it."""
+    parts = lines.groupBy("batch", *INVOICE_KEY).agg(
+        F.max("invoice_date").alias("last_purchase"), F.sum("total_price").alias("monetary")
+    )
+    if store.has(COUNTED_INVOICES):
+        counted = recent_invoices(store.read(COUNTED_INVOICES), lines).withColumn("batch", F.lit(-1))
+        parts = parts.unionByName(counted, allowMissingColumns=True)
+    is_new = F.col("batch") == F.min("batch").over(Window.partitionBy(*INVOICE_KEY))
+    return parts.withColumn("is_new", is_new).where("batch >= 0")
 
 
 def stored_rfm(store: BatchStore) -> DataFrame:

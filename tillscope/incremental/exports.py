@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from tillscope.operators.exports import loadable_lines, parse_exports, quarantine
-from tillscope.operators.sheets import fingerprints, sheet_lines
+from tillscope.operators.joins import Lookup
+from tillscope.operators.sheets import fingerprints
 from tillscope.session import checkpoint, concurrently
 from tillscope.sources.state import BatchStore, Staged
 
@@ -16,11 +17,12 @@ _FINGERPRINTS = "file_fingerprints"
 def load_exports(store: BatchStore, files: DataFrame) -> None:
     """Append the typed ``LINES`` and the ``QUARANTINE`` of every ``file_id`` that the store has not loaded."""
     if store.has(_LOADED_IDS):
-        files = files.join(store.read(_LOADED_IDS), "file_id", "left_anti")
-    parsed = checkpoint(parse_exports(sheet_lines(files)))
+        new_ids = files.select("file_id").join(store.read(_LOADED_IDS), "file_id", "left_anti")
+        files = Lookup.of(new_ids).attach(files, ["file_id"], "left_semi")
+    parsed = checkpoint(parse_exports(files))
     staged = concurrently(
         store.spark,
-        lambda: store.stage(LINES, loadable_lines(parsed)),
+        lambda: store.stage(LINES, loadable_lines(parsed).drop("priced")),
         lambda: store.stage(QUARANTINE, quarantine(parsed)),
         lambda: store.stage(_LOADED_IDS, files.select("file_id")),
     )
@@ -32,13 +34,13 @@ def stage_exports(store: BatchStore, files: DataFrame) -> tuple[DataFrame, Stage
 
     Committing the second result marks them as seen.
     """
-    unseen = fingerprints(files)
+    arrived = fingerprints(files)
     if store.has(_FINGERPRINTS):
-        unseen = unseen.join(store.read(_FINGERPRINTS), ["file_name", "digest"], "left_anti")
-    unseen = checkpoint(unseen)
+        arrived = arrived.join(store.read(_FINGERPRINTS), ["file_name", "digest"], "left_anti")
+    unseen = Lookup.of(arrived)
     parsed, seen = concurrently(
         store.spark,
-        lambda: checkpoint(parse_exports(sheet_lines(files.join(unseen, "file_id", "left_semi")))),
-        lambda: store.stage(_FINGERPRINTS, unseen),
+        lambda: checkpoint(parse_exports(unseen.select("file_id").attach(files, ["file_id"], "left_semi"))),
+        lambda: store.stage(_FINGERPRINTS, unseen.table),
     )
     return parsed, seen

@@ -1,10 +1,9 @@
 """Catching a stored result up with the loads that it has not seen, one batch per calendar month."""
 
-from collections.abc import Callable, Mapping
-from itertools import batched
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import moment, period_start
@@ -15,6 +14,8 @@ Batches = Mapping[int, Mapping[str, Any]]
 # Takes the lines of some batches, marked in a column ``batch``, and commits those batches in order.
 Merge = Callable[[BatchStore, DataFrame, Batches], None]
 
+_LINES_PER_CORE = 500_000
+
 
 def loaded_after(lines: DataFrame, mark: str | None) -> DataFrame:
     """The lines that were loaded later than ``mark``, or all if there is none."""
@@ -31,26 +32,37 @@ def recent_invoices(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     return stored.where(F.col("invoice_no") >= arrivals.select(F.min("invoice_no")).scalar())
 
 
-def merge_monthly_loads(store: BatchStore, lines: DataFrame, merge: Merge, months_per_pass: int = 12) -> None:
+def merge_monthly_loads(store: BatchStore, lines: DataFrame, merge: Merge, lines_per_pass: int | None = None) -> None:
     """Commit one batch for each month of ``loaded_at`` with lines that the store has not seen, oldest first.
 
     Each commit records its ``month`` and how far it has ``loaded_through``. So a repeated call changes
     nothing, a stopped one resumes at the first uncommitted month, and the rest of a month that was
-    still loading becomes a batch of its own. Loads must become visible in the order of ``loaded_at``.
+    still loading becomes a batch of its own. Loads must become visible whole and in the order of ``loaded_at``.
 
-    A backlog's changes are worked out ``months_per_pass`` at a time, in one scan. That only saves
-    scans: every month's commit holds the same rows as if it had been merged alone.
+    Months too small to occupy the cluster share a pass, until it has ``lines_per_pass`` lines. That only
+    saves jobs: each still gets its own commit, with the same rows as if it had been merged alone.
     """
-    fresh = loaded_after(lines, store.facts.get("loaded_through"))
+
+    def unseen() -> DataFrame:
+        return loaded_after(lines, store.facts.get("loaded_through"))
+
     month = period_start(F.col("loaded_at"), "month")
-    months = sorted(fresh.groupBy(month).agg(F.max("loaded_at").cast("string")).collect())
+    extent = F.max("loaded_at").cast("string").alias("end"), F.count("*").alias("lines")
+    months = sorted(unseen().groupBy(month.alias("start")).agg(*extent).collect())
     if not months and store.last_batch < 0:
-        merge(store, fresh.withColumn("batch", F.lit(0)), {0: {}})
-    for backlog in batched(months, months_per_pass):
+        merge(store, unseen().withColumn("batch", F.lit(0)), {0: {}})
+    for due in _passes(months, lines_per_pass or _LINES_PER_CORE * store.spark.sparkContext.defaultParallelism):
         first = store.last_batch + 1
-        place = F.array_position(F.lit([start for start, _ in backlog]), month).cast("int")
-        batches = {
-            number: {"month": start.isoformat(), "loaded_through": mark}
-            for number, (start, mark) in enumerate(backlog, start=first)
-        }
-        merge(store, fresh.where(place > 0).withColumn("batch", place + (first - 1)), batches)
+        batch = F.array_position(F.lit([load.start for load in due]), month).cast("int") + (first - 1)
+        facts = [{"month": load.start.isoformat(), "loaded_through": load.end} for load in due]
+        arrivals = unseen().where(F.col("loaded_at") <= moment(due[-1].end))
+        merge(store, arrivals.withColumn("batch", batch), dict(enumerate(facts, start=first)))
+
+
+def _passes(months: Sequence[Row], lines_per_pass: int) -> Iterator[list[Row]]:
+    due = []
+    for month in months:
+        due.append(month)
+        if sum(load.lines for load in due) >= lines_per_pass or month is months[-1]:
+            yield due
+            due = []

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tillscope.functions.numeric import count_reaching
 from tillscope.incremental.loads import Batches, recent_invoices, unapplied
 from tillscope.operators.baskets import product_counts
+from tillscope.operators.joins import Lookup, lookup_join
 from tillscope.operators.partners import pairs_formed
 from tillscope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, has_support, pair_rules
-from tillscope.operators.skew import Lookup
-from tillscope.session import checkpoint, checkpoint_with, concurrently
+from tillscope.session import checkpoint, concurrently
 from tillscope.sources.state import BatchStore, KeyedTable
 
 PAIRS = KeyedTable("pairs", ["first_product", "second_product"], {"baskets": F.sum})
@@ -24,7 +24,7 @@ PRODUCTS = KeyedTable("products", ["description"], {"baskets": F.sum})
 RULES = "rules"
 _ITEMS = "basket_items"
 _TRACKED = "tracked_products"
-_ITEM_KEY = ["invoice_no", "description"]
+_ITEM_KEY = ("invoice_no", "description")
 
 
 def _touched_baskets(store: BatchStore, lines: DataFrame) -> DataFrame:
@@ -37,14 +37,14 @@ def _touched_baskets(store: BatchStore, lines: DataFrame) -> DataFrame:
 
 
 def _of_invoices(items: DataFrame, wanted: DataFrame) -> DataFrame:
-    return Lookup.of(wanted.select("invoice_no").distinct()).attach(items, ["invoice_no"], "left_semi")
+    return lookup_join(items, wanted.select("invoice_no").distinct(), ["invoice_no"], "left_semi")
 
 
 def _invoice_costs(items: DataFrame) -> DataFrame:
     """Per invoice: the ``work`` of pairing its new products, and the batch that ``opened`` it, if any."""
     return items.groupBy("invoice_no").agg(
-        (F.count("batch").cast("double") * F.count("*")).alias("work"),
-        F.when(F.count("batch") == F.count("*"), F.min("batch")).alias("opened"),
+        F.expr("double(count(batch)) * count(*) AS work"),
+        F.expr("IF(count(batch) = count(*), min(batch), NULL) AS opened"),
     )
 
 
@@ -54,15 +54,16 @@ def merge_all_pairs(store: BatchStore, lines: DataFrame, batches: Batches) -> No
     if not numbers:
         return
     items = _touched_baskets(store, lines)
-    costs, opened = checkpoint_with(_invoice_costs(items), **{f"in_{n}": F.expr(f"count_if(opened = {n})") for n in numbers})
-    new_items, pairs = concurrently(
+    costs = checkpoint(_invoice_costs(items))
+    new_items, pairs, opened = concurrently(
         store.spark,
         lambda: store.stage_batches(_ITEMS, items.where("batch IS NOT NULL"), numbers),
-        lambda: store.stage_batches(PAIRS.name, pairs_formed(items, costs), numbers),
+        lambda: store.stage_batches(PAIRS, pairs_formed(items, costs), numbers),
+        lambda: dict(costs.groupBy("opened").count().collect()),
     )
     for number in numbers:
-        total = store.facts.get("total_baskets", 0) + opened[f"in_{number}"]
-        store.commit(number, new_items[number], store.compacted(PAIRS, pairs[number]), total_baskets=total, **batches[number])
+        total = store.facts.get("total_baskets", 0) + opened.get(number, 0)
+        store.commit(number, new_items[number], pairs[number], total_baskets=total, **batches[number])
 
 
 def stored_pair_counts(store: BatchStore) -> DataFrame:
@@ -85,24 +86,19 @@ def merge_frequent_pairs(
     new_items, products, opened = concurrently(
         store.spark,
         lambda: store.stage(_ITEMS, arrived),
-        lambda: store.stage_upsert(PRODUCTS, product_counts(arrived)),
+        lambda: store.stage(PRODUCTS, product_counts(arrived)),
         lambda: _invoice_costs(items).where("opened IS NOT NULL").count(),
     )
     total = store.facts.get("total_baskets", 0) + opened
-    frequent = store.preview(PRODUCTS, products).where(F.col("baskets") >= count_reaching(F.lit(total), thresholds.min_support))
-    tracked = _tracked_products(store, frequent)
+    needed = count_reaching(F.lit(total), thresholds.min_support)
+    tracked = _tracked_products(store, store.preview(products).where(F.col("baskets") >= needed))
     countable = checkpoint(_countable_items(store, items, tracked, batch))
     pairs, now_tracked = concurrently(
         store.spark,
-        lambda: store.stage_upsert(PAIRS, pairs_formed(countable, _invoice_costs(countable)).drop("batch")),
+        lambda: store.stage(PAIRS, pairs_formed(countable, _invoice_costs(countable)).drop("batch")),
         lambda: store.stage(_TRACKED, tracked.table.select("description"), replaces=True),
     )
-    itemsets = store.preview(PAIRS, pairs).select(
-        F.array_distinct(F.array("first_product", "second_product")).alias("itemset"),
-        "baskets",
-        F.lit(total).cast("long").alias("total_baskets"),
-    )
-    rules = store.stage(RULES, pair_rules(itemsets.where(has_support(thresholds.min_support)), thresholds), replaces=True)
+    rules = store.stage(RULES, _rules_of(store.preview(pairs), total, thresholds), replaces=True)
     store.commit(batch, new_items, products, now_tracked, pairs, rules, total_baskets=total)
 
 
@@ -112,14 +108,20 @@ def _tracked_products(store: BatchStore, frequent: DataFrame) -> Lookup:
     if store.has(_TRACKED):
         products = products.union(store.read(_TRACKED).select("description", F.lit(False)))
         products = products.groupBy("description").agg(F.bool_and("promoted").alias("promoted"))
-    return Lookup.of(products)
+    return Lookup.of(products, promotions=F.count_if("promoted"))
 
 
 def _countable_items(store: BatchStore, items: DataFrame, tracked: Lookup, batch: int) -> DataFrame:
     """The tracked products of every basket that has pairs to count. A promoted product counts as newly arrived."""
-    if store.has(_ITEMS) and not tracked.table.where("promoted").isEmpty():
+    if store.has(_ITEMS) and tracked.summary["promotions"]:
         stored = store.read(_ITEMS)
-        revisited = _of_invoices(stored, tracked.attach(stored, ["description"]).where("promoted"))
+        revisited = _of_invoices(stored, tracked.where("promoted").attach(stored, ["description"], "left_semi"))
         items = items.unionByName(revisited, allowMissingColumns=True).distinct()
     arrives = F.col("promoted") | F.col("batch").isNotNull()
     return tracked.attach(items, ["description"]).select(*_ITEM_KEY, F.when(arrives, batch).alias("batch"))
+
+
+def _rules_of(pairs: DataFrame, total_baskets: int, thresholds: Thresholds) -> DataFrame:
+    itemset = F.array_distinct(F.array("first_product", "second_product")).alias("itemset")
+    itemsets = pairs.select(itemset, "baskets", F.lit(total_baskets).cast("long").alias("total_baskets"))
+    return pair_rules(itemsets.where(has_support(thresholds.min_support)), thresholds)

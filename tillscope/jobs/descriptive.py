@@ -97,7 +97,8 @@ def run_descriptive_report(
         if records is not None and set(measures) <= set(records.columns):
             return records.select(*(name for name in records.columns if name in (*_KEYS, *measures)))
         given = set(measures) <= set(fallback or ())
-        notes.append(f"the input lacks {' or '.join(measures)}: {'using the fallback values' if given else 'no values'}")
+        remedy = "using the fallback values" if given else "no values"
+        notes.append(f"the input lacks {' or '.join(measures)}: {remedy}")
         _log.warning(notes[-1])
         rows = zip(*(map(float, fallback[name]) for name in measures), strict=True) if given else []
         return local_table(spark, rows, ", ".join(f"{name} double" for name in measures))

@@ -5,32 +5,33 @@ number. A stopped run therefore resumes at the first part that has not committed
 lines that the intake fixed. Readers open only ``releases``, where one commit switches every table.
 """
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.incremental.customers import merge_customers, stored_rfm
-from tillscope.incremental.exports import stage_exports
+from tillscope.incremental.exports import QUARANTINE, stage_exports
 from tillscope.incremental.loads import loaded_after
 from tillscope.incremental.pairs import RULES, merge_frequent_pairs
-from tillscope.operators.cleaning import basket_lines, line_total
-from tillscope.operators.exports import is_valid_sale, quarantine
-from tillscope.operators.kmeans import assign_clusters, fit_kmeans
-from tillscope.operators.rfm import RFM_COLUMNS
+from tillscope.operators.centres import nearest_of
+from tillscope.operators.cleaning import SALES_COLUMNS, basket_lines, line_total
+from tillscope.operators.exports import is_valid_sale, loadable_lines, quarantine
+from tillscope.operators.kmeans import KMeans
+from tillscope.operators.rfm import MEASURES, RFM_COLUMNS
 from tillscope.operators.rules import DEFAULT_THRESHOLDS, Thresholds
-from tillscope.operators.segments import Z_SCORES, profiles, standardized
+from tillscope.operators.scaling import fit_scales, standardize
+from tillscope.operators.segments import Z_SCORES, profiles
 from tillscope.session import concurrently
 from tillscope.sources.state import BatchStore, Staged
 
 CUSTOMERS = "customers"
 SEGMENTS = "segments"
-MODELS = "models"
-QUARANTINE = "quarantine"
 _NEW_LINES = "new_lines"
-_LINE_COLUMNS = ("invoice_no", "description", "quantity", "invoice_date", "unit_price", "customer_id", "total_price", "priced")
 
 
 def open_releases(spark: SparkSession, output: str) -> BatchStore:
-    """The latest release: ``CUSTOMERS``, ``SEGMENTS``, ``MODELS`` and ``RULES`` of one and the same night."""
+    """The latest release: ``CUSTOMERS``, ``SEGMENTS`` and ``RULES`` of one night, with its ``model`` as a fact."""
     return BatchStore(spark, f"{output}/releases")
 
 
@@ -46,24 +47,16 @@ def run_nightly_refresh(
         _take_in(intake, lines, files, night)
     new_lines = intake.read(_NEW_LINES)
 
-    def refresh_segments() -> list[Staged]:
+    def refresh_segments() -> tuple[list[Staged], dict]:
         merge_customers(customers, new_lines.where(is_valid_sale()).withColumn("batch", F.lit(night)), {night: {}})
-        points = standardized(stored_rfm(customers))
-        models = fit_kmeans(points, Z_SCORES, "customer_id", [k])
-        assigned = assign_clusters(points, Z_SCORES, models)
-        return concurrently(
-            spark,
-            lambda: releases.stage(CUSTOMERS, assigned.select(*RFM_COLUMNS, "cluster"), replaces=True),
-            lambda: releases.stage(SEGMENTS, profiles(assigned, "cluster"), replaces=True),
-            lambda: releases.stage(MODELS, models, replaces=True),
-        )
+        return _stage_segments(releases, stored_rfm(customers), k)
 
     def refresh_rules() -> Staged:
         merge_frequent_pairs(baskets, basket_lines(new_lines.where("priced")), night, thresholds)
         return releases.stage(RULES, baskets.read(RULES), replaces=True)
 
-    segments, rules = concurrently(spark, refresh_segments, refresh_rules)
-    releases.commit(night, *segments, rules, **intake.facts, **baskets.facts)
+    (segments, model), rules = concurrently(spark, refresh_segments, refresh_rules)
+    releases.commit(night, *segments, rules, model=model, **intake.facts, **baskets.facts)
     return releases
 
 
@@ -73,11 +66,26 @@ def _take_in(intake: BatchStore, lines: DataFrame, files: DataFrame, night: int)
     (exported, seen), (mark,) = concurrently(
         intake.spark, lambda: stage_exports(intake, files), loaded.agg(F.max("loaded_at").cast("string")).first
     )
-    typed = loaded.withColumns({"invoice_no": F.col("invoice_no").cast("string"), "total_price": line_total(), "priced": F.lit(True)})
-    new_lines = typed.select(*_LINE_COLUMNS).union(exported.where("reason IS NULL").select(*_LINE_COLUMNS))
+    as_exported = {"invoice_no": F.col("invoice_no").cast("string"), "total_price": line_total(), "priced": F.lit(True)}
+    typed = loaded.select(*SALES_COLUMNS).withColumns(as_exported)
+    new_lines = typed.union(loadable_lines(exported).select(*typed.columns))
     staged = concurrently(
         intake.spark,
         lambda: intake.stage(_NEW_LINES, new_lines, replaces=True),
         lambda: intake.stage(QUARANTINE, quarantine(exported)),
     )
     intake.commit(night, seen, *staged, loaded_through=mark or intake.facts.get("loaded_through"))
+
+
+def _stage_segments(releases: BatchStore, rfm: DataFrame, k: int) -> tuple[list[Staged], dict]:
+    """Refit the segments. Returns their staged tables, and the scales and centres that define them."""
+    scales = fit_scales(rfm, MEASURES)
+    points = standardize(rfm, scales)
+    (model,) = KMeans(Z_SCORES, "customer_id", [k]).fit(points)
+    assigned = nearest_of(points, Z_SCORES, model.centres)
+    staged = concurrently(
+        releases.spark,
+        lambda: releases.stage(CUSTOMERS, assigned.select(*RFM_COLUMNS, "cluster"), replaces=True),
+        lambda: releases.stage(SEGMENTS, profiles(assigned, "cluster"), replaces=True),
+    )
+    return staged, asdict(model) | {"scales": {name: asdict(scale) for name, scale in scales.items()}}

@@ -83,14 +83,12 @@ def run_preprocessing(spark: SparkSession, source: Source, output: str) -> Prepa
     """Write ``people``, ``people_one_hot`` and ``scaling_comparison`` under ``output``."""
     forms = with_row_id(conform(open_source(spark, source), _SCHEMA, required=[*NUMERIC, "genero"]), "person_id")
     fitted = Preprocessor.fit(forms)
-    enriched = with_income_bands(fitted.transform(forms))
-    people = write_table(enriched.select(*forms.columns, "genero_code", "segmento", "nuevo_segmento", *SCALED), output, "people")
-    filled = people.select(*forms.columns)
-    return PreparedPeople(
-        people,
-        *concurrently(
-            spark,
-            lambda: write_table(one_hot(filled, "genero", dummy_columns(fitted.codes, "genero")), output, "people_one_hot"),
-            lambda: write_table(compare_scalings(people, NUMERIC + SCALED), output, "scaling_comparison"),
-        ),
+    added = ("genero_code", "segmento", "nuevo_segmento", *SCALED)
+    people = write_table(with_income_bands(fitted.transform(forms)).select(*forms.columns, *added), output, "people")
+    wide = one_hot(people.drop(*added), "genero", dummy_columns(fitted.codes, "genero"))
+    further = concurrently(
+        spark,
+        lambda: write_table(wide, output, "people_one_hot"),
+        lambda: write_table(compare_scalings(people, NUMERIC + SCALED), output, "scaling_comparison"),
     )
+    return PreparedPeople(people, *further)

@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.functions.dates import moment
 from tillscope.functions.names import quoted
 from tillscope.operators.components import ComponentModel, component_names, fit_components, project
+from tillscope.operators.prediction import accuracy, confusion, predict_by_nearest_class
 from tillscope.operators.ranking import preview
 from tillscope.operators.selection import best_features, has_counts, is_usable, usable_rows, with_faults
 from tillscope.session import concurrently
@@ -61,7 +63,8 @@ def run_reduction(
 
     axes = component_names(components)
     kept_columns = F.lit(kept).alias("kept_features"), F.array(*kept).alias("kept_values")
-    reduced = write_table(project(usable, features, model, components).select(KEY, label, *kept_columns, *axes), output, "reduced")
+    projected = project(usable, features, model, components)
+    reduced = write_table(projected.select(KEY, label, *kept_columns, *axes), output, "reduced")
     report = {
         "kept_features": kept,
         "variance_ratios": model.variance_ratios[:components],
@@ -84,3 +87,28 @@ def score_pending(
     model = load_model(responses.sparkSession, ComponentModel, model_path)
     pending = responses.where(F.isnull(label) & has_counts(features))
     return project(pending, features, model, components).select(KEY, *component_names(components), "residual")
+
+
+def run_holdout(
+    responses: DataFrame,
+    cutoff: str,
+    output: str,
+    components: int = 2,
+    features: Sequence[str] = HEALTH_FEATURES,
+    label: str = HEALTH_LABEL,
+) -> DataFrame:
+    """See whether the components keep the label: fit before ``cutoff``, and predict the later responses.
+
+    Writes and returns ``predictions``. Their counts by true and predicted class go to ``confusion``, and
+    their accuracy to ``report.json``.
+    """
+    usable = usable_rows(responses, features, label)
+    earlier = F.col("submitted_at") < moment(cutoff)
+    points = project(usable, features, fit_components(usable.where(earlier), features), components)
+    train, test = points.where(earlier), points.where(~earlier)
+    predicted = predict_by_nearest_class(train, test, component_names(components), label)
+    predictions = write_table(predicted.select(KEY, label, "predicted"), output, "predictions")
+    report = accuracy(write_table(confusion(predictions, label), output, "confusion"), label).first().asDict()
+    _log.info("accuracy %(accuracy)s on %(rows)s later responses", report)
+    write_json(responses.sparkSession, f"{output}/report.json", report)
+    return predictions

@@ -1,5 +1,6 @@
 """Customer segmentation, from invoice lines to clusters and the curves for choosing k."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
@@ -8,20 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.errors import require_rows
+from tillscope.jobs.customers import NO_VALID_LINE
 from tillscope.operators.centres import Centres, Iteration, move_centres, nearest_of
 from tillscope.operators.cleaning import segmentation_lines
-from tillscope.operators.kmeans import assign_clusters, fit_kmeans
+from tillscope.operators.kmeans import KMeans, KMeansModel
 from tillscope.operators.rfm import RFM_COLUMNS, rfm, rfm_snapshots
-from tillscope.operators.segments import COORDINATES, Z_SCORES, SegmentModel, profiles, standardized
-from tillscope.operators.silhouette import estimate_silhouette, overall_silhouette
+from tillscope.operators.segments import (
+    CENTRE_SCHEMA,
+    COORDINATES,
+    Z_SCORES,
+    SegmentModel,
+    elbow_and_silhouette,
+    profiles,
+    standardized,
+    sweep_range,
+)
 from tillscope.session import concurrently, local_table
 from tillscope.sources.inputs import Source, read_sales, source_identity
 from tillscope.sources.models import load_model
 from tillscope.sources.progress import ResumableRun
 from tillscope.sources.storage import matching_names, write_table
 
-NO_VALID_LINE = "no valid invoice line remains after cleaning"
-
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -37,96 +45,87 @@ def run_segmentation(
 ) -> Segmentation:
     """Cluster customers by their standardized recency, frequency and monetary value.
 
-    Writes ``clean_lines``, ``rfm``, ``rfm_standardized``, ``models``, ``k_sweep``, ``customers`` and
-    ``profiles`` under ``output``. A stopped run resumes after the last table that it completed.
+    Writes ``clean_lines``, ``rfm``, ``rfm_standardized``, ``customers``, ``profiles`` and ``k_sweep``
+    under ``output``. A stopped run resumes after the last stage that it completed.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    run = ResumableRun(spark, output, {"source": source_identity(source), "k": k, "max_k": max_k, "seed": seed})
-    lines = run.table("clean_lines", lambda: require_rows(segmentation_lines(read_sales(spark, source)), NO_VALID_LINE))
+    sales = segmentation_lines(read_sales(spark, source))
+    run = ResumableRun(spark, output, source=source_identity(source, sales), k=k, max_k=max_k, seed=seed)
+    lines = run.table("clean_lines", lambda: require_rows(sales, NO_VALID_LINE))
     table = run.table("rfm", lambda: rfm(lines))
     points = run.table("rfm_standardized", lambda: standardized(table))
+
     swept = sweep_range(points, max_k)
-    models = run.table("models", lambda: fit_kmeans(points, Z_SCORES, "customer_id", sorted({k, *swept}), [seed]))
-    assigned = assign_clusters(points, Z_SCORES, models.where(F.col("k") == k))
+    kmeans = KMeans(Z_SCORES, "customer_id", sorted({k, *swept}), [seed])
+    fitted = run.step("models", lambda: [asdict(model) for model in kmeans.fit(points)])
+    models = {fields["k"]: KMeansModel(**fields) for fields in fitted}
+    assigned = nearest_of(points, Z_SCORES, models[k].centres)
     tables = concurrently(
         spark,
         lambda: run.table("customers", lambda: assigned.select(*RFM_COLUMNS, "cluster")),
         lambda: run.table("profiles", lambda: profiles(assigned, "cluster")),
-        lambda: run.table("k_sweep", lambda: score_models(points, models.where(F.col("k").isin(swept)))),
+        lambda: run.table("k_sweep", lambda: elbow_and_silhouette(points, [models[size] for size in swept])),
     )
     run.finish()
     return Segmentation(*tables)
 
 
-def sweep_range(points: DataFrame, max_k: int) -> list[int]:
-    """The values of k up to ``max_k`` for which a silhouette exists: from 2 to one less than the points."""
-    return list(range(2, min(max_k, points.count() - 1) + 1))
-
-
-def score_models(points: DataFrame, models: DataFrame) -> DataFrame:
-    """The elbow and silhouette curves: each model's ``k``, ``centres``, ``inertia`` and ``silhouette``."""
-    clusters = estimate_silhouette(assign_clusters(points, Z_SCORES, models), Z_SCORES, "cluster", ["k"])
-    return models.join(overall_silhouette(clusters, ["k"]), "k").select("k", "centres", "inertia", "silhouette")
-
-
-def sweep_k(points: DataFrame, max_k: int = 6, seed: int = 42) -> DataFrame:
-    """Fit and ``score_models`` for every k of the ``sweep_range`` of standardized RFM points."""
-    swept = sweep_range(points, max_k)
-    models = fit_kmeans(points, Z_SCORES, "customer_id", swept or [1], [seed])
-    return score_models(points, models.where(F.col("k").isin(swept)))
-
-
 def score_customers(lines: DataFrame, model_path: str, output: str) -> DataFrame:
     """Write ``customer_segments``: everyone's segment under the ``SegmentModel`` saved at ``model_path``."""
     model = load_model(lines.sparkSession, SegmentModel, model_path)
-    scored = model.assign(rfm(segmentation_lines(lines)))
-    return write_table(scored.select(*RFM_COLUMNS, "segment", "squared_distance", "margin"), output, "customer_segments")
+    scored = model.assign(rfm(segmentation_lines(lines))).drop(*COORDINATES)
+    return write_table(scored, output, "customer_segments")
 
 
-def run_fixed_start(lines: DataFrame, start: Centres, output: str, iterations: int = 10) -> DataFrame:
+def run_fixed_start(
+    spark: SparkSession, source: Source, output: str, start: Centres, iterations: int = 10
+) -> DataFrame:
     """Reproducible k-means: exactly ``iterations`` steps from ``start``, in standardized RFM units.
 
     Every step is recorded as it ends, so a stopped run resumes there, and all are written to the
     table ``iterations``. Returns each customer's final ``cluster`` and ``squared_distance``.
     """
-    spark = lines.sparkSession
-    run = ResumableRun(spark, output, {"source": source_identity(lines), "start": start})
-    points = run.table("points", lambda: standardized(rfm(segmentation_lines(lines))).select("customer_id", *Z_SCORES))
+    sales = segmentation_lines(read_sales(spark, source))
+    run = ResumableRun(spark, output, source=source_identity(source, sales), start=start, iterations=iterations)
+    points = run.table("points", lambda: standardized(rfm(sales)).select("customer_id", *Z_SCORES))
     centres, history = start, []
     for number in range(1, iterations + 1):
         step = Iteration(**run.step(f"iteration_{number}", partial(_iterate, points, Z_SCORES, centres, 1)))
         centres = step.centres
         history.append((number, centres, step.inertia))
-    run.table("iterations", lambda: local_table(spark, history, "iteration int, centres array<array<double>>, inertia double"))
+    schema = "iteration int, centres array<array<double>>, inertia double"
+    run.table("iterations", lambda: local_table(spark, history, schema))
     run.finish()
     return nearest_of(points, Z_SCORES, centres).select("customer_id", "cluster", "squared_distance")
 
 
-def run_quarterly_refit(lines: DataFrame, model: SegmentModel, output: str, iterations: int = 3) -> DataFrame:
+def run_quarterly_refit(
+    spark: SparkSession, source: Source, output: str, model: SegmentModel, iterations: int = 3
+) -> DataFrame:
     """Move the model's centres through each quarter's RFM table in turn, so that segments keep their numbers.
 
     Each quarter is recorded as it ends, so a stopped run resumes there. Writes and returns
     ``quarterly_centres``, with each segment's ``customers`` and centre.
     """
-    spark = lines.sparkSession
-    run = ResumableRun(spark, output, {"source": source_identity(lines), "model": asdict(model), "iterations": iterations})
-    snapshots = run.table("snapshots", lambda: rfm_snapshots(segmentation_lines(lines), "quarter"), ["quarter"])
-    centres, rows = model.centres, []
+    sales = segmentation_lines(read_sales(spark, source))
+    run = ResumableRun(spark, output, source=source_identity(source, sales), model=asdict(model), iterations=iterations)
+    snapshots = run.table("snapshots", lambda: rfm_snapshots(sales, "quarter"), ["quarter"])
+    located, centres, rows = model.locate(snapshots), model.centres, []
     for folder in matching_names(spark, f"{output}/snapshots/quarter=*"):
         quarter = date.fromisoformat(folder.removeprefix("quarter="))
-        points = model.locate(snapshots.where(F.col("quarter") == quarter))
+        points = located.where(F.col("quarter") == quarter)
         step = Iteration(**run.step(f"quarter_{quarter}", partial(_iterate, points, COORDINATES, centres, iterations)))
         centres = step.centres
         rows += [(quarter, segment, step.members[segment], *centre) for segment, centre in enumerate(centres)]
-    schema = "quarter date, segment int, customers bigint, centre_recency double, centre_frequency double, centre_monetary double"
+    schema = f"quarter date, segment int, customers bigint, {CENTRE_SCHEMA}"
     result = run.table("quarterly_centres", lambda: local_table(spark, rows, schema))
     run.finish()
     return result
 
 
-def _iterate(points: DataFrame, features: tuple[str, ...], centres: Centres, times: int) -> dict:
-    for _ in range(times):
-        step = move_centres(points, features, centres)
-        centres = step.centres
+def _iterate(points: DataFrame, features: Sequence[str], centres: Centres, times: int) -> dict:
+    step = move_centres(points, features, centres)
+    for _ in range(times - 1):
+        step = move_centres(points, features, step.centres)
     return asdict(step)

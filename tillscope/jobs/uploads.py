@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.errors import NoRowsError, require_columns
+from tillscope.errors import require_columns, require_rows
 from tillscope.operators.cleaning import (
     IDENTITY_COLUMNS,
     SALES_COLUMNS,
@@ -45,14 +45,12 @@ def clean_uploads(spark: SparkSession, source: Source, output: str) -> DataFrame
     """
     parsed = checkpoint(parse_sales_text(_read_uploads(spark, source)))
     kept = segmentation_lines(parsed.drop("unreadable")).withColumn("customer_id", F.col("customer_id").cast("string"))
-
-    def write_kept() -> None:
-        if kept.isEmpty():
-            raise NoRowsError("no uploaded line is valid")
-        write_csv(kept, output, "clean_lines")
-
     unmatched = parsed.where(F.map_contains_key("unreadable", "customer_id"))
-    concurrently(spark, write_kept, lambda: write_table(unmatched, output, "quarantine"))
+    concurrently(
+        spark,
+        lambda: write_csv(require_rows(kept, "no uploaded line is valid"), output, "clean_lines"),
+        lambda: write_table(unmatched, output, "quarantine"),
+    )
     return kept
 
 

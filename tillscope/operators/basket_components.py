@@ -1,28 +1,29 @@
 """Leading principal components of the basket matrix, whose columns are far too many to hold.
 
 Subspace iteration (Halko, Martinsson and Tropp, "Finding Structure with Randomness", 2011) needs
-only products of the covariance with a narrow block of trial axes. The block is a table with a row
-per product, and each product with it is two joins against the true cells of the matrix. Neither
-the covariance nor a pair of products is ever formed, and only block by block matrices are collected.
+only to multiply the covariance by a narrow block of trial axes. The block is a table with a row
+per product, and a multiplication is two joins against the true cells of the matrix. Neither the
+covariance nor a pair of products is ever formed, and only matrices of the block's width are collected.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.baskets import basket_items, product_counts
+from tillscope.operators.joins import Lookup, hot_keys, salted_join
+from tillscope.operators.kernels import as_matrix
 from tillscope.operators.moments import outer_product_sum
-from tillscope.operators.skew import Lookup, salted_join
 from tillscope.session import checkpoint, checkpoint_with, concurrently, local_table
 
 _log = logging.getLogger(__name__)
 
 # Beyond the wanted axes, the block starts with further popular products and with random directions.
-# The latter bring out components that are spread over rare products, such as one giant invoice.
+# The latter need a few iterations to bring out components that are spread over many rare products.
 _SPARE_POPULAR = 7
 _SPARE_RANDOM = 8
 _MIN_ITERATIONS = 3
@@ -36,90 +37,121 @@ class BasketComponents:
     loadings: DataFrame
 
 
+@dataclass(frozen=True)
+class _Matrix:
+    """The true ``cells`` as ``invoice_no`` and product ``code``, with the ``hot`` invoices among them."""
+
+    cells: DataFrame
+    hot: DataFrame | None
+    baskets: int
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Each product's entries in the trial ``axes``, the axes' ``variances``, and how far each may still rise."""
+
+    products: Lookup
+    variances: np.ndarray
+    ceilings: np.ndarray
+
+
 def basket_components(
-    lines: DataFrame, count: int = 5, tolerance: float = 0.003, max_iterations: int = 100, seed: int = 42
+    lines: DataFrame, count: int = 5, tolerance: float = 0.005, max_iterations: int = 100, seed: int = 42
 ) -> BasketComponents:
     """The first ``count`` components of the centred 0/1 matrix of ``basket_lines``.
 
     Iteration stops when the estimated relative error of every variance is below ``tolerance``.
     """
+    matrix, products = _basket_matrix(lines)
+    count = max(0, min(count, products.rows, matrix.baskets - 1))
+    ones, squares = products.summary["ones"], products.summary["squares"]
+    total = max(0.0, (ones - squares / matrix.baskets) / (matrix.baskets - 1)) if count else 0.0
+
+    block = _starting_block(products, count + _SPARE_POPULAR, seed)
+    for iteration in range(1, max_iterations + 1) if total else ():
+        block = _refined(block, matrix)
+        highest = np.sort(block.ceilings)[::-1][:count]
+        if iteration >= _MIN_ITERATIONS and all(highest <= block.variances[:count] * (1 + tolerance)):
+            break
+        if iteration == max_iterations:
+            _log.warning("the basket components had not settled after %d iterations", max_iterations)
+
+    found = enumerate(np.pad(block.variances, (0, count))[:count], start=1)
+    rows = [(number, variance, total, variance / total if total else None) for number, variance in found]
+    schema = "component int, variance double, total_variance double, variance_ratio double"
+    entries = block.products.table.select("description", F.posexplode(F.slice("axes", 1, count)))
+    return BasketComponents(
+        local_table(lines.sparkSession, rows, schema),
+        entries.selectExpr("pos + 1 AS component", "description", "col AS loading"),
+    )
+
+
+def _basket_matrix(lines: DataFrame) -> tuple[_Matrix, Lookup]:
+    """The matrix, and each product's ``code`` and ``baskets``, whose ``ones`` and ``squares`` are summed."""
     spark = lines.sparkSession
     items = checkpoint(basket_items(lines))
+    coded = product_counts(items).withColumn("code", F.monotonically_increasing_id())
     products, (sizes, seen) = concurrently(
         spark,
-        lambda: Lookup.of(product_counts(items).withColumn("code", F.monotonically_increasing_id())),
+        lambda: Lookup.of(coded, ones=F.sum("baskets"), squares=F.sum(F.pow("baskets", 2))),
         lambda: checkpoint_with(items.groupBy("invoice_no").agg(F.count("*").alias("work")), baskets=F.count("*")),
     )
-    baskets = seen["baskets"]
-    count = max(0, min(count, products.rows, baskets - 1))
-    cells, block, (spread,) = concurrently(
+    cells, hot = concurrently(
         spark,
         lambda: checkpoint(products.attach(items, ["description"]).select("invoice_no", "code")),
-        lambda: _starting_block(products.table, count + _SPARE_POPULAR, seed),
-        lambda: products.table.selectExpr(f"coalesce(sum(double(baskets) * ({baskets} - baskets)), 0)").first(),
-    )
-    total = spread / (baskets * (baskets - 1)) if count else 0.0
-    variances, width = np.zeros(0), count + _SPARE_POPULAR + _SPARE_RANDOM
-    for iteration in range(1, max_iterations + 1) if total else ():
-        block, variances, errors = _refine(cells, sizes, block, width, baskets)
-        width = len(variances)
-        if iteration >= _MIN_ITERATIONS and errors[:count].max() <= tolerance:
-            break
-        if iteration == max_iterations:
-            _log.warning("basket components are within %.1f%% only", 100 * errors[:count].max())
-
-    found = np.pad(variances, (0, count))[:count]
-    return BasketComponents(
-        local_table(
-            spark,
-            ((place, variance, total, variance / total if total else None) for place, variance in enumerate(found, 1)),
-            "component int, variance double, total_variance double, variance_ratio double",
-        ),
-        block.select("description", F.posexplode(F.slice("axes", 1, min(count, len(variances))))).selectExpr(
-            "pos + 1 AS component", "description", "col AS loading"
-        ),
+        lambda: hot_keys(sizes, ["invoice_no"]),
     )
+    return _Matrix(cells, hot, seen["baskets"]), products
 
 
-def _starting_block(products: DataFrame, popular: int, seed: int) -> DataFrame:
-    codes = [row.code for row in products.orderBy(F.desc("baskets"), "description").take(popular)]
-    entries = [f"double(code = {code})" for code in codes]
-    entries += [f"xxhash64(description, {seed}, {axis}) / pow(2, 63)" for axis in range(len(codes), popular + _SPARE_RANDOM)]
-    return products.withColumn("axes", F.expr(f"array({', '.join(entries)})"))
+def _starting_block(products: Lookup, popular: int, seed: int) -> _Block:
+    width = popular + _SPARE_RANDOM
+    leaders = products.table.orderBy(F.desc("baskets"), "description").take(popular)
+    entries = [f"double(code = {leader.code})" for leader in leaders]
+    entries += [f"xxhash64(description, {seed}, {axis}) / pow(2, 63)" for axis in range(len(leaders), width)]
+    axes = products.table.withColumn("axes", F.expr(f"array({', '.join(entries)})"))
+    return _Block(Lookup.of(axes), np.zeros(width), np.zeros(width))
 
 
-def _refine(
-    cells: DataFrame, sizes: DataFrame, block: DataFrame, width: int, baskets: int
-) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """Multiply the block by the covariance. Returns the next block, its variances and their likely errors."""
-    current = Lookup.of(block)
-    scores = (
-        current.select("code", "axes")
-        .attach(cells, ["code"])
-        .groupBy("invoice_no")
-        .agg(*(F.expr(f"sum(axes[{axis}]) AS score_{axis}") for axis in range(width)))
-    )
-    images = F.expr(f"array({', '.join(f'sum(score_{axis})' for axis in range(width))}) AS images")
-    multiplied = salted_join(cells, scores, ["invoice_no"], work=sizes).groupBy("code").agg(images)
-    state = checkpoint(
-        current.attach(multiplied, ["code"]).selectExpr(
-            "description", "code", "baskets", "concat(array(double(baskets)), axes, images) AS columns"
-        )
-    )
+def _refined(block: _Block, matrix: _Matrix) -> _Block:
+    """The block's best axes, each multiplied by the covariance."""
+    width = len(block.variances)
+    state = Lookup.of(_multiplied(block.products, matrix, width))
 
     # Every vector over the products is a mix of the stored columns, so their inner products say all.
-    inner = outer_product_sum(state, "columns", np.zeros(1 + 2 * width))[1:, 1:]
+    inner = outer_product_sum(state.table, "columns", np.zeros(1 + 2 * width))[1:, 1:]
     popularity, axes, uncentred = np.split(np.eye(1 + 2 * width), [1, 1 + width], axis=1)
-    covaried = (uncentred - popularity @ (popularity.T @ inner @ axes) / baskets) / (baskets - 1)
+    covaried = (uncentred - popularity @ (popularity.T @ inner @ axes) / matrix.baskets) / (matrix.baskets - 1)
     basis = _orthonormal_mix(axes.T @ inner @ axes)
     variances, rotation = np.linalg.eigh(basis.T @ axes.T @ inner @ covaried @ basis)
     kept = np.flatnonzero(variances > 1e-10 * variances.max())[::-1]
     variances, improved = variances[kept], covaried @ basis @ rotation[:, kept]
     lengths = np.sqrt(np.einsum("ia,ij,ja->a", improved, inner, improved))
-    # An axis's error is at most its residual, and about its square over the gap to the block's last.
-    residuals = np.sqrt((np.square(lengths / variances) - 1).clip(0))
-    errors = np.minimum(residuals, np.square(residuals) / (1 - variances[-1] / variances).clip(1e-12))
-    return state.withColumn("axes", _mixed(F.col("columns"), improved / lengths)).drop("columns"), variances, errors
+
+    # A variance's error is at most its axis's residual, and about the square of that over the gap to the last axis.
+    residuals = np.sqrt((np.square(lengths) - np.square(variances)).clip(0))
+    errors = np.square(residuals) / np.maximum(variances - variances[-1], residuals).clip(1e-300)
+    mixed = state.table.withColumn("axes", _mixed(F.col("columns"), improved / lengths)).drop("columns")
+    return _Block(replace(state, table=mixed), variances, variances + errors)
+
+
+def _multiplied(products: Lookup, matrix: _Matrix, width: int) -> DataFrame:
+    """Per product, as ``columns``: its baskets, its entries in the axes V, and those in X'XV for the matrix X."""
+    work = products.table.selectExpr("code", "baskets AS work")
+    scores = (
+        products.select("code", "axes")
+        .attach(matrix.cells, ["code"], work=work)
+        .groupBy("invoice_no")
+        .agg(*(F.expr(f"sum(axes[{axis}]) AS score_{axis}") for axis in range(width)))
+    )
+    images = F.expr(f"array({', '.join(f'sum(score_{axis})' for axis in range(width))}) AS images")
+    return (
+        salted_join(matrix.cells, scores, ["invoice_no"], matrix.hot)
+        .groupBy("code")
+        .agg(images)
+        .join(products.table, "code")
+        .selectExpr("description", "code", "baskets", "concat(array(double(baskets)), axes, images) AS columns")
+    )
 
 
 def _orthonormal_mix(inner: np.ndarray) -> np.ndarray:
@@ -131,8 +163,9 @@ def _orthonormal_mix(inner: np.ndarray) -> np.ndarray:
 
 
 def _mixed(columns: Column, mix: np.ndarray) -> Column:
-    @F.pandas_udf("array<double>")
-    def multiply(rows: pd.Series) -> pd.Series:
-        return pd.Series(list(np.stack(rows) @ mix))
+    @F.arrow_udf("array<double>")
+    def multiply(rows: pa.Array) -> pa.Array:
+        product = as_matrix(rows) @ mix
+        return pa.ListArray.from_arrays(np.arange(0, product.size + 1, mix.shape[1]), product.ravel())
 
     return multiply(columns)

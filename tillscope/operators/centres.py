@@ -12,14 +12,23 @@ from tillscope.functions.numeric import double_sql
 Centres = Sequence[Sequence[float]]
 
 
-def squared_distance_sql(features: Sequence[str], centre: Sequence[str]) -> str:
-    """SQL for the squared distance from a row to a centre whose coordinates are SQL expressions."""
-    gaps = [f"({quoted(name)} - {coordinate})" for name, coordinate in zip(features, centre, strict=True)]
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+def centres_sql(centres: Centres) -> str:
+    """The centres as a SQL array of arrays."""
+    arrays = ", ".join(f"array({', '.join(map(double_sql, centre))})" for centre in centres)
+    return f"CAST(array({arrays}) AS array<array<double>>)"
 
 
-def _with_nearest(points: DataFrame, features: Sequence[str], centres: Sequence[Sequence[str]], name: str) -> DataFrame:
-    distances = ", ".join(squared_distance_sql(features, centre) for centre in centres)
+def squared_distance_sql(features: Sequence[str], centre: str) -> str:
+    """SQL for the squared distance from a row's ``features`` to the SQL array ``centre``."""
+    return " + ".join(f"pow({quoted(name)} - {centre}[{axis}], 2)" for axis, name in enumerate(features))
+
+
+def nearest_in(points: DataFrame, features: Sequence[str], column: str, most: int, name: str = "cluster") -> DataFrame:
+    """Add the nearest centre (the lowest of equals) as ``name``, and the ``squared_distance`` to it.
+
+    Each row has up to ``most`` centres of its own in ``column``. ``distances`` has the squared distance to each.
+    """
+    distances = ", ".join(squared_distance_sql(features, f"get({column}, {index})") for index in range(max(most, 1)))
     return points.withColumn("distances", F.expr(f"array({distances})")).withColumns(
         {
             name: F.expr("int(array_position(distances, array_min(distances))) - 1"),
@@ -29,17 +38,10 @@ def _with_nearest(points: DataFrame, features: Sequence[str], centres: Sequence[
 
 
 def nearest_of(points: DataFrame, features: Sequence[str], centres: Centres, name: str = "cluster") -> DataFrame:
-    """Add the nearest of the given centres (the lowest of equals) and the ``squared_distance`` to it.
-
-    ``distances`` has the squared distance to every centre.
-    """
-    return _with_nearest(points, features, [[double_sql(value) for value in centre] for centre in centres], name)
-
-
-def nearest_in(points: DataFrame, features: Sequence[str], column: str, most: int, name: str = "cluster") -> DataFrame:
-    """Like ``nearest_of``, where each row has up to ``most`` centres of its own in an array ``column``."""
-    centres = [[f"get({column}, {index})[{axis}]" for axis in range(len(features))] for index in range(most)]
-    return _with_nearest(points, features, centres, name)
+    """Like ``nearest_in``, with the same ``centres`` for all rows."""
+    # Coming out of a generator, the centres are data and not code, so iterations share one compiled stage.
+    given = points.withColumn("_centres", F.expr(f"explode(array({centres_sql(centres)}))"))
+    return nearest_in(given, features, "_centres", len(centres), name).drop("_centres")
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,8 @@ def move_centres(points: DataFrame, features: Sequence[str], centres: Centres) -
         .agg(F.count("*"), F.sum("squared_distance"), F.array(*map(F.avg, features)))
         .collect()
     )
-    moved, members, inertia = [[float(value) for value in centre] for centre in centres], [0] * len(centres), 0.0
+    moved = [[float(value) for value in centre] for centre in centres]
+    members, inertia = [0] * len(centres), 0.0
     for cluster, size, cost, mean in sorted(clusters):
         moved[cluster], members[cluster] = mean, size
         inertia += cost

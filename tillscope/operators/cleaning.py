@@ -1,6 +1,6 @@
 """Which invoice lines count, and how hand-typed ones become typed lines."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,18 +114,21 @@ def funnel(lines: DataFrame, rule_sets: Mapping[str, Mapping[str, str]]) -> Data
     )
 
 
-def parse_sales_text(raw: DataFrame) -> DataFrame:
-    """Type whichever sales columns ``raw`` has. Missing and unreadable values become null.
+def typed_sales_columns(columns: Sequence[str]) -> dict[str, Column]:
+    """The parse of each sales column among the text ``columns``. Missing and unreadable values become null."""
+    return {name: parse(F.col(name)) for name, parse in (TYPED_FIELDS | _TEXT_FIELDS).items() if name in columns}
 
-    ``unreadable`` maps each typed field whose text could not be read to that text.
-    """
-    typed = {name: parse(F.col(name)) for name, parse in TYPED_FIELDS.items() if name in raw.columns}
-    texts = {name: parse(F.col(name)) for name, parse in _TEXT_FIELDS.items() if name in raw.columns}
+
+def parse_sales_text(raw: DataFrame) -> DataFrame:
+    """Type the sales columns, and map each field whose text could not be read to that text in ``unreadable``."""
+    typed = typed_sales_columns(raw.columns)
+    texts = {name: f"_{name}_text" for name in sorted(TYPED_FIELDS) if name in typed}
     offences = [
-        F.when(is_unreadable(F.col(name), typed[name]), F.struct(F.lit(name).alias("field"), F.col(name).alias("text")))
-        for name in sorted(typed)
+        F.when(is_unreadable(F.col(text), F.col(name)), F.create_map(F.lit(name), text)).otherwise(F.create_map())
+        for name, text in texts.items()
     ]
-    return raw.withColumns(typed | texts | {"unreadable": F.map_from_entries(F.array_compact(F.array(*offences)))})
+    parsed = raw.withColumns(typed | {text: F.col(name) for name, text in texts.items()})
+    return parsed.withColumn("unreadable", F.map_concat(*offences)).drop(*texts.values())
 
 
 def unreadable_values(parsed: DataFrame, key: str) -> DataFrame:

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.names import quoted
 from tillscope.functions.numeric import double_sql
-from tillscope.operators.centres import squared_distance_sql
+from tillscope.operators.kernels import as_matrix
 from tillscope.operators.moments import Moments, column_moments
-from tillscope.operators.skew import lookup_join
 
 
 @dataclass(frozen=True)
@@ -36,9 +35,8 @@ class ComponentModel:
         variances, vectors = np.linalg.eigh(moments.covariance * np.outer(weights, weights))
         axes = vectors.T[::-1]
         largest = np.take_along_axis(axes, np.abs(axes).round(12).argmax(axis=1)[:, None], axis=1)
-        return cls(
-            moments.means.tolist(), deviations.tolist(), (axes * np.sign(largest)).tolist(), variances[::-1].clip(0).tolist()
-        )
+        parts = moments.means, deviations, axes * np.sign(largest), variances[::-1].clip(0)
+        return cls(*(part.tolist() for part in parts))
 
     @property
     def variance_ratios(self) -> list[float]:
@@ -91,7 +89,7 @@ def project_vectors(table: DataFrame, key: str, vector: str, model: ComponentMod
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = (batch.column(vector).flatten().to_numpy().reshape(-1, len(means)) - means) @ matrix
+            scores = (as_matrix(batch.column(vector)) - means) @ matrix
             rows, components = np.indices(scores.shape, dtype=np.int32).reshape(2, scores.size)
             yield pa.record_batch(
                 [batch.column(key).take(rows), components + 1, scores.ravel(), ratios[components]],
@@ -100,23 +98,3 @@ def project_vectors(table: DataFrame, key: str, vector: str, model: ComponentMod
 
     schema = f"{table.select(key).schema.toDDL()}, component int, score double, variance_ratio double"
     return table.select(key, vector).mapInArrow(score, schema)
-
-
-def predict_by_nearest_class(train: DataFrame, test: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Add to ``test`` the ``predicted`` class: the one of a few whose training mean is nearest, the lowest of equals."""
-    centres = train.groupBy(F.col(label).alias("class")).agg(F.array(*map(F.avg, features)).alias("mean"))
-    distance = squared_distance_sql(features, [f"c.mean[{axis}]" for axis in range(len(features))])
-    nearest = f"array_min(transform(centres, c -> struct({distance} AS distance, c.class AS class))).class"
-    all_centres = centres.agg(F.collect_list(F.struct("*")).alias("centres"))
-    return lookup_join(test, all_centres, []).select(*test.columns, F.expr(nearest).alias("predicted"))
-
-
-def confusion(predictions: DataFrame, label: str) -> DataFrame:
-    """The ``rows`` of each true and ``predicted`` class."""
-    return predictions.groupBy(label, "predicted").agg(F.count("*").alias("rows"))
-
-
-def accuracy(counts: DataFrame, label: str) -> DataFrame:
-    """One row with the ``rows`` of a ``confusion`` table and the ``accuracy`` on them."""
-    right = F.sum(F.when(F.col(label) == F.col("predicted"), F.col("rows")).otherwise(0))
-    return counts.agg(F.sum("rows").alias("rows"), F.try_divide(right, F.sum("rows")).alias("accuracy"))

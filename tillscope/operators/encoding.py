@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.names import column, distinct_names
 from tillscope.operators.ranking import with_position
-from tillscope.operators.skew import lookup_join
+from tillscope.operators.joins import lookup_join
 
 UNSEEN_CODE = -1
 MAX_DUMMY_COLUMNS = 10_000

@@ -1,4 +1,4 @@
-"""Branch exports: CSV files of invoice lines. Every function takes the rows of ``sheet_lines``."""
+"""Branch exports: CSV files of invoice lines, whose columns differ from file to file."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,10 @@ from tillscope.operators.cleaning import (
     PRICE_RULES,
     SALES_COLUMNS,
     line_total,
-    parse_sales_text,
     passes,
+    typed_sales_columns,
 )
+from tillscope.operators.sheets import sheet_lines
 
 # The header under which an export holds each sales column.
 EXPORT_HEADERS = {
@@ -26,10 +27,7 @@ EXPORT_HEADERS = {
     "country": "Country",
 }
 LINE_COLUMNS = ("file_id", "line_no", *SALES_COLUMNS, "total_price")
-
-
-def _has(name: str) -> Column:
-    return F.coalesce(F.array_contains("header", EXPORT_HEADERS[name]), F.lit(False))
+MALFORMED_LINE = "malformed_line"
 
 
 def _missing_columns() -> Column:
@@ -38,56 +36,57 @@ def _missing_columns() -> Column:
 
 
 def _is_priced() -> Column:
-    return _has("quantity") & _has("unit_price")
+    quantity, price = (F.array_contains("header", EXPORT_HEADERS[name]) for name in ("quantity", "unit_price"))
+    return F.coalesce(quantity & price, F.lit(False))
 
 
-def check_exports(lines: DataFrame) -> DataFrame:
-    """Per file: its ``status``, the required columns it lacks, and its data and malformed lines."""
-    counted = lines.groupBy("file_id", "header").agg(
-        F.count("line_no").alias("data_lines"), F.count("fields").alias("well_formed")
+def check_exports(files: DataFrame) -> DataFrame:
+    """Per file: its ``status``, the required columns that it lacks, and its data and malformed lines."""
+    counted = (
+        sheet_lines(files, is_empty=F.isnull("header"), missing_columns=_missing_columns(), priced=_is_priced())
+        .groupBy("file_id", "is_empty", "missing_columns", "priced")
+        .agg(F.count("line_no").alias("data_lines"), F.count("fields").alias("well_formed"))
     )
     status = (
-        F.when(F.col("header").isNull(), "empty")
-        .when(F.size(_missing_columns()) > 0, "missing_columns")
+        F.when(F.col("is_empty"), "empty")
+        .when(F.size("missing_columns") > 0, "missing_columns")
         .when(F.col("well_formed") == 0, "no_rows")
-        .when(~_is_priced(), "proxy")
+        .when(~F.col("priced"), "proxy")
         .otherwise("ok")
     )
-    return counted.select(
-        "file_id",
-        status.alias("status"),
-        _missing_columns().alias("missing_columns"),
-        "data_lines",
-        (F.col("data_lines") - F.col("well_formed")).alias("malformed_lines"),
-    )
+    malformed = F.expr("data_lines - well_formed AS malformed_lines")
+    return counted.select("file_id", status.alias("status"), "missing_columns", "data_lines", malformed)
 
 
-def parse_exports(lines: DataFrame) -> DataFrame:
+def parse_exports(files: DataFrame) -> DataFrame:
     """Type every line, and give those that cannot be loaded a ``reason``.
 
-    An absent quantity or price column reads as 1.0, and its file's lines are then worth 1.0 each.
-    The result feeds ``loadable_lines``, ``valid_lines`` and ``quarantine``.
+    An absent quantity or price column reads as 1.0, and its file's lines are then worth 1.0 each and not
+    ``priced``. The result feeds ``loadable_lines``, ``valid_lines`` and ``quarantine``.
     """
-    cells = {name: F.get("fields", position_of(F.col("header"), header)) for name, header in EXPORT_HEADERS.items()}
+    places = {f"{name}_at": position_of(F.col("header"), header) for name, header in EXPORT_HEADERS.items()}
+    cells = {name: F.expr(f"get(fields, {name}_at)") for name in EXPORT_HEADERS}
     for name in ("quantity", "unit_price"):
-        cells[name] = F.when(_has(name), cells[name]).otherwise("1")
+        cells[name] = F.when(F.isnull(f"{name}_at"), "1").otherwise(cells[name])
     reason = (
-        F.when(F.col("header").isNull(), "empty")
+        F.when(F.isnull("header"), "empty")
         .when(F.size("missing_columns") > 0, "missing_columns")
-        .when(F.col("line_no").isNull(), "no_rows")
-        .when(F.col("fields").isNull(), "malformed_line")
+        .when(F.isnull("line_no"), "no_rows")
+        .when(F.isnull("fields"), MALFORMED_LINE)
     )
     return (
-        parse_sales_text(lines.withColumns(cells | {"missing_columns": _missing_columns(), "priced": _is_priced()}))
-        .withColumns({"reason": reason, "total_price": F.when(F.col("priced"), line_total()).otherwise(1.0)})
-        .withColumn("line", F.when(F.col("reason") == "malformed_line", F.col("line")))
+        sheet_lines(files, missing_columns=_missing_columns(), priced=_is_priced(), **places)
+        .withColumns(cells | {"reason": reason})
+        .withColumns(typed_sales_columns(SALES_COLUMNS))
+        .withColumn("total_price", F.when(F.col("priced"), line_total()).otherwise(1.0))
+        .withColumn("line", F.when(F.col("reason") == MALFORMED_LINE, F.col("line")))
         .select(*LINE_COLUMNS, "priced", "reason", "missing_columns", "line")
     )
 
 
 def loadable_lines(parsed: DataFrame) -> DataFrame:
     """The well-formed lines of accepted files, whatever their values."""
-    return parsed.where("reason IS NULL").select(*LINE_COLUMNS)
+    return parsed.where("reason IS NULL").select(*LINE_COLUMNS, "priced")
 
 
 def is_valid_sale() -> Column:
@@ -97,12 +96,12 @@ def is_valid_sale() -> Column:
 
 def valid_lines(parsed: DataFrame) -> DataFrame:
     """The loadable lines that count as sales."""
-    return loadable_lines(parsed.where(is_valid_sale()))
+    return loadable_lines(parsed).where(is_valid_sale())
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
     """What was set aside and why: one row per malformed line, and one per rejected file."""
-    malformed = F.col("reason") == "malformed_line"
+    malformed = F.col("reason") == MALFORMED_LINE
     stands_for_file = F.col("reason").isNotNull() & (F.coalesce("line_no", F.lit(1)) == 1)
     return parsed.where(malformed | stands_for_file).select(
         "file_id", "reason", "missing_columns", F.when(malformed, F.col("line_no")).alias("line_no"), "line"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.numeric import count_reaching, uniform_hash
 from tillscope.operators.baskets import basket_totals
-from tillscope.operators.skew import Lookup, lookup_join
+from tillscope.operators.joins import Lookup, lookup_join
 from tillscope.session import checkpoint, checkpoint_with
 
 
@@ -74,7 +74,8 @@ def code_baskets(
 
 def mine(coded: CodedBaskets, max_size: int | None = None) -> DataFrame:
     """Each frequent ``itemset``, sorted, with its ``baskets``, its group's ``total_baskets`` and its ``codes``."""
-    singles = _extend(coded.baskets.selectExpr("CAST(array() AS array<bigint>) AS codes", "codes AS rest", "needed", "weight"))
+    no_codes = "CAST(array() AS array<bigint>) AS codes"
+    singles = _extend(coded.baskets.selectExpr(no_codes, "codes AS rest", "needed", "weight"))
     grown, size = _extend(singles), 2
     levels = [_frequent(singles if max_size == 1 else singles.union(grown))]
     # An itemset one larger needs `size + 1` frequent subsets of the present size.

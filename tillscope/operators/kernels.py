@@ -1,17 +1,26 @@
 """The NumPy steps that run inside tasks, each on a block of bounded size.
 
-The module is pickled by value, so executors need NumPy but no copy of this package.
+The module is pickled by value, so executors need NumPy and Arrow but no copy of this package.
 """
 
 import sys
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_DISTANCES_AT_ONCE = 2**16
-_SAMPLE_ITERATIONS = 100
+_DISTANCES_AT_ONCE = 2**15
+# Starts are compared after a few iterations, and only the best is carried on.
+_TRIAL_ITERATIONS = 12
+_FINAL_ITERATIONS = 300
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long lists as a matrix of doubles."""
+    return np.asarray(pc.list_flatten(vectors), dtype=float).reshape(len(vectors), -1)
 
 
 def squared_distances(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
@@ -21,23 +30,29 @@ def squared_distances(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     """
     lengths = np.einsum("ij,ij->i", points, points)[:, None] + np.einsum("ij,ij->i", anchors, anchors)
     squared = lengths - 2 * points @ anchors.T
-    rows, columns = np.nonzero(squared <= 1e-8 * lengths)
+    rows, columns = np.divmod(np.flatnonzero(squared <= 1e-8 * lengths), len(anchors))
     squared[rows, columns] = np.square(points[rows] - anchors[columns]).sum(axis=1)
     return squared
 
 
-def distance_sums(points: np.ndarray, anchors: np.ndarray, membership: np.ndarray, paddings=(0.0,)) -> np.ndarray:
-    """Sum each point's distances to the anchors by group, weighted by the anchor by group ``membership``.
+def distance_sums(cells: pa.Table, anchors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the most that a cell's average member can be from all the anchors' members, summed.
 
-    The result has one point by group matrix for each padding, which is added to the squared distances.
+    Cells and anchors are groups of ``members`` with a ``mean`` and a ``variance``. The mean distance between
+    two groups' members lies between the distance d of their means and sqrt(d^2 + both variances).
     """
-    sums = np.empty((len(paddings), len(points), membership.shape[1]))
-    step = max(1, _DISTANCES_AT_ONCE // len(anchors))
-    for start in range(0, len(points), step):
-        squared = squared_distances(points[start : start + step], anchors)
-        for index, padding in enumerate(paddings):
-            sums[index, start : start + step] = np.sqrt(squared + padding) @ membership
-    return sums
+    means, anchor_means = as_matrix(cells["mean"]), as_matrix(anchors["mean"])
+    variances, anchor_variances = cells["variance"].to_numpy(), anchors["variance"].to_numpy()
+    members = anchors["members"].to_numpy().astype(float)
+    are_points = not (variances.any() or anchor_variances.any())
+    least, most = np.empty((2, len(means)))
+    step = max(32, _DISTANCES_AT_ONCE // len(members))
+    for rows in (slice(start, start + step) for start in range(0, len(means), step)):
+        squared = squared_distances(means[rows], anchor_means)
+        least[rows] = most[rows] = np.sqrt(squared) @ members
+        if not are_points:
+            most[rows] = np.sqrt(squared + variances[rows, None] + anchor_variances) @ members
+    return least, most
 
 
 def starting_centres(sample: np.ndarray, weights: np.ndarray, k: int, seed: int, starts: int) -> np.ndarray:
@@ -46,30 +61,32 @@ def starting_centres(sample: np.ndarray, weights: np.ndarray, k: int, seed: int,
     There are fewer than ``k`` centres if the sample has fewer distinct points.
     """
     random = np.random.default_rng(seed)
-    fits = [_settle(sample, weights, _spread_out(sample, weights, k, random)) for _ in range(starts)]
-    centres = min(fits, key=lambda fit: fit[1])[0]
+    spread = [_spread_out(sample, weights, k, random) for _ in range(starts)]
+    trials = [_improve(sample, weights, centres, _TRIAL_ITERATIONS) for centres in spread]
+    best = min(trials, key=lambda centres: squared_distances(centres, sample).min(axis=0) @ weights)
+    centres = _improve(sample, weights, best, _FINAL_ITERATIONS)
     return centres[np.lexsort(centres.round(9).T[::-1])]
 
 
 def _spread_out(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     chosen = [random.choice(len(sample), p=weights / weights.sum())]
-    gaps = squared_distances(sample, sample[chosen])[:, 0]
-    while len(chosen) < k and weights @ gaps > 0:
-        tried = random.choice(len(sample), size=4, p=weights * gaps / (weights @ gaps))
-        outcomes = np.minimum(gaps[:, None], squared_distances(sample, sample[tried]))
-        best = (weights @ outcomes).argmin()
+    gaps = squared_distances(sample[chosen], sample)[0]
+    while len(chosen) < k and gaps @ weights > 0:
+        tried = random.choice(len(sample), size=4, p=weights * gaps / (gaps @ weights))
+        outcomes = np.minimum(gaps, squared_distances(sample[tried], sample))
+        best = (outcomes @ weights).argmin()
         chosen.append(tried[best])
-        gaps = outcomes[:, best]
+        gaps = outcomes[best]
     return sample[chosen]
 
 
-def _settle(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    weighted = sample.T * weights
-    for _ in range(_SAMPLE_ITERATIONS):
+def _improve(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray, iterations: int) -> np.ndarray:
+    weighted = np.ascontiguousarray(sample.T * weights)
+    for _ in range(iterations):
         labels = (sample @ centres.T - np.square(centres).sum(axis=1) / 2).argmax(axis=1)
         mass = np.bincount(labels, weights)
         totals = np.column_stack([np.bincount(labels, axis) for axis in weighted])
         previous, centres = centres, totals[mass > 0] / mass[mass > 0, None]
         if np.array_equal(previous, centres):
             break
-    return centres, weights @ squared_distances(sample, centres).min(axis=1)
+    return centres

@@ -3,173 +3,196 @@
 ``pyspark.ml``'s KMeans fits one model per run, and its start depends on the partitioning. Here each
 model starts from k-means++ on a small importance sample (Bachem, Lucic and Krause, "Scalable k-Means
 Clustering via Lightweight Coresets", 2018) that is drawn by hash and favours far-out points. From
-such a start, a few iterations over all the points settle it. Centres stay in a DataFrame
-throughout, so there may be any number of groups.
+such a start, two or three iterations over all the points usually settle it.
 """
 
 import logging
-from collections.abc import Sequence
+import math
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import product
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.names import quoted
 from tillscope.functions.numeric import uniform_hash
-from tillscope.operators.centres import nearest_in, squared_distance_sql
+from tillscope.operators.centres import Centres, centres_sql, nearest_in, squared_distance_sql
+from tillscope.operators.joins import Lookup, lookup_join
 from tillscope.operators.kernels import starting_centres
-from tillscope.operators.skew import Lookup, lookup_join
-from tillscope.session import checkpoint_with, shuffle_partitions
+from tillscope.session import shuffle_partitions
 
 _log = logging.getLogger(__name__)
 
-SAMPLE_SIZE = 8192
 # A model is settled when moving its centres to their members' means shifts none by more than
 # _SETTLED_SHIFT, in the units of the features, and reassigns at most _SETTLED_SHARE of the points.
 _SETTLED_SHIFT = 0.03
 _SETTLED_SHARE = 0.007
-# Coordinates this close differ by rounding only.
+# Points this close differ by rounding only.
 _ROUNDING = 1e-9
 
 
-def fit_kmeans(
-    points: DataFrame,
-    features: Sequence[str],
-    key: str,
-    ks: Sequence[int] = (4,),
-    seeds: Sequence[int] = (42,),
-    by: Sequence[str] = (),
-    starts: int = 8,
-    max_iterations: int = 100,
-    sample_size: int = SAMPLE_SIZE,
-) -> DataFrame:
-    """Fit one model per group, ``k`` and ``seed``, each with its ``centres`` and ``inertia``.
-
-    ``points`` should be stored, as it is read several times, with standardized ``features`` and a
-    ``key`` that is unique within a group. Every centre has members, so a model has fewer than ``k``
-    centres exactly when there are fewer distinct points.
+@dataclass(frozen=True)
+class KMeansModel:
+    """Every centre has members, so there are fewer than ``k`` exactly when there were fewer distinct points."""
+
+    k: int
+    seed: int
+    centres: Centres
+    inertia: float
+
+
+@dataclass(frozen=True)
+class KMeans:
+    """Fits one model for each of ``ks`` and ``seeds``, as the best of ``starts`` random starts.
+
+    Points should be stored, as they are read several times. They need ``features`` on a common scale and a
+    ``key`` that is unique within a group.
     """
-    if min(ks) < 1:
-        raise ValueError(f"k must be at least 1, not {min(ks)}")
-    model = [*by, "k", "seed"]
-    runs = ", ".join(f"struct({k} AS k, {seed} AS seed)" for k, seed in product(ks, seeds))
-
-    def per_run(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"inline(array({runs}))")
-
-    points = points.select(*by, key, *features)
-    sample = per_run(_with_inclusion_chance(points, features, by, sample_size))
-    models = _start(sample.where(uniform_hash(F.col(key), F.col("seed")) < F.col("chance")), features, key, model, starts)
-    settled = []
-    for _ in range(max_iterations):
-        assigned = Lookup.of(models).attach(per_run(points.drop(key)), model)
-        state, seen = checkpoint_with(_iterate(assigned, features, model, max(ks)), unsettled=F.count_if(~F.col("settled")))
-        settled.append(state.where("settled"))
-        if not seen["unsettled"]:
-            break
-        models = state.where("NOT settled").selectExpr(
-            *model, "next_centres AS centres", "IF(near_means, centres, NULL) AS previous", "inertia AS previous_inertia"
+
+    features: Sequence[str]
+    key: str
+    ks: Sequence[int] = (4,)
+    seeds: Sequence[int] = (42,)
+    starts: int = 8
+    sample_size: int = 16384
+    max_iterations: int = 100
+
+    def __post_init__(self):
+        if min(self.ks) < 1:
+            raise ValueError(f"k must be at least 1, not {min(self.ks)}")
+
+    def fit(self, points: DataFrame) -> list[KMeansModel]:
+        """The models of all the points together, by k and then by seed."""
+        fitted = {(row.k, row.seed): KMeansModel(*row) for row in self.fit_per_group(points, []).collect()}
+        return [fitted.get(run, KMeansModel(*run, [], 0.0)) for run in product(self.ks, self.seeds)]
+
+    def fit_per_group(self, points: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Each group's models as rows. They stay distributed throughout, so there may be any number of groups."""
+        model = [*by, "k", "seed"]
+        models, settled = Lookup.of(self._start(self._sample(points, by), model)), []
+        for _ in range(self.max_iterations):
+            moved = Lookup.of(self._iterate(points, models, model), unsettled=F.count_if(~F.col("settled")))
+            settled.append(moved.table.where("settled"))
+            models = moved.where("NOT settled")
+            if not moved.summary["unsettled"]:
+                break
+        else:
+            _log.warning("some k-means models had not settled after %d iterations", self.max_iterations)
+            settled.append(models.table)
+        return reduce(DataFrame.union, settled).select(*model, "centres", "inertia")
+
+    def _per_model(self, points: DataFrame) -> DataFrame:
+        runs = ", ".join(f"struct({k} AS k, {seed} AS seed)" for k, seed in product(self.ks, self.seeds))
+        return points.selectExpr("*", f"inline(array({runs}))")
+
+    def _sample(self, points: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Each model's sample, with the ``chance`` that a point had. Chances add up to at most ``sample_size``."""
+        spread = points.groupBy(*by).agg(
+            F.count("*").alias("members"),
+            F.array(*map(F.avg, self.features)).alias("mean"),
+            sum(map(F.var_pop, self.features)).alias("variance"),
         )
-    else:
-        _log.warning("%d k-means models had not settled after %d iterations", seen["unsettled"], max_iterations)
-        settled.append(state.where("NOT settled"))
-    return reduce(DataFrame.union, settled).select(*model, "centres", "inertia")
-
-
-def _with_inclusion_chance(points: DataFrame, features: Sequence[str], by: Sequence[str], size: int) -> DataFrame:
-    """Add the ``chance`` of being sampled. A group's chances add up to at most ``size``."""
-    spread = points.groupBy(*by).agg(
-        F.count("*").alias("members"),
-        F.array(*map(F.avg, features)).alias("mean"),
-        sum(map(F.var_pop, features)).alias("variance"),
-    )
-    distance = squared_distance_sql(features, [f"mean[{axis}]" for axis in range(len(features))])
-    chance = f"least(1D, {size} / (2 * members) * (1 + coalesce(try_divide({distance}, variance), 1)))"
-    return lookup_join(points, spread, by).select(*points.columns, F.expr(chance).alias("chance"))
-
-
-def _start(sample: DataFrame, features: Sequence[str], key: str, model: list[str], starts: int) -> DataFrame:
-    def start_model(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(key)
-        k, seed = int(rows["k"].iloc[0]), int(rows["seed"].iloc[0])
-        centres = starting_centres(rows[list(features)].to_numpy(float), 1 / rows["chance"].to_numpy(), k, seed, starts)
-        return rows[model].head(1).assign(centres=[centres.tolist()])
-
-    schema = f"{sample.select(*model).schema.toDDL()}, centres array<array<double>>"
-    return (
-        sample.repartition(shuffle_partitions(sample.sparkSession), *model)
-        .groupBy(*model)
-        .applyInPandas(start_model, schema)
-        .selectExpr("*", "CAST(NULL AS array<array<double>>) AS previous", "double(NULL) AS previous_inertia")
-    )
-
-
-def _iterate(assigned: DataFrame, features: Sequence[str], model: list[str], most: int) -> DataFrame:
-    """One pass over the points, giving each model's ``next_centres`` and whether it is ``settled``.
-
-    The present centres are the means of the ``previous`` ones' members, so the points on which the
-    two disagree are those that the previous centres had wrong. If few, those centres are accepted.
-    """
-    names = [quoted(name) for name in features]
-    compared = nearest_in(nearest_in(assigned, features, "previous", most, "was"), features, "centres", most)
-    clusters = compared.groupBy(*model, "cluster", "centres", "previous", "previous_inertia").agg(
-        F.count("*").alias("members"),
-        F.count_if(F.col("was") != F.col("cluster")).alias("reassigned"),
-        F.sum("squared_distance").alias("inertia"),
-        F.expr(f"array({', '.join(f'avg({name})' for name in names)})").alias("mean"),
-        F.expr(f"array({', '.join(f'max({name}) - min({name})' for name in names)})").alias("extent"),
-    )
-    shift = "sqrt(aggregate(zip_with(mean, centres[cluster], (a, b) -> pow(a - b, 2)), 0D, (sum, x) -> sum + x))"
-    # A model short of centres gets one just beside its costliest cluster's mean, which halves that cluster.
-    twin = "zip_with(mean, extent, (at, width) -> at + IF(width = array_max(extent), width / 1000, 0))"
-    summary = clusters.groupBy(*model, "centres", "previous", "previous_inertia").agg(
-        F.sum("inertia").alias("inertia"),
-        F.expr(f"max({shift})").alias("shift"),
-        F.expr(f"sum(reassigned) <= {_SETTLED_SHARE} * sum(members) AND previous IS NOT NULL").alias("previous_holds"),
-        F.expr("sort_array(collect_list(struct(cluster, mean))).mean").alias("means"),
-        F.expr(f"IF(count(*) < k, max_by({twin}, inertia) FILTER (WHERE array_max(extent) > {_ROUNDING}), NULL)").alias(
-            "twin"
-        ),
-    )
-    complete = "twin IS NULL AND size(means) = size(centres)"
-    return summary.selectExpr(
-        *model,
-        "IF(previous_holds, previous, centres) AS centres",
-        "IF(previous_holds, previous_inertia, inertia) AS inertia",
-        f"previous_holds OR {complete} AND shift <= {_ROUNDING} AS settled",
-        f"{complete} AND shift <= {_SETTLED_SHIFT} AS near_means",
-        "IF(twin IS NULL, means, array_append(means, twin)) AS next_centres",
-    )
-
-
-def assign_clusters(points: DataFrame, features: Sequence[str], models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each point once for every model of its group, with ``k``, ``seed``, ``cluster`` and ``squared_distance``."""
-    per_group = models.groupBy(*by).agg(F.collect_list(F.struct("k", "seed", "centres")).alias("models"))
-    most = models.agg(F.max(F.size("centres"))).first()[0] or 1
-    paired = lookup_join(points, per_group, by).select(*points.columns, F.inline("models"))
-    return nearest_in(paired, features, "centres", most).drop("centres", "distances")
-
-
-def agreement_with(points: DataFrame, features: Sequence[str], models: DataFrame, seed: int) -> DataFrame:
-    """Each model's adjusted Rand index against the one fitted from ``seed``: 1 for equal groupings."""
-    baseline = assign_clusters(points, features, models.where(F.col("seed") == seed))
-    both = assign_clusters(baseline.select(*features, F.col("cluster").alias("baseline")), features, models)
-    # The windows run over one model's table of overlaps, which has at most k * k rows.
-    overlaps = both.groupBy("seed", "cluster", "baseline").agg(F.count("*").cast("double").alias("points"))
-    pairs = {
-        name: F.col("points") * (F.sum("points").over(Window.partitionBy("seed", *within)) - 1) / 2
-        for name, within in {"both": ["cluster", "baseline"], "own": ["cluster"], "base": ["baseline"], "total": []}.items()
-    }
-    by_chance = "own * base / total"
-    return (
-        overlaps.withColumns(pairs)
-        .groupBy("seed")
-        .agg(*(F.sum(name).alias(name) for name in pairs))
-        .selectExpr(
-            "seed",
-            f"IF(`both` = own AND `both` = base, 1D, (`both` - {by_chance}) / ((own + base) / 2 - {by_chance})) AS agreement",
+        remoteness = f"coalesce(try_divide({squared_distance_sql(self.features, 'mean')}, variance), 1)"
+        chance = F.expr(f"least(1D, {self.sample_size} * (1 + {remoteness}) / (2 * members)) AS chance")
+        columns = [*by, self.key, *self.features]
+        weighed = lookup_join(points.select(*columns), spread, by).select(*columns, chance)
+        return self._per_model(weighed).where(uniform_hash(F.col(self.key), F.col("seed")) < F.col("chance"))
+
+    def _start(self, sample: DataFrame, model: list[str]) -> DataFrame:
+        """Models without ``centres`` yet, and with a first ``proposal`` for them."""
+        features, key, starts = self.features, self.key, self.starts
+
+        def propose(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by(key)
+            points = np.column_stack([rows[name] for name in features]).astype(float)
+            k, seed = rows["k"][0].as_py(), rows["seed"][0].as_py()
+            centres = starting_centres(points, 1 / rows["chance"].to_numpy(), k, seed, starts)
+            return rows.select(model).slice(0, 1).append_column("proposal", pa.array([centres.tolist()]))
+
+        return (
+            sample.repartition(shuffle_partitions(sample.sparkSession), *model)
+            .groupBy(*model)
+            .applyInArrow(propose, f"{sample.select(*model).schema.toDDL()}, proposal array<array<double>>")
+            .selectExpr("*", f"{centres_sql([])} AS centres", "double(NULL) AS inertia", "double(NULL) AS shift")
+        )
+
+    def _iterate(self, points: DataFrame, models: Lookup, model: list[str]) -> DataFrame:
+        """One pass over the points, after which each model is ``settled`` or has moved on to its ``proposal``.
+
+        A proposal is the means of the present ``centres``' members, none further than ``shift`` from its centre.
+        If it hardly changes the assignment, the present centres stand. A model that is short of centres has
+        no ``shift``, and its proposal gains one on the ``spare`` point.
+        """
+        outcomes = models.attach(self._try_proposals(points, models, model), model)
+        holds = f"(shift <= {_SETTLED_SHIFT} AND reassigned <= {_SETTLED_SHARE}) IS TRUE"
+        moves = f"zip_with(proposal, means, (centre, mean) -> {_distance_sql('centre', 'mean')})"
+        next_shift = f"IF(spare IS NULL AND size(means) = size(proposal), array_max({moves}), NULL)"
+        return outcomes.selectExpr("*", f"{holds} AS holds", f"{next_shift} AS next_shift").selectExpr(
+            *model,
+            "IF(holds, centres, proposal) AS centres",
+            "IF(holds, inertia, proposal_inertia) AS inertia",
+            "IF(spare IS NULL, means, array_append(means, spare)) AS proposal",
+            "next_shift AS shift",
+            f"(holds OR next_shift <= {_ROUNDING}) IS TRUE AS settled",
+        )
+
+    def _try_proposals(self, points: DataFrame, models: Lookup, model: list[str]) -> DataFrame:
+        """Assign the points by each ``proposal``, and see what share of them is ``reassigned``."""
+        paired = models.select(*model, "centres", "proposal").attach(self._per_model(points), model)
+        before = nearest_in(paired, self.features, "centres", max(self.ks), "was")
+        clusters = (
+            nearest_in(before, self.features, "proposal", max(self.ks))
+            .groupBy(*model, "cluster")
+            .agg(
+                F.count("*").alias("members"),
+                F.expr("count_if(was != cluster) AS newcomers"),
+                F.sum("squared_distance").alias("inertia"),
+                F.array(*map(F.avg, self.features)).alias("mean"),
+                F.array(*(F.max_by(name, "squared_distance") for name in self.features)).alias("farthest"),
+            )
+            .withColumn("reach", F.expr(_distance_sql("farthest", "mean")))
         )
-    )
+        return clusters.groupBy(*model).agg(
+            F.expr("sum(newcomers) / sum(members) AS reassigned"),
+            F.expr("sum(inertia) AS proposal_inertia"),
+            F.expr("sort_array(collect_list(struct(cluster, mean))).mean AS means"),
+            F.expr(f"IF(count(*) < k AND max(reach) > {_ROUNDING}, max_by(farthest, reach), NULL) AS spare"),
+        )
+
+
+def _distance_sql(point: str, other: str) -> str:
+    return f"sqrt(aggregate(zip_with({point}, {other}, (a, b) -> pow(a - b, 2)), 0D, (total, term) -> total + term))"
+
+
+def assign_by_each(points: DataFrame, features: Sequence[str], models: Sequence[KMeansModel]) -> DataFrame:
+    """Each point once for every model, with its ``k`` and ``seed``, and the point's ``cluster`` in it."""
+    rows = (f"struct({m.k} AS k, {m.seed} AS seed, {centres_sql(m.centres)} AS centres)" for m in models)
+    paired = points.selectExpr("*", f"inline(array({', '.join(rows)}))")
+    return nearest_in(paired, features, "centres", max(model.k for model in models)).drop("centres")
+
+
+def agreements(points: DataFrame, features: Sequence[str], models: Sequence[KMeansModel]) -> list[float]:
+    """Each model's adjusted Rand index against the first: 1 for equal groupings, about 0 for unrelated ones."""
+    labelled = assign_by_each(points, features, models[:1]).select(*features, F.col("cluster").alias("baseline"))
+    overlaps = {(model.k, model.seed): {} for model in models}
+    counts = assign_by_each(labelled, features, models).groupBy("k", "seed", "cluster", "baseline").count()
+    for k, seed, cluster, baseline, shared in counts.collect():
+        overlaps[k, seed][cluster, baseline] = shared
+    return [adjusted_rand_index(overlaps[model.k, model.seed]) for model in models]
+
+
+def adjusted_rand_index(overlaps: Mapping[tuple[int, int], int]) -> float:
+    """The agreement of two groupings, from the number of points that each pair of their groups shares."""
+    sizes = Counter(), Counter()
+    for (first, second), shared in overlaps.items():
+        sizes[0][first] += shared
+        sizes[1][second] += shared
+    in_both, in_first, in_second = (sum(math.comb(n, 2) for n in counts.values()) for counts in (overlaps, *sizes))
+    if in_both == in_first == in_second:
+        return 1.0
+    by_chance = in_first * in_second / math.comb(sum(overlaps.values()), 2)
+    return (in_both - by_chance) / ((in_first + in_second) / 2 - by_chance)

@@ -1,6 +1,5 @@
 """The four store measures, found by name in tables and sheets whose headers vary."""
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +8,19 @@ from pyspark.sql import functions as F
 from tillscope.functions.csv_text import position_of
 from tillscope.functions.names import first_alias
 from tillscope.functions.text import parse_id, parse_number
+from tillscope.operators.sheets import sheet_lines
 from tillscope.operators.statistics import describe
 
 # The header names that stand for each measure, lower-cased, most preferred first.
 MEASURE_ALIASES = {
-    "delivery_time": ("deliverytime", "tiempodeentrega", "tiempos_entrega", "tiempo_entrega", "delivery_time", "delivery"),
+    "delivery_time": (
+        "deliverytime",
+        "tiempodeentrega",
+        "tiempos_entrega",
+        "tiempo_entrega",
+        "delivery_time",
+        "delivery",
+    ),
     "advertising": ("publicidad", "ad", "ads", "advertising"),
     "takings": ("ventas", "sales"),
     "age": ("edad", "age", "edades"),
@@ -26,31 +33,32 @@ def resolve_measures(columns: Sequence[str]) -> dict[str, int]:
     return {measure: position for measure, position in positions.items() if position is not None}
 
 
-def _with_positions(lines: DataFrame) -> DataFrame:
-    """Add ``<measure>_at``, the measure's place in the sheet's header."""
-    lowered = F.transform("header", lambda name: F.translate(name, string.ascii_uppercase, string.ascii_lowercase))
-    positions = {f"{measure}_at": position_of(F.col("names"), *aliases) for measure, aliases in MEASURE_ALIASES.items()}
-    return lines.withColumn("names", F.explode(F.array(lowered))).withColumns(positions)
+def _measure_lines(files: DataFrame) -> DataFrame:
+    """``sheet_lines`` with ``<measure>_at``, each measure's place in the header."""
+    names = F.transform("header", F.lower)
+    return sheet_lines(files, **{f"{name}_at": position_of(names, *MEASURE_ALIASES[name]) for name in MEASURE_ALIASES})
 
 
 def _cell(measure: str) -> Column:
-    return F.get("fields", F.col(f"{measure}_at"))
+    return F.expr(f"get(fields, {measure}_at)")
 
 
-def extract_measures(lines: DataFrame) -> DataFrame:
-    """The measures on each row of ``sheet_lines`` that holds any. Ages are whole years."""
+def extract_measures(files: DataFrame) -> DataFrame:
+    """The measures on each line of the sheets that holds any. Ages are whole years."""
     values = [(parse_id if name == "age" else parse_number)(_cell(name)).alias(name) for name in MEASURE_ALIASES]
-    return _with_positions(lines).select("file_id", "line_no", *values).dropna("all", subset=list(MEASURE_ALIASES))
+    # Through a generator, so that the filter reads the parsed values and does not parse them again.
+    readings = _measure_lines(files).select("file_id", "line_no", F.inline(F.array(F.struct(*values))))
+    return readings.dropna("all", subset=list(MEASURE_ALIASES))
 
 
-def describe_sheets(lines: DataFrame) -> DataFrame:
+def describe_sheets(files: DataFrame) -> DataFrame:
     """``describe`` for every measure of every sheet, with the ``source_column`` that served it."""
     readings = []
     for measure in MEASURE_ALIASES:
         value = parse_number(_cell(measure))
         if measure == "age":
             value = F.coalesce(parse_id(_cell(measure)).cast("double"), value)
-        source = F.get("header", F.col(f"{measure}_at"))
-        readings.append(F.struct(F.lit(measure).alias("measure"), source.alias("source_column"), value.alias("value")))
-    values = _with_positions(lines).select("file_id", F.inline(F.array(*readings)))
+        source = F.expr(f"get(header, {measure}_at) AS source_column")
+        readings.append(F.struct(F.lit(measure).alias("measure"), source, value.alias("value")))
+    values = _measure_lines(files).select("file_id", F.inline(F.array(*readings)))
     return describe(values, "value", ["file_id", "measure", "source_column"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.names import quoted
 from tillscope.functions.numeric import double_sql, is_finite
+from tillscope.operators.kernels import as_matrix
 from tillscope.session import local_table
 
 
@@ -60,7 +61,7 @@ def outer_product_sum(table: DataFrame, vector: str, origin: np.ndarray) -> np.n
     def multiply_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partial = np.zeros(shape)
         for batch in batches:
-            values = batch.column(0).flatten().to_numpy().reshape(-1, len(origin)) - origin
+            values = as_matrix(batch.column(0)) - origin
             padded = np.column_stack([np.ones(len(values)), values])
             partial += padded.T @ padded
         yield pa.record_batch({"cell": np.arange(partial.size), "total": partial.ravel()})
@@ -83,15 +84,11 @@ def correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:
     moments = column_moments(table, features)
     n, covariance = moments.rows, moments.covariance
     deviations = np.sqrt(covariance.diagonal().clip(0))
-    rows = [
-        (
-            features[a],
-            features[b],
-            n,
-            covariance[a, b] * n / (n - 1) if n > 1 else None,
-            np.clip(covariance[a, b] / (deviations[a] * deviations[b]), -1, 1) if deviations[a] and deviations[b] else None,
-        )
-        for a, b in product(range(len(features)), repeat=2)
-    ]
+    rows = []
+    for a, b in product(range(len(features)), repeat=2):
+        scale = deviations[a] * deviations[b]
+        sample_covariance = covariance[a, b] * n / (n - 1) if n > 1 else None
+        correlation = np.clip(covariance[a, b] / scale, -1, 1) if scale else None
+        rows.append((features[a], features[b], n, sample_covariance, correlation))
     schema = "feature_a string, feature_b string, n bigint, covariance double, correlation double"
     return local_table(table.sparkSession, rows, schema)

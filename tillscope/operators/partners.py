@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.baskets import basket_items, product_counts
+from tillscope.operators.joins import Lookup, hot_keys, lookup_join, salted_join
 from tillscope.operators.ranking import top_per_group, with_position
-from tillscope.operators.skew import Lookup, lookup_join, salted_join
 from tillscope.session import checkpoint, checkpoint_with, concurrently
 
 # Baskets above this size are worth not expanding. The result does not depend on it.
@@ -21,12 +21,12 @@ def pairs_formed(items: DataFrame, work: DataFrame) -> DataFrame:
     """The pairs that each batch of ``items`` completes; a product paired with itself counts it alone.
 
     ``items`` has one row per invoice and product, with the ``batch`` that brought it, or null if it
-    is already counted. ``work`` is the cost of each invoice, for ``salted_join``. A pair belongs to
+    is already counted. ``work`` is the cost of each invoice, for ``hot_keys``. A pair belongs to
     the batch of its later product, and has ``first_product``, ``second_product`` and ``baskets``.
     """
     partners = items.selectExpr("invoice_no", "description AS partner", "batch AS partner_batch")
     return (
-        salted_join(items.where("batch IS NOT NULL"), partners, ["invoice_no"], work=work)
+        salted_join(items.where("batch IS NOT NULL"), partners, ["invoice_no"], hot_keys(work, ["invoice_no"]))
         .where("partner_batch IS NULL OR partner_batch < batch OR partner_batch = batch AND partner <= description")
         .groupBy(
             "batch",
@@ -51,49 +51,42 @@ def top_partners(lines: DataFrame, count: int = 5, long_basket: int = _LONG_BASK
         lambda: Lookup.of(with_position(product_counts(items), ["baskets", "description"], "code")),
         lambda: checkpoint_with(items.groupBy("invoice_no").agg(F.count("*").alias("size")), total=F.count("*")),
     )
-    coded = products.select("description", "code").attach(items, ["description"]).drop("description")
+    coded = checkpoint(products.select("description", "code").attach(items, ["description"]).drop("description"))
     shared = _shared_baskets(coded, sizes, count, long_basket)
     best = top_per_group(shared, ["code"], [F.desc("shared"), "partner_code"], count)
-    partners = products.select(
-        F.col("code").alias("partner_code"), F.col("description").alias("partner"), F.col("baskets").alias("partner_baskets")
-    )
-    confidence = F.col("shared") / F.col("baskets")
-    return partners.attach(products.attach(best, ["code"]), ["partner_code"]).select(
+    as_partner = map(F.expr, ("code AS partner_code", "description AS partner", "baskets AS partner_baskets"))
+    described = products.select(*as_partner).attach(products.attach(best, ["code"]), ["partner_code"])
+    return described.selectExpr(
         "description",
         "rank",
         "partner",
-        F.col("shared").alias("baskets"),
-        confidence.alias("confidence"),
-        (confidence * seen["total"] / F.col("partner_baskets")).alias("lift"),
+        "shared AS baskets",
+        "shared / baskets AS confidence",
+        f"shared / baskets * {seen['total']} / partner_baskets AS lift",
     )
 
 
 def _shared_baskets(coded: DataFrame, sizes: DataFrame, count: int, long_basket: int) -> DataFrame:
     """The exact ``shared`` baskets of each ``code`` with every partner that could be among its best."""
     in_long = Lookup.of(lookup_join(coded, sizes.where(F.col("size") > long_basket), ["invoice_no"]))
-    longest, rarest = concurrently(
+    longest_invoice = F.expr("max_by(invoice_no, struct(size, invoice_no)) AS invoice_no")
+    longest, rarest, hot = concurrently(
         coded.sparkSession,
-        lambda: Lookup.of(
-            in_long.table.groupBy("code").agg(F.max(F.struct("size", "invoice_no"))["invoice_no"].alias("invoice_no"))
-        ),
+        lambda: Lookup.of(in_long.table.groupBy("code").agg(longest_invoice)),
         lambda: Lookup.of(top_per_group(in_long.table, ["invoice_no"], ["code"], count + 1)),
+        lambda: hot_keys(sizes.selectExpr("invoice_no", "pow(size, 2) AS work"), ["invoice_no"]),
     )
     as_partner = "invoice_no", F.col("code").alias("partner_code")
-    met_elsewhere = salted_join(
-        longest.attach(coded, ["code", "invoice_no"], "left_anti"),
-        coded.select(*as_partner),
-        ["invoice_no"],
-        work=sizes.select("invoice_no", F.pow("size", 2).alias("work")),
-    )
+    elsewhere = longest.attach(coded, ["code", "invoice_no"], "left_anti")
+    met_elsewhere = salted_join(elsewhere, coded.select(*as_partner), ["invoice_no"], hot)
     met_in_longest = rarest.select(*as_partner).attach(longest.table, ["invoice_no"])
     candidates = (
-        met_elsewhere.select("code", "partner_code", F.lit(1).alias("shared"))
-        .union(met_in_longest.select("code", "partner_code", F.lit(0)))
+        met_elsewhere.selectExpr("code", "partner_code", "1 AS shared")
+        .union(met_in_longest.selectExpr("code", "partner_code", "0"))
         .where("code != partner_code")
         .groupBy("code", "partner_code")
         .agg(F.sum("shared").alias("shared"))
     )
     membership = in_long.select(*as_partner, F.lit(1).alias("in_longest"))
-    return membership.attach(longest.attach(candidates, ["code"], "left"), ["invoice_no", "partner_code"], "left").select(
-        "code", "partner_code", (F.col("shared") + F.zeroifnull("in_longest")).alias("shared")
-    )
+    completed = membership.attach(longest.attach(candidates, ["code"], "left"), ["invoice_no", "partner_code"], "left")
+    return completed.selectExpr("code", "partner_code", "shared + zeroifnull(in_longest) AS shared")

@@ -1,46 +1,40 @@
 """Order-dependent results that never bring a whole table or group into one task."""
 
 import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillscope.functions.numeric import uniform_hash
-from tillscope.operators.skew import lookup_join
+from tillscope.operators.joins import lookup_join, same_keys
 from tillscope.session import checkpoint_with
 
 
-def running_totals(
-    table: DataFrame, order: Sequence[str], weights: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
+def running_totals(table: DataFrame, order: Sequence[str], weights: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``<weight>_before``, the sum over a group's earlier rows, and ``<weight>_total``.
 
     ``order`` must tell a group's rows apart. The table is cut into slices of consecutive rows, so a
-    large group spans many. Each slice is summed by itself and then told what earlier slices hold.
+    large group spans many. Each slice is summed by itself and then told what the other slices hold.
     """
     sliced, seen = checkpoint_with(
         table.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()),
         last_slice=F.max("_slice"),
     )
-    in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
-    summed = sliced.withColumns(_before_and_total(weights, in_slice))
+    summed = sliced.withColumns(_before_and_total(weights, Window.partitionBy("_slice", *by).orderBy(*order)))
     if not seen["last_slice"]:
         return summed.drop("_slice")
 
     carried = _carried_totals(sliced, weights, by)
-    same_piece = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in ("_slice", *by)))
-    completed = {
-        name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0))
-        for weight in weights
-        for name in (f"{weight}_before", f"{weight}_total")
-    }
-    return summed.join(F.broadcast(carried), same_piece, "left").withColumns(completed).drop("_slice", *carried.columns)
+    sums = [f"{weight}_{part}" for weight in weights for part in ("before", "total")]
+    return (
+        summed.join(F.broadcast(carried), same_keys(["_slice", *by], "_of_"), "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(f"_carried_{name}") for name in sums})
+        .drop("_slice", *carried.columns)
+    )
 
 
-def _before_and_total(weights: Sequence[str], window) -> dict[str, Column]:
+def _before_and_total(weights: Sequence[str], window: WindowSpec) -> dict[str, Column]:
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {}
@@ -70,15 +64,29 @@ def _carried_totals(sliced: DataFrame, weights: Sequence[str], by: Sequence[str]
 
 
 def with_position(table: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows from 0, without gaps, in the order of the unique key ``order``."""
-    counted = running_totals(table.withColumn("_rows", F.lit(1)), order, ["_rows"])
-    return counted.withColumnRenamed("_rows_before", name).drop("_rows", "_rows_total")
+    """Number the rows from 0, without gaps, in the order of the unique key ``order``.
+
+    After one distributed sort each slice numbers its own rows, and is then shifted past the earlier slices.
+    """
+    numbered, seen = checkpoint_with(
+        table.orderBy(*order).withColumns({name: F.monotonically_increasing_id(), "_slice": F.spark_partition_id()}),
+        last_slice=F.max("_slice"),
+    )
+    if not seen["last_slice"]:
+        return numbered.drop("_slice")
+
+    shifts, earlier_rows = [0] * (seen["last_slice"] + 1), 0
+    for index, first, rows in sorted(numbered.groupBy("_slice").agg(F.min(name), F.count("*")).collect()):
+        shifts[index] = earlier_rows - first
+        earlier_rows += rows
+    shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[_slice]")
+    return numbered.withColumn(name, F.col(name) + shift).drop("_slice")
 
 
 def top_per_group(table: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """Each group's first ``count`` rows, with their ``rank`` from 1.
 
-    Spark applies the limit on the map side too, so a hot group sends only ``count`` rows per task.
+    Spark applies a limit of up to 1000 on the map side too, so a hot group sends only ``count`` rows per task.
     """
     ranked = table.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return ranked.where(F.col("rank") <= count)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import moment, period_start, whole_days
 from tillscope.operators.cleaning import IDENTITY_RULES, PRICE_RULES, line_total, passes
-from tillscope.operators.skew import lookup_join
+from tillscope.operators.joins import lookup_join, with_summary
 from tillscope.session import checkpoint, checkpoint_with
 
 MEASURES = ("recency", "frequency", "monetary")
@@ -89,18 +89,7 @@ def rfm_snapshots(lines: DataFrame, unit: str) -> DataFrame:
     The period's first day is in a column named ``unit``. Lines are scanned once. A customer's running
     totals are then repeated for each period up to the next one in which they buy.
     """
-    invoice_periods = lines.groupBy("customer_id", "invoice_no", period_start(F.col("invoice_date"), unit).alias("period"))
-    opens_invoice = F.col("period") == F.min("period").over(Window.partitionBy("customer_id", "invoice_no"))
-    activity = checkpoint(
-        invoice_periods.agg(F.max("invoice_date").alias("last_purchase"), F.sum("total_price").alias("spent"))
-        .withColumn("opens_invoice", opens_invoice)
-        .groupBy("customer_id", "period")
-        .agg(
-            F.max("last_purchase").alias("last_purchase"),
-            F.count_if("opens_invoice").alias("invoices"),
-            F.sum("spent").alias("spent"),
-        )
-    )
+    activity = checkpoint(_activity_by_period(lines, unit))
     # The calendar and each customer's window hold at most one entry per period.
     calendar = (
         activity.groupBy("period")
@@ -108,24 +97,39 @@ def rfm_snapshots(lines: DataFrame, unit: str) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct(F.col("period").alias(unit), "overall_last"))).alias("calendar"))
     )
     history = Window.partitionBy("customer_id").orderBy("period")
-    running = activity.select(
-        "customer_id",
-        "period",
-        "last_purchase",
-        F.lead("period").over(history).alias("next_period"),
-        F.sum("invoices").over(history).alias("frequency"),
-        F.sum("spent").over(history).alias("monetary"),
+    running = activity.withColumns(
+        {
+            "next_period": F.lead("period").over(history),
+            "frequency": F.sum("new_invoices").over(history),
+            "monetary": F.sum("spent").over(history),
+        }
     )
-    first, following = (F.array_position(f"calendar.{unit}", F.col(name)) for name in ("period", "next_period"))
-    unchanged = F.slice("calendar", first.cast("int"), (F.coalesce(following, F.size("calendar") + 1) - first).cast("int"))
+    first = f"int(array_position(calendar.{unit}, period))"
+    following = f"coalesce(int(array_position(calendar.{unit}, next_period)), size(calendar) + 1)"
     return (
-        lookup_join(running, calendar, [])
-        .select("customer_id", "last_purchase", "frequency", "monetary", F.inline(unchanged))
+        with_summary(running, calendar)
+        .selectExpr(*running.columns, f"inline(slice(calendar, {first}, {following} - {first}))")
         .withColumn("recency", _recency(F.col("last_purchase"), F.col("overall_last")))
         .select(unit, *RFM_COLUMNS)
     )
 
 
+def _activity_by_period(lines: DataFrame, unit: str) -> DataFrame:
+    """What each customer did in each ``period``. An invoice is new only in the first period that it has lines in."""
+    is_new = F.col("period") == F.min("period").over(Window.partitionBy("customer_id", "invoice_no"))
+    return (
+        lines.groupBy("customer_id", "invoice_no", period_start(F.col("invoice_date"), unit).alias("period"))
+        .agg(F.max("invoice_date").alias("last_purchase"), F.sum("total_price").alias("spent"))
+        .withColumn("is_new", is_new)
+        .groupBy("customer_id", "period")
+        .agg(
+            F.max("last_purchase").alias("last_purchase"),
+            F.count_if("is_new").alias("new_invoices"),
+            F.sum("spent").alias("spent"),
+        )
+    )
+
+
 def order_totals(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> DataFrame:
     """``customer_totals`` from a warehouse's separate line, order and product tables.
 

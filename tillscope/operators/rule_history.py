@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import moment, period_start
 from tillscope.operators.baskets import basket_totals
 from tillscope.operators.itemsets import CodedBaskets, code_baskets, count_by_period, mine
+from tillscope.operators.joins import Lookup, with_summary
 from tillscope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, has_confidence, has_lift, measures, rule_counts
-from tillscope.operators.skew import Lookup, lookup_join
 from tillscope.session import checkpoint
 
 _COUNT_OF_SIDE = {"itemset": "baskets", "antecedents": "antecedent_baskets", "consequents": "consequent_baskets"}
@@ -66,7 +66,7 @@ def _recount(rules: DataFrame, itemsets: DataFrame, coded: CodedBaskets) -> Data
     calendar = periods.agg(F.collect_list(F.struct("period", "total_baskets")).alias("calendar"))
     counts = {name: F.expr(f"try_element_at({side}_history, period)") for side, name in _COUNT_OF_SIDE.items()}
     return (
-        lookup_join(rules, calendar, [])
+        with_summary(rules, calendar)
         .select(*rules.columns, F.inline_outer("calendar"))
         .withColumns(counts)
         .fillna(0, [*counts, "total_baskets"])

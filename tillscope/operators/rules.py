@@ -4,7 +4,8 @@ Spark's own rules have a single consequent; these may have several. Thresholds a
 whole counts, so a rule that sits exactly on one is never lost or gained through rounding.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.numeric import excess_over, wide
 from tillscope.operators.itemsets import frequent_itemsets
+from tillscope.operators.joins import Lookup, lookup_join
 from tillscope.operators.ranking import top_per_group
-from tillscope.operators.skew import Lookup, lookup_join
-from tillscope.session import checkpoint, local_table
+from tillscope.session import checkpoint, concurrently, local_table
 
 
 @dataclass(frozen=True)
@@ -131,39 +132,31 @@ def threshold_sweep(
     lines: DataFrame, supports: Sequence[float], confidences: Sequence[float], lifts: Sequence[float]
 ) -> DataFrame:
     """The number of ``itemsets`` and ``rules`` for every combination of thresholds, from one mining run."""
-
-    def met(name: str, test, levels: Sequence[float]) -> Column:
-        return F.array_compact(F.array(*(F.when(test(level), float(level)) for level in levels))).alias(name)
-
-    def every(name: str, levels: Sequence[float]) -> Column:
-        return F.lit([float(level) for level in levels]).alias(name)
-
     loosest = Thresholds(min(supports), min(confidences), min(lifts))
     itemsets = checkpoint(frequent_itemsets(lines, loosest.min_support))
-    supported = met("min_support", has_support, supports)
-    tallies = (
-        itemsets.select(supported, every("min_conf", confidences), every("min_lift", lifts), F.lit(False).alias("is_rule"))
-        .union(
-            rule_counts(itemsets, loosest).select(
-                supported, met("min_conf", has_confidence, confidences), met("min_lift", has_lift, lifts), F.lit(True)
-            )
-        )
-        .groupBy("min_support", "min_conf", "min_lift")
-        .agg(F.count_if(~F.col("is_rule")).alias("itemsets"), F.count_if("is_rule").alias("rules"))
-    )
-    for name in ("min_support", "min_conf", "min_lift"):
-        tallies = tallies.withColumn(name, F.explode(name))
-    nothing = local_table(
+    support = _strictest_met(has_support, supports)
+    levels = support, _strictest_met(has_confidence, confidences), _strictest_met(has_lift, lifts)
+    # Either tally has at most one row for each combination of thresholds.
+    itemset_tally, rule_tally = concurrently(
         lines.sparkSession,
-        ((*map(float, levels), 0, 0) for levels in product(supports, confidences, lifts)),
-        "min_support double, min_conf double, min_lift double, itemsets bigint, rules bigint",
-    )
-    return (
-        tallies.union(nothing)
-        .groupBy("min_support", "min_conf", "min_lift")
-        .agg(F.sum("itemsets").alias("itemsets"), F.sum("rules").alias("rules"))
+        itemsets.groupBy(support).count().collect,
+        lambda: rule_counts(itemsets, loosest).groupBy(*levels).count().collect(),
     )
 
+    def reaching(tally: Sequence[Sequence], wanted: Sequence[float]) -> int:
+        return sum(count for *met, count in tally if all(map(operator.ge, met, wanted)))
+
+    rows = [
+        (*map(float, wanted), reaching(itemset_tally, wanted[:1]), reaching(rule_tally, wanted))
+        for wanted in product(supports, confidences, lifts)
+    ]
+    schema = "min_support double, min_conf double, min_lift double, itemsets bigint, rules bigint"
+    return local_table(lines.sparkSession, rows, schema)
+
+
+def _strictest_met(test: Callable[[float], Column], levels: Sequence[float]) -> Column:
+    return F.coalesce(*(F.when(test(level), float(level)) for level in sorted(levels, reverse=True)))
+
 
 def recommend(lines: DataFrame, rules: DataFrame, count: int = 3) -> DataFrame:
     """Each customer's ``count`` most confident suggestions among the products they haven't bought.
@@ -186,7 +179,9 @@ def recommend(lines: DataFrame, rules: DataFrame, count: int = 3) -> DataFrame:
     candidates = (
         offers.attach(owners.withColumn("trigger", F.explode("owned")), ["trigger"])
         .where("NOT array_contains(owned, description)")
-        .where("size(antecedents) = 1 OR array_contains(owned, antecedents[1]) AND array_except(antecedents, owned) = array()")
+        # Most rules fail on the cheap test of their last antecedent, and so never come to the full one.
+        .where("array_contains(owned, element_at(antecedents, -1))")
+        .where("size(antecedents) <= 2 OR size(array_except(antecedents, owned)) = 0")
         .groupBy("customer_id", "description")
         .agg(F.max("confidence").alias("confidence"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.numeric import finite_or_null
-from tillscope.operators.skew import lookup_join
+from tillscope.operators.joins import lookup_join
 from tillscope.session import checkpoint_with
 
 
@@ -54,21 +54,34 @@ def _summary(value: Column) -> Column:
     )
 
 
-def fit_scales(table: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
-    """Learn, in one pass, the scale that each column has once its gaps are filled with its mean.
-
-    Filling moves neither mean nor extremes; it only thins the variance by the share of gaps.
-    """
-    readings = table.select(*(_reading(F.col(name)).alias(name) for name in columns))
-    summaries, present, rows = readings.agg(
-        F.array(*(_summary(F.col(name)) for name in columns)), F.array(*map(F.count, columns)), F.count("*")
-    ).first()
+def _scale_aggregates(columns: Sequence[str]) -> dict[str, Column]:
+    readings = [_reading(F.col(name)) for name in columns]
+    return {
+        "summaries": F.array(*map(_summary, readings)),
+        "present": F.array(*map(F.count, readings)),
+        "rows": F.count("*"),
+    }
+
+
+def _scales(columns: Sequence[str], summaries: Sequence, present: Sequence[int], rows: int) -> dict[str, Scale]:
+    """Filling gaps with the mean moves neither mean nor extremes; it only thins the variance by their share."""
     return {
         name: Scale(mean, deviation and deviation * math.sqrt(count / rows), minimum, maximum)
         for name, (mean, deviation, minimum, maximum), count in zip(columns, summaries, present, strict=True)
     }
 
 
+def fit_scales(table: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
+    """Learn, in one pass, the scale that each column has once its gaps are filled with its mean."""
+    return _scales(columns, *table.agg(*_scale_aggregates(columns).values()).first())
+
+
+def checkpoint_with_scales(table: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, Scale]]:
+    """Checkpoint ``table`` and ``fit_scales`` in the same pass."""
+    stored, seen = checkpoint_with(table, **_scale_aggregates(columns))
+    return stored, _scales(columns, **seen)
+
+
 def standardize(table: DataFrame, scales: Mapping[str, Scale], suffix: str = "_z") -> DataFrame:
     """Add each scaled column's z-score as ``<column><suffix>``."""
     return table.withColumns({name + suffix: scale.standardize(F.col(name)) for name, scale in scales.items()})

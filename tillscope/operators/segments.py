@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.bands import INCOME_BANDS
 from tillscope.functions.numeric import finite_or_null
-from tillscope.operators.centres import Centres, nearest_of
-from tillscope.operators.kmeans import assign_clusters, fit_kmeans
+from tillscope.operators.centres import Centres, nearest_in, nearest_of
+from tillscope.operators.joins import lookup_join
+from tillscope.operators.kmeans import KMeans, KMeansModel, agreements, assign_by_each
 from tillscope.operators.rfm import MEASURES, RFM_COLUMNS, rfm_then_and_now
-from tillscope.operators.scaling import fit_scales, group_scales, scale_by_group, standardize
+from tillscope.operators.scaling import checkpoint_with_scales, fit_scales, group_scales, scale_by_group, standardize
+from tillscope.operators.silhouette import estimate_silhouette, overall_silhouette
 from tillscope.operators.statistics import fences
-from tillscope.session import checkpoint
+from tillscope.session import checkpoint, local_table
 
 Z_SCORES = tuple(f"{name}_z" for name in MEASURES)
 COORDINATES = tuple(f"{name}_scaled" for name in MEASURES)
+CENTRE_SCHEMA = ", ".join(f"centre_{name} double" for name in MEASURES)
 NO_SEGMENT = -1
 
 # An account must pass the fence by more than this, since sums of prices carry rounding error.
@@ -38,7 +41,7 @@ class SegmentModel:
     def assign(self, rfm: DataFrame, prefix: str = "") -> DataFrame:
         """Add the point, its ``segment``, the ``squared_distance`` and the ``margin`` to the runner-up."""
         nearest = nearest_of(self.locate(rfm, prefix), COORDINATES, self.centres, "segment")
-        return nearest.withColumn("margin", F.expr("get(sort_array(distances), 1) - squared_distance")).drop("distances")
+        return nearest.selectExpr("* EXCEPT (distances)", "get(sort_array(distances), 1) - squared_distance AS margin")
 
 
 # The segments used where no other model is given: best, regular, occasional and lapsed customers.
@@ -53,38 +56,67 @@ def standardized(rfm: DataFrame) -> DataFrame:
     return standardize(rfm, fit_scales(rfm, MEASURES))
 
 
+def sweep_range(points: DataFrame, max_k: int) -> range:
+    """The values of k up to ``max_k`` for which a silhouette exists: from 2 to one less than the points."""
+    return range(2, len(points.select("customer_id").take(max_k + 1)))
+
+
+def elbow_and_silhouette(points: DataFrame, models: Sequence[KMeansModel]) -> DataFrame:
+    """The curves for choosing k: each model's ``centres``, ``inertia`` and ``silhouette`` on standardized points.
+
+    Where there are fewer than ``k`` distinct points, the last centre is repeated to make up the number.
+    """
+    rows = []
+    if models:
+        clusters = estimate_silhouette(assign_by_each(points, Z_SCORES, models), Z_SCORES, "cluster", ["k"])
+        silhouettes = {row.k: row.silhouette for row in overall_silhouette(clusters, ["k"]).collect()}
+        for model in models:
+            centres = [*model.centres, *[model.centres[-1]] * (model.k - len(model.centres))]
+            rows.append((model.k, centres, model.inertia, silhouettes[model.k]))
+    schema = "k int, centres array<array<double>>, inertia double, silhouette double"
+    return local_table(points.sparkSession, rows, schema)
+
+
+def stability(points: DataFrame, seeds: Sequence[int], k: int = 4) -> DataFrame:
+    """One fit of standardized points from a single random start per seed, and its ``agreement`` with the first."""
+    models = KMeans(Z_SCORES, "customer_id", [k], seeds, starts=1).fit(points)
+    scored = zip(models, agreements(points, Z_SCORES, models), strict=True)
+    rows = [(model.seed, model.centres, model.inertia, agreement) for model, agreement in scored]
+    schema = "seed int, centres array<array<double>>, inertia double, agreement double"
+    return local_table(points.sparkSession, rows, schema)
+
+
 def cluster_without_outliers(rfm: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """Flag as ``outlier`` the accounts above the box-plot fence of frequency or monetary, and cluster the rest."""
     sizes = rfm.select(F.col("frequency").cast("double"), "monetary").unpivot([], None, "measure", "size")
     is_outlier = F.lit(False)
     for measure, fence in fences(sizes, "size", ["measure"]).select("measure", "high_fence").collect():
-        is_outlier |= F.col(measure) - F.lit(fence) > _OUTLIER_TOLERANCE
+        is_outlier |= F.col(measure) - fence > _OUTLIER_TOLERANCE
     flagged = rfm.withColumn("outlier", is_outlier)
     points = standardize(flagged, fit_scales(flagged.where("NOT outlier"), MEASURES))
-    models = fit_kmeans(points.where("NOT outlier"), Z_SCORES, "customer_id", [k], [seed])
-    cluster = F.when(~F.col("outlier"), F.col("cluster")).alias("cluster")
-    return assign_clusters(points, Z_SCORES, models).select(*RFM_COLUMNS, "outlier", cluster)
+    (model,) = KMeans(Z_SCORES, "customer_id", [k], [seed]).fit(points.where("NOT outlier"))
+    assigned = nearest_of(points, Z_SCORES, model.centres)
+    return assigned.selectExpr(*RFM_COLUMNS, "outlier", "IF(outlier, NULL, cluster) AS cluster")
 
 
 def cluster_per_group(rfm: DataFrame, by: Sequence[str], k: int = 4, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Standardize and cluster each group by itself. Returns the customers, and each group's scales and centres."""
     scales = checkpoint(group_scales(rfm, MEASURES, by))
     points = checkpoint(scale_by_group(rfm, scales, MEASURES, by).select(*by, *RFM_COLUMNS, *Z_SCORES))
-    models = fit_kmeans(points, Z_SCORES, "customer_id", [k], [seed], by)
-    customers = assign_clusters(points, Z_SCORES, models, by).select(*by, *RFM_COLUMNS, "cluster")
-    return customers, scales.join(models, list(by))
+    models = KMeans(Z_SCORES, "customer_id", [k], [seed]).fit_per_group(points, by)
+    assigned = nearest_in(lookup_join(points, models.select(*by, "centres"), by), Z_SCORES, "centres", k)
+    return assigned.select(*by, *RFM_COLUMNS, "cluster"), scales.join(models, list(by))
 
 
 def profiles(assigned: DataFrame, cluster: str) -> DataFrame:
     """Per cluster: ``customers``, ``inertia``, each ``mean_<measure>``, and its z-score across clusters."""
-    means = checkpoint(
-        assigned.groupBy(cluster).agg(
-            F.count("*").alias("customers"),
-            F.sum("squared_distance").alias("inertia"),
-            *(F.avg(name).alias(name) for name in MEASURES),
-        )
+    means = assigned.groupBy(cluster).agg(
+        F.count("*").alias("customers"),
+        F.sum("squared_distance").alias("inertia"),
+        *(F.avg(name).alias(name) for name in MEASURES),
     )
-    return standardized(means).withColumnsRenamed({name: f"mean_{name}" for name in MEASURES})
+    compared = standardize(*checkpoint_with_scales(means, MEASURES))
+    return compared.withColumnsRenamed({name: f"mean_{name}" for name in MEASURES})
 
 
 def migration(lines: DataFrame, cutoff: str, model: SegmentModel = STANDARD_MODEL) -> DataFrame:
@@ -93,7 +125,7 @@ def migration(lines: DataFrame, cutoff: str, model: SegmentModel = STANDARD_MODE
     Newcomers come from ``NO_SEGMENT``. ``share`` is of all who came from the same segment.
     """
     earlier = model.assign(rfm_then_and_now(lines, cutoff), "earlier_")
-    now = model.assign(earlier.withColumn("from_segment", F.coalesce("segment", F.lit(NO_SEGMENT))))
+    now = model.assign(earlier.select(*MEASURES, F.coalesce("segment", F.lit(NO_SEGMENT)).alias("from_segment")))
     moves = now.groupBy("from_segment", F.col("segment").alias("to_segment")).agg(F.count("*").alias("customers"))
     return moves.withColumn("share", F.col("customers") / F.sum("customers").over(Window.partitionBy("from_segment")))
 
@@ -118,10 +150,7 @@ def demographics(assigned: DataFrame, people: DataFrame) -> DataFrame:
 
 def segment_sizes(rfm: DataFrame, model: SegmentModel = STANDARD_MODEL) -> DataFrame:
     """The ``customers`` and ``total_monetary`` of every segment, empty ones included."""
-    members = model.assign(rfm).select("segment", "customer_id", "monetary")
-    every_segment = rfm.sparkSession.range(0, len(model.centres), 1, 1).selectExpr("int(id) AS segment", "0D AS monetary")
-    return (
-        members.unionByName(every_segment, allowMissingColumns=True)
-        .groupBy("segment")
-        .agg(F.count("customer_id").alias("customers"), F.sum("monetary").alias("total_monetary"))
-    )
+    occupied = model.assign(rfm).groupBy("segment").agg(F.count("*"), F.sum("monetary"))
+    sizes = {row.segment: row for row in occupied.collect()}
+    rows = [sizes.get(segment, (segment, 0, 0.0)) for segment in range(len(model.centres))]
+    return local_table(rfm.sparkSession, rows, "segment int, customers bigint, total_monetary double")

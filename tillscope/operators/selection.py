@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.errors import require_columns
-from tillscope.functions.names import quoted
-from tillscope.operators.skew import lookup_join
+from tillscope.functions.names import column, quoted
+from tillscope.operators.joins import Lookup, lookup_join
 from tillscope.session import checkpoint, checkpoint_with
 
 # Scores this close to the last selected one count as tied with it.
@@ -58,7 +58,7 @@ def fault_patterns(table: DataFrame, features: Sequence[str], label: str) -> Dat
 
 def class_totals(usable: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:
     """Per class: its ``rows`` and each feature's total. This is all that the scores need."""
-    totals = [F.expr(f"sum(double({quoted(name)}))").alias(name) for name in features]
+    totals = [F.sum(column(name).cast("double")).alias(name) for name in features]
     return usable.groupBy(*by, label).agg(F.count("*").alias("rows"), *totals)
 
 
@@ -67,29 +67,23 @@ def rank_features(totals: DataFrame, features: Sequence[str], keep: int = 2, by:
 
     An all-zero feature has no score and comes last. Of equal scores the later feature ranks first.
     """
-    classes = checkpoint(totals)
-    names = [quoted(name) for name in features]
-    overall = classes.groupBy(*by).agg(
-        F.sum("rows").alias("n"), F.expr(f"array({', '.join(f'sum({name})' for name in names)})").alias("overall")
-    )
-    expected = [f"(overall[{index}] * rows / n)" for index in range(len(names))]
-    scores = ", ".join(
-        f"struct(sum(try_divide(pow({name} - {expected[index]}, 2), {expected[index]})) AS score, {index} AS index)"
-        for index, name in enumerate(names)
-    )
+    classes = checkpoint(totals.select(*by, "rows", F.array(*map(column, features)).alias("observed")))
+    places = range(len(features))
+    rates = F.array(*(F.expr(f"sum(observed[{place}]) / sum(rows)") for place in places)).alias("rates")
+
+    def score(place: int) -> Column:
+        expected = f"rates[{place}] * rows"
+        terms = f"try_divide(pow(observed[{place}] - {expected}, 2), {expected})"
+        return F.expr(f"struct(sum({terms}) AS score, {place} AS place)")
+
+    ranking = F.sort_array(F.array(*map(score, places)), asc=False)
     return (
-        lookup_join(classes, overall, by)
+        lookup_join(classes, classes.groupBy(*by).agg(rates), by)
         .groupBy(*by)
-        .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n"), F.expr(f"sort_array(array({scores}), false)").alias("best"))
-        .select(*by, "n", F.posexplode("best").alias("place", "entry"))
-        .select(
-            *by,
-            F.get(F.lit(list(features)), F.col("entry.index")).alias("feature"),
-            "n",
-            "entry.score",
-            (F.col("place") + 1).alias("rank"),
-            (F.col("place") < keep).alias("selected"),
-        )
+        .agg(F.expr("coalesce(sum(rows), 0) AS n"), ranking.alias("ranking"))
+        .select(*by, "n", F.posexplode("ranking").alias("ahead", "entry"))
+        .withColumn("feature", F.get(F.lit(list(features)), F.col("entry.place")))
+        .selectExpr(*by, "feature", "n", "entry.score", "ahead + 1 AS rank", f"ahead < {keep} AS selected")
     )
 
 
@@ -103,24 +97,16 @@ def best_features(usable: DataFrame, features: Sequence[str], label: str, keep:
 def score_sparse_features(cells: DataFrame, classes: DataFrame, feature: str, label: str, keep: int) -> DataFrame:
     """Score true/false features given in long form, of which there may be any number.
 
-    ``cells`` has the number of rows ``observed`` with a feature in a class, where not zero, and
-    ``classes`` has each class's ``rows``. A class that lacks the feature adds just its expected
-    count to the score, so those are added as one term and the zeros are never written out.
-    The result has each feature's ``total``, ``score`` and ``selected``, ties included.
+    ``cells`` has the number of rows ``observed`` with a feature in a class, where not zero, and ``classes``
+    has each class's ``rows``. The score equals the sum of O^2 / E less the feature's total, to which the
+    zeros add nothing. The result has each feature's ``total``, ``score`` and ``selected``, ties included.
     """
-    classes, seen = checkpoint_with(classes, rows=F.sum("rows"))
-    all_rows = F.lit(seen["rows"]).cast("long")
-    cells = checkpoint(lookup_join(cells, classes, [label]))
-    totals = cells.groupBy(feature).agg(F.sum("observed").alias("total"))
-    expected = F.col("total") * (F.col("rows") / all_rows)
-    in_other_classes = F.max("total") * ((all_rows - F.sum("rows")) / all_rows)
+    sizes = Lookup.of(classes, all_rows=F.sum("rows"))
+    spread = F.expr("sum(pow(observed, 2) / rows) / sum(observed)") * F.lit(sizes.summary["all_rows"])
     scores = checkpoint(
-        lookup_join(cells, totals, [feature])
+        sizes.attach(cells, [label])
         .groupBy(feature)
-        .agg(
-            F.max("total").alias("total"),
-            (F.sum(F.pow(F.col("observed") - expected, 2) / expected) + in_other_classes).alias("score"),
-        )
+        .agg(F.sum("observed").alias("total"), F.greatest(spread - F.sum("observed"), F.lit(0.0)).alias("score"))
     )
     last_kept = scores.select("score").orderBy(F.desc("score")).limit(keep).agg(F.min("score")).scalar()
     return scores.withColumn("selected", F.col("score") >= last_kept - _TIE_TOLERANCE)

@@ -1,6 +1,6 @@
 """CSV files that are stored whole in a ``content`` column, each with a layout of its own."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.csv_text import split_fields, split_lines
@@ -10,50 +10,58 @@ from tillscope.session import shuffle_partitions
 _LINES_PER_PIECE = 1000
 
 
-def sheet_lines(files: DataFrame) -> DataFrame:
+def sheet_lines(files: DataFrame, **layout: Column) -> DataFrame:
     """One row per data line: ``file_id``, ``header``, ``line_no`` from 1, ``line`` and ``fields``.
 
     ``fields`` is null for a malformed line: one with misused quotes or another width than the
     header. A file without data lines keeps one row whose ``line_no`` is null, so per-file reports
     need no join. Its ``header`` is null too if it has no line at all.
 
-    Files are cut into pieces that are dealt out before parsing, so a huge file holds up no task.
+    ``layout`` adds columns that depend on ``header`` alone, which are then not worked out for every line.
     """
-    lines = F.col("lines")
-    header = F.when(F.size(lines) > 0, F.coalesce(split_fields(F.get(lines, 0)), F.array()))
-    offsets = F.sequence(F.lit(0), F.greatest(F.size(lines) - 2, F.lit(0)), F.lit(_LINES_PER_PIECE))
-    pieces = F.transform(
-        offsets, lambda at: F.struct(at.alias("offset"), F.slice(lines, at + 2, _LINES_PER_PIECE).alias("piece"))
-    )
     # A generator's output is computed once, whereas a plain column is recomputed by each filter on it.
     split_once = F.explode(F.array(split_fields(F.col("line"))))
     return (
-        files.select("file_id", split_lines(F.col("content")).alias("lines"))
-        .select("file_id", header.alias("header"), pieces.alias("pieces"))
-        .select("file_id", "header", F.inline_outer("pieces"))
-        .repartition(shuffle_partitions(files.sparkSession), "file_id", "offset")
-        .select("file_id", "header", "offset", F.posexplode_outer("piece").alias("index", "line"))
+        _pieces(files)
+        .select("*", *(fact.alias(name) for name, fact in layout.items()))
+        .selectExpr("* EXCEPT (piece)", "posexplode_outer(piece) AS (index, line)")
         .withColumn("split", split_once)
-        .select(
+        .selectExpr(
             "file_id",
             "header",
-            (F.col("offset") + F.col("index") + 1).alias("line_no"),
+            *layout,
+            "skipped + index + 1 AS line_no",
             "line",
-            F.when(F.array_size("split") == F.array_size("header"), F.col("split")).alias("fields"),
+            "IF(array_size(split) = array_size(header), split, NULL) AS fields",
         )
     )
 
 
-def infer_column_types(lines: DataFrame) -> DataFrame:
-    """The type that a schemaless read would give each column of each file in ``sheet_lines``.
+def _pieces(files: DataFrame) -> DataFrame:
+    """Cut the files' data lines into pieces and deal those out, so that a huge file holds up no task."""
+    lines = F.col("lines")
+    header = F.when(F.size(lines) > 0, F.coalesce(split_fields(F.get(lines, 0)), F.array()))
+    starts = F.sequence(F.lit(0), F.greatest(F.size(lines) - 2, F.lit(0)), F.lit(_LINES_PER_PIECE))
+    pieces = F.transform(
+        starts, lambda at: F.struct(at.alias("skipped"), F.slice(lines, at + 2, _LINES_PER_PIECE).alias("piece"))
+    )
+    return (
+        files.select("file_id", split_lines(F.col("content")).alias("lines"))
+        .select("file_id", header.alias("header"), pieces.alias("pieces"))
+        .select("file_id", "header", F.inline_outer("pieces"))
+        .repartition(shuffle_partitions(files.sparkSession), "file_id", "skipped")
+    )
+
+
+def infer_column_types(files: DataFrame) -> DataFrame:
+    """The type that a schemaless read would give each column of each file.
 
     A column is ``long`` only if it has no gap: one missing value makes whole numbers ``double``.
     """
-    cells = lines.select("file_id", "fields", F.posexplode("header").alias("index", "column_name")).select(
-        "file_id",
-        (F.col("index") + 1).alias("position"),
-        "column_name",
-        F.get("fields", F.col("index")).alias("cell"),
+    cells = (
+        sheet_lines(files)
+        .selectExpr("file_id", "fields", "posexplode(header) AS (index, column_name)")
+        .selectExpr("file_id", "index + 1 AS position", "column_name", "get(fields, index) AS cell")
     )
     cell = F.col("cell")
     values, missing = F.count(cell), F.count_if(cell.isNotNull() & is_missing(cell))

@@ -4,31 +4,30 @@ A point scores (b - a) / max(a, b), where a is its mean distance to the others o
 its smallest mean distance to another cluster. It scores 0 if it is alone or a = b = 0, and has no
 score if there is only one cluster.
 
-``estimate_silhouette`` and ``squared_silhouette`` take time linear in the points.
-``exact_silhouette`` is quadratic by definition.
+``squared_silhouette`` and ``estimate_silhouette`` only aggregate the points, and suit any number of them.
+``exact_silhouette`` needs every distance, and so takes quadratic time.
 """
 
-import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillscope.functions.names import quoted
-from tillscope.operators.centres import squared_distance_sql
+from tillscope.functions.numeric import double_sql
+from tillscope.operators.centres import nearest_of
+from tillscope.operators.joins import lookup_join
 from tillscope.operators.kernels import distance_sums
-from tillscope.operators.skew import Lookup, lookup_join
-from tillscope.session import checkpoint_with
+from tillscope.session import checkpoint_with, shuffle_partitions
 
-_log = logging.getLogger(__name__)
-
-# Grid cells per interquartile range, tried in turn, and the most cells worth sending to every task.
-_RESOLUTIONS = (2, 4, 8, 16, 64)
-_MAX_CELLS = 200_000
-_POINTS_PER_BLOCK = 2048
+# A cell is at most this many times narrower than its distance from the cluster's mean. Tried in turn.
+_RESOLUTIONS = (2, 4, 8, 32, 256)
+_SMALLEST_BLOCK = 512
+_LARGEST_BLOCK = 16384
 
 
 def _score(own: str, other: str) -> Column:
@@ -36,177 +35,147 @@ def _score(own: str, other: str) -> Column:
     return F.expr(f"IF({other} IS NULL, NULL, coalesce(try_divide({other} - {own}, greatest({own}, {other})), 0))")
 
 
+def _summary(features: Sequence[str]) -> list[Column]:
+    """The aggregates ``members``, ``mean`` and ``variance`` (summed over the features) of a group of points."""
+    return [
+        F.count("*").alias("members"),
+        F.array(*map(F.avg, features)).alias("mean"),
+        sum(map(F.var_pop, features)).alias("variance"),
+    ]
+
+
 def squared_silhouette(points: DataFrame, features: Sequence[str], cluster: str) -> DataFrame:
     """Add each point's exact ``silhouette`` on squared distances, and the ``neighbour`` cluster giving b.
 
-    The mean squared distance to a cluster is that to its mean plus its variance, so one summary row
-    for each of the few clusters is enough.
+    ``cluster`` numbers a model's few clusters. The mean squared distance to one is that to its mean plus its
+    variance, so a summary row for each is all that has to be known.
     """
-    summaries = points.groupBy(F.col(cluster).alias("id")).agg(
-        F.count("*").alias("members"),
-        F.array(*map(F.avg, features)).alias("mean"),
-        sum(map(F.var_pop, features)).alias("variance"),
-    )
-    to_mean = squared_distance_sql(features, [f"c.mean[{axis}]" for axis in range(len(features))])
-    reach = f"transform(summaries, c -> struct({to_mean} + c.variance AS distance, c.id AS id, c.members AS members))"
+    summaries = points.groupBy(F.col(cluster).alias("id")).agg(*_summary(features)).collect()
+    own, rivals = ["double(NULL)"], ["CAST(NULL AS struct<distance: double, id: int>)"]
+    for index, summary in enumerate(summaries):
+        is_own = f"{quoted(cluster)} = {summary.id}"
+        distance = f"(distances[{index}] + {double_sql(summary.variance)})"
+        own.append(f"IF({is_own}, try_divide({distance} * {summary.members}, {summary.members - 1}), NULL)")
+        rivals.append(f"IF({is_own}, NULL, struct({distance} AS distance, {summary.id} AS id))")
     return (
-        lookup_join(points, summaries.agg(F.collect_list(F.struct("*")).alias("summaries")), [])
-        .withColumn("reach", F.expr(reach))
-        .withColumn("own", F.expr(f"get(filter(reach, c -> c.id = {quoted(cluster)}), 0)"))
-        .withColumn("next", F.expr(f"array_min(filter(reach, c -> c.id != {quoted(cluster)}))"))
-        .withColumn("within", F.expr("try_divide(own.distance * own.members, own.members - 1)"))
-        .select(*points.columns, _score("within", "next.distance").alias("silhouette"), F.col("next.id").alias("neighbour"))
+        nearest_of(points, features, [summary.mean for summary in summaries], "_nearest")
+        .selectExpr("*", f"coalesce({', '.join(own)}) AS _own", f"array_min(array({', '.join(rivals)})) AS _next")
+        .withColumns({"silhouette": _score("_own", "_next.distance"), "neighbour": F.col("_next.id")})
+        .drop("_nearest", "_own", "_next", "distances", "squared_distance")
     )
 
 
 def estimate_silhouette(
-    points: DataFrame, features: Sequence[str], cluster: str, by: Sequence[str] = (), tolerance: float = 0.015
+    points: DataFrame, features: Sequence[str], cluster: str, by: Sequence[str] = (), tolerance: float = 0.02
 ) -> DataFrame:
-    """Each cluster's ``members`` and mean Euclidean ``silhouette``, proven to within ``tolerance``.
+    """Each cluster's ``members`` and mean Euclidean ``silhouette``, to within ``tolerance``.
 
-    ``points`` should be stored and have few features; ``by`` tells several clusterings apart.
-    Every cluster is summarized by grid cells, and every point is scored against those. The mean
-    distance to a cell's members lies between the distance d to their mean and sqrt(d^2 + variance),
-    which brackets the true score. The grid is refined until the bracket is narrow enough, and
-    if that takes too many cells the exact method takes over.
+    ``points`` should be stored and have few features; ``by`` tells several clusterings apart. All points
+    are summarized in grid cells, and cells are scored against cells. That brackets the mean distances, and
+    the grid is refined until the bracket takes up at most half the tolerance. The other half is left for
+    the much smaller error of scoring a cell's members together.
     """
     group = [*by, cluster]
     points = points.select(*group, *features)
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 100) for name in features]
-    bulk = Lookup.of(
-        points.groupBy(*group).agg(
-            F.array(*(q[1] for q in quartiles)).alias("middle"),
-            F.coalesce(
-                F.nullifzero(F.array_max(F.array(*(q[2] - q[0] for q in quartiles)))),
-                F.nullifzero(F.sqrt(sum(map(F.var_pop, features)))),
-                F.lit(1.0),
-            ).alias("spread"),
-        )
-    )
+    located = lookup_join(points, points.groupBy(*group).agg(F.array(*map(F.avg, features)).alias("middle")), group)
     for resolution in _RESOLUTIONS:
-        cells = _cells(bulk.attach(points, group), features, group, resolution).limit(_MAX_CELLS + 1).toArrow()
-        if cells.num_rows > _MAX_CELLS:
-            break
-        brackets, widest = checkpoint_with(
-            _bracket_points(points, features, cluster, by, cells.to_pandas())
-            .groupBy(*group)
-            .agg(F.count("*").alias("members"), F.avg("low").alias("low"), F.avg("high").alias("high")),
-            width=F.max(F.col("high") - F.col("low")),
+        cells, seen = checkpoint_with(_cells(located, features, group, resolution), cells=F.count("*"))
+        brackets = _bracket_scores(cells, seen["cells"], cluster, by).groupBy(*group)
+        clusters, seen = checkpoint_with(
+            brackets.agg(
+                F.expr("sum(members) AS members"),
+                F.expr("sum(members * (low + high) / 2) / sum(members) AS silhouette"),
+                F.expr("sum(members * (high - low) / 2) / sum(members) AS doubt"),
+            ),
+            doubt=F.max("doubt"),
         )
-        if (widest["width"] or 0) <= 2 * tolerance:
-            return brackets.select(*group, "members", ((F.col("low") + F.col("high")) / 2).alias("silhouette"))
-    _log.warning("no grid brackets the silhouette to %s; computing it exactly", tolerance)
-    vectors = points.select(*group, F.array(*features).alias("vector"))
-    scores = exact_silhouette(vectors, "vector", cluster, by)
-    return scores.groupBy(*group).agg(F.count("*").alias("members"), F.avg("silhouette").alias("silhouette"))
+        if (seen["doubt"] or 0) <= tolerance / 2:
+            return clusters.drop("doubt")
+    raise ValueError(f"the silhouette cannot be bracketed to {tolerance}; are all features finite?")
 
 
 def overall_silhouette(clusters: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``members`` and mean ``silhouette`` of whole clusterings, from ``estimate_silhouette``."""
     return clusters.groupBy(*by).agg(
-        F.coalesce(F.sum("members"), F.lit(0)).alias("members"),
-        (F.sum(F.col("silhouette") * F.col("members")) / F.sum("members")).alias("silhouette"),
+        F.expr("coalesce(sum(members), 0) AS members"), F.expr("sum(silhouette * members) / sum(members) AS silhouette")
+    )
+
+
+def exact_silhouette(points: DataFrame, key: str, vector: str, cluster: str) -> DataFrame:
+    """The unique ``key``, the ``cluster`` and the exact Euclidean ``silhouette`` of vectors of any width."""
+    cells = points.select(
+        cluster, F.col(key).alias("cell"), F.col(vector).alias("mean"), F.expr("1L AS members"), F.expr("0D AS variance")
     )
+    scores = _bracket_scores(cells, cells.count(), cluster, [])
+    return scores.select(F.col("cell").alias(key), cluster, F.col("high").alias("silhouette"))
 
 
 def _cells(located: DataFrame, features: Sequence[str], group: Sequence[str], resolution: int) -> DataFrame:
-    """Cells double in width with the distance from the cluster's middle, so a long tail adds few."""
-    offsets = [f"({quoted(name)} - middle[{axis}]) / spread" for axis, name in enumerate(features)]
-    ring = f"floor(log2(greatest(1D, {', '.join(f'abs({offset})' for offset in offsets)})))"
-    indices = [F.expr(f"floor({offset} * {resolution} / pow(2, ring)) AS cell_{axis}") for axis, offset in enumerate(offsets)]
+    """Cells double in width with the distance from their cluster's ``middle``.
+
+    So each is small beside its members' distances to the rest, whatever the scale, and their number
+    grows only with the logarithm of the points.
+    """
+    offsets = [f"({quoted(name)} - middle[{axis}])" for axis, name in enumerate(features)]
+    reach = f"greatest(0D, {', '.join(f'abs{offset}' for offset in offsets)})"
+    places = [F.expr(f"floor({offset} / width) AS place_{axis}") for axis, offset in enumerate(offsets)]
     return (
-        located.withColumn("ring", F.expr(ring))
-        .groupBy(*group, "ring", *indices)
-        .agg(
-            F.count("*").alias("members"),
-            sum(map(F.var_pop, features)).alias("variance"),
-            *(F.avg(name).alias(name) for name in features),
-        )
-        .select(*group, "members", "variance", *features)
+        located.withColumn("width", F.expr(f"pow(2, floor(log2({reach}))) / {resolution}"))
+        .groupBy(*group, "width", *places)
+        .agg(*_summary(features))
+        .select(*group, F.monotonically_increasing_id().alias("cell"), "mean", "members", "variance")
     )
 
 
-def _bracket_points(
-    points: DataFrame, features: Sequence[str], cluster: str, by: Sequence[str], cells: pd.DataFrame
-) -> DataFrame:
-    """The ``low`` and ``high`` end of each point's silhouette."""
-    by, features = list(by), list(features)
-    context = points.sparkSession.sparkContext
-    shared = context.broadcast(dict(iter(cells.groupby(by))) if by else {(): cells})
-
-    def mean_distances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for clustering, rows in batch.groupby(by) if by else [((), batch)]:
-                grid = shared.value[clustering]
-                labels = np.unique(grid[cluster])
-                membership = (grid[[cluster]].to_numpy() == labels) * grid[["members"]].to_numpy(float)
-                paddings = 0.0, grid["variance"].to_numpy()
-                sums = distance_sums(rows[features].to_numpy(float), grid[features].to_numpy(float), membership, paddings)
-                is_own = rows[[cluster]].to_numpy() == labels
-                others = membership.sum(axis=0) - is_own
-                means = sums / np.where(others > 0, others, np.nan)
-                own = means[:, is_own]
-                nearest = np.where(is_own, np.inf, means).min(axis=2) if len(labels) > 1 else own * np.nan
-                yield rows[[*by, cluster]].assign(own_low=own[0], own_high=own[1], next_low=nearest[0], next_high=nearest[1])
-
-    if points.rdd.getNumPartitions() < context.defaultParallelism:
-        points = points.repartition(context.defaultParallelism)
-    keys = points.select(*by, cluster).schema.toDDL()
-    return points.mapInPandas(mean_distances, f"{keys}, own_low double, own_high double, next_low double, next_high double").select(
-        *by, cluster, _score("own_high", "next_low").alias("low"), _score("own_low", "next_high").alias("high")
+def _bracket_scores(cells: DataFrame, count: int, cluster: str, by: Sequence[str]) -> DataFrame:
+    """The ``low`` and ``high`` end of each cell's silhouette. They are equal where cells are single points."""
+    cell = [*by, cluster, "cell", "members"]
+    is_own = f"other = {quoted(cluster)}"
+    distances = (
+        _tile_sums(cells, count, cell, cluster, by)
+        .groupBy(*cell, "other")
+        .agg(*(F.expr(f"try_divide(sum({end}), sum(others) - int({is_own})) AS {end}") for end in ("least", "most")))
+        .groupBy(*cell)
+        .agg(
+            F.expr(f"min(least) FILTER (WHERE {is_own}) AS own_least"),
+            F.expr(f"min(most) FILTER (WHERE {is_own}) AS own_most"),
+            F.expr(f"min(least) FILTER (WHERE NOT {is_own}) AS next_least"),
+            F.expr(f"min(most) FILTER (WHERE NOT {is_own}) AS next_most"),
+        )
+    )
+    return distances.select(
+        *cell, _score("own_most", "next_least").alias("low"), _score("own_least", "next_most").alias("high")
     )
 
 
-def exact_silhouette(
-    points: DataFrame, vector: str, cluster: str, by: Sequence[str] = (), block_size: int = _POINTS_PER_BLOCK
-) -> DataFrame:
-    """Add each point's exact Euclidean ``silhouette``, for vectors of any width.
+def _tile_sums(cells: DataFrame, count: int, cell: list[str], cluster: str, by: Sequence[str]) -> DataFrame:
+    """Partial ``distance_sums`` from each cell to the ``others`` of each ``other`` cluster.
 
-    Copies of a point are merged, and the distinct points are dealt into blocks. A task takes two
-    blocks and returns one distance sum per point and cluster, so no pair ever becomes a row and no
-    task holds more than two blocks, however large a cluster is.
+    The cells are dealt into blocks, and a task takes two blocks at a time. So no pair of cells ever becomes
+    a row, and no task holds more than two blocks, however large a cluster is.
     """
-    group = [*by, cluster]
-    distinct, seen = checkpoint_with(
-        points.groupBy(*group, vector).agg(F.count("*").alias("copies")).withColumn("point", F.monotonically_increasing_id()),
-        points=F.count("*"),
-    )
-    blocks = max(1, math.ceil(seen["points"] / block_size))
-    own_block = F.pmod(F.xxhash64("point"), F.lit(blocks)).cast("int")
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    scored = distinct.select(*by, "point", vector, own_block.alias("row")).withColumn("column", every_block)
-    anchors = distinct.select(*group, "copies", vector, own_block.alias("column")).withColumn("row", every_block)
-
-    def sum_tile(rows: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty or columns.empty:
-            return pd.DataFrame()
-        labels = np.unique(columns[cluster])
-        membership = (columns[[cluster]].to_numpy() == labels) * columns[["copies"]].to_numpy(float)
-        sums = distance_sums(np.stack(rows[vector]).astype(float), np.stack(columns[vector]).astype(float), membership)
-        return pd.DataFrame(
-            {
-                "point": np.repeat(rows["point"].to_numpy(), len(labels)),
-                "other": np.tile(labels, len(rows)),
-                "distance": sums.ravel(),
-                "members": np.tile(membership.sum(axis=0), len(rows)),
-            }
-        )
+    tasks = shuffle_partitions(cells.sparkSession)
+    blocks = max(1, min(count // _SMALLEST_BLOCK, 3 * math.isqrt(tasks)), math.ceil(count / _LARGEST_BLOCK))
+    sums = F.col(cluster).alias("other"), *map(F.expr, ("0D AS least", "0D AS most", "0L AS others"))
+    schema = cells.select(*cell, *sums).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def sum_tile(tile: pa.Table) -> pa.Table:
+        first, second = tile["first"][0].as_py(), tile["second"][0].as_py()
+        parts = [arrow_schema.empty_table()]
+        for sides in {(first, second), (second, first)}:
+            scored, opposite = (tile.filter(pc.equal(tile["block"], block)) for block in sides)
+            for label in opposite[cluster].unique() if len(scored) else ():
+                anchors = opposite.filter(pc.equal(opposite[cluster], label))
+                other, others = (pa.repeat(value, len(scored)) for value in (label, pc.sum(anchors["members"])))
+                columns = [*scored.select(cell).columns, other, *distance_sums(scored, anchors), others]
+                parts.append(pa.table(columns, schema=arrow_schema))
+        return pa.concat_tables(parts).combine_chunks()
 
-    label_type = points.schema[cluster].dataType.simpleString()
-    is_own = F.col("other") == F.col(cluster)
-    scores = (
-        scored.groupBy(*by, "row", "column")
-        .cogroup(anchors.toDF(*anchors.columns).groupBy(*by, "row", "column"))
-        .applyInPandas(sum_tile, f"point bigint, other {label_type}, distance double, members double")
-        .groupBy("point", "other")
-        .agg(F.sum("distance").alias("distance"), F.sum("members").alias("members"))
-        .join(distinct.select("point", cluster), "point")
-        .groupBy("point")
-        .agg(
-            F.max(F.when(is_own, F.try_divide("distance", F.col("members") - 1))).alias("own"),
-            F.min(F.when(~is_own, F.col("distance") / F.col("members"))).alias("next"),
-        )
-        .join(distinct, "point")
-        .select(*group, vector, _score("own", "next").alias("silhouette"))
+    return (
+        cells.selectExpr("*", f"pmod(hash(cell), {blocks}) AS block", f"explode(sequence(0, {blocks - 1})) AS partner")
+        .selectExpr("* EXCEPT (partner)", "least(block, partner) AS first", "greatest(block, partner) AS second")
+        .repartition(tasks, *by, "first", "second")
+        .groupBy(*by, "first", "second")
+        .applyInArrow(sum_tile, schema)
     )
-    return lookup_join(points, scores, [*group, vector]).select(*points.columns, "silhouette")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.names import quoted
 from tillscope.functions.numeric import is_finite
-from tillscope.operators.skew import lookup_join
-from tillscope.operators.statistics import fence_side, with_fences
+from tillscope.operators.joins import lookup_join
+from tillscope.operators.statistics import QUARTILES, fence_side, with_fences
 
 # 2**15 HyperLogLog registers give a relative standard error of 0.6%.
 _REGISTER_BITS = 15
@@ -65,16 +65,15 @@ def approximate_boxes(table: DataFrame, value: str, by: Sequence[str], rank_erro
     ``n``, ``minimum`` and ``maximum`` are exact, and so is ``outliers`` for the quartiles returned.
     """
     values = table.where(is_finite(F.col(value))).select(*by, F.col(value).cast("double").alias("value"))
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], math.ceil(1 / rank_error))
-    names = ("q1", "median", "q3")
-    boxes = values.groupBy(*by).agg(*(quartiles[index].alias(name) for index, name in enumerate(names)))
+    quartiles = F.percentile_approx("value", list(QUARTILES.values()), math.ceil(1 / rank_error))
+    boxes = values.groupBy(*by).agg(*(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)))
     return (
         lookup_join(values, with_fences(boxes), by)
         .groupBy(*by)
         .agg(
             F.count("*").alias("n"),
             F.min("value").alias("minimum"),
-            *(F.max(name).alias(name) for name in names),
+            *(F.max(name).alias(name) for name in QUARTILES),
             F.max("value").alias("maximum"),
             F.count(fence_side(F.col("value"))).alias("outliers"),
         )

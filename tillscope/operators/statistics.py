@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.numeric import finite_or_null, floor_to, is_finite, truncate
 from tillscope.operators.ranking import running_totals
-from tillscope.operators.skew import lookup_join
-from tillscope.session import checkpoint, checkpoint_with
+from tillscope.operators.joins import lookup_join
+from tillscope.session import checkpoint_with
 
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Fences lie this many interquartile ranges outside the box.
 FENCE_REACH = 1.5
 # A value must pass a fence by more than this, so that rounding in the fence makes no outlier.
@@ -43,16 +44,13 @@ def _count() -> Column:
     return F.coalesce(F.sum("copies"), F.lit(0))
 
 
-def _quartiles(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    ranked = running_totals(counts, ["value"], ["copies"], by)
-    return with_fences(
-        ranked.groupBy(*by).agg(
-            _count().alias("n"),
-            _quantile(0.25).alias("q1"),
-            _quantile(0.5).alias("median"),
-            _quantile(0.75).alias("q3"),
-        )
-    )
+def _ranked_values(table: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    return running_totals(_value_counts(table.where(is_finite(F.col(value))), value, by), ["value"], ["copies"], by)
+
+
+def _quartiles(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    quartiles = [_quantile(share).alias(name) for name, share in QUARTILES.items()]
+    return with_fences(ranked.groupBy(*by).agg(_count().alias("n"), *quartiles))
 
 
 def with_fences(quartiles: DataFrame) -> DataFrame:
@@ -62,8 +60,8 @@ def with_fences(quartiles: DataFrame) -> DataFrame:
 
 
 def fences(table: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: ``n``, the exact ``q1``, ``median`` and ``q3``, and the two fences."""
-    return _quartiles(_value_counts(table, value, by), by)
+    """Per group with a value: ``n``, the exact ``q1``, ``median`` and ``q3``, and the two fences."""
+    return _quartiles(_ranked_values(table, value, by), by)
 
 
 def fence_side(value: Column) -> Column:
@@ -95,15 +93,15 @@ def box_summary(table: DataFrame, value: str, by: Sequence[str] = ()) -> DataFra
     A whisker ends at the furthest value within the fence, but never inside the box. Groups with a
     null key are left out.
     """
-    counts = checkpoint(_value_counts(table.where(is_finite(F.col(value))), value, by))
+    ranked = _ranked_values(table, value, by)
     inside = fence_side(F.col("value")).isNull()
     within = F.when(inside, F.col("value").cast("double"))
     return (
-        lookup_join(counts, _quartiles(counts, by), by)
+        lookup_join(ranked.select(*by, "value", "copies"), _quartiles(ranked, by), by)
         .groupBy(*by)
         .agg(
             _count().alias("n"),
-            *(F.max(name).alias(name) for name in ("q1", "median", "q3")),
+            *(F.max(name).alias(name) for name in QUARTILES),
             F.least(F.min(within), F.max("q1")).alias("whisker_low"),
             F.greatest(F.max(within), F.max("q3")).alias("whisker_high"),
             F.coalesce(F.sum(F.when(~inside, F.col("copies"))), F.lit(0)).alias("outliers"),
@@ -190,17 +188,11 @@ def linear_trend(table: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> Da
     Constant columns are told by their extremes, since rounding can leave them a tiny variance.
     """
     x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
-    covariance = F.covar_pop(x, y)
-    slope = F.try_divide(covariance, F.var_pop(x))
-    return (
-        paired(table, x, y)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n"),
-            F.when(x_varies & y_varies, F.try_divide(covariance, F.sqrt(F.var_pop(x)) * F.sqrt(F.var_pop(y)))).alias(
-                "correlation"
-            ),
-            F.when(x_varies, F.when(y_varies, slope).otherwise(0.0)).alias("slope"),
-            F.when(x_varies, F.when(y_varies, F.avg(y) - slope * F.avg(x)).otherwise(F.min(y))).alias("intercept"),
-        )
-    )
+    slope = F.when(y_varies, F.try_divide(F.covar_pop(x, y), F.var_pop(x))).otherwise(0.0)
+    line = {
+        "correlation": F.when(y_varies, F.try_divide(slope * F.stddev_pop(x), F.stddev_pop(y))),
+        "slope": slope,
+        "intercept": F.when(y_varies, F.avg(y) - slope * F.avg(x)).otherwise(F.min(y)),
+    }
+    fitted = [F.when(x_varies, value).alias(name) for name, value in line.items()]
+    return paired(table, x, y).groupBy(*by).agg(F.count("*").alias("n"), *fitted)

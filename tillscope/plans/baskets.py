@@ -8,20 +8,14 @@ from tillscope.incremental.pairs import merge_all_pairs, stored_pair_counts
 from tillscope.jobs.market_basket import run_market_basket
 from tillscope.operators import baskets, itemsets, rule_history, rules
 from tillscope.operators.cleaning import basket_lines
+from tillscope.operators.joins import Lookup
 from tillscope.operators.partners import top_partners
 from tillscope.operators.rules import DEFAULT_THRESHOLDS
-from tillscope.operators.skew import Lookup
-from tillscope.plans.customers import valid_sales
-from tillscope.plans.segments import segmented_customers
+from tillscope.plans.views import purchases, segmented_customers, valid_sales
 from tillscope.session import checkpoint, concurrently, output_folder
 from tillscope.sources.state import BatchStore
 from tillscope.sources.storage import write_table
-from tillscope.sources.tables import read_table, table_path
-
-
-def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``basket_lines`` of the standard table."""
-    return basket_lines(read_table(spark, data_dir, "invoice_lines"))
+from tillscope.sources.tables import table_path
 
 
 def _frequent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +98,11 @@ def pair_rules_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_rules_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-to-product rules within each customer segment."""
-    customers = Lookup.of(segmented_customers(spark, data_dir).selectExpr("customer_id", "segment", "frequency AS work"))
+    assigned = segmented_customers(spark, data_dir)
+    customers = Lookup.of(assigned.selectExpr("customer_id", "segment", "frequency AS work"))
     lines = basket_lines(valid_sales(spark, data_dir)).select("customer_id", "invoice_no", "description")
     segmented = customers.attach(lines, ["customer_id"], work=customers.table).drop("customer_id", "work")
+    # Mining reads the lines three times, and only a broadcast join is cheap enough to repeat.
     return rules.mine_pair_rules(segmented if customers.fits_broadcast else checkpoint(segmented), ["segment"])
 
 

@@ -1,65 +1,35 @@
 """Queries on customers' recency, frequency and monetary value."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillscope.errors import require_columns, require_rows
 from tillscope.incremental.customers import merge_customers, stored_rfm
 from tillscope.incremental.loads import merge_monthly_loads
-from tillscope.jobs.segmentation import NO_VALID_LINE
-from tillscope.operators.cleaning import segmentation_lines
-from tillscope.operators.exports import LINE_COLUMNS, is_valid_sale, parse_exports, quarantine
-from tillscope.operators.rfm import RFM_COLUMNS, customer_totals, order_totals, rfm, rfm_snapshots, with_recency
+from tillscope.jobs.customers import read_rfm, store_monthly_rfm, store_rfm, store_rfm_of_exports
+from tillscope.operators.rfm import RFM_COLUMNS, order_totals, rfm, with_recency
 from tillscope.operators.scores import quantile_scores
 from tillscope.operators.segments import Z_SCORES, standardized
-from tillscope.operators.sheets import sheet_lines
-from tillscope.session import checkpoint_with, concurrently, output_folder
+from tillscope.plans.views import valid_sales
+from tillscope.session import output_folder
 from tillscope.sources.state import BatchStore
-from tillscope.sources.storage import write_table
 from tillscope.sources.tables import read_table
 
-_log = logging.getLogger(__name__)
-
-
-def valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``segmentation_lines`` of the standard table."""
-    return segmentation_lines(read_table(spark, data_dir, "invoice_lines"))
-
 
 def rfm_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every customer's three measures, stored as the table ``rfm``."""
-    table = require_rows(rfm(valid_sales(spark, data_dir)), NO_VALID_LINE)
-    return write_table(table, output_folder(spark, output, "rfm"), "rfm")
+    return store_rfm(read_table(spark, data_dir, "invoice_lines"), output_folder(spark, output, "rfm"))
 
 
 def rfm_standardized(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stored RFM table's measures as z-scores."""
-    stored = require_columns(rfm_table(spark, data_dir, output), RFM_COLUMNS)
-    return standardized(require_rows(stored, "the stored RFM table is empty")).select("customer_id", *Z_SCORES)
+    """The RFM table stored, read back, and put on one scale as z-scores."""
+    folder = output_folder(spark, output, "rfm")
+    rfm_table(spark, data_dir, folder)
+    return standardized(read_rfm(spark, f"{folder}/rfm")).select("customer_id", *Z_SCORES)
 
 
 def rfm_from_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The RFM table of the branch exports. ``proxy_lines`` counts lines valued at 1.0 for want of a price.
-
-    Skipped files, with the columns that they lack, and malformed lines are listed in ``quarantine``.
-    """
-    folder = output_folder(spark, output, "rfm-from-exports")
-    parsed, seen = checkpoint_with(
-        parse_exports(sheet_lines(read_table(spark, data_dir, "invoice_files"))), set_aside=F.count("reason")
-    )
-    if seen["set_aside"]:
-        _log.info("%d lines or empty files were set aside; see %s/quarantine", seen["set_aside"], folder)
-    lines = parsed.where(is_valid_sale()).select(*LINE_COLUMNS, "priced")
-    totals = customer_totals(lines, proxy_lines=F.count_if(~F.col("priced")))
-    table, *_ = concurrently(
-        spark,
-        lambda: write_table(with_recency(totals).drop("last_purchase"), folder, "rfm"),
-        lambda: write_table(lines, folder, "clean_lines"),
-        lambda: write_table(quarantine(parsed), folder, "quarantine"),
-    )
-    return table
+    """The RFM table of the branch exports, where a line without a price counts as 1.0."""
+    files = read_table(spark, data_dir, "invoice_files")
+    return store_rfm_of_exports(files, output_folder(spark, output, "rfm-from-exports"))
 
 
 def rfm_from_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +46,9 @@ def rfm_incremental_upsert(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def rfm_monthly_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The RFM table at the end of every month, stored with a partition per month for ``replace_partitions``."""
-    snapshots = rfm_snapshots(valid_sales(spark, data_dir), "month")
-    return write_table(snapshots, output_folder(spark, output, "rfm-snapshots"), "rfm_snapshots", ["month"])
+    """The RFM table at the end of every month, stored so that one month can be replaced alone."""
+    lines = read_table(spark, data_dir, "invoice_lines")
+    return store_monthly_rfm(lines, output_folder(spark, output, "rfm-snapshots"))
 
 
 def rfm_quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,49 +1,25 @@
 """Queries that select features and reduce them to principal components."""
 
-import logging
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.dates import moment
-from tillscope.jobs.reduction import KEY, run_reduction, score_pending
+from tillscope.jobs.reduction import KEY, run_holdout, run_reduction, score_pending
 from tillscope.operators.basket_components import basket_components
 from tillscope.operators.baskets import basket_items, basket_totals
-from tillscope.operators.components import (
-    ComponentModel,
-    accuracy,
-    component_names,
-    confusion,
-    fit_components,
-    predict_by_nearest_class,
-    project,
-    project_vectors,
-)
-from tillscope.operators.kmeans import assign_clusters, fit_kmeans
-from tillscope.operators.moments import complete_vectors, correlations, vector_moments
-from tillscope.operators.selection import (
-    class_totals,
-    fault_patterns,
-    rank_features,
-    score_sparse_features,
-    usable_rows,
-)
-from tillscope.plans.baskets import purchases
-from tillscope.session import local_table, output_folder
+from tillscope.operators.centres import nearest_of
+from tillscope.operators.components import ComponentModel, component_names, fit_components, project, project_vectors
+from tillscope.operators.kmeans import KMeans
+from tillscope.operators.moments import correlations, vector_moments
+from tillscope.operators.selection import class_totals, fault_patterns, rank_features, score_sparse_features
+from tillscope.plans.views import purchases, usable_embeddings, usable_responses
+from tillscope.session import checkpoint, local_table, output_folder
 from tillscope.sources.models import save_model
-from tillscope.sources.storage import write_json, write_table
+from tillscope.sources.storage import write_table
 from tillscope.sources.synthetic import synthetic_like
 from tillscope.sources.tables import EMBEDDING_WIDTH, HEALTH_FEATURES, HEALTH_LABEL, read_table, table_path
 
-_log = logging.getLogger(__name__)
-
-_PLANE = component_names(2)
-
-
-def _usable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_rows(read_table(spark, data_dir, "health_survey"), HEALTH_FEATURES, HEALTH_LABEL)
-
 
 def feature_reduction_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole reduction job; returns each response's two kept answers and two components."""
@@ -57,12 +33,12 @@ def survey_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthetic_responses(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A shareable stand-in for the usable questionnaires: the same size and ranges, and no real answer."""
-    return synthetic_like(_usable_responses(spark, data_dir), KEY, [*HEALTH_FEATURES, HEALTH_LABEL], seed)
+    return synthetic_like(usable_responses(spark, data_dir), KEY, [*HEALTH_FEATURES, HEALTH_LABEL], seed)
 
 
 def chi2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health answers ranked by how well they tell the diagnosis."""
-    totals = class_totals(_usable_responses(spark, data_dir), HEALTH_FEATURES, HEALTH_LABEL)
+    totals = class_totals(usable_responses(spark, data_dir), HEALTH_FEATURES, HEALTH_LABEL)
     return rank_features(totals, HEALTH_FEATURES).drop("n")
 
 
@@ -76,12 +52,12 @@ def chi2_products_by_country(spark: SparkSession, data_dir: str, keep: int = 50)
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Covariance and correlation of every pair of health answers."""
-    return correlations(_usable_responses(spark, data_dir), HEALTH_FEATURES)
+    return correlations(usable_responses(spark, data_dir), HEALTH_FEATURES)
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loadings of every principal component of the health answers, and the variance that it explains."""
-    model = fit_components(_usable_responses(spark, data_dir), HEALTH_FEATURES)
+    model = fit_components(usable_responses(spark, data_dir), HEALTH_FEATURES)
     explained = zip(model.variance_ratios, accumulate(model.variance_ratios), strict=True)
     rows = [
         (index + 1, feature, loading, *ratios)
@@ -94,14 +70,14 @@ def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_score_pending_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Undiagnosed respondents, placed on the components that were fitted and saved from the diagnosed."""
-    model = fit_components(_usable_responses(spark, data_dir), HEALTH_FEATURES)
+    model = fit_components(usable_responses(spark, data_dir), HEALTH_FEATURES)
     path = save_model(spark, model, f"{output_folder(spark, output, 'components')}/components.json")
     return score_pending(read_table(spark, data_dir, "health_survey"), path)
 
 
 def pca_variance_target(spark: SparkSession, data_dir: str, share: float = 0.5) -> DataFrame:
     """The embeddings on the fewest components that keep ``share`` of their variance."""
-    vectors = complete_vectors(read_table(spark, data_dir, "embeddings"), "embedding", EMBEDDING_WIDTH)
+    vectors = usable_embeddings(spark, data_dir)
     model = ComponentModel.from_moments(vector_moments(vectors, "embedding", EMBEDDING_WIDTH))
     return project_vectors(vectors, "vec_id", "embedding", model, model.components_for(share))
 
@@ -115,25 +91,15 @@ def basket_pca_variance(spark: SparkSession, data_dir: str, output: str | None =
 
 def survey_component_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Groups of respondents, by k-means on their first two components."""
-    usable = _usable_responses(spark, data_dir)
-    points = project(usable, HEALTH_FEATURES, fit_components(usable, HEALTH_FEATURES)).select(KEY, HEALTH_LABEL, *_PLANE)
-    return assign_clusters(points, _PLANE, fit_kmeans(points, _PLANE, KEY, [k])).select(*points.columns, "cluster")
+    usable, plane = usable_responses(spark, data_dir), component_names(2)
+    projected = project(usable, HEALTH_FEATURES, fit_components(usable, HEALTH_FEATURES))
+    points = checkpoint(projected.select(KEY, HEALTH_LABEL, *plane))
+    (model,) = KMeans(plane, KEY, [k]).fit(points)
+    return nearest_of(points, plane, model.centres).select(*points.columns, "cluster")
 
 
 def reduced_feature_holdout(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = "2025-01-01"
 ) -> DataFrame:
-    """The diagnosis that two components fitted before ``cutoff`` predict for each later response.
-
-    The counts by true and predicted class are stored as ``confusion``, and the accuracy in ``report.json``.
-    """
-    folder = output_folder(spark, output, "holdout")
-    usable = _usable_responses(spark, data_dir)
-    earlier = F.col("submitted_at") < moment(cutoff)
-    points = project(usable, HEALTH_FEATURES, fit_components(usable.where(earlier), HEALTH_FEATURES))
-    predictions = predict_by_nearest_class(points.where(earlier), points.where(~earlier), _PLANE, HEALTH_LABEL)
-    stored = write_table(predictions.select(KEY, HEALTH_LABEL, "predicted"), folder, "predictions")
-    report = accuracy(write_table(confusion(stored, HEALTH_LABEL), folder, "confusion"), HEALTH_LABEL).first().asDict()
-    _log.info("accuracy %(accuracy)s on %(rows)s later responses", report)
-    write_json(spark, f"{folder}/report.json", report)
-    return stored
+    """The diagnosis that two components fitted before ``cutoff`` predict for each later response."""
+    return run_holdout(read_table(spark, data_dir, "health_survey"), cutoff, output_folder(spark, output, "holdout"))

@@ -82,13 +82,3 @@ FROM (
     GROUP BY ALL
 )
 """
-
-
-def _drawn(name: str) -> str:
-    draw = f"('0x' || md5('42:{name}:' || response_id)[:15])::BIGINT"
-    return f"min(u.{name}) OVER () + {draw} % (max(u.{name}) OVER () - min(u.{name}) OVER () + 1) AS {name}"
-
-
-SYNTHETIC_RESPONSES = f"""
-WITH {_ANSWERS} SELECT response_id, {", ".join(map(_drawn, (*HEALTH_FEATURES, HEALTH_LABEL)))} FROM usable u
-"""

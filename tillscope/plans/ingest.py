@@ -15,7 +15,7 @@ from tillscope.operators.cleaning import (
     parse_sales_text,
 )
 from tillscope.operators.exports import check_exports
-from tillscope.operators.sheets import infer_column_types, sheet_lines
+from tillscope.operators.sheets import infer_column_types
 from tillscope.session import output_folder
 from tillscope.sources.csv_files import read_csv, write_csv
 from tillscope.sources.inputs import read_sales
@@ -55,7 +55,7 @@ def strict_parse_gate(spark: SparkSession, data_dir: str, output: str | None = N
 
 def invoice_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each branch export has the required columns, prices and readable lines."""
-    return check_exports(sheet_lines(read_table(spark, data_dir, "invoice_files")))
+    return check_exports(read_table(spark, data_dir, "invoice_files"))
 
 
 def invoice_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def invoice_file_ingest(spark: SparkSession, data_dir: str, output: str | None =
 
 def invoice_file_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each export's columns as a schemaless read would see it, to spot drift."""
-    return infer_column_types(sheet_lines(read_table(spark, data_dir, "invoice_files")))
+    return infer_column_types(read_table(spark, data_dir, "invoice_files"))
 
 
 def invoice_csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

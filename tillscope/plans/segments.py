@@ -1,58 +1,40 @@
 """Queries that fit, apply and judge customer segmentations."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.jobs.segmentation import (
-    run_fixed_start,
-    run_quarterly_refit,
-    run_segmentation,
-    score_customers,
-    sweep_k,
-)
-from tillscope.operators.kmeans import agreement_with, fit_kmeans
-from tillscope.operators.moments import complete_vectors
+from tillscope.jobs import nightly
+from tillscope.jobs.segmentation import run_fixed_start, run_quarterly_refit, run_segmentation, score_customers
+from tillscope.operators import segments, silhouette
+from tillscope.operators.kmeans import KMeans
 from tillscope.operators.ranking import sample_per_group
 from tillscope.operators.rfm import rfm
-from tillscope.operators.segments import (
-    COORDINATES,
-    NO_SEGMENT,
-    STANDARD_MODEL,
-    Z_SCORES,
-    cluster_per_group,
-    cluster_without_outliers,
-    demographics,
-    migration,
-    profiles,
-    standardized,
-)
-from tillscope.operators.silhouette import (
-    estimate_silhouette,
-    exact_silhouette,
-    overall_silhouette,
-    squared_silhouette,
-)
-from tillscope.plans.customers import valid_sales
+from tillscope.operators.segments import COORDINATES, NO_SEGMENT, STANDARD_MODEL, Z_SCORES
+from tillscope.plans.views import segmented_customers, usable_embeddings, valid_sales
 from tillscope.session import output_folder
 from tillscope.sources.models import save_model
 from tillscope.sources.storage import write_table
-from tillscope.sources.tables import EMBEDDING_WIDTH, read_table, table_path
+from tillscope.sources.tables import read_table, table_path
 
 # Starting centres for reproducible k-means, as z-scores of (recency, frequency, monetary).
 FIXED_START = ((-1, 0, 0), (0, 0, 0), (1, 0, 0), (0, 1, 1))
 
 
-def segmented_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The RFM table with each customer's point and segment under the standard model."""
-    return STANDARD_MODEL.assign(rfm(valid_sales(spark, data_dir)))
-
-
 def customer_segmentation_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole segmentation job; returns every customer's measures and cluster."""
     folder = output_folder(spark, output, "segmentation")
     return run_segmentation(spark, table_path(data_dir, "invoice_lines"), folder).customers
 
 
+def nightly_retail_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish new segments and rules together from what has arrived; returns the release's customers."""
+    lines, files = (read_table(spark, data_dir, name) for name in ("invoice_lines", "invoice_files"))
+    release = nightly.run_nightly_refresh(lines, files, output_folder(spark, output, "nightly"))
+    return release.read(nightly.CUSTOMERS).withColumn("release", F.lit(release.last_batch))
+
+
 def segment_assignment(
     spark: SparkSession, data_dir: str, output: str | None = None, model_path: str | None = None
 ) -> DataFrame:
@@ -65,17 +47,17 @@ def segment_assignment(
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's size, inertia and mean measures, also standardized across segments."""
-    return profiles(segmented_customers(spark, data_dir), "segment")
+    return segments.profiles(segmented_customers(spark, data_dir), "segment")
 
 
 def segment_migration(spark: SparkSession, data_dir: str, since: str = "2025-07-01") -> DataFrame:
     """How customers have moved between segments."""
-    return migration(valid_sales(spark, data_dir), since)
+    return segments.migration(valid_sales(spark, data_dir), since)
 
 
 def segment_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment by income band and age, from the registration forms."""
-    return demographics(segmented_customers(spark, data_dir), read_table(spark, data_dir, "people"))
+    return segments.demographics(segmented_customers(spark, data_dir), read_table(spark, data_dir, "people"))
 
 
 def segment_scatter_sample(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
@@ -86,57 +68,55 @@ def segment_scatter_sample(spark: SparkSession, data_dir: str, size: int = 1000)
 
 def kmeans_fixed_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The clusters after ten iterations from ``FIXED_START``."""
-    lines = read_table(spark, data_dir, "invoice_lines")
-    return run_fixed_start(lines, FIXED_START, output_folder(spark, output, "fixed-start"))
+    folder = output_folder(spark, output, "fixed-start")
+    return run_fixed_start(spark, table_path(data_dir, "invoice_lines"), folder, FIXED_START)
 
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str, max_k: int = 6) -> DataFrame:
     """The elbow and silhouette curves by which to choose k."""
-    return sweep_k(standardized(rfm(valid_sales(spark, data_dir))), max_k)
+    points = segments.standardized(rfm(valid_sales(spark, data_dir)))
+    swept = segments.sweep_range(points, max_k)
+    return segments.elbow_and_silhouette(points, KMeans(Z_SCORES, "customer_id", swept).fit(points) if swept else [])
 
 
 def segments_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of the ordinary customers, with the giant accounts that would flatten the scale set aside."""
-    return cluster_without_outliers(rfm(valid_sales(spark, data_dir)))
+    return segments.cluster_without_outliers(rfm(valid_sales(spark, data_dir)))
 
 
 def segments_per_country(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A segmentation of each country by itself. Scales and centres are stored as ``country_models``."""
     table = rfm(valid_sales(spark, data_dir).where("country IS NOT NULL"), ["country"])
-    customers, models = cluster_per_group(table, ["country"])
+    customers, models = segments.cluster_per_group(table, ["country"])
     write_table(models, output_folder(spark, output, "country-segments"), "country_models")
     return customers
 
 
-def segment_stability(spark: SparkSession, data_dir: str, seeds: range = range(42, 47)) -> DataFrame:
-    """One fit from a single random start per seed, and its ``agreement`` with the first."""
-    points = standardized(rfm(valid_sales(spark, data_dir)))
-    models = fit_kmeans(points, Z_SCORES, "customer_id", seeds=seeds, starts=1)
-    agreements = agreement_with(points, Z_SCORES, models, seeds[0])
-    return models.join(agreements, "seed").select("seed", "centres", "inertia", "agreement")
+def segment_stability(spark: SparkSession, data_dir: str, seeds: Sequence[int] = (42, 43, 44, 45, 46)) -> DataFrame:
+    """How far fits from different random starts agree."""
+    return segments.stability(segments.standardized(rfm(valid_sales(spark, data_dir))), seeds)
 
 
 def segment_quarterly_refit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The standard model's centres as refitted quarter after quarter."""
-    lines = read_table(spark, data_dir, "invoice_lines")
-    return run_quarterly_refit(lines, STANDARD_MODEL, output_folder(spark, output, "quarterly-refit"))
+    folder = output_folder(spark, output, "quarterly-refit")
+    return run_quarterly_refit(spark, table_path(data_dir, "invoice_lines"), folder, STANDARD_MODEL)
 
 
 def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean Euclidean silhouette of each segment, and of all customers as ``NO_SEGMENT``."""
-    segments = estimate_silhouette(segmented_customers(spark, data_dir), COORDINATES, "segment")
-    everyone = overall_silhouette(segments).withColumn("segment", F.lit(NO_SEGMENT))
-    return segments.unionByName(everyone).withColumnRenamed("members", "customers")
+    each = silhouette.estimate_silhouette(segmented_customers(spark, data_dir), COORDINATES, "segment")
+    everyone = silhouette.overall_silhouette(each).withColumn("segment", F.lit(NO_SEGMENT))
+    return each.unionByName(everyone).withColumnRenamed("members", "customers")
 
 
 def silhouette_squared_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each customer sits in their segment, and which segment is the next best."""
-    scored = squared_silhouette(segmented_customers(spark, data_dir), COORDINATES, "segment")
+    scored = silhouette.squared_silhouette(segmented_customers(spark, data_dir), COORDINATES, "segment")
     return scored.select("customer_id", "segment", "silhouette", "neighbour")
 
 
 def silhouette_labelled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Euclidean silhouette of every labelled embedding."""
-    labelled = read_table(spark, data_dir, "embeddings").where("label IS NOT NULL")
-    scored = exact_silhouette(complete_vectors(labelled, "embedding", EMBEDDING_WIDTH), "embedding", "label")
-    return scored.select("vec_id", "label", "silhouette")
+    labelled = usable_embeddings(spark, data_dir).where("label IS NOT NULL")
+    return silhouette.exact_silhouette(labelled, "vec_id", "embedding", "label")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import month_label, period_start
 from tillscope.jobs.descriptive import run_descriptive_report
 from tillscope.operators.measures import describe_sheets, extract_measures
-from tillscope.operators.sheets import sheet_lines
 from tillscope.operators.sketches import approximate_boxes, distinct_sketches, heavy_hitters, roll_up_sketches
 from tillscope.operators.statistics import (
     box_summary,
@@ -17,8 +16,7 @@ from tillscope.operators.statistics import (
     scatter_density,
     scatter_points,
 )
-from tillscope.plans.baskets import purchases
-from tillscope.plans.customers import valid_sales
+from tillscope.plans.views import purchases, valid_sales
 from tillscope.session import output_folder
 from tillscope.sources.storage import write_table
 from tillscope.sources.tables import HEALTH_FEATURES, HEALTH_LABEL, read_table, table_path
@@ -32,12 +30,12 @@ def descriptive_report_job(spark: SparkSession, data_dir: str, output: str | Non
 
 def metric_alias_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four measures on every line of the store sheets, whatever their headers call them."""
-    return extract_measures(sheet_lines(read_table(spark, data_dir, "metric_files")))
+    return extract_measures(read_table(spark, data_dir, "metric_files"))
 
 
 def metric_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of each measure in each store sheet."""
-    return describe_sheets(sheet_lines(read_table(spark, data_dir, "metric_files"))).drop("variance")
+    return describe_sheets(read_table(spark, data_dir, "metric_files")).drop("variance")
 
 
 def survey_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +65,9 @@ def delivery_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_value_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact box plot of invoice values in each country and month."""
-    invoices = (
-        valid_sales(spark, data_dir)
-        .where("country IS NOT NULL")
-        .groupBy("country", "invoice_no")
-        .agg(F.round(F.sum("total_price"), 2).alias("amount"), period_start(F.min("invoice_date"), "month").alias("month"))
+    lines = valid_sales(spark, data_dir).where("country IS NOT NULL")
+    invoices = lines.groupBy("country", "invoice_no").agg(
+        F.round(F.sum("total_price"), 2).alias("amount"), period_start(F.min("invoice_date"), "month").alias("month")
     )
     return box_summary(invoices, "amount", ["country", "month"])
 

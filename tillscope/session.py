@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -14,15 +14,20 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# No result depends on these. The last three cut the time that iterative jobs spend on planning and compiling.
+_RECOMMENDED_SETTINGS = {
+    "spark.app.name": "tillscope",
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
-def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the command line or a test. Master and sizing come from the caller."""
-    defaults = {
-        "spark.app.name": "tillscope",
-        "spark.ui.enabled": "false",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
-    return SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate()
+    return SparkSession.builder.config(map={**_RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -38,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and context.master.split("[")[0] != "local":
+        if folder is None and context.master.split("[")[0] not in ("local", "local-cluster"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillscope-"))
     return context.getCheckpointDir()

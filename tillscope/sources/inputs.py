@@ -1,7 +1,6 @@
 """Job inputs: a DataFrame, a catalog table, or CSV or Parquet files, brought to a declared schema."""
 
 import hashlib
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,13 +41,13 @@ def open_source(spark: SparkSession, source: Source) -> DataFrame:
     return spark.read.parquet(source)
 
 
-def source_identity(source: Source) -> str:
-    """A text by which a resumed run recognizes the input that it was started on."""
-    if isinstance(source, str):
-        return source
-    # Expression ids differ from session to session; the rest of the plan and the file list do not.
-    plan = re.sub(r"#\d+", "", source._jdf.queryExecution().analyzed().toString())
-    return hashlib.sha256("\n".join([plan, *sorted(source.inputFiles())]).encode()).hexdigest()
+def source_identity(source: Source, table: DataFrame) -> str:
+    """A digest by which a resumed run recognizes the ``table`` that it had read from ``source``.
+
+    A DataFrame may be recognized only within its own session, in which case a new session starts afresh.
+    """
+    origin = source if isinstance(source, str) else str(source.semanticHash())
+    return hashlib.sha256("\n".join([origin, *sorted(table.inputFiles())]).encode()).hexdigest()
 
 
 def conform(table: DataFrame, schema: str, required: Iterable[str] = (), strict: Iterable[str] = ()) -> DataFrame:

@@ -17,7 +17,7 @@ class ResumableRun:
     settings, the next run starts from nothing, so an old result is never taken for a new one.
     """
 
-    def __init__(self, spark: SparkSession, output: str, settings: dict[str, Any]):
+    def __init__(self, spark: SparkSession, output: str, **settings: Any):
         self._spark = spark
         self._output = output
         self._number = int(last_name(spark, f"{output}/_progress/[0-9]*") or 0)

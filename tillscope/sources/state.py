@@ -5,7 +5,6 @@ then one small commit record lists the folders that make up each table. A batch
 that record has changed nothing, a reader never sees half a batch, and no file is ever rewritten.
 """
 
-import copy
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -17,18 +16,8 @@ from pyspark.sql import functions as F
 from tillscope.session import local_table
 from tillscope.sources.storage import commit_json, last_name, matching_names, read_json
 
-# A keyed table is rewritten as one folder when this many folders of changes have piled up.
-_COMPACT_AT = 16
-
-
-@dataclass(frozen=True)
-class Staged:
-    """Rows that are written but not yet committed, to be added to a table or to replace it."""
-
-    table: str
-    schema: str
-    folders: list[str]
-    replaces: bool = False
+# A keyed table is rewritten as one folder when more than this many folders of changes have piled up.
+MAX_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -52,6 +41,20 @@ def newest(name: str) -> Column:
     return F.max_by(name, "batch")
 
 
+# A table that is only ever appended to or replaced needs nothing but a name.
+Table = str | KeyedTable
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Rows that are written but not yet committed, to be added to a table or to replace it."""
+
+    table: Table
+    schema: str
+    folders: list[str]
+    replaces: bool = False
+
+
 class BatchStore:
     """The tables under ``folder`` as of the last committed batch. It allows one writer at a time."""
 
@@ -77,74 +80,63 @@ class BatchStore:
         records = (read_json(self.spark, f"{self._folder}/commits/{name}") for name in names)
         return {record["batch"]: record["facts"] for record in records}
 
-    def has(self, table: str) -> bool:
+    def has(self, table: Table) -> bool:
         """Whether any batch has written the table."""
-        return table in self._head["tables"]
+        return _name(table) in self._head["tables"]
 
-    def read(self, table: str | KeyedTable) -> DataFrame:
+    def read(self, table: Table) -> DataFrame:
         """The table's committed rows."""
-        if isinstance(table, KeyedTable):
-            rows = self.read(table.name)
-            return table.fold(rows).select(*rows.columns) if len(self._folders(table.name)) > 1 else rows
-        schema = self._head["tables"][table]["schema"]
-        paths = [f"{self._folder}/{folder}" for folder in self._folders(table)]
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*paths) if paths else local_table(self.spark, [], schema)
-
-    def stage(self, table: str, rows: DataFrame, replaces: bool = False) -> Staged:
-        """Write rows for a coming commit."""
-        folder = f"{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._folder}/{folder}")
-        return Staged(table, _schema_of(rows), [folder], replaces)
+        return self._scan(table, **self._head["tables"][_name(table)])
 
-    def stage_upsert(self, table: KeyedTable, changes: DataFrame) -> Staged:
-        """Write changes, one row per key, that insert new keys and update known ones."""
-        return self.compacted(table, self.stage(table.name, changes))
+    def preview(self, staged: Staged) -> DataFrame:
+        """The whole table as it will be once ``staged`` is committed."""
+        return self._scan(staged.table, **self._entry(staged))
 
-    def compacted(self, table: KeyedTable, changes: Staged) -> Staged:
-        """The staged changes, or the whole table with them folded in if too many have piled up."""
-        if len(self._folders(table.name)) < _COMPACT_AT:
-            return changes
-        return self.stage(table.name, self.preview(table, changes), replaces=True)
+    def stage(self, table: Table, rows: DataFrame, replaces: bool = False) -> Staged:
+        """Write rows for a coming commit. Those of a keyed table, one per key, insert or update."""
+        folder = f"{_name(table)}/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._folder}/{folder}")
+        staged = Staged(table, rows.schema.toNullable().toDDL(), [folder], replaces)
+        return self._compacted(staged) or staged
 
-    def stage_batches(self, table: str, rows: DataFrame, batches: Sequence[int]) -> dict[int, Staged]:
-        """Write the additions of several coming commits in one job, told apart by the column ``batch``."""
-        folder = f"{table}/{uuid.uuid4().hex}"
+    def stage_batches(self, table: Table, rows: DataFrame, batches: Sequence[int]) -> dict[int, Staged]:
+        """``stage`` the additions of several coming commits in one job, told apart by the column ``batch``."""
+        folder = f"{_name(table)}/{uuid.uuid4().hex}"
         rows.write.partitionBy("batch").parquet(f"{self._folder}/{folder}")
-        written = matching_names(self.spark, f"{self._folder}/{folder}/batch=*")
-        schema = _schema_of(rows.drop("batch"))
-        return {
-            batch: Staged(table, schema, [f"{folder}/{name}" for name in written if name == f"batch={batch}"])
-            for batch in batches
-        }
-
-    def preview(self, table: str | KeyedTable, staged: Staged) -> DataFrame:
-        """The table as it will be once ``staged`` is committed."""
-        ahead = copy.copy(self)
-        ahead._head = self._head_after(self.last_batch, [staged], {})
-        return ahead.read(table)
+        written = [f"{folder}/{name}" for name in matching_names(self.spark, f"{self._folder}/{folder}/batch=*")]
+        schema = rows.drop("batch").schema.toNullable().toDDL()
+        staged = {n: Staged(table, schema, [part for part in written if part.endswith(f"={n}")]) for n in batches}
+        if whole := self._compacted(Staged(table, schema, written)):
+            staged[max(batches)] = whole
+        return staged
 
     def commit(self, batch: int, *staged: Staged, **facts: Any) -> None:
         """Make the staged rows and the facts visible, all at once, as batch number ``batch``."""
         if batch <= self.last_batch:
             raise ValueError(f"batch {batch} is already committed")
-        head = self._head_after(batch, staged, facts)
+        tables = self._head["tables"] | {_name(change.table): self._entry(change) for change in staged}
+        head = {"batch": batch, "tables": tables, "facts": {**self.facts, **facts}}
         commit_json(self.spark, f"{self._folder}/commits/{batch:012d}.json", head)
         self._head = head
 
-    def _head_after(self, batch: int, staged: Sequence[Staged], facts: Mapping[str, Any]) -> dict[str, Any]:
-        changed = {
-            change.table: {
-                "schema": change.schema,
-                "folders": ([] if change.replaces else self._folders(change.table)) + change.folders,
-            }
-            for change in staged
-        }
-        return {"batch": batch, "tables": self._head["tables"] | changed, "facts": {**self.facts, **facts}}
+    def _entry(self, staged: Staged) -> dict[str, Any]:
+        """What a commit record says of the table once ``staged`` is part of it."""
+        extends = self.has(staged.table) and not staged.replaces
+        earlier = self._head["tables"][_name(staged.table)]["folders"] if extends else []
+        return {"schema": staged.schema, "folders": earlier + staged.folders}
+
+    def _compacted(self, staged: Staged) -> Staged | None:
+        if isinstance(staged.table, KeyedTable) and len(self._entry(staged)["folders"]) > MAX_FOLDERS:
+            return self.stage(staged.table, self.preview(staged), replaces=True)
+        return None
 
-    def _folders(self, table: str) -> list[str]:
-        return self._head["tables"][table]["folders"] if self.has(table) else []
+    def _scan(self, table: Table, schema: str, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return local_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*(f"{self._folder}/{folder}" for folder in folders))
+        return table.fold(rows).select(*rows.columns) if isinstance(table, KeyedTable) and len(folders) > 1 else rows
 
 
-def _schema_of(rows: DataFrame) -> str:
-    return rows.schema.toNullable().toDDL()
+def _name(table: Table) -> str:
+    return table.name if isinstance(table, KeyedTable) else table

@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_table(table: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``folder/name`` as Parquet, replacing that table's earlier content, and scan the result."""
-    path = f"{folder}/{name}"
-    table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    stored = table.sparkSession.read.schema(table.schema).parquet(path)
-    return stored.select(*table.columns) if partition_by else stored
+    return _overwrite(table, f"{folder}/{name}", partition_by, "static")
+
 
+def replace_partitions(table: DataFrame, folder: str, name: str, partition_by: Sequence[str]) -> DataFrame:
+    """Replace only the partitions of ``folder/name`` that ``table`` has rows for, and scan the whole result."""
+    return _overwrite(table, f"{folder}/{name}", partition_by, "dynamic")
 
-def replace_partitions(table: DataFrame, folder: str, name: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions of ``folder/name`` that ``table`` has rows for, and no others."""
-    writer = table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(f"{folder}/{name}")
+
+def _overwrite(table: DataFrame, path: str, partition_by: Sequence[str], reach: str) -> DataFrame:
+    table.write.mode("overwrite").option("partitionOverwriteMode", reach).partitionBy(*partition_by).parquet(path)
+    stored = table.sparkSession.read.schema(table.schema).parquet(path)
+    return stored.select(*table.columns) if partition_by else stored
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:

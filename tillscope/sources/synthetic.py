@@ -39,8 +39,8 @@ def _draw(keys: DataFrame, key: str, ranges: Ranges, seed: int) -> DataFrame:
     """Each value is a hash of seed, column and key, so it depends on neither partitioning nor retries."""
     if empty := [name for name, (low, high) in ranges.items() if low >= high]:
         raise ValueError(f"empty range for {', '.join(empty)}")
-    values = []
-    for name, (low, high) in ranges.items():
-        digest = F.md5(F.concat(F.lit(f"{seed}:{name}:"), F.col(key).cast("string")))
-        values.append((F.conv(F.substring(digest, 1, 15), 16, 10).cast("long") % (high - low) + low).alias(name))
+    values = [
+        (F.pmod(F.xxhash64(F.lit(seed), F.lit(name), key), F.lit(high - low)) + low).alias(name)
+        for name, (low, high) in ranges.items()
+    ]
     return keys.select(key, *values)

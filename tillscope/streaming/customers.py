@@ -30,7 +30,7 @@ def _running_totals(lines: DataFrame) -> DataFrame:
 
 def _stage_customers(store: BatchStore, updates: DataFrame) -> Staged:
     new_invoice = F.col("invoice_no").isNotNull() & F.col("is_new")
-    return store.stage_upsert(CUSTOMERS, CUSTOMERS.fold(updates.withColumn("frequency", new_invoice.cast("int"))))
+    return store.stage(CUSTOMERS, CUSTOMERS.fold(updates.withColumn("frequency", new_invoice.cast("int"))))
 
 
 def track_customers(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -57,7 +57,7 @@ def track_segment_sizes(
 
     def apply(store: BatchStore, updates: DataFrame, batch: int) -> None:
         customers = _stage_customers(store, updates)
-        sizes = segment_sizes(with_recency(store.preview(CUSTOMERS, customers)), model)
+        sizes = segment_sizes(with_recency(store.preview(customers)), model)
         store.commit(batch, customers, store.stage(SEGMENT_SIZES, sizes, replaces=True))
 
     return start(_running_totals(lines), output, apply, interval)

@@ -24,8 +24,8 @@ def track_feature_scores(
     totals = KeyedTable("class_totals", ["quarter", label], dict.fromkeys(["rows", *features], F.max))
 
     def apply(store: BatchStore, updates: DataFrame, batch: int) -> None:
-        changed = store.stage_upsert(totals, updates)
-        scores = rank_features(store.preview(totals, changed), features, keep, ["quarter"]).drop("rank")
+        changed = store.stage(totals, updates)
+        scores = rank_features(store.preview(changed), features, keep, ["quarter"]).drop("rank")
         store.commit(batch, changed, store.stage(SCORES, scores, replaces=True))
 
     return start(class_totals(quarterly, features, label, ["quarter"]), output, apply, interval)

@@ -16,23 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.functions.dates import elapsed_days, moment, period_start, whole_days
+from tillscope.incremental.customers import COUNTED_INVOICES, INVOICE_KEY
 from tillscope.incremental.loads import recent_invoices
 from tillscope.operators.centres import move_centres
 from tillscope.operators.cleaning import segmentation_lines
-from tillscope.operators.segments import COORDINATES, SegmentModel
+from tillscope.operators.segments import CENTRE_SCHEMA, COORDINATES, SegmentModel
 from tillscope.session import checkpoint, concurrently, local_table
 from tillscope.sources.state import BatchStore
 from tillscope.streaming.runner import start
 
 CENTRE_HISTORY = "centre_history"
 PROFILES = "profiles"
-_COUNTED_INVOICES = "counted_invoices"
-_INVOICE_KEY = ["customer_id", "invoice_no"]
 _FADING = ("last_purchase", "frequency", "monetary")
-_HISTORY_SCHEMA = (
-    "step int, as_of timestamp_ntz, segment int, customers bigint, weight double, "
-    "centre_recency double, centre_frequency double, centre_monetary double"
-)
+_HISTORY_SCHEMA = f"step int, as_of timestamp_ntz, segment int, customers bigint, weight double, {CENTRE_SCHEMA}"
 
 
 @dataclass(frozen=True)
@@ -77,12 +73,12 @@ def follow_segments(
         staged = concurrently(
             store.spark,
             lambda: store.stage(PROFILES, profiles, replaces=True),
-            lambda: store.stage(_COUNTED_INVOICES, sales.where("frequency > 0").select(*_INVOICE_KEY)),
+            lambda: store.stage(COUNTED_INVOICES, sales.where("frequency > 0").select(*INVOICE_KEY)),
             lambda: store.stage(CENTRE_HISTORY, local_table(store.spark, history, _HISTORY_SCHEMA)),
         )
         store.commit(batch, *staged, drift=asdict(drift))
 
-    needed = segmentation_lines(lines).select(*_INVOICE_KEY, "invoice_date", "total_price", "loaded_at")
+    needed = segmentation_lines(lines).select(*INVOICE_KEY, "invoice_date", "total_price", "loaded_at")
     return start(needed, output, apply, interval)
 
 
@@ -93,12 +89,12 @@ def _days_between(earlier: str, later: str) -> float:
 def _sales(store: BatchStore, lines: DataFrame, unit: str) -> DataFrame:
     """Spend by load ``period``, invoice and sale time. ``frequency`` is 1 on a new invoice's first row."""
     period = period_start(F.col("loaded_at"), unit).alias("period")
-    sales = lines.groupBy(period, *_INVOICE_KEY, F.col("invoice_date").alias("last_purchase")).agg(
+    sales = lines.groupBy(period, *INVOICE_KEY, F.col("invoice_date").alias("last_purchase")).agg(
         F.sum("total_price").alias("monetary")
     )
-    if store.has(_COUNTED_INVOICES):
-        sales = sales.unionByName(recent_invoices(store.read(_COUNTED_INVOICES), lines), allowMissingColumns=True)
-    arrival = Window.partitionBy(*_INVOICE_KEY).orderBy(F.asc_nulls_first("period"), "last_purchase")
+    if store.has(COUNTED_INVOICES):
+        sales = sales.unionByName(recent_invoices(store.read(COUNTED_INVOICES), lines), allowMissingColumns=True)
+    arrival = Window.partitionBy(*INVOICE_KEY).orderBy(F.asc_nulls_first("period"), "last_purchase")
     opens = (F.row_number().over(arrival) == 1).cast("double")
     return checkpoint(sales.withColumn("frequency", opens).where("period IS NOT NULL"))
 
@@ -122,7 +118,9 @@ def _faded(profiles: DataFrame, kept: float, sales: DataFrame, clock: str, half_
     )
 
 
-def _advance(drift: _Drift, profiles: DataFrame, model: SegmentModel, clock: str, kept: float) -> tuple[_Drift, list[int]]:
+def _advance(
+    drift: _Drift, profiles: DataFrame, model: SegmentModel, clock: str, kept: float
+) -> tuple[_Drift, list[int]]:
     """Move the centres toward their members, and return the members' numbers too.
 
     The members fill the weight that has faded since the last update, so the centres move at the

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillscope.session import checkpoint
 from tillscope.sources.state import BatchStore
 
 # No job here sets a watermark, since no row is ever too late. State therefore only grows, and belongs
@@ -24,17 +23,19 @@ ApplyBatch = Callable[[BatchStore, DataFrame, int], None]
 def start(stream: DataFrame, output: str, apply: ApplyBatch, interval: str | None = None) -> StreamingQuery:
     """Hand each micro-batch of ``stream`` to ``apply``, which must commit it to the store at ``output``.
 
-    Of an aggregation, a batch holds the rows that changed. With an ``interval`` such as ``"1 minute"``
-    the query runs until stopped; without, it ends once it has caught up. A restart on the same
-    ``output`` resumes, and a batch that Spark replays after it was committed is skipped.
+    Of an aggregation, a batch holds the rows that changed, and ``apply`` must compute it exactly once.
+    With an ``interval`` such as ``"1 minute"`` the query runs until stopped; without, it ends once it has
+    caught up. A restart on the same ``output`` resumes, and a batch that Spark replays after it was
+    committed is skipped.
     """
 
     def apply_once(rows: DataFrame, batch: int) -> None:
-        # Even a skipped batch must be computed, or the stateful operators before it would lose it.
-        rows = checkpoint(rows)
         store = BatchStore(rows.sparkSession, output)
         if batch > store.last_batch:
             apply(store, rows, batch)
+        else:
+            # Even a skipped batch must be computed, or the stateful operators before it would lose it.
+            rows.write.format("noop").mode("overwrite").save()
 
     writer = (
         stream.writeStream.outputMode("update")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillscope.incremental.exports import stage_exports
+from tillscope.incremental.exports import QUARANTINE, stage_exports
 from tillscope.operators.cleaning import SEGMENTATION_RULES, first_fault, segmentation_lines
 from tillscope.operators.exports import quarantine, valid_lines
 from tillscope.session import concurrently
@@ -12,10 +12,11 @@ from tillscope.sources.state import BatchStore, KeyedTable
 from tillscope.streaming.runner import start
 
 CLEAN_LINES = "clean_lines"
-QUARANTINE = "quarantine"
 DAILY_TOTALS = KeyedTable("daily_totals", ["day"], {"lines": F.sum, "total_price": F.sum})
 COUNTRY_TOTALS = KeyedTable(
-    "country_totals", ["day", "country"], dict.fromkeys(["lines", "total_price", "late_lines", "late_total_price"], F.sum)
+    "country_totals",
+    ["day", "country"],
+    {"lines": F.sum, "total_price": F.sum, "late_lines": F.sum, "late_total_price": F.sum},
 )
 
 
@@ -40,7 +41,7 @@ def clean_lines(lines: DataFrame, output: str, late_days: int = 7, interval: str
             store.spark,
             lambda: store.stage(CLEAN_LINES, valid),
             lambda: store.stage(QUARANTINE, invalid),
-            lambda: store.stage_upsert(COUNTRY_TOTALS, COUNTRY_TOTALS.fold(totals)),
+            lambda: store.stage(COUNTRY_TOTALS, COUNTRY_TOTALS.fold(totals)),
         )
         store.commit(batch, *staged)
 
@@ -56,7 +57,7 @@ def ingest_files(files: DataFrame, output: str, interval: str | None = None) ->
             store.spark,
             lambda: store.stage(CLEAN_LINES, valid_lines(parsed)),
             lambda: store.stage(QUARANTINE, quarantine(parsed)),
-            lambda: store.stage_upsert(DAILY_TOTALS, DAILY_TOTALS.fold(_as_totals(valid_lines(parsed)))),
+            lambda: store.stage(DAILY_TOTALS, DAILY_TOTALS.fold(_as_totals(valid_lines(parsed)))),
         )
         store.commit(batch, seen, *staged)
 

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.functions.dates import moment, period_start
 from tillscope.functions.numeric import is_finite, truncate
-from tillscope.operators.skew import Lookup, lookup_join
+from tillscope.operators.joins import Lookup, lookup_join
 from tillscope.operators.statistics import beyond_fences, describe, fences
+from tillscope.session import checkpoint
 from tillscope.sources.state import BatchStore, KeyedTable, newest
 from tillscope.streaming.runner import first_arrivals, start
 
@@ -61,11 +62,12 @@ def track_ages(records: DataFrame, output: str, weeks: int = 4, interval: str |
         return rows.withColumn("period_start", F.explode(starts))
 
     def apply(store: BatchStore, rows: DataFrame, batch: int) -> None:
-        counts = store.stage_upsert(_WEEKLY_AGES, _WEEKLY_AGES.fold(rows.withColumn("records", F.lit(1))))
-        touched = in_periods(rows).select("period_start").distinct()
-        changed = lookup_join(in_periods(store.preview(_WEEKLY_AGES, counts)), touched, ["period_start"], "left_semi")
+        arrived = checkpoint(_WEEKLY_AGES.fold(rows.withColumn("records", F.lit(1))))
+        counts = store.stage(_WEEKLY_AGES, arrived)
+        touched = in_periods(arrived).select("period_start").distinct()
+        changed = lookup_join(in_periods(store.preview(counts)), touched, ["period_start"], "left_semi")
         statistics = describe(changed, "age", ["period_start"], weight="records")
         periods = statistics.select("period_start", *AGE_STATISTICS, F.lit(batch).cast("long").alias("batch"))
-        store.commit(batch, counts, store.stage_upsert(PERIODS, periods))
+        store.commit(batch, counts, store.stage(PERIODS, periods))
 
     return start(first_arrivals(ages, ages.columns), output, apply, interval)
