@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import add_file, configured
+from tests.support import add_file
 from tillscope.operators.joins import BROADCAST_SETTING
 from tillscope.session import build_session
 from tillscope.sources.tables import SCHEMAS
@@ -16,7 +16,9 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "6g",
+            # Thousands of tiny queries gain nothing from the slow, optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
@@ -28,6 +30,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A session in which small data takes the paths of large data: nothing is broadcast and no shuffle is merged."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
@@ -54,15 +66,3 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
-
-
-@pytest.fixture
-def as_if_large(spark):
-    """Make small data take the paths of large data: no lookup fits a broadcast and no shuffle is merged."""
-    settings = {
-        BROADCAST_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with configured(spark, settings):
-        yield

@@ -10,8 +10,9 @@ PRODUCTS = ["cable", "Cable", "cable ", "", "NA", "pantalla 13\N{RIGHT DOUBLE QU
 PRODUCTS += ["t\N{LATIN SMALL LETTER O WITH ACUTE}ner", "to\N{COMBINING ACUTE ACCENT}ner"]
 PRODUCTS += ["\N{FULLWIDTH TILDE}", "\N{ELECTRIC PLUG}"]
 DOUBLES = [None, NAN, INF, -INF, 0.0, -0.0, -0.1, -1.0]
-NUMBER_TEXTS = ["", " NA ", "null", "None", "nan", "inf", "dos", "1,5", "$3", "1.", ".5", ".", "+2", "-0", "2e1", "1e999"]
-NUMBER_TEXTS += [" 7 ", "7\t", "0077", "77.7", "-77.7", "1d", "0x10", "9007199254740993.9", "9223372036854775808"]
+NUMBER_TEXTS = ["", " NA ", "null", "None", "nan", "inf", "dos", "1,5", "$3", "1.", ".5", ".", "+2", "-0", "2e1"]
+NUMBER_TEXTS += ["1e999", " 7 ", "7\t", "0077", "77.7", "-77.7", "1d", "0x10"]
+ID_TEXTS = [*NUMBER_TEXTS, "9007199254740993.9", "9223372036854775808"]
 DATE_TEXTS = ["", "N/A", "31/01/2025", "2025-02-30", "2024-02-29", " 2025-03-01 ", "2025-3-1", "2025-03-01T10:00:00"]
 DATE_TEXTS += ["2025-03-01 24:00:00", "2025-03-01 10:00:60", "0000-01-01", "0001-01-01", "2024-09-08 00:30:00"]
 # The second is an hour that daylight saving time skips in the tests' time zone.
@@ -34,15 +35,12 @@ def write_odd_tables(data_dir):
         "invoice_lines": _invoice_lines(draw),
         "invoice_uploads": [{"upload_id": number, **_sale_texts(draw)} for number in range(400)],
         "invoice_files": _files(draw, EXPORT_HEADERS, lambda name: _export_cell(draw, name)),
-        "metric_files": _files(draw, SHEET_HEADERS, lambda name: draw.odd(str(draw.randrange(200) / 4), NUMBER_TEXTS[:-2])),
+        "metric_files": _files(draw, SHEET_HEADERS, lambda _: draw.odd(str(draw.randrange(200) / 4), NUMBER_TEXTS)),
         "people": [_person(draw, number) for number in range(120)],
         "health_survey": [_response(draw, number) for number in range(300)],
         "store_metrics": _with_copies(draw, [_record(draw, number) for number in range(400)]),
         "embeddings": _embeddings(draw),
-        "lineitem": [
-            {"l_orderkey": draw.randrange(45), "l_partkey": draw.odd(draw.randrange(22)), "l_quantity": draw.odd(2.0, DOUBLES)}
-            for _ in range(200)
-        ],
+        "lineitem": [_order_line(draw) for _ in range(200)],
         "orders": [{"o_orderkey": key, "o_custkey": draw.odd(key % 9), "o_orderdate": draw.time()} for key in range(40)],
         "part": [{"p_partkey": key, "p_retailprice": draw.odd(key + 0.5, DOUBLES, 0.3)} for key in range(20)],
     }
@@ -89,15 +87,20 @@ def _invoice_lines(draw):
     return _with_copies(draw, lines)
 
 
+def _order_line(draw):
+    order, product = draw.randrange(45), draw.odd(draw.randrange(22))
+    return {"l_orderkey": order, "l_partkey": product, "l_quantity": draw.odd(2.0, DOUBLES)}
+
+
 def _sale_texts(draw):
     return {
         "invoice_no": draw.odd(str(draw.randrange(60)), [None, "NA", " 7 ", "C7"]),
         "stock_code": draw.odd("S1", [None, " N/A", " s "]),
         "description": draw.choice(PRODUCTS),
-        "quantity": draw.odd("2", [None, *NUMBER_TEXTS[:-2]], 0.3),
+        "quantity": draw.odd("2", [None, *NUMBER_TEXTS], 0.3),
         "invoice_date": draw.odd(f"2025-01-{draw.randrange(10, 29)} 23:00:00", [None, *DATE_TEXTS], 0.3),
-        "unit_price": draw.odd("9.75", [None, *NUMBER_TEXTS[:-2]], 0.3),
-        "customer_id": draw.odd(str(draw.randrange(20)), [None, *NUMBER_TEXTS], 0.3),
+        "unit_price": draw.odd("9.75", [None, *NUMBER_TEXTS], 0.3),
+        "customer_id": draw.odd(str(draw.randrange(20)), [None, *ID_TEXTS], 0.3),
         "country": draw.odd("Norte", [None, "NULL", "na"]),
     }
 
@@ -114,9 +117,11 @@ def _files(draw, headers, cell):
     contents = [None, "", "\n\r\n", "\N{BYTE ORDER MARK}", headers[0], f"{headers[0]}\n1,2"]
     for number in range(24):
         header, ending = headers[number % len(headers)], draw.choice(["\n", "\r\n"])
-        lines = [",".join(field(cell(name)) for name in header.split(",")) for _ in range(draw.randrange(30) if number else 2100)]
+        length = draw.randrange(30) if number else 2100
+        lines = [",".join(field(cell(name)) for name in header.split(",")) for _ in range(length)]
         lines = [draw.odd(text, ["", " ", f"{text},", f'{text}"', f"{text}\r"]) for text in lines]
-        contents.append(draw.choice(["", "\N{BYTE ORDER MARK}"]) + ending.join([header, *lines]) + draw.choice(["", ending]))
+        opening, closing = draw.choice(["", "\N{BYTE ORDER MARK}"]), draw.choice(["", ending])
+        contents.append(opening + ending.join([header, *lines]) + closing)
     named = [(f"file-{number % 20}.csv", content) for number, content in enumerate(contents)]
     named += [*named[:2], *named[7:10], ("renamed.csv", contents[8])]
     return [

@@ -4,10 +4,12 @@ import math
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,19 +20,6 @@ NAN, INF = math.nan, math.inf
 at = datetime.fromisoformat
 
 
-@contextmanager
-def configured(spark, settings):
-    """Apply session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def line(invoice_no=1, description="a", customer_id=1, when="2025-01-01", quantity=1, unit_price=1.0, **others):
     """An invoice line that is valid unless told otherwise."""
     sold = when and at(when)
@@ -68,6 +57,31 @@ def add_file(data_dir, name, records):
     return str(data_dir)
 
 
+def write_text(folder, name, *lines):
+    """Write a text file and return its path."""
+    path = Path(folder) / name
+    path.write_text("".join(f"{text}\n" for text in lines), encoding="utf-8")
+    return str(path)
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def stopping(owner, name, when=lambda *arguments, **options: True):
+    """Within the block, the function ``name`` of ``owner`` crashes when called with arguments that satisfy ``when``."""
+    original = getattr(owner, name)
+
+    def interrupted(*arguments, **options):
+        if when(*arguments, **options):
+            raise Stopped("stopped on purpose")
+        return original(*arguments, **options)
+
+    with patch.object(owner, name, interrupted), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over the standard tables in a folder, as an Arrow table."""
     with duckdb.connect() as database:
@@ -108,8 +122,6 @@ def assert_same_rows(found, wanted):
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
-def assert_matches_sql(result, data_dir, sql):
-    """A DataFrame has the columns and rows of the SQL."""
-    wanted = run_sql(data_dir, sql)
-    assert result.columns == wanted.column_names
-    assert_same_rows(result, wanted)
+def physical_plan(table):
+    """What ``explain`` would print, with no filter or schema cut short."""
+    return table._sc._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")

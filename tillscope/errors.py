@@ -5,7 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 
-class MissingColumnsError(ValueError):
+class UnfitInputError(ValueError):
+    """The input cannot serve the job, for one of the reasons below."""
+
+
+class MissingColumnsError(UnfitInputError):
     """The input lacks columns that the work needs."""
 
     def __init__(self, columns: Iterable[str]):
@@ -13,11 +17,11 @@ class MissingColumnsError(ValueError):
         super().__init__(f"missing required columns: {', '.join(self.columns)}")
 
 
-class NoRowsError(ValueError):
+class NoRowsError(UnfitInputError):
     """Nothing is left to work on."""
 
 
-class UnreadableValueError(ValueError):
+class UnreadableValueError(UnfitInputError):
     """A strictly read column holds text that is neither missing nor of the column's type."""
 
 

@@ -28,6 +28,11 @@ def floor_to(value: Column, width: int) -> Column:
     return value - remainder - F.when(remainder < 0, width).otherwise(0)
 
 
+def mean_of(value: Column | str) -> Column:
+    """The mean as an aggregate, kept between the extremes so that rounding cannot move it off a constant."""
+    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+
+
 def double_sql(value: float) -> str:
     """A SQL literal that reads back as exactly ``value``."""
     return f"double('{float(value)!r}')"

@@ -10,26 +10,19 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.numeric import truncate
 from tillscope.functions.text import parse_number
+from tillscope.operators import statistics
 from tillscope.operators.measures import resolve_measures
-from tillscope.operators.statistics import (
-    beyond_fences,
-    box_summary,
-    describe,
-    frequency_table,
-    paired,
-    scatter_points,
-    with_fences,
-)
 from tillscope.session import concurrently, local_table
 from tillscope.sources.inputs import Source, open_source
 from tillscope.sources.storage import write_table
 
 _log = logging.getLogger(__name__)
 
+MODES = ("boxplot", "scatter", "hist", "all")
 # Columns that are carried along, where the input has them, so that an outlier can be traced.
 _KEYS = ("record_id", "store_id")
 
-Save = Callable[[str, Callable[[], DataFrame]], None]
+Figures = dict[str, float | None]
 
 
 @dataclass(frozen=True)
@@ -41,26 +34,13 @@ class DescriptiveReport:
     notes: list[str]
 
 
-def _boxplot(records: DataFrame, keep: Save) -> dict:
-    box = box_summary(records, "delivery_time").first().asDict()
-    fenced = with_fences(records.withColumns({name: F.lit(box[name]).cast("double") for name in ("q1", "q3")}))
-    keep("delivery_outliers", lambda: beyond_fences(fenced, "delivery_time").drop("q1", "q3"))
-    return {f"delivery_{name}": value for name, value in box.items()}
-
-
-def _scatter(records: DataFrame, keep: Save) -> dict:
-    keep("ad_sales_pairs", lambda: scatter_points(records, "advertising", "takings"))
-    return {"pairs": paired(records, "advertising", "takings").count()}
-
+@dataclass(frozen=True)
+class _Part:
+    """One chart: the ``measures`` that it needs, and how to ``summarize`` them as figures and its ``table``."""
 
-def _histogram(records: DataFrame, keep: Save, bin_width: int) -> dict:
-    ages = records.select(truncate(F.col("age")).alias("age"))
-    summary, _ = concurrently(
-        records.sparkSession,
-        lambda: describe(ages, "age").first(),
-        lambda: keep("age_frequencies", lambda: frequency_table(ages, "age", bin_width)),
-    )
-    return {f"age_{name}": value for name, value in summary.asDict().items()}
+    measures: tuple[str, ...]
+    table: str
+    summarize: Callable[[DataFrame], tuple[Figures, DataFrame]]
 
 
 def run_descriptive_report(
@@ -72,42 +52,36 @@ def run_descriptive_report(
     fallback: Mapping[str, Sequence[float]] | None = None,
     bin_width: int = 5,
 ) -> DescriptiveReport:
-    """Summarize the part chosen by ``mode``: ``boxplot``, ``scatter``, ``hist`` or ``all``.
+    """Summarize the part chosen by ``mode``, one of ``MODES``.
 
     Measures are found by their Spanish and English aliases. A part whose measures are not all in
     the input takes them from ``fallback``, or has no values, and a note says which. With ``save``,
     the statistics and the chart tables are written under ``output``.
     """
-    parts = {
-        "boxplot": (["delivery_time"], _boxplot),
-        "scatter": (["advertising", "takings"], _scatter),
-        "hist": (["age"], partial(_histogram, bin_width=bin_width)),
-    }
-    if mode not in (*parts, "all"):
-        raise ValueError(f"mode must be one of {', '.join(parts)} or all, not {mode!r}")
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
     if save and output is None:
         raise ValueError("saving needs an output folder")
+    parts = {
+        "boxplot": _Part(("delivery_time",), "delivery_outliers", _boxplot),
+        "scatter": _Part(("advertising", "takings"), "ad_sales_pairs", _scatter),
+        "hist": _Part(("age",), "age_frequencies", partial(_histogram, bin_width=bin_width)),
+    }
+    chosen = [part for name, part in parts.items() if mode in (name, "all")]
     records = None if source is None else _read_measures(open_source(spark, source))
-    notes, tables = [], {}
 
-    def keep(name: str, build: Callable[[], DataFrame]) -> None:
-        tables[name] = write_table(build(), output, name) if save else build()
+    def run(part: _Part) -> tuple[Figures, DataFrame, str | None]:
+        values, note = _values_of(spark, part.measures, records, fallback or {})
+        figures, table = part.summarize(values)
+        return figures, write_table(table, output, part.table) if save else table, note
 
-    def values_of(measures: list[str]) -> DataFrame:
-        if records is not None and set(measures) <= set(records.columns):
-            return records.select(*(name for name in records.columns if name in (*_KEYS, *measures)))
-        given = set(measures) <= set(fallback or ())
-        remedy = "using the fallback values" if given else "no values"
-        notes.append(f"the input lacks {' or '.join(measures)}: {remedy}")
-        _log.warning(notes[-1])
-        rows = zip(*(map(float, fallback[name]) for name in measures), strict=True) if given else []
-        return local_table(spark, rows, ", ".join(f"{name} double" for name in measures))
-
-    chosen = [part for name, part in parts.items() if mode in (name, "all")]
-    results = concurrently(spark, *(partial(summarize, values_of(measures), keep) for measures, summarize in chosen))
-    rows = [(name, None if value is None else float(value)) for result in results for name, value in result.items()]
-    keep("statistics", lambda: local_table(spark, rows, "statistic string, value double"))
-    return DescriptiveReport(tables.pop("statistics"), tables, notes)
+    figures, tables, notes = zip(*concurrently(spark, *(partial(run, part) for part in chosen)), strict=True)
+    rows = [(name, None if value is None else float(value)) for part in figures for name, value in part.items()]
+    summary = local_table(spark, rows, "statistic string, value double")
+    if save:
+        write_table(summary.coalesce(1), output, "statistics")
+    named = {part.table: table for part, table in zip(chosen, tables, strict=True)}
+    return DescriptiveReport(summary, named, [note for note in notes if note])
 
 
 def _read_measures(table: DataFrame) -> DataFrame:
@@ -118,3 +92,41 @@ def _read_measures(table: DataFrame) -> DataFrame:
         value, is_text = numbered[position], table.dtypes[position][1] == "string"
         columns.append((parse_number(value) if is_text else value.cast("double")).alias(measure))
     return numbered.select(*columns)
+
+
+def _values_of(
+    spark: SparkSession, measures: Sequence[str], records: DataFrame | None, fallback: Mapping[str, Sequence[float]]
+) -> tuple[DataFrame, str | None]:
+    """The ``measures``, and a note if they are not the input's. Real and fallback values are never paired."""
+    absent = [name for name in measures if records is None or name not in records.columns]
+    if not absent:
+        return records.select(*(name for name in records.columns if name in (*_KEYS, *measures))), None
+    if all(name in fallback for name in measures):
+        rows, remedy = zip(*(map(float, fallback[name]) for name in measures), strict=True), "using the fallback values"
+    else:
+        rows, remedy = [], f"no values, for want of a fallback for {' and '.join(measures)}"
+    note = f"the input lacks {' and '.join(absent)}: {remedy}"
+    _log.warning(note)
+    return local_table(spark, rows, ", ".join(f"{name} double" for name in measures)), note
+
+
+def _boxplot(records: DataFrame) -> tuple[Figures, DataFrame]:
+    box = statistics.box_summary(records, "delivery_time").first().asDict()
+    quartiles = {name: F.lit(box[name]).cast("double") for name in ("q1", "q3")}
+    outliers = statistics.beyond_fences(statistics.with_fences(records.withColumns(quartiles)), "delivery_time")
+    return {f"delivery_{name}": value for name, value in box.items()}, outliers.drop(*quartiles)
+
+
+def _scatter(records: DataFrame) -> tuple[Figures, DataFrame]:
+    pairs = statistics.paired(records, "advertising", "takings").count()
+    return {"pairs": pairs}, statistics.scatter_points(records, "advertising", "takings")
+
+
+def _histogram(records: DataFrame, bin_width: int) -> tuple[Figures, DataFrame]:
+    ages = records.select(truncate(F.col("age")).alias("age"))
+    summary, frequencies = concurrently(
+        records.sparkSession,
+        lambda: statistics.describe(ages, "age").first(),
+        lambda: statistics.frequency_table(ages, "age", bin_width),
+    )
+    return {f"age_{name}": value for name, value in summary.asDict().items()}, frequencies

@@ -3,8 +3,8 @@
 ``pyspark.ml``'s FP-growth keeps each product's conditional baskets in one task's heap, and knows
 neither weights nor groups. Here every step is a map-side aggregation that can spill:
 
-1. A product on fewer lines than an itemset needs baskets cannot be frequent. The others get a
-   numeric code, and there are at most (lines per basket) / ``min_support`` of them in a group.
+1. The products that could be frequent get a numeric code. A group has at most
+   (its mean basket size) / ``min_support`` of them, however many baskets it has.
 2. Baskets are cut down to those codes, which bounds their size, and equal baskets are merged.
 3. Each frequent itemset is extended by the codes that follow it in the baskets holding it.
 """
@@ -22,6 +22,9 @@ from tillscope.operators.baskets import basket_totals
 from tillscope.operators.joins import Lookup, lookup_join
 from tillscope.session import checkpoint, checkpoint_with
 
+# A basket with more codes than this is worth a closer look before it is paired. No result depends on it.
+_LONG_BASKET = 2000
+
 
 @dataclass(frozen=True)
 class CodedBaskets:
@@ -53,14 +56,26 @@ def code_baskets(
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must lie in (0, 1], not {min_support}")
     totals = basket_totals(lines, by) if totals is None else totals
-    line_counts = lines.groupBy(*by, "description").agg(F.count("*").alias("lines"))
-    catalogue = Lookup.of(
-        lookup_join(line_counts, totals, by)
-        .withColumn("needed", F.greatest(count_reaching(F.col("total_baskets"), min_support), F.lit(min_baskets)))
-        .where("lines >= needed")
-        .orderBy("lines", *by, "description")
-        .withColumn("code", F.monotonically_increasing_id())
-    )
+    needed = F.greatest(count_reaching(F.col("total_baskets"), min_support), F.lit(min_baskets))
+    # A product's lines are at least its baskets, and are counted without shuffling them. Only if that lets
+    # a long basket through, as an invoice that is sent many times would, are the baskets themselves counted.
+    for occurrences in (F.count("*"), F.count_distinct("invoice_no")):
+        catalogue = _catalogue(lines, occurrences, totals.withColumn("needed", needed), by)
+        baskets, seen = checkpoint_with(_merged_baskets(lines, catalogue, by, period), longest=F.max(F.size("codes")))
+        if (seen["longest"] or 0) <= _LONG_BASKET:
+            break
+    return CodedBaskets(catalogue, baskets, by)
+
+
+def _catalogue(lines: DataFrame, occurrences: Column, groups: DataFrame, by: Sequence[str]) -> Lookup:
+    products = lines.groupBy(*by, "description").agg(occurrences.alias("occurrences"))
+    candidates = lookup_join(products, groups, by).where("occurrences >= needed")
+    ordered = candidates.orderBy("occurrences", *by, "description")
+    return Lookup.of(ordered.withColumn("code", F.monotonically_increasing_id()))
+
+
+def _merged_baskets(lines: DataFrame, catalogue: Lookup, by: Sequence[str], period: Column | None) -> DataFrame:
+    """With a ``period``, baskets without any code stay, since they count toward the period's total."""
     keys = [*by, "description"]
     coded = catalogue.select(*keys, "code", "needed").attach(lines, keys, "inner" if period is None else "left")
     per_invoice = coded.groupBy(*by, "invoice_no").agg(
@@ -68,8 +83,7 @@ def code_baskets(
         F.max("needed").alias("needed"),
         (F.lit(True) if period is None else period).alias("period"),
     )
-    merged = per_invoice.groupBy("codes", "needed", "period").agg(F.count("*").alias("weight"))
-    return CodedBaskets(catalogue, checkpoint(merged), by)
+    return per_invoice.groupBy("codes", "needed", "period").agg(F.count("*").alias("weight"))
 
 
 def mine(coded: CodedBaskets, max_size: int | None = None) -> DataFrame:

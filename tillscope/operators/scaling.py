@@ -44,13 +44,12 @@ def _reading(value: Column) -> Column:
 
 
 def _summary(value: Column) -> Column:
-    """The fields of ``Scale`` as an aggregate. A constant gets its exact mean and no deviation."""
-    low, high = F.min(value), F.max(value)
+    """The fields of ``Scale`` as an aggregate. A constant has no deviation, whatever rounding suggests."""
     return F.struct(
-        F.when(low == high, low).otherwise(F.avg(value)).alias("mean"),
-        F.when(low == high, 0.0).otherwise(F.stddev_pop(value)).alias("deviation"),
-        low.alias("minimum"),
-        high.alias("maximum"),
+        mean_of(value).alias("mean"),
+        F.least(F.stddev_pop(value), F.max(value) - F.min(value)).alias("deviation"),
+        F.min(value).alias("minimum"),
+        F.max(value).alias("maximum"),
     )
 
 

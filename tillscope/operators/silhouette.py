@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillscope.functions.names import quoted
-from tillscope.functions.numeric import double_sql
+from tillscope.functions.numeric import double_sql, mean_of
 from tillscope.operators.centres import nearest_of
 from tillscope.operators.joins import lookup_join
 from tillscope.operators.kernels import distance_sums
@@ -39,7 +39,7 @@ def _summary(features: Sequence[str]) -> list[Column]:
     """The aggregates ``members``, ``mean`` and ``variance`` (summed over the features) of a group of points."""
     return [
         F.count("*").alias("members"),
-        F.array(*map(F.avg, features)).alias("mean"),
+        F.array(*map(mean_of, features)).alias("mean"),
         sum(map(F.var_pop, features)).alias("variance"),
     ]
 
@@ -103,9 +103,8 @@ def overall_silhouette(clusters: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 def exact_silhouette(points: DataFrame, key: str, vector: str, cluster: str) -> DataFrame:
     """The unique ``key``, the ``cluster`` and the exact Euclidean ``silhouette`` of vectors of any width."""
-    cells = points.select(
-        cluster, F.col(key).alias("cell"), F.col(vector).alias("mean"), F.expr("1L AS members"), F.expr("0D AS variance")
-    )
+    as_cell = f"{quoted(key)} AS cell", f"{quoted(vector)} AS mean", "1L AS members", "0D AS variance"
+    cells = points.selectExpr(quoted(cluster), *as_cell)
     scores = _bracket_scores(cells, cells.count(), cluster, [])
     return scores.select(F.col("cell").alias(key), cluster, F.col("high").alias("silhouette"))
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.numeric import finite_or_null, floor_to, is_finite, truncate
+from tillscope.functions.numeric import finite_or_null, floor_to, is_finite, mean_of, truncate
 from tillscope.operators.ranking import running_totals
 from tillscope.operators.joins import lookup_join
 from tillscope.session import checkpoint_with
@@ -192,7 +192,7 @@ def linear_trend(table: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> Da
     line = {
         "correlation": F.when(y_varies, F.try_divide(slope * F.stddev_pop(x), F.stddev_pop(y))),
         "slope": slope,
-        "intercept": F.when(y_varies, F.avg(y) - slope * F.avg(x)).otherwise(F.min(y)),
+        "intercept": mean_of(y) - slope * mean_of(x),
     }
     fitted = [F.when(x_varies, value).alias(name) for name, value in line.items()]
     return paired(table, x, y).groupBy(*by).agg(F.count("*").alias("n"), *fitted)

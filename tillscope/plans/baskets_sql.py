@@ -27,7 +27,35 @@ splits AS (
 ),
 rules AS (SELECT *, {RULE_MEASURES} FROM splits WHERE {IS_STRONG})"""
 
-FREQUENT_ITEMSETS = f"{_ITEMSETS} SELECT itemset, len(itemset) AS itemset_size, baskets, baskets / total AS support FROM itemsets"
+BASKET_QUANTITIES = f"""
+WITH {PURCHASES}
+SELECT invoice_no, description, sum(quantity)::BIGINT AS quantity, count(*) AS lines FROM purchases GROUP BY 1, 2
+"""
+
+INVOICE_BASKETS = f"""
+WITH {PURCHASES}
+SELECT invoice_no, list_sort(list(DISTINCT description)) AS products, len(products) AS basket_size
+FROM purchases
+GROUP BY 1
+"""
+
+INCIDENCE_MATRIX = f"""
+WITH {PURCHASES},
+ranked AS (SELECT description, count(DISTINCT invoice_no) AS baskets FROM purchases GROUP BY 1),
+held AS (
+    SELECT invoice_no, list(DISTINCT description) AS products,
+           (SELECT list(description ORDER BY baskets DESC, description)[:20] FROM ranked) AS leaders
+    FROM purchases
+    GROUP BY 1
+)
+SELECT invoice_no, [list_contains(products, leader) FOR leader IN leaders] AS flags,
+       len(products) - len(list_intersect(products, leaders)) AS other_products
+FROM held
+"""
+
+FREQUENT_ITEMSETS = f"""{_ITEMSETS}
+SELECT itemset, len(itemset) AS itemset_size, baskets, baskets / total AS support FROM itemsets
+"""
 
 CLOSED_ITEMSETS = f"""{_ITEMSETS}
 SELECT s.itemset, s.baskets, s.baskets / s.total AS support, count(wider.itemset) = 0 AS maximal
@@ -45,11 +73,11 @@ FROM rules
 """
 
 MARKET_BASKET_JOB = f"""{_ITEMSETS}
-SELECT row_number() OVER (ORDER BY baskets DESC, antecedent_baskets, consequent_baskets, antecedents, consequents) AS rank,
-       antecedents, consequents, support, confidence, lift,
+SELECT row_number() OVER best_first AS rank, antecedents, consequents, support, confidence, lift,
        array_to_string(antecedents, ', ') || ' → ' || array_to_string(consequents, ', ') AS label,
        support * 2000 AS bubble_size
 FROM rules
+WINDOW best_first AS (ORDER BY baskets DESC, antecedent_baskets, consequent_baskets, antecedents, consequents)
 QUALIFY rank <= 10
 """
 
@@ -73,7 +101,8 @@ monthly AS (SELECT itemset, month, count(*) AS baskets FROM holdings JOIN dated
 rule_months AS (SELECT itemset, antecedents, consequents, unnest((SELECT list(month) FROM months)) AS month FROM rules)
 SELECT antecedents, consequents, month, baskets, {RULE_MEASURES}
 FROM (
-    SELECT r.*, total, coalesce(s.baskets, 0) AS baskets, a.baskets AS antecedent_baskets, c.baskets AS consequent_baskets
+    SELECT r.*, total, coalesce(s.baskets, 0) AS baskets,
+           a.baskets AS antecedent_baskets, c.baskets AS consequent_baskets
     FROM rule_months r
     JOIN months USING (month)
     LEFT JOIN monthly s ON s.itemset = r.itemset AND s.month = r.month
@@ -136,7 +165,8 @@ WITH {PURCHASES},
 sided AS (SELECT *, min(invoice_date) OVER (PARTITION BY invoice_no) >= '2025-07-01' AS is_test FROM purchases),
 {pair_rules_of("sided", "is_test")},
 tested AS (
-    SELECT r.antecedent, r.consequent, r.support AS train_support, r.confidence AS train_confidence, r.lift AS train_lift,
+    SELECT r.antecedent, r.consequent,
+           r.support AS train_support, r.confidence AS train_confidence, r.lift AS train_lift,
            coalesce(p.baskets, 0) AS baskets, a.baskets AS antecedent_baskets, c.baskets AS consequent_baskets,
            (SELECT total FROM totals WHERE totals.part) AS total
     FROM pair_rules r

@@ -3,10 +3,12 @@
 from tillscope.plans.shared_sql import PURCHASES
 from tillscope.sources.tables import HEALTH_FEATURES, HEALTH_LABEL
 
+_ALL_ANSWERED = " AND ".join(f"{name} >= 0" for name in HEALTH_FEATURES)
+_NULL_NAMES = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in (*HEALTH_FEATURES, HEALTH_LABEL))
+_NEGATIVE_NAMES = ", ".join(f"if({name} < 0, '{name}', NULL)" for name in HEALTH_FEATURES)
+
 _ANSWERS = f"""
-usable AS (
-    SELECT * FROM health_survey WHERE diagnostico IS NOT NULL AND {" AND ".join(f"{name} >= 0" for name in HEALTH_FEATURES)}
-),
+usable AS (SELECT * FROM health_survey WHERE diagnostico IS NOT NULL AND {_ALL_ANSWERED}),
 answers AS (
     SELECT response_id, diagnostico, submitted_at, unnest({list(HEALTH_FEATURES)}) AS feature,
            unnest(range({len(HEALTH_FEATURES)})) AS place, unnest([{", ".join(HEALTH_FEATURES)}]) AS answer
@@ -30,12 +32,20 @@ def chi2_ranks(group: str) -> str:
         WINDOW same AS (PARTITION BY part, feature)
     )
     SELECT part, feature, sum(members)::BIGINT AS n, sum((observed - expected) ** 2 / nullif(expected, 0)) AS score,
-           row_number() OVER (PARTITION BY part ORDER BY score DESC NULLS LAST, place DESC) AS rank, rank <= 2 AS selected
+           row_number() OVER (PARTITION BY part ORDER BY score DESC NULLS LAST, place DESC) AS rank,
+           rank <= 2 AS selected
     FROM compared
     GROUP BY part, feature, place"""
 
 
-CHI2_SCORES = f"SELECT feature, score, rank, selected FROM ({chi2_ranks('true')})"
+CHI2_SCORES = f"""
+SELECT *, rank <= 2 AS selected
+FROM (
+    SELECT feature, score, row_number() OVER (ORDER BY score DESC NULLS LAST, place DESC) AS rank
+    FROM (SELECT unnest({list(HEALTH_FEATURES)}) AS feature, unnest(range({len(HEALTH_FEATURES)})) AS place)
+    LEFT JOIN ({chi2_ranks("true")}) USING (feature)
+)
+"""
 
 CHI2_PRODUCTS_BY_COUNTRY = f"""
 WITH {PURCHASES},
@@ -61,7 +71,7 @@ CORRELATION_MATRIX = f"""
 WITH {_ANSWERS},
 measured AS (
     SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) AS n, covar_samp(a.answer, b.answer) AS covariance,
-           CASE WHEN min(a.answer) < max(a.answer) AND min(b.answer) < max(b.answer) THEN corr(a.answer, b.answer) END
+           if(min(a.answer) < max(a.answer) AND min(b.answer) < max(b.answer), corr(a.answer, b.answer), NULL)
            AS correlation
     FROM answers a JOIN answers b USING (response_id)
     GROUP BY ALL
@@ -74,9 +84,7 @@ LEFT JOIN measured USING (feature_a, feature_b)
 SURVEY_VALIDATION_REPORT = f"""
 SELECT *, responses / sum(responses) OVER () AS share, null_columns = '' AND negative_columns = '' AS usable
 FROM (
-    SELECT concat_ws(',', {", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in (*HEALTH_FEATURES, HEALTH_LABEL))})
-           AS null_columns,
-           concat_ws(',', {", ".join(f"if({name} < 0, '{name}', NULL)" for name in HEALTH_FEATURES)}) AS negative_columns,
+    SELECT concat_ws(',', {_NULL_NAMES}) AS null_columns, concat_ws(',', {_NEGATIVE_NAMES}) AS negative_columns,
            count(*) AS responses
     FROM health_survey
     GROUP BY ALL

@@ -15,7 +15,8 @@ offences AS (
     FROM (
         SELECT upload_id, unnest(['customer_id', 'invoice_date', 'quantity', 'unit_price']) AS field,
                unnest([u.customer_id, u.invoice_date, u.quantity, u.unit_price]) AS bad_text,
-               unnest([t.customer_id IS NULL, t.invoice_date IS NULL, t.quantity IS NULL, t.unit_price IS NULL]) AS failed
+               unnest([t.customer_id IS NULL, t.invoice_date IS NULL, t.quantity IS NULL, t.unit_price IS NULL])
+               AS failed
         FROM invoice_uploads u JOIN typed t USING (upload_id)
     )
     WHERE failed AND NOT {missing("bad_text")}
@@ -25,13 +26,15 @@ SEGMENTATION_CLEAN_LINES = f"""
 WITH {_TYPED_UPLOADS}
 SELECT * REPLACE (customer_id::VARCHAR AS customer_id), quantity * unit_price AS total_price
 FROM typed
-WHERE invoice_no IS NOT NULL AND invoice_date IS NOT NULL AND customer_id IS NOT NULL AND quantity > 0 AND unit_price >= 0
+WHERE invoice_no IS NOT NULL AND invoice_date IS NOT NULL AND customer_id IS NOT NULL
+  AND quantity > 0 AND unit_price >= 0
 """
 
 UPLOAD_FIELD_COERCION = f"""
 WITH {_TYPED_UPLOADS}
 SELECT upload_id, invoice_date, quantity, unit_price, customer_id, coalesce(fields, []) AS unreadable_fields
-FROM typed LEFT JOIN (SELECT upload_id, list(field ORDER BY field) AS fields FROM offences GROUP BY 1) USING (upload_id)
+FROM typed
+LEFT JOIN (SELECT upload_id, list(field ORDER BY field) AS fields FROM offences GROUP BY 1) USING (upload_id)
 """
 
 STRICT_PARSE_GATE = f"""

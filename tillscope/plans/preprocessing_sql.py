@@ -48,14 +48,12 @@ FROM (
 )
 """
 
+_FILLED_ANSWERS = ", ".join(f"coalesce(h.{name}, avg(h.{name}) OVER ()) AS {name}" for name in HEALTH_FEATURES)
+_FILLED_COUNT = " + ".join(f"(h.{name} IS NULL AND f.{name} IS NOT NULL)::INT" for name in HEALTH_FEATURES)
+
 IMPUTE_SURVEY_MEANS = f"""
-WITH filled AS (
-    SELECT response_id, {", ".join(f"coalesce(h.{name}, avg(h.{name}) OVER ()) AS {name}" for name in HEALTH_FEATURES)},
-           diagnostico
-    FROM health_survey h
-)
-SELECT f.*, {" + ".join(f"(h.{name} IS NULL AND f.{name} IS NOT NULL)::INT" for name in HEALTH_FEATURES)} AS filled_cells
-FROM filled f JOIN health_survey h USING (response_id)
+WITH filled AS (SELECT response_id, {_FILLED_ANSWERS}, diagnostico FROM health_survey h)
+SELECT f.*, {_FILLED_COUNT} AS filled_cells FROM filled f JOIN health_survey h USING (response_id)
 """
 
 
@@ -116,7 +114,10 @@ filled AS (
     FROM sided s
 ),
 codes AS (
-    SELECT genero, row_number() OVER (ORDER BY genero) - 1 AS code FROM sided WHERE trains AND genero IS NOT NULL GROUP BY 1
+    SELECT genero, row_number() OVER (ORDER BY genero) - 1 AS code
+    FROM sided
+    WHERE trains AND genero IS NOT NULL
+    GROUP BY 1
 )
 SELECT person_id, edad, ingresos,
        {_scaled_as_learned("edad", "min({0})", "max({0}) - min({0})")} AS edad_norm,

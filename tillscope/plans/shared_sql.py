@@ -78,7 +78,8 @@ def number(text: str) -> str:
 
 def identifier(text: str) -> str:
     """A text read as a number and truncated to 64 bits; exact for up to 18 decimals."""
-    return f"CASE WHEN {number(text)} IS NOT NULL THEN try_cast(trunc(try_cast({text} AS DECIMAL(38, 18))) AS BIGINT) END"
+    truncated = f"try_cast(trunc(try_cast({text} AS DECIMAL(38, 18))) AS BIGINT)"
+    return f"CASE WHEN {number(text)} IS NOT NULL THEN {truncated} END"
 
 
 def date(text: str) -> str:
@@ -95,8 +96,8 @@ def sheets_of(files: str) -> str:
 raw_lines AS (
     SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) - 1 AS line_no
     FROM (
-        SELECT file_id, [l FOR l IN regexp_split_to_array(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n') IF l <> '']
-               AS lines
+        SELECT file_id, regexp_replace(content, '^\x{{FEFF}}', '') AS body,
+               [l FOR l IN regexp_split_to_array(body, '\r?\n') IF l <> ''] AS lines
         FROM {files}
     )
 ),
@@ -168,7 +169,9 @@ SIDE_AND_FENCE = "if(value < low_fence, 'low', 'high') AS side, if(value < low_f
 RULE_MEASURES = """
     baskets / nullif(total, 0) AS support, baskets / nullif(antecedent_baskets, 0) AS confidence,
     confidence * total / nullif(consequent_baskets, 0) AS lift"""
-IS_STRONG = "(10 * baskets >= antecedent_baskets AND baskets::HUGEINT * total > antecedent_baskets::HUGEINT * consequent_baskets)"
+IS_STRONG = """(
+    10 * baskets >= antecedent_baskets AND baskets::HUGEINT * total > antecedent_baskets::HUGEINT * consequent_baskets
+)"""
 
 
 def pair_rules_of(lines: str, group: str) -> str:

@@ -19,7 +19,8 @@ _BOX = f"""
     greatest(max(value) FILTER (NOT {OUTSIDE_FENCES}), any_value(q3)) AS whisker_high,
     count(*) FILTER ({OUTSIDE_FENCES}) AS outliers"""
 
-_DELIVERIES = "deliveries AS (SELECT *, tiempo_entrega AS value, true AS part FROM store_metrics WHERE isfinite(value))"
+_DELIVERIES = """
+deliveries AS (SELECT *, tiempo_entrega AS value, true AS part FROM store_metrics WHERE isfinite(value))"""
 _PAIRED = "paired AS (SELECT * FROM store_metrics WHERE isfinite(ads) AND isfinite(ventas))"
 _AGES = "ages AS (SELECT trunc(edad) + 0 AS years FROM store_metrics WHERE isfinite(edad))"
 
@@ -44,7 +45,9 @@ FROM (SELECT COLUMNS(*)::DOUBLE FROM summary) UNPIVOT INCLUDE NULLS (value FOR n
 
 METRIC_ALIAS_EXTRACT = f"""
 WITH {sheets_of("metric_files")},
-cells AS (SELECT file_id, line_no, {", ".join(f"fields[{_position(name)}] AS {name}" for name in MEASURE_ALIASES)} FROM data)
+cells AS (
+    SELECT file_id, line_no, {", ".join(f"fields[{_position(name)}] AS {name}" for name in MEASURE_ALIASES)} FROM data
+)
 SELECT *
 FROM (
     SELECT file_id, line_no, {number("c.delivery_time")} AS delivery_time, {number("c.advertising")} AS advertising,
@@ -113,12 +116,16 @@ FROM invoices JOIN ({fences_of("invoices", "country, month")}) USING (country, m
 GROUP BY 1, 2
 """
 
-AD_SALES_PAIRS = f"WITH {_PAIRED} SELECT ads AS advertising, ventas AS takings, count(*) AS points FROM paired GROUP BY ALL"
+AD_SALES_PAIRS = f"""
+WITH {_PAIRED} SELECT ads AS advertising, ventas AS takings, count(*) AS points FROM paired GROUP BY ALL
+"""
 
 AD_SALES_DENSITY = f"""
 WITH {_PAIRED}
 SELECT *, points / sum(points) OVER () AS share, points / sum(points) OVER (PARTITION BY ads_from) AS column_share
-FROM (SELECT floor(ads) AS ads_from, floor(ventas / 5) * 5 AS takings_from, count(*) AS points FROM paired GROUP BY ALL)
+FROM (
+    SELECT floor(ads) AS ads_from, floor(ventas / 5) * 5 AS takings_from, count(*) AS points FROM paired GROUP BY ALL
+)
 """
 
 AD_SALES_TREND = f"""
