@@ -35,13 +35,13 @@ def write_odd_tables(data_dir):
         "invoice_lines": _invoice_lines(draw),
         "invoice_uploads": [{"upload_id": number, **_sale_texts(draw)} for number in range(400)],
         "invoice_files": _files(draw, EXPORT_HEADERS, lambda name: _export_cell(draw, name)),
-        "metric_files": _files(draw, SHEET_HEADERS, lambda _: draw.odd(str(draw.randrange(200) / 4), NUMBER_TEXTS)),
+        "metric_files": _files(draw, SHEET_HEADERS, lambda _: _sheet_cell(draw)),
         "people": [_person(draw, number) for number in range(120)],
         "health_survey": [_response(draw, number) for number in range(300)],
         "store_metrics": _with_copies(draw, [_record(draw, number) for number in range(400)]),
         "embeddings": _embeddings(draw),
         "lineitem": [_order_line(draw) for _ in range(200)],
-        "orders": [{"o_orderkey": key, "o_custkey": draw.odd(key % 9), "o_orderdate": draw.time()} for key in range(40)],
+        "orders": [{"o_orderkey": n, "o_custkey": draw.odd(n % 9), "o_orderdate": draw.time()} for n in range(40)],
         "part": [{"p_partkey": key, "p_retailprice": draw.odd(key + 0.5, DOUBLES, 0.3)} for key in range(20)],
     }
     for name, records in tables.items():
@@ -110,6 +110,10 @@ def _export_cell(draw, name):
     return texts.get(name.strip('" ').lower()) or ""
 
 
+def _sheet_cell(draw):
+    return draw.odd(str(draw.randrange(200) / 4), NUMBER_TEXTS)
+
+
 def _files(draw, headers, cell):
     def field(text):
         return '"' + text.replace('"', '""') + '"' if draw.random() < (0.8 if "," in text else 0.1) else text

@@ -23,7 +23,9 @@ def lines_of(spark, baskets):
     return frame(spark, "invoice_lines", basket_rows(baskets))
 
 
-def test_itemsets_of_every_size_are_found(spark):
+@pytest.mark.parametrize("few_subsets", [0, 1000], ids=["size by size", "in one step"])
+def test_itemsets_of_every_size_are_found(spark, monkeypatch, few_subsets):
+    monkeypatch.setattr("tillscope.operators.itemsets._FEW_SUBSETS", few_subsets)
     draw = random.Random(3)
     baskets = [draw.sample("abcdefghijkl", draw.randint(1, 8)) for _ in range(200)] + [list("uvwxyz")] * 11
     wanted = brute_force.itemset_counts(baskets, 0.05)

@@ -19,7 +19,8 @@ def printed(spark, capsys):
 
 @pytest.fixture
 def sales(tmp_path):
-    lines = ["1,tv,1,2025-01-01,900,1", "1,cable,1,2025-01-01,9,1", "2,radio,1,2025-03-01,20,2", "3,radio,2,2025-06-01,20,3"]
+    lines = ["1,tv,1,2025-01-01,900,1", "1,cable,1,2025-01-01,9,1"]
+    lines += ["2,radio,1,2025-03-01,20,2", "3,radio,2,2025-06-01,20,3"]
     return write_text(tmp_path, "sales.csv", "InvoiceNo,Description,Quantity,InvoiceDate,UnitPrice,CustomerID", *lines)
 
 

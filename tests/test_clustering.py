@@ -77,8 +77,7 @@ def _hard_clusterings():
     random = np.random.default_rng(2)
     blob, thirds = random.normal(size=(3000, 3)), np.arange(3000) % 3
     side_by_side = blob * 0.7 + np.outer(np.array([0, -2, 2])[thirds], [1, 0, 0])
-    pulled_away = side_by_side * np.where(thirds == 0, 1, [[1], [0.01], [0.01]]).T
-    pulled_away[0] = (-17_000, -17_000, -17_000)
+    pulled_away = np.vstack([[-17_000] * 3, side_by_side[1:]])
     return {
         "long tail": (long_tailed(3000), (long_tailed(3000)[:, 0] > 0) * 1),
         "interleaved": (blob, thirds),

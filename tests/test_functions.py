@@ -40,7 +40,8 @@ def test_ids_are_truncated_without_losing_a_digit(spark):
     readable = {"0077": 77, "77.0": 77, "77.7": 77, "-77.7": -77, "7.7e1": 77, "779e-1": 77, ".9": 0, "-0.5": 0}
     long = {"9007199254740993.9": 2**53 + 1, "-9223372036854775808": -(2**63), "9.223372036854775807e18": 2**63 - 1}
     extreme = {"0e99999999999": 0, "1e-99999999999": 0, "0.00001e5": 1, "0" * 40 + "5": 5}
-    unreadable = dict.fromkeys(["C77", "9223372036854775808", "1e19", "1e99999999999"])
+    extreme |= {f".{'9' * 50}": 0, f"-1.{'9' * 50}e1": -19, f"{'9' * 30}.{'9' * 30}e-28": 99, "1e-999999999": 0}
+    unreadable = dict.fromkeys(["C77", "9223372036854775808", "9.3e18", "1e19", "1e999999999", "1e99999999999"])
     assert_maps(spark, parse_id, "string", readable | long | extreme | unreadable)
 
 
@@ -52,8 +53,9 @@ def test_dates_must_be_real_and_year_first(spark):
 
 
 def test_lines_end_at_line_feeds_and_only_one_byte_order_mark_goes(spark):
-    wanted = {None: [], "": [], "﻿a\r\n\r\n\nb": ["a", "b"], "﻿﻿a": ["﻿a"], "a\rb\n ": ["a\rb", " "]}
-    assert_maps(spark, split_lines, "string", wanted)
+    mark = "\N{BYTE ORDER MARK}"
+    marked = {f"{mark}a\r\n\r\n\nb": ["a", "b"], f"{mark}{mark}a": [f"{mark}a"]}
+    assert_maps(spark, split_lines, "string", marked | {None: [], "": [], "a\rb\n ": ["a\rb", " "]})
 
 
 def test_every_short_line_is_split_as_by_the_standard_csv_reader(spark):

@@ -7,7 +7,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import NAN, add_file, assert_same_rows, at, basket_rows, frame, line, stopping, write_text
+from tests.support import NAN, add_file, assert_same_rows, basket_rows, frame, line, stopping, write_text
 from tillscope.errors import MissingColumnsError, NoRowsError, UnreadableValueError
 from tillscope.jobs import segmentation
 from tillscope.jobs.customers import read_rfm, store_monthly_rfm, store_rfm, store_rfm_of_exports
@@ -194,7 +194,8 @@ def test_a_saved_preprocessor_learns_nothing_from_later_forms(spark, output):
 
 def test_one_hot_columns_that_differ_only_in_case_stay_apart(spark, tmp_path, output):
     genders = ["Hombre", "MUJER", "Mujer", None]
-    one_hot_gender(spark, add_file(tmp_path, "people", [{"genero": gender, "nombre": gender} for gender in genders]), output)
+    forms = [{"genero": gender, "nombre": gender} for gender in genders]
+    one_hot_gender(spark, add_file(tmp_path, "people", forms), output)
     wide = stored(spark, output, "people_one_hot")
     assert "genero" not in wide.columns
     assert wide.columns[-2:] == ["genero_MUJER", "genero_Mujer__2"]

@@ -49,7 +49,8 @@ def test_measures(spark):
 
 
 def test_snapshots_age_silent_customers_and_count_a_split_invoice_once(spark):
-    lines = sales(spark, line(1, when="2025-01-31"), line(2, customer_id=2, when="2025-02-10"), line(1, when="2025-05-01"))
+    split_invoice = line(1, when="2025-01-31"), line(1, when="2025-05-01")
+    lines = sales(spark, *split_invoice, line(2, customer_id=2, when="2025-02-10"))
     january, february, may = (date(2025, month, 1) for month in (1, 2, 5))
     first = [(january, 1, 1, 1, 1.0), (february, 1, 11, 1, 1.0), (may, 1, 1, 1, 2.0)]
     assert_same_rows(rfm_snapshots(lines, "month"), [*first, (february, 2, 1, 1, 1.0), (may, 2, 81, 1, 1.0)])
@@ -63,7 +64,7 @@ def test_equal_values_score_alike_and_the_worst_scores_one(spark):
 
 
 def test_the_scan_reads_five_columns_and_applies_the_cleaning_rules(spark, small_dir):
-    plan = physical_plan(customer_totals(valid_sales(spark, small_dir)))
-    pushed, read = (next(text for text in plan.splitlines() if text.startswith(key)) for key in ("Pushed", "ReadSchema"))
+    plan = physical_plan(customer_totals(valid_sales(spark, small_dir))).splitlines()
+    pushed, read = (next(text for text in plan if text.startswith(key)) for key in ("PushedFilters", "ReadSchema"))
     assert all(rule in pushed for rule in ("IsNotNull(customer_id)", "GreaterThan(quantity,0)", "(unit_price,0.0)"))
     assert read.count(":") == 1 + 5

@@ -26,7 +26,8 @@ def amounts(spark, **by_key):
 def test_a_spreadsheet_export_is_read_under_the_declared_names_and_types(spark, tmp_path):
     header = "\N{BYTE ORDER MARK}InvoiceNo,Nota,Description,Quantity,InvoiceDate,CustomerID"
     # The mistyped second line is made up for the test.
-    path = write_text(tmp_path, "sales.csv", header, ' C7 ,x,"13"", gris",2,2025-09-26,1024.0', "8,x,NA,dos,26/09/25,C1")
+    lines = ' C7 ,x,"13"", gris",2,2025-09-26,1024.0', "8,x,NA,dos,26/09/25,C1"
+    path = write_text(tmp_path, "sales.csv", header, *lines)
     sales = read_sales(spark, path)
     assert sales.columns == ["invoice_no", "description", "quantity", "invoice_date", "customer_id"]
     assert_same_rows(sales, [("C7", '13", gris', 2.0, at("2025-09-26"), 1024), ("8", None, None, None, None)])
@@ -41,7 +42,8 @@ def test_a_catalog_table_serves_as_input(spark):
 
 def test_csv_hand_off_loses_nothing(spark, output):
     # Made-up texts that each trip some CSV dialect.
-    texts = [None, "", "NA", " a ", '"', '""', 'a,"b"', "\\", '\\"', "x\r\ny", "\r", "\n", "#", "\0", "﻿", "é" * 50_000]
+    texts = [None, "", "NA", " a ", '"', '""', 'a,"b"', "\\", '\\"', "x\r\ny", "\r", "\n", "#", "\0"]
+    texts += ["\N{BYTE ORDER MARK}", "é" * 50_000]
     times = [None, at("0001-01-01"), at("2024-09-08 00:30:00.000001"), at("9999-12-31 23:59:59.999999")]
     prices = [None, 0.1 + 0.2, 5e-324, -1.7976931348623157e308, float("inf"), float("-inf")]
     rows = [(text, times[n % 4], prices[n % 6], 2**63 - 1 - n, text) for n, text in enumerate(texts)] + [(None,) * 5]

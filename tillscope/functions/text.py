@@ -14,9 +14,10 @@ MISSING_SPELLINGS = ("", "NA", "N/A", "NaN", "NULL", "null", "None")
 
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 _PLAIN_DECIMAL = r"\A[+-]?[0-9]++(?:\.[0-9]*+)?\z"
-_NUMBER = r"\A([+-]?)(?=\.?[0-9])([0-9]*+)\.?+([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
+_NUMBER = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
-_LONG_DIGITS = 19
+# Each digit of a mantissa after the 19 significant ones that a 64-bit integer can hold, with what precedes it.
+_SURPLUS_DIGIT = r"(\A[+-]?[0.]*+(?:[0-9]\.?+){19}|\G(?!\A)\.?)[0-9]"
 
 
 def is_missing(text: Column) -> Column:
@@ -37,7 +38,7 @@ def parse_text(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """A finite double from ASCII digits with an optional sign, decimal point and exponent."""
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_NUMBER), finite_or_null(trimmed.try_cast("double")))
+    return finite_or_null(F.when(trimmed.rlike(_NUMBER), trimmed.try_cast("double")))
 
 
 def parse_whole_number(text: Column) -> Column:
@@ -49,25 +50,14 @@ def parse_whole_number(text: Column) -> Column:
 def parse_id(text: Column) -> Column:
     """A number truncated toward zero to a 64-bit integer: '0077', '77.7' and '7.7e1' give 77.
 
-    The digits are cut as text, because a double would alter ids above 2**53.
+    The digits never pass through a double, which would alter ids above 2**53. An exponent is applied by way
+    of a decimal, once the digits that could round it up are zeroed.
     """
     trimmed = F.trim(text)
-    return (
-        F.when(trimmed.rlike(_PLAIN_DECIMAL), F.substring_index(trimmed, ".", 1))
-        .when(trimmed.rlike(_NUMBER), _integer_digits(trimmed))
-        .try_cast("long")
-    )
-
-
-def _integer_digits(number: Column) -> Column:
-    """The signed digits left of the point once the exponent is applied; null if too many."""
-    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, group) for group in (1, 2, 3, 4))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.when(exponent == "", 0.0).otherwise(exponent.try_cast("double"))
-    width = F.length(digits) - F.length(fraction) + shift
-    return F.when((digits == "") | (width <= 0), "0").when(
-        width <= _LONG_DIGITS, F.concat(sign, F.rpad(digits, width.try_cast("int"), "0"))
-    )
+    decimal = F.regexp_replace(trimmed, _SURPLUS_DIGIT, r"$1\0").try_cast("decimal(38,19)")
+    with_exponent = F.when(F.abs(trimmed.try_cast("double")) < 0.5, 0).otherwise(decimal.try_cast("long"))
+    plain = F.substring_index(trimmed, ".", 1).try_cast("long")
+    return F.when(trimmed.rlike(_PLAIN_DECIMAL), plain).when(trimmed.rlike(_NUMBER), with_exponent)
 
 
 def parse_date(text: Column) -> Column:

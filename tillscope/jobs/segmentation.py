@@ -74,7 +74,7 @@ def run_segmentation(
 def score_customers(lines: DataFrame, model_path: str, output: str) -> DataFrame:
     """Write ``customer_segments``: everyone's segment under the ``SegmentModel`` saved at ``model_path``."""
     model = load_model(lines.sparkSession, SegmentModel, model_path)
-    scored = model.assign(rfm(segmentation_lines(lines))).drop(*COORDINATES)
+    scored = model.assign(rfm(segmentation_lines(lines))).select(*RFM_COLUMNS, "segment", "squared_distance", "margin")
     return write_table(scored, output, "customer_segments")
 
 

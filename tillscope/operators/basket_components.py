@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.baskets import basket_items, product_counts
-from tillscope.operators.joins import Lookup, hot_keys, salted_join
+from tillscope.operators.joins import Lookup, hot_keys
 from tillscope.operators.kernels import as_matrix
 from tillscope.operators.moments import outer_product_sum
-from tillscope.session import checkpoint, checkpoint_with, concurrently, local_table
+from tillscope.session import checkpoint, checkpoint_with, concurrently, local_table, shuffle_partitions
 
 _log = logging.getLogger(__name__)
 
@@ -39,10 +39,10 @@ class BasketComponents:
 
 @dataclass(frozen=True)
 class _Matrix:
-    """The true ``cells`` as ``invoice_no`` and product ``code``, with the ``hot`` invoices among them."""
+    """The true ``cells`` as ``invoice_no`` and product ``code``. Those of the few hot invoices, if any, are apart."""
 
     cells: DataFrame
-    hot: DataFrame | None
+    hot_cells: DataFrame | None
     baskets: int
 
 
@@ -101,7 +101,10 @@ def _basket_matrix(lines: DataFrame) -> tuple[_Matrix, Lookup]:
         lambda: checkpoint(products.attach(items, ["description"]).select("invoice_no", "code")),
         lambda: hot_keys(sizes, ["invoice_no"]),
     )
-    return _Matrix(cells, hot, seen["baskets"]), products
+    if hot is None:
+        return _Matrix(cells, None, seen["baskets"]), products
+    apart = (cells.join(F.broadcast(hot), "invoice_no", how) for how in ("left_anti", "left_semi"))
+    return _Matrix(*apart, seen["baskets"]), products
 
 
 def _starting_block(products: Lookup, popular: int, seed: int) -> _Block:
@@ -137,17 +140,20 @@ def _refined(block: _Block, matrix: _Matrix) -> _Block:
 
 def _multiplied(products: Lookup, matrix: _Matrix, width: int) -> DataFrame:
     """Per product, as ``columns``: its baskets, its entries in the axes V, and those in X'XV for the matrix X."""
-    work = products.table.selectExpr("code", "baskets AS work")
-    scores = (
-        products.select("code", "axes")
-        .attach(matrix.cells, ["code"], work=work)
-        .groupBy("invoice_no")
-        .agg(*(F.expr(f"sum(axes[{axis}]) AS score_{axis}") for axis in range(width)))
-    )
+
+    def scores(cells: DataFrame) -> DataFrame:
+        work = products.table.selectExpr("code", "baskets AS work")
+        sums = (F.expr(f"sum(axes[{axis}]) AS score_{axis}") for axis in range(width))
+        return products.select("code", "axes").attach(cells, ["code"], work=work).groupBy("invoice_no").agg(*sums)
+
+    # With the narrow cells partitioned by invoice first, the wide scores need no shuffle.
+    by_invoice = matrix.cells.repartition(shuffle_partitions(matrix.cells.sparkSession), "invoice_no")
+    scored = by_invoice.join(scores(by_invoice), "invoice_no")
+    if matrix.hot_cells is not None:
+        scored = scored.unionByName(matrix.hot_cells.join(F.broadcast(scores(matrix.hot_cells)), "invoice_no"))
     images = F.expr(f"array({', '.join(f'sum(score_{axis})' for axis in range(width))}) AS images")
     return (
-        salted_join(matrix.cells, scores, ["invoice_no"], matrix.hot)
-        .groupBy("code")
+        scored.groupBy("code")
         .agg(images)
         .join(products.table, "code")
         .selectExpr("description", "code", "baskets", "concat(array(double(baskets)), axes, images) AS columns")

@@ -10,6 +10,7 @@ from tillscope.functions.names import quoted
 from tillscope.functions.numeric import double_sql
 
 Centres = Sequence[Sequence[float]]
+NO_CLUSTER = -1
 
 
 def centres_sql(centres: Centres) -> str:
@@ -20,20 +21,25 @@ def centres_sql(centres: Centres) -> str:
 
 def squared_distance_sql(features: Sequence[str], centre: str) -> str:
     """SQL for the squared distance from a row's ``features`` to the SQL array ``centre``."""
-    return " + ".join(f"pow({quoted(name)} - {centre}[{axis}], 2)" for axis, name in enumerate(features))
+    gaps = [f"({quoted(name)} - {centre}[{axis}])" for axis, name in enumerate(features)]
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
 def nearest_in(points: DataFrame, features: Sequence[str], column: str, most: int, name: str = "cluster") -> DataFrame:
     """Add the nearest centre (the lowest of equals) as ``name``, and the ``squared_distance`` to it.
 
-    Each row has up to ``most`` centres of its own in ``column``. ``distances`` has the squared distance to each.
+    Each row has up to ``most`` centres of its own in ``column``, and ``distances`` has the squared distance to
+    each. A row without centres or with a null feature gets ``NO_CLUSTER``. Since the result is never null, a
+    later join on it gives Spark no null filter to push down, which would compute every distance again.
     """
-    distances = ", ".join(squared_distance_sql(features, f"get({column}, {index})") for index in range(max(most, 1)))
-    return points.withColumn("distances", F.expr(f"array({distances})")).withColumns(
-        {
-            name: F.expr("int(array_position(distances, array_min(distances))) - 1"),
-            "squared_distance": F.array_min("distances"),
-        }
+    each = {f"_to_{index}": squared_distance_sql(features, f"get({column}, {index})") for index in range(max(most, 1))}
+    cases = " ".join(f"WHEN {distance} THEN {index}" for index, distance in enumerate(each))
+    nearest = F.expr(f"CASE squared_distance {cases} ELSE {NO_CLUSTER} END")
+    return (
+        points.selectExpr("*", *(f"{sql} AS {distance}" for distance, sql in each.items()))
+        .withColumn("squared_distance", F.expr(f"least(NULL, {', '.join(each)})"))
+        .withColumns({name: nearest, "distances": F.expr(f"array({', '.join(each)})")})
+        .drop(*each)
     )
 
 

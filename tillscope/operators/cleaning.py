@@ -133,8 +133,10 @@ def parse_sales_text(raw: DataFrame) -> DataFrame:
 
 def unreadable_values(parsed: DataFrame, key: str) -> DataFrame:
     """Each distinct unreadable text of each field, with how often and where it first occurs."""
+    # From a plain explode Spark would infer a filter, and parse every value a second time to test it.
     return (
-        parsed.select(key, F.explode("unreadable").alias("field", "bad_text"))
+        parsed.select(key, F.explode_outer("unreadable").alias("field", "bad_text"))
+        .where("field IS NOT NULL")
         .groupBy("field", "bad_text")
         .agg(F.count("*").alias("occurrences"), F.min(key).alias(f"first_{key}"))
     )

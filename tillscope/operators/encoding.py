@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.errors import UnfitInputError
 from tillscope.functions.names import column, distinct_names
-from tillscope.operators.ranking import with_position
 from tillscope.operators.joins import lookup_join
+from tillscope.operators.ranking import with_position
 
 UNSEEN_CODE = -1
 MAX_DUMMY_COLUMNS = 10_000
@@ -36,7 +37,7 @@ def dummy_columns(table: DataFrame, category: str, drop_first: bool = True) -> d
     values = table.select(F.col(category).cast("string")).dropna().distinct().orderBy(category)
     ordered = [value for (value,) in values.take(MAX_DUMMY_COLUMNS + 1)]
     if len(ordered) > MAX_DUMMY_COLUMNS:
-        raise ValueError(f"{category} has over {MAX_DUMMY_COLUMNS} categories; give it codes instead of columns")
+        raise UnfitInputError(f"{category} has over {MAX_DUMMY_COLUMNS} categories; give it codes instead of columns")
     kept = ordered[1:] if drop_first else ordered
     return dict(zip(distinct_names((f"{category}_{value}" for value in kept), table.columns), kept, strict=True))
 

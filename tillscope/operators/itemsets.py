@@ -10,11 +10,11 @@ neither weights nor groups. Here every step is a map-side aggregation that can s
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.numeric import count_reaching, uniform_hash
@@ -22,8 +22,12 @@ from tillscope.operators.baskets import basket_totals
 from tillscope.operators.joins import Lookup, lookup_join
 from tillscope.session import checkpoint, checkpoint_with
 
-# A basket with more codes than this is worth a closer look before it is paired. No result depends on it.
+# These limits choose between exact methods, so no result depends on them. A basket with more codes than the first
+# is worth a closer look before it is paired. Once no basket can add more codes to an itemset than the second, and
+# the average one no more subsets of them than the third, all the remaining sizes are counted in one step.
 _LONG_BASKET = 2000
+_SHORT_REST = 16
+_FEW_SUBSETS = 16
 
 
 @dataclass(frozen=True)
@@ -88,22 +92,9 @@ def _merged_baskets(lines: DataFrame, catalogue: Lookup, by: Sequence[str], peri
 
 def mine(coded: CodedBaskets, max_size: int | None = None) -> DataFrame:
     """Each frequent ``itemset``, sorted, with its ``baskets``, its group's ``total_baskets`` and its ``codes``."""
-    no_codes = "CAST(array() AS array<bigint>) AS codes"
-    singles = _extend(coded.baskets.selectExpr(no_codes, "codes AS rest", "needed", "weight"))
-    grown, size = _extend(singles), 2
-    levels = [_frequent(singles if max_size == 1 else singles.union(grown))]
-    # An itemset one larger needs `size + 1` frequent subsets of the present size.
-    while size < (max_size or math.inf) and levels[-1].rows > size:
-        extensible = levels[-1].attach(grown, ["codes"], "left_semi").where("extensible")
-        frontier, seen = checkpoint_with(
-            extensible.groupBy("codes", "rest", "needed").agg(F.sum("weight").alias("weight")), rows=F.count("*")
-        )
-        if not seen["rows"]:
-            break
-        grown, size = _extend(frontier), size + 1
-        levels.append(_frequent(grown))
-
-    found = reduce(DataFrame.union, (level.table for level in levels))
+    found = reduce(DataFrame.union, _frequent_codes(coded.baskets, max_size or math.inf))
+    if max_size:
+        found = found.where(F.size("codes") <= max_size)
     return (
         coded.catalogue.attach(found.withColumn("code", F.explode("codes")), ["code"])
         .groupBy(*coded.by, "codes", "baskets", "total_baskets")
@@ -111,20 +102,58 @@ def mine(coded: CodedBaskets, max_size: int | None = None) -> DataFrame:
     )
 
 
-def _extend(prefixes: DataFrame) -> DataFrame:
+def _frequent_codes(baskets: DataFrame, max_size: float) -> Iterator[DataFrame]:
+    """The frequent ``codes`` and their ``baskets``, a size or more at a time.
+
+    A working row says that ``weight`` baskets hold ``codes``, and after those the ``rest``.
+    """
+    singles = _extend(baskets.selectExpr("slice(codes, 1, 0) AS codes", "codes AS rest", "needed", "weight"))
+    yield _frequent(singles)
+    grown, size = _extend(singles), 2
+    while size < max_size:
+        level = Lookup.of(_with_siblings(_frequent(grown)))
+        yield level.table.drop("siblings")
+        frontier, seen = checkpoint_with(
+            _frontier(grown, level), longest=F.max(F.size("rest")), subsets=F.avg(F.pow(2, F.size("rest")))
+        )
+        if (seen["longest"] or 0) <= _SHORT_REST and (seen["subsets"] or 0) <= _FEW_SUBSETS:
+            yield _frequent(_extend_fully(frontier))
+            return
+        grown, size = _extend(frontier), size + 1
+    yield _frequent(grown)
+
+
+def _extend(rows: DataFrame) -> DataFrame:
     """Move each code of ``rest`` in turn onto ``codes``; the codes after it are the new rest."""
-    return prefixes.select("codes", "rest", "needed", "weight", F.posexplode("rest").alias("at", "code")).selectExpr(
-        "array_append(codes, code) AS codes",
-        "slice(rest, at + 2, size(rest)) AS rest",
-        "at + 1 < size(rest) AS extensible",
-        "needed",
-        "weight",
+    return rows.selectExpr("*", "posexplode(rest) AS (at, code)").selectExpr(
+        "array_append(codes, code) AS codes", "slice(rest, at + 2, size(rest)) AS rest", "needed", "weight"
+    )
+
+
+def _extend_fully(rows: DataFrame) -> DataFrame:
+    """Move each non-empty subset of ``rest`` onto ``codes``."""
+    return rows.selectExpr("*", "explode(sequence(1, shiftleft(1, size(rest)) - 1)) AS subset").selectExpr(
+        "concat(codes, filter(rest, (code, at) -> bit_get(subset, at) = 1)) AS codes", "needed", "weight"
     )
 
 
-def _frequent(candidates: DataFrame) -> Lookup:
-    counts = candidates.groupBy("codes", "needed").agg(F.sum("weight").alias("baskets"))
-    return Lookup.of(counts.where("baskets >= needed").drop("needed"))
+def _frequent(rows: DataFrame) -> DataFrame:
+    counts = rows.groupBy("codes", "needed").agg(F.sum("weight").alias("baskets"))
+    return counts.where("baskets >= needed").drop("needed")
+
+
+def _with_siblings(itemsets: DataFrame) -> DataFrame:
+    """Add ``siblings``, the higher last codes of otherwise equal itemsets. Only those can extend an itemset."""
+    family = Window.partitionBy(F.expr("slice(codes, 1, size(codes) - 1)")).orderBy("codes")
+    later = family.rowsBetween(1, Window.unboundedFollowing)
+    return itemsets.withColumn("siblings", F.collect_list(F.element_at("codes", -1)).over(later))
+
+
+def _frontier(grown: DataFrame, level: Lookup) -> DataFrame:
+    """The rows whose ``codes`` proved frequent and can still be extended, with equal rows merged."""
+    extensible = level.where("size(siblings) > 0").attach(grown, ["codes"])
+    rest = F.array_intersect("rest", "siblings").alias("rest")
+    return extensible.groupBy("codes", rest, "needed").agg(F.sum("weight").alias("weight")).where("size(rest) > 0")
 
 
 def frequent_itemsets(

@@ -87,7 +87,7 @@ def same_keys(keys: Sequence[str], prefix: str) -> Column:
 
 
 def hot_keys(work: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that cost more than one task's share, with the number of tasks that each needs, if there are any.
+    """The keys that cost more than one task's share, with the number of ``lanes`` that each needs, if there are any.
 
     ``work`` has one row per key and its cost in a column ``work``. Fewer keys than tasks can be hot.
     """
@@ -96,8 +96,7 @@ def hot_keys(work: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     if not total or highest * tasks <= total:
         return None
     lanes = F.ceil(F.col("work") * (tasks / total)).cast("int")
-    renamed = [F.col(key).alias(f"_hot_{key}") for key in keys]
-    return checkpoint(work.where(lanes > 1).select(*renamed, lanes.alias("_lanes")))
+    return checkpoint(work.where(lanes > 1).select(*keys, lanes.alias("lanes")))
 
 
 def salted_join(
@@ -113,11 +112,12 @@ def salted_join(
         return left.repartition(tasks, *keys).join(right, list(keys), how)
 
     def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), same_keys(keys, "_hot_"), "left")
-        return marked.withColumn("_lane", lane).drop(*hot.columns)
+        marks = hot.toDF(*(f"_hot_{name}" for name in hot.columns))
+        marked = side.join(F.broadcast(marks), same_keys(keys, "_hot_"), "left")
+        return marked.withColumn("_lane", lane).drop(*marks.columns)
 
     # The partition number parts exact copies, and a retried task still picks the same lanes.
-    lanes = F.coalesce("_lanes", F.lit(1))
+    lanes = F.coalesce("_hot_lanes", F.lit(1))
     spread = with_lane(left, F.pmod(F.hash(F.spark_partition_id(), *map(column, left.columns)), lanes))
     copied = with_lane(right, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return spread.repartition(tasks, *keys, "_lane").join(copied, [*keys, "_lane"], how).drop("_lane")

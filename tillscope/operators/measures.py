@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.csv_text import position_of
@@ -33,32 +33,31 @@ def resolve_measures(columns: Sequence[str]) -> dict[str, int]:
     return {measure: position for measure, position in positions.items() if position is not None}
 
 
-def _measure_lines(files: DataFrame) -> DataFrame:
-    """``sheet_lines`` with ``<measure>_at``, each measure's place in the header."""
+def _measure_cells(files: DataFrame) -> DataFrame:
+    """Each line's text for every measure, and as ``<measure>_column`` the header name that it stands under."""
     names = F.transform("header", F.lower)
-    return sheet_lines(files, **{f"{name}_at": position_of(names, *MEASURE_ALIASES[name]) for name in MEASURE_ALIASES})
-
-
-def _cell(measure: str) -> Column:
-    return F.expr(f"get(fields, {measure}_at)")
+    places = {f"{measure}_at": position_of(names, *aliases) for measure, aliases in MEASURE_ALIASES.items()}
+    return sheet_lines(files, **places).selectExpr(
+        "file_id",
+        "line_no",
+        *(f"get(fields, {measure}_at) AS {measure}" for measure in MEASURE_ALIASES),
+        *(f"get(header, {measure}_at) AS {measure}_column" for measure in MEASURE_ALIASES),
+    )
 
 
 def extract_measures(files: DataFrame) -> DataFrame:
     """The measures on each line of the sheets that holds any. Ages are whole years."""
-    values = [(parse_id if name == "age" else parse_number)(_cell(name)).alias(name) for name in MEASURE_ALIASES]
+    values = {name: parse_number(F.col(name)) for name in MEASURE_ALIASES} | {"age": parse_id(F.col("age"))}
+    parsed = _measure_cells(files).withColumns(values)
     # Through a generator, so that the filter reads the parsed values and does not parse them again.
-    readings = _measure_lines(files).select("file_id", "line_no", F.inline(F.array(F.struct(*values))))
-    return readings.dropna("all", subset=list(MEASURE_ALIASES))
+    readings = parsed.select("file_id", "line_no", F.inline(F.array(F.struct(*values))))
+    return readings.dropna("all", subset=list(values))
 
 
 def describe_sheets(files: DataFrame) -> DataFrame:
     """``describe`` for every measure of every sheet, with the ``source_column`` that served it."""
-    readings = []
-    for measure in MEASURE_ALIASES:
-        value = parse_number(_cell(measure))
-        if measure == "age":
-            value = F.coalesce(parse_id(_cell(measure)).cast("double"), value)
-        source = F.expr(f"get(header, {measure}_at) AS source_column")
-        readings.append(F.struct(F.lit(measure).alias("measure"), source, value.alias("value")))
-    values = _measure_lines(files).select("file_id", F.inline(F.array(*readings)))
-    return describe(values, "value", ["file_id", "measure", "source_column"])
+    values = {name: parse_number(F.col(name)) for name in MEASURE_ALIASES}
+    values["age"] = F.coalesce(parse_id(F.col("age")).cast("double"), values["age"])
+    readings = (f"struct('{name}' AS measure, {name}_column AS source_column, {name} AS value)" for name in values)
+    long_form = _measure_cells(files).withColumns(values).select("file_id", F.inline(F.array(*map(F.expr, readings))))
+    return describe(long_form, "value", ["file_id", "measure", "source_column"])

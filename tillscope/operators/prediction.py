@@ -4,21 +4,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tillscope.operators.centres import squared_distance_sql
-from tillscope.operators.joins import with_summary
+from tillscope.errors import UnfitInputError
+from tillscope.operators.centres import nearest_of
+
+# Every task is given all the class means. A label with more values than this is a measurement, not a class.
+MAX_CLASSES = 10_000
 
 
 def predict_by_nearest_class(train: DataFrame, test: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Add to ``test`` the ``predicted`` class: that with the nearest training mean, the lowest of equals.
-
-    Every task is given all the class means, so ``label`` must be a class and not a measurement.
-    """
-    centres = train.groupBy(F.col(label).alias("class")).agg(F.array(*map(F.avg, features)).alias("mean"))
-    distance = squared_distance_sql(features, "c.mean")
-    nearest = f"array_min(transform(centres, c -> struct({distance} AS distance, c.class AS class))).class"
-    all_centres = centres.agg(F.collect_list(F.struct("*")).alias("centres"))
-    return with_summary(test, all_centres).select(*test.columns, F.expr(nearest).alias("predicted"))
+    """Add to ``test`` the ``predicted`` class: that with the nearest training mean, the lowest of equals."""
+    classes = train.groupBy(label).agg(F.array(*map(F.avg, features))).orderBy(label).take(MAX_CLASSES + 1)
+    if len(classes) > MAX_CLASSES:
+        raise UnfitInputError(f"{label} has over {MAX_CLASSES} classes")
+    labels = F.lit([value for value, _ in classes]).cast(ArrayType(train.schema[label].dataType))
+    nearest = nearest_of(test, features, [mean for _, mean in classes], "_class")
+    return nearest.select(*test.columns, F.get(labels, F.col("_class")).alias("predicted"))
 
 
 def confusion(predictions: DataFrame, label: str) -> DataFrame:

@@ -21,8 +21,10 @@ def running_totals(table: DataFrame, order: Sequence[str], weights: Sequence[str
         table.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()),
         last_slice=F.max("_slice"),
     )
-    summed = sliced.withColumns(_before_and_total(weights, Window.partitionBy("_slice", *by).orderBy(*order)))
-    if not seen["last_slice"]:
+    slices = (seen["last_slice"] or 0) + 1
+    in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
+    summed = sliced.repartitionById(slices, "_slice").withColumns(_before_and_total(weights, in_slice))
+    if slices == 1:
         return summed.drop("_slice")
 
     carried = _carried_totals(sliced, weights, by)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.numeric import finite_or_null
+from tillscope.functions.numeric import finite_or_null, mean_of
 from tillscope.operators.joins import lookup_join
 from tillscope.session import checkpoint_with
 

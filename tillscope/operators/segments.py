@@ -20,7 +20,6 @@ from tillscope.session import checkpoint, local_table
 Z_SCORES = tuple(f"{name}_z" for name in MEASURES)
 COORDINATES = tuple(f"{name}_scaled" for name in MEASURES)
 CENTRE_SCHEMA = ", ".join(f"centre_{name} double" for name in MEASURES)
-NO_SEGMENT = -1
 
 # An account must pass the fence by more than this, since sums of prices carry rounding error.
 _OUTLIER_TOLERANCE = 1e-6
@@ -122,10 +121,10 @@ def profiles(assigned: DataFrame, cluster: str) -> DataFrame:
 def migration(lines: DataFrame, cutoff: str, model: SegmentModel = STANDARD_MODEL) -> DataFrame:
     """The ``customers`` who went from each segment before ``cutoff`` to each segment now.
 
-    Newcomers come from ``NO_SEGMENT``. ``share`` is of all who came from the same segment.
+    Newcomers come from ``NO_CLUSTER``. ``share`` is of all who came from the same segment.
     """
     earlier = model.assign(rfm_then_and_now(lines, cutoff), "earlier_")
-    now = model.assign(earlier.select(*MEASURES, F.coalesce("segment", F.lit(NO_SEGMENT)).alias("from_segment")))
+    now = model.assign(earlier.selectExpr(*MEASURES, "segment AS from_segment"))
     moves = now.groupBy("from_segment", F.col("segment").alias("to_segment")).agg(F.count("*").alias("customers"))
     return moves.withColumn("share", F.col("customers") / F.sum("customers").over(Window.partitionBy("from_segment")))
 

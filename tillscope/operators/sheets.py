@@ -58,9 +58,11 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
     A column is ``long`` only if it has no gap: one missing value makes whole numbers ``double``.
     """
+    # From a plain posexplode Spark would infer a filter on the header, and split each file again to test it.
     cells = (
         sheet_lines(files)
-        .selectExpr("file_id", "fields", "posexplode(header) AS (index, column_name)")
+        .selectExpr("file_id", "fields", "posexplode_outer(header) AS (index, column_name)")
+        .where("index IS NOT NULL")
         .selectExpr("file_id", "index + 1 AS position", "column_name", "get(fields, index) AS cell")
     )
     cell = F.col("cell")

@@ -25,7 +25,7 @@ from tillscope.operators.kernels import distance_sums
 from tillscope.session import checkpoint_with, shuffle_partitions
 
 # A cell is at most this many times narrower than its distance from the cluster's mean. Tried in turn.
-_RESOLUTIONS = (2, 4, 8, 32, 256)
+_RESOLUTIONS = (3, 6, 12, 48, 384)
 _SMALLEST_BLOCK = 512
 _LARGEST_BLOCK = 16384
 

@@ -23,7 +23,8 @@ from tillscope.sources.tables import EMBEDDING_WIDTH, HEALTH_FEATURES, HEALTH_LA
 
 def feature_reduction_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole reduction job; returns each response's two kept answers and two components."""
-    return run_reduction(spark, table_path(data_dir, "health_survey"), output_folder(spark, output, "reduction")).reduced
+    folder = output_folder(spark, output, "reduction")
+    return run_reduction(spark, table_path(data_dir, "health_survey"), folder).reduced
 
 
 def survey_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

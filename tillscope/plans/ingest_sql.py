@@ -108,7 +108,8 @@ cells AS (
 )
 SELECT file_id, position, column_name,
        CASE WHEN count(cell) = 0 THEN 'string'
-            WHEN bool_and(regexp_full_match(cell, ' *[+-]?[0-9]+ *') AND try_cast(cell AS BIGINT) IS NOT NULL) THEN 'long'
+            WHEN bool_and(regexp_full_match(cell, ' *[+-]?[0-9]+ *') AND try_cast(cell AS BIGINT) IS NOT NULL)
+                THEN 'long'
             WHEN bool_and({missing("cell")} OR {number("cell")} IS NOT NULL) THEN 'double'
             ELSE 'string' END AS inferred_type,
        count(cell) FILTER ({missing("cell")}) AS missing_values

@@ -31,7 +31,8 @@ from tillscope.sources.tables import HEALTH_FEATURES, read_table, table_path
 
 def people_preprocessing_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole preprocessing job; returns the filled, encoded, banded and scaled forms."""
-    return run_preprocessing(spark, table_path(data_dir, "people"), output_folder(spark, output, "preprocessing")).people
+    folder = output_folder(spark, output, "preprocessing")
+    return run_preprocessing(spark, table_path(data_dir, "people"), folder).people
 
 
 def impute_survey_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,8 @@ def price_scaling_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     sold = f"description IS NOT NULL AND {PAID_RULES['bad_quantity']} AND {PAID_RULES['bad_price']}"
     lines = read_table(spark, data_dir, "invoice_lines").where(sold)
     prices = lines.groupBy("description", "unit_price").agg(F.count("*").alias("lines"))
-    scaled = scale_by_group(prices, group_scales(lines, ["unit_price"], ["description"]), ["unit_price"], ["description"])
+    scales = group_scales(lines, ["unit_price"], ["description"])
+    scaled = scale_by_group(prices, scales, ["unit_price"], ["description"])
     return scaled.withColumnsRenamed({"unit_price_norm": "price_norm", "unit_price_z": "price_z"})
 
 

@@ -11,7 +11,7 @@ from tillscope.operators import segments, silhouette
 from tillscope.operators.kmeans import KMeans
 from tillscope.operators.ranking import sample_per_group
 from tillscope.operators.rfm import rfm
-from tillscope.operators.segments import COORDINATES, NO_SEGMENT, STANDARD_MODEL, Z_SCORES
+from tillscope.operators.segments import COORDINATES, STANDARD_MODEL, Z_SCORES
 from tillscope.plans.views import segmented_customers, usable_embeddings, valid_sales
 from tillscope.session import output_folder
 from tillscope.sources.models import save_model
@@ -20,6 +20,7 @@ from tillscope.sources.tables import read_table, table_path
 
 # Starting centres for reproducible k-means, as z-scores of (recency, frequency, monetary).
 FIXED_START = ((-1, 0, 0), (0, 0, 0), (1, 0, 0), (0, 1, 1))
+ALL_SEGMENTS = -1
 
 
 def customer_segmentation_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -104,9 +105,9 @@ def segment_quarterly_refit(spark: SparkSession, data_dir: str, output: str | No
 
 
 def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean Euclidean silhouette of each segment, and of all customers as ``NO_SEGMENT``."""
+    """The mean Euclidean silhouette of each segment, and of all customers as ``ALL_SEGMENTS``."""
     each = silhouette.estimate_silhouette(segmented_customers(spark, data_dir), COORDINATES, "segment")
-    everyone = silhouette.overall_silhouette(each).withColumn("segment", F.lit(NO_SEGMENT))
+    everyone = silhouette.overall_silhouette(each).withColumn("segment", F.lit(ALL_SEGMENTS))
     return each.unionByName(everyone).withColumnRenamed("members", "customers")
 
 

@@ -92,9 +92,11 @@ def ad_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate box plots of line totals for each month, and for the ``period`` called ``all``."""
-    month = F.substring(period_start(F.col("invoice_date"), "month").cast("string"), 1, 7)
-    lines = valid_sales(spark, data_dir).withColumn("period", F.explode(F.array(month, F.lit("all"))))
-    return approximate_boxes(lines, "total_price", ["period"])
+    # Periods are numbers such as 202501, and 0 for all, until they have been summarized.
+    periods = F.expr("explode(array(100 * year(invoice_date) + month(invoice_date), 0))")
+    boxes = approximate_boxes(valid_sales(spark, data_dir).withColumn("period", periods), "total_price", ["period"])
+    label = F.expr("IF(period = 0, 'all', format_string('%04d-%02d', period DIV 100, period % 100))")
+    return boxes.withColumn("period", label)
 
 
 def approx_top_products(spark: SparkSession, data_dir: str, share: float = 0.01, error: float = 0.002) -> DataFrame:

@@ -107,7 +107,8 @@ GROUP BY ALL
 INVOICE_VALUE_BOXES = f"""
 WITH {VALID_SALES},
 invoices AS (
-    SELECT country, invoice_no, round(sum(total_price), 2) AS value, date_trunc('month', min(invoice_date))::DATE AS month
+    SELECT country, invoice_no, round(sum(total_price), 2) AS value,
+           date_trunc('month', min(invoice_date))::DATE AS month
     FROM sales
     GROUP BY 1, 2
 )

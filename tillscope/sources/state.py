@@ -102,7 +102,9 @@ class BatchStore:
     def stage_batches(self, table: Table, rows: DataFrame, batches: Sequence[int]) -> dict[int, Staged]:
         """``stage`` the additions of several coming commits in one job, told apart by the column ``batch``."""
         folder = f"{_name(table)}/{uuid.uuid4().hex}"
-        rows.write.partitionBy("batch").parquet(f"{self._folder}/{folder}")
+        # Without rebalancing, every task would write a small file for every batch.
+        gathered = rows.hint("rebalance", "batch") if len(batches) > 1 else rows
+        gathered.write.partitionBy("batch").parquet(f"{self._folder}/{folder}")
         written = [f"{folder}/{name}" for name in matching_names(self.spark, f"{self._folder}/{folder}/batch=*")]
         schema = rows.drop("batch").schema.toNullable().toDDL()
         staged = {n: Staged(table, schema, [part for part in written if part.endswith(f"={n}")]) for n in batches}
