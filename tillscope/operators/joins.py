@@ -111,13 +111,16 @@ def salted_join(
     if hot is None:
         return left.repartition(tasks, *keys).join(right, list(keys), how)
 
-    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+    # A key's lanes are consecutive tasks, because hashing would put some of them on the same one.
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
         marks = hot.toDF(*(f"_hot_{name}" for name in hot.columns))
-        marked = side.join(F.broadcast(marks), same_keys(keys, "_hot_"), "left")
-        return marked.withColumn("_lane", lane).drop(*marks.columns)
+        marked = side.join(F.broadcast(marks), same_keys(keys, "_hot_"), "left").withColumn("_lane", lane)
+        home = F.pmod(F.hash(*(F.col(key).cast(left.schema[key].dataType) for key in keys)), F.lit(tasks))
+        placed = marked.withColumn("_task", (home + F.col("_lane")) % tasks).drop("_lane", *marks.columns)
+        return placed.repartitionById(tasks, "_task")
 
     # The partition number parts exact copies, and a retried task still picks the same lanes.
     lanes = F.coalesce("_hot_lanes", F.lit(1))
-    spread = with_lane(left, F.pmod(F.hash(F.spark_partition_id(), *map(column, left.columns)), lanes))
-    copied = with_lane(right, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return spread.repartition(tasks, *keys, "_lane").join(copied, [*keys, "_lane"], how).drop("_lane")
+    spread = in_lanes(left, F.pmod(F.hash(F.spark_partition_id(), *map(column, left.columns)), lanes))
+    copied = in_lanes(right, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return spread.join(copied, [*keys, "_task"], how).drop("_task")
