@@ -19,17 +19,19 @@ def printed(spark, capsys):
 
 @pytest.fixture
 def sales(tmp_path):
-    lines = ["1,tv,1,2025-01-01,900,1", "1,cable,1,2025-01-01,9,1"]
-    lines += ["2,radio,1,2025-03-01,20,2", "3,radio,2,2025-06-01,20,3"]
-    return write_text(tmp_path, "sales.csv", "InvoiceNo,Description,Quantity,InvoiceDate,UnitPrice,CustomerID", *lines)
+    lines = ["1,tv,1,31/1/25,900,1", "1,cable,1,31/1/25,9,1", "2,radio,1,1/3/25,20,2", "3,radio,2,1/6/25,20,3"]
+    path = write_text(tmp_path, "sales.csv", "InvoiceNo,Description,Quantity,InvoiceDate,UnitPrice,CustomerID", *lines)
+    return "--input", path, "--date-format", "d/M/yy"
 
 
 def test_segment(printed, sales, output):
-    assert "silhouette" in printed("segment", "--input", sales, "--output", output, "--k", "2")
+    assert "silhouette" in printed("segment", *sales, "--output", output, "--k", "2", "--csv", f"{output}/csv")
+    exported = "".join(part.read_text() for part in Path(output, "csv", "customers").glob("*.csv"))
+    assert "\n1,122,1,909.0," in exported
 
 
 def test_baskets(printed, sales, output):
-    shown = printed("baskets", "--input", sales, "--output", output, "--top-n", "1")
+    shown = printed("baskets", *sales, "--output", output, "--top-n", "1")
     assert "cable → tv" in shown
     assert "tv → cable" not in shown
 

@@ -52,6 +52,12 @@ def test_dates_must_be_real_and_year_first(spark):
     assert_maps(spark, parse_date, "string", readable | dict.fromkeys(unreadable))
 
 
+def test_dates_in_another_pattern_ignore_daylight_saving(spark):
+    skipped, repeated = at("2024-09-08 00:30"), at("2024-04-06 23:30")
+    wanted = {"8/9/2024 0:30": skipped, "6/4/2024 23:30": repeated, "30/2/2024 0:00": None, "8/9/2024 0:30 pm": None}
+    assert_maps(spark, lambda text: parse_date(text, "d/M/yyyy H:mm"), "string", wanted | {"8/9/24 0:30": None})
+
+
 def test_lines_end_at_line_feeds_and_only_one_byte_order_mark_goes(spark):
     mark = "\N{BYTE ORDER MARK}"
     marked = {f"{mark}a\r\n\r\n\nb": ["a", "b"], f"{mark}{mark}a": [f"{mark}a"]}

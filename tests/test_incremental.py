@@ -7,7 +7,8 @@ from tests.support import assert_same_rows, at, basket_rows, frame, line, stoppi
 from tillscope.incremental import exports
 from tillscope.incremental.customers import merge_customers, stored_rfm
 from tillscope.incremental.loads import merge_monthly_loads
-from tillscope.incremental.pairs import RULES, merge_all_pairs, merge_frequent_pairs, stored_pair_counts
+from tillscope.incremental.pairs import PAIRS, merge_all_pairs, stored_pair_counts
+from tillscope.incremental.rules import RULES, merge_rules
 from tillscope.jobs import nightly
 from tillscope.operators.cleaning import segmentation_lines
 from tillscope.operators.rules import Thresholds
@@ -23,11 +24,11 @@ LOADS = [
     line(3, "b", 3, "2025-04-02"),
 ]
 CUSTOMERS = [(1, at("2025-01-20"), 73, 1, 4.0), (2, at("2025-01-21"), 72, 1, 1.0), (3, at("2025-04-02"), 1, 1, 1.0)]
-PAIRS = [(*pair, count, count / 3) for pair, count in {"aa": 2, "bb": 2, "cc": 1, "ab": 1, "ac": 1, "bc": 1}.items()]
+PAIR_COUNTS = [(*pair, n, n / 3) for pair, n in {"aa": 2, "bb": 2, "cc": 1, "ab": 1, "ac": 1, "bc": 1}.items()]
 
 each_merge = pytest.mark.parametrize(
     ("merge", "read", "wanted"),
-    [(merge_customers, stored_rfm, CUSTOMERS), (merge_all_pairs, stored_pair_counts, PAIRS)],
+    [(merge_customers, stored_rfm, CUSTOMERS), (merge_all_pairs, stored_pair_counts, PAIR_COUNTS)],
     ids=["customers", "pairs"],
 )
 
@@ -64,13 +65,18 @@ def test_a_half_loaded_month_is_completed_and_nothing_is_applied_twice(spark, ou
     assert_same_rows(read(store), wanted)
 
 
-def test_a_pair_that_was_rare_at_first_is_counted_in_full(spark, output):
+def test_a_pair_that_turns_rare_and_then_frequent_again_is_counted_in_full(spark, output):
     store = BatchStore(spark, output)
-    first = basket_rows(["ab", "a", *"zzzzzzzz"])
-    second = [line(0, "a"), line(1, "b"), line(10, "a"), line(10, "b"), line(11, "a"), line(11, "b")]
-    for batch, lines, rules in ((0, first, []), (1, second, [(*pair, 4, 1 / 3, 1.0, 3.0) for pair in ("ab", "ba")])):
-        merge_frequent_pairs(store, sales(spark, lines), batch, Thresholds(min_support=0.3))
-        assert_same_rows(store.read(RULES), rules)
+
+    def rules_after(*baskets):
+        merge_rules(store, sales(spark, basket_rows(baskets)), store.last_batch + 1, Thresholds(min_support=0.3))
+        return {rule.antecedent + rule.consequent: rule.baskets for rule in store.read(RULES).collect()}
+
+    # Each batch numbers its baskets from 0, so it repeats or completes the earlier ones.
+    assert rules_after("ab", "z") == {"ab": 1, "ba": 1}
+    assert rules_after("", "z", "ab", "a", *"z" * 18) == {}
+    assert_same_rows(store.read(PAIRS), [("z", "z", 19)])
+    assert rules_after("a", "", "", "b", *[""] * 18, *["ab"] * 6) == {"ab": 9, "ba": 9}
 
 
 def test_loading_a_file_id_again_adds_nothing(spark, output):
@@ -99,9 +105,10 @@ def test_a_night_is_published_whole_or_not_at_all(spark, output):
     refresh(lines, files)
     lines += [line(3, "a", 3, "2025-01-02"), line(3, "b", 3, "2025-01-02")]
     files += [files[0] | {"file_id": 2}]
-    with stopping(nightly, "merge_frequent_pairs"):
+    with stopping(nightly, "merge_rules"):
         refresh(lines, files)
     assert published() == (0, {1: 6, 2: 1}, 2, {"ab": 1, "ba": 1})
 
-    refresh(lines, files)
-    assert published() == (1, {1: 6, 2: 1, 3: 2}, 3, {"ab": 2, "ba": 2})
+    for night in (1, 2):
+        refresh(lines, files)
+        assert published() == (night, {1: 6, 2: 1, 3: 2}, 3, {"ab": 2, "ba": 2})

@@ -12,7 +12,7 @@ from tillscope.errors import UnfitInputError
 from tillscope.jobs.descriptive import MODES, run_descriptive_report
 from tillscope.jobs.market_basket import run_market_basket
 from tillscope.jobs.preprocessing import run_preprocessing
-from tillscope.jobs.reduction import KEY, run_reduction
+from tillscope.jobs.reduction import run_reduction
 from tillscope.jobs.segmentation import run_segmentation
 from tillscope.operators.measures import MEASURE_ALIASES
 from tillscope.operators.ranking import preview
@@ -25,56 +25,55 @@ from tillscope.sources.synthetic import synthetic_table
 from tillscope.sources.tables import HEALTH_FEATURES, HEALTH_LABEL
 
 _INPUT_HELP = "a path or glob of CSV or Parquet files, or table:<name>"
+_DATE_FORMAT_HELP = "a Spark datetime pattern such as 'd/M/yyyy H:mm', for dates that are not year first"
 
-# A command runs a job and returns the tables whose first rows are to be shown.
-Command = Callable[[SparkSession, Namespace], Sequence[DataFrame]]
+Tables = dict[str, DataFrame]
 
 
-def _segment(spark: SparkSession, given: Namespace) -> Sequence[DataFrame]:
+def _segment(spark: SparkSession, given: Namespace) -> Tables:
     """Cluster customers by recency, frequency and monetary value."""
-    result = run_segmentation(spark, given.input, given.output, given.k, given.max_k, given.seed)
-    return [result.k_sweep.drop("centres").orderBy("k"), result.profiles.orderBy("cluster")]
+    return vars(run_segmentation(spark, given.input, given.output, given.k, given.max_k, given.seed, given.date_format))
 
 
-def _baskets(spark: SparkSession, given: Namespace) -> Sequence[DataFrame]:
+def _baskets(spark: SparkSession, given: Namespace) -> Tables:
     """Mine association rules from invoice lines."""
     thresholds = given.min_support, given.min_conf, given.min_lift
-    best = run_market_basket(spark, given.input, given.output, *thresholds, given.top_n).top_rules
-    return [best.select("rank", "label", "support", "confidence", "lift").orderBy("rank")]
+    result = run_market_basket(spark, given.input, given.output, *thresholds, given.top_n, given.date_format)
+    return {"top_rules": result.top_rules}
 
 
-def _describe(spark: SparkSession, given: Namespace) -> Sequence[DataFrame]:
+def _describe(spark: SparkSession, given: Namespace) -> Tables:
     """Summarize delivery times, advertising against takings, and ages."""
     report = run_descriptive_report(
         spark, given.input, given.output, given.mode, given.save, dict(given.fallback), given.bin_width
     )
-    return [report.statistics, *(table.orderBy(*table.columns) for table in report.tables.values())]
+    return {"statistics": report.statistics, **report.tables}
 
 
-def _preprocess(spark: SparkSession, given: Namespace) -> Sequence[DataFrame]:
+def _preprocess(spark: SparkSession, given: Namespace) -> Tables:
     """Fill, encode, band and scale registration forms."""
-    return [preview(run_preprocessing(spark, given.input, given.output).people, "person_id", given.show)]
+    return vars(run_preprocessing(spark, given.input, given.output))
 
 
-def _reduce(spark: SparkSession, given: Namespace) -> Sequence[DataFrame]:
+def _reduce(spark: SparkSession, given: Namespace) -> Tables:
     """Select features by chi-squared, and project all on principal components."""
     result = run_reduction(spark, given.input, given.output, given.label, given.keep, given.components, given.features)
-    return [preview(result.reduced, KEY, given.show)]
+    return {"reduced": result.reduced}
 
 
-def _generate(spark: SparkSession, given: Namespace) -> Sequence[DataFrame]:
+def _generate(spark: SparkSession, given: Namespace) -> Tables:
     """Write made-up health questionnaires as the CSV folder responses."""
     responses = synthetic_table(spark, given.rows, seed=given.seed)
     write_csv(responses, given.output, "responses")
-    return [preview(responses, KEY, given.show)]
+    return {"responses": responses}
 
 
-def _query(spark: SparkSession, given: Namespace) -> Sequence[DataFrame]:
+def _query(spark: SparkSession, given: Namespace) -> Tables:
     """Run a ready-made query on a folder of the standard tables."""
     query = all_queries()[given.name]
     writes_tables = "output" in inspect.signature(query).parameters
     result = query(spark, given.data, output=given.output) if writes_tables else query(spark, given.data)
-    return [write_table(result, given.output, "result") if given.output else result]
+    return {given.name: write_table(result, given.output, "result") if given.output else result}
 
 
 def _fallback(text: str) -> tuple[str, list[float]]:
@@ -93,7 +92,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillscope", description="Retail and questionnaire data mining on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Command, needs_paths: bool = True) -> Callable:
+    def add(name: str, run: Callable[[SparkSession, Namespace], Tables], needs_paths: bool = True) -> Callable:
         command = commands.add_parser(
             name, help=run.__doc__, description=run.__doc__, formatter_class=ArgumentDefaultsHelpFormatter
         )
@@ -101,20 +100,23 @@ def _parser() -> ArgumentParser:
         if needs_paths:
             command.add_argument("--input", required=True, help=_INPUT_HELP)
             command.add_argument("--output", required=True, help="the folder for the job's tables")
-        command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as key=value")
         command.add_argument("--show", type=int, default=20, help="the rows to print of each result")
+        command.add_argument("--csv", metavar="FOLDER", help="also export each result in full as CSV")
+        command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as key=value")
         return command.add_argument
 
     option = add("segment", _segment)
     option("--k", type=int, default=4, help="the number of clusters")
     option("--max-k", type=int, default=6, help="the largest k on the elbow and silhouette curves")
     option("--seed", type=int, default=42, help="the seed of the random starts")
+    option("--date-format", help=_DATE_FORMAT_HELP)
 
     option = add("baskets", _baskets)
     option("--min-support", type=float, default=Thresholds.min_support, help="the least share of baskets")
     option("--min-conf", type=float, default=Thresholds.min_conf, help="the least confidence")
     option("--min-lift", type=float, default=Thresholds.min_lift, help="the lift to exceed")
     option("--top-n", type=int, default=10, help="the number of rules to rank")
+    option("--date-format", help=_DATE_FORMAT_HELP)
 
     option = add("describe", _describe, needs_paths=False)
     option("--input", help=_INPUT_HELP)
@@ -150,9 +152,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillscope").setLevel(logging.INFO)
     try:
-        for table in given.run(build_session(dict(given.conf)), given):
-            table.show(given.show, truncate=False)
+        tables = given.run(build_session(dict(given.conf)), given)
     except (FileNotFoundError, UnfitInputError) as error:
         print(f"tillscope: {error}", file=sys.stderr)
         return 1
+    for name, table in tables.items():
+        print(name)
+        preview(table, table.columns[0], given.show).show(given.show, truncate=False)
+        if given.csv:
+            write_csv(table, given.csv, name)
     return 0

@@ -7,6 +7,7 @@ Outer spaces are ignored. A value is *missing* if it is null or one of ``MISSING
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillscope.functions.dates import moment
 from tillscope.functions.numeric import finite_or_null
 
 # The ways in which people and spreadsheets write "no value".
@@ -60,7 +61,11 @@ def parse_id(text: Column) -> Column:
     return F.when(trimmed.rlike(_PLAIN_DECIMAL), plain).when(trimmed.rlike(_NUMBER), with_exponent)
 
 
-def parse_date(text: Column) -> Column:
-    """A real ``yyyy-MM-dd`` (midnight) or ``yyyy-MM-dd HH:mm:ss`` as ``timestamp_ntz``."""
+def parse_date(text: Column, pattern: str | None = None) -> Column:
+    """A real date as ``timestamp_ntz``: in a Spark datetime ``pattern``, or ``yyyy-MM-dd[ HH:mm:ss]``."""
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_DATE), trimmed.try_cast("timestamp_ntz"))
+    if pattern is None:
+        return F.when(trimmed.rlike(_DATE), trimmed.try_cast("timestamp_ntz"))
+    # Spark's lenient parser gives instants. Reading them as UTC keeps the session's daylight saving time out of it.
+    instant = F.try_to_timestamp(F.concat(trimmed, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment("1970-01-01"))

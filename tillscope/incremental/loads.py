@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import moment, period_start
+from tillscope.operators.joins import Lookup
 from tillscope.sources.state import BatchStore
 
 # The facts to record with each batch, by batch number.
@@ -17,9 +18,11 @@ Merge = Callable[[BatchStore, DataFrame, Batches], None]
 _LINES_PER_CORE = 500_000
 
 
-def loaded_after(lines: DataFrame, mark: str | None) -> DataFrame:
-    """The lines that were loaded later than ``mark``, or all if there is none."""
-    return lines if mark is None else lines.where(F.col("loaded_at") > moment(mark))
+def loaded_between(lines: DataFrame, after: str | None, through: str | None = None) -> DataFrame:
+    """The lines loaded later than ``after`` and no later than ``through``. ``None`` sets no limit."""
+    if after is not None:
+        lines = lines.where(F.col("loaded_at") > moment(after))
+    return lines if through is None else lines.where(F.col("loaded_at") <= moment(through))
 
 
 def unapplied(store: BatchStore, lines: DataFrame, batches: Batches) -> tuple[DataFrame, list[int]]:
@@ -27,9 +30,11 @@ def unapplied(store: BatchStore, lines: DataFrame, batches: Batches) -> tuple[Da
     return lines.where(F.col("batch") > store.last_batch), sorted(n for n in batches if n > store.last_batch)
 
 
-def recent_invoices(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Skip stored invoices numbered below all that arrive. The bound reaches the Parquet statistics."""
-    return stored.where(F.col("invoice_no") >= arrivals.select(F.min("invoice_no")).scalar())
+def of_same_invoices(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``stored`` rows of the invoices on ``lines``. Files that hold only lower invoice numbers are not read."""
+    invoices = Lookup.of(lines.select("invoice_no").distinct(), lowest=F.min("invoice_no"))
+    recent = stored.where(F.col("invoice_no") >= F.lit(invoices.summary["lowest"]))
+    return invoices.attach(recent, ["invoice_no"], "left_semi")
 
 
 def merge_monthly_loads(store: BatchStore, lines: DataFrame, merge: Merge, lines_per_pass: int | None = None) -> None:
@@ -42,20 +47,17 @@ def merge_monthly_loads(store: BatchStore, lines: DataFrame, merge: Merge, lines
     Months too small to occupy the cluster share a pass, until it has ``lines_per_pass`` lines. That only
     saves jobs: each still gets its own commit, with the same rows as if it had been merged alone.
     """
-
-    def unseen() -> DataFrame:
-        return loaded_after(lines, store.facts.get("loaded_through"))
-
+    unseen = loaded_between(lines, store.facts.get("loaded_through"))
     month = period_start(F.col("loaded_at"), "month")
     extent = F.max("loaded_at").cast("string").alias("end"), F.count("*").alias("lines")
-    months = sorted(unseen().groupBy(month.alias("start")).agg(*extent).collect())
+    months = sorted(unseen.groupBy(month.alias("start")).agg(*extent).collect())
     if not months and store.last_batch < 0:
-        merge(store, unseen().withColumn("batch", F.lit(0)), {0: {}})
+        merge(store, unseen.withColumn("batch", F.lit(0)), {0: {}})
     for due in _passes(months, lines_per_pass or _LINES_PER_CORE * store.spark.sparkContext.defaultParallelism):
         first = store.last_batch + 1
         batch = F.array_position(F.lit([load.start for load in due]), month).cast("int") + (first - 1)
         facts = [{"month": load.start.isoformat(), "loaded_through": load.end} for load in due]
-        arrivals = unseen().where(F.col("loaded_at") <= moment(due[-1].end))
+        arrivals = loaded_between(lines, store.facts.get("loaded_through"), due[-1].end)
         merge(store, arrivals.withColumn("batch", batch), dict(enumerate(facts, start=first)))
 
 

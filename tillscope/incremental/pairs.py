@@ -1,51 +1,21 @@
-"""Stored counts of the baskets that hold each product and each pair of products.
+"""Stored counts of the baskets that hold each product and each pair of products, with no threshold.
 
 Which products each invoice holds is stored too. That is how a late line finds the rest of its
 basket, and how a line that is sent again is recognized.
-
-``merge_all_pairs`` counts every pair. ``merge_frequent_pairs`` counts only those that rules could
-come from, which bounds the cost of a basket however long it is.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.numeric import count_reaching
-from tillscope.incremental.loads import Batches, recent_invoices, unapplied
-from tillscope.operators.baskets import product_counts
-from tillscope.operators.joins import Lookup, lookup_join
-from tillscope.operators.partners import pairs_formed
-from tillscope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, has_support, pair_rules
+from tillscope.incremental.loads import Batches, of_same_invoices, unapplied
+from tillscope.operators.joins import hot_keys, salted_join
 from tillscope.session import checkpoint, concurrently
 from tillscope.sources.state import BatchStore, KeyedTable
 
+# A product paired with itself stands for that product alone.
 PAIRS = KeyedTable("pairs", ["first_product", "second_product"], {"baskets": F.sum})
-PRODUCTS = KeyedTable("products", ["description"], {"baskets": F.sum})
-RULES = "rules"
-_ITEMS = "basket_items"
-_TRACKED = "tracked_products"
-_ITEM_KEY = ("invoice_no", "description")
-
-
-def _touched_baskets(store: BatchStore, lines: DataFrame) -> DataFrame:
-    """All products of the invoices on ``lines``, each with the ``batch`` that first brought it; null if stored."""
-    items = lines.select(*_ITEM_KEY, "batch")
-    if store.has(_ITEMS):
-        stored = recent_invoices(store.read(_ITEMS), lines)
-        items = items.union(_of_invoices(stored, lines).select(*_ITEM_KEY, F.lit(-1)))
-    return checkpoint(items.groupBy(*_ITEM_KEY).agg(F.nullif(F.min("batch"), F.lit(-1)).alias("batch")))
-
-
-def _of_invoices(items: DataFrame, wanted: DataFrame) -> DataFrame:
-    return lookup_join(items, wanted.select("invoice_no").distinct(), ["invoice_no"], "left_semi")
-
-
-def _invoice_costs(items: DataFrame) -> DataFrame:
-    """Per invoice: the ``work`` of pairing its new products, and the batch that ``opened`` it, if any."""
-    return items.groupBy("invoice_no").agg(
-        F.expr("double(count(batch)) * count(*) AS work"),
-        F.expr("IF(count(batch) = count(*), min(batch), NULL) AS opened"),
-    )
+ITEMS = "basket_items"
+ITEM_KEY = ("invoice_no", "description")
 
 
 def merge_all_pairs(store: BatchStore, lines: DataFrame, batches: Batches) -> None:
@@ -53,13 +23,13 @@ def merge_all_pairs(store: BatchStore, lines: DataFrame, batches: Batches) -> No
     lines, numbers = unapplied(store, lines, batches)
     if not numbers:
         return
-    items = _touched_baskets(store, lines)
-    costs = checkpoint(_invoice_costs(items))
+    items = touched_baskets(store, lines)
+    invoices = checkpoint(invoice_changes(items))
     new_items, pairs, opened = concurrently(
         store.spark,
-        lambda: store.stage_batches(_ITEMS, items.where("batch IS NOT NULL"), numbers),
-        lambda: store.stage_batches(PAIRS, pairs_formed(items, costs), numbers),
-        lambda: dict(costs.groupBy("opened").count().collect()),
+        lambda: store.stage_batches(ITEMS, items.where("batch IS NOT NULL"), numbers),
+        lambda: store.stage_batches(PAIRS, _pairs_formed(items, invoices), numbers),
+        lambda: dict(invoices.groupBy("opened").count().collect()),
     )
     for number in numbers:
         total = store.facts.get("total_baskets", 0) + opened.get(number, 0)
@@ -67,61 +37,37 @@ def merge_all_pairs(store: BatchStore, lines: DataFrame, batches: Batches) -> No
 
 
 def stored_pair_counts(store: BatchStore) -> DataFrame:
-    """Every stored pair's ``baskets`` and ``support``. A product paired with itself stands for it alone."""
+    """Every stored pair's ``baskets`` and ``support``."""
     return store.read(PAIRS).withColumn("support", F.col("baskets") / store.facts["total_baskets"])
 
 
-def merge_frequent_pairs(
-    store: BatchStore, lines: DataFrame, batch: int, thresholds: Thresholds = DEFAULT_THRESHOLDS
-) -> None:
-    """Take in one batch of ``basket_lines``, unless applied, and replace the stored ``RULES``.
-
-    Pairs are counted only among products that have reached the minimum support. When a product first
-    does, its pairs are counted back through the stored baskets, so the rules are exact.
-    """
-    if batch <= store.last_batch:
-        return
-    items = _touched_baskets(store, lines.withColumn("batch", F.lit(batch)))
-    arrived = items.where("batch IS NOT NULL").select(*_ITEM_KEY)
-    new_items, products, opened = concurrently(
-        store.spark,
-        lambda: store.stage(_ITEMS, arrived),
-        lambda: store.stage(PRODUCTS, product_counts(arrived)),
-        lambda: _invoice_costs(items).where("opened IS NOT NULL").count(),
-    )
-    total = store.facts.get("total_baskets", 0) + opened
-    needed = count_reaching(F.lit(total), thresholds.min_support)
-    tracked = _tracked_products(store, store.preview(products).where(F.col("baskets") >= needed))
-    countable = checkpoint(_countable_items(store, items, tracked, batch))
-    pairs, now_tracked = concurrently(
-        store.spark,
-        lambda: store.stage(PAIRS, pairs_formed(countable, _invoice_costs(countable)).drop("batch")),
-        lambda: store.stage(_TRACKED, tracked.table.select("description"), replaces=True),
-    )
-    rules = store.stage(RULES, _rules_of(store.preview(pairs), total, thresholds), replaces=True)
-    store.commit(batch, new_items, products, now_tracked, pairs, rules, total_baskets=total)
-
+def touched_baskets(store: BatchStore, lines: DataFrame) -> DataFrame:
+    """All products of the invoices on ``lines``, each with the ``batch`` that first brought it; null if stored."""
+    items = lines.select(*ITEM_KEY, "batch")
+    if store.has(ITEMS):
+        items = items.union(of_same_invoices(store.read(ITEMS), lines).select(*ITEM_KEY, F.lit(-1)))
+    return checkpoint(items.groupBy(*ITEM_KEY).agg(F.expr("nullif(min(batch), -1) AS batch")))
 
-def _tracked_products(store: BatchStore, frequent: DataFrame) -> Lookup:
-    """The products that are or ever were frequent; ``promoted`` if this batch is the first."""
-    products = frequent.select("description", F.lit(True).alias("promoted"))
-    if store.has(_TRACKED):
-        products = products.union(store.read(_TRACKED).select("description", F.lit(False)))
-        products = products.groupBy("description").agg(F.bool_and("promoted").alias("promoted"))
-    return Lookup.of(products, promotions=F.count_if("promoted"))
 
+def invoice_changes(items: DataFrame) -> DataFrame:
+    """Per invoice of ``touched_baskets``: the batch that ``opened`` it, if any, and the ``work`` of its new pairs."""
+    return items.groupBy("invoice_no").agg(
+        F.expr("IF(count(batch) = count(*), min(batch), NULL) AS opened"),
+        F.expr("double(count(batch)) * count(*) AS work"),
+    )
 
-def _countable_items(store: BatchStore, items: DataFrame, tracked: Lookup, batch: int) -> DataFrame:
-    """The tracked products of every basket that has pairs to count. A promoted product counts as newly arrived."""
-    if store.has(_ITEMS) and tracked.summary["promotions"]:
-        stored = store.read(_ITEMS)
-        revisited = _of_invoices(stored, tracked.where("promoted").attach(stored, ["description"], "left_semi"))
-        items = items.unionByName(revisited, allowMissingColumns=True).distinct()
-    arrives = F.col("promoted") | F.col("batch").isNotNull()
-    return tracked.attach(items, ["description"]).select(*_ITEM_KEY, F.when(arrives, batch).alias("batch"))
 
+def _pairs_formed(items: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The ``baskets`` that each batch adds to each pair. A pair belongs to the batch of its later product.
 
-def _rules_of(pairs: DataFrame, total_baskets: int, thresholds: Thresholds) -> DataFrame:
-    itemset = F.array_distinct(F.array("first_product", "second_product")).alias("itemset")
-    itemsets = pairs.select(itemset, "baskets", F.lit(total_baskets).cast("long").alias("total_baskets"))
-    return pair_rules(itemsets.where(has_support(thresholds.min_support)), thresholds)
+    Every pair is wanted, so a basket yields up to the square of its size. But it is never gathered in
+    one place: long baskets are spread over tasks, and their pairs are counted on the map side.
+    """
+    partners = items.selectExpr("invoice_no", "description AS partner", "batch AS partner_batch")
+    first, second = F.least("description", "partner"), F.greatest("description", "partner")
+    return (
+        salted_join(items.where("batch IS NOT NULL"), partners, ["invoice_no"], hot_keys(invoices, ["invoice_no"]))
+        .where("partner_batch IS NULL OR partner_batch < batch OR (partner_batch = batch AND partner <= description)")
+        .groupBy("batch", first.alias("first_product"), second.alias("second_product"))
+        .agg(F.count("*").alias("baskets"))
+    )

@@ -37,13 +37,14 @@ def run_market_basket(
     min_conf: float = Thresholds.min_conf,
     min_lift: float = Thresholds.min_lift,
     top_n: int = 10,
+    date_format: str | None = None,
 ) -> MarketBasket:
     """Write ``clean_lines``, ``rules``, ``top_rules`` and ``report.json`` under ``output``.
 
     A missing path or column or an unreadable date fails the run before anything is written. Finding
     no rule does not: the tables are then empty and the report carries ``advice``.
     """
-    sales = require_columns(read_sales(spark, source, strict=["invoice_date"]), _REQUIRED)
+    sales = require_columns(read_sales(spark, source, strict=["invoice_date"], date_format=date_format), _REQUIRED)
     lines = basket_lines(write_table(paid_lines(sales), output, "clean_lines"))
     totals, products = concurrently(
         spark, lambda: checkpoint(basket_totals(lines)), lines.select("description").distinct().count

@@ -2,7 +2,7 @@
 
 Each part has a store of its own under ``output`` and commits once per night, under the night's
 number. A stopped run therefore resumes at the first part that has not committed, on the very
-lines that the intake fixed. Readers open only ``releases``, where one commit switches every table.
+loads that the intake fixed. Readers open only ``releases``, where one commit switches every table.
 """
 
 from dataclasses import asdict
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillscope.incremental.customers import merge_customers, stored_rfm
 from tillscope.incremental.exports import QUARANTINE, stage_exports
-from tillscope.incremental.loads import loaded_after
-from tillscope.incremental.pairs import RULES, merge_frequent_pairs
+from tillscope.incremental.loads import loaded_between
+from tillscope.incremental.rules import RULES, merge_rules
 from tillscope.operators.centres import nearest_of
 from tillscope.operators.cleaning import SALES_COLUMNS, basket_lines, line_total
 from tillscope.operators.exports import is_valid_sale, loadable_lines, quarantine
@@ -27,7 +27,8 @@ from tillscope.sources.state import BatchStore, Staged
 
 CUSTOMERS = "customers"
 SEGMENTS = "segments"
-_NEW_LINES = "new_lines"
+_EXPORTED_LINES = "exported_lines"
+_BEFORE_ANY_LOAD = "0000-01-01"
 
 
 def open_releases(spark: SparkSession, output: str) -> BatchStore:
@@ -45,14 +46,14 @@ def run_nightly_refresh(
     intake, customers, baskets = (BatchStore(spark, f"{output}/{part}") for part in ("intake", "customers", "baskets"))
     if intake.last_batch < night:
         _take_in(intake, lines, files, night)
-    new_lines = intake.read(_NEW_LINES)
+    new_lines = _lines_of_the_night(intake, lines)
 
     def refresh_segments() -> tuple[list[Staged], dict]:
         merge_customers(customers, new_lines.where(is_valid_sale()).withColumn("batch", F.lit(night)), {night: {}})
         return _stage_segments(releases, stored_rfm(customers), k)
 
     def refresh_rules() -> Staged:
-        merge_frequent_pairs(baskets, basket_lines(new_lines.where("priced")), night, thresholds)
+        merge_rules(baskets, basket_lines(new_lines.where("priced")), night, thresholds)
         return releases.stage(RULES, baskets.read(RULES), replaces=True)
 
     (segments, model), rules = concurrently(spark, refresh_segments, refresh_rules)
@@ -61,20 +62,24 @@ def run_nightly_refresh(
 
 
 def _take_in(intake: BatchStore, lines: DataFrame, files: DataFrame, night: int) -> None:
-    """Fix the night's lines. Invoice numbers become text, so that both sources share one numbering."""
-    loaded = loaded_after(lines, intake.facts.get("loaded_through"))
-    (exported, seen), (mark,) = concurrently(
-        intake.spark, lambda: stage_exports(intake, files), loaded.agg(F.max("loaded_at").cast("string")).first
-    )
-    as_exported = {"invoice_no": F.col("invoice_no").cast("string"), "total_price": line_total(), "priced": F.lit(True)}
-    typed = loaded.select(*SALES_COLUMNS).withColumns(as_exported)
-    new_lines = typed.union(loadable_lines(exported).select(*typed.columns))
+    """Fix what the night covers: the lines of the new exports, and a span of loads, which need no copying."""
+    after = intake.facts.get("loaded_through", _BEFORE_ANY_LOAD)
+    latest_load = loaded_between(lines, after).agg(F.max("loaded_at").cast("string"))
+    (exported, seen), (through,) = concurrently(intake.spark, lambda: stage_exports(intake, files), latest_load.first)
     staged = concurrently(
         intake.spark,
-        lambda: intake.stage(_NEW_LINES, new_lines, replaces=True),
+        lambda: intake.stage(_EXPORTED_LINES, loadable_lines(exported), replaces=True),
         lambda: intake.stage(QUARANTINE, quarantine(exported)),
     )
-    intake.commit(night, seen, *staged, loaded_through=mark or intake.facts.get("loaded_through"))
+    intake.commit(night, seen, *staged, loaded_after=after, loaded_through=through or after)
+
+
+def _lines_of_the_night(intake: BatchStore, lines: DataFrame) -> DataFrame:
+    """Invoice numbers become text, so that loads and exports share one numbering."""
+    as_exported = {"invoice_no": F.col("invoice_no").cast("string"), "total_price": line_total(), "priced": F.lit(True)}
+    loaded = loaded_between(lines, intake.facts["loaded_after"], intake.facts["loaded_through"])
+    typed = loaded.select(*SALES_COLUMNS).withColumns(as_exported)
+    return typed.union(intake.read(_EXPORTED_LINES).select(*typed.columns))
 
 
 def _stage_segments(releases: BatchStore, rfm: DataFrame, k: int) -> tuple[list[Staged], dict]:

@@ -41,7 +41,13 @@ class Segmentation:
 
 
 def run_segmentation(
-    spark: SparkSession, source: Source, output: str, k: int = 4, max_k: int = 6, seed: int = 42
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    k: int = 4,
+    max_k: int = 6,
+    seed: int = 42,
+    date_format: str | None = None,
 ) -> Segmentation:
     """Cluster customers by their standardized recency, frequency and monetary value.
 
@@ -50,8 +56,9 @@ def run_segmentation(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    sales = segmentation_lines(read_sales(spark, source))
-    run = ResumableRun(spark, output, source=source_identity(source, sales), k=k, max_k=max_k, seed=seed)
+    sales = segmentation_lines(read_sales(spark, source, date_format=date_format))
+    identity = source_identity(source, sales)
+    run = ResumableRun(spark, output, source=identity, date_format=date_format, k=k, max_k=max_k, seed=seed)
     lines = run.table("clean_lines", lambda: require_rows(sales, NO_VALID_LINE))
     table = run.table("rfm", lambda: rfm(lines))
     points = run.table("rfm_standardized", lambda: standardized(table))

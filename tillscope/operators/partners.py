@@ -1,8 +1,7 @@
-"""Products that share baskets, counted without a support threshold.
+"""Each product's best partners, counted without a support threshold.
 
-These results are defined on pairs, so a basket costs up to the square of its size. No basket is
-ever gathered in one place: pairs come from an equi-join in which long baskets are spread over
-tasks, and are counted on the map side.
+No basket is ever gathered in one place: pairs come from an equi-join of product codes in which long
+baskets are spread over tasks, and are counted on the map side.
 """
 
 from pyspark.sql import DataFrame
@@ -17,26 +16,6 @@ from tillscope.session import checkpoint, checkpoint_with, concurrently
 _LONG_BASKET = 64
 
 
-def pairs_formed(items: DataFrame, work: DataFrame) -> DataFrame:
-    """The pairs that each batch of ``items`` completes; a product paired with itself counts it alone.
-
-    ``items`` has one row per invoice and product, with the ``batch`` that brought it, or null if it
-    is already counted. ``work`` is the cost of each invoice, for ``hot_keys``. A pair belongs to
-    the batch of its later product, and has ``first_product``, ``second_product`` and ``baskets``.
-    """
-    partners = items.selectExpr("invoice_no", "description AS partner", "batch AS partner_batch")
-    return (
-        salted_join(items.where("batch IS NOT NULL"), partners, ["invoice_no"], hot_keys(work, ["invoice_no"]))
-        .where("partner_batch IS NULL OR partner_batch < batch OR partner_batch = batch AND partner <= description")
-        .groupBy(
-            "batch",
-            F.least("description", "partner").alias("first_product"),
-            F.greatest("description", "partner").alias("second_product"),
-        )
-        .agg(F.count("*").alias("baskets"))
-    )
-
-
 def top_partners(lines: DataFrame, count: int = 5, long_basket: int = _LONG_BASKET) -> DataFrame:
     """For every product, the ``count`` that share most baskets with it: the rarer first among equals.
 

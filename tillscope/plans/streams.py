@@ -6,7 +6,7 @@ Called again with the same ``output``, each reads only the files that have arriv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillscope.incremental.pairs import RULES
+from tillscope.incremental.rules import RULES
 from tillscope.operators.segments import STANDARD_MODEL
 from tillscope.session import output_folder
 from tillscope.sources.state import BatchStore

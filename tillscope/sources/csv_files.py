@@ -23,6 +23,7 @@ def write_csv(table: DataFrame, folder: str, name: str) -> str:
     """Write ``folder/name`` as CSV, replacing that table's earlier content, and return its path.
 
     Null and NaN are written as nothing and empty text as ``""``, so ``read_csv`` tells them apart.
+    Nested values are written as JSON.
     """
     path = f"{folder}/{name}"
     cells = table.select(*(_cell(field, kind).alias(field) for field, kind in table.dtypes))
@@ -36,8 +37,8 @@ def _cell(name: str, kind: str) -> Column:
         return F.when(~F.isnan(value), value)
     if kind == "timestamp_ntz":
         return value.cast("string")
-    if kind == "array<string>":
-        return F.array_join(value, ", ")
+    if kind.startswith(("array", "map", "struct")):
+        return F.to_json(value)
     return value
 
 

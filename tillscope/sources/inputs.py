@@ -1,15 +1,17 @@
 """Job inputs: a DataFrame, a catalog table, or CSV or Parquet files, brought to a declared schema."""
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from tillscope.errors import UnreadableValueError, require_columns
 from tillscope.functions.names import column
 from tillscope.functions.text import is_unreadable, parse_date, parse_id, parse_number, parse_text
+from tillscope.session import checkpoint
 from tillscope.sources.csv_files import read_csv_as_text
 from tillscope.sources.storage import exists
 
@@ -21,7 +23,6 @@ SALES_SCHEMA = (
 )
 
 _TABLE_PREFIX = "table:"
-_PARSERS = {"double": parse_number, "bigint": parse_id, "timestamp_ntz": parse_date}
 
 
 def open_source(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,7 +51,13 @@ def source_identity(source: Source, table: DataFrame) -> str:
     return hashlib.sha256("\n".join([origin, *sorted(table.inputFiles())]).encode()).hexdigest()
 
 
-def conform(table: DataFrame, schema: str, required: Iterable[str] = (), strict: Iterable[str] = ()) -> DataFrame:
+def conform(
+    table: DataFrame,
+    schema: str,
+    required: Collection[str] = (),
+    strict: Collection[str] = (),
+    date_format: str | None = None,
+) -> DataFrame:
     """Keep the columns that ``schema`` declares, under its names and types.
 
     Names match ignoring case, spaces and underscores, so ``InvoiceNo`` serves as ``invoice_no``.
@@ -60,7 +67,7 @@ def conform(table: DataFrame, schema: str, required: Iterable[str] = (), strict:
     """
     stored = {_bare(field.name): field for field in reversed(table.schema.fields)}
     found = {field: stored[_bare(field.name)] for field in StructType.fromDDL(schema) if _bare(field.name) in stored}
-    typed = {field: _convert(column(held.name), held.dataType, field.dataType) for field, held in found.items()}
+    typed = {field: _convert(held, field.dataType.simpleString(), date_format) for field, held in found.items()}
     conformed = require_columns(table.select(*(value.alias(field.name) for field, value in typed.items())), required)
     for field, held in found.items():
         if field.name in strict and isinstance(held.dataType, StringType):
@@ -74,25 +81,30 @@ def _bare(name: str) -> str:
     return name.lower().replace("_", "").replace(" ", "")
 
 
-def _convert(value: Column, stored: DataType, declared: DataType) -> Column:
-    kind = declared.simpleString()
-    if isinstance(stored, StringType) and kind in _PARSERS:
-        return _PARSERS[kind](value)
-    if isinstance(stored, NumericType) and kind in ("double", "string"):
-        return value
-    return value.try_cast(kind)
+def _convert(held: StructField, declared: str, date_format: str | None) -> Column:
+    parsers = {"double": parse_number, "bigint": parse_id, "timestamp_ntz": partial(parse_date, pattern=date_format)}
+    if isinstance(held.dataType, StringType) and declared in parsers:
+        return parsers[declared](column(held.name))
+    if isinstance(held.dataType, NumericType) and declared in ("double", "string"):
+        return column(held.name)
+    return column(held.name).try_cast(declared)
 
 
-def read_sales(spark: SparkSession, source: Source, strict: Iterable[str] = ()) -> DataFrame:
+def read_sales(
+    spark: SparkSession, source: Source, strict: Collection[str] = (), date_format: str | None = None
+) -> DataFrame:
     """Read invoice lines. Invoice numbers stored as text stay text, since refunds carry a letter."""
-    lines = conform(open_source(spark, source), SALES_SCHEMA, strict=strict)
+    lines = conform(open_source(spark, source), SALES_SCHEMA, strict=strict, date_format=date_format)
     if ("invoice_no", "string") in lines.dtypes:
         return lines.withColumn("invoice_no", F.trim("invoice_no"))
     return lines
 
 
 def with_row_id(table: DataFrame, name: str) -> DataFrame:
-    """Give a freshly read file that lacks the key column ``name`` one that rises in reading order."""
+    """Give a freshly read file that lacks the key column ``name`` one that rises in reading order.
+
+    The keys depend on how the file happened to be split, so they are checkpointed to stay the same.
+    """
     if name in table.columns:
         return table
-    return table.select(F.monotonically_increasing_id().alias(name), "*")
+    return checkpoint(table.select(F.monotonically_increasing_id().alias(name), "*"))

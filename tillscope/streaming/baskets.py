@@ -1,12 +1,13 @@
 """Product-to-product rules, kept current as invoice lines arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillscope.incremental.pairs import merge_frequent_pairs
+from tillscope.incremental.rules import merge_rules
 from tillscope.operators.cleaning import basket_lines
 from tillscope.operators.rules import DEFAULT_THRESHOLDS, Thresholds
-from tillscope.sources.state import BatchStore
 from tillscope.streaming.runner import start
 
 
@@ -14,8 +15,5 @@ def track_pair_rules(
     lines: DataFrame, output: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, interval: str | None = None
 ) -> StreamingQuery:
     """Replace the store's ``RULES`` after each batch. A line joins its basket however late it comes."""
-
-    def apply(store: BatchStore, rows: DataFrame, batch: int) -> None:
-        merge_frequent_pairs(store, rows, batch, thresholds)
-
-    return start(basket_lines(lines).select("invoice_no", "description"), output, apply, interval)
+    items = basket_lines(lines).select("invoice_no", "description")
+    return start(items, output, partial(merge_rules, thresholds=thresholds), interval)

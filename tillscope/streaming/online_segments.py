@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.functions.dates import elapsed_days, moment, period_start, whole_days
 from tillscope.incremental.customers import COUNTED_INVOICES, INVOICE_KEY
-from tillscope.incremental.loads import recent_invoices
+from tillscope.incremental.loads import of_same_invoices
 from tillscope.operators.centres import move_centres
 from tillscope.operators.cleaning import segmentation_lines
 from tillscope.operators.segments import CENTRE_SCHEMA, COORDINATES, SegmentModel
@@ -93,7 +93,7 @@ def _sales(store: BatchStore, lines: DataFrame, unit: str) -> DataFrame:
         F.sum("total_price").alias("monetary")
     )
     if store.has(COUNTED_INVOICES):
-        sales = sales.unionByName(recent_invoices(store.read(COUNTED_INVOICES), lines), allowMissingColumns=True)
+        sales = sales.unionByName(of_same_invoices(store.read(COUNTED_INVOICES), lines), allowMissingColumns=True)
     arrival = Window.partitionBy(*INVOICE_KEY).orderBy(F.asc_nulls_first("period"), "last_purchase")
     opens = (F.row_number().over(arrival) == 1).cast("double")
     return checkpoint(sales.withColumn("frequency", opens).where("period IS NOT NULL"))
