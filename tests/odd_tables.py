@@ -17,6 +17,7 @@ DATE_TEXTS = ["", "N/A", "31/01/2025", "2025-02-30", "2024-02-29", " 2025-03-01
 DATE_TEXTS += ["2025-03-01 24:00:00", "2025-03-01 10:00:60", "0000-01-01", "0001-01-01", "2024-09-08 00:30:00"]
 # The second is an hour that daylight saving time skips in the tests' time zone.
 TIMES = [None, at("2024-09-08 00:30"), at("2025-07-01"), at("2025-06-30 23:59:59.999999"), at("2025-01-01")]
+TIMES += [at("0205-03-01")]
 EXPORT_HEADERS = [
     "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country",
     'CustomerID,"InvoiceDate",UnitPrice,InvoiceNo,Quantity,Nota,Quantity',

@@ -1,5 +1,7 @@
 """Calendar arithmetic on ``timestamp_ntz`` values that ignores the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ def moment(text: str | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def day(value: date) -> Column:
+    """A date literal. Unlike ``lit``, it takes years before 1000, which mistyped dates do have."""
+    return F.lit(value.isoformat()).cast("date")
+
+
 def whole_days(earlier: Column, later: Column) -> Column:
     """Complete 24-hour periods between two times: 23:00 to 01:00 next day is none."""
     return F.extract(F.lit("DAY"), later - earlier).cast("long")

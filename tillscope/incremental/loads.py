@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillscope.functions.dates import moment, period_start
+from tillscope.functions.dates import day, moment, period_start
 from tillscope.operators.joins import Lookup
 from tillscope.sources.state import BatchStore
 
@@ -55,7 +55,7 @@ def merge_monthly_loads(store: BatchStore, lines: DataFrame, merge: Merge, lines
         merge(store, unseen.withColumn("batch", F.lit(0)), {0: {}})
     for due in _passes(months, lines_per_pass or _LINES_PER_CORE * store.spark.sparkContext.defaultParallelism):
         first = store.last_batch + 1
-        batch = F.array_position(F.lit([load.start for load in due]), month).cast("int") + (first - 1)
+        batch = F.array_position(F.array(*(day(load.start) for load in due)), month).cast("int") + (first - 1)
         facts = [{"month": load.start.isoformat(), "loaded_through": load.end} for load in due]
         arrivals = loaded_between(lines, store.facts.get("loaded_through"), due[-1].end)
         merge(store, arrivals.withColumn("batch", batch), dict(enumerate(facts, start=first)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.errors import require_rows
+from tillscope.functions.dates import day
 from tillscope.operators.cleaning import segmentation_lines
 from tillscope.operators.exports import MALFORMED_LINE, parse_exports, quarantine, valid_lines
 from tillscope.operators.rfm import RFM_COLUMNS, customer_totals, rfm, rfm_snapshots, with_recency
@@ -57,5 +58,6 @@ def store_monthly_rfm(lines: DataFrame, output: str, months: Sequence[date] = ()
     """Write ``rfm_snapshots`` with a partition per month, or replace only those of the given ``months``."""
     snapshots = rfm_snapshots(segmentation_lines(lines), "month")
     if months:
-        return replace_partitions(snapshots.where(F.col("month").isin(*months)), output, "rfm_snapshots", ["month"])
+        chosen = snapshots.where(F.col("month").isin(*map(day, months)))
+        return replace_partitions(chosen, output, "rfm_snapshots", ["month"])
     return write_table(snapshots, output, "rfm_snapshots", ["month"])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.errors import require_rows
+from tillscope.functions.dates import day
 from tillscope.jobs.customers import NO_VALID_LINE
 from tillscope.operators.centres import Centres, Iteration, move_centres, nearest_of
 from tillscope.operators.cleaning import segmentation_lines
@@ -121,7 +122,7 @@ def run_quarterly_refit(
     located, centres, rows = model.locate(snapshots), model.centres, []
     for folder in matching_names(spark, f"{output}/snapshots/quarter=*"):
         quarter = date.fromisoformat(folder.removeprefix("quarter="))
-        points = located.where(F.col("quarter") == quarter)
+        points = located.where(F.col("quarter") == day(quarter))
         step = Iteration(**run.step(f"quarter_{quarter}", partial(_iterate, points, COORDINATES, centres, iterations)))
         centres = step.centres
         rows += [(quarter, segment, step.members[segment], *centre) for segment, centre in enumerate(centres)]

@@ -40,7 +40,7 @@ def _draw(keys: DataFrame, key: str, ranges: Ranges, seed: int) -> DataFrame:
     if empty := [name for name, (low, high) in ranges.items() if low >= high]:
         raise ValueError(f"empty range for {', '.join(empty)}")
     values = [
-        (F.pmod(F.xxhash64(F.lit(seed), F.lit(name), key), F.lit(high - low)) + low).alias(name)
+        (F.pmod(F.xxhash64(F.lit(seed), F.lit(name), key), F.expr(str(high - low))) + low).cast("long").alias(name)
         for name, (low, high) in ranges.items()
     ]
     return keys.select(key, *values)
