@@ -78,12 +78,15 @@ def _hard_clusterings():
     blob, thirds = random.normal(size=(3000, 3)), np.arange(3000) % 3
     side_by_side = blob * 0.7 + np.outer(np.array([0, -2, 2])[thirds], [1, 0, 0])
     pulled_away = np.vstack([[-17_000] * 3, side_by_side[1:]])
+    astride = np.outer(np.array([0, -1, 1])[thirds] + (thirds == 0) * (-1.0) ** np.arange(3000), [1, 0, 0])
+    astride[0, 0] = -9400
     return {
         "long tail": (long_tailed(3000), (long_tailed(3000)[:, 0] > 0) * 1),
         "interleaved": (blob, thirds),
         "nested scales": (blob * np.array([1e-6, 1, 1e3])[thirds, None], thirds),
         "on a line": (side_by_side * [1, 0, 0], thirds),
         "mean far from the bulk": (pulled_away, thirds),
+        "one cell astride two neighbours": (astride, thirds),
     }
 
 

@@ -128,7 +128,7 @@ def _cells(located: DataFrame, features: Sequence[str], group: Sequence[str], re
 
 def _bracket_scores(cells: DataFrame, count: int, cluster: str, by: Sequence[str]) -> DataFrame:
     """The ``low`` and ``high`` end of each cell's silhouette. They are equal where cells are single points."""
-    cell = [*by, cluster, "cell", "members"]
+    cell = [*by, cluster, "cell", "members", "variance"]
     is_own = f"other = {quoted(cluster)}"
     distances = (
         _tile_sums(cells, count, cell, cluster, by)
@@ -138,13 +138,14 @@ def _bracket_scores(cells: DataFrame, count: int, cluster: str, by: Sequence[str
         .agg(
             F.expr(f"min(least) FILTER (WHERE {is_own}) AS own_least"),
             F.expr(f"min(most) FILTER (WHERE {is_own}) AS own_most"),
-            F.expr(f"min(least) FILTER (WHERE NOT {is_own}) AS next_least"),
+            F.expr(f"sort_array(collect_list(least) FILTER (WHERE NOT {is_own})) AS rivals"),
             F.expr(f"min(most) FILTER (WHERE NOT {is_own}) AS next_most"),
         )
     )
-    return distances.select(
-        *cell, _score("own_most", "next_least").alias("low"), _score("own_least", "next_most").alias("high")
-    )
+    # Where a cell lies between two rivals, each member takes the nearer one, and so gains up to the cell's radius.
+    next_least = "least(get(rivals, 0), (get(rivals, 0) + get(rivals, 1)) / 2 - sqrt(variance))"
+    low, high = _score("own_most", next_least), _score("own_least", "next_most")
+    return distances.select(*cell, low.alias("low"), high.alias("high"))
 
 
 def _tile_sums(cells: DataFrame, count: int, cell: list[str], cluster: str, by: Sequence[str]) -> DataFrame:
