@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, rows_of
-from tillscope.operators.joins import Lookup, hot_keys, lookup_join
+from tillscope.operators.encoding import apply_codes, fit_codes
+from tillscope.operators.joins import BROADCAST_SETTING, Lookup, hot_keys, lookup_join
 from tillscope.operators.ranking import running_totals, sample_per_group, top_per_group, with_position
 from tillscope.session import local_table
 
@@ -28,10 +29,10 @@ def test_a_salted_join_equals_the_plain_one(large_spark, how):
     assert_same_rows(lookup_join(rows, facts, ["key"], how), rows.join(facts, "key", how))
 
 
-def test_copies_of_a_hot_key_are_spread_over_tasks(large_spark):
-    session = large_spark.newSession()
-    for key, value in {"spark.sql.shuffle.partitions": "64", "spark.tillscope.broadcastBytes": "0"}.items():
-        session.conf.set(key, value)
+def test_copies_of_a_hot_key_are_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set(BROADCAST_SETTING, "0")
     joined = lookup_join(skewed(session), session.range(50).toDF("key"), ["key"])
     assert largest_task_share(joined) < 1 / 6
 
@@ -42,13 +43,23 @@ def test_evenly_spread_work_has_no_hot_key(spark):
 
 def test_a_lookup_is_broadcast_by_its_measured_bytes_and_not_its_rows(spark):
     session = spark.newSession()
-    session.conf.set("spark.tillscope.broadcastBytes", "10000")
+    session.conf.set(BROADCAST_SETTING, "10000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     for width, fits in ((10, True), (5000, False)):
         lookup = Lookup.of(session.range(3).selectExpr("id AS key", f"repeat('x', {width}) AS fact"))
         assert ("_lane" not in physical_plan(lookup.attach(skewed(session), ["key"]))) == lookup.fits_broadcast == fits
 
 
+def test_a_vocabulary_too_large_to_broadcast_codes_common_rare_and_new_values(spark, monkeypatch):
+    monkeypatch.setattr("tillscope.operators.encoding._COMMON_VALUES", 10)
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "1000")
+    known = ["common"] * 100 + [f"rare {number:03d}" for number in range(200)]
+    fitted, later = (local_table(session, zip(names), "name string") for names in (known, [*known, "new", None]))
+    coded = apply_codes(later, fit_codes(fitted, "name"), "name", "code")
+    assert_same_rows(coded, [*zip(known, [0] * 100 + list(range(1, 201)), strict=True), ("new", -1), (None, None)])
+
+
 def test_running_totals_carry_across_the_slices_of_a_large_group(large_spark):
     rows = [(group, value, value % 7) for group, size in ((None, 300), (1, 2), (2, 900)) for value in range(size)]
     wanted = []

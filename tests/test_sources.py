@@ -10,7 +10,7 @@ from tillscope.errors import UnreadableValueError
 from tillscope.session import checkpoint, local_table, output_folder, shared_folder
 from tillscope.sources import state
 from tillscope.sources.csv_files import read_csv, write_csv
-from tillscope.sources.inputs import read_sales
+from tillscope.sources.inputs import read_sales, source_identity
 from tillscope.sources.progress import ResumableRun
 from tillscope.sources.state import BatchStore, KeyedTable
 from tillscope.sources.storage import matching_names
@@ -35,6 +35,17 @@ def test_a_spreadsheet_export_is_read_under_the_declared_names_and_types(spark,
         read_sales(spark, path, strict=["invoice_date"])
 
 
+def test_a_file_that_is_edited_in_place_is_another_source(spark, tmp_path):
+    def identity():
+        return source_identity(path, read_sales(spark, path))
+
+    path = write_text(tmp_path, "sales 100%.csv", "InvoiceNo", "1")
+    before = identity()
+    assert identity() == before
+    write_text(tmp_path, "sales 100%.csv", "InvoiceNo", "2")
+    assert identity() != before
+
+
 def test_a_catalog_table_serves_as_input(spark):
     frame(spark, "invoice_lines", [line(7)]).createOrReplaceTempView("stored_lines")
     assert read_sales(spark, "table:stored_lines").first().invoice_no == 7

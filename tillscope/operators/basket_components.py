@@ -39,10 +39,14 @@ class BasketComponents:
 
 @dataclass(frozen=True)
 class _Matrix:
-    """The true ``cells`` as ``invoice_no`` and product ``code``. Those of the few hot invoices, if any, are apart."""
+    """The true ``cells`` as ``invoice_no`` and product ``code``. Those of the few hot invoices, if any, are apart.
+
+    ``products`` has each one's ``code`` and ``baskets``, and as summary the sums of those and of their squares.
+    """
 
     cells: DataFrame
     hot_cells: DataFrame | None
+    products: Lookup
     baskets: int
 
 
@@ -62,12 +66,12 @@ def basket_components(
 
     Iteration stops when the estimated relative error of every variance is below ``tolerance``.
     """
-    matrix, products = _basket_matrix(lines)
-    count = max(0, min(count, products.rows, matrix.baskets - 1))
-    ones, squares = products.summary["ones"], products.summary["squares"]
+    matrix = _basket_matrix(lines)
+    count = max(0, min(count, matrix.products.rows, matrix.baskets - 1))
+    ones, squares = matrix.products.summary["ones"], matrix.products.summary["squares"]
     total = max(0.0, (ones - squares / matrix.baskets) / (matrix.baskets - 1)) if count else 0.0
 
-    block = _starting_block(products, count + _SPARE_POPULAR, seed)
+    block = _starting_block(matrix.products, count + _SPARE_POPULAR, seed)
     for iteration in range(1, max_iterations + 1) if total else ():
         block = _refined(block, matrix)
         highest = np.sort(block.ceilings)[::-1][:count]
@@ -86,8 +90,7 @@ def basket_components(
     )
 
 
-def _basket_matrix(lines: DataFrame) -> tuple[_Matrix, Lookup]:
-    """The matrix, and each product's ``code`` and ``baskets``, whose ``ones`` and ``squares`` are summed."""
+def _basket_matrix(lines: DataFrame) -> _Matrix:
     spark = lines.sparkSession
     items = checkpoint(basket_items(lines))
     coded = product_counts(items).withColumn("code", F.monotonically_increasing_id())
@@ -102,9 +105,9 @@ def _basket_matrix(lines: DataFrame) -> tuple[_Matrix, Lookup]:
         lambda: hot_keys(sizes, ["invoice_no"]),
     )
     if hot is None:
-        return _Matrix(cells, None, seen["baskets"]), products
+        return _Matrix(cells, None, products, seen["baskets"])
     apart = (cells.join(F.broadcast(hot), "invoice_no", how) for how in ("left_anti", "left_semi"))
-    return _Matrix(*apart, seen["baskets"]), products
+    return _Matrix(*apart, products, seen["baskets"])
 
 
 def _starting_block(products: Lookup, popular: int, seed: int) -> _Block:
@@ -142,7 +145,7 @@ def _multiplied(products: Lookup, matrix: _Matrix, width: int) -> DataFrame:
     """Per product, as ``columns``: its baskets, its entries in the axes V, and those in X'XV for the matrix X."""
 
     def scores(cells: DataFrame) -> DataFrame:
-        work = products.table.selectExpr("code", "baskets AS work")
+        work = matrix.products.table.selectExpr("code", "baskets AS work")
         sums = (F.expr(f"sum(axes[{axis}]) AS score_{axis}") for axis in range(width))
         return products.select("code", "axes").attach(cells, ["code"], work=work).groupBy("invoice_no").agg(*sums)
 

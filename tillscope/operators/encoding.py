@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tillscope.errors import UnfitInputError
 from tillscope.functions.names import column, distinct_names
-from tillscope.operators.joins import lookup_join
+from tillscope.operators.joins import Lookup, lookup_join
 from tillscope.operators.ranking import with_position
 
 UNSEEN_CODE = -1
 MAX_DUMMY_COLUMNS = 10_000
+# A value is common if it is on more than one in this many rows, so fewer than this many are.
+_COMMON_VALUES = 200_000
 
 
 def fit_codes(table: DataFrame, category: str) -> DataFrame:
@@ -22,8 +24,20 @@ def fit_codes(table: DataFrame, category: str) -> DataFrame:
 
 
 def apply_codes(table: DataFrame, codes: DataFrame, category: str, name: str) -> DataFrame:
-    """Add each row's code as ``name``: null for null, and ``UNSEEN_CODE`` for a value without one."""
-    coded = lookup_join(table, codes.select(category, F.col("code").alias(name)), [category], "left")
+    """Add each row's code from ``fit_codes`` as ``name``: null for null, and ``UNSEEN_CODE`` for a new value.
+
+    Of a vocabulary too large to broadcast, the common values still are, so only rows with rare ones are shuffled.
+    """
+    entry = category, F.col("code").alias(name)
+    vocabulary = Lookup.of(codes, total=F.sum("rows"))
+    if vocabulary.fits_broadcast or not vocabulary.rows:
+        coded = vocabulary.select(*entry).attach(table, [category], "left")
+    else:
+        common = vocabulary.table.where(F.col("rows") > vocabulary.summary["total"] / _COMMON_VALUES)
+        tried = lookup_join(table, common.select(*entry), [category], "left")
+        is_rare = F.col(category).isNotNull() & F.isnull(name)
+        rare = vocabulary.select(*entry).attach(tried.where(is_rare).drop(name), [category], "left")
+        coded = tried.where(~is_rare).unionByName(rare)
     code = F.when(F.col(category).isNotNull(), F.coalesce(name, F.lit(UNSEEN_CODE)))
     return coded.select(*table.columns, code.alias(name))
 

@@ -23,7 +23,6 @@ from tillscope.functions.numeric import uniform_hash
 from tillscope.operators.centres import Centres, centres_sql, nearest_in, squared_distance_sql
 from tillscope.operators.joins import Lookup, lookup_join
 from tillscope.operators.kernels import starting_centres
-from tillscope.session import shuffle_partitions
 
 _log = logging.getLogger(__name__)
 
@@ -114,8 +113,7 @@ class KMeans:
             return rows.select(model).slice(0, 1).append_column("proposal", pa.array([centres.tolist()]))
 
         return (
-            sample.repartition(shuffle_partitions(sample.sparkSession), *model)
-            .groupBy(*model)
+            sample.groupBy(*model)
             .applyInArrow(propose, f"{sample.select(*model).schema.toDDL()}, proposal array<array<double>>")
             .selectExpr("*", f"{centres_sql([])} AS centres", "double(NULL) AS inertia", "double(NULL) AS shift")
         )
@@ -127,7 +125,7 @@ class KMeans:
         If it hardly changes the assignment, the present centres stand. A model that is short of centres has
         no ``shift``, and its proposal gains one on the ``spare`` point.
         """
-        outcomes = models.attach(self._try_proposals(points, models, model), model)
+        outcomes = self._try_proposals(points, models, model).join(models.table, model)
         holds = f"(shift <= {_SETTLED_SHIFT} AND reassigned <= {_SETTLED_SHARE}) IS TRUE"
         moves = f"zip_with(proposal, means, (centre, mean) -> {_distance_sql('centre', 'mean')})"
         next_shift = f"IF(spare IS NULL AND size(means) = size(proposal), array_max({moves}), NULL)"

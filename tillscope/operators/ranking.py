@@ -21,16 +21,15 @@ def running_totals(table: DataFrame, order: Sequence[str], weights: Sequence[str
         table.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()),
         last_slice=F.max("_slice"),
     )
-    slices = (seen["last_slice"] or 0) + 1
-    in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
-    summed = sliced.repartitionById(slices, "_slice").withColumns(_before_and_total(weights, in_slice))
-    if slices == 1:
-        return summed.drop("_slice")
+    sums = _before_and_total(weights, Window.partitionBy("_slice", *by).orderBy(*order))
+    if not seen["last_slice"]:
+        return sliced.withColumns(sums).drop("_slice")
 
     carried = _carried_totals(sliced, weights, by)
-    sums = [f"{weight}_{part}" for weight in weights for part in ("before", "total")]
     return (
-        summed.join(F.broadcast(carried), same_keys(["_slice", *by], "_of_"), "left")
+        sliced.repartitionById(seen["last_slice"] + 1, "_slice")
+        .withColumns(sums)
+        .join(F.broadcast(carried), same_keys(["_slice", *by], "_of_"), "left")
         .withColumns({name: F.col(name) + F.zeroifnull(f"_carried_{name}") for name in sums})
         .drop("_slice", *carried.columns)
     )

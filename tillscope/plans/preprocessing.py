@@ -62,9 +62,9 @@ def label_encode_products(spark: SparkSession, data_dir: str, output: str | None
     """A dense code for every description, stored as ``codes`` and applied in ``coded_lines``."""
     folder = output_folder(spark, output, "product-codes")
     lines = read_table(spark, data_dir, "invoice_lines")
-    codes = write_table(fit_codes(lines, "description").withColumnRenamed("rows", "lines"), folder, "codes")
+    codes = write_table(fit_codes(lines, "description"), folder, "codes")
     write_table(apply_codes(lines, codes, "description", "code"), folder, "coded_lines")
-    return codes
+    return codes.withColumnRenamed("rows", "lines")
 
 
 def income_band_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

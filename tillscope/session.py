@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -41,11 +42,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session without that setting falls back on a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and context.master.split("[")[0] not in ("local", "local-cluster"):
+    named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named and (current is None or urlparse(named).path.strip("./") not in current):
+        context.setCheckpointDir(named)
+    elif current is None:
+        if context.master.split("[")[0] not in ("local", "local-cluster"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillscope-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillscope-"))
     return context.getCheckpointDir()
 
 

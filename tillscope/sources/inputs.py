@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Collection
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillscope.functions.names import column
 from tillscope.functions.text import is_unreadable, parse_date, parse_id, parse_number, parse_text
 from tillscope.session import checkpoint
 from tillscope.sources.csv_files import read_csv_as_text
-from tillscope.sources.storage import exists
+from tillscope.sources.storage import exists, modified_at
 
 Source = DataFrame | str
 
@@ -45,10 +46,13 @@ def open_source(spark: SparkSession, source: Source) -> DataFrame:
 def source_identity(source: Source, table: DataFrame) -> str:
     """A digest by which a resumed run recognizes the ``table`` that it had read from ``source``.
 
-    A DataFrame may be recognized only within its own session, in which case a new session starts afresh.
+    A folder changes the names of its files when it is rewritten, and a single file its time. A DataFrame
+    may be recognized only within its own session, in which case a new session starts afresh.
     """
-    origin = source if isinstance(source, str) else str(source.semanticHash())
-    return hashlib.sha256("\n".join([origin, *sorted(table.inputFiles())]).encode()).hexdigest()
+    files = sorted(table.inputFiles())
+    origin = source if isinstance(source, str) else source.semanticHash()
+    version = modified_at(table.sparkSession, unquote(files[0])) if len(files) == 1 else None
+    return hashlib.sha256(repr((origin, files, version)).encode()).hexdigest()
 
 
 def conform(

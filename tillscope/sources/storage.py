@@ -40,6 +40,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(_glob(spark, pattern))
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a record written by ``write_json`` or ``commit_json``."""
     file_system, location = _locate(spark, path)
