@@ -7,7 +7,7 @@ Recency is not stored, because it changes for everyone whenever anyone buys. It
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.incremental.loads import Batches, of_same_invoices, unapplied
+from tillscope.incremental.loads import STORED, Batches, is_arrival, of_same_invoices, unapplied
 from tillscope.operators.rfm import with_recency
 from tillscope.session import checkpoint, concurrently
 from tillscope.sources.state import BatchStore, KeyedTable
@@ -46,10 +46,10 @@ def _invoice_parts(store: BatchStore, lines: DataFrame) -> DataFrame:
         F.max("invoice_date").alias("last_purchase"), F.sum("total_price").alias("monetary")
     )
     if store.has(COUNTED_INVOICES):
-        counted = of_same_invoices(store.read(COUNTED_INVOICES), lines).withColumn("batch", F.lit(-1))
+        counted = of_same_invoices(store.read(COUNTED_INVOICES), lines).withColumn("batch", F.lit(STORED))
         parts = parts.unionByName(counted, allowMissingColumns=True)
     is_new = F.col("batch") == F.min("batch").over(Window.partitionBy(*INVOICE_KEY))
-    return parts.withColumn("is_new", is_new).where("batch >= 0")
+    return parts.withColumn("is_new", is_new).where(is_arrival())
 
 
 def stored_rfm(store: BatchStore) -> DataFrame:

@@ -1,21 +1,42 @@
 """Catching a stored result up with the loads that it has not seen, one batch per calendar month."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import Any
+from datetime import date
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import day, moment, period_start
 from tillscope.operators.joins import Lookup
+from tillscope.session import output_folder
 from tillscope.sources.state import BatchStore
+from tillscope.sources.storage import write_table
 
 # The facts to record with each batch, by batch number.
 Batches = Mapping[int, Mapping[str, Any]]
 # Takes the lines of some batches, marked in a column ``batch``, and commits those batches in order.
 Merge = Callable[[BatchStore, DataFrame, Batches], None]
 
-_LINES_PER_CORE = 500_000
+# The batch under which stored rows take part in a merge: earlier than any real one.
+STORED = -1
+
+_LINES_PER_CORE = 1_000_000
+_SCANS_WORTH_A_COPY = 2
+
+
+class _Load(NamedTuple):
+    """The unseen ``lines`` of one ``month``, the last of which was loaded at ``through``."""
+
+    batch: int
+    month: date
+    through: str
+    lines: int
+
+
+def is_arrival() -> Column:
+    """Whether a row comes from a batch that is being merged, and not from the store."""
+    return F.col("batch") > STORED
 
 
 def loaded_between(lines: DataFrame, after: str | None, through: str | None = None) -> DataFrame:
@@ -49,22 +70,29 @@ def merge_monthly_loads(store: BatchStore, lines: DataFrame, merge: Merge, lines
     """
     unseen = loaded_between(lines, store.facts.get("loaded_through"))
     month = period_start(F.col("loaded_at"), "month")
-    extent = F.max("loaded_at").cast("string").alias("end"), F.count("*").alias("lines")
-    months = sorted(unseen.groupBy(month.alias("start")).agg(*extent).collect())
-    if not months and store.last_batch < 0:
-        merge(store, unseen.withColumn("batch", F.lit(0)), {0: {}})
-    for due in _passes(months, lines_per_pass or _LINES_PER_CORE * store.spark.sparkContext.defaultParallelism):
-        first = store.last_batch + 1
-        batch = F.array_position(F.array(*(day(load.start) for load in due)), month).cast("int") + (first - 1)
-        facts = [{"month": load.start.isoformat(), "loaded_through": load.end} for load in due]
-        arrivals = loaded_between(lines, store.facts.get("loaded_through"), due[-1].end)
-        merge(store, arrivals.withColumn("batch", batch), dict(enumerate(facts, start=first)))
-
-
-def _passes(months: Sequence[Row], lines_per_pass: int) -> Iterator[list[Row]]:
+    extent = F.max("loaded_at").cast("string"), F.count("*")
+    found = sorted(unseen.groupBy(month).agg(*extent).collect())
+    loads = [_Load(number, *row) for number, row in enumerate(found, start=store.last_batch + 1)]
+    if not loads:
+        if store.last_batch < 0:
+            merge(store, unseen.withColumn("batch", F.lit(0)), {0: {}})
+        return
+
+    place = F.array_position(F.array(*(day(load.month) for load in loads)), month).cast("int")
+    backlog = loaded_between(unseen, None, loads[-1].through).withColumn("batch", place + store.last_batch)
+    passes = list(_passes(loads, lines_per_pass or _LINES_PER_CORE * store.spark.sparkContext.defaultParallelism))
+    if len(passes) > _SCANS_WORTH_A_COPY:
+        # Spark skips no Parquet data on a timestamp_ntz, so every pass would otherwise read the whole table.
+        backlog = write_table(backlog, output_folder(store.spark, None, "backlog"), "lines", ["batch"])
+    for due in passes:
+        batches = {load.batch: {"month": load.month.isoformat(), "loaded_through": load.through} for load in due}
+        merge(store, backlog.where(F.col("batch").between(min(batches), max(batches))), batches)
+
+
+def _passes(loads: Sequence[_Load], lines_per_pass: int) -> Iterator[list[_Load]]:
     due = []
-    for month in months:
-        due.append(month)
-        if sum(load.lines for load in due) >= lines_per_pass or month is months[-1]:
+    for load in loads:
+        due.append(load)
+        if sum(waiting.lines for waiting in due) >= lines_per_pass or load is loads[-1]:
             yield due
             due = []

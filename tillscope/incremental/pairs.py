@@ -7,7 +7,7 @@ basket, and how a line that is sent again is recognized.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.incremental.loads import Batches, of_same_invoices, unapplied
+from tillscope.incremental.loads import STORED, Batches, is_arrival, of_same_invoices, unapplied
 from tillscope.operators.joins import hot_keys, salted_join
 from tillscope.session import checkpoint, concurrently
 from tillscope.sources.state import BatchStore, KeyedTable
@@ -23,13 +23,14 @@ def merge_all_pairs(store: BatchStore, lines: DataFrame, batches: Batches) -> No
     lines, numbers = unapplied(store, lines, batches)
     if not numbers:
         return
-    items = touched_baskets(store, lines)
-    invoices = checkpoint(invoice_changes(items))
+    items = checkpoint(first_batch(with_stored_items(store, lines), *ITEM_KEY))
+    new_pairs = F.count_if(is_arrival()).cast("double") * F.count("*")
+    invoices = checkpoint(items.groupBy("invoice_no").agg(F.min("batch").alias("batch"), new_pairs.alias("work")))
     new_items, pairs, opened = concurrently(
         store.spark,
-        lambda: store.stage_batches(ITEMS, items.where("batch IS NOT NULL"), numbers),
+        lambda: store.stage_batches(ITEMS, items.where(is_arrival()), numbers),
         lambda: store.stage_batches(PAIRS, _pairs_formed(items, invoices), numbers),
-        lambda: dict(invoices.groupBy("opened").count().collect()),
+        lambda: dict(invoices.groupBy("batch").count().collect()),
     )
     for number in numbers:
         total = store.facts.get("total_baskets", 0) + opened.get(number, 0)
@@ -41,20 +42,17 @@ def stored_pair_counts(store: BatchStore) -> DataFrame:
     return store.read(PAIRS).withColumn("support", F.col("baskets") / store.facts["total_baskets"])
 
 
-def touched_baskets(store: BatchStore, lines: DataFrame) -> DataFrame:
-    """All products of the invoices on ``lines``, each with the ``batch`` that first brought it; null if stored."""
-    items = lines.select(*ITEM_KEY, "batch")
-    if store.has(ITEMS):
-        items = items.union(of_same_invoices(store.read(ITEMS), lines).select(*ITEM_KEY, F.lit(-1)))
-    return checkpoint(items.groupBy(*ITEM_KEY).agg(F.expr("nullif(min(batch), -1) AS batch")))
+def with_stored_items(store: BatchStore, lines: DataFrame) -> DataFrame:
+    """The products on ``lines`` with their ``batch``, and as ``STORED`` those already known on the same invoices."""
+    arrived = lines.select(*ITEM_KEY, "batch")
+    if not store.has(ITEMS):
+        return arrived
+    return arrived.union(checkpoint(of_same_invoices(store.read(ITEMS), lines)).select(*ITEM_KEY, F.lit(STORED)))
 
 
-def invoice_changes(items: DataFrame) -> DataFrame:
-    """Per invoice of ``touched_baskets``: the batch that ``opened`` it, if any, and the ``work`` of its new pairs."""
-    return items.groupBy("invoice_no").agg(
-        F.expr("IF(count(batch) = count(*), min(batch), NULL) AS opened"),
-        F.expr("double(count(batch)) * count(*) AS work"),
-    )
+def first_batch(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each key once, with the ``batch`` that first brought it."""
+    return rows.groupBy(*keys).agg(F.min("batch").alias("batch"))
 
 
 def _pairs_formed(items: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -66,8 +64,8 @@ def _pairs_formed(items: DataFrame, invoices: DataFrame) -> DataFrame:
     partners = items.selectExpr("invoice_no", "description AS partner", "batch AS partner_batch")
     first, second = F.least("description", "partner"), F.greatest("description", "partner")
     return (
-        salted_join(items.where("batch IS NOT NULL"), partners, ["invoice_no"], hot_keys(invoices, ["invoice_no"]))
-        .where("partner_batch IS NULL OR partner_batch < batch OR (partner_batch = batch AND partner <= description)")
+        salted_join(items.where(is_arrival()), partners, ["invoice_no"], hot_keys(invoices, ["invoice_no"]))
+        .where("partner_batch < batch OR (partner_batch = batch AND partner <= description)")
         .groupBy("batch", first.alias("first_product"), second.alias("second_product"))
         .agg(F.count("*").alias("baskets"))
     )

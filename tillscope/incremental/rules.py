@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.numeric import count_reaching
-from tillscope.incremental.loads import of_same_invoices
-from tillscope.incremental.pairs import ITEM_KEY, ITEMS, PAIRS, invoice_changes, touched_baskets
+from tillscope.incremental.loads import STORED, is_arrival, of_same_invoices
+from tillscope.incremental.pairs import ITEM_KEY, ITEMS, PAIRS, first_batch, with_stored_items
 from tillscope.operators.baskets import product_counts
 from tillscope.operators.joins import Lookup
 from tillscope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, has_support, pair_rules
@@ -26,14 +26,13 @@ def merge_rules(store: BatchStore, lines: DataFrame, batch: int, thresholds: Thr
     """Take in one batch of ``basket_lines``, unless it is applied already, and replace the stored ``RULES``."""
     if batch <= store.last_batch:
         return
-    items = touched_baskets(store, lines.withColumn("batch", F.lit(batch)))
-    arrived = items.where("batch IS NOT NULL").select(*ITEM_KEY)
-    new_items, products, opened = concurrently(
+    items = with_stored_items(store, lines.withColumn("batch", F.lit(batch)))
+    new_items, opened = concurrently(
         store.spark,
-        lambda: store.stage(ITEMS, arrived),
-        lambda: store.stage(_PRODUCTS, product_counts(arrived)),
-        invoice_changes(items).where("opened IS NOT NULL").count,
+        lambda: store.stage(ITEMS, first_batch(items, *ITEM_KEY).where(is_arrival()).drop("batch")),
+        first_batch(items, "invoice_no").where(is_arrival()).count,
     )
+    products = store.stage(_PRODUCTS, product_counts(store.rows_of(new_items)))
     total = store.facts.get("total_baskets", 0) + opened
     tracked = _tracked_products(store, store.preview(products), total, thresholds.min_support)
     pairs = store.stage(PAIRS, _tracked_pairs(store, items, tracked), replaces=True)
@@ -54,13 +53,13 @@ def _tracked_products(store: BatchStore, products: DataFrame, total_baskets: int
 
 
 def _tracked_pairs(store: BatchStore, items: DataFrame, tracked: Lookup) -> DataFrame:
-    """The whole pair table after the batch whose ``touched_baskets`` are ``items``."""
+    """The whole pair table after a batch, given its ``items`` along with the stored ones."""
     if not store.has(PAIRS):
         return PAIRS.fold(_pair_changes(items, tracked))
     if tracked.summary["promotions"]:
         stored = store.read(ITEMS)
         holders = tracked.where("promoted").attach(stored, ["description"], "left_semi")
-        items = items.unionByName(of_same_invoices(stored, holders), allowMissingColumns=True)
+        items = items.unionByName(of_same_invoices(stored, holders).withColumn("batch", F.lit(STORED)))
     kept = store.read(PAIRS)
     for side in PAIRS.keys:
         kept = tracked.select(F.col("description").alias(side)).attach(kept, [side], "left_semi")
@@ -69,7 +68,7 @@ def _tracked_pairs(store: BatchStore, items: DataFrame, tracked: Lookup) -> Data
 
 def _pair_changes(items: DataFrame, tracked: Lookup) -> DataFrame:
     """Each basket adds its pairs as it is now, and takes back those that it had been counted for."""
-    counted = "batch IS NULL AND NOT promoted"
+    counted = f"batch = {STORED} AND NOT promoted"
     return (
         tracked.attach(items, ["description"])
         .groupBy("invoice_no")

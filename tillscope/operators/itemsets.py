@@ -190,7 +190,7 @@ def sampled_itemsets(
     invoices = lines.agg(estimate).first()[0]
     if invoices > wanted:
         drawn = uniform_hash(F.col("invoice_no"), F.lit(seed)) < wanted / invoices
-        lines = checkpoint(lines.where(drawn).select("invoice_no", "description").distinct())
+        lines = checkpoint(lines.where(drawn).select("invoice_no", "description"))
     return frequent_itemsets(lines, min_support)
 
 

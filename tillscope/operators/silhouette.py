@@ -172,10 +172,13 @@ def _tile_sums(cells: DataFrame, count: int, cell: list[str], cluster: str, by:
                 parts.append(pa.table(columns, schema=arrow_schema))
         return pa.concat_tables(parts).combine_chunks()
 
+    # Tiles are dealt to the tasks in turn: there are too few for hashing to spread them evenly.
+    turn = F.expr("second * (second + 1L) DIV 2 + first") + F.hash(F.lit(0), *by)
     return (
         cells.selectExpr("*", f"pmod(hash(cell), {blocks}) AS block", f"explode(sequence(0, {blocks - 1})) AS partner")
         .selectExpr("* EXCEPT (partner)", "least(block, partner) AS first", "greatest(block, partner) AS second")
-        .repartition(tasks, *by, "first", "second")
-        .groupBy(*by, "first", "second")
+        .withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", *by, "first", "second")
         .applyInArrow(sum_tile, schema)
     )

@@ -87,7 +87,8 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_counts_incremental_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored product and pair counts, after merging in each month of loads that they have not seen."""
     store = BatchStore(spark, output_folder(spark, output, "pair-counts"))
-    merge_monthly_loads(store, purchases(spark, data_dir), merge_all_pairs)
+    lines = purchases(spark, data_dir).select("invoice_no", "description", "loaded_at")
+    merge_monthly_loads(store, lines, merge_all_pairs)
     return stored_pair_counts(store)
 
 

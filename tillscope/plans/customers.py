@@ -41,7 +41,8 @@ def rfm_from_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_incremental_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored RFM table, after merging in each month of loads that it has not seen."""
     store = BatchStore(spark, output_folder(spark, output, "stored-rfm"))
-    merge_monthly_loads(store, valid_sales(spark, data_dir), merge_customers)
+    lines = valid_sales(spark, data_dir).select("customer_id", "invoice_no", "invoice_date", "total_price", "loaded_at")
+    merge_monthly_loads(store, lines, merge_customers)
     return stored_rfm(store)
 
 

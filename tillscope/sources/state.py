@@ -92,6 +92,10 @@ class BatchStore:
         """The whole table as it will be once ``staged`` is committed."""
         return self._scan(staged.table, **self._entry(staged))
 
+    def rows_of(self, staged: Staged) -> DataFrame:
+        """The staged rows alone."""
+        return self._scan(staged.table, staged.schema, staged.folders)
+
     def stage(self, table: Table, rows: DataFrame, replaces: bool = False) -> Staged:
         """Write rows for a coming commit. Those of a keyed table, one per key, insert or update."""
         folder = f"{_name(table)}/{uuid.uuid4().hex}"
