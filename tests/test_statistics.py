@@ -10,6 +10,7 @@ from tillscope.operators.sketches import heavy_hitters
 from tillscope.operators.statistics import box_summary, describe, frequency_table, linear_trend, outliers
 from tillscope.session import local_table
 
+# Sample delivery times in minutes, and sample ages in years.
 DELIVERY_TIMES = [20, 22, 23, 25, 25, 26, 27, 28, 30, 40, 50]
 AGES = [18, 20, 22, 23, 25, 25, 26, 28, 29, 30, 31, 32, 34, 35, 36, 37, 38, 40, 42, 45]
 

@@ -49,7 +49,8 @@ def test_a_later_run_takes_in_only_the_new_files(spark, small_dir, tmp_path, out
 def test_online_centres_forget_half_of_the_past_in_one_half_life(spark, tmp_path, output, files_per_batch):
     add_file(tmp_path, "invoice_lines", [line(1, when="2025-01-01", unit_price=80.0)])
     late = line(1, when="2025-01-01", unit_price=20.0, loaded_at=at("2025-04-11"))
-    add_file(tmp_path, "invoice_lines", [late, line(2, when="2025-04-11")])
+    wrong_year = line(2, when="2205-04-11", loaded_at=at("2025-04-11"))
+    add_file(tmp_path, "invoice_lines", [late, wrong_year])
     lines = stream_table(spark, str(tmp_path), "invoice_lines", files_per_batch)
     model = SegmentModel((1, 1, 1), [(0, 0, 0), (900, 900, 900)])
     follow_segments(lines, output, model, half_life_days=100).awaitTermination()

@@ -11,7 +11,7 @@ neither weights nor groups. Here every step is a map-side aggregation that can s
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,10 +22,11 @@ from tillscope.operators.baskets import basket_totals
 from tillscope.operators.joins import Lookup, lookup_join
 from tillscope.session import checkpoint, checkpoint_with
 
-# These limits choose between exact methods, so no result depends on them. A basket with more codes than the first
-# is worth a closer look before it is paired. Once no basket can add more codes to an itemset than the second, and
-# the average one no more subsets of them than the third, all the remaining sizes are counted in one step.
+# These limits only choose between exact methods, so no result depends on them.
+# A basket with more codes than this is worth a closer look before it is paired.
 _LONG_BASKET = 2000
+# All the remaining sizes are counted in one step once the codes that baskets can still add to an itemset are
+# at most this many, and have on average at most this many subsets.
 _SHORT_REST = 16
 _FEW_SUBSETS = 16
 
@@ -43,6 +44,10 @@ class CodedBaskets:
     baskets: DataFrame
     by: Sequence[str]
 
+    def where(self, condition: str) -> "CodedBaskets":
+        """Only the baskets that meet ``condition``, under the same codes."""
+        return replace(self, baskets=self.baskets.where(condition))
+
 
 def code_baskets(
     lines: DataFrame,

@@ -21,7 +21,8 @@ MEASURES = ("recency", "frequency", "monetary")
 RFM_COLUMNS = ("customer_id", *MEASURES)
 
 
-def _recency(last_purchase: Column, overall_last: Column) -> Column:
+def recency(last_purchase: Column, overall_last: Column) -> Column:
+    """The days since a purchase, where the latest of all counts as 1."""
     return whole_days(last_purchase, overall_last) + 1
 
 
@@ -44,9 +45,9 @@ def with_recency(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     else:
         totals, seen = checkpoint_with(totals, last=F.max("last_purchase").cast("string"))
         overall_last = moment(seen["last"])
-    recency = _recency(F.col("last_purchase"), overall_last).alias("recency")
     leading = [*by, "customer_id", "last_purchase"]
-    return totals.select(*leading, recency, *totals.drop(*leading, "overall_last").columns)
+    trailing = [name for name in totals.columns if name not in (*leading, "overall_last")]
+    return totals.select(*leading, recency(F.col("last_purchase"), overall_last).alias("recency"), *trailing)
 
 
 def rfm(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -77,8 +78,8 @@ def rfm_then_and_now(lines: DataFrame, cutoff: str) -> DataFrame:
     )
     return totals.withColumns(
         {
-            "recency": _recency(F.col("last_purchase"), moment(last["now"])),
-            "earlier_recency": _recency(F.col("earlier_last_purchase"), moment(last["then"])),
+            "recency": recency(F.col("last_purchase"), moment(last["now"])),
+            "earlier_recency": recency(F.col("earlier_last_purchase"), moment(last["then"])),
         }
     )
 
@@ -109,7 +110,7 @@ def rfm_snapshots(lines: DataFrame, unit: str) -> DataFrame:
     return (
         with_summary(running, calendar)
         .selectExpr(*running.columns, f"inline(slice(calendar, {first}, {following} - {first}))")
-        .withColumn("recency", _recency(F.col("last_purchase"), F.col("overall_last")))
+        .withColumn("recency", recency(F.col("last_purchase"), F.col("overall_last")))
         .select(unit, *RFM_COLUMNS)
     )
 

@@ -1,7 +1,5 @@
 """How association rules fare over time. A basket is dated by its earliest line."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +17,9 @@ def monthly_trend(lines: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS)
     """Find the rules over all baskets, then measure each in every ``month`` that has a basket."""
     coded = code_baskets(lines, thresholds.min_support, period=period_start(F.min("invoice_date"), "month"))
     itemsets = checkpoint(mine(coded))
-    dated = replace(coded, baskets=coded.baskets.where("period IS NOT NULL"))
     rules = rule_counts(itemsets, thresholds).select(*_COUNT_OF_SIDE)
     return (
-        _recount(rules, itemsets, dated)
+        _recount(rules, itemsets, coded.where("period IS NOT NULL"))
         .where("period IS NOT NULL")
         .select("antecedents", "consequents", F.col("period").alias("month"), "baskets", *measures())
     )
@@ -39,9 +36,10 @@ def holdout_check(lines: DataFrame, cutoff: str, thresholds: Thresholds = DEFAUL
         period=F.min("invoice_date") >= moment(cutoff),
         totals=basket_totals(lines.where(F.col("invoice_date") < moment(cutoff))),
     )
-    itemsets = checkpoint(mine(replace(coded, baskets=coded.baskets.where("NOT period")), max_size=2))
+    earlier, later = coded.where("NOT period"), coded.where("period")
+    itemsets = checkpoint(mine(earlier, max_size=2))
     rules = rule_counts(itemsets, thresholds).select(*_COUNT_OF_SIDE, *measures("train_"))
-    return _recount(rules, itemsets, replace(coded, baskets=coded.baskets.where("period"))).select(
+    return _recount(rules, itemsets, later).select(
         F.expr("antecedents[0] AS antecedent"),
         F.expr("consequents[0] AS consequent"),
         "train_support",

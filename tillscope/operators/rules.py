@@ -29,6 +29,8 @@ class Thresholds:
 
 
 DEFAULT_THRESHOLDS = Thresholds()
+# The area of the chart bubble of a rule with a support of 1.
+BUBBLE_SCALE = 2000
 
 
 # The expressions below read a rule's four counts: ``baskets`` with both sides, ``antecedent_baskets``,
@@ -123,7 +125,7 @@ def top_rules(rules: DataFrame, count: int = 10) -> DataFrame:
             "place + 1 AS rank",
             "rule.*",
             "concat(array_join(rule.antecedents, ', '), ' → ', array_join(rule.consequents, ', ')) AS label",
-            "rule.support * 2000 AS bubble_size",
+            f"rule.support * {BUBBLE_SCALE} AS bubble_size",
         )
     )
 

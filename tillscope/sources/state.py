@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.errors import NoRowsError
 from tillscope.session import local_table
 from tillscope.sources.storage import commit_json, last_name, matching_names, read_json
 
@@ -86,6 +87,8 @@ class BatchStore:
 
     def read(self, table: Table) -> DataFrame:
         """The table's committed rows."""
+        if not self.has(table):
+            raise NoRowsError(f"no batch has written {_name(table)} under {self._folder} yet")
         return self._scan(table, **self._head["tables"][_name(table)])
 
     def preview(self, staged: Staged) -> DataFrame:

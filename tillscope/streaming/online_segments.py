@@ -11,15 +11,16 @@ Segments start from a given model and keep their numbers, so each keeps its mean
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillscope.functions.dates import elapsed_days, moment, period_start, whole_days
+from tillscope.functions.dates import day, elapsed_days, moment, period_start
 from tillscope.incremental.customers import COUNTED_INVOICES, INVOICE_KEY
 from tillscope.incremental.loads import of_same_invoices
-from tillscope.operators.centres import move_centres
+from tillscope.operators.centres import Centres, Iteration, move_centres
 from tillscope.operators.cleaning import segmentation_lines
+from tillscope.operators.rfm import recency
 from tillscope.operators.segments import CENTRE_SCHEMA, COORDINATES, SegmentModel
 from tillscope.session import checkpoint, concurrently, local_table
 from tillscope.sources.state import BatchStore
@@ -27,7 +28,7 @@ from tillscope.streaming.runner import start
 
 CENTRE_HISTORY = "centre_history"
 PROFILES = "profiles"
-_FADING = ("last_purchase", "frequency", "monetary")
+_PROFILE_COLUMNS = ("customer_id", "last_purchase", "frequency", "monetary")
 _HISTORY_SCHEMA = f"step int, as_of timestamp_ntz, segment int, customers bigint, weight double, {CENTRE_SCHEMA}"
 
 
@@ -35,10 +36,38 @@ _HISTORY_SCHEMA = f"step int, as_of timestamp_ntz, segment int, customers bigint
 class _Drift:
     """Where the centres stand after ``steps`` updates, the last as of the sale time ``clock``."""
 
-    steps: int
-    clock: str | None
-    centres: list[list[float]]
+    centres: Centres
     weights: list[float]
+    members: list[int]
+    steps: int = 0
+    clock: str | None = None
+
+    def share_kept(self, until: str, half_life_days: float) -> float:
+        """How much of what counts now will still count at a later time."""
+        elapsed = datetime.fromisoformat(until) - datetime.fromisoformat(self.clock or until)
+        return 0.5 ** (elapsed / timedelta(days=half_life_days))
+
+    def toward(self, target: Iteration, clock: str, kept: float) -> "_Drift":
+        """Move the centres toward their members' means.
+
+        The members fill the weight that has faded since the last update, so the centres move at the
+        pace of the half-life however often batches come.
+        """
+        centres, weights = [], []
+        for old, weight, mean, members in zip(self.centres, self.weights, target.centres, target.members, strict=True):
+            pull = members * (1 - kept) if self.steps else members
+            weights.append(weight * kept + pull)
+            share = pull / weights[-1] if pull else 0.0
+            centres.append([was + share * (now - was) for was, now in zip(old, mean, strict=True)])
+        return _Drift(centres, weights, target.members, self.steps + 1, clock)
+
+    def rows(self) -> list[tuple]:
+        """One row of ``CENTRE_HISTORY`` for each segment."""
+        as_of = datetime.fromisoformat(self.clock)
+        return [
+            (self.steps, as_of, segment, self.members[segment], self.weights[segment], *centre)
+            for segment, centre in enumerate(self.centres)
+        ]
 
 
 def follow_segments(
@@ -54,22 +83,19 @@ def follow_segments(
     A batch makes one update. One that spans a backlog makes one for each ``replay_unit`` of
     ``loaded_at`` in it, so that the centres travel through the history and do not jump to its end.
     """
+    opening = _Drift(model.centres, [0.0] * len(model.centres), [0] * len(model.centres))
 
     def apply(store: BatchStore, rows: DataFrame, batch: int) -> None:
-        opening = _Drift(0, None, [list(centre) for centre in model.centres], [0.0] * len(model.centres))
-        drift = _Drift(**store.facts["drift"]) if store.facts else opening
         sales = _sales(store, rows, replay_unit)
-        profiles = store.read(PROFILES) if store.has(PROFILES) else sales.select("customer_id", *_FADING).limit(0)
-        history = []
+        profiles = store.read(PROFILES) if store.has(PROFILES) else sales.select(*_PROFILE_COLUMNS).limit(0)
+        drift, history = _Drift(**store.facts.get("drift", asdict(opening))), []
         for period, last_sale in sorted(sales.groupBy("period").agg(F.max("last_purchase").cast("string")).collect()):
             clock = max(last_sale, drift.clock or last_sale)
-            kept = 0.5 ** (_days_between(drift.clock or clock, clock) / half_life_days)
-            profiles = _faded(profiles, kept, sales.where(F.col("period") == period), clock, half_life_days)
-            drift, members = _advance(drift, profiles, model, clock, kept)
-            history += [
-                (drift.steps, datetime.fromisoformat(clock), segment, members[segment], drift.weights[segment], *centre)
-                for segment, centre in enumerate(drift.centres)
-            ]
+            kept = drift.share_kept(clock, half_life_days)
+            profiles = _faded(profiles, kept, sales.where(F.col("period") == day(period)), clock, half_life_days)
+            points = model.locate(profiles.withColumn("recency", recency(F.col("last_purchase"), moment(clock))))
+            drift = drift.toward(move_centres(points, COORDINATES, drift.centres), clock, kept)
+            history += drift.rows()
         staged = concurrently(
             store.spark,
             lambda: store.stage(PROFILES, profiles, replaces=True),
@@ -82,33 +108,28 @@ def follow_segments(
     return start(needed, output, apply, interval)
 
 
-def _days_between(earlier: str, later: str) -> float:
-    return (datetime.fromisoformat(later) - datetime.fromisoformat(earlier)) / timedelta(days=1)
-
-
 def _sales(store: BatchStore, lines: DataFrame, unit: str) -> DataFrame:
-    """Spend by load ``period``, invoice and sale time. ``frequency`` is 1 on a new invoice's first row."""
+    """Spend and last sale time by load ``period`` and invoice. ``frequency`` is 1 on a new invoice's first row.
+
+    No sale counts as later than its load, or one mistyped year would make everything else fade for good.
+    """
     period = period_start(F.col("loaded_at"), unit).alias("period")
-    sales = lines.groupBy(period, *INVOICE_KEY, F.col("invoice_date").alias("last_purchase")).agg(
-        F.sum("total_price").alias("monetary")
+    sales = lines.groupBy(period, *INVOICE_KEY).agg(
+        F.max(F.least("invoice_date", "loaded_at")).alias("last_purchase"), F.sum("total_price").alias("monetary")
     )
     if store.has(COUNTED_INVOICES):
         sales = sales.unionByName(of_same_invoices(store.read(COUNTED_INVOICES), lines), allowMissingColumns=True)
-    arrival = Window.partitionBy(*INVOICE_KEY).orderBy(F.asc_nulls_first("period"), "last_purchase")
+    arrival = Window.partitionBy(*INVOICE_KEY).orderBy(F.asc_nulls_first("period"))
     opens = (F.row_number().over(arrival) == 1).cast("double")
     return checkpoint(sales.withColumn("frequency", opens).where("period IS NOT NULL"))
 
 
 def _faded(profiles: DataFrame, kept: float, sales: DataFrame, clock: str, half_life_days: float) -> DataFrame:
     """The profiles as of ``clock``: the share ``kept`` of the old ones, plus the new sales by their age."""
-
-    def weighed(rows: DataFrame, weight: Column) -> DataFrame:
-        return rows.select("customer_id", *_FADING, weight.alias("weight"))
-
     by_age = F.pow(0.5, elapsed_days(F.col("last_purchase"), moment(clock)) / half_life_days)
     return checkpoint(
-        weighed(profiles, F.lit(kept))
-        .union(weighed(sales, by_age))
+        profiles.select(*_PROFILE_COLUMNS, F.lit(kept).alias("weight"))
+        .union(sales.select(*_PROFILE_COLUMNS, by_age))
         .groupBy("customer_id")
         .agg(
             F.expr("max(last_purchase) AS last_purchase"),
@@ -116,22 +137,3 @@ def _faded(profiles: DataFrame, kept: float, sales: DataFrame, clock: str, half_
             F.expr("sum(monetary * weight) AS monetary"),
         )
     )
-
-
-def _advance(
-    drift: _Drift, profiles: DataFrame, model: SegmentModel, clock: str, kept: float
-) -> tuple[_Drift, list[int]]:
-    """Move the centres toward their members, and return the members' numbers too.
-
-    The members fill the weight that has faded since the last update, so the centres move at the
-    pace of the half-life however often batches come.
-    """
-    points = model.locate(profiles.withColumn("recency", whole_days(F.col("last_purchase"), moment(clock)) + 1))
-    moved = move_centres(points, COORDINATES, drift.centres)
-    centres, weights = [], []
-    for old, weight, mean, members in zip(drift.centres, drift.weights, moved.centres, moved.members, strict=True):
-        pull = members * (1 - kept) if drift.steps else members
-        weights.append(weight * kept + pull)
-        share = pull / weights[-1] if pull else 0.0
-        centres.append([was + share * (now - was) for was, now in zip(old, mean, strict=True)])
-    return _Drift(drift.steps + 1, clock, centres, weights), moved.members
