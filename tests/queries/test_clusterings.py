@@ -1,4 +1,4 @@
-"""The queries that fit or judge clusters are compared with brute force."""
+"""The queries that fit or assess clusters are compared with brute force."""
 
 import numpy as np
 import pytest

@@ -28,8 +28,10 @@ def squared_distances(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
 
     A matrix product does the bulk; the few results that it leaves to cancellation are redone directly.
     """
-    lengths = np.einsum("ij,ij->i", points, points)[:, None] + np.einsum("ij,ij->i", anchors, anchors)
-    squared = lengths - 2 * points @ anchors.T
+    lengths = np.einsum("ij,ij->i", points, points)[:, None]
+    squared = -2 * points @ anchors.T
+    squared += lengths
+    squared += np.einsum("ij,ij->i", anchors, anchors)
     rows, columns = np.divmod(np.flatnonzero(squared <= 1e-8 * lengths), len(anchors))
     squared[rows, columns] = np.square(points[rows] - anchors[columns]).sum(axis=1)
     return squared
@@ -46,7 +48,7 @@ def distance_sums(cells: pa.Table, anchors: pa.Table) -> tuple[np.ndarray, np.nd
     members = anchors["members"].to_numpy().astype(float)
     are_points = not (variances.any() or anchor_variances.any())
     least, most = np.empty((2, len(means)))
-    step = max(32, _DISTANCES_AT_ONCE // len(members))
+    step = max(64, _DISTANCES_AT_ONCE // len(members))
     for rows in (slice(start, start + step) for start in range(0, len(means), step)):
         squared = squared_distances(means[rows], anchor_means)
         least[rows] = most[rows] = np.sqrt(squared) @ members

@@ -1,4 +1,4 @@
-"""Queries that fit, apply and judge customer segmentations."""
+"""Queries that fit, apply and assess customer segmentations."""
 
 from collections.abc import Sequence
 

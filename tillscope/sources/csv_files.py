@@ -16,7 +16,7 @@ _DIALECT = {
 }
 
 # A file whose fields may hold line breaks is read by one task, so files are kept to a task's size.
-_ROWS_PER_FILE = 250_000
+_ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(table: DataFrame, folder: str, name: str) -> str:
