@@ -8,7 +8,7 @@ from tests import brute_force
 from tillscope.errors import NoRowsError
 from tillscope.operators.segments import STANDARD_MODEL
 from tillscope.plans.segments import FIXED_START
-from tillscope.plans.shared_sql import SEGMENTED, VALID_SALES, rfm_of
+from tillscope.plans.shared_sql import SEGMENTED, VALID_SALES, exports_of, rfm_of
 
 MEASURES = ["recency", "frequency", "monetary"]
 CUSTOMERS = f"WITH {SEGMENTED} SELECT * FROM segmented ORDER BY customer_id"
@@ -41,6 +41,42 @@ def test_segmentation_clusters_the_standardized_measures(run):
     brute_force.assert_is_kmeans(brute_force.z_scores(found[MEASURES]), found.cluster, 4)
 
 
+@pytest.mark.parametrize("name", ["nightly_retail_refresh"])
+def test_the_first_release_clusters_the_customers_of_loads_and_distinct_exports(run):
+    sale = "customer_id, invoice_no::VARCHAR AS invoice_no, invoice_date, total_price"
+    wanted = run.sql(f"""
+        WITH distinct_files AS (SELECT min(file_id) AS file_id, content FROM invoice_files GROUP BY file_name, content),
+        {VALID_SALES}, {exports_of("distinct_files")},
+        all_sales AS (SELECT {sale} FROM sales UNION ALL SELECT {sale} FROM export_sales)
+        {rfm_of("all_sales")} ORDER BY customer_id""")
+    found = run.frame("customer_id")
+    assert_same_customers(found, wanted)
+    brute_force.assert_is_kmeans(brute_force.z_scores(found[MEASURES]), found.cluster, 4)
+
+
+@pytest.mark.parametrize("name", ["stream_online_segments"])
+def test_online_centres_equal_a_replay_that_refades_the_whole_history_each_quarter(run):
+    sales = run.sql(f"""
+        WITH {VALID_SALES}
+        SELECT epoch(date_trunc('quarter', loaded_at)) AS period, customer_id, sum(total_price) AS monetary,
+               epoch_us(max(least(invoice_date, loaded_at))) AS sold,
+               (period = min(period) OVER (PARTITION BY customer_id, invoice_no))::INT AS frequency
+        FROM sales GROUP BY period, customer_id, invoice_no""")
+    day, centres, weights, before = 86_400_000_000, np.array(STANDARD_MODEL.centres), np.zeros(4), None
+    for period, (_, found) in zip(np.unique(sales.period), run.frame("step", "segment").groupby("step"), strict=True):
+        history = sales[sales.period <= period]
+        now, customers = history.sold.max(), history.customer_id
+        faded = history[["frequency", "monetary"]].mul(0.5 ** ((now - history.sold) / (365 * day)), axis=0)
+        recency = 1 + (now - history.sold.groupby(customers).max()) // day
+        points = np.column_stack([recency, faded.groupby(customers).sum()]) / STANDARD_MODEL.scales
+        means, labels = brute_force.lloyd(points, centres, 1)
+        kept = 0 if before is None else 0.5 ** ((now - before) / (365 * day))
+        pull = np.bincount(labels, minlength=4) * (1 - kept)
+        weights, before = weights * kept + pull, now
+        centres = centres + (pull / weights.clip(1e-300))[:, None] * (means - centres)
+        assert_allclose(found.filter(like="centre_"), centres, rtol=1e-6)
+
+
 @pytest.mark.parametrize("name", ["kmeans_fixed_start"])
 def test_fixed_start_makes_exactly_ten_iterations(run):
     points = brute_force.z_scores(run.sql(CUSTOMERS)[MEASURES])

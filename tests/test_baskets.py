@@ -108,6 +108,7 @@ def _random_baskets():
     "baskets",
     [
         pytest.param([*_random_baskets(), range(100, 520)], id="a component among rare products"),
+        pytest.param([*_random_baskets()[:600], range(800)], id="one invoice with a third of the cells"),
         pytest.param([[0, 1, 2], [0, 1, 2], [3], [3], [3], [3]], id="fewer directions than components"),
         pytest.param([[0, 1]] * 4, id="no variance"),
     ],

@@ -1,6 +1,7 @@
 """The streams end at the batch answer, whatever the batch boundaries and wherever they are stopped."""
 
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,9 @@ from tillscope.operators.segments import SegmentModel
 from tillscope.plans import streams, streams_sql
 from tillscope.sources.state import BatchStore
 from tillscope.sources.tables import stream_table, table_path
+from tillscope.streaming.customers import current_rfm, track_customers
 from tillscope.streaming.online_segments import CENTRE_HISTORY, PROFILES, follow_segments
+from tillscope.streaming.sales import CLEAN_LINES, QUARANTINE
 
 EXACT_STREAMS = [name.lower() for name in vars(streams_sql) if name.startswith("STREAM_")]
 
@@ -38,6 +41,33 @@ def test_a_stream_survives_stops_before_and_after_a_commit(spark, odd_dir, outpu
     assert BatchStore(spark, output).last_batch == 2
 
 
+def test_every_line_is_kept_or_quarantined_exactly_once_despite_a_stop(spark, tmp_path, output, file_by_file):
+    for lines in ([line(1), line(2, customer_id=None)], [line(1), line(3, quantity=-1)]):
+        data_dir = add_file(tmp_path, "invoice_lines", lines)
+    with stopping(BatchStore, "commit", lambda _, batch, *staged: batch == 1):
+        streams.stream_clean_daily_totals(spark, data_dir, output)
+    streams.stream_clean_daily_totals(spark, data_dir, output)
+
+    store = BatchStore(spark, output)
+    assert_same_rows(store.read(CLEAN_LINES).select("invoice_no", "total_price"), [(1, 1.0), (1, 1.0)])
+    assert_same_rows(store.read(QUARANTINE).select("invoice_no", "reason"), [(2, "no_customer"), (3, "bad_quantity")])
+
+
+def test_a_running_stream_publishes_each_file_as_it_arrives(spark, tmp_path, output):
+    data_dir = add_file(tmp_path, "invoice_lines", [line(1)])
+    query = track_customers(stream_table(spark, data_dir, "invoice_lines"), output, interval="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        arriving = add_file(tmp_path / "arriving", "invoice_lines", [line(1), line(2)])
+        Path(arriving, "invoice_lines.parquet/part-000.parquet").rename(tmp_path / "invoice_lines.parquet/new.parquet")
+        # Twice, since the first call may be answered by a listing that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(current_rfm(BatchStore(spark, output)).select("frequency", "monetary"), [(2, 3.0)])
+
+
 def test_a_later_run_takes_in_only_the_new_files(spark, small_dir, tmp_path, output):
     lines = pq.read_table(table_path(small_dir, "invoice_lines"))
     for arrived in (lines[2500:], lines[:2500]):
