@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.baskets import basket_items, product_counts
+from tillscope.operators.baskets import BasketMatrix, basket_matrix
 from tillscope.operators.joins import Lookup, hot_keys
 from tillscope.operators.kernels import as_matrix
 from tillscope.operators.moments import outer_product_sum
-from tillscope.session import checkpoint, checkpoint_with, concurrently, local_table, shuffle_partitions
+from tillscope.session import concurrently, local_table, shuffle_partitions
 
 _log = logging.getLogger(__name__)
 
@@ -37,19 +37,6 @@ class BasketComponents:
     loadings: DataFrame
 
 
-@dataclass(frozen=True)
-class _Matrix:
-    """The true ``cells`` as ``invoice_no`` and product ``code``. Those of the few hot invoices, if any, are apart.
-
-    ``products`` has each one's ``code`` and ``baskets``, and as summary the sums of those and of their squares.
-    """
-
-    cells: DataFrame
-    hot_cells: DataFrame | None
-    products: Lookup
-    baskets: int
-
-
 @dataclass(frozen=True)
 class _Block:
     """Each product's entries in the trial ``axes``, the axes' ``variances``, and how far each may still rise."""
@@ -66,14 +53,16 @@ def basket_components(
 
     Iteration stops when the estimated relative error of every variance is below ``tolerance``.
     """
-    matrix = _basket_matrix(lines)
+    matrix = basket_matrix(lines)
     count = max(0, min(count, matrix.products.rows, matrix.baskets - 1))
-    ones, squares = matrix.products.summary["ones"], matrix.products.summary["squares"]
-    total = max(0.0, (ones - squares / matrix.baskets) / (matrix.baskets - 1)) if count else 0.0
-
-    block = _starting_block(matrix.products, count + _SPARE_POPULAR, seed)
+    total, block, hot = concurrently(
+        lines.sparkSession,
+        lambda: _total_variance(matrix) if count else 0.0,
+        lambda: _starting_block(matrix.products, count + _SPARE_POPULAR, seed),
+        lambda: hot_keys(matrix.sizes.withColumnRenamed("size", "work"), ["invoice_no"]),
+    )
     for iteration in range(1, max_iterations + 1) if total else ():
-        block = _refined(block, matrix)
+        block = _refined(block, matrix, hot)
         highest = np.sort(block.ceilings)[::-1][:count]
         if iteration >= _MIN_ITERATIONS and all(highest <= block.variances[:count] * (1 + tolerance)):
             break
@@ -90,24 +79,9 @@ def basket_components(
     )
 
 
-def _basket_matrix(lines: DataFrame) -> _Matrix:
-    spark = lines.sparkSession
-    items = checkpoint(basket_items(lines))
-    coded = product_counts(items).withColumn("code", F.monotonically_increasing_id())
-    products, (sizes, seen) = concurrently(
-        spark,
-        lambda: Lookup.of(coded, ones=F.sum("baskets"), squares=F.sum(F.pow("baskets", 2))),
-        lambda: checkpoint_with(items.groupBy("invoice_no").agg(F.count("*").alias("work")), baskets=F.count("*")),
-    )
-    cells, hot = concurrently(
-        spark,
-        lambda: checkpoint(products.attach(items, ["description"]).select("invoice_no", "code")),
-        lambda: hot_keys(sizes, ["invoice_no"]),
-    )
-    if hot is None:
-        return _Matrix(cells, None, products, seen["baskets"])
-    apart = (cells.join(F.broadcast(hot), "invoice_no", how) for how in ("left_anti", "left_semi"))
-    return _Matrix(*apart, products, seen["baskets"])
+def _total_variance(matrix: BasketMatrix) -> float:
+    (spread,) = matrix.products.table.selectExpr(f"sum(double(baskets) * ({matrix.baskets} - baskets))").first()
+    return spread / (matrix.baskets * (matrix.baskets - 1))
 
 
 def _starting_block(products: Lookup, popular: int, seed: int) -> _Block:
@@ -119,12 +93,14 @@ def _starting_block(products: Lookup, popular: int, seed: int) -> _Block:
     return _Block(Lookup.of(axes), np.zeros(width), np.zeros(width))
 
 
-def _refined(block: _Block, matrix: _Matrix) -> _Block:
-    """The block's best axes, each multiplied by the covariance."""
-    width = len(block.variances)
-    state = Lookup.of(_multiplied(block.products, matrix, width))
+def _refined(block: _Block, matrix: BasketMatrix, hot: DataFrame | None) -> _Block:
+    """The axes of most variance within the block's span (Rayleigh-Ritz), each multiplied by the covariance.
 
-    # Every vector over the products is a mix of the stored columns, so their inner products say all.
+    No vector over the products comes to this process. Each is handled as its mix of the stored ``columns``,
+    whose inner products are then all that is needed.
+    """
+    width = len(block.variances)
+    state = Lookup.of(_multiplied(block.products, width, matrix, hot))
     inner = outer_product_sum(state.table, "columns", np.zeros(1 + 2 * width))[1:, 1:]
     popularity, axes, uncentred = np.split(np.eye(1 + 2 * width), [1, 1 + width], axis=1)
     covaried = (uncentred - popularity @ (popularity.T @ inner @ axes) / matrix.baskets) / (matrix.baskets - 1)
@@ -141,7 +117,7 @@ def _refined(block: _Block, matrix: _Matrix) -> _Block:
     return _Block(replace(state, table=mixed), variances, variances + errors)
 
 
-def _multiplied(products: Lookup, matrix: _Matrix, width: int) -> DataFrame:
+def _multiplied(products: Lookup, width: int, matrix: BasketMatrix, hot: DataFrame | None) -> DataFrame:
     """Per product, as ``columns``: its baskets, its entries in the axes V, and those in X'XV for the matrix X."""
 
     def scores(cells: DataFrame) -> DataFrame:
@@ -150,10 +126,13 @@ def _multiplied(products: Lookup, matrix: _Matrix, width: int) -> DataFrame:
         return products.select("code", "axes").attach(cells, ["code"], work=work).groupBy("invoice_no").agg(*sums)
 
     # With the narrow cells partitioned by invoice first, the wide scores need no shuffle.
-    by_invoice = matrix.cells.repartition(shuffle_partitions(matrix.cells.sparkSession), "invoice_no")
+    ordinary = matrix.cells if hot is None else matrix.cells.join(F.broadcast(hot), "invoice_no", "left_anti")
+    by_invoice = ordinary.repartition(shuffle_partitions(ordinary.sparkSession), "invoice_no")
     scored = by_invoice.join(scores(by_invoice), "invoice_no")
-    if matrix.hot_cells is not None:
-        scored = scored.unionByName(matrix.hot_cells.join(F.broadcast(scores(matrix.hot_cells)), "invoice_no"))
+    if hot is not None:
+        # The cells of the few hot invoices stay where they are, and their scores come to them.
+        crowded = matrix.cells.join(F.broadcast(hot), "invoice_no", "left_semi")
+        scored = scored.unionByName(crowded.join(F.broadcast(scores(crowded)), "invoice_no"))
     images = F.expr(f"array({', '.join(f'sum(score_{axis})' for axis in range(width))}) AS images")
     return (
         scored.groupBy("code")

@@ -1,11 +1,28 @@
 """The invoice by product matrix, from ``basket_lines``. A basket is an invoice's distinct products."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.session import local_table
+from tillscope.operators.joins import Lookup
+from tillscope.operators.ranking import with_position
+from tillscope.session import checkpoint, checkpoint_with, concurrently, local_table
+
+
+@dataclass(frozen=True)
+class BasketMatrix:
+    """The whole matrix, stored as its true ``cells`` of ``invoice_no`` and product ``code``.
+
+    ``products`` has each code's ``description`` and ``baskets``, and ``sizes`` each invoice's ``size``.
+    Codes rise with popularity and then with text.
+    """
+
+    cells: DataFrame
+    products: Lookup
+    sizes: DataFrame
+    baskets: int
 
 
 def basket_items(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -23,6 +40,18 @@ def product_counts(items: DataFrame) -> DataFrame:
     return items.groupBy("description").agg(F.count("*").alias("baskets"))
 
 
+def basket_matrix(lines: DataFrame) -> BasketMatrix:
+    """Number the products, so that work which passes over the matrix many times moves no text."""
+    items = checkpoint(basket_items(lines))
+    products, (sizes, seen) = concurrently(
+        lines.sparkSession,
+        lambda: Lookup.of(with_position(product_counts(items), ["baskets", "description"], "code")),
+        lambda: checkpoint_with(items.groupBy("invoice_no").agg(F.count("*").alias("size")), baskets=F.count("*")),
+    )
+    coded = products.attach(items, ["description"], work=products.table.withColumnRenamed("baskets", "work"))
+    return BasketMatrix(checkpoint(coded.select("invoice_no", "code")), products, sizes, seen["baskets"])
+
+
 def quantities(lines: DataFrame) -> DataFrame:
     """The total ``quantity`` and the ``lines`` of each product on each invoice."""
     return lines.groupBy("invoice_no", "description").agg(

@@ -7,10 +7,10 @@ baskets are spread over tasks, and are counted on the map side.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.baskets import basket_items, product_counts
+from tillscope.operators.baskets import basket_matrix
 from tillscope.operators.joins import Lookup, hot_keys, lookup_join, salted_join
-from tillscope.operators.ranking import top_per_group, with_position
-from tillscope.session import checkpoint, checkpoint_with, concurrently
+from tillscope.operators.ranking import top_per_group
+from tillscope.session import concurrently
 
 # Baskets above this size are worth not expanding. The result does not depend on it.
 _LONG_BASKET = 64
@@ -23,41 +23,34 @@ def top_partners(lines: DataFrame, count: int = 5, long_basket: int = _LONG_BASK
     That loses nothing. A partner met in any other basket is looked up in the longest one as well.
     A partner met only there shares exactly one basket, so only that basket's rarest can rank.
     """
-    items = checkpoint(basket_items(lines))
-    # Codes rise with popularity and then text, so comparing codes breaks ties between partners.
-    products, (sizes, seen) = concurrently(
-        lines.sparkSession,
-        lambda: Lookup.of(with_position(product_counts(items), ["baskets", "description"], "code")),
-        lambda: checkpoint_with(items.groupBy("invoice_no").agg(F.count("*").alias("size")), total=F.count("*")),
-    )
-    coded = checkpoint(products.select("description", "code").attach(items, ["description"]).drop("description"))
-    shared = _shared_baskets(coded, sizes, count, long_basket)
+    matrix = basket_matrix(lines)
+    shared = _shared_baskets(matrix.cells, matrix.sizes, count, long_basket)
     best = top_per_group(shared, ["code"], [F.desc("shared"), "partner_code"], count)
     as_partner = map(F.expr, ("code AS partner_code", "description AS partner", "baskets AS partner_baskets"))
-    described = products.select(*as_partner).attach(products.attach(best, ["code"]), ["partner_code"])
+    described = matrix.products.select(*as_partner).attach(matrix.products.attach(best, ["code"]), ["partner_code"])
     return described.selectExpr(
         "description",
         "rank",
         "partner",
         "shared AS baskets",
         "shared / baskets AS confidence",
-        f"shared / baskets * {seen['total']} / partner_baskets AS lift",
+        f"shared / baskets * {matrix.baskets} / partner_baskets AS lift",
     )
 
 
-def _shared_baskets(coded: DataFrame, sizes: DataFrame, count: int, long_basket: int) -> DataFrame:
+def _shared_baskets(cells: DataFrame, sizes: DataFrame, count: int, long_basket: int) -> DataFrame:
     """The exact ``shared`` baskets of each ``code`` with every partner that could be among its best."""
-    in_long = Lookup.of(lookup_join(coded, sizes.where(F.col("size") > long_basket), ["invoice_no"]))
+    in_long = Lookup.of(lookup_join(cells, sizes.where(F.col("size") > long_basket), ["invoice_no"]))
     longest_invoice = F.expr("max_by(invoice_no, struct(size, invoice_no)) AS invoice_no")
     longest, rarest, hot = concurrently(
-        coded.sparkSession,
+        cells.sparkSession,
         lambda: Lookup.of(in_long.table.groupBy("code").agg(longest_invoice)),
         lambda: Lookup.of(top_per_group(in_long.table, ["invoice_no"], ["code"], count + 1)),
         lambda: hot_keys(sizes.selectExpr("invoice_no", "pow(size, 2) AS work"), ["invoice_no"]),
     )
     as_partner = "invoice_no", F.col("code").alias("partner_code")
-    elsewhere = longest.attach(coded, ["code", "invoice_no"], "left_anti")
-    met_elsewhere = salted_join(elsewhere, coded.select(*as_partner), ["invoice_no"], hot)
+    elsewhere = longest.attach(cells, ["code", "invoice_no"], "left_anti")
+    met_elsewhere = salted_join(elsewhere, cells.select(*as_partner), ["invoice_no"], hot)
     met_in_longest = rarest.select(*as_partner).attach(longest.table, ["invoice_no"])
     candidates = (
         met_elsewhere.selectExpr("code", "partner_code", "1 AS shared")
