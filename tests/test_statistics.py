@@ -75,6 +75,13 @@ def test_chi_squared_treats_values_as_counts_and_favours_the_later_of_equals(spa
     assert_same_rows(ranked, [(*entry, rank, rank <= 2) for rank, entry in enumerate(scores.items(), start=1)])
 
 
+def test_with_a_single_class_all_scores_tie_at_exactly_zero(spark):
+    table = spark.range(49).selectExpr("int(id = 0) AS a", "1 AS b", "2 AS c", "0 AS label")
+    features = ["a", "b", "c"]
+    ranked = rank_features(class_totals(table, features, "label"), features).select("feature", "score", "rank")
+    assert sorted(ranked.collect()) == [("a", 0, 3), ("b", 0, 2), ("c", 0, 1)]
+
+
 def test_correlations_survive_a_large_offset(spark):
     table = local_table(spark, [(10**14 + step, -step, 5) for step in range(3)], "a bigint, b bigint, c bigint")
     found = correlations(table, table.columns).where("feature_a = 'a'").drop("feature_a", "n")

@@ -21,6 +21,7 @@ Merge = Callable[[BatchStore, DataFrame, Batches], None]
 # The batch under which stored rows take part in a merge: earlier than any real one.
 STORED = -1
 
+# The lines that keep one core busy for a pass, and the scans that cost as much as copying the backlog once.
 _LINES_PER_CORE = 1_000_000
 _SCANS_WORTH_A_COPY = 2
 

@@ -69,16 +69,17 @@ def rank_features(totals: DataFrame, features: Sequence[str], keep: int = 2, by:
     """
     classes = checkpoint(totals.select(*by, "rows", F.array(*map(column, features)).alias("observed")))
     places = range(len(features))
-    rates = F.array(*(F.expr(f"sum(observed[{place}]) / sum(rows)") for place in places)).alias("rates")
+    overall = F.array(*(F.expr(f"sum(observed[{place}])") for place in places)).alias("overall")
 
     def score(place: int) -> Column:
-        expected = f"rates[{place}] * rows"
-        terms = f"try_divide(pow(observed[{place}] - {expected}, 2), {expected})"
+        # O and E are compared times n, with no division, so that rounding cannot break a tie at zero.
+        expected = f"overall[{place}] * rows"
+        terms = f"try_divide(pow(observed[{place}] * all_rows - {expected}, 2), {expected} * all_rows)"
         return F.expr(f"struct(sum({terms}) AS score, {place} AS place)")
 
     ranking = F.sort_array(F.array(*map(score, places)), asc=False)
     return (
-        lookup_join(classes, classes.groupBy(*by).agg(rates), by)
+        lookup_join(classes, classes.groupBy(*by).agg(overall, F.sum("rows").alias("all_rows")), by)
         .groupBy(*by)
         .agg(F.expr("coalesce(sum(rows), 0) AS n"), ranking.alias("ranking"))
         .select(*by, "n", F.posexplode("ranking").alias("ahead", "entry"))

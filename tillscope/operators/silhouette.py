@@ -24,8 +24,9 @@ from tillscope.operators.joins import lookup_join
 from tillscope.operators.kernels import distance_sums
 from tillscope.session import checkpoint_with, shuffle_partitions
 
-# A cell is at most this many times narrower than its distance from the cluster's mean. Tried in turn.
+# A cell is at least this many times narrower than its distance from the cluster's mean. Tried in turn.
 _RESOLUTIONS = (3, 6, 12, 48, 384)
+# Blocks are sized to give each task a few tiles, within these numbers of cells.
 _SMALLEST_BLOCK = 512
 _LARGEST_BLOCK = 16384
 
