@@ -1,11 +1,9 @@
 """The Spark session: a recommended set-up, and the few things the library asks of any session."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
-from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillscope.sources.storage import qualified, temporary_folder, write_table
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these. The last three cut the time that iterative jobs spend on planning and compiling.
@@ -39,16 +39,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session without that setting falls back on a temporary folder.
+    Without that setting it is a new folder in the session's warehouse that lasts as long as the application.
+    A cluster whose warehouse lies on a local disk is refused.
     """
     context = spark.sparkContext
     named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
-    if named and (current is None or urlparse(named).path.strip("./") not in current):
-        context.setCheckpointDir(named)
+    if named:
+        if current is None or qualified(spark, f"{current}/..") != qualified(spark, named):
+            context.setCheckpointDir(named)
     elif current is None:
-        if context.master.split("[")[0] not in ("local", "local-cluster"):
+        warehouse = qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+        if warehouse.startswith("file:") and context.master.split("[")[0] not in ("local", "local-cluster"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillscope-"))
+        context.setCheckpointDir(temporary_folder(spark, warehouse))
     return context.getCheckpointDir()
 
 
@@ -63,6 +66,11 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def stage(table: DataFrame, purpose: str) -> DataFrame:
+    """Compute a large ``table`` once into Parquet on shared storage, where later reads can prune its columns."""
+    return write_table(table, output_folder(table.sparkSession, None, "staged"), purpose)
+
+
 def checkpoint_with(table: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``table`` and take whole-table ``aggregates`` in the same pass."""
     observation = Observation()

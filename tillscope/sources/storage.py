@@ -24,6 +24,21 @@ def _overwrite(table: DataFrame, path: str, partition_by: Sequence[str], reach:
     return stored.select(*table.columns) if partition_by else stored
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in its one full spelling, with scheme and host."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder of a new name inside ``parent``, which goes again when the application exits."""
+    path = f"{parent}/tillscope-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted base names of the files and folders that match a path or glob."""
     return sorted(status.getPath().getName() for status in _glob(spark, pattern))
