@@ -41,13 +41,18 @@ def large_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def sample_tables():
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_dir(sample_tables):
+    return f"{sample_tables}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def small_dir(sample_tables):
+    return f"{sample_tables}/sf0.001"
 
 
 @pytest.fixture(scope="session")

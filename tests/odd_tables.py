@@ -90,7 +90,15 @@ def _invoice_lines(draw):
 
 def _order_line(draw):
     order, product = draw.randrange(45), draw.odd(draw.randrange(22))
-    return {"l_orderkey": order, "l_partkey": product, "l_quantity": draw.odd(2.0, DOUBLES)}
+    return {
+        "l_orderkey": order,
+        "l_partkey": product,
+        "l_quantity": draw.odd(2.0, DOUBLES),
+        "l_extendedprice": order * 1.5 + (product or 0),
+        "l_discount": order % 7 / 100,
+        "l_tax": 0.0,
+        "l_returnflag": ["A", "a", "", None][order % 4],
+    }
 
 
 def _sale_texts(draw):

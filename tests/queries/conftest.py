@@ -4,12 +4,13 @@ A test names its query in the parameter ``name`` and takes the fixture ``run``.
 tables, for odd rows on the paths that large data takes, and for empty tables, unless it sets ``tables`` itself.
 """
 
+from collections import defaultdict
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pytest
 
-from tests.support import physical_plan, run_sql
+from tests.support import physical_plan, recorded_actions, run_sql
 from tillscope.plans.catalogue import all_queries
 
 
@@ -25,7 +26,8 @@ class Run:
         return self.outcome.result()[0]
 
     @property
-    def plan(self):
+    def plans(self):
+        """The plan of every action that the query ran, on whichever thread."""
         return self.outcome.result()[1]
 
     def frame(self, *order):
@@ -46,16 +48,22 @@ def tables(request):
 def runs(request, spark, large_spark, data_dir, odd_dir, empty_dir):
     """All the runs that the selected tests need. They go side by side, since a small query mostly waits on planning."""
     settings = {"sample": (spark, data_dir), "odd": (large_spark, odd_dir), "empty": (spark, empty_dir)}
+    plans, context = defaultdict(list), spark.sparkContext
+
+    def record(table):
+        if case := context.getLocalProperty("tests.case"):
+            plans[case].append(physical_plan(table))
 
     def compute(name, tables):
-        result = all_queries()[name](*settings[tables])
-        return result.toArrow(), physical_plan(result)
+        context.setLocalProperty("tests.case", case := f"{name} on {tables}")
+        return all_queries()[name](*settings[tables]).toArrow(), plans[case]
 
     selected = (test.callspec.params for test in request.session.items if "run" in test.fixturenames)
     cases = dict.fromkeys((case["name"], case["tables"]) for case in selected)
     pool = ThreadPoolExecutor(6)
-    yield {(name, tables): Run(settings[tables][1], pool.submit(compute, name, tables)) for name, tables in cases}
-    pool.shutdown(cancel_futures=True)
+    with recorded_actions(record):
+        yield {(name, tables): Run(settings[tables][1], pool.submit(compute, name, tables)) for name, tables in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+import re
 from importlib import import_module
 
 import pytest
@@ -28,5 +29,14 @@ def test_query_matches_its_sql(run, name, tables):
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", all_queries())
-def test_result_needs_no_cross_join_and_no_row_at_a_time_python(run):
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in run.plan]
+def test_no_action_needs_a_cross_join_or_row_at_a_time_python(run):
+    slow_nodes = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+    assert run.plans and not [node for plan in run.plans for node in slow_nodes if node in plan]
+
+
+@pytest.mark.parametrize("tables", ["sample"])
+@pytest.mark.parametrize(
+    ("name", "table"), [("market_basket_job", "clean_lines"), ("association_rules", "invoice_lines")]
+)
+def test_mining_scans_the_lines_twice(run, table):
+    assert sum(len(re.findall(f"Location: .*/{table}", plan)) for plan in run.plans) == 2

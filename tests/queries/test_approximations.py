@@ -49,7 +49,7 @@ def test_distinct_counts_roll_up_without_counting_anyone_twice(run):
 
 
 @pytest.mark.parametrize("name", ["approx_frequent_itemsets"])
-def test_a_history_too_small_to_sample_is_mined_whole(run):
+def test_all_baskets_are_mined_unless_a_sample_is_asked_for(run):
     found, exact = (
         dict(zip(map(tuple, table.itemset), table.support, strict=True))
         for table in (run.frame("support"), run.sql(FREQUENT_ITEMSETS))

@@ -8,6 +8,7 @@ from numpy.testing import assert_allclose
 from tests import brute_force
 from tillscope.plans.features_sql import CHI2_SCORES
 from tillscope.plans.shared_sql import PURCHASES
+from tillscope.sources.synthetic import HEALTH_RANGES
 from tillscope.sources.tables import HEALTH_FEATURES
 
 FEATURES = list(HEALTH_FEATURES)
@@ -103,20 +104,45 @@ def test_basket_variances_are_those_of_the_dense_matrix(run):
 
 
 @pytest.mark.parametrize("name", ["synthetic_responses"])
-def test_stand_in_responses_keep_only_the_keys_and_ranges(run):
+def test_stand_in_responses_keep_to_the_form_and_have_ids_of_their_own(run):
     usable, found = complete_responses(run), run.frame("response_id")
-    assert list(found.response_id) == list(usable.response_id)
-    for name in FEATURES:
-        assert found[name].between(usable[name].min(), usable[name].max()).all()
+    assert list(found.response_id) == list(range(len(usable)))
+    for name, (low, high) in HEALTH_RANGES.items():
+        assert found[name].between(low, high - 1).all()
     assert abs(found.ingresos.corr(usable.ingresos)) < 0.25
 
 
+@pytest.mark.parametrize("name", ["labelled_table_reduction_job"])
+@pytest.mark.parametrize(
+    ("source", "label", "features"),
+    [
+        ("lineitem", "l_returnflag", ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]),
+        ("store_metrics", "store_id", ["delivery", "tiempo_entrega", "ads", "ventas", "age", "edad"]),
+    ],
+)
+def test_any_labelled_table_is_reduced_on_its_other_numeric_columns(run, source, label, features):
+    counts = " AND ".join(f"isfinite({name}) AND {name} >= 0" for name in features)
+    usable = run.sql(f"SELECT * FROM {source} WHERE {label} IS NOT NULL AND {counts}")
+    found = run.frame("feature").query("source == @source").set_index("feature")
+    assert sorted(features) == list(found.index) and set(found.n) == {len(usable)}
+
+    found, observed = found.loc[features], usable.groupby(label)[features].sum()
+    expected = np.outer(usable.groupby(label).size() / len(usable), observed.sum())
+    scores = ((observed - expected) ** 2 / expected).sum(min_count=1)
+    assert_allclose(found.score, scores, rtol=1e-6)
+    assert set(found.index[found.selected]) == set(scores.nlargest(2).index)
+    axes, ratios = brute_force.principal_axes(usable[features])
+    assert_allclose(found[["loading1", "loading2"]].T, axes[:2], atol=1e-6)
+    assert_allclose(found[["ratio1", "ratio2"]].iloc[0], ratios[:2])
+
+
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize(
     "name",
     [
         "basket_pca_variance",
         "feature_reduction_job",
+        "labelled_table_reduction_job",
         "pca_components",
         "pca_score_pending_rows",
         "pca_variance_target",

@@ -1,7 +1,7 @@
 """Helpers for building input tables and comparing results."""
 
 import math
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -10,6 +10,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -125,3 +127,30 @@ def assert_same_rows(found, wanted):
 def physical_plan(table):
     """What ``explain`` would print, with no filter or schema cut short."""
     return table._sc._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def recorded_actions(record):
+    """Within the block, ``record`` is given every DataFrame that is about to be computed."""
+
+    def recording(action, table_of):
+        def run(self, *arguments, **options):
+            record(table_of(self))
+            return action(self, *arguments, **options)
+
+        return run
+
+    actions = [
+        (DataFrame, name, lambda table: table) for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow")
+    ]
+    actions += [(DataFrameWriter, name, lambda writer: writer._df) for name in ("csv", "parquet", "save")]
+    with ExitStack() as patches:
+        for owner, name, table_of in actions:
+            patches.enter_context(patch.object(owner, name, recording(getattr(owner, name), table_of)))
+        yield
+
+
+def scanned_rows(table):
+    """Compute a filtered scan, and return how many rows it read from the files."""
+    table.collect()
+    return table._jdf.queryExecution().executedPlan().collectLeaves().head().longMetric("numOutputRows").value()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import INF, assert_same_rows, basket_rows, frame
+from tillscope.errors import NotSettledError
 from tillscope.operators.basket_components import basket_components
 from tillscope.operators.itemsets import baskets_to_sample, closed_itemsets, frequent_itemsets, sampled_itemsets
 from tillscope.operators.partners import top_partners
@@ -26,6 +27,7 @@ def lines_of(spark, baskets):
 @pytest.mark.parametrize("few_subsets", [0, 1000], ids=["size by size", "in one step"])
 def test_itemsets_of_every_size_are_found(spark, monkeypatch, few_subsets):
     monkeypatch.setattr("tillscope.operators.itemsets._FEW_SUBSETS", few_subsets)
+    monkeypatch.setattr("tillscope.operators.itemsets._SPREAD_BASKET", 4)
     draw = random.Random(3)
     baskets = [draw.sample("abcdefghijkl", draw.randint(1, 8)) for _ in range(200)] + [list("uvwxyz")] * 11
     wanted = brute_force.itemset_counts(baskets, 0.05)
@@ -99,6 +101,26 @@ def test_partners_in_a_giant_invoice_take_linear_work(spark):
     assert_same_rows(partners, [(f"{number:06d}", 99_999) for number in range(5)] + [("000005", 5)])
 
 
+def test_partners_in_overlapping_giant_invoices_take_linear_work(spark):
+    cells = spark.range(150_000).selectExpr(
+        "id DIV 50000 AS invoice_no", "id % 50000 + id DIV 50000 * 20000 AS product"
+    )
+    partners = top_partners(cells.selectExpr("invoice_no", "format_string('%05d', product) AS description"))
+    # Products 0, 20000, 40000, 50000 and 70000 are the first in invoice 0, in 0 and 1, in all, in 1 and 2, and in 2.
+    stretches = {0: (1, 20_000), 20_000: (2, 20_000), 40_000: (3, 10_000), 50_000: (2, 20_000), 70_000: (1, 20_000)}
+    wanted = [
+        (f"{first + place:05d}", shared, size - 1 if place < 5 else 5)
+        for first, (shared, size) in stretches.items()
+        for place in range(6)
+    ]
+    assert_same_rows(partners.groupBy("partner", "baskets").count(), wanted)
+
+
+def test_unsettled_components_are_never_returned(spark):
+    with pytest.raises(NotSettledError):
+        basket_components(lines_of(spark, TOY), max_iterations=1)
+
+
 def _random_baskets():
     draw = random.Random(5)
     return [set(draw.choices(range(60), [1 / rank for rank in range(1, 61)], k=3)) for _ in range(3000)]

@@ -58,3 +58,12 @@ def test_query(printed, small_dir, output, name):
 def test_an_absent_input_gives_a_message_and_a_failing_status(spark, capsys, output):
     assert main(["describe", "--input", f"{output}/absent.csv"]) == 1
     assert "input not found" in capsys.readouterr().err
+
+
+def test_rfm_of_stored_totals(printed, tmp_path, output):
+    path = write_text(tmp_path, "totals.csv", "InvoiceNo,InvoiceDate,CustomerID,Total Price", "1,31/1/2025,7,12.25")
+    assert "12.25" in printed("rfm", "--input", path, "--output", output, "--one-line-records")
+
+
+def test_catalogue(printed, small_dir, output):
+    assert "shared_name" in printed("catalogue", "--input", f"{small_dir}/invoice_lines.parquet", "--output", output)

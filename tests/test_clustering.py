@@ -6,8 +6,11 @@ from numpy.testing import assert_allclose
 
 from tests import brute_force
 from tests.support import assert_same_rows
+from tillscope.errors import NotSettledError
 from tillscope.operators.centres import move_centres, nearest_of
 from tillscope.operators.kmeans import KMeans, adjusted_rand_index
+from tillscope.operators.kmeans_passes import DRAWING_PASSES, Passes
+from tillscope.operators.prediction import predict_by_nearest_class
 from tillscope.operators.segments import Z_SCORES, elbow_and_silhouette
 from tillscope.operators.silhouette import estimate_silhouette, exact_silhouette, squared_silhouette
 from tillscope.session import local_table
@@ -36,17 +39,17 @@ def test_ties_go_to_the_lowest_centre_and_an_empty_centre_stays(spark):
     assert (moved.centres, moved.members, moved.inertia) == ([[1, 0, 0], [-1, 0, 0], [9, 9, 9]], [2, 0, 0], 2)
 
 
-def test_a_fit_from_a_tiny_sample_settles_on_all_points_whatever_the_partitioning(spark):
+def test_a_fit_from_few_candidates_settles_on_all_points_whatever_the_partitioning(spark):
     points = long_tailed(6000)
-    kmeans = KMeans(AXES, "key", sample_size=200)
+    kmeans = KMeans(AXES, "key", candidates=10)
     (model,), (again,) = (kmeans.fit(table_of(spark, points).repartition(parts)) for parts in (1, 7))
     brute_force.assert_is_kmeans(points, brute_force.nearest(points, model.centres), 4)
     assert_allclose(model.centres, again.centres)
 
 
-def test_points_that_the_sample_misses_still_get_centres(spark):
+def test_points_that_the_candidates_miss_still_get_centres(spark):
     points = np.array([(0, 0, 0)] * 2000 + [(9, 9, 9)] * 2000 + [(0, 0, 0.001), (9, 9.001, 9)])
-    (model,) = KMeans(AXES, "key", sample_size=20).fit(table_of(spark, points))
+    (model,) = KMeans(AXES, "key", candidates=1).fit(table_of(spark, points))
     assert_allclose(sorted(model.centres), np.unique(points, axis=0), atol=1e-9)
 
 
@@ -57,6 +60,42 @@ def test_each_group_gets_as_many_centres_as_its_distinct_points_allow(large_spar
     assert_same_rows(models, [(0, 1, 0.0), (1, 2, 0.0), (2, 4, 0.5)])
 
 
+def test_every_pass_sees_every_point_and_starts_are_ranked_on_them_all(spark, monkeypatch):
+    points, advance, seen = np.random.default_rng(3).uniform(size=(30_000, 3)), Passes.advance, []
+
+    def watched(passes, number, trials, totals):
+        seen.append((trials, totals, advance(passes, number, trials, totals)))
+        return seen[-1][2]
+
+    monkeypatch.setattr(Passes, "advance", watched)
+    KMeans(AXES, "key", [7]).fit(table_of(spark, points))
+    assert all(sum(totals["members"].to_pylist()) == len(trials) * len(points) for trials, totals, _ in seen)
+    starts, _, (winner,) = seen[DRAWING_PASSES + 1]
+    inertias = [brute_force.squared_distances(points, start.proposal).min(axis=1).sum() for start in starts]
+    assert len(starts) > 1 and winner.centres == starts[np.argmin(inertias)].proposal
+
+
+@pytest.mark.parametrize("fit", [KMeans.fit, lambda kmeans, points: kmeans.fit_per_group(points, ["label"])])
+def test_an_unsettled_model_is_never_returned(spark, fit):
+    with pytest.raises(NotSettledError):
+        fit(KMeans(AXES, "key", candidates=2, max_shift=0, max_iterations=1), table_of(spark, long_tailed(3000)))
+
+
+def test_a_group_of_many_blocks_gets_the_model_that_it_would_get_alone(spark):
+    table = table_of(spark, long_tailed(20_000))
+    (alone,), (grouped,) = KMeans(AXES, "key").fit(table), KMeans(AXES, "key").fit_per_group(table, ["label"]).collect()
+    assert_allclose(grouped.centres, alone.centres)
+
+
+@pytest.mark.parametrize("block_size", [4000, 65_536])
+def test_any_number_of_classes_can_be_predicted(spark, block_size):
+    means, points = (np.random.default_rng(size).normal(size=(size, 3)) for size in (10_001, 300))
+    means[9000:] = means[:1001]
+    train = table_of(spark, means, np.arange(len(means)))
+    found = predict_by_nearest_class(train, table_of(spark, points), AXES, "label", block_size).orderBy("key").toArrow()
+    assert found["predicted"].to_pylist() == list(brute_force.nearest(points, means))
+
+
 def test_k_must_be_positive():
     with pytest.raises(ValueError, match="at least 1"):
         KMeans(AXES, "key", [0])

@@ -1,17 +1,30 @@
 """Stored results equal one run over all rows, however the rows arrive and wherever a run stops."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, basket_rows, frame, line, stopping
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    at,
+    basket_rows,
+    frame,
+    line,
+    physical_plan,
+    recorded_actions,
+    stopping,
+)
+from tillscope.errors import UnfitInputError
 from tillscope.incremental import exports
-from tillscope.incremental.customers import merge_customers, stored_rfm
+from tillscope.incremental.customers import customer_lines, merge_customers, stored_rfm
 from tillscope.incremental.loads import merge_monthly_loads
-from tillscope.incremental.pairs import PAIRS, merge_all_pairs, stored_pair_counts
-from tillscope.incremental.rules import RULES, merge_rules
+from tillscope.incremental.pairs import basket_cells, merge_all_pairs, stored_pair_counts
+from tillscope.incremental.rules import PAIRS, RULES, merge_rules
 from tillscope.jobs import nightly
 from tillscope.operators.cleaning import segmentation_lines
 from tillscope.operators.rules import Thresholds
+from tillscope.plans.baskets import pair_counts_incremental_merge
+from tillscope.plans.customers import rfm_incremental_upsert
+from tillscope.plans.segments import nightly_retail_refresh
 from tillscope.sources.state import BatchStore
 
 # Invoice 1 comes in three loads, one of them a repeat, and its last line is dated before the others.
@@ -27,8 +40,11 @@ CUSTOMERS = [(1, at("2025-01-20"), 73, 1, 4.0), (2, at("2025-01-21"), 72, 1, 1.0
 PAIR_COUNTS = [(*pair, n, n / 3) for pair, n in {"aa": 2, "bb": 2, "cc": 1, "ab": 1, "ac": 1, "bc": 1}.items()]
 
 each_merge = pytest.mark.parametrize(
-    ("merge", "read", "wanted"),
-    [(merge_customers, stored_rfm, CUSTOMERS), (merge_all_pairs, stored_pair_counts, PAIR_COUNTS)],
+    ("prepare", "merge", "read", "wanted"),
+    [
+        (customer_lines, merge_customers, stored_rfm, CUSTOMERS),
+        (basket_cells, merge_all_pairs, stored_pair_counts, PAIR_COUNTS),
+    ],
     ids=["customers", "pairs"],
 )
 
@@ -43,28 +59,59 @@ def export(file_id, *lines, name="branch.csv"):
 
 
 @each_merge
-@pytest.mark.parametrize("lines_per_pass", [1, 100])
-def test_a_stopped_merge_resumes_at_the_first_unfinished_month(spark, output, merge, read, wanted, lines_per_pass):
-    with stopping(BatchStore, "commit", lambda _, batch, *staged, **facts: batch == 1):
-        merge_monthly_loads(BatchStore(spark, output), sales(spark, LOADS), merge, lines_per_pass)
-    store = BatchStore(spark, output)
-    assert store.last_batch == 0
+def test_a_stop_between_two_months_of_one_file_resumes_at_the_second(
+    spark, tmp_path, output, prepare, merge, read, wanted
+):
+    data_dir, merged = add_file(tmp_path, "invoice_lines", LOADS), []
 
-    merge_monthly_loads(store, sales(spark, LOADS[2:]), merge, lines_per_pass)
-    assert [facts["month"] for facts in store.history().values()] == ["2025-01-01", "2025-02-01", "2025-04-01"]
+    def watched(store, lines, batch, **facts):
+        merged.append((store.facts["month"], facts["month"], lines.count()))
+        merge(store, lines, batch, **facts)
+
+    with stopping(BatchStore, "commit", lambda *arguments, month, **facts: month == 202502):
+        merge_monthly_loads(BatchStore(spark, output), data_dir, prepare, watched)
+    store = BatchStore(spark, output)
+    merge_monthly_loads(store, data_dir, prepare, watched)
+    assert merged == [(None, 202501, 2), (202501, 202502, 2), (202501, 202502, 2), (202502, 202504, 2)]
+    assert [facts["month"] for facts in store.history().values()] == [None, 202501, 202502, 202504]
     assert_same_rows(read(store), wanted)
 
 
 @each_merge
-def test_a_half_loaded_month_is_completed_and_nothing_is_applied_twice(spark, output, merge, read, wanted):
+def test_a_half_loaded_month_is_completed_and_nothing_is_applied_twice(
+    spark, tmp_path, output, prepare, merge, read, wanted
+):
     store = BatchStore(spark, output)
-    for loaded in (LOADS[:3], LOADS, LOADS):
-        merge_monthly_loads(store, sales(spark, loaded), merge)
-    merge(store, sales(spark, LOADS).withColumn("batch", F.lit(3)), {3: {}})
-    assert store.last_batch == 3
+    for loaded in (LOADS[:3], LOADS[3:]):
+        merge_monthly_loads(store, add_file(tmp_path, "invoice_lines", loaded), prepare, merge)
+    merge_monthly_loads(store, str(tmp_path), prepare, merge)
+    merge(store, sales(spark, LOADS), 5)
+    assert store.last_batch == 5
     assert_same_rows(read(store), wanted)
 
 
+@pytest.mark.parametrize("query", [rfm_incremental_upsert, pair_counts_incremental_merge, nightly_retail_refresh])
+def test_new_files_count_whatever_their_load_time_and_old_ones_are_not_read(spark, tmp_path, output, query):
+    data_dir = add_file(
+        tmp_path / "the tables", "invoice_lines", [LOADS[0], line(9, "z", 9, loaded_at=at("9999-01-01"))]
+    )
+    query(spark, add_file(data_dir, "invoice_files", []), output)
+    for later in (line(1, "b", 2, "2025-01-20"), line(5, "a", 1, "2024-03-01")):
+        add_file(data_dir, "invoice_lines", [later])
+    scanned = set()
+    with recorded_actions(lambda table: "binaryFile" in physical_plan(table) or scanned.update(table.inputFiles())):
+        caught_up = query(spark, data_dir, output)
+    assert {path[-11:] for path in scanned if "invoice_lines.parquet" in path} == {"001.parquet", "002.parquet"}
+    assert_same_rows(caught_up.drop("release"), query(spark, data_dir).drop("release"))
+    assert caught_up.count() >= 3
+
+
+def test_a_file_that_changed_after_it_was_merged_is_refused(spark, tmp_path, output):
+    rfm_incremental_upsert(spark, add_file(tmp_path / "before", "invoice_lines", LOADS[:1]), output)
+    with pytest.raises(UnfitInputError, match="part-000.parquet has changed"):
+        rfm_incremental_upsert(spark, add_file(tmp_path / "after", "invoice_lines", LOADS), output)
+
+
 def test_a_pair_that_turns_rare_and_then_frequent_again_is_counted_in_full(spark, output):
     store = BatchStore(spark, output)
 
@@ -90,10 +137,11 @@ def test_loading_a_file_id_again_adds_nothing(spark, output):
     assert_same_rows(set_aside, [(1, "malformed_line", "1,a"), (3, "empty", None)])
 
 
-def test_a_night_is_published_whole_or_not_at_all(spark, output):
-    def refresh(lines, files):
-        tables = frame(spark, "invoice_lines", lines), frame(spark, "invoice_files", files)
-        return nightly.run_nightly_refresh(*tables, output)
+def test_a_night_is_published_whole_or_not_at_all(spark, tmp_path, output):
+    def refresh(**arrived):
+        for table, records in arrived.items():
+            add_file(tmp_path, table, records)
+        return nightly.run_nightly_refresh(spark, str(tmp_path), output)
 
     def published():
         release = nightly.open_releases(spark, output)
@@ -101,14 +149,12 @@ def test_a_night_is_published_whole_or_not_at_all(spark, output):
         rules = {rule.antecedent + rule.consequent: rule.baskets for rule in release.read(RULES).collect()}
         return release.last_batch, spent, release.read(nightly.SEGMENTS).count(), rules
 
-    lines, files = [line(1, "a", 1), line(2, "z", 2)], [export(1, "1,b,1,2025-01-01,5,1")]
-    refresh(lines, files)
-    lines += [line(3, "a", 3, "2025-01-02"), line(3, "b", 3, "2025-01-02")]
-    files += [files[0] | {"file_id": 2}]
+    sent = export(1, "1,b,1,2025-01-01,5,1")
+    refresh(invoice_lines=[line(1, "a", 1), line(2, "z", 2)], invoice_files=[sent])
     with stopping(nightly, "merge_rules"):
-        refresh(lines, files)
+        refresh(invoice_lines=[line(3, item, 3, "2025-01-02") for item in "ab"], invoice_files=[sent | {"file_id": 2}])
     assert published() == (0, {1: 6, 2: 1}, 2, {"ab": 1, "ba": 1})
 
     for night in (1, 2):
-        refresh(lines, files)
+        refresh()
         assert published() == (night, {1: 6, 2: 1, 3: 2}, 3, {"ab": 2, "ba": 2})

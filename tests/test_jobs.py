@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from tests.support import NAN, add_file, assert_same_rows, basket_rows, frame, line, stopping, write_text
-from tillscope.errors import MissingColumnsError, NoRowsError, UnreadableValueError
+from tillscope.errors import MissingColumnsError, NoRowsError, UnfitInputError, UnreadableValueError
 from tillscope.jobs import segmentation
 from tillscope.jobs.customers import read_rfm, store_monthly_rfm, store_rfm, store_rfm_of_exports
 from tillscope.jobs.descriptive import run_descriptive_report
@@ -41,7 +41,7 @@ def test_segmentation_writes_every_stage_and_resumes_after_the_last_complete_one
     source = write_text(tmp_path, "sales.csv", SALES_HEADER, *sales, "4,a,1,soon,1,4")
     with stopping(segmentation.KMeans, "fit"):
         segmentation.run_segmentation(spark, source, output)
-    with patch.object(segmentation, "rfm", side_effect=AssertionError("a finished stage ran again")):
+    with patch.object(segmentation, "rfm_of_stored", side_effect=AssertionError("a finished stage ran again")):
         result = segmentation.run_segmentation(spark, source, output)
 
     assert_same_rows(stored(spark, output, "clean_lines").select("total_price"), [[10.0], [100.0], [1000.0]])
@@ -165,6 +165,27 @@ def test_the_report_finds_measures_by_alias_and_says_where_it_fell_back(spark, t
     assert_same_rows(stored(spark, output, "age_frequencies").select("frequency"), [[1], [0], [1]])
 
 
+def test_a_fallback_for_one_measure_is_paired_with_the_real_other_by_position(spark, tmp_path):
+    source = write_text(tmp_path, "sheet.csv", "ads", "3", "NA", "1", "2")
+    report = run_descriptive_report(
+        spark, source, mode="scatter", fallback={"advertising": [9], "takings": [30, 10, 20]}
+    )
+    assert_same_rows(report.tables["ad_sales_pairs"], [(3.0, 30.0, 1), (1.0, 10.0, 1), (2.0, 20.0, 1)])
+    assert report.notes == ["the input lacks takings: using the fallback values"]
+    with pytest.raises(UnfitInputError, match="3 of advertising with 2 of takings"):
+        run_descriptive_report(spark, source, mode="scatter", fallback={"takings": [1, 2]})
+
+
+@pytest.mark.parametrize("wild", [1e12, 1e19])
+def test_one_wild_age_counts_and_spoils_nothing(spark, output, wild):
+    records = frame(spark, "store_metrics", [{"edad": age} for age in (20.0, 21.0, wild)])
+    report = run_descriptive_report(spark, records, output, save=True)
+    figures = dict(stored(spark, output, "statistics").collect())
+    assert (len(figures), figures["age_n"], figures["age_mean"]) == (14, 3, pytest.approx(wild / 3))
+    assert_same_rows(stored(spark, output, "age_frequencies").select("bin_start", "cumulative"), [(20.0, 2), (wild, 3)])
+    assert "only the occupied" in report.notes[0]
+
+
 def test_the_report_keeps_to_its_mode_and_writes_only_when_asked(spark, output):
     report = run_descriptive_report(spark, None, output, mode="scatter")
     assert (report.statistics.collect(), list(report.tables)) == ([("pairs", 0)], ["ad_sales_pairs"])
@@ -202,6 +223,14 @@ def test_one_hot_columns_that_differ_only_in_case_stay_apart(spark, tmp_path, ou
     assert_same_rows(wide.select("nombre", *wide.columns[-2:]), [(g, g == "MUJER", g == "Mujer") for g in genders])
 
 
+def test_any_number_of_categories_can_be_encoded(spark, tmp_path, output):
+    forms = [{"person_id": n, "genero": f"g{n:05d}"} for n in range(10_002)]
+    encoded = one_hot_gender(spark, add_file(tmp_path, "people", forms), output)
+    last = encoded.where("person_id = 10001").first()
+    assert (last.dummies, last.hot_column) == ([False] * 10_000 + [True], "genero_g10001")
+    assert stored(spark, output, "people_one_hot").columns[-1] == "genero_g10001"
+
+
 def test_product_codes_and_the_incidence_matrix_are_stored_with_their_legends(spark, tmp_path, output):
     data_dir = add_file(tmp_path, "invoice_lines", basket_rows([["b", "a"], ["b", None]]))
     label_encode_products(spark, data_dir, output)

@@ -5,14 +5,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame, line, rows_of, write_text
+from tests.support import assert_same_rows, at, frame, line, rows_of, scanned_rows, write_text
 from tillscope.errors import UnreadableValueError
 from tillscope.session import checkpoint, local_table, output_folder, shared_folder
 from tillscope.sources import state
 from tillscope.sources.csv_files import read_csv, write_csv
 from tillscope.sources.inputs import read_sales, source_identity
 from tillscope.sources.progress import ResumableRun
-from tillscope.sources.state import BatchStore, KeyedTable
+from tillscope.sources.state import BatchStore, KeyedTable, SortedTable
 from tillscope.sources.storage import matching_names
 from tillscope.sources.synthetic import HEALTH_RANGES, synthetic_table
 
@@ -23,6 +23,10 @@ def amounts(spark, **by_key):
     return local_table(spark, by_key.items(), "key string, amount bigint")
 
 
+def folders_of(table):
+    return {path.rpartition("/")[0] for path in table.inputFiles()}
+
+
 def test_a_spreadsheet_export_is_read_under_the_declared_names_and_types(spark, tmp_path):
     header = "\N{BYTE ORDER MARK}InvoiceNo,Nota,Description,Quantity,InvoiceDate,CustomerID"
     # The mistyped second line is made up for the test.
@@ -76,10 +80,27 @@ def test_checkpoints_and_default_outputs_go_to_the_shared_folder(spark):
     assert matching_names(spark, f"{shared_folder(spark)}/rdd-*")
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
+def unconfigured(spark, master, warehouse):
+    """Stands for a session on ``master`` that names no checkpoint folder."""
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    settings = {"spark.sql.warehouse.dir": warehouse}
+    return SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
+
+
+def test_without_a_shared_folder_a_cluster_is_refused_and_one_machine_uses_its_warehouse(spark, output):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(unconfigured(spark, "yarn", output))
+    assert shared_folder(unconfigured(spark, "local[2]", output)).startswith(f"file:{output}/")
+
+
+def test_a_changed_setting_is_followed_even_to_a_folder_of_a_shorter_name(spark, output):
+    session = unconfigured(spark, "yarn", output)
+    session.sparkContext.setCheckpointDir(f"file:{output}/scratch-old/1234")
+    session.conf["spark.checkpoint.dir"] = f"{output}/scratch-old/"
+    assert shared_folder(session).endswith("/1234")
+    session.conf["spark.checkpoint.dir"] = f"{output}/scratch"
+    assert shared_folder(session) == f"{output}/scratch"
 
 
 def test_staged_rows_show_only_once_committed(spark, output):
@@ -101,16 +122,34 @@ def test_a_batch_cannot_be_committed_twice_even_by_another_writer(spark, output)
         rival.commit(0)
 
 
-def test_piled_up_changes_are_compacted(spark, output, monkeypatch):
-    monkeypatch.setattr(state, "MAX_FOLDERS", 2)
+def test_piled_up_changes_are_compacted_tier_by_tier(spark, output, monkeypatch):
+    monkeypatch.setattr(state, "FOLDERS_PER_TIER", 2)
     store = BatchStore(spark, output)
-    for batch in range(3):
-        store.commit(batch, store.stage(TOTALS, amounts(spark, a=1)))
-    changes = amounts(spark, a=1, b=1).withColumn("batch", F.explode(F.lit([3, 13])))
-    for batch, staged in store.stage_batches(TOTALS, changes, [3, 4, 13]).items():
-        store.commit(batch, staged)
-        assert_same_rows(store.read(TOTALS), [("a", 5), ("b", 2)] if batch == 13 else [("a", 4), ("b", 1)])
-    assert len({path.rpartition("/")[0] for path in store.read(TOTALS).inputFiles()}) == 1
+    for batches in range(1, 9):
+        store.commit(batches, store.stage(TOTALS, amounts(spark, a=1)))
+        assert_same_rows(store.read(TOTALS), [("a", batches)])
+        assert len(folders_of(store.read(TOTALS))) == batches.bit_count()
+
+
+def test_after_a_hundred_batches_with_late_lines_a_lookup_reads_few_folders_and_rows(spark, output):
+    store, items = BatchStore(spark, output), SortedTable("items", "invoice_no")
+    for batch in range(100):
+        lines = spark.range(batch * 10_000, (batch + 1) * 10_000, 1, 1)
+        store.commit(batch, store.stage(items, lines.selectExpr("IF(id % 50 = 0, id DIV 2, id) AS invoice_no")))
+    wanted = [7, 480_025, *range(999_000, 1_001_000)]
+    near = store.read_near(items, local_table(spark, zip(wanted), "invoice_no bigint"))
+    assert len(folders_of(near)) < 10 and scanned_rows(near) < 30_000
+    is_wanted = F.expr("invoice_no IN (7, 480025) OR invoice_no >= 999000")
+    assert_same_rows(near.where(is_wanted), store.read(items).where(is_wanted))
+
+
+@pytest.mark.parametrize("key", ["id * 7919 - 500000", "md5(string(id))", "repeat('k', int(id))", "concat('C', id)"])
+def test_unseen_rows_are_exact_for_any_kind_of_key(spark, output, key):
+    store, table = BatchStore(spark, output), SortedTable("keys", "key")
+    stored, arrived, new = (spark.range(*ids).selectExpr(f"{key} AS key") for ids in ((0, 200), (50, 300), (200, 300)))
+    store.commit(0, store.stage(table, stored))
+    assert_same_rows(store.unseen(table, arrived.union(arrived)), new)
+    assert store.unseen(table, arrived.limit(0)).isEmpty()
 
 
 def test_only_an_unfinished_run_with_the_same_settings_is_resumed(spark, output):

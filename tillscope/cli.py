@@ -9,7 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.errors import UnfitInputError
+from tillscope.jobs.catalogue import run_catalogue
 from tillscope.jobs.descriptive import MODES, run_descriptive_report
+from tillscope.jobs.handover import run_stored_totals
 from tillscope.jobs.market_basket import run_market_basket
 from tillscope.jobs.preprocessing import run_preprocessing
 from tillscope.jobs.reduction import run_reduction
@@ -19,20 +21,32 @@ from tillscope.operators.ranking import preview
 from tillscope.operators.rules import Thresholds
 from tillscope.plans.catalogue import all_queries
 from tillscope.session import build_session
-from tillscope.sources.csv_files import write_csv
+from tillscope.sources.csv_files import CsvFiles, write_csv
 from tillscope.sources.storage import write_table
 from tillscope.sources.synthetic import synthetic_table
-from tillscope.sources.tables import HEALTH_FEATURES, HEALTH_LABEL
+from tillscope.sources.tables import HEALTH_LABEL
 
 _INPUT_HELP = "a path or glob of CSV or Parquet files, or table:<name>"
-_DATE_FORMAT_HELP = "a Spark datetime pattern such as 'd/M/yyyy H:mm', for dates that are not year first"
+_DATE_FORMAT_HELP = "a Spark datetime pattern such as 'd/M/yy H:mm', for dates that are not recognized"
+_ONE_LINE_HELP = "the input is CSV without line breaks in its fields, so that large files can be split"
 
 Tables = dict[str, DataFrame]
 
 
 def _segment(spark: SparkSession, given: Namespace) -> Tables:
     """Cluster customers by recency, frequency and monetary value."""
-    return vars(run_segmentation(spark, given.input, given.output, given.k, given.max_k, given.seed, given.date_format))
+    result = run_segmentation(spark, given.input, given.output, given.k, given.max_k, given.seed, given.date_format)
+    return {"customers": result.customers, "profiles": result.profiles, "k_sweep": result.k_sweep}
+
+
+def _rfm(spark: SparkSession, given: Namespace) -> Tables:
+    """Build the RFM table from cleaned CSV files with totals of their own."""
+    return {"rfm": run_stored_totals(spark, given.input, given.output, given.strict).rfm}
+
+
+def _catalogue(spark: SparkSession, given: Namespace) -> Tables:
+    """Give every stock code one description, and repair the lines with it."""
+    return {"catalogue": run_catalogue(spark, given.input, given.output, given.date_format).catalogue}
 
 
 def _baskets(spark: SparkSession, given: Namespace) -> Tables:
@@ -57,8 +71,9 @@ def _preprocess(spark: SparkSession, given: Namespace) -> Tables:
 
 def _reduce(spark: SparkSession, given: Namespace) -> Tables:
     """Select features by chi-squared, and project all on principal components."""
-    result = run_reduction(spark, given.input, given.output, given.label, given.keep, given.components, given.features)
-    return {"reduced": result.reduced}
+    choices = given.label, given.keep, given.components, given.features, given.keys, given.text_label
+    result = run_reduction(spark, given.input, given.output, *choices)
+    return {"features": result.features, "reduced": result.reduced}
 
 
 def _generate(spark: SparkSession, given: Namespace) -> Tables:
@@ -100,6 +115,7 @@ def _parser() -> ArgumentParser:
         if needs_paths:
             command.add_argument("--input", required=True, help=_INPUT_HELP)
             command.add_argument("--output", required=True, help="the folder for the job's tables")
+        command.add_argument("--one-line-records", action="store_true", help=_ONE_LINE_HELP)
         command.add_argument("--show", type=int, default=20, help="the rows to print of each result")
         command.add_argument("--csv", metavar="FOLDER", help="also export each result in full as CSV")
         command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as key=value")
@@ -111,6 +127,12 @@ def _parser() -> ArgumentParser:
     option("--seed", type=int, default=42, help="the seed of the random starts")
     option("--date-format", help=_DATE_FORMAT_HELP)
 
+    option = add("rfm", _rfm)
+    option("--strict", action="store_true", help="fail on a record of the wrong width instead of setting it aside")
+
+    option = add("catalogue", _catalogue)
+    option("--date-format", help=_DATE_FORMAT_HELP)
+
     option = add("baskets", _baskets)
     option("--min-support", type=float, default=Thresholds.min_support, help="the least share of baskets")
     option("--min-conf", type=float, default=Thresholds.min_conf, help="the least confidence")
@@ -130,7 +152,9 @@ def _parser() -> ArgumentParser:
 
     option = add("reduce", _reduce)
     option("--label", default=HEALTH_LABEL, help="the column to tell")
-    option("--features", nargs="+", default=HEALTH_FEATURES, help="the columns to tell it by")
+    option("--text-label", action="store_true", help="compare labels in CSV files as text, even if they are numbers")
+    option("--keys", nargs="+", help="the columns that identify a row, if not response_id")
+    option("--features", nargs="+", help="the columns to tell it by, if not all the other numeric ones")
     option("--keep", type=int, default=2, help="the number of features to select")
     option("--components", type=int, default=2, help="the number of principal components")
 
@@ -149,6 +173,8 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 1 if the input is absent or unfit."""
     given = _parser().parse_args(arguments)
+    if given.one_line_records and getattr(given, "input", None):
+        given.input = CsvFiles(given.input, one_line_records=True)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillscope").setLevel(logging.INFO)
     try:

@@ -25,6 +25,14 @@ class UnreadableValueError(UnfitInputError):
     """A strictly read column holds text that is neither missing nor of the column's type."""
 
 
+class MalformedRecordError(UnfitInputError):
+    """A CSV record has more or fewer fields than its header."""
+
+
+class NotSettledError(RuntimeError):
+    """An iterative fit used up its iterations before it met its tolerance."""
+
+
 def require_columns(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Return ``table``, or fail naming every absent column. Starts no Spark job."""
     missing = [name for name in columns if name not in table.columns]

@@ -34,3 +34,8 @@ def distinct_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str
         seen.add(name.casefold())
         names.append(name)
     return names
+
+
+def bare_name(name: str) -> str:
+    """What ``InvoiceNo``, ``invoice_no`` and ``Invoice No`` have in common."""
+    return name.lower().replace("_", "").replace(" ", "")

@@ -17,6 +17,9 @@ _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 _PLAIN_DECIMAL = r"\A[+-]?[0-9]++(?:\.[0-9]*+)?\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_TIME = r"((?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)?)\z"
+_YEAR_FIRST = rf"\A(?!0000)([0-9]{{4}})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{1,2}}){_TIME}"
+_YEAR_LAST = rf"\A([0-9]{{1,2}})[-/.]([0-9]{{1,2}})[-/.](?!0000)([0-9]{{4}}){_TIME}"
 # Each digit of a mantissa after the 19 significant ones that a 64-bit integer can hold, with what precedes it.
 _SURPLUS_DIGIT = r"(\A[+-]?[0.]*+(?:[0-9]\.?+){19}|\G(?!\A)\.?)[0-9]"
 
@@ -69,3 +72,24 @@ def parse_date(text: Column, pattern: str | None = None) -> Column:
     # Spark's lenient parser gives instants. Reading them as UTC keeps the session's daylight saving time out of it.
     instant = F.try_to_timestamp(F.concat(trimmed, F.lit(" Z")), F.lit(f"{pattern} X"))
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment("1970-01-01"))
+
+
+def parse_any_date(text: Column, day_first: Column) -> Column:
+    """A real date as ``timestamp_ntz``, with its four-digit year first or last, and maybe a time after a space or T.
+
+    The parts are parted by hyphens, slashes or dots, and seconds are optional. With the year last, the month comes
+    first unless ``day_first``.
+    """
+    trimmed = F.trim(text)
+    order = F.when(day_first, "$3-$2-$1$4").otherwise("$3-$1-$2$4")
+    return (
+        F.when(trimmed.rlike(_YEAR_FIRST), F.regexp_replace(trimmed, _YEAR_FIRST, "$1-$2-$3$4"))
+        .when(trimmed.rlike(_YEAR_LAST), F.regexp_replace(trimmed, _YEAR_LAST, order))
+        .try_cast("timestamp_ntz")
+    )
+
+
+def day_first_vote(text: Column) -> Column:
+    """For a date with its year last: 1 if only the day can come first, -1 if only the month can, else 0."""
+    first, second = (F.regexp_extract(F.trim(text), _YEAR_LAST, part).try_cast("int") for part in (1, 2))
+    return (first > 12).cast("int") - (second > 12).cast("int")

@@ -4,52 +4,39 @@ Recency is not stored, because it changes for everyone whenever anyone buys. It
 ``last_purchase`` on reading, so a batch writes only the customers that it has lines for.
 """
 
-from pyspark.sql import DataFrame, Window
+from typing import Any
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.incremental.loads import STORED, Batches, is_arrival, of_same_invoices, unapplied
+from tillscope.operators.cleaning import segmentation_lines
 from tillscope.operators.rfm import with_recency
-from tillscope.session import checkpoint, concurrently
-from tillscope.sources.state import BatchStore, KeyedTable
+from tillscope.sources.state import BatchStore, KeyedTable, SortedTable
 
 CUSTOMERS = KeyedTable("customers", ["customer_id"], {"last_purchase": F.max, "frequency": F.sum, "monetary": F.sum})
-COUNTED_INVOICES = "counted_invoices"
+COUNTED_INVOICES = SortedTable("counted_invoices", "invoice_no")
 INVOICE_KEY = ("customer_id", "invoice_no")
 
 
-def merge_customers(store: BatchStore, lines: DataFrame, batches: Batches) -> None:
-    """Insert and update the customers on each batch's ``segmentation_lines``. Applied batches are skipped.
+def customer_lines(lines: DataFrame) -> DataFrame:
+    """The ``segmentation_lines`` among some loaded lines, with only the columns that a customer's measures need."""
+    return segmentation_lines(lines).select(*INVOICE_KEY, "invoice_date", "total_price", "loaded_at")
+
+
+def merge_customers(store: BatchStore, lines: DataFrame, batch: int, **facts: Any) -> None:
+    """Insert and update the customers on one batch of ``customer_lines``, unless it is applied already.
 
     The keys of counted invoices are kept, so an invoice that arrives in parts adds to frequency once.
     """
-    lines, numbers = unapplied(store, lines, batches)
-    if not numbers:
+    if batch <= store.last_batch:
         return
-    invoices = checkpoint(_invoice_parts(store, lines))
-    changes = invoices.groupBy("batch", "customer_id").agg(
-        F.max("last_purchase").alias("last_purchase"),
-        F.count_if("is_new").alias("frequency"),
-        F.sum("monetary").alias("monetary"),
-    )
-    counted, customers = concurrently(
-        store.spark,
-        lambda: store.stage_batches(COUNTED_INVOICES, invoices.where("is_new").select("batch", *INVOICE_KEY), numbers),
-        lambda: store.stage_batches(CUSTOMERS, changes, numbers),
-    )
-    for number in numbers:
-        store.commit(number, counted[number], customers[number], **batches[number])
-
-
-def _invoice_parts(store: BatchStore, lines: DataFrame) -> DataFrame:
-    """What each batch brings of each invoice; ``is_new`` if neither the store nor an earlier batch had any of it."""
-    parts = lines.groupBy("batch", *INVOICE_KEY).agg(
-        F.max("invoice_date").alias("last_purchase"), F.sum("total_price").alias("monetary")
+    counted = store.stage(COUNTED_INVOICES, store.unseen(COUNTED_INVOICES, lines.select(*INVOICE_KEY)))
+    spent = lines.selectExpr(
+        "customer_id", "invoice_date AS last_purchase", "0L AS frequency", "total_price AS monetary"
     )
-    if store.has(COUNTED_INVOICES):
-        counted = of_same_invoices(store.read(COUNTED_INVOICES), lines).withColumn("batch", F.lit(STORED))
-        parts = parts.unionByName(counted, allowMissingColumns=True)
-    is_new = F.col("batch") == F.min("batch").over(Window.partitionBy(*INVOICE_KEY))
-    return parts.withColumn("is_new", is_new).where(is_arrival())
+    opened = store.rows_of(counted).selectExpr("customer_id", "1L AS frequency")
+    changes = CUSTOMERS.fold(spent.unionByName(opened, allowMissingColumns=True))
+    store.commit(batch, counted, store.stage(CUSTOMERS, changes), **facts)
 
 
 def stored_rfm(store: BatchStore) -> DataFrame:

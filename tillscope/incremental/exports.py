@@ -5,21 +5,20 @@ from pyspark.sql import DataFrame
 from tillscope.operators.exports import loadable_lines, parse_exports, quarantine
 from tillscope.operators.joins import Lookup
 from tillscope.operators.sheets import fingerprints
-from tillscope.session import checkpoint, concurrently
-from tillscope.sources.state import BatchStore, Staged
+from tillscope.session import concurrently, stage
+from tillscope.sources.state import BatchStore, SortedTable, Staged
 
 LINES = "invoice_lines"
 QUARANTINE = "quarantine"
-_LOADED_IDS = "loaded_file_ids"
-_FINGERPRINTS = "file_fingerprints"
+_LOADED_IDS = SortedTable("loaded_file_ids", "file_id")
+_FINGERPRINTS = SortedTable("file_fingerprints", "digest")
 
 
 def load_exports(store: BatchStore, files: DataFrame) -> None:
     """Append the typed ``LINES`` and the ``QUARANTINE`` of every ``file_id`` that the store has not loaded."""
     if store.has(_LOADED_IDS):
-        new_ids = files.select("file_id").join(store.read(_LOADED_IDS), "file_id", "left_anti")
-        files = Lookup.of(new_ids).attach(files, ["file_id"], "left_semi")
-    parsed = checkpoint(parse_exports(files))
+        files = Lookup.of(store.unseen(_LOADED_IDS, files.select("file_id"))).attach(files, ["file_id"], "left_semi")
+    parsed = stage(parse_exports(files), "parsed_exports")
     staged = concurrently(
         store.spark,
         lambda: store.stage(LINES, loadable_lines(parsed).drop("priced")),
@@ -36,11 +35,13 @@ def stage_exports(store: BatchStore, files: DataFrame) -> tuple[DataFrame, Stage
     """
     arrived = fingerprints(files)
     if store.has(_FINGERPRINTS):
-        arrived = arrived.join(store.read(_FINGERPRINTS), ["file_name", "digest"], "left_anti")
+        arrived = stage(arrived, "arrived_files")
+        arrived = arrived.join(store.read_near(_FINGERPRINTS, arrived), ["file_name", "digest"], "left_anti")
     unseen = Lookup.of(arrived)
+    new_files = unseen.select("file_id").attach(files, ["file_id"], "left_semi")
     parsed, seen = concurrently(
         store.spark,
-        lambda: checkpoint(parse_exports(unseen.select("file_id").attach(files, ["file_id"], "left_semi"))),
+        lambda: stage(parse_exports(new_files), "parsed_exports"),
         lambda: store.stage(_FINGERPRINTS, unseen.table),
     )
     return parsed, seen

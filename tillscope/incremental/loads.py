@@ -1,99 +1,72 @@
-"""Catching a stored result up with the loads that it has not seen, one batch per calendar month."""
+"""Catching a stored result up with the files that it has not seen, one batch per calendar month."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from datetime import date
-from typing import Any, NamedTuple
+import uuid
+from collections.abc import Callable
+from typing import Any, Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.dates import day, moment, period_start
-from tillscope.operators.joins import Lookup
-from tillscope.session import output_folder
-from tillscope.sources.state import BatchStore
-from tillscope.sources.storage import write_table
+from tillscope.errors import UnfitInputError
+from tillscope.sources.state import BatchStore, SortedTable, Staged
+from tillscope.sources.storage import matching_names, write_table
+from tillscope.sources.tables import read_files, table_files
 
-# The facts to record with each batch, by batch number.
-Batches = Mapping[int, Mapping[str, Any]]
-# Takes the lines of some batches, marked in a column ``batch``, and commits those batches in order.
-Merge = Callable[[BatchStore, DataFrame, Batches], None]
+_LINES = "invoice_lines"
 
-# The batch under which stored rows take part in a merge: earlier than any real one.
-STORED = -1
 
-# The lines that keep one core busy for a pass, and the scans that cost as much as copying the backlog once.
-_LINES_PER_CORE = 1_000_000
-_SCANS_WORTH_A_COPY = 2
+class Merge(Protocol):
+    """Takes the lines of one batch into the store and commits it with ``facts``, unless it is applied already."""
 
+    def __call__(self, store: BatchStore, lines: DataFrame, batch: int, **facts: Any) -> None: ...
 
-class _Load(NamedTuple):
-    """The unseen ``lines`` of one ``month``, the last of which was loaded at ``through``."""
 
-    batch: int
-    month: date
-    through: str
-    lines: int
+def stage_new_files(store: BatchStore, data_dir: str, table: str) -> tuple[list[str], Staged]:
+    """The files of a standard table that the store has not taken in. Committing the second result marks them taken.
 
-
-def is_arrival() -> Column:
-    """Whether a row comes from a batch that is being merged, and not from the store."""
-    return F.col("batch") > STORED
-
-
-def loaded_between(lines: DataFrame, after: str | None, through: str | None = None) -> DataFrame:
-    """The lines loaded later than ``after`` and no later than ``through``. ``None`` sets no limit."""
-    if after is not None:
-        lines = lines.where(F.col("loaded_at") > moment(after))
-    return lines if through is None else lines.where(F.col("loaded_at") <= moment(through))
-
-
-def unapplied(store: BatchStore, lines: DataFrame, batches: Batches) -> tuple[DataFrame, list[int]]:
-    """The lines and the sorted numbers of those batches that the store has not committed yet."""
-    return lines.where(F.col("batch") > store.last_batch), sorted(n for n in batches if n > store.last_batch)
-
-
-def of_same_invoices(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``stored`` rows of the invoices on ``lines``. Files that hold only lower invoice numbers are not read."""
-    invoices = Lookup.of(lines.select("invoice_no").distinct(), lowest=F.min("invoice_no"))
-    recent = stored.where(F.col("invoice_no") >= F.lit(invoices.summary["lowest"]))
-    return invoices.attach(recent, ["invoice_no"], "left_semi")
-
-
-def merge_monthly_loads(store: BatchStore, lines: DataFrame, merge: Merge, lines_per_pass: int | None = None) -> None:
-    """Commit one batch for each month of ``loaded_at`` with lines that the store has not seen, oldest first.
-
-    Each commit records its ``month`` and how far it has ``loaded_through``. So a repeated call changes
-    nothing, a stopped one resumes at the first uncommitted month, and the rest of a month that was
-    still loading becomes a batch of its own. Loads must become visible whole and in the order of ``loaded_at``.
-
-    Months too small to occupy the cluster share a pass, until it has ``lines_per_pass`` lines. That only
-    saves jobs: each still gets its own commit, with the same rows as if it had been merged alone.
+    Only names and sizes are looked at, so rows may come in any order of time. Files must appear whole and then stay
+    as they are: a known one of another size is refused, since there is no telling which of its rows are new.
+    """
+    taken = SortedTable(f"taken_{table}", "file")
+    files = table_files(store.spark, data_dir, table)
+    if store.has(taken):
+        known = store.read(taken).selectExpr("file", "bytes AS known_bytes")
+        files = files.join(known, "file", "left").where("NOT bytes <=> known_bytes")
+    found = files.collect()
+    if changed := [row.file for row in found if row.asDict().get("known_bytes") is not None]:
+        raise UnfitInputError(f"{changed[0]} has changed since it was taken in; add new rows as new files")
+    names = sorted(row.file for row in found)
+    return names, store.stage_rows(taken, (row[:2] for row in found), "file string, bytes bigint")
+
+
+def merge_monthly_loads(
+    store: BatchStore, data_dir: str, prepare: Callable[[DataFrame], DataFrame], merge: Merge
+) -> None:
+    """``merge`` the new files of invoice lines, one batch for each month of ``loaded_at`` in them, oldest first.
+
+    The new files are read once, through ``prepare``, into a backlog with a folder per month. One commit takes them in,
+    and each further one records the ``month`` that it merged. So a repeated call changes nothing, and a stopped one
+    resumes at the first uncommitted month without reading any input again.
     """
-    unseen = loaded_between(lines, store.facts.get("loaded_through"))
-    month = period_start(F.col("loaded_at"), "month")
-    extent = F.max("loaded_at").cast("string"), F.count("*")
-    found = sorted(unseen.groupBy(month).agg(*extent).collect())
-    loads = [_Load(number, *row) for number, row in enumerate(found, start=store.last_batch + 1)]
-    if not loads:
-        if store.last_batch < 0:
-            merge(store, unseen.withColumn("batch", F.lit(0)), {0: {}})
+    _work_off_backlog(store, merge)
+    files, taken = stage_new_files(store, data_dir, _LINES)
+    is_first_run = store.last_batch < 0
+    if not files and not is_first_run:
         return
-
-    place = F.array_position(F.array(*(day(load.month) for load in loads)), month).cast("int")
-    backlog = loaded_between(unseen, None, loads[-1].through).withColumn("batch", place + store.last_batch)
-    passes = list(_passes(loads, lines_per_pass or _LINES_PER_CORE * store.spark.sparkContext.defaultParallelism))
-    if len(passes) > _SCANS_WORTH_A_COPY:
-        # Spark skips no Parquet data on a timestamp_ntz, so every pass would otherwise read the whole table.
-        backlog = write_table(backlog, output_folder(store.spark, None, "backlog"), "lines", ["batch"])
-    for due in passes:
-        batches = {load.batch: {"month": load.month.isoformat(), "loaded_through": load.through} for load in due}
-        merge(store, backlog.where(F.col("batch").between(min(batches), max(batches))), batches)
-
-
-def _passes(loads: Sequence[_Load], lines_per_pass: int) -> Iterator[list[_Load]]:
-    due = []
-    for load in loads:
-        due.append(load)
-        if sum(waiting.lines for waiting in due) >= lines_per_pass or load is loads[-1]:
-            yield due
-            due = []
+    month = F.zeroifnull(100 * F.year("loaded_at") + F.month("loaded_at"))
+    lines = prepare(read_files(store.spark, data_dir, _LINES, files)).withColumn("month", month).drop("loaded_at")
+    folder = f"backlog/{uuid.uuid4().hex}"
+    write_table(lines, store.folder, folder, ["month"])
+    months = sorted(int(name.split("=")[1]) for name in matching_names(store.spark, f"{store.folder}/{folder}/month=*"))
+    backlog = {"folder": folder, "schema": lines.drop("month").schema.toNullable().toDDL()}
+    store.commit(store.last_batch + 1, taken, backlog=backlog, month=None, months_due=months)
+    if is_first_run and not months:
+        merge(store, lines.drop("month").limit(0), store.last_batch + 1)
+    _work_off_backlog(store, merge)
+
+
+def _work_off_backlog(store: BatchStore, merge: Merge) -> None:
+    while store.facts.get("months_due"):
+        backlog, (month, *later) = store.facts["backlog"], store.facts["months_due"]
+        lines = store.spark.read.schema(backlog["schema"]).parquet(f"{store.folder}/{backlog['folder']}/month={month}")
+        merge(store, lines, store.last_batch + 1, month=month, months_due=later)

@@ -1,71 +1,90 @@
 """Stored counts of the baskets that hold each product and each pair of products, with no threshold.
 
-Which products each invoice holds is stored too. That is how a late line finds the rest of its
-basket, and how a line that is sent again is recognized.
+Which products each invoice holds is stored too. That is how a late line finds the rest of its basket, and how a line
+that is sent again is recognized. Products are paired and stored as 64-bit hashes, and get their text back on reading.
 """
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.incremental.loads import STORED, Batches, is_arrival, of_same_invoices, unapplied
-from tillscope.operators.joins import hot_keys, salted_join
-from tillscope.session import checkpoint, concurrently
-from tillscope.sources.state import BatchStore, KeyedTable
+from tillscope.operators.cleaning import basket_lines
+from tillscope.operators.joins import Lookup, hot_keys, salted_join
+from tillscope.session import concurrently, stage
+from tillscope.sources.state import BatchStore, KeyedTable, SortedTable
 
 # A product paired with itself stands for that product alone.
-PAIRS = KeyedTable("pairs", ["first_product", "second_product"], {"baskets": F.sum})
-ITEMS = "basket_items"
-ITEM_KEY = ("invoice_no", "description")
+_PAIRS = KeyedTable("coded_pairs", ["code", "partner"], {"baskets": F.sum})
+_ITEMS = SortedTable("coded_items", "invoice_no")
+# The lowest and the highest text of each code, which differ only if two products have one hash.
+_TEXTS = KeyedTable("product_texts", ["code"], {"text": F.min, "last_text": F.max})
+
+
+def basket_cells(lines: DataFrame) -> DataFrame:
+    """The ``basket_lines`` among some loaded lines, with only the columns that pairs need."""
+    return basket_lines(lines).select("invoice_no", "description", "loaded_at")
 
 
-def merge_all_pairs(store: BatchStore, lines: DataFrame, batches: Batches) -> None:
-    """Insert and update the pairs that each batch's ``basket_lines`` complete. Applied batches are skipped."""
-    lines, numbers = unapplied(store, lines, batches)
-    if not numbers:
+def merge_all_pairs(store: BatchStore, lines: DataFrame, batch: int, **facts: Any) -> None:
+    """Insert and update the pairs that one batch of ``basket_cells`` completes, unless it is applied already."""
+    if batch <= store.last_batch:
         return
-    items = checkpoint(first_batch(with_stored_items(store, lines), *ITEM_KEY))
-    new_pairs = F.count_if(is_arrival()).cast("double") * F.count("*")
-    invoices = checkpoint(items.groupBy("invoice_no").agg(F.min("batch").alias("batch"), new_pairs.alias("work")))
+    coded = lines.withColumn("code", F.xxhash64("description"))
+    spellings = _TEXTS.fold(coded.selectExpr("code", "description AS text", "description AS last_text"))
+    items, texts = concurrently(
+        store.spark,
+        lambda: with_stored_items(store, _ITEMS, coded.select("invoice_no", "code")),
+        lambda: store.stage(_TEXTS, spellings),
+    )
     new_items, pairs, opened = concurrently(
         store.spark,
-        lambda: store.stage_batches(ITEMS, items.where(is_arrival()), numbers),
-        lambda: store.stage_batches(PAIRS, _pairs_formed(items, invoices), numbers),
-        lambda: dict(invoices.groupBy("batch").count().collect()),
+        lambda: store.stage(_ITEMS, items.where("is_new").drop("is_new")),
+        lambda: store.stage(_PAIRS, _pairs_formed(items)),
+        lambda: opened_baskets(items),
     )
-    for number in numbers:
-        total = store.facts.get("total_baskets", 0) + opened.get(number, 0)
-        store.commit(number, new_items[number], pairs[number], total_baskets=total, **batches[number])
+    store.commit(batch, new_items, pairs, texts, total_baskets=store.facts.get("total_baskets", 0) + opened, **facts)
 
 
 def stored_pair_counts(store: BatchStore) -> DataFrame:
-    """Every stored pair's ``baskets`` and ``support``."""
-    return store.read(PAIRS).withColumn("support", F.col("baskets") / store.facts["total_baskets"])
+    """Every stored pair's ``baskets`` and ``support``. Fails, and never miscounts, should two products share a hash."""
+    clash = F.raise_error(F.concat_ws(" ", F.lit("two products have one code:"), "text", "last_text"))
+    checked = F.when(F.col("text") == F.col("last_text"), F.col("text")).otherwise(clash)
+    texts = Lookup.of(store.read(_TEXTS).select("code", checked.alias("text")))
+    partners = texts.select(F.col("code").alias("partner"), F.col("text").alias("partner_text"))
+    return partners.attach(texts.attach(store.read(_PAIRS), ["code"]), ["partner"]).select(
+        F.least("text", "partner_text").alias("first_product"),
+        F.greatest("text", "partner_text").alias("second_product"),
+        "baskets",
+        (F.col("baskets") / store.facts["total_baskets"]).alias("support"),
+    )
 
 
-def with_stored_items(store: BatchStore, lines: DataFrame) -> DataFrame:
-    """The products on ``lines`` with their ``batch``, and as ``STORED`` those already known on the same invoices."""
-    arrived = lines.select(*ITEM_KEY, "batch")
-    if not store.has(ITEMS):
-        return arrived
-    return arrived.union(checkpoint(of_same_invoices(store.read(ITEMS), lines)).select(*ITEM_KEY, F.lit(STORED)))
+def with_stored_items(store: BatchStore, table: SortedTable, arrived: DataFrame) -> DataFrame:
+    """The whole baskets of the invoices that have ``arrived`` items: each item once, and whether it ``is_new``."""
+    items = arrived.withColumn("is_new", F.lit(True))
+    if store.has(table):
+        stored = store.read_near(table, arrived).join(arrived.select("invoice_no").distinct(), "invoice_no", "semi")
+        items = items.unionByName(stored.withColumn("is_new", F.lit(False)))
+    return stage(items.groupBy(*arrived.columns).agg(F.bool_and("is_new").alias("is_new")), "touched_baskets")
 
 
-def first_batch(rows: DataFrame, *keys: str) -> DataFrame:
-    """Each key once, with the ``batch`` that first brought it."""
-    return rows.groupBy(*keys).agg(F.min("batch").alias("batch"))
+def opened_baskets(items: DataFrame) -> int:
+    """How many of the baskets from ``with_stored_items`` had no item before."""
+    return items.groupBy("invoice_no").agg(F.bool_and("is_new").alias("is_new")).where("is_new").count()
 
 
-def _pairs_formed(items: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The ``baskets`` that each batch adds to each pair. A pair belongs to the batch of its later product.
+def _pairs_formed(items: DataFrame) -> DataFrame:
+    """The ``baskets`` that the new items add to each pair.
 
     Every pair is wanted, so a basket yields up to the square of its size. But it is never gathered in
     one place: long baskets are spread over tasks, and their pairs are counted on the map side.
     """
-    partners = items.selectExpr("invoice_no", "description AS partner", "batch AS partner_batch")
-    first, second = F.least("description", "partner"), F.greatest("description", "partner")
+    work = items.groupBy("invoice_no").agg((F.count_if("is_new").cast("double") * F.count("*")).alias("work"))
+    partners = items.selectExpr("invoice_no", "code AS other", "is_new AS other_is_new")
     return (
-        salted_join(items.where(is_arrival()), partners, ["invoice_no"], hot_keys(invoices, ["invoice_no"]))
-        .where("partner_batch < batch OR (partner_batch = batch AND partner <= description)")
-        .groupBy("batch", first.alias("first_product"), second.alias("second_product"))
+        salted_join(items.where("is_new"), partners, ["invoice_no"], hot_keys(work, ["invoice_no"]))
+        .where("NOT other_is_new OR other <= code")
+        .groupBy(F.least("code", "other").alias("code"), F.greatest("code", "other").alias("partner"))
         .agg(F.count("*").alias("baskets"))
     )

@@ -3,36 +3,41 @@
 Pairs are counted only among *tracked* products. A product is tracked from when it reaches the minimum
 support until it falls below half of it. So at most 2 * (mean basket size) / ``min_support`` are, which
 bounds the pair table and the cost of a basket however long it is. When a product becomes tracked, its
-pairs are counted back through the stored baskets.
+pairs are counted back through the stored baskets between its first invoice and its last.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.numeric import count_reaching
-from tillscope.incremental.loads import STORED, is_arrival, of_same_invoices
-from tillscope.incremental.pairs import ITEM_KEY, ITEMS, PAIRS, first_batch, with_stored_items
-from tillscope.operators.baskets import product_counts
-from tillscope.operators.joins import Lookup
+from tillscope.incremental.pairs import opened_baskets, with_stored_items
+from tillscope.operators.joins import Lookup, lookup_join
 from tillscope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, has_support, pair_rules
 from tillscope.session import concurrently
-from tillscope.sources.state import BatchStore, KeyedTable
+from tillscope.sources.state import BatchStore, KeyedTable, SortedTable
 
 RULES = "rules"
-_PRODUCTS = KeyedTable("products", ["description"], {"baskets": F.sum})
+ITEMS = SortedTable("basket_items", "invoice_no")
+# A product paired with itself stands for that product alone.
+PAIRS = KeyedTable("pairs", ["first_product", "second_product"], {"baskets": F.sum})
+_PRODUCTS = KeyedTable("products", ["description"], {"baskets": F.sum, "first_invoice": F.min, "last_invoice": F.max})
 
 
 def merge_rules(store: BatchStore, lines: DataFrame, batch: int, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> None:
     """Take in one batch of ``basket_lines``, unless it is applied already, and replace the stored ``RULES``."""
     if batch <= store.last_batch:
         return
-    items = with_stored_items(store, lines.withColumn("batch", F.lit(batch)))
-    new_items, opened = concurrently(
+    items = with_stored_items(store, ITEMS, lines.select("invoice_no", "description"))
+    arrived = items.where("is_new").drop("is_new")
+    sold = arrived.selectExpr(
+        "description", "1L AS baskets", "invoice_no AS first_invoice", "invoice_no AS last_invoice"
+    )
+    new_items, products, opened = concurrently(
         store.spark,
-        lambda: store.stage(ITEMS, first_batch(items, *ITEM_KEY).where(is_arrival()).drop("batch")),
-        first_batch(items, "invoice_no").where(is_arrival()).count,
+        lambda: store.stage(ITEMS, arrived),
+        lambda: store.stage(_PRODUCTS, _PRODUCTS.fold(sold)),
+        lambda: opened_baskets(items),
     )
-    products = store.stage(_PRODUCTS, product_counts(store.rows_of(new_items)))
     total = store.facts.get("total_baskets", 0) + opened
     tracked = _tracked_products(store, store.preview(products), total, thresholds.min_support)
     pairs = store.stage(PAIRS, _tracked_pairs(store, items, tracked), replaces=True)
@@ -43,23 +48,28 @@ def merge_rules(store: BatchStore, lines: DataFrame, batch: int, thresholds: Thr
 def _tracked_products(store: BatchStore, products: DataFrame, total_baskets: int, min_support: float) -> Lookup:
     """The products to track from now on; ``promoted`` if they were not tracked before."""
     needed = count_reaching(F.lit(total_baskets), min_support)
-    tracked = products.where(F.col("baskets") >= needed).select("description", F.lit(True).alias("promoted"))
+    tracked = products.where(F.col("baskets") >= needed).withColumn("promoted", F.lit(True))
     if store.has(PAIRS):
         before = store.read(PAIRS).where("first_product = second_product").selectExpr("first_product AS description")
         kept = products.where(2 * F.col("baskets") >= needed).join(before, "description")
-        tracked = tracked.union(kept.select("description", F.lit(False)))
-        tracked = tracked.groupBy("description").agg(F.bool_and("promoted").alias("promoted"))
-    return Lookup.of(tracked, promotions=F.count_if("promoted"))
+        tracked = tracked.unionByName(kept.withColumn("promoted", F.lit(False)))
+        tracked = tracked.groupBy(*products.columns).agg(F.bool_and("promoted").alias("promoted"))
+    return Lookup.of(
+        tracked,
+        first=F.min(F.when(F.col("promoted"), F.col("first_invoice"))),
+        last=F.max(F.when(F.col("promoted"), F.col("last_invoice"))),
+    ).select("description", "promoted")
 
 
 def _tracked_pairs(store: BatchStore, items: DataFrame, tracked: Lookup) -> DataFrame:
     """The whole pair table after a batch, given its ``items`` along with the stored ones."""
     if not store.has(PAIRS):
         return PAIRS.fold(_pair_changes(items, tracked))
-    if tracked.summary["promotions"]:
-        stored = store.read(ITEMS)
-        holders = tracked.where("promoted").attach(stored, ["description"], "left_semi")
-        items = items.unionByName(of_same_invoices(stored, holders).withColumn("batch", F.lit(STORED)))
+    if tracked.summary["first"] is not None:
+        stored = store.read(ITEMS).where(F.col("invoice_no").between(tracked.summary["first"], tracked.summary["last"]))
+        holders = tracked.where("promoted").attach(stored, ["description"], "left_semi").select("invoice_no").distinct()
+        revisited = lookup_join(stored, holders, ["invoice_no"], "left_semi")
+        items = items.unionByName(revisited.withColumn("is_new", F.lit(False)))
     kept = store.read(PAIRS)
     for side in PAIRS.keys:
         kept = tracked.select(F.col("description").alias(side)).attach(kept, [side], "left_semi")
@@ -68,7 +78,7 @@ def _tracked_pairs(store: BatchStore, items: DataFrame, tracked: Lookup) -> Data
 
 def _pair_changes(items: DataFrame, tracked: Lookup) -> DataFrame:
     """Each basket adds its pairs as it is now, and takes back those that it had been counted for."""
-    counted = f"batch = {STORED} AND NOT promoted"
+    counted = "NOT is_new AND NOT promoted"
     return (
         tracked.attach(items, ["description"])
         .groupBy("invoice_no")

@@ -12,7 +12,7 @@ from tillscope.functions.dates import day
 from tillscope.operators.cleaning import segmentation_lines
 from tillscope.operators.exports import MALFORMED_LINE, parse_exports, quarantine, valid_lines
 from tillscope.operators.rfm import RFM_COLUMNS, customer_totals, rfm, rfm_snapshots, with_recency
-from tillscope.session import checkpoint, concurrently
+from tillscope.session import concurrently, stage
 from tillscope.sources.inputs import Source, conform, open_source
 from tillscope.sources.storage import replace_partitions, write_table
 
@@ -29,7 +29,7 @@ def store_rfm(lines: DataFrame, output: str) -> DataFrame:
 
 def read_rfm(spark: SparkSession, source: Source) -> DataFrame:
     """Read a stored RFM table, failing if it is empty or lacks its key or a measure."""
-    table = conform(open_source(spark, source), _RFM_SCHEMA, required=RFM_COLUMNS)
+    table = conform(open_source(spark, source, _RFM_SCHEMA), _RFM_SCHEMA, required=RFM_COLUMNS)
     return require_rows(table, "the stored RFM table is empty")
 
 
@@ -39,7 +39,7 @@ def store_rfm_of_exports(files: DataFrame, output: str) -> DataFrame:
     Also writes the ``clean_lines``, the ``skipped_files`` with the columns that they lack, and the malformed
     lines as ``quarantine``.
     """
-    parsed = checkpoint(parse_exports(files))
+    parsed = stage(parse_exports(files), "parsed_exports")
     lines, set_aside = valid_lines(parsed), quarantine(parsed)
     totals = customer_totals(lines, proxy_lines=F.count_if(~F.col("priced")))
     malformed = F.col("reason") == MALFORMED_LINE

@@ -3,16 +3,19 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.numeric import truncate
+from tillscope.errors import UnfitInputError
+from tillscope.functions.numeric import is_finite, truncate
 from tillscope.functions.text import parse_number
 from tillscope.operators import statistics
 from tillscope.operators.measures import resolve_measures
-from tillscope.session import concurrently, local_table
+from tillscope.operators.ranking import with_position
+from tillscope.session import checkpoint, concurrently, local_table
 from tillscope.sources.inputs import Source, open_source
 from tillscope.sources.storage import write_table
 
@@ -27,20 +30,26 @@ Figures = dict[str, float | None]
 
 @dataclass(frozen=True)
 class DescriptiveReport:
-    """A row per ``statistic`` and ``value``, the chart tables by name, and notes on absent measures."""
+    """A row per ``statistic`` and ``value``, the chart tables by name, and notes on what was made do with."""
 
     statistics: DataFrame
     tables: dict[str, DataFrame]
     notes: list[str]
 
 
+class _Summary(NamedTuple):
+    figures: Figures
+    table: DataFrame
+    note: str | None = None
+
+
 @dataclass(frozen=True)
 class _Part:
     """One chart: the ``measures`` that it needs, and how to ``summarize`` them as figures and its ``table``."""
 
     measures: tuple[str, ...]
     table: str
-    summarize: Callable[[DataFrame], tuple[Figures, DataFrame]]
+    summarize: Callable[[DataFrame], _Summary]
 
 
 def run_descriptive_report(
@@ -51,12 +60,14 @@ def run_descriptive_report(
     save: bool = False,
     fallback: Mapping[str, Sequence[float]] | None = None,
     bin_width: int = 5,
+    max_bins: int = 10_000_000,
 ) -> DescriptiveReport:
     """Summarize the part chosen by ``mode``, one of ``MODES``.
 
-    Measures are found by their Spanish and English aliases. A part whose measures are not all in
-    the input takes them from ``fallback``, or has no values, and a note says which. With ``save``,
-    the statistics and the chart tables are written under ``output``.
+    Measures are found by their Spanish and English aliases. One that the input lacks is taken from ``fallback``, or
+    has no values, and a note says which. Fallback values are paired by position, with each other or with the finite
+    values of a column in reading order. Ages that span over ``max_bins`` intervals all count, but then only the
+    occupied intervals are listed. With ``save``, the statistics and the chart tables are written under ``output``.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
@@ -70,10 +81,13 @@ def run_descriptive_report(
     chosen = [part for name, part in parts.items() if mode in (name, "all")]
     records = None if source is None else _read_measures(open_source(spark, source))
 
-    def run(part: _Part) -> tuple[Figures, DataFrame, str | None]:
-        values, note = _values_of(spark, part.measures, records, fallback or {})
-        figures, table = part.summarize(values)
-        return figures, write_table(table, output, part.table) if save else table, note
+    def run(part: _Part) -> tuple[Figures, DataFrame, list[str]]:
+        values, input_note = _values_of(spark, part.measures, records, fallback or {})
+        figures, table, note = part.summarize(values)
+        notes = list(filter(None, (input_note, note)))
+        for note in notes:
+            _log.warning(note)
+        return figures, write_table(table, output, part.table) if save else table, notes
 
     figures, tables, notes = zip(*concurrently(spark, *(partial(run, part) for part in chosen)), strict=True)
     rows = [(name, None if value is None else float(value)) for part in figures for name, value in part.items()]
@@ -81,7 +95,7 @@ def run_descriptive_report(
     if save:
         write_table(summary.coalesce(1), output, "statistics")
     named = {part.table: table for part, table in zip(chosen, tables, strict=True)}
-    return DescriptiveReport(summary, named, [note for note in notes if note])
+    return DescriptiveReport(summary, named, sum(notes, []))
 
 
 def _read_measures(table: DataFrame) -> DataFrame:
@@ -97,36 +111,50 @@ def _read_measures(table: DataFrame) -> DataFrame:
 def _values_of(
     spark: SparkSession, measures: Sequence[str], records: DataFrame | None, fallback: Mapping[str, Sequence[float]]
 ) -> tuple[DataFrame, str | None]:
-    """The ``measures``, and a note if they are not the input's. Real and fallback values are never paired."""
+    """The ``measures``, and a note if some are not the input's."""
     absent = [name for name in measures if records is None or name not in records.columns]
     if not absent:
         return records.select(*(name for name in records.columns if name in (*_KEYS, *measures))), None
-    if all(name in fallback for name in measures):
-        rows, remedy = zip(*(map(float, fallback[name]) for name in measures), strict=True), "using the fallback values"
-    else:
-        rows, remedy = [], f"no values, for want of a fallback for {' and '.join(measures)}"
-    note = f"the input lacks {' and '.join(absent)}: {remedy}"
-    _log.warning(note)
-    return local_table(spark, rows, ", ".join(f"{name} double" for name in measures)), note
-
-
-def _boxplot(records: DataFrame) -> tuple[Figures, DataFrame]:
+    note = f"the input lacks {' and '.join(absent)}"
+    if unprovided := [name for name in absent if name not in fallback]:
+        nothing = local_table(spark, [], ", ".join(f"{name} double" for name in measures))
+        return nothing, f"{note}: no values, for want of a fallback for {' and '.join(unprovided)}"
+
+    def by_position(name: str) -> DataFrame:
+        if name in absent:
+            return local_table(spark, enumerate(map(float, fallback[name])), f"position bigint, {name} double")
+        values = records.select(F.monotonically_increasing_id().alias("row"), name).where(is_finite(F.col(name)))
+        return with_position(checkpoint(values), ["row"], "position").drop("row")
+
+    columns = [by_position(name) for name in measures]
+    lengths = [values.count() for values in columns]
+    if len(set(lengths)) > 1:
+        counted = " with ".join(f"{length} of {name}" for length, name in zip(lengths, measures, strict=True))
+        raise UnfitInputError(f"cannot pair values by position: {counted}")
+    paired = reduce(partial(DataFrame.join, on="position"), columns).select(*measures)
+    return paired, f"{note}: using the fallback values"
+
+
+def _boxplot(records: DataFrame) -> _Summary:
     box = statistics.box_summary(records, "delivery_time").first().asDict()
     quartiles = {name: F.lit(box[name]).cast("double") for name in ("q1", "q3")}
     outliers = statistics.beyond_fences(statistics.with_fences(records.withColumns(quartiles)), "delivery_time")
-    return {f"delivery_{name}": value for name, value in box.items()}, outliers.drop(*quartiles)
+    return _Summary({f"delivery_{name}": value for name, value in box.items()}, outliers.drop(*quartiles))
 
 
-def _scatter(records: DataFrame) -> tuple[Figures, DataFrame]:
+def _scatter(records: DataFrame) -> _Summary:
     pairs = statistics.paired(records, "advertising", "takings").count()
-    return {"pairs": pairs}, statistics.scatter_points(records, "advertising", "takings")
+    return _Summary({"pairs": pairs}, statistics.scatter_points(records, "advertising", "takings"))
 
 
-def _histogram(records: DataFrame, bin_width: int) -> tuple[Figures, DataFrame]:
-    ages = records.select(truncate(F.col("age")).alias("age"))
-    summary, frequencies = concurrently(
+def _histogram(records: DataFrame, bin_width: int, max_bins: int) -> _Summary:
+    ages = records.select(truncate(F.col("age")).alias("age")).where(is_finite(F.col("age")))
+    summary, (lowest, highest) = concurrently(
         records.sparkSession,
         lambda: statistics.describe(ages, "age").first(),
-        lambda: statistics.frequency_table(ages, "age", bin_width),
+        ages.agg(F.zeroifnull(F.min("age")), F.zeroifnull(F.max("age"))).first,
     )
-    return {f"age_{name}": value for name, value in summary.asDict().items()}, frequencies
+    can_list = highest - lowest < max_bins * bin_width and max(-lowest, highest) < 2**62
+    note = None if can_list else f"the ages run from {lowest:g} to {highest:g}: only the occupied intervals are listed"
+    figures = {f"age_{name}": value for name, value in summary.asDict().items()}
+    return _Summary(figures, statistics.frequency_table(ages, "age", bin_width, empty_bins=can_list), note)

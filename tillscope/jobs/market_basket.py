@@ -6,11 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.errors import require_columns
-from tillscope.operators.baskets import basket_totals
 from tillscope.operators.cleaning import basket_lines, paid_lines
 from tillscope.operators.itemsets import code_baskets, mine
 from tillscope.operators.rules import Thresholds, association_rules, top_rules
-from tillscope.session import checkpoint, concurrently
+from tillscope.session import concurrently
 from tillscope.sources.inputs import Source, read_sales
 from tillscope.sources.storage import write_json, write_table
 
@@ -46,16 +45,11 @@ def run_market_basket(
     """
     sales = require_columns(read_sales(spark, source, strict=["invoice_date"], date_format=date_format), _REQUIRED)
     lines = basket_lines(write_table(paid_lines(sales), output, "clean_lines"))
-    totals, products = concurrently(
-        spark, lambda: checkpoint(basket_totals(lines)), lines.select("description").distinct().count
-    )
-    itemsets = mine(code_baskets(lines, min_support, totals=totals))
-    rules = write_table(association_rules(itemsets, Thresholds(min_support, min_conf, min_lift)), output, "rules")
-    best, found, (baskets,) = concurrently(
-        spark, lambda: write_table(top_rules(rules, top_n), output, "top_rules"), rules.count, totals.first
-    )
+    coded = code_baskets(lines, min_support)
+    rules = write_table(association_rules(mine(coded), Thresholds(min_support, min_conf, min_lift)), output, "rules")
+    best, found = concurrently(spark, lambda: write_table(top_rules(rules, top_n), output, "top_rules"), rules.count)
 
-    report = {"baskets": baskets, "products": products, "rules": found}
+    report = {**coded.overall, "rules": found}
     _log.info("%(baskets)d baskets of %(products)d products gave %(rules)d rules", report)
     if not found:
         report["advice"] = NO_RULES_ADVICE

@@ -2,7 +2,7 @@
 
 Each part has a store of its own under ``output`` and commits once per night, under the night's
 number. A stopped run therefore resumes at the first part that has not committed, on the very
-loads that the intake fixed. Readers open only ``releases``, where one commit switches every table.
+files that the intake fixed. Readers open only ``releases``, where one commit switches every table.
 """
 
 from dataclasses import asdict
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillscope.incremental.customers import merge_customers, stored_rfm
 from tillscope.incremental.exports import QUARANTINE, stage_exports
-from tillscope.incremental.loads import loaded_between
+from tillscope.incremental.loads import stage_new_files
 from tillscope.incremental.rules import RULES, merge_rules
 from tillscope.operators.centres import nearest_of
 from tillscope.operators.cleaning import SALES_COLUMNS, basket_lines, line_total
@@ -24,11 +24,12 @@ from tillscope.operators.scaling import fit_scales, standardize
 from tillscope.operators.segments import Z_SCORES, profiles
 from tillscope.session import concurrently
 from tillscope.sources.state import BatchStore, Staged
+from tillscope.sources.tables import read_files
 
 CUSTOMERS = "customers"
 SEGMENTS = "segments"
 _EXPORTED_LINES = "exported_lines"
-_BEFORE_ANY_LOAD = "0000-01-01"
+_LOAD_FILES = "load_files"
 
 
 def open_releases(spark: SparkSession, output: str) -> BatchStore:
@@ -37,19 +38,18 @@ def open_releases(spark: SparkSession, output: str) -> BatchStore:
 
 
 def run_nightly_refresh(
-    lines: DataFrame, files: DataFrame, output: str, k: int = 4, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, output: str, k: int = 4, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> BatchStore:
-    """Publish the next release from the loads of ``lines`` and the export ``files`` that are new."""
-    spark = lines.sparkSession
+    """Publish the next release from the new files of ``invoice_lines`` and ``invoice_files``. No other is read."""
     releases = open_releases(spark, output)
     night = releases.last_batch + 1
     intake, customers, baskets = (BatchStore(spark, f"{output}/{part}") for part in ("intake", "customers", "baskets"))
     if intake.last_batch < night:
-        _take_in(intake, lines, files, night)
-    new_lines = _lines_of_the_night(intake, lines)
+        _take_in(intake, data_dir, night)
+    new_lines = _lines_of_the_night(intake, data_dir)
 
     def refresh_segments() -> tuple[list[Staged], dict]:
-        merge_customers(customers, new_lines.where(is_valid_sale()).withColumn("batch", F.lit(night)), {night: {}})
+        merge_customers(customers, new_lines.where(is_valid_sale()), night)
         return _stage_segments(releases, stored_rfm(customers), k)
 
     def refresh_rules() -> Staged:
@@ -57,27 +57,32 @@ def run_nightly_refresh(
         return releases.stage(RULES, baskets.read(RULES), replaces=True)
 
     (segments, model), rules = concurrently(spark, refresh_segments, refresh_rules)
-    releases.commit(night, *segments, rules, model=model, **intake.facts, **baskets.facts)
+    releases.commit(night, *segments, rules, model=model, **baskets.facts)
     return releases
 
 
-def _take_in(intake: BatchStore, lines: DataFrame, files: DataFrame, night: int) -> None:
-    """Fix what the night covers: the lines of the new exports, and a span of loads, which need no copying."""
-    after = intake.facts.get("loaded_through", _BEFORE_ANY_LOAD)
-    latest_load = loaded_between(lines, after).agg(F.max("loaded_at").cast("string"))
-    (exported, seen), (through,) = concurrently(intake.spark, lambda: stage_exports(intake, files), latest_load.first)
+def _take_in(intake: BatchStore, data_dir: str, night: int) -> None:
+    """Fix what the night covers: the lines of the new exports, and the names of the new loads, which are not copied."""
+    (loads, loads_taken), (exports, exports_taken) = concurrently(
+        intake.spark,
+        lambda: stage_new_files(intake, data_dir, "invoice_lines"),
+        lambda: stage_new_files(intake, data_dir, "invoice_files"),
+    )
+    exported, seen = stage_exports(intake, read_files(intake.spark, data_dir, "invoice_files", exports))
     staged = concurrently(
         intake.spark,
         lambda: intake.stage(_EXPORTED_LINES, loadable_lines(exported), replaces=True),
         lambda: intake.stage(QUARANTINE, quarantine(exported)),
+        lambda: intake.stage_rows(_LOAD_FILES, zip(loads), "file string", replaces=True),
     )
-    intake.commit(night, seen, *staged, loaded_after=after, loaded_through=through or after)
+    intake.commit(night, loads_taken, exports_taken, seen, *staged)
 
 
-def _lines_of_the_night(intake: BatchStore, lines: DataFrame) -> DataFrame:
+def _lines_of_the_night(intake: BatchStore, data_dir: str) -> DataFrame:
     """Invoice numbers become text, so that loads and exports share one numbering."""
     as_exported = {"invoice_no": F.col("invoice_no").cast("string"), "total_price": line_total(), "priced": F.lit(True)}
-    loaded = loaded_between(lines, intake.facts["loaded_after"], intake.facts["loaded_through"])
+    loads = [row.file for row in intake.read(_LOAD_FILES).collect()]
+    loaded = read_files(intake.spark, data_dir, "invoice_lines", loads)
     typed = loaded.select(*SALES_COLUMNS).withColumns(as_exported)
     return typed.union(intake.read(_EXPORTED_LINES).select(*typed.columns))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.bands import INCOME_BANDS, NEW_INCOME_BANDS
-from tillscope.operators.encoding import apply_codes, dummy_columns, fit_codes, one_hot
+from tillscope.operators.encoding import apply_codes, fit_codes, one_hot
 from tillscope.operators.ranking import with_position
 from tillscope.operators.scaling import Scale, fill_with_means, fit_scales, normalize, standardize
 from tillscope.session import concurrently
@@ -81,14 +81,11 @@ def compare_scalings(scaled: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 def run_preprocessing(spark: SparkSession, source: Source, output: str) -> PreparedPeople:
     """Write ``people``, ``people_one_hot`` and ``scaling_comparison`` under ``output``."""
-    forms = with_row_id(conform(open_source(spark, source), _SCHEMA, required=[*NUMERIC, "genero"]), "person_id")
+    typed = conform(open_source(spark, source, _SCHEMA), _SCHEMA, required=[*NUMERIC, "genero"])
+    forms = with_row_id(typed, "person_id")
     fitted = Preprocessor.fit(forms)
     added = ("genero_code", "segmento", "nuevo_segmento", *SCALED)
     people = write_table(with_income_bands(fitted.transform(forms)).select(*forms.columns, *added), output, "people")
-    wide = one_hot(people.drop(*added), "genero", dummy_columns(fitted.codes, "genero"))
-    further = concurrently(
-        spark,
-        lambda: write_table(wide, output, "people_one_hot"),
-        lambda: write_table(compare_scalings(people, NUMERIC + SCALED), output, "scaling_comparison"),
-    )
-    return PreparedPeople(people, *further)
+    comparison = write_table(compare_scalings(people, NUMERIC + SCALED), output, "scaling_comparison")
+    wide = one_hot(people.select(*forms.columns, "genero_code"), fitted.codes, "genero", "genero_code")
+    return PreparedPeople(people, write_table(wide, output, "people_one_hot"), comparison)

@@ -4,17 +4,19 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from tillscope.errors import require_columns
 from tillscope.functions.dates import moment
-from tillscope.functions.names import quoted
+from tillscope.functions.names import bare_name, column
+from tillscope.functions.text import parse_number
 from tillscope.operators.components import ComponentModel, component_names, fit_components, project
 from tillscope.operators.prediction import accuracy, confusion, predict_by_nearest_class
-from tillscope.operators.ranking import preview
-from tillscope.operators.selection import best_features, has_counts, is_usable, usable_rows, with_faults
+from tillscope.operators.selection import has_counts, is_usable, score_features, usable_rows, with_faults
 from tillscope.session import concurrently
-from tillscope.sources.inputs import Source, conform, open_source, with_row_id
+from tillscope.sources.inputs import Source, open_source, with_numbers, with_row_id
 from tillscope.sources.models import load_model, save_model
 from tillscope.sources.storage import write_json, write_table
 from tillscope.sources.tables import HEALTH_FEATURES, HEALTH_LABEL
@@ -26,9 +28,13 @@ KEY = "response_id"
 
 @dataclass(frozen=True)
 class Reduction:
-    """The stored results of ``run_reduction``. ``report`` has the kept features, variance ratios and a preview."""
+    """The stored results of ``run_reduction``. ``report`` has the kept features, variance ratios and a preview.
+
+    ``features`` has each feature's score and loadings, or no rows if no row was usable.
+    """
 
     reduced: DataFrame
+    features: DataFrame
     quarantine: DataFrame
     report: dict
 
@@ -40,40 +46,76 @@ def run_reduction(
     label: str = HEALTH_LABEL,
     keep: int = 2,
     components: int = 2,
-    features: Sequence[str] = HEALTH_FEATURES,
+    features: Sequence[str] | None = None,
+    keys: Sequence[str] | None = None,
+    text_label: bool = False,
 ) -> Reduction:
     """Keep the ``keep`` features that best tell the ``label``, and project all on ``components`` axes.
 
-    Writes ``reduced``, ``quarantine`` (rows with a null or negative feature or no label),
+    The ``features`` are by default all numeric columns but the ``keys`` and the label. Without keys, rows go by
+    ``response_id``, or by reading order. In CSV files a label of numbers is read as numbers, unless ``text_label``.
+
+    Writes ``reduced``, ``features``, ``quarantine`` (rows with a null or negative feature or no label),
     ``components.json`` and ``report.json`` under ``output``.
     """
-    features = [name for name in features if name != label]
+    table = _named(open_source(spark, source), [*(keys or [KEY]), label, *(features or ())])
+    table = with_numbers(require_columns(table, [*(keys or ()), *(features or ()), label]), [label] * text_label)
+    table, keys = (table, keys) if keys else (with_row_id(table, KEY), [KEY])
+    numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    features = [name for name in features or numeric if name not in (*keys, label)]
     if not (1 <= keep <= len(features) and 1 <= components <= len(features)):
         raise ValueError(f"keep and components must lie between 1 and {len(features)}")
-    schema = ", ".join([f"{KEY} bigint", *(f"{quoted(name)} double" for name in features), f"{quoted(label)} string"])
-    responses = with_row_id(conform(open_source(spark, source), schema, required=[*features, label]), KEY)
-    usable = usable_rows(responses, features, label)
-    unusable = with_faults(responses.where(~is_usable(features, label).eqNullSafe(True)), features, label)
-    kept, model, quarantine = concurrently(
+
+    parsed = {name: parse_number(column(name).cast("string")) for name in features if name not in numeric}
+    rows = table.select(*map(column, (*keys, *features, label))).withColumns(parsed)
+    usable = usable_rows(rows, features, label)
+    unusable = with_faults(rows.where(~is_usable(features, label).eqNullSafe(True)), features, label)
+    scores, model, quarantine = concurrently(
         spark,
-        lambda: best_features(usable, features, label, keep),
+        lambda: score_features(usable, features, label, keep),
         lambda: fit_components(usable, features),
         lambda: write_table(unusable, output, "quarantine"),
     )
 
-    axes = component_names(components)
-    kept_columns = F.lit(kept).alias("kept_features"), F.array(*kept).alias("kept_values")
-    projected = project(usable, features, model, components)
-    reduced = write_table(projected.select(KEY, label, *kept_columns, *axes), output, "reduced")
+    kept, axes = [name for name, row in zip(features, scores, strict=True) if row.selected], component_names(components)
+    kept_columns = F.lit(kept).alias("kept_features"), F.array(*map(column, kept)).alias("kept_values")
+    projected = project(usable, features, model, components).select(*map(column, (*keys, label)), *kept_columns, *axes)
+    reduced, described = concurrently(
+        spark,
+        lambda: write_table(projected, output, "reduced"),
+        lambda: write_table(_feature_table(spark, features, scores, model, components), output, "features"),
+    )
+    first_rows = reduced.select(*map(column, keys), *axes).orderBy(*map(column, keys)).take(2)
     report = {
         "kept_features": kept,
         "variance_ratios": model.variance_ratios[:components],
-        "preview": [row.asDict() for row in preview(reduced.select(KEY, *axes), KEY, 2).collect()],
+        "preview": [row.asDict() for row in first_rows],
     }
     _log.info("kept %(kept_features)s; the components explain %(variance_ratios)s; first rows: %(preview)s", report)
     save_model(spark, model, f"{output}/components.json")
     write_json(spark, f"{output}/report.json", report)
-    return Reduction(reduced, quarantine, report)
+    return Reduction(reduced, described, quarantine, report)
+
+
+def _named(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Spell the columns that the caller names as the caller does."""
+    stored = {bare_name(name): name for name in reversed(table.columns)}
+    asked = (name for name in names if name not in table.columns and bare_name(name) in stored)
+    return table.withColumnsRenamed({stored[bare_name(name)]: name for name in asked})
+
+
+def _feature_table(
+    spark: SparkSession, features: Sequence[str], scores: Sequence[Row], model: ComponentModel, components: int
+) -> DataFrame:
+    ratios = model.variance_ratios[:components] or [None] * components
+    rows = [
+        (name, row.n, row.score, row.selected, *loadings, *ratios)
+        for name, row, *loadings in zip(features, scores, *model.axes[:components], strict=True)
+        if row.n
+    ]
+    numbered = (f"{kind}{number} double" for kind in ("loading", "ratio") for number in range(1, components + 1))
+    schema = f"feature string, n bigint, score double, selected boolean, {', '.join(numbered)}"
+    return local_table(spark, rows, schema).coalesce(1)
 
 
 def score_pending(

@@ -1,5 +1,6 @@
 """Customer segmentation, from invoice lines to clusters and the curves for choosing k."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -12,9 +13,9 @@ from tillscope.errors import require_rows
 from tillscope.functions.dates import day
 from tillscope.jobs.customers import NO_VALID_LINE
 from tillscope.operators.centres import Centres, Iteration, move_centres, nearest_of
-from tillscope.operators.cleaning import segmentation_lines
+from tillscope.operators.cleaning import first_fault, lacks_values, segmentation_lines, segmentation_rules
 from tillscope.operators.kmeans import KMeans, KMeansModel
-from tillscope.operators.rfm import RFM_COLUMNS, rfm, rfm_snapshots
+from tillscope.operators.rfm import RFM_COLUMNS, rfm, rfm_of_stored, rfm_snapshots, without_net_refunds
 from tillscope.operators.segments import (
     CENTRE_SCHEMA,
     COORDINATES,
@@ -29,16 +30,21 @@ from tillscope.session import concurrently, local_table
 from tillscope.sources.inputs import Source, read_sales, source_identity
 from tillscope.sources.models import load_model
 from tillscope.sources.progress import ResumableRun
-from tillscope.sources.storage import matching_names, write_table
+from tillscope.sources.storage import matching_names, write_json, write_table
+
+_log = logging.getLogger(__name__)
+
+PROXY_NOTE = "the input has no prices or totals, so each line counts as 1.0"
 
 
 @dataclass(frozen=True)
 class Segmentation:
-    """The stored results of ``run_segmentation``."""
+    """The stored results of ``run_segmentation``. ``report`` counts the lines that were kept and dropped."""
 
     customers: DataFrame
     profiles: DataFrame
     k_sweep: DataFrame
+    report: dict
 
 
 def run_segmentation(
@@ -52,16 +58,17 @@ def run_segmentation(
 ) -> Segmentation:
     """Cluster customers by their standardized recency, frequency and monetary value.
 
-    Writes ``clean_lines``, ``rfm``, ``rfm_standardized``, ``customers``, ``profiles`` and ``k_sweep``
-    under ``output``. A stopped run resumes after the last stage that it completed.
+    Writes ``clean_lines``, ``rfm``, ``rfm_standardized``, ``customers``, ``profiles``, ``k_sweep`` and
+    ``report.json`` under ``output``. A stopped run resumes after the last stage that it completed.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    sales = segmentation_lines(read_sales(spark, source, date_format=date_format))
+    given = read_sales(spark, source, date_format=date_format)
+    sales = segmentation_lines(given)
     identity = source_identity(source, sales)
     run = ResumableRun(spark, output, source=identity, date_format=date_format, k=k, max_k=max_k, seed=seed)
     lines = run.table("clean_lines", lambda: require_rows(sales, NO_VALID_LINE))
-    table = run.table("rfm", lambda: rfm(lines))
+    table = run.table("rfm", lambda: without_net_refunds(rfm_of_stored(lines)))
     points = run.table("rfm_standardized", lambda: standardized(table))
 
     swept = sweep_range(points, max_k)
@@ -69,14 +76,26 @@ def run_segmentation(
     fitted = run.step("models", lambda: [asdict(model) for model in kmeans.fit(points)])
     models = {fields["k"]: KMeansModel(**fields) for fields in fitted}
     assigned = nearest_of(points, Z_SCORES, models[k].centres)
-    tables = concurrently(
+    *tables, report = concurrently(
         spark,
         lambda: run.table("customers", lambda: assigned.select(*RFM_COLUMNS, "cluster")),
         lambda: run.table("profiles", lambda: profiles(assigned, "cluster")),
         lambda: run.table("k_sweep", lambda: elbow_and_silhouette(points, [models[size] for size in swept])),
+        lambda: run.step("report", lambda: _cleaning_report(given)),
     )
+    write_json(spark, f"{output}/report.json", report)
     run.finish()
-    return Segmentation(*tables)
+    return Segmentation(*tables, report)
+
+
+def _cleaning_report(lines: DataFrame) -> dict:
+    by_fault = dict(lines.groupBy(first_fault(segmentation_rules(lines))).count().collect())
+    report = {"kept": by_fault.pop(None, 0), "dropped": by_fault}
+    _log.info("kept %(kept)d lines and dropped %(dropped)s", report)
+    if lacks_values(lines):
+        report["note"] = PROXY_NOTE
+        _log.warning(PROXY_NOTE)
+    return report
 
 
 def score_customers(lines: DataFrame, model_path: str, output: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tillscope.operators.cleaning import (
     segmentation_lines,
     unreadable_values,
 )
-from tillscope.session import checkpoint, checkpoint_with, concurrently
+from tillscope.session import checkpoint_with, concurrently, stage
 from tillscope.sources.csv_files import write_csv
 from tillscope.sources.inputs import Source, open_source, with_row_id
 from tillscope.sources.storage import write_table
@@ -43,7 +43,7 @@ def clean_uploads(spark: SparkSession, source: Source, output: str) -> DataFrame
     Rows whose customer id is unreadable go to ``quarantine``, since a person could still match them.
     Other invalid rows are dropped. Fails, leaving ``clean_lines`` as it was, if none is valid.
     """
-    parsed = checkpoint(parse_sales_text(_read_uploads(spark, source)))
+    parsed = stage(parse_sales_text(_read_uploads(spark, source)), "parsed_uploads")
     kept = segmentation_lines(parsed.drop("unreadable")).withColumn("customer_id", F.col("customer_id").cast("string"))
     unmatched = parsed.where(F.map_contains_key("unreadable", "customer_id"))
     concurrently(

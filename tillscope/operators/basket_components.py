@@ -6,7 +6,6 @@ per product, and a multiplication is two joins against the true cells of the mat
 covariance nor a pair of products is ever formed, and only matrices of the block's width are collected.
 """
 
-import logging
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,14 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.errors import NotSettledError
 from tillscope.operators.baskets import BasketMatrix, basket_matrix
 from tillscope.operators.joins import Lookup, hot_keys
-from tillscope.operators.kernels import as_matrix
+from tillscope.operators.kernels import as_lists, as_matrix
 from tillscope.operators.moments import outer_product_sum
 from tillscope.session import concurrently, local_table, shuffle_partitions
 
-_log = logging.getLogger(__name__)
-
 # Beyond the wanted axes, the block starts with further popular products and with random directions.
 # The latter need a few iterations to bring out components that are spread over many rare products.
 _SPARE_POPULAR = 7
@@ -47,11 +45,12 @@ class _Block:
 
 
 def basket_components(
-    lines: DataFrame, count: int = 5, tolerance: float = 0.005, max_iterations: int = 100, seed: int = 42
+    lines: DataFrame, count: int = 5, tolerance: float = 0.005, max_iterations: int = 1000, seed: int = 42
 ) -> BasketComponents:
     """The first ``count`` components of the centred 0/1 matrix of ``basket_lines``.
 
-    Iteration stops when the estimated relative error of every variance is below ``tolerance``.
+    Iteration stops when the estimated relative error of every variance is below ``tolerance``, and fails if that
+    takes more than ``max_iterations``.
     """
     matrix = basket_matrix(lines)
     count = max(0, min(count, matrix.products.rows, matrix.baskets - 1))
@@ -67,7 +66,7 @@ def basket_components(
         if iteration >= _MIN_ITERATIONS and all(highest <= block.variances[:count] * (1 + tolerance)):
             break
         if iteration == max_iterations:
-            _log.warning("the basket components had not settled after %d iterations", max_iterations)
+            raise NotSettledError(f"the basket components had not settled after {max_iterations} iterations")
 
     found = enumerate(np.pad(block.variances, (0, count))[:count], start=1)
     rows = [(number, variance, total, variance / total if total else None) for number, variance in found]
@@ -153,7 +152,6 @@ def _orthonormal_mix(inner: np.ndarray) -> np.ndarray:
 def _mixed(columns: Column, mix: np.ndarray) -> Column:
     @F.arrow_udf("array<double>")
     def multiply(rows: pa.Array) -> pa.Array:
-        product = as_matrix(rows) @ mix
-        return pa.ListArray.from_arrays(np.arange(0, product.size + 1, mix.shape[1]), product.ravel())
+        return as_lists(as_matrix(rows) @ mix)
 
     return multiply(columns)

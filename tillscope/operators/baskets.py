@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillscope.operators.joins import Lookup
 from tillscope.operators.ranking import with_position
-from tillscope.session import checkpoint, checkpoint_with, concurrently, local_table
+from tillscope.session import checkpoint_with, concurrently, local_table, stage
 
 
 @dataclass(frozen=True)
@@ -42,14 +42,14 @@ def product_counts(items: DataFrame) -> DataFrame:
 
 def basket_matrix(lines: DataFrame) -> BasketMatrix:
     """Number the products, so that work which passes over the matrix many times moves no text."""
-    items = checkpoint(basket_items(lines))
+    items = stage(basket_items(lines), "basket_items")
     products, (sizes, seen) = concurrently(
         lines.sparkSession,
         lambda: Lookup.of(with_position(product_counts(items), ["baskets", "description"], "code")),
         lambda: checkpoint_with(items.groupBy("invoice_no").agg(F.count("*").alias("size")), baskets=F.count("*")),
     )
     coded = products.attach(items, ["description"], work=products.table.withColumnRenamed("baskets", "work"))
-    return BasketMatrix(checkpoint(coded.select("invoice_no", "code")), products, sizes, seen["baskets"])
+    return BasketMatrix(stage(coded.select("invoice_no", "code"), "basket_cells"), products, sizes, seen["baskets"])
 
 
 def quantities(lines: DataFrame) -> DataFrame:

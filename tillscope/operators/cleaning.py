@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.errors import require_columns
+from tillscope.functions.numeric import finite_or_null
 from tillscope.functions.text import is_unreadable, parse_date, parse_id, parse_number, parse_text
 
 SALES_COLUMNS = (
@@ -72,16 +73,29 @@ def line_total() -> Column:
     return F.col("quantity") * F.col("unit_price").cast("double")
 
 
+def segmentation_rules(lines: DataFrame) -> Mapping[str, str]:
+    """Quantity and price are checked only where the lines have both."""
+    return SEGMENTATION_RULES if {"quantity", "unit_price"} <= set(lines.columns) else IDENTITY_RULES
+
+
+def lacks_values(lines: DataFrame) -> bool:
+    """Whether the lines have neither a total nor what it takes to compute one."""
+    return segmentation_rules(lines) is IDENTITY_RULES and "total_price" not in lines.columns
+
+
 def segmentation_lines(lines: DataFrame) -> DataFrame:
     """The dated sales to known customers, free items included, with their ``total_price``.
 
-    Without both ``quantity`` and ``unit_price`` neither is checked and each line is worth 1.0, so
-    that monetary value still measures activity.
+    Without both ``quantity`` and ``unit_price``, a line is worth its stored total, or 0 if that is null. Without that
+    column too each is worth 1.0, so that monetary value still measures activity.
     """
-    require_columns(lines, IDENTITY_COLUMNS)
-    if absent := [name for name in ("quantity", "unit_price") if name not in lines.columns]:
-        return lines.where(passes(IDENTITY_RULES)).withColumns(dict.fromkeys([*absent, "total_price"], F.lit(1.0)))
-    return lines.where(passes(SEGMENTATION_RULES)).withColumn("total_price", line_total())
+    rules = segmentation_rules(require_columns(lines, IDENTITY_COLUMNS))
+    valid = lines.where(passes(rules))
+    if rules is SEGMENTATION_RULES:
+        return valid.withColumn("total_price", line_total())
+    total = F.lit(1.0) if lacks_values(lines) else F.zeroifnull(finite_or_null(F.col("total_price").cast("double")))
+    absent = {name: F.lit(1.0) for name in ("quantity", "unit_price") if name not in lines.columns}
+    return valid.withColumns(absent | {"total_price": total})
 
 
 def paid_lines(lines: DataFrame) -> DataFrame:

@@ -1,15 +1,13 @@
 """Categories as numbers. They are compared as exact text and ordered by code point."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.errors import UnfitInputError
-from tillscope.functions.names import column, distinct_names
+from tillscope.functions.names import distinct_names, quoted
 from tillscope.operators.joins import Lookup, lookup_join
 from tillscope.operators.ranking import with_position
 
 UNSEEN_CODE = -1
-MAX_DUMMY_COLUMNS = 10_000
 # A value is common if it is on more than one in this many rows, so fewer than this many are.
 _COMMON_VALUES = 200_000
 
@@ -42,21 +40,20 @@ def apply_codes(table: DataFrame, codes: DataFrame, category: str, name: str) ->
     return coded.select(*table.columns, code.alias(name))
 
 
-def dummy_columns(table: DataFrame, category: str, drop_first: bool = True) -> dict[str, str]:
-    """The one-hot column ``<category>_<value>`` for each value, mapped to that value, in order.
+def dummy_array(code: Column, categories: int) -> Column:
+    """A true/false entry for each of the ``categories`` but the first, from a row's code. Null is false in all."""
+    entries = F.array_repeat(F.lit(False), max(categories - 1, 0))
+    return F.transform(entries, lambda _, place: code.eqNullSafe(place + 1))
 
-    Names that differ only in case are numbered apart. A vocabulary too large to be columns is
-    refused rather than cut short; ``fit_codes`` has no such limit.
+
+def one_hot(coded: DataFrame, codes: DataFrame, category: str, code: str, drop_first: bool = True) -> DataFrame:
+    """Replace ``category`` and its ``code`` from ``apply_codes`` by a true/false ``<category>_<value>`` for each value.
+
+    The new columns come last, in order, and null is false in all. Names that differ only in case are numbered apart.
+    They are the result's schema, which is why they alone are collected.
     """
-    values = table.select(F.col(category).cast("string")).dropna().distinct().orderBy(category)
-    ordered = [value for (value,) in values.take(MAX_DUMMY_COLUMNS + 1)]
-    if len(ordered) > MAX_DUMMY_COLUMNS:
-        raise UnfitInputError(f"{category} has over {MAX_DUMMY_COLUMNS} categories; give it codes instead of columns")
-    kept = ordered[1:] if drop_first else ordered
-    return dict(zip(distinct_names((f"{category}_{value}" for value in kept), table.columns), kept, strict=True))
-
-
-def one_hot(table: DataFrame, category: str, dummies: dict[str, str]) -> DataFrame:
-    """Replace ``category`` by its true/false ``dummy_columns``, placed last. Null is false in all."""
-    flags = [F.col(category).cast("string").eqNullSafe(value).alias(name) for name, value in dummies.items()]
-    return table.select(*(column(name) for name in table.columns if name != category), *flags)
+    others = coded.drop(category, code).columns
+    values = codes.where(F.col("code") >= int(drop_first)).orderBy("code").select(category).collect()
+    names = distinct_names((f"{category}_{value}" for (value,) in values), others)
+    flags = [f"{quoted(code)} <=> {number} AS {quoted(name)}" for number, name in enumerate(names, int(drop_first))]
+    return coded.selectExpr(*map(quoted, others), *flags)

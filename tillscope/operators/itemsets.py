@@ -10,7 +10,7 @@ neither weights nor groups. Here every step is a map-side aggregation that can s
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.numeric import count_reaching, uniform_hash
-from tillscope.operators.baskets import basket_totals
 from tillscope.operators.joins import Lookup, lookup_join
-from tillscope.session import checkpoint, checkpoint_with
+from tillscope.session import checkpoint, checkpoint_with, shuffle_partitions, stage
 
 # These limits only choose between exact methods, so no result depends on them.
 # A basket with more codes than this is worth a closer look before it is paired.
 _LONG_BASKET = 2000
+# A basket with more codes than this is paired by many tasks, each taking some of its products.
+_SPREAD_BASKET = 500
 # All the remaining sizes are counted in one step once the codes that baskets can still add to an itemset are
 # at most this many, and have on average at most this many subsets.
 _SHORT_REST = 16
@@ -37,12 +38,15 @@ class CodedBaskets:
 
     ``catalogue`` maps each such ``description`` of each group ``by`` to a ``code`` of its own, rarer
     products first. ``baskets`` has sorted ``codes``, the baskets ``needed`` to be frequent in their
-    group, a ``period``, and the ``weight`` of baskets that are alike in these.
+    group, a ``period``, and the ``weight`` of baskets that are alike in these. ``overall`` counts the
+    ``baskets`` and ``products`` before the reduction, and ``longest`` is the most codes in a basket.
     """
 
     catalogue: Lookup
     baskets: DataFrame
     by: Sequence[str]
+    overall: Mapping[str, int]
+    longest: int
 
     def where(self, condition: str) -> "CodedBaskets":
         """Only the baskets that meet ``condition``, under the same codes."""
@@ -64,20 +68,30 @@ def code_baskets(
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must lie in (0, 1], not {min_support}")
-    totals = basket_totals(lines, by) if totals is None else totals
+    # One scan counts both each product's lines and, as the rows without a description, each group's baskets.
+    counts = lines.groupingSets([[*by, "description"], [*by, "invoice_no"]], *by, "description", "invoice_no").count()
+    is_total = F.isnull("description")
+    census, overall = checkpoint_with(
+        counts.groupBy(*by, "description").agg(
+            F.sum("count").alias("occurrences"), F.count("*").alias("total_baskets")
+        ),
+        products=F.count("description"),
+        baskets=F.zeroifnull(F.sum(F.when(is_total, F.col("total_baskets")))),
+    )
+    totals = census.where(is_total).select(*by, "total_baskets") if totals is None else totals
     needed = F.greatest(count_reaching(F.col("total_baskets"), min_support), F.lit(min_baskets))
     # A product's lines are at least its baskets, and are counted without shuffling them. Only if that lets
     # a long basket through, as an invoice that is sent many times would, are the baskets themselves counted.
-    for occurrences in (F.count("*"), F.count_distinct("invoice_no")):
-        catalogue = _catalogue(lines, occurrences, totals.withColumn("needed", needed), by)
+    in_baskets = lines.groupBy(*by, "description").agg(F.count_distinct("invoice_no").alias("occurrences"))
+    for products in (census.where(~is_total).drop("total_baskets"), in_baskets):
+        catalogue = _catalogue(products, totals.withColumn("needed", needed), by)
         baskets, seen = checkpoint_with(_merged_baskets(lines, catalogue, by, period), longest=F.max(F.size("codes")))
         if (seen["longest"] or 0) <= _LONG_BASKET:
             break
-    return CodedBaskets(catalogue, baskets, by)
+    return CodedBaskets(catalogue, baskets, by, overall, seen["longest"] or 0)
 
 
-def _catalogue(lines: DataFrame, occurrences: Column, groups: DataFrame, by: Sequence[str]) -> Lookup:
-    products = lines.groupBy(*by, "description").agg(occurrences.alias("occurrences"))
+def _catalogue(products: DataFrame, groups: DataFrame, by: Sequence[str]) -> Lookup:
     candidates = lookup_join(products, groups, by).where("occurrences >= needed")
     ordered = candidates.orderBy("occurrences", *by, "description")
     return Lookup.of(ordered.withColumn("code", F.monotonically_increasing_id()))
@@ -97,7 +111,7 @@ def _merged_baskets(lines: DataFrame, catalogue: Lookup, by: Sequence[str], peri
 
 def mine(coded: CodedBaskets, max_size: int | None = None) -> DataFrame:
     """Each frequent ``itemset``, sorted, with its ``baskets``, its group's ``total_baskets`` and its ``codes``."""
-    found = reduce(DataFrame.union, _frequent_codes(coded.baskets, max_size or math.inf))
+    found = reduce(DataFrame.union, _frequent_codes(coded, max_size or math.inf))
     if max_size:
         found = found.where(F.size("codes") <= max_size)
     return (
@@ -107,13 +121,16 @@ def mine(coded: CodedBaskets, max_size: int | None = None) -> DataFrame:
     )
 
 
-def _frequent_codes(baskets: DataFrame, max_size: float) -> Iterator[DataFrame]:
+def _frequent_codes(coded: CodedBaskets, max_size: float) -> Iterator[DataFrame]:
     """The frequent ``codes`` and their ``baskets``, a size or more at a time.
 
     A working row says that ``weight`` baskets hold ``codes``, and after those the ``rest``.
     """
-    singles = _extend(baskets.selectExpr("slice(codes, 1, 0) AS codes", "codes AS rest", "needed", "weight"))
+    singles = _extend(coded.baskets.selectExpr("slice(codes, 1, 0) AS codes", "codes AS rest", "needed", "weight"))
     yield _frequent(singles)
+    if coded.longest > _SPREAD_BASKET:
+        is_long, tasks = F.size("rest") > _SPREAD_BASKET, shuffle_partitions(singles.sparkSession)
+        singles = singles.where(~is_long).union(singles.where(is_long).repartition(tasks, "codes"))
     grown, size = _extend(singles), 2
     while size < max_size:
         level = Lookup.of(_with_siblings(_frequent(grown)))
@@ -195,7 +212,7 @@ def sampled_itemsets(
     invoices = lines.agg(estimate).first()[0]
     if invoices > wanted:
         drawn = uniform_hash(F.col("invoice_no"), F.lit(seed)) < wanted / invoices
-        lines = checkpoint(lines.where(drawn).select("invoice_no", "description"))
+        lines = stage(lines.where(drawn).select("invoice_no", "description"), "sampled_lines")
     return frequent_itemsets(lines, min_support)
 
 

@@ -13,9 +13,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DISTANCES_AT_ONCE = 2**15
-# Starts are compared after a few iterations, and only the best is carried on.
-_TRIAL_ITERATIONS = 12
-_FINAL_ITERATIONS = 300
+# A start is only a proposal, so it need not be a fixed point of the candidates.
+_START_ITERATIONS = 100
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -23,6 +22,21 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors), dtype=float).reshape(len(vectors), -1)
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as a column with a list for each row."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+
+
+def nearest_anchors(points: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point of few coordinates, the nearest anchor, the first of equals, and the squared distance to it."""
+    places, step = np.empty(len(points), np.intp), max(1, _DISTANCES_AT_ONCE // len(anchors))
+    axes = np.ascontiguousarray(anchors.T)
+    for rows in (slice(start, start + step) for start in range(0, len(points), step)):
+        squared = sum(np.square(own[:, None] - axis) for own, axis in zip(points[rows].T, axes, strict=True))
+        places[rows] = squared.argmin(axis=1)
+    return places, np.square(points - anchors[places]).sum(axis=1)
+
+
 def squared_distances(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     """The squared distance from every point to every anchor.
 
@@ -37,37 +51,55 @@ def squared_distances(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return squared
 
 
-def distance_sums(cells: pa.Table, anchors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The least and the most that a cell's average member can be from all the anchors' members, summed.
+def distance_sums(first: pa.Table, second: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """For the cells of each of two blocks, the summed distances to the members of each ``other`` cluster in the other.
 
-    Cells and anchors are groups of ``members`` with a ``mean`` and a ``variance``. The mean distance between
-    two groups' members lies between the distance d of their means and sqrt(d^2 + both variances).
+    A cell has a ``cluster``, by which blocks are sorted, and ``members`` with a ``mean`` and a ``variance``. The mean
+    distance between two cells' members is at ``least`` the distance d of their means, and at ``most``
+    sqrt(d^2 + both variances). Each distance is computed once, and summed along both axes.
     """
-    means, anchor_means = as_matrix(cells["mean"]), as_matrix(anchors["mean"])
-    variances, anchor_variances = cells["variance"].to_numpy(), anchors["variance"].to_numpy()
-    members = anchors["members"].to_numpy().astype(float)
-    are_points = not (variances.any() or anchor_variances.any())
-    least, most = np.empty((2, len(means)))
-    step = max(64, _DISTANCES_AT_ONCE // len(members))
-    for rows in (slice(start, start + step) for start in range(0, len(means), step)):
-        squared = squared_distances(means[rows], anchor_means)
-        least[rows] = most[rows] = np.sqrt(squared) @ members
-        if not are_points:
-            most[rows] = np.sqrt(squared + variances[rows, None] + anchor_variances) @ members
-    return least, most
-
-
-def starting_centres(sample: np.ndarray, weights: np.ndarray, k: int, seed: int, starts: int) -> np.ndarray:
-    """The best of several k-means++ starts on a weighted sample, in sorted order.
-
-    There are fewer than ``k`` centres if the sample has fewer distinct points.
+    means, variances, members, starts = zip(*map(_cell_arrays, (first, second)), strict=True)
+    are_points = not (variances[0].any() or variances[1].any())
+    across, down = np.zeros((2, len(first), len(starts[1]))), np.zeros((2, len(second), len(starts[0])))
+    cuts = np.union1d(starts[0], range(0, len(first), max(32, _DISTANCES_AT_ONCE // len(second))))
+    for rows in map(slice, cuts, [*cuts[1:], len(first)]):
+        squared = squared_distances(means[0][rows], means[1])
+        bounds = [(..., squared)] if are_points else enumerate(
+            (squared, squared + variances[0][rows, None] + variances[1])
+        )
+        for end, bound in bounds:
+            distances = np.sqrt(bound)
+            across[end, rows, :] = np.add.reduceat(distances * members[1], starts[1], axis=1)
+            down[end, :, np.searchsorted(starts[0], rows.start, "right") - 1] += members[0][rows] @ distances
+    return _sums_by_cluster(first, second, starts[1], across), _sums_by_cluster(second, first, starts[0], down)
+
+
+def _cell_arrays(block: pa.Table) -> tuple[np.ndarray, ...]:
+    starts = np.unique(block["cluster"].combine_chunks().dictionary_encode().indices, return_index=True)[1]
+    return as_matrix(block["mean"]), block["variance"].to_numpy(), block["members"].to_numpy().astype(float), starts
+
+
+def _sums_by_cluster(scored: pa.Table, opposite: pa.Table, starts: np.ndarray, sums: np.ndarray) -> pa.Table:
+    cells, clusters = np.indices(sums.shape[1:]).reshape(2, -1)
+    own = scored.drop_columns("mean").take(cells)
+    others = np.add.reduceat(opposite["members"].to_numpy(), starts)[clusters]
+    columns = [*own.columns, opposite["cluster"].take(starts[clusters]), *sums.reshape(2, -1), others]
+    return pa.table(columns, [*own.column_names, "other", "least", "most", "others"])
+
+
+def starting_centres(
+    sample: np.ndarray, weights: np.ndarray, k: int, seed: int, starts: int
+) -> list[list[list[float]]]:
+    """The distinct outcomes of several k-means++ starts on weighted points, each in sorted order.
+
+    There are fewer than ``k`` centres if there are fewer distinct points.
     """
-    random = np.random.default_rng(seed)
-    spread = [_spread_out(sample, weights, k, random) for _ in range(starts)]
-    trials = [_improve(sample, weights, centres, _TRIAL_ITERATIONS) for centres in spread]
-    best = min(trials, key=lambda centres: squared_distances(centres, sample).min(axis=0) @ weights)
-    centres = _improve(sample, weights, best, _FINAL_ITERATIONS)
-    return centres[np.lexsort(centres.round(9).T[::-1])]
+    random, outcomes = np.random.default_rng(seed % 2**32), {}
+    for _ in range(starts):
+        centres = _improve(sample, weights, _spread_out(sample, weights, k, random), _START_ITERATIONS)
+        centres = centres[np.lexsort(centres.round(9).T[::-1])]
+        outcomes[centres.tobytes()] = centres.tolist()
+    return list(outcomes.values())
 
 
 def _spread_out(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

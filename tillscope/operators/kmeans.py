@@ -1,37 +1,33 @@
 """k-means for many models at once: any mix of k, seed and group shares the same passes over the points.
 
-``pyspark.ml``'s KMeans fits one model per run, and its start depends on the partitioning. Here each
-model starts from k-means++ on a small importance sample (Bachem, Lucic and Krause, "Scalable k-Means
-Clustering via Lightweight Coresets", 2018) that is drawn by hash and favours far-out points. From
-such a start, two or three iterations over all the points usually settle it.
+``pyspark.ml``'s KMeans fits one model per run, and its start depends on the partitioning. Here every draw is a hash
+of a point's key. Each pass, whether it draws, weighs or iterates, is one aggregation over all the points; see
+``kmeans_passes``.
 """
 
-import logging
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from tillscope.functions.numeric import uniform_hash
-from tillscope.operators.centres import Centres, centres_sql, nearest_in, squared_distance_sql
-from tillscope.operators.joins import Lookup, lookup_join
-from tillscope.operators.kernels import starting_centres
+from tillscope.errors import NotSettledError
+from tillscope.operators.centres import Centres, centres_sql, nearest_in
+from tillscope.operators.joins import Lookup
+from tillscope.operators.kernels import as_matrix
+from tillscope.operators.kmeans_passes import DRAWING_PASSES, TALLIES, TRIALS, Passes, Trial
+from tillscope.session import checkpoint
 
-_log = logging.getLogger(__name__)
-
-# A model is settled when moving its centres to their members' means shifts none by more than
-# _SETTLED_SHIFT, in the units of the features, and reassigns at most _SETTLED_SHARE of the points.
-_SETTLED_SHIFT = 0.03
-_SETTLED_SHARE = 0.007
-# Points this close differ by rounding only.
-_ROUNDING = 1e-9
+# The points of one group that travel as one row, so that the group's models are joined to few rows.
+_BLOCK_POINTS = 4096
 
 
 @dataclass(frozen=True)
@@ -49,7 +45,11 @@ class KMeans:
     """Fits one model for each of ``ks`` and ``seeds``, as the best of ``starts`` random starts.
 
     Points should be stored, as they are read several times. They need ``features`` on a common scale and a
-    ``key`` that is unique within a group.
+    ``key`` that is unique within a group. Each drawing pass adds up to ``candidates`` of them to start from.
+
+    A model is settled when moving its centres to their members' means would shift none by more than ``max_shift``, in
+    the units of the features, and reassign at most the share ``max_reassigned`` of the points. No other is returned:
+    a fit that needs more than ``max_iterations`` fails.
     """
 
     features: Sequence[str]
@@ -57,113 +57,90 @@ class KMeans:
     ks: Sequence[int] = (4,)
     seeds: Sequence[int] = (42,)
     starts: int = 8
-    sample_size: int = 16384
-    max_iterations: int = 100
+    candidates: int = 200
+    max_shift: float = 0.03
+    max_reassigned: float = 0.007
+    max_iterations: int = 1000
 
     def __post_init__(self):
         if min(self.ks) < 1:
             raise ValueError(f"k must be at least 1, not {min(self.ks)}")
 
     def fit(self, points: DataFrame) -> list[KMeansModel]:
-        """The models of all the points together, by k and then by seed."""
-        fitted = {(row.k, row.seed): KMeansModel(*row) for row in self.fit_per_group(points, []).collect()}
-        return [fitted.get(run, KMeansModel(*run, [], 0.0)) for run in product(self.ks, self.seeds)]
+        """The models of all the points together, by k and then by seed. Only the totals of each pass are collected."""
+        passes, trials = self._passes(), [Trial(seed) for seed in self.seeds]
+        rows = points.select(*self._point_and_key())
+
+        def tally(batches: Iterator[pa.RecordBatch], number: int, trials: list[Trial]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from passes.tally(number, trials, as_matrix(batch["point"]), batch["key"].to_numpy())
+
+        for number in self._pass_numbers():
+            totals = self._totals(rows.mapInArrow(partial(tally, number=number, trials=trials), TALLIES), []).toArrow()
+            trials = passes.advance(number, trials, totals) if len(totals) else []
+            if all(trial.settled for trial in trials):
+                break
+        fitted = {(trial.k, trial.seed): (trial.centres, trial.inertia) for trial in trials}
+        return [KMeansModel(*run, *fitted.get(run, ([], 0.0))) for run in product(self.ks, self.seeds)]
 
     def fit_per_group(self, points: DataFrame, by: Sequence[str]) -> DataFrame:
         """Each group's models as rows. They stay distributed throughout, so there may be any number of groups."""
-        model = [*by, "k", "seed"]
-        models, settled = Lookup.of(self._start(self._sample(points, by), model)), []
-        for _ in range(self.max_iterations):
-            moved = Lookup.of(self._iterate(points, models, model), unsettled=F.count_if(~F.col("settled")))
-            settled.append(moved.table.where("settled"))
-            models = moved.where("NOT settled")
-            if not moved.summary["unsettled"]:
-                break
-        else:
-            _log.warning("some k-means models had not settled after %d iterations", self.max_iterations)
-            settled.append(models.table)
-        return reduce(DataFrame.union, settled).select(*model, "centres", "inertia")
-
-    def _per_model(self, points: DataFrame) -> DataFrame:
-        runs = ", ".join(f"struct({k} AS k, {seed} AS seed)" for k, seed in product(self.ks, self.seeds))
-        return points.selectExpr("*", f"inline(array({runs}))")
-
-    def _sample(self, points: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Each model's sample, with the ``chance`` that a point had. Chances add up to at most ``sample_size``."""
-        spread = points.groupBy(*by).agg(
-            F.count("*").alias("members"),
-            F.array(*map(F.avg, self.features)).alias("mean"),
-            sum(map(F.var_pop, self.features)).alias("variance"),
+        groups = Lookup.of(points.groupBy(*by).agg(F.ceil(F.count("*") / _BLOCK_POINTS).alias("_blocks")))
+        blocks = checkpoint(
+            groups.attach(points.select(*by, F.struct(*self._point_and_key()).alias("_member")), by)
+            .groupBy(*by, F.pmod("_member.key", "_blocks"))
+            .agg(F.collect_list("_member").alias("_members"))
+            .select(*by, "_members")
         )
-        remoteness = f"coalesce(try_divide({squared_distance_sql(self.features, 'mean')}, variance), 1)"
-        chance = F.expr(f"least(1D, {self.sample_size} * (1 + {remoteness}) / (2 * members)) AS chance")
-        columns = [*by, self.key, *self.features]
-        weighed = lookup_join(points.select(*columns), spread, by).select(*columns, chance)
-        return self._per_model(weighed).where(uniform_hash(F.col(self.key), F.col("seed")) < F.col("chance"))
-
-    def _start(self, sample: DataFrame, model: list[str]) -> DataFrame:
-        """Models without ``centres`` yet, and with a first ``proposal`` for them."""
-        features, key, starts = self.features, self.key, self.starts
-
-        def propose(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by(key)
-            points = np.column_stack([rows[name] for name in features]).astype(float)
-            k, seed = rows["k"][0].as_py(), rows["seed"][0].as_py()
-            centres = starting_centres(points, 1 / rows["chance"].to_numpy(), k, seed, starts)
-            return rows.select(model).slice(0, 1).append_column("proposal", pa.array([centres.tolist()]))
+        fitting, settled = groups.select(*by, F.lit(None).cast(TRIALS).alias("_trials")), []
+        for number in self._pass_numbers():
+            is_settled = F.forall("_trials.settled", lambda flag: flag)
+            advanced = Lookup.of(self._pass_by_group(number, blocks, fitting, by), unsettled=F.count_if(~is_settled))
+            settled.append(advanced.table.where(is_settled))
+            fitting = advanced.where(~is_settled)
+            if not advanced.summary["unsettled"]:
+                break
+        models = reduce(DataFrame.union, settled).select(*by, F.inline("_trials"))
+        return models.select(*by, "k", "seed", "centres", "inertia")
+
+    def _pass_by_group(self, number: int, blocks: DataFrame, fitting: Lookup, by: Sequence[str]) -> DataFrame:
+        passes, seeds, trials_type = self._passes(), self.seeds, to_arrow_type(DataType.fromDDL(TRIALS))
 
+        def trials_in(row: pa.RecordBatch | pa.Table) -> list[Trial]:
+            return [Trial(**fields) for fields in row["_trials"][0].as_py() or ({"seed": seed} for seed in seeds)]
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+                points, keys = block["_members"].flatten().flatten()
+                for slots in passes.tally(number, trials_in(block), as_matrix(points), keys.to_numpy()):
+                    group = block.select(by).take(np.zeros(len(slots), int))
+                    yield pa.record_batch(group.columns + slots.columns, [*by, *slots.column_names])
+
+        def advance(totals: pa.Table, group: pa.Table) -> pa.Table:
+            trials = passes.advance(number, trials_in(group), totals)
+            return group.select(by).append_column("_trials", pa.array([[t._asdict() for t in trials]], trials_type))
+
+        keys = blocks.select(*by).schema.toDDL()
+        totals = self._totals(fitting.attach(blocks, by).mapInArrow(tally, f"{keys}, {TALLIES}"), by)
         return (
-            sample.groupBy(*model)
-            .applyInArrow(propose, f"{sample.select(*model).schema.toDDL()}, proposal array<array<double>>")
-            .selectExpr("*", f"{centres_sql([])} AS centres", "double(NULL) AS inertia", "double(NULL) AS shift")
+            totals.groupBy(*by).cogroup(fitting.table.groupBy(*by)).applyInArrow(advance, f"{keys}, _trials {TRIALS}")
         )
 
-    def _iterate(self, points: DataFrame, models: Lookup, model: list[str]) -> DataFrame:
-        """One pass over the points, after which each model is ``settled`` or has moved on to its ``proposal``.
-
-        A proposal is the means of the present ``centres``' members, none further than ``shift`` from its centre.
-        If it hardly changes the assignment, the present centres stand. A model that is short of centres has
-        no ``shift``, and its proposal gains one on the ``spare`` point.
-        """
-        outcomes = self._try_proposals(points, models, model).join(models.table, model)
-        holds = f"(shift <= {_SETTLED_SHIFT} AND reassigned <= {_SETTLED_SHARE}) IS TRUE"
-        moves = f"zip_with(proposal, means, (centre, mean) -> {_distance_sql('centre', 'mean')})"
-        next_shift = f"IF(spare IS NULL AND size(means) = size(proposal), array_max({moves}), NULL)"
-        return outcomes.selectExpr("*", f"{holds} AS holds", f"{next_shift} AS next_shift").selectExpr(
-            *model,
-            "IF(holds, centres, proposal) AS centres",
-            "IF(holds, inertia, proposal_inertia) AS inertia",
-            "IF(spare IS NULL, means, array_append(means, spare)) AS proposal",
-            "next_shift AS shift",
-            f"(holds OR next_shift <= {_ROUNDING}) IS TRUE AS settled",
-        )
+    def _passes(self) -> Passes:
+        return Passes(self.ks, self.starts, self.candidates, self.max_shift, self.max_reassigned)
 
-    def _try_proposals(self, points: DataFrame, models: Lookup, model: list[str]) -> DataFrame:
-        """Assign the points by each ``proposal``, and see what share of them is ``reassigned``."""
-        paired = models.select(*model, "centres", "proposal").attach(self._per_model(points), model)
-        before = nearest_in(paired, self.features, "centres", max(self.ks), "was")
-        clusters = (
-            nearest_in(before, self.features, "proposal", max(self.ks))
-            .groupBy(*model, "cluster")
-            .agg(
-                F.count("*").alias("members"),
-                F.expr("count_if(was != cluster) AS newcomers"),
-                F.sum("squared_distance").alias("inertia"),
-                F.array(*map(F.avg, self.features)).alias("mean"),
-                F.array(*(F.max_by(name, "squared_distance") for name in self.features)).alias("farthest"),
-            )
-            .withColumn("reach", F.expr(_distance_sql("farthest", "mean")))
-        )
-        return clusters.groupBy(*model).agg(
-            F.expr("sum(newcomers) / sum(members) AS reassigned"),
-            F.expr("sum(inertia) AS proposal_inertia"),
-            F.expr("sort_array(collect_list(struct(cluster, mean))).mean AS means"),
-            F.expr(f"IF(count(*) < k AND max(reach) > {_ROUNDING}, max_by(farthest, reach), NULL) AS spare"),
-        )
+    def _pass_numbers(self) -> Iterator[int]:
+        yield from range(DRAWING_PASSES + 1 + self.max_iterations)
+        raise NotSettledError(f"k-means had not settled after {self.max_iterations} iterations")
 
+    def _point_and_key(self) -> tuple[Column, Column]:
+        return F.array(*self.features).cast("array<double>").alias("point"), F.xxhash64(self.key).alias("key")
 
-def _distance_sql(point: str, other: str) -> str:
-    return f"sqrt(aggregate(zip_with({point}, {other}, (a, b) -> pow(a - b, 2)), 0D, (total, term) -> total + term))"
+    def _totals(self, tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("members", "newcomers", "inertia")]
+        total = F.expr(f"array({', '.join(f'sum(total[{axis}])' for axis in range(len(self.features)))}) AS total")
+        grouped = tallies.groupBy(*by, "trial", "slot").agg(*sums, total, F.expr("max(struct(score, point)) AS best"))
+        return grouped.selectExpr("* EXCEPT (best)", "best.*")
 
 
 def assign_by_each(points: DataFrame, features: Sequence[str], models: Sequence[KMeansModel]) -> DataFrame:

@@ -38,7 +38,7 @@ def _from_products(origin: np.ndarray, products: np.ndarray) -> Moments:
 
 def column_moments(table: DataFrame, features: Sequence[str]) -> Moments:
     """The moments of a few columns without gaps, as one aggregate with a sum for each pair."""
-    origin = np.array(table.select(*features).first() or [0] * len(features), dtype=float)
+    origin = np.array(table.selectExpr(*map(quoted, features)).first() or [0] * len(features), dtype=float)
     shifted = [f"{quoted(name)} - {double_sql(at)}" for name, at in zip(features, origin, strict=True)]
     terms = table.selectExpr(*(f"{term} AS x{index}" for index, term in enumerate(["1D", *shifted])))
     pairs = list(combinations_with_replacement(range(len(features) + 1), 2))

@@ -1,7 +1,8 @@
 """Each product's best partners, counted without a support threshold.
 
-No basket is ever gathered in one place: pairs come from an equi-join of product codes in which long
-baskets are spread over tasks, and are counted on the map side.
+Products are paired, as codes and with counts taken on the map side, within short baskets only. In long baskets, all the
+products that lie in the very same ones form a *group*, and one of them stands for it. So giant invoices cost about as
+much as their lines, however much they overlap.
 """
 
 from pyspark.sql import DataFrame
@@ -10,22 +11,20 @@ from pyspark.sql import functions as F
 from tillscope.operators.baskets import basket_matrix
 from tillscope.operators.joins import Lookup, hot_keys, lookup_join, salted_join
 from tillscope.operators.ranking import top_per_group
-from tillscope.session import concurrently
+from tillscope.session import checkpoint, concurrently
 
 # Baskets above this size are worth not expanding. The result does not depend on it.
-_LONG_BASKET = 64
+_LONG_BASKET = 256
 
 
 def top_partners(lines: DataFrame, count: int = 5, long_basket: int = _LONG_BASKET) -> DataFrame:
-    """For every product, the ``count`` that share most baskets with it: the rarer first among equals.
-
-    A product is never paired within its longest basket, which keeps even one giant invoice linear.
-    That loses nothing. A partner met in any other basket is looked up in the longest one as well.
-    A partner met only there shares exactly one basket, so only that basket's rarest can rank.
-    """
+    """For every product, the ``count`` that share most baskets with it: the rarer first among equals."""
     matrix = basket_matrix(lines)
-    shared = _shared_baskets(matrix.cells, matrix.sizes, count, long_basket)
-    best = top_per_group(shared, ["code"], [F.desc("shared"), "partner_code"], count)
+    long = Lookup.of(matrix.sizes.where(F.col("size") > long_basket))
+    shared = _pair_counts(long.attach(matrix.cells, ["invoice_no"], "left_anti"), hot=None)
+    if long.rows:
+        shared = _with_long_baskets(shared, long.attach(matrix.cells, ["invoice_no"], "left_semi"), count)
+    best = top_per_group(shared.where("code != partner_code"), ["code"], [F.desc("shared"), "partner_code"], count)
     as_partner = map(F.expr, ("code AS partner_code", "description AS partner", "baskets AS partner_baskets"))
     described = matrix.products.select(*as_partner).attach(matrix.products.attach(best, ["code"]), ["partner_code"])
     return described.selectExpr(
@@ -38,27 +37,41 @@ def top_partners(lines: DataFrame, count: int = 5, long_basket: int = _LONG_BASK
     )
 
 
-def _shared_baskets(cells: DataFrame, sizes: DataFrame, count: int, long_basket: int) -> DataFrame:
-    """The exact ``shared`` baskets of each ``code`` with every partner that could be among its best."""
-    in_long = Lookup.of(lookup_join(cells, sizes.where(F.col("size") > long_basket), ["invoice_no"]))
-    longest_invoice = F.expr("max_by(invoice_no, struct(size, invoice_no)) AS invoice_no")
-    longest, rarest, hot = concurrently(
-        cells.sparkSession,
-        lambda: Lookup.of(in_long.table.groupBy("code").agg(longest_invoice)),
-        lambda: Lookup.of(top_per_group(in_long.table, ["invoice_no"], ["code"], count + 1)),
-        lambda: hot_keys(sizes.selectExpr("invoice_no", "pow(size, 2) AS work"), ["invoice_no"]),
+def _pair_counts(cells: DataFrame, hot: DataFrame | None) -> DataFrame:
+    pairs = salted_join(cells, cells.withColumnRenamed("code", "partner_code"), ["invoice_no"], hot)
+    return pairs.groupBy("code", "partner_code").agg(F.count("*").alias("shared"))
+
+
+def _with_long_baskets(in_short: DataFrame, cells: DataFrame, count: int) -> DataFrame:
+    """Add the long baskets of ``cells`` to the pairs of the short ones, and every other pair that could rank.
+
+    A partner that is met in long baskets only shares as many as its group does. So each group needs only the
+    ``count`` + 1 best such partners, one of which may be the product itself, and those are the rarest of their groups.
+    """
+    # Two sets of invoices are told apart by 128 bits of hashes.
+    baskets = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "invoice_no")) for half in (0, 1))).alias("baskets")
+    products = checkpoint(cells.groupBy("code").agg(baskets))
+    rarest = Lookup.of(top_per_group(products, ["baskets"], ["code"], count + 1))
+    leaders = rarest.where("rank = 1").select("baskets", F.col("code").alias("group"))
+
+    def overlapping() -> Lookup:
+        standing = rarest.where("rank = 1").attach(cells, ["code"], "left_semi")
+        hot = hot_keys(standing.groupBy("invoice_no").agg(F.pow(F.count("*"), 2).alias("work")), ["invoice_no"])
+        return Lookup.of(_pair_counts(standing, hot).toDF("group", "partner_group", "overlap"))
+
+    overlaps, groups = concurrently(
+        cells.sparkSession, overlapping, lambda: Lookup.of(leaders.attach(products, ["baskets"]).drop("baskets"))
+    )
+    partners = groups.select(F.col("code").alias("partner_code"), F.col("group").alias("partner_group"))
+    offered = partners.attach(rarest.table.select(F.col("code").alias("partner_code")), ["partner_code"])
+    nearest = top_per_group(
+        overlaps.table.join(offered, "partner_group"), ["group"], [F.desc("overlap"), "partner_code"], count + 1
     )
-    as_partner = "invoice_no", F.col("code").alias("partner_code")
-    elsewhere = longest.attach(cells, ["code", "invoice_no"], "left_anti")
-    met_elsewhere = salted_join(elsewhere, cells.select(*as_partner), ["invoice_no"], hot)
-    met_in_longest = rarest.select(*as_partner).attach(longest.table, ["invoice_no"])
     candidates = (
-        met_elsewhere.selectExpr("code", "partner_code", "1 AS shared")
-        .union(met_in_longest.selectExpr("code", "partner_code", "0"))
-        .where("code != partner_code")
+        in_short.union(lookup_join(groups.table, nearest, ["group"]).selectExpr("code", "partner_code", "0L"))
         .groupBy("code", "partner_code")
         .agg(F.sum("shared").alias("shared"))
     )
-    membership = in_long.select(*as_partner, F.lit(1).alias("in_longest"))
-    completed = membership.attach(longest.attach(candidates, ["code"], "left"), ["invoice_no", "partner_code"], "left")
-    return completed.selectExpr("code", "partner_code", "shared + zeroifnull(in_longest) AS shared")
+    grouped = partners.attach(groups.attach(candidates, ["code"], "left"), ["partner_code"], "left")
+    completed = overlaps.attach(grouped, ["group", "partner_group"], "left")
+    return completed.selectExpr("code", "partner_code", "shared + zeroifnull(overlap) AS shared")

@@ -2,25 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tillscope.errors import UnfitInputError
-from tillscope.operators.centres import nearest_of
+from tillscope.operators.kernels import as_matrix, nearest_anchors
+from tillscope.session import checkpoint_with, stage
 
-# Every task is given all the class means. A label with more values than this is a measurement, not a class.
-MAX_CLASSES = 10_000
 
+def predict_by_nearest_class(
+    train: DataFrame, test: DataFrame, features: Sequence[str], label: str, block_size: int = 65_536
+) -> DataFrame:
+    """Add to ``test`` the ``predicted`` class: that with the nearest training mean, the lowest of equals.
 
-def predict_by_nearest_class(train: DataFrame, test: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Add to ``test`` the ``predicted`` class: that with the nearest training mean, the lowest of equals."""
-    classes = train.groupBy(label).agg(F.array(*map(F.avg, features))).orderBy(label).take(MAX_CLASSES + 1)
-    if len(classes) > MAX_CLASSES:
-        raise UnfitInputError(f"{label} has over {MAX_CLASSES} classes")
-    labels = F.lit([value for value, _ in classes]).cast(ArrayType(train.schema[label].dataType))
-    nearest = nearest_of(test, features, [mean for _, mean in classes], "_class")
-    return nearest.select(*test.columns, F.get(labels, F.col("_class")).alias("predicted"))
+    The means are a table of any size. The rows are scored against about ``block_size`` of them at a time, which is all
+    that is ever broadcast, and keep the best so far. No row is shuffled.
+    """
+    means = train.groupBy(F.col(label).alias("label")).agg(F.array(*map(F.avg, features)).alias("mean"))
+    means, seen = checkpoint_with(means, classes=F.count("*"))
+    blocks = -(-seen["classes"] // block_size)
+    match_type = f"struct<distance: double, label: {means.schema['label'].dataType.simpleString()}>"
+    scored = test.withColumn("_best", F.lit(None).cast(match_type))
+    for block in range(blocks):
+        match = _nearest_mean(F.array(*features), means.where(F.pmod(F.hash("label"), blocks) == block), match_type)
+        scored = (stage(scored, "scored") if block else scored).withColumn("_best", F.least("_best", match))
+    return scored.select(*test.columns, F.col("_best.label").alias("predicted"))
+
+
+def _nearest_mean(point: Column, means: DataFrame, match_type: str) -> Column:
+    block = means.sparkSession.sparkContext.broadcast(means.toArrow().sort_by("label"))
+
+    @F.arrow_udf(match_type)
+    def match(points: pa.Array) -> pa.Array:
+        places, distances = nearest_anchors(as_matrix(points), as_matrix(block.value["mean"]))
+        labels = block.value["label"].take(places).combine_chunks()
+        return pa.StructArray.from_arrays([distances, labels], ["distance", "label"])
+
+    return match(point) if len(block.value) else F.lit(None)
 
 
 def confusion(predictions: DataFrame, label: str) -> DataFrame:

@@ -55,6 +55,19 @@ def rfm(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_recency(customer_totals(lines, by), by).drop("last_purchase")
 
 
+def rfm_of_stored(lines: DataFrame) -> DataFrame:
+    """``rfm`` of lines that are stored as Parquet. Scanning their dates once more spares the totals a checkpoint."""
+    overall_last = lines.agg(F.max("invoice_date")).scalar()
+    return (
+        customer_totals(lines).withColumn("recency", recency(F.col("last_purchase"), overall_last)).select(*RFM_COLUMNS)
+    )
+
+
+def without_net_refunds(table: DataFrame) -> DataFrame:
+    """An RFM table without the customers who got back more than they spent, beyond what rounding can explain."""
+    return table.where(F.col("monetary") >= -1e-6)
+
+
 def rfm_then_and_now(lines: DataFrame, cutoff: str) -> DataFrame:
     """The RFM table, and beside it ``earlier_<measure>`` as it stood before ``cutoff``, in one scan."""
     early = F.col("invoice_date") < moment(cutoff)

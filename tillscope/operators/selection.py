@@ -7,7 +7,7 @@ distinct values, and picks other features.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillscope.errors import require_columns
@@ -26,7 +26,7 @@ def has_counts(features: Sequence[str]) -> Column:
 
 def is_usable(features: Sequence[str], label: str) -> Column:
     """The condition that a row has a label and ``has_counts``."""
-    return F.col(label).isNotNull() & has_counts(features)
+    return column(label).isNotNull() & has_counts(features)
 
 
 def usable_rows(table: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -38,8 +38,8 @@ def with_faults(table: DataFrame, features: Sequence[str], label: str) -> DataFr
     """Add ``null_columns`` and ``negative_columns``: the names at fault, separated by commas."""
     return table.withColumns(
         {
-            "null_columns": F.concat_ws(",", *(F.when(F.isnull(name), name) for name in (*features, label))),
-            "negative_columns": F.concat_ws(",", *(F.when(F.col(name) < 0, name) for name in features)),
+            "null_columns": F.concat_ws(",", *(F.when(column(name).isNull(), name) for name in (*features, label))),
+            "negative_columns": F.concat_ws(",", *(F.when(column(name) < 0, name) for name in features)),
         }
     )
 
@@ -88,11 +88,12 @@ def rank_features(totals: DataFrame, features: Sequence[str], keep: int = 2, by:
     )
 
 
-def best_features(usable: DataFrame, features: Sequence[str], label: str, keep: int = 2) -> list[str]:
-    """The names of the ``keep`` highest-scoring features, in column order."""
-    ranked = rank_features(class_totals(usable, features, label), features, keep)
-    selected = {row.feature for row in ranked.collect() if row.selected}
-    return [name for name in features if name in selected]
+def score_features(usable: DataFrame, features: Sequence[str], label: str, keep: int = 2) -> list[Row]:
+    """The ``n``, ``score`` and ``selected`` of each feature, whatever it is called, in column order."""
+    places = [f"feature_{place}" for place in range(len(features))]
+    plain = usable.select(*map(column, (label, *features))).toDF("label", *places)
+    ranked = rank_features(class_totals(plain, places, "label"), places, keep).collect()
+    return sorted(ranked, key=lambda row: places.index(row.feature))
 
 
 def score_sparse_features(cells: DataFrame, classes: DataFrame, feature: str, label: str, keep: int) -> DataFrame:

@@ -12,7 +12,6 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,13 +21,13 @@ from tillscope.functions.numeric import double_sql, mean_of
 from tillscope.operators.centres import nearest_of
 from tillscope.operators.joins import lookup_join
 from tillscope.operators.kernels import distance_sums
-from tillscope.session import checkpoint_with, shuffle_partitions
+from tillscope.session import checkpoint_with, shuffle_partitions, stage
 
 # A cell is at least this many times narrower than its distance from the cluster's mean. Tried in turn.
 _RESOLUTIONS = (3, 6, 12, 48, 384)
 # Blocks are sized to give each task a few tiles, within these numbers of cells.
 _SMALLEST_BLOCK = 512
-_LARGEST_BLOCK = 16384
+_LARGEST_BLOCK = 8192
 
 
 def _score(own: str, other: str) -> Column:
@@ -103,11 +102,16 @@ def overall_silhouette(clusters: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 
 def exact_silhouette(points: DataFrame, key: str, vector: str, cluster: str) -> DataFrame:
-    """The unique ``key``, the ``cluster`` and the exact Euclidean ``silhouette`` of vectors of any width."""
-    as_cell = f"{quoted(key)} AS cell", f"{quoted(vector)} AS mean", "1L AS members", "0D AS variance"
-    cells = points.selectExpr(quoted(cluster), *as_cell)
-    scores = _bracket_scores(cells, cells.count(), cluster, [])
-    return scores.select(F.col("cell").alias(key), cluster, F.col("high").alias("silhouette"))
+    """The unique ``key``, the ``cluster`` and the exact Euclidean ``silhouette`` of vectors of any width.
+
+    Equal vectors of a cluster are scored once. The time grows with the square of the number of distinct ones.
+    """
+    merged = points.groupBy(cluster, vector).agg(F.min(key).alias("cell"), F.count("*").alias("members"))
+    cells = stage(merged.withColumnRenamed(vector, "mean").withColumn("variance", F.lit(0.0)), "distinct_vectors")
+    scores = _bracket_scores(cells, cells.count(), cluster, []).select("cell", F.col("high").alias("silhouette"))
+    copied = cells.where("members > 1").select(cluster, F.col("mean").alias(vector), "cell")
+    placed = points.join(copied, [cluster, vector], "left").withColumn("cell", F.coalesce("cell", key))
+    return placed.join(scores, "cell").select(key, cluster, "silhouette")
 
 
 def _cells(located: DataFrame, features: Sequence[str], group: Sequence[str], resolution: int) -> DataFrame:
@@ -132,7 +136,7 @@ def _bracket_scores(cells: DataFrame, count: int, cluster: str, by: Sequence[str
     cell = [*by, cluster, "cell", "members", "variance"]
     is_own = f"other = {quoted(cluster)}"
     distances = (
-        _tile_sums(cells, count, cell, cluster, by)
+        _tile_sums(cells, count, cluster, by)
         .groupBy(*cell, "other")
         .agg(*(F.expr(f"try_divide(sum({end}), sum(others) - int({is_own})) AS {end}") for end in ("least", "most")))
         .groupBy(*cell)
@@ -149,37 +153,36 @@ def _bracket_scores(cells: DataFrame, count: int, cluster: str, by: Sequence[str
     return distances.select(*cell, low.alias("low"), high.alias("high"))
 
 
-def _tile_sums(cells: DataFrame, count: int, cell: list[str], cluster: str, by: Sequence[str]) -> DataFrame:
+def _tile_sums(cells: DataFrame, count: int, cluster: str, by: Sequence[str]) -> DataFrame:
     """Partial ``distance_sums`` from each cell to the ``others`` of each ``other`` cluster.
 
-    The cells are dealt into blocks, and a task takes two blocks at a time. So no pair of cells ever becomes
-    a row, and no task holds more than two blocks, however large a cluster is.
+    The cells are packed into blocks of one row each, and a task takes two blocks at a time. So no pair of cells ever
+    becomes a row, and no task holds more than two blocks, however large a cluster is.
     """
     tasks = shuffle_partitions(cells.sparkSession)
     blocks = max(1, min(count // _SMALLEST_BLOCK, 3 * math.isqrt(tasks)), math.ceil(count / _LARGEST_BLOCK))
+    fields = [F.col(cluster).alias("cluster"), "cell", "members", "variance"]
     sums = F.col(cluster).alias("other"), *map(F.expr, ("0D AS least", "0D AS most", "0L AS others"))
-    schema = cells.select(*cell, *sums).schema.toNullable()
+    schema = cells.select(*by, *fields, *sums).schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def sum_tile(tile: pa.Table) -> pa.Table:
-        first, second = tile["first"][0].as_py(), tile["second"][0].as_py()
-        parts = [arrow_schema.empty_table()]
-        for sides in {(first, second), (second, first)}:
-            scored, opposite = (tile.filter(pc.equal(tile["block"], block)) for block in sides)
-            for label in opposite[cluster].unique() if len(scored) else ():
-                anchors = opposite.filter(pc.equal(opposite[cluster], label))
-                other, others = (pa.repeat(value, len(scored)) for value in (label, pc.sum(anchors["members"])))
-                columns = [*scored.select(cell).columns, other, *distance_sums(scored, anchors), others]
-                parts.append(pa.table(columns, schema=arrow_schema))
-        return pa.concat_tables(parts).combine_chunks()
+        sides = [pa.Table.from_struct_array(block.values).sort_by("cluster") for block in tile["cells"]]
+        if len(sides) == 1 and tile["first"][0] != tile["second"][0]:
+            return arrow_schema.empty_table()
+        found = pa.concat_tables(distance_sums(sides[0], sides[-1])[: len(sides)]).combine_chunks()
+        return pa.table([*(pa.repeat(tile[name][0], len(found)) for name in by), *found.columns], schema=arrow_schema)
 
     # Tiles are dealt to the tasks in turn: there are too few for hashing to spread them evenly.
     turn = F.expr("second * (second + 1L) DIV 2 + first") + F.hash(F.lit(0), *by)
     return (
-        cells.selectExpr("*", f"pmod(hash(cell), {blocks}) AS block", f"explode(sequence(0, {blocks - 1})) AS partner")
+        cells.groupBy(*by, F.expr(f"pmod(hash(cell), {blocks}) AS block"))
+        .agg(F.collect_list(F.struct(*fields, "mean")).alias("cells"))
+        .selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS partner")
         .selectExpr("* EXCEPT (partner)", "least(block, partner) AS first", "greatest(block, partner) AS second")
         .withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
         .repartitionById(tasks, "task")
         .groupBy("task", *by, "first", "second")
         .applyInArrow(sum_tile, schema)
+        .withColumnRenamed("cluster", cluster)
     )

@@ -20,6 +20,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_REACH = 1.5
 # A value must pass a fence by more than this, so that rounding in the fence makes no outlier.
 FENCE_TOLERANCE = 1e-9
+_BINS_PER_RUN = 100_000
 
 
 def _value_counts(table: DataFrame, value: str, by: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -131,27 +132,45 @@ def describe(table: DataFrame, value: str, by: Sequence[str] = (), weight: str |
     )
 
 
-def frequency_table(table: DataFrame, value: str, width: int = 5) -> DataFrame:
-    """Count the values, truncated to whole numbers, in intervals of ``width``, empty ones included.
+def frequency_table(table: DataFrame, value: str, width: int = 5, empty_bins: bool = True) -> DataFrame:
+    """Count the values, truncated to whole numbers, in intervals of ``width``.
 
-    Each interval has its ``bin_start``, ``label``, ``frequency``, ``percent`` and ``cumulative`` count.
+    Each interval has its ``bin_start``, ``label``, ``frequency``, ``percent`` and ``cumulative`` count. Only the
+    occupied ones are sorted and summed. The ``empty_bins`` between them are filled in afterwards, which needs values
+    within 64 bits; without them ``bin_start`` keeps the type of the values.
     """
     if width < 1:
         raise ValueError(f"width must be at least 1, not {width}")
-    start = floor_to(truncate(F.col(value)).cast("long"), width).alias("bin_start")
-    counts, span = checkpoint_with(
-        table.where(is_finite(F.col(value))).groupBy(start).agg(F.count("*").alias("frequency")),
-        first=F.coalesce(F.min("bin_start"), F.lit(0)),
-        end=F.coalesce(F.max("bin_start") + 1, F.lit(0)),
+    whole = truncate(F.col(value))
+    start = floor_to(whole.cast("long") if empty_bins else whole, width).alias("bin_start")
+    counts = table.where(is_finite(F.col(value))).groupBy(start).agg(F.count("*").alias("frequency"))
+    bins = running_totals(counts, ["bin_start"], ["frequency"]).withColumn(
+        "cumulative", F.expr("frequency_before + frequency")
     )
-    empty_bins = table.sparkSession.range(span["first"], span["end"], width).select("id", F.lit(0))
-    bins = counts.union(empty_bins).groupBy("bin_start").agg(F.sum("frequency").alias("frequency"))
-    return running_totals(bins, ["bin_start"], ["frequency"]).select(
+    if empty_bins:
+        bins = bins.unionByName(_empty_bins(bins, width), allowMissingColumns=True)
+    ends = F.col("bin_start"), F.col("bin_start") + (width - 1)
+    spelled = [F.coalesce(end.try_cast("long").cast("string"), end.cast("string")) for end in ends]
+    return bins.select(
         "bin_start",
-        F.concat_ws("–", "bin_start", F.col("bin_start") + (width - 1)).alias("label"),
+        F.concat_ws("–", *spelled).alias("label"),
         "frequency",
         F.bround(100 * F.col("frequency") / F.col("frequency_total"), 2).alias("percent"),
-        (F.col("frequency_before") + F.col("frequency")).alias("cumulative"),
+        "cumulative",
+    )
+
+
+def _empty_bins(occupied: DataFrame, width: int) -> DataFrame:
+    """The bins from each occupied one to the next, which starts at its cumulative count. Tasks share a long gap."""
+    following = occupied.selectExpr("frequency_before AS cumulative", f"bin_start - {width} AS last")
+    run = _BINS_PER_RUN * width
+    return (
+        occupied.join(following, "cumulative")
+        .where("bin_start < last")
+        .withColumn("first", F.expr(f"explode(sequence(bin_start + {width}, last, {run}L))"))
+        .repartition("first")
+        .withColumn("bin_start", F.expr(f"explode(sequence(first, first + least(last - first, {run - 1}), {width}L))"))
+        .selectExpr("bin_start", "0L AS frequency", "frequency_total", "cumulative")
     )
 
 

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.incremental.loads import merge_monthly_loads
-from tillscope.incremental.pairs import merge_all_pairs, stored_pair_counts
+from tillscope.incremental.pairs import basket_cells, merge_all_pairs, stored_pair_counts
+from tillscope.jobs.catalogue import run_catalogue
 from tillscope.jobs.market_basket import run_market_basket
 from tillscope.operators import baskets, itemsets, rule_history, rules
 from tillscope.operators.cleaning import basket_lines
 from tillscope.operators.joins import Lookup
 from tillscope.operators.partners import top_partners
 from tillscope.operators.rules import DEFAULT_THRESHOLDS
+from tillscope.operators.sequences import sequence_rules
 from tillscope.plans.views import purchases, segmented_customers, valid_sales
-from tillscope.session import checkpoint, concurrently, output_folder
+from tillscope.session import concurrently, output_folder, stage
 from tillscope.sources.state import BatchStore
 from tillscope.sources.storage import write_table
 from tillscope.sources.tables import table_path
@@ -41,7 +43,7 @@ def invoice_baskets(spark: SparkSession, data_dir: str, output: str | None = Non
 def incidence_matrix(spark: SparkSession, data_dir: str, output: str | None = None, width: int = 20) -> DataFrame:
     """Which of the most bought products each invoice holds. Stored wide as ``incidence``, with a ``legend``."""
     folder = output_folder(spark, output, "incidence")
-    items = checkpoint(baskets.basket_items(purchases(spark, data_dir)))
+    items = stage(baskets.basket_items(purchases(spark, data_dir)), "basket_items")
     matrix, legend = baskets.incidence(items, baskets.leading_products(items, width))
     stored, _ = concurrently(
         spark, lambda: write_table(matrix, folder, "incidence"), lambda: write_table(legend, folder, "legend")
@@ -55,10 +57,11 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _frequent(spark, data_dir).select("itemset", F.size("itemset").alias("itemset_size"), "baskets", "support")
 
 
-def approx_frequent_itemsets(spark: SparkSession, data_dir: str, margin: float = 0.0005) -> DataFrame:
-    """The frequent itemsets of a sample of baskets, with supports within ``margin`` or 5% of the true ones."""
-    sampled = itemsets.sampled_itemsets(purchases(spark, data_dir), DEFAULT_THRESHOLDS.min_support, margin)
-    return sampled.select("itemset", "support")
+def approx_frequent_itemsets(spark: SparkSession, data_dir: str, margin: float | None = None) -> DataFrame:
+    """The frequent itemsets and their supports: of all baskets, or on request of a sample that keeps a ``margin``."""
+    lines, min_support = purchases(spark, data_dir), DEFAULT_THRESHOLDS.min_support
+    found = _frequent(spark, data_dir) if margin is None else itemsets.sampled_itemsets(lines, min_support, margin)
+    return found.select("itemset", "support")
 
 
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +88,9 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_counts_incremental_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stored product and pair counts, after merging in each month of loads that they have not seen."""
+    """The stored product and pair counts, after merging in, month by month, the files that they have not seen."""
     store = BatchStore(spark, output_folder(spark, output, "pair-counts"))
-    lines = purchases(spark, data_dir).select("invoice_no", "description", "loaded_at")
-    merge_monthly_loads(store, lines, merge_all_pairs)
+    merge_monthly_loads(store, data_dir, basket_cells, merge_all_pairs)
     return stored_pair_counts(store)
 
 
@@ -103,8 +105,8 @@ def pair_rules_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = Lookup.of(assigned.selectExpr("customer_id", "segment", "frequency AS work"))
     lines = basket_lines(valid_sales(spark, data_dir)).select("customer_id", "invoice_no", "description")
     segmented = customers.attach(lines, ["customer_id"], work=customers.table).drop("customer_id", "work")
-    # Mining reads the lines three times, and only a broadcast join is cheap enough to repeat.
-    return rules.mine_pair_rules(segmented if customers.fits_broadcast else checkpoint(segmented), ["segment"])
+    # Mining reads the lines twice, and only a broadcast join is cheap enough to repeat.
+    return rules.mine_pair_rules(segmented if customers.fits_broadcast else stage(segmented, "lines"), ["segment"])
 
 
 def rule_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +122,14 @@ def rule_holdout_check(spark: SparkSession, data_dir: str, cutoff: str = "2025-0
 def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three products to suggest to each customer."""
     return rules.recommend(purchases(spark, data_dir), rules.association_rules(_frequent(spark, data_dir)))
+
+
+def later_purchase_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers go on to buy after a product, on any later invoice."""
+    return sequence_rules(purchases(spark, data_dir))
+
+
+def product_catalogue_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One description for every stock code, stored as ``catalogue`` and applied in ``repaired_lines``."""
+    folder = output_folder(spark, output, "catalogue")
+    return run_catalogue(spark, table_path(data_dir, "invoice_lines"), folder).catalogue

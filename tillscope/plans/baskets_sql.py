@@ -179,3 +179,32 @@ SELECT antecedent, consequent, train_support, train_confidence, train_lift, supp
        confidence AS test_confidence, lift AS test_lift, coalesce({IS_STRONG}, false) AS holds
 FROM (SELECT *, {RULE_MEASURES} FROM tested)
 """
+
+LATER_PURCHASE_RULES = f"""
+WITH {PURCHASES},
+spans AS (
+    SELECT customer_id, description, min(invoice_date) AS earliest, max(invoice_date) AS latest,
+           count(*) OVER (PARTITION BY description) AS buyers, count(DISTINCT customer_id) OVER () AS total
+    FROM purchases WHERE invoice_date IS NOT NULL GROUP BY 1, 2
+    QUALIFY 500 * buyers >= total
+)
+SELECT a.description AS antecedent, c.description AS consequent, count(*) AS customers, customers / a.total AS support,
+       customers / a.buyers AS confidence, confidence * a.total / c.buyers AS lift
+FROM spans a JOIN spans c ON a.customer_id = c.customer_id AND a.earliest < c.latest
+GROUP BY 1, 2, a.total, a.buyers, c.buyers
+HAVING 500 * customers >= a.total AND 10 * customers >= a.buyers AND customers * a.total > a.buyers * c.buyers
+"""
+
+PRODUCT_CATALOGUE_JOB = """
+WITH chosen AS (
+    SELECT stock_code, description AS name
+    FROM invoice_lines WHERE stock_code IS NOT NULL GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY name IS NULL, count(*) DESC, name) = 1
+)
+SELECT stock_code, name AS description, count(*) AS lines, count(DISTINCT l.description) AS spellings,
+       count(*) FILTER (l.description <> name) AS renamed_lines,
+       count(name) FILTER (l.description IS NULL) AS filled_lines,
+       count(name) OVER (PARTITION BY name) > 1 AS shared_name
+FROM invoice_lines l JOIN chosen USING (stock_code)
+GROUP BY stock_code, name
+"""

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.incremental.customers import merge_customers, stored_rfm
+from tillscope.incremental.customers import customer_lines, merge_customers, stored_rfm
 from tillscope.incremental.loads import merge_monthly_loads
 from tillscope.jobs.customers import read_rfm, store_monthly_rfm, store_rfm, store_rfm_of_exports
+from tillscope.operators.cohorts import retention
 from tillscope.operators.rfm import RFM_COLUMNS, order_totals, rfm, with_recency
 from tillscope.operators.scores import quantile_scores
 from tillscope.operators.segments import Z_SCORES, standardized
@@ -39,10 +40,9 @@ def rfm_from_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_incremental_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stored RFM table, after merging in each month of loads that it has not seen."""
+    """The stored RFM table, after merging in, month by month, the files that it has not seen."""
     store = BatchStore(spark, output_folder(spark, output, "stored-rfm"))
-    lines = valid_sales(spark, data_dir).select("customer_id", "invoice_no", "invoice_date", "total_price", "loaded_at")
-    merge_monthly_loads(store, lines, merge_customers)
+    merge_monthly_loads(store, data_dir, customer_lines, merge_customers)
     return stored_rfm(store)
 
 
@@ -55,3 +55,8 @@ def rfm_monthly_snapshots(spark: SparkSession, data_dir: str, output: str | None
 def rfm_quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's scores from 1 to 5 on the three measures."""
     return quantile_scores(rfm(valid_sales(spark, data_dir)))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy in each later month, and what they have spent by then."""
+    return retention(valid_sales(spark, data_dir))

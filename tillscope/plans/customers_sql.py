@@ -47,3 +47,25 @@ SELECT customer_id,
        concat(r_score, f_score, m_score) AS rfm_code
 FROM rfm
 """
+
+COHORT_RETENTION = f"""
+WITH {VALID_SALES},
+dated AS (
+    SELECT *, date_trunc('month', invoice_date)::DATE AS month, min(month) OVER (PARTITION BY customer_id) AS cohort
+    FROM sales
+),
+grid AS (
+    SELECT cohort, count(DISTINCT customer_id) AS cohort_size,
+           unnest(range(date_diff('month', cohort, (SELECT max(month) FROM dated)) + 1))::INT AS months_since
+    FROM dated GROUP BY cohort
+),
+activity AS (
+    SELECT cohort, date_diff('month', cohort, month) AS months_since, count(DISTINCT customer_id) AS buyers,
+           sum(total_price) AS spent
+    FROM dated GROUP BY 1, 2
+)
+SELECT cohort, months_since, cohort_size, coalesce(buyers, 0) AS active_customers,
+       active_customers / cohort_size AS retention, coalesce(spent, 0) AS monetary,
+       sum(spent) OVER (PARTITION BY cohort ORDER BY months_since) / cohort_size AS value_per_customer
+FROM grid LEFT JOIN activity USING (cohort, months_since)
+"""

@@ -14,17 +14,33 @@ from tillscope.operators.kmeans import KMeans
 from tillscope.operators.moments import correlations, vector_moments
 from tillscope.operators.selection import class_totals, fault_patterns, rank_features, score_sparse_features
 from tillscope.plans.views import purchases, usable_embeddings, usable_responses
-from tillscope.session import checkpoint, local_table, output_folder
+from tillscope.session import concurrently, local_table, output_folder, stage
 from tillscope.sources.models import save_model
 from tillscope.sources.storage import write_table
-from tillscope.sources.synthetic import synthetic_like
+from tillscope.sources.synthetic import synthetic_table
 from tillscope.sources.tables import EMBEDDING_WIDTH, HEALTH_FEATURES, HEALTH_LABEL, read_table, table_path
 
 
 def feature_reduction_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole reduction job; returns each response's two kept answers and two components."""
     folder = output_folder(spark, output, "reduction")
-    return run_reduction(spark, table_path(data_dir, "health_survey"), folder).reduced
+    return run_reduction(spark, table_path(data_dir, "health_survey"), folder, features=HEALTH_FEATURES).reduced
+
+
+def labelled_table_reduction_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The reduction job on order lines and on store records, told only label and keys; returns the features."""
+    folder = output_folder(spark, output, "reductions")
+
+    def features_of(name: str, label: str, *keys: str) -> DataFrame:
+        result = run_reduction(spark, table_path(data_dir, name), f"{folder}/{name}", label, keys=keys)
+        return result.features.select(F.lit(name).alias("source"), "*")
+
+    order_lines, store_records = concurrently(
+        spark,
+        lambda: features_of("lineitem", "l_returnflag", "l_orderkey", "l_partkey", "l_suppkey", "l_linenumber"),
+        lambda: features_of("store_metrics", "store_id", "record_id"),
+    )
+    return order_lines.union(store_records)
 
 
 def survey_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +49,8 @@ def survey_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synthetic_responses(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """A shareable stand-in for the usable questionnaires: the same size and ranges, and no real answer."""
-    return synthetic_like(usable_responses(spark, data_dir), KEY, [*HEALTH_FEATURES, HEALTH_LABEL], seed)
+    """A shareable stand-in for the usable questionnaires: as many rows in the form's ranges, no real id or answer."""
+    return synthetic_table(spark, usable_responses(spark, data_dir).count(), seed=seed)
 
 
 def chi2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +110,7 @@ def survey_component_clusters(spark: SparkSession, data_dir: str, k: int = 4) ->
     """Groups of respondents, by k-means on their first two components."""
     usable, plane = usable_responses(spark, data_dir), component_names(2)
     projected = project(usable, HEALTH_FEATURES, fit_components(usable, HEALTH_FEATURES))
-    points = checkpoint(projected.select(KEY, HEALTH_LABEL, *plane))
+    points = stage(projected.select(KEY, HEALTH_LABEL, *plane), "points")
     (model,) = KMeans(plane, KEY, [k]).fit(points)
     return nearest_of(points, plane, model.centres).select(*points.columns, "cluster")
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import moment
-from tillscope.functions.names import column
 from tillscope.jobs.preprocessing import (
     NUMERIC,
     SCALED,
@@ -14,7 +13,7 @@ from tillscope.jobs.preprocessing import (
     with_income_bands,
 )
 from tillscope.operators.cleaning import PAID_RULES
-from tillscope.operators.encoding import apply_codes, dummy_columns, fit_codes, one_hot
+from tillscope.operators.encoding import apply_codes, dummy_array, fit_codes, one_hot
 from tillscope.operators.scaling import (
     fill_with_group_means,
     fill_with_means,
@@ -51,11 +50,12 @@ def impute_store_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_gender(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Gender as true/false ``dummies``, and the name of the true one. Stored wide as ``people_one_hot``."""
     people = read_table(spark, data_dir, "people")
-    dummies = dummy_columns(people, "genero")
-    wide = write_table(one_hot(people, "genero", dummies), output_folder(spark, output, "one-hot"), "people_one_hot")
-    names = F.lit([f"genero_{category}" for category in dummies.values()]).cast("array<string>")
-    flags = wide.select("person_id", F.array(*map(column, dummies)).cast("array<boolean>").alias("dummies"))
-    return flags.withColumn("hot_column", F.get(names, F.array_position("dummies", True).cast("int") - 1))
+    codes = fit_codes(people, "genero")
+    coded, code = apply_codes(people, codes, "genero", "genero_code"), F.col("genero_code")
+    wide = one_hot(coded, codes, "genero", "genero_code")
+    write_table(wide, output_folder(spark, output, "one-hot"), "people_one_hot")
+    hot_column = F.when(code > 0, F.concat(F.lit("genero_"), "genero"))
+    return coded.select("person_id", dummy_array(code, codes.count()).alias("dummies"), hot_column.alias("hot_column"))
 
 
 def label_encode_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -31,8 +31,7 @@ def customer_segmentation_job(spark: SparkSession, data_dir: str, output: str |
 
 def nightly_retail_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish new segments and rules together from what has arrived; returns the release's customers."""
-    lines, files = (read_table(spark, data_dir, name) for name in ("invoice_lines", "invoice_files"))
-    release = nightly.run_nightly_refresh(lines, files, output_folder(spark, output, "nightly"))
+    release = nightly.run_nightly_refresh(spark, data_dir, output_folder(spark, output, "nightly"))
     return release.read(nightly.CUSTOMERS).withColumn("release", F.lit(release.last_batch))
 
 

@@ -1,12 +1,24 @@
 """CSV files with a header, quoted the standard way."""
 
+import csv
 import uuid
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tillscope.functions.names import column
+from tillscope.errors import NoRowsError
+from tillscope.functions.names import bare_name, column, distinct_names
+from tillscope.functions.text import parse_text
+from tillscope.sources.storage import exists, literal, text_lines
+
+# What ``CsvFiles`` adds to each record: its file, and if it is malformed, how so and its text.
+FILE, FAULT, RECORD = "_file", "_fault", "_record"
 
 _DIALECT = {
     "header": True,
@@ -17,6 +29,7 @@ _DIALECT = {
 
 # A file whose fields may hold line breaks is read by one task, so files are kept to a task's size.
 _ROWS_PER_FILE = 1_000_000
+_HEADERS_AT_ONCE = 16
 
 
 def write_csv(table: DataFrame, folder: str, name: str) -> str:
@@ -49,6 +62,55 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**_DIALECT, **options).csv(path)
 
 
-def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that share one header, with every column as text and no type inference."""
-    return spark.read.options(**_DIALECT, enforceSchema=False).csv(path)
+@dataclass(frozen=True)
+class CsvFiles:
+    """A CSV file, or all the files of a folder or glob, each with a header of its own.
+
+    A quoted field may hold line breaks, for which a file must be read by a single task. Set ``one_line_records`` for
+    large files that have none, so that Spark can split them.
+    """
+
+    path: str
+    one_line_records: bool = False
+
+    def layouts(self, spark: SparkSession) -> list[DataFrame]:
+        """A scan for each distinct header, with every column as text, and with ``FILE``, ``FAULT`` and ``RECORD``.
+
+        The spellings of "no value" are null. Names that differ only in case, spaces and underscores are spelled as in
+        the first file, and of equal names in one header the leftmost keeps its name. Empty files are passed over.
+        """
+        if not exists(spark, self.path):
+            raise FileNotFoundError(f"input not found: {self.path}")
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        files, by_header = sorted(path for (path,) in listed.select("path").collect()), defaultdict(list)
+        with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+            for file, header in zip(files, pool.map(partial(_header, spark), files), strict=True):
+                by_header[header].append(file)
+        by_header.pop((), None)
+        if not by_header:
+            raise NoRowsError(f"no file of {self.path} has a header")
+
+        spellings, scans = {}, []
+        for header, files in by_header.items():
+            names = distinct_names((spellings.get(bare_name(name), name) for name in header), [FILE, FAULT, RECORD, ""])
+            spellings = {bare_name(name): name for name in reversed(names)} | spellings
+            scans.append(self._scan(spark, names, files))
+        return scans
+
+    def _scan(self, spark: SparkSession, names: list[str], files: list[str]) -> DataFrame:
+        schema = StructType([StructField(name, StringType()) for name in (*names, RECORD)])
+        options = {"multiLine": not self.one_line_records, "columnNameOfCorruptRecord": RECORD}
+        records = spark.read.schema(schema).options(**_DIALECT, **options).csv([literal(file) for file in files])
+
+        # Spark counts a record's fields only if it is asked for all of them, so the test depends on every one.
+        is_malformed = F.col(RECORD).isNotNull() & (F.octet_length(F.concat_ws("", *map(column, names))) >= 0)
+        commas = F.regexp_count(F.regexp_replace(RECORD, r'(?<![^,])"(?:[^"]++|"")*+"?', ""), F.lit(","))
+        fault = F.when(is_malformed, F.when(commas >= len(names), "too_many_fields").otherwise("too_few_fields"))
+        values = (parse_text(column(name)).alias(name) for name in names)
+        return records.select(*values, F.col("_metadata.file_path").alias(FILE), fault.alias(FAULT), RECORD)
+
+
+def _header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    with closing(text_lines(spark, file)) as lines:
+        unmarked = (line.removeprefix("\N{BYTE ORDER MARK}") for line in lines)
+        return tuple(next(csv.reader(filter(str.strip, unmarked)), ()))

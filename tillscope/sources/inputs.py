@@ -1,46 +1,59 @@
 """Job inputs: a DataFrame, a catalog table, or CSV or Parquet files, brought to a declared schema."""
 
 import hashlib
-from collections.abc import Collection
-from functools import partial
+from collections.abc import Collection, Sequence
+from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType, TimestampNTZType
 
-from tillscope.errors import UnreadableValueError, require_columns
-from tillscope.functions.names import column
-from tillscope.functions.text import is_unreadable, parse_date, parse_id, parse_number, parse_text
-from tillscope.session import checkpoint
-from tillscope.sources.csv_files import read_csv_as_text
+from tillscope.errors import MalformedRecordError, MissingColumnsError, UnreadableValueError
+from tillscope.functions.names import bare_name, column
+from tillscope.functions.text import day_first_vote, is_unreadable, parse_any_date, parse_date, parse_id, parse_number
+from tillscope.session import stage
+from tillscope.sources.csv_files import FAULT, FILE, RECORD, CsvFiles
 from tillscope.sources.storage import exists, modified_at
 
-Source = DataFrame | str
+Source = DataFrame | CsvFiles | str
 
 SALES_SCHEMA = (
     "invoice_no string, stock_code string, description string, quantity double, invoice_date timestamp_ntz, "
-    "unit_price double, customer_id bigint, country string"
+    "unit_price double, customer_id bigint, country string, loaded_at timestamp_ntz, total_price double"
 )
 
 _TABLE_PREFIX = "table:"
 
 
-def open_source(spark: SparkSession, source: Source) -> DataFrame:
+def open_source(spark: SparkSession, source: Source, schema: str | None = None) -> DataFrame:
     """Open a DataFrame, ``table:<name>``, or a path or glob of CSV or Parquet files.
 
-    CSV columns are text, in which the spellings of "no value" are null. Other sources are taken as they are.
+    The columns are those of all the files together, and are null for a file that lacks them. Parquet is read with just
+    those that ``schema`` declares, if it is given. CSV columns are text, with the ``FILE`` beside them, and a record of
+    the wrong width is refused.
     """
     if isinstance(source, DataFrame):
         return source
+    if isinstance(source, CsvFiles):
+        records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), source.layouts(spark))
+        return refuse_malformed(records).drop(FAULT, RECORD)
     if source.startswith(_TABLE_PREFIX):
         return spark.table(source.removeprefix(_TABLE_PREFIX))
     if not exists(spark, source):
         raise FileNotFoundError(f"input not found: {source}")
     if source.lower().endswith((".csv", ".csv.gz")) or exists(spark, f"{source}/*.csv*"):
-        texts = read_csv_as_text(spark, source)
-        return texts.select(*(parse_text(column(name)).alias(name) for name in texts.columns))
-    return spark.read.parquet(source)
+        return open_source(spark, CsvFiles(source))
+    stored = spark.read.option("mergeSchema", True).parquet(source)
+    return spark.read.schema(StructType(list(_matches(stored, schema).values()))).parquet(source) if schema else stored
+
+
+def refuse_malformed(records: DataFrame) -> DataFrame:
+    """Return the ``records`` of some CSV files, or fail naming one of the wrong width."""
+    if offender := records.where(F.col(FAULT).isNotNull()).select(FILE, FAULT, F.left(RECORD, F.lit(200))).first():
+        file, fault, record = offender
+        raise MalformedRecordError(f"{unquote(file)} has a record with {fault.replace('_', ' ')}: {record!r}")
+    return records
 
 
 def source_identity(source: Source, table: DataFrame) -> str:
@@ -50,7 +63,7 @@ def source_identity(source: Source, table: DataFrame) -> str:
     may be recognized only within its own session, in which case a new session starts afresh.
     """
     files = sorted(table.inputFiles())
-    origin = source if isinstance(source, str) else source.semanticHash()
+    origin = source.semanticHash() if isinstance(source, DataFrame) else source
     version = modified_at(table.sparkSession, unquote(files[0])) if len(files) == 1 else None
     return hashlib.sha256(repr((origin, files, version)).encode()).hexdigest()
 
@@ -61,32 +74,52 @@ def conform(
     required: Collection[str] = (),
     strict: Collection[str] = (),
     date_format: str | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep the columns that ``schema`` declares, under its names and types.
+    """Keep the columns that ``schema`` declares, under its names and types, and those in ``carry`` as they are.
 
     Names match ignoring case, spaces and underscores, so ``InvoiceNo`` serves as ``invoice_no``.
     Text is parsed, giving null where it is unreadable, or an error in a ``strict`` column. A column
     stored as numbers keeps its type unless it is declared an id. Absent columns are left out, and
     fail if they are ``required``.
+
+    Without a ``date_format``, dates may have any of the usual spellings. Where the year comes last the month comes
+    first, except in a file in which more dates can only be read with the day first.
     """
-    stored = {_bare(field.name): field for field in reversed(table.schema.fields)}
-    found = {field: stored[_bare(field.name)] for field in StructType.fromDDL(schema) if _bare(field.name) in stored}
-    typed = {field: _convert(held, field.dataType.simpleString(), date_format) for field, held in found.items()}
-    conformed = require_columns(table.select(*(value.alias(field.name) for field, value in typed.items())), required)
+    found = _matches(table, schema)
+    if missing := [name for name in required if name not in (field.name for field in found)]:
+        raise MissingColumnsError(missing)
+    typed = {}
     for field, held in found.items():
-        if field.name in strict and isinstance(held.dataType, StringType):
-            text = column(held.name)
+        text, is_text = column(held.name), isinstance(held.dataType, StringType)
+        if is_text and isinstance(field.dataType, TimestampNTZType):
+            typed[field] = parse_date(text, date_format) if date_format else parse_any_date(
+                text, _day_first(table, text)
+            )
+        else:
+            typed[field] = _convert(held, field.dataType.simpleString())
+        if is_text and field.name in strict:
             if offender := table.where(is_unreadable(text, typed[field])).select(text).first():
                 raise UnreadableValueError(f"unreadable {field.name}: {offender[0]!r}")
-    return conformed
+    return table.select(*(value.alias(field.name) for field, value in typed.items()), *carry)
 
 
-def _bare(name: str) -> str:
-    return name.lower().replace("_", "").replace(" ", "")
+def _matches(table: DataFrame, schema: str) -> dict[StructField, StructField]:
+    """The column of ``table`` that serves as each declared one, where there is one."""
+    stored = {bare_name(field.name): field for field in reversed(table.schema.fields)}
+    declared = StructType.fromDDL(schema)
+    return {field: stored[bare_name(field.name)] for field in declared if bare_name(field.name) in stored}
 
 
-def _convert(held: StructField, declared: str, date_format: str | None) -> Column:
-    parsers = {"double": parse_number, "bigint": parse_id, "timestamp_ntz": partial(parse_date, pattern=date_format)}
+def _day_first(table: DataFrame, text: Column) -> Column:
+    """Whether a row's file writes the day before the month. Only the names of such files are collected."""
+    file = F.col(FILE) if FILE in table.columns else F.lit("")
+    votes = table.groupBy(file.alias("file")).agg(F.sum(day_first_vote(text)).alias("votes"))
+    return file.isin([row.file for row in votes.where("votes > 0").collect()])
+
+
+def _convert(held: StructField, declared: str) -> Column:
+    parsers = {"double": parse_number, "bigint": parse_id}
     if isinstance(held.dataType, StringType) and declared in parsers:
         return parsers[declared](column(held.name))
     if isinstance(held.dataType, NumericType) and declared in ("double", "string"):
@@ -94,11 +127,31 @@ def _convert(held: StructField, declared: str, date_format: str | None) -> Colum
     return column(held.name).try_cast(declared)
 
 
+def with_numbers(table: DataFrame, as_text: Collection[str] = ()) -> DataFrame:
+    """Type an opened CSV source for which no schema is declared. Other sources already have their types.
+
+    A column in which most values are numbers becomes bigint if these are all whole, else double, and is null where it
+    is unreadable. So ``0`` and ``0.0`` are one value. Other columns, and those named in ``as_text``, stay text.
+    """
+    if FILE not in table.columns:
+        return table
+    table, parsers = table.drop(FILE), {"bigint": parse_id, "double": parse_number}
+    names = [name for name in table.columns if name not in as_text]
+
+    def kind(text: Column) -> Column:
+        number = parse_number(text)
+        are_whole = F.bool_and((number % 1 == 0) & (F.abs(number) < 2.0**63))
+        return F.when(2 * F.count(number) > F.count(text), F.when(are_whole, "bigint").otherwise("double"))
+
+    (kinds,) = table.agg(F.array(*(kind(column(name)) for name in names))).first()
+    return table.withColumns({name: parsers[found](column(name)) for name, found in zip(names, kinds) if found})
+
+
 def read_sales(
     spark: SparkSession, source: Source, strict: Collection[str] = (), date_format: str | None = None
 ) -> DataFrame:
     """Read invoice lines. Invoice numbers stored as text stay text, since refunds carry a letter."""
-    lines = conform(open_source(spark, source), SALES_SCHEMA, strict=strict, date_format=date_format)
+    lines = conform(open_source(spark, source, SALES_SCHEMA), SALES_SCHEMA, strict=strict, date_format=date_format)
     if ("invoice_no", "string") in lines.dtypes:
         return lines.withColumn("invoice_no", F.trim("invoice_no"))
     return lines
@@ -107,8 +160,8 @@ def read_sales(
 def with_row_id(table: DataFrame, name: str) -> DataFrame:
     """Give a freshly read file that lacks the key column ``name`` one that rises in reading order.
 
-    The keys depend on how the file happened to be split, so they are checkpointed to stay the same.
+    The keys depend on how the file happened to be split, so they are stored to stay the same.
     """
     if name in table.columns:
         return table
-    return checkpoint(table.select(F.monotonically_increasing_id().alias(name), "*"))
+    return stage(table.select(F.monotonically_increasing_id().alias(name), "*"), "keyed_rows")

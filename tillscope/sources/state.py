@@ -5,9 +5,12 @@ then one small commit record lists the folders that make up each table. A batch
 that record has changed nothing, a reader never sees half a batch, and no file is ever rewritten.
 """
 
+import operator
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +20,13 @@ from tillscope.errors import NoRowsError
 from tillscope.session import local_table
 from tillscope.sources.storage import commit_json, last_name, matching_names, read_json
 
-# A keyed table is rewritten as one folder when more than this many folders of changes have piled up.
-MAX_FOLDERS = 32
+# This many folders of a keyed or sorted table are merged into one of the next tier. So the folders of a table,
+# and the times that a row is rewritten, grow only with the logarithm of the number of batches.
+FOLDERS_PER_TIER = 8
+# The most ranges of keys that a scan is told to look for, and the rows of a Parquet page, the least that it can skip.
+_MAX_RANGES = 32
+_PAGE_ROWS = 2048
+_STEM_LENGTHS = 14
 
 
 @dataclass(frozen=True)
@@ -42,18 +50,26 @@ def newest(name: str) -> Column:
     return F.max_by(name, "batch")
 
 
-# A table that is only ever appended to or replaced needs nothing but a name.
-Table = str | KeyedTable
+@dataclass(frozen=True)
+class SortedTable:
+    """A table that only grows, and that every batch looks into. It is kept in order of ``key`` for ``read_near``."""
+
+    name: str
+    key: str
+
+
+# A table that batches only append to or replace needs nothing but a name.
+Table = str | KeyedTable | SortedTable
 
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written but not yet committed, to be added to a table or to replace it."""
+    """Rows written to the folder ``added`` but not yet committed, and the table's ``folders`` once they are."""
 
     table: Table
     schema: str
+    added: str
     folders: list[str]
-    replaces: bool = False
 
 
 class BatchStore:
@@ -61,7 +77,7 @@ class BatchStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._folder = folder
+        self.folder = folder
         last = last_name(spark, f"{folder}/commits/*.json")
         self._head = read_json(spark, f"{folder}/commits/{last}") if last else {"batch": -1, "tables": {}, "facts": {}}
 
@@ -77,8 +93,8 @@ class BatchStore:
 
     def history(self) -> dict[int, Mapping[str, Any]]:
         """The facts as of each committed batch."""
-        names = matching_names(self.spark, f"{self._folder}/commits/*.json")
-        records = (read_json(self.spark, f"{self._folder}/commits/{name}") for name in names)
+        names = matching_names(self.spark, f"{self.folder}/commits/*.json")
+        records = (read_json(self.spark, f"{self.folder}/commits/{name}") for name in names)
         return {record["batch"]: record["facts"] for record in records}
 
     def has(self, table: Table) -> bool:
@@ -88,64 +104,88 @@ class BatchStore:
     def read(self, table: Table) -> DataFrame:
         """The table's committed rows."""
         if not self.has(table):
-            raise NoRowsError(f"no batch has written {_name(table)} under {self._folder} yet")
+            raise NoRowsError(f"no batch has written {_name(table)} under {self.folder} yet")
         return self._scan(table, **self._head["tables"][_name(table)])
 
+    def read_near(self, table: SortedTable, rows: DataFrame) -> DataFrame:
+        """The committed rows that share a key with ``rows``, and some with keys close by. The scan skips the rest."""
+        ranges = (F.col(table.key).between(low, high) for low, high in _key_ranges(rows, table.key))
+        return self.read(table).where(reduce(operator.or_, ranges, F.lit(False)))
+
+    def unseen(self, table: SortedTable, rows: DataFrame) -> DataFrame:
+        """The distinct ``rows`` that the table does not hold."""
+        if not self.has(table):
+            return rows.distinct()
+        return rows.distinct().join(self.read_near(table, rows), rows.columns, "left_anti")
+
     def preview(self, staged: Staged) -> DataFrame:
         """The whole table as it will be once ``staged`` is committed."""
-        return self._scan(staged.table, **self._entry(staged))
+        return self._scan(staged.table, staged.schema, staged.folders)
 
     def rows_of(self, staged: Staged) -> DataFrame:
         """The staged rows alone."""
-        return self._scan(staged.table, staged.schema, staged.folders)
+        return self._scan(staged.table, staged.schema, [staged.added])
 
     def stage(self, table: Table, rows: DataFrame, replaces: bool = False) -> Staged:
-        """Write rows for a coming commit. Those of a keyed table, one per key, insert or update."""
-        folder = f"{_name(table)}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._folder}/{folder}")
-        staged = Staged(table, rows.schema.toNullable().toDDL(), [folder], replaces)
-        return self._compacted(staged) or staged
-
-    def stage_batches(self, table: Table, rows: DataFrame, batches: Sequence[int]) -> dict[int, Staged]:
-        """``stage`` the additions of several coming commits in one job, told apart by the column ``batch``."""
-        folder = f"{_name(table)}/{uuid.uuid4().hex}"
-        # Without rebalancing, every task would write a small file for every batch.
-        gathered = rows.hint("rebalance", "batch") if len(batches) > 1 else rows
-        gathered.write.partitionBy("batch").parquet(f"{self._folder}/{folder}")
-        written = [f"{folder}/{name}" for name in matching_names(self.spark, f"{self._folder}/{folder}/batch=*")]
-        schema = rows.drop("batch").schema.toNullable().toDDL()
-        staged = {n: Staged(table, schema, [part for part in written if part.endswith(f"={n}")]) for n in batches}
-        if whole := self._compacted(Staged(table, schema, written)):
-            staged[max(batches)] = whole
-        return staged
+        """Write rows for the next commit. Those of a keyed table, one per key, insert or update."""
+        schema, added, tier = rows.schema.toNullable().toDDL(), self._write(table, rows, tier=0), 0
+        earlier = self._head["tables"][_name(table)]["folders"] if self.has(table) and not replaces else []
+        folders = [*earlier, added]
+        while not isinstance(table, str):
+            peers = [folder for folder in folders if folder.startswith(_tier(table, tier))]
+            if len(peers) < FOLDERS_PER_TIER:
+                break
+            tier += 1
+            merged = self._write(table, self._scan(table, schema, peers), tier)
+            folders = [*(folder for folder in folders if folder not in peers), merged]
+        return Staged(table, schema, added, folders)
+
+    def stage_rows(self, table: Table, rows: Iterable[Sequence], schema: str, replaces: bool = False) -> Staged:
+        """``stage`` a few rows that are held in Python."""
+        return self.stage(table, local_table(self.spark, rows, schema).coalesce(1), replaces)
 
     def commit(self, batch: int, *staged: Staged, **facts: Any) -> None:
         """Make the staged rows and the facts visible, all at once, as batch number ``batch``."""
         if batch <= self.last_batch:
             raise ValueError(f"batch {batch} is already committed")
-        tables = self._head["tables"] | {_name(change.table): self._entry(change) for change in staged}
-        head = {"batch": batch, "tables": tables, "facts": {**self.facts, **facts}}
-        commit_json(self.spark, f"{self._folder}/commits/{batch:012d}.json", head)
+        changed = {_name(change.table): {"schema": change.schema, "folders": change.folders} for change in staged}
+        head = {"batch": batch, "tables": self._head["tables"] | changed, "facts": {**self.facts, **facts}}
+        commit_json(self.spark, f"{self.folder}/commits/{batch:012d}.json", head)
         self._head = head
 
-    def _entry(self, staged: Staged) -> dict[str, Any]:
-        """What a commit record says of the table once ``staged`` is part of it."""
-        extends = self.has(staged.table) and not staged.replaces
-        earlier = self._head["tables"][_name(staged.table)]["folders"] if extends else []
-        return {"schema": staged.schema, "folders": earlier + staged.folders}
-
-    def _compacted(self, staged: Staged) -> Staged | None:
-        if isinstance(staged.table, KeyedTable) and len(self._entry(staged)["folders"]) > MAX_FOLDERS:
-            return self.stage(staged.table, self.preview(staged), replaces=True)
-        return None
+    def _write(self, table: Table, rows: DataFrame, tier: int) -> str:
+        folder, writer = _tier(table, tier) + uuid.uuid4().hex, rows.write
+        if isinstance(table, SortedTable):
+            # A single batch is not worth a shuffle; the files of a merged folder each get a range of their own.
+            in_order = rows.orderBy(table.key) if tier else rows.sortWithinPartitions(table.key)
+            writer = in_order.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.parquet(f"{self.folder}/{folder}")
+        return folder
 
     def _scan(self, table: Table, schema: str, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return local_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(*(f"{self._folder}/{folder}" for folder in folders))
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{folder}" for folder in folders))
         return table.fold(rows).select(*rows.columns) if isinstance(table, KeyedTable) and len(folders) > 1 else rows
 
 
 def _name(table: Table) -> str:
-    return table.name if isinstance(table, KeyedTable) else table
+    return table if isinstance(table, str) else table.name
+
+
+def _tier(table: Table, tier: int) -> str:
+    return f"{_name(table)}/tier{tier}-"
+
+
+def _key_ranges(rows: DataFrame, key: str) -> list[tuple]:
+    """A few ranges that cover the keys of ``rows``, so that one stray key does not make a scan read all up to it.
+
+    Keys of equal length with a common stem make a range, for the longest stems that leave few enough ranges.
+    """
+    text = F.col(key).cast("string")
+    stem = F.when(F.col("kept") > 0, F.struct(F.length(text), F.left(text, F.col("kept") - 1)))
+    stems = rows.select(key).dropna().distinct().withColumn("kept", F.explode(F.lit(list(range(_STEM_LENGTHS)))))
+    ranges = stems.groupBy("kept", stem.alias("stem")).agg(F.min(key), F.max(key)).drop("stem").orderBy("kept")
+    by_characters = {}
+    for kept, low, high in ranges.take(_STEM_LENGTHS * _MAX_RANGES + 1):
+        by_characters.setdefault(kept, []).append((low, high))
+    # Longer stems never make fewer ranges, so a level that the limit has cut short lies beyond one that is too large.
+    return [[], *takewhile(lambda level: len(level) <= _MAX_RANGES, by_characters.values())][-1]

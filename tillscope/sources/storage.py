@@ -1,8 +1,9 @@
 """Output tables and small JSON records on whichever Hadoop file system a path names."""
 
 import json
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,11 @@ def _overwrite(table: DataFrame, path: str, partition_by: Sequence[str], reach:
     return stored.select(*table.columns) if partition_by else stored
 
 
+def literal(path: str) -> str:
+    """``path`` spelled so that Spark's readers take none of its characters for a glob."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in its one full spelling, with scheme and host."""
     file_system, location = _locate(spark, path)
@@ -61,6 +67,20 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getModificationTime()
 
 
+def text_lines(spark: SparkSession, path: str) -> Iterator[str]:
+    """The lines of a text file, which may be compressed. No more of it is read than is asked for."""
+    file_system, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+    codec, stream = codecs.getCodec(location), file_system.open(location)
+    try:
+        characters = getattr(spark._jvm, "java.io.InputStreamReader")(
+            codec.createInputStream(stream) if codec else stream, "UTF-8"
+        )
+        yield from iter(getattr(spark._jvm, "java.io.BufferedReader")(characters).readLine, None)
+    finally:
+        stream.close()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a record written by ``write_json`` or ``commit_json``."""
     file_system, location = _locate(spark, path)
@@ -76,7 +96,7 @@ def write_json(spark: SparkSession, path: str, record: Any) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(record).encode() + b"\n")
+        stream.write(json.dumps(record, default=str).encode() + b"\n")
     finally:
         stream.close()
 

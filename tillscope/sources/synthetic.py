@@ -1,6 +1,6 @@
 """Made-up tables of uniform whole numbers, for trying jobs out without real answers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,23 +24,14 @@ HEALTH_RANGES = {
 def synthetic_table(
     spark: SparkSession, rows: int = 100, ranges: Ranges = HEALTH_RANGES, key: str = "response_id", seed: int = 42
 ) -> DataFrame:
-    """``rows`` rows numbered by ``key``, with a column drawn from each of ``ranges``."""
-    return _draw(spark.range(rows).toDF(key), key, ranges, seed)
+    """``rows`` rows numbered by ``key``, with a column drawn from each of ``ranges``.
 
-
-def synthetic_like(table: DataFrame, key: str, columns: Sequence[str], seed: int = 42) -> DataFrame:
-    """A stand-in for ``table`` with the same keys, whose ``columns`` keep only their range."""
-    extremes = table.agg(*(F.struct(F.min(name), F.max(name)) for name in columns)).first()
-    ranges = {name: (low or 0, (high or 0) + 1) for name, (low, high) in zip(columns, extremes, strict=True)}
-    return _draw(table, key, ranges, seed)
-
-
-def _draw(keys: DataFrame, key: str, ranges: Ranges, seed: int) -> DataFrame:
-    """Each value is a hash of seed, column and key, so it depends on neither partitioning nor retries."""
+    Each value is a hash of seed, column and key, so it depends on neither partitioning nor retries.
+    """
     if empty := [name for name, (low, high) in ranges.items() if low >= high]:
         raise ValueError(f"empty range for {', '.join(empty)}")
     values = [
         (F.pmod(F.xxhash64(F.lit(seed), F.lit(name), key), F.expr(str(high - low))) + low).cast("long").alias(name)
         for name, (low, high) in ranges.items()
     ]
-    return keys.select(key, *values)
+    return spark.range(rows).toDF(key).select(key, *values)

@@ -1,6 +1,11 @@
 """The standard tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillscope.sources.storage import literal, qualified
 
 # The questionnaire's answer columns, in table order, and the column they are meant to predict.
 HEALTH_FEATURES = (
@@ -42,7 +47,10 @@ SCHEMAS = {
         "ads double, ventas double, age double, edad double"
     ),
     "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "lineitem": "l_orderkey bigint, l_partkey bigint, l_quantity double",
+    "lineitem": (
+        "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, l_quantity double, "
+        "l_extendedprice double, l_discount double, l_tax double, l_returnflag string"
+    ),
     "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz",
     "part": "p_partkey bigint, p_retailprice double",
 }
@@ -60,6 +68,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Each data ``file`` of a standard table, as a path within ``data_dir``, and its ``bytes``. Opens none of them."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
+    within = F.substr("path", F.lit(len(qualified(spark, str(data_dir))) + 2))
+    return listed.select(within.alias("file"), F.col("length").alias("bytes"))
+
+
+def read_files(spark: SparkSession, data_dir: str, name: str, files: Sequence[str]) -> DataFrame:
+    """Scan some of the ``table_files`` of a standard table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(*(f"{data_dir}/{literal(file)}" for file in files))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a standard table as a stream of its files, oldest first.
 

@@ -16,19 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.functions.dates import day, elapsed_days, moment, period_start
-from tillscope.incremental.customers import COUNTED_INVOICES, INVOICE_KEY
-from tillscope.incremental.loads import of_same_invoices
+from tillscope.incremental.customers import COUNTED_INVOICES, INVOICE_KEY, customer_lines
 from tillscope.operators.centres import Centres, Iteration, move_centres
-from tillscope.operators.cleaning import segmentation_lines
+from tillscope.operators.joins import lookup_join
 from tillscope.operators.rfm import recency
 from tillscope.operators.segments import CENTRE_SCHEMA, COORDINATES, SegmentModel
-from tillscope.session import checkpoint, concurrently, local_table
-from tillscope.sources.state import BatchStore
+from tillscope.session import concurrently, stage
+from tillscope.sources.state import BatchStore, KeyedTable, newest
 from tillscope.streaming.runner import start
 
 CENTRE_HISTORY = "centre_history"
-PROFILES = "profiles"
-_PROFILE_COLUMNS = ("customer_id", "last_purchase", "frequency", "monetary")
+# A profile holds its measures as they stood at ``as_of``, the time of the last batch with a line of the customer.
+_PROFILE_COLUMNS = ("customer_id", "last_purchase", "frequency", "monetary", "as_of")
+PROFILES = KeyedTable("profiles", ["customer_id"], {**dict.fromkeys(_PROFILE_COLUMNS[1:], newest), "batch": F.max})
 _HISTORY_SCHEMA = f"step int, as_of timestamp_ntz, segment int, customers bigint, weight double, {CENTRE_SCHEMA}"
 
 
@@ -82,30 +82,32 @@ def follow_segments(
 
     A batch makes one update. One that spans a backlog makes one for each ``replay_unit`` of
     ``loaded_at`` in it, so that the centres travel through the history and do not jump to its end.
+    An update reads every profile, since all customers drift, but a batch writes only those that it has lines for.
     """
     opening = _Drift(model.centres, [0.0] * len(model.centres), [0] * len(model.centres))
 
     def apply(store: BatchStore, rows: DataFrame, batch: int) -> None:
         sales = _sales(store, rows, replay_unit)
-        profiles = store.read(PROFILES) if store.has(PROFILES) else sales.select(*_PROFILE_COLUMNS).limit(0)
+        stored = (store.read(PROFILES) if store.has(PROFILES) else sales.limit(0)).select(*_PROFILE_COLUMNS)
         drift, history = _Drift(**store.facts.get("drift", asdict(opening))), []
         for period, last_sale in sorted(sales.groupBy("period").agg(F.max("last_purchase").cast("string")).collect()):
             clock = max(last_sale, drift.clock or last_sale)
-            kept = drift.share_kept(clock, half_life_days)
-            profiles = _faded(profiles, kept, sales.where(F.col("period") == day(period)), clock, half_life_days)
+            profiles = _faded(stored, sales.where(F.col("period") <= day(period)), clock, half_life_days)
             points = model.locate(profiles.withColumn("recency", recency(F.col("last_purchase"), moment(clock))))
-            drift = drift.toward(move_centres(points, COORDINATES, drift.centres), clock, kept)
+            target = move_centres(points, COORDINATES, drift.centres)
+            drift = drift.toward(target, clock, drift.share_kept(clock, half_life_days))
             history += drift.rows()
+        touched = lookup_join(stored, sales.select("customer_id").distinct(), ["customer_id"], "left_semi")
+        updated = _faded(touched, sales, drift.clock, half_life_days).withColumn("batch", F.lit(batch))
         staged = concurrently(
             store.spark,
-            lambda: store.stage(PROFILES, profiles, replaces=True),
+            lambda: store.stage(PROFILES, updated),
             lambda: store.stage(COUNTED_INVOICES, sales.where("frequency > 0").select(*INVOICE_KEY)),
-            lambda: store.stage(CENTRE_HISTORY, local_table(store.spark, history, _HISTORY_SCHEMA)),
+            lambda: store.stage_rows(CENTRE_HISTORY, history, _HISTORY_SCHEMA),
         )
         store.commit(batch, *staged, drift=asdict(drift))
 
-    needed = segmentation_lines(lines).select(*INVOICE_KEY, "invoice_date", "total_price", "loaded_at")
-    return start(needed, output, apply, interval)
+    return start(customer_lines(lines), output, apply, interval)
 
 
 def _sales(store: BatchStore, lines: DataFrame, unit: str) -> DataFrame:
@@ -118,22 +120,22 @@ def _sales(store: BatchStore, lines: DataFrame, unit: str) -> DataFrame:
         F.max(F.least("invoice_date", "loaded_at")).alias("last_purchase"), F.sum("total_price").alias("monetary")
     )
     if store.has(COUNTED_INVOICES):
-        sales = sales.unionByName(of_same_invoices(store.read(COUNTED_INVOICES), lines), allowMissingColumns=True)
+        sales = sales.unionByName(store.read_near(COUNTED_INVOICES, lines), allowMissingColumns=True)
     arrival = Window.partitionBy(*INVOICE_KEY).orderBy(F.asc_nulls_first("period"))
     opens = (F.row_number().over(arrival) == 1).cast("double")
-    return checkpoint(sales.withColumn("frequency", opens).where("period IS NOT NULL"))
+    dated = sales.withColumns({"frequency": opens, "as_of": F.col("last_purchase")})
+    return stage(dated.where("period IS NOT NULL"), "sales")
 
 
-def _faded(profiles: DataFrame, kept: float, sales: DataFrame, clock: str, half_life_days: float) -> DataFrame:
-    """The profiles as of ``clock``: the share ``kept`` of the old ones, plus the new sales by their age."""
-    by_age = F.pow(0.5, elapsed_days(F.col("last_purchase"), moment(clock)) / half_life_days)
-    return checkpoint(
-        profiles.select(*_PROFILE_COLUMNS, F.lit(kept).alias("weight"))
-        .union(sales.select(*_PROFILE_COLUMNS, by_age))
+def _faded(profiles: DataFrame, sales: DataFrame, clock: str | None, half_life_days: float) -> DataFrame:
+    """The profiles as of ``clock``: the old ones and the new sales, each weighed by its age."""
+    by_age = F.pow(0.5, elapsed_days(F.col("as_of"), moment(clock)) / half_life_days)
+    return (
+        profiles.unionByName(sales.select(*_PROFILE_COLUMNS))
         .groupBy("customer_id")
         .agg(
-            F.expr("max(last_purchase) AS last_purchase"),
-            F.expr("sum(frequency * weight) AS frequency"),
-            F.expr("sum(monetary * weight) AS monetary"),
+            F.max("last_purchase").alias("last_purchase"),
+            *(F.sum(F.col(name) * by_age).alias(name) for name in ("frequency", "monetary")),
+            moment(clock).alias("as_of"),
         )
     )
