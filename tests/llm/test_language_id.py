@@ -73,6 +73,12 @@ def test_odd_rows(spark):
     assert model.identify(docs.limit(0)).collect() == []
 
 
+def test_a_language_that_was_not_learned_scores_low(spark):
+    texts = ["the hat and the cat", "hyvää huomenta kaikille ystävilleni ja sukulaisilleni"]
+    known, unknown = fit(spark, LABELLED).identify(texts_table(spark, texts)).orderBy("doc_id").collect()
+    assert known.score > 0.99 and unknown.score < 0.01 and unknown.lang_pred in ("de", "en")
+
+
 def test_without_labels_nothing_is_determined(spark):
     [row] = fit(spark, []).identify(texts_table(spark, ["words"])).collect()
     assert (row.lang_pred, row.score) == ("und", 0)

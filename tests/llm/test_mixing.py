@@ -1,7 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate, cycle
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -34,6 +34,11 @@ def summed(pairs) -> dict:
     return totals
 
 
+def deal(spark, quotas: list[int], shards: int) -> list:
+    table = local_table(spark, enumerate(quotas), "source_number bigint, quota bigint")
+    return split_quotas(table, len(quotas), shards, seed=1).collect()
+
+
 @pytest.mark.parametrize(("total", "marked", "draws"), [(20, 7, 12), (10, 9, 8), (5, 5, 3), (0, 0, 0)])
 def test_draws_follow_the_hypergeometric_law(spark, total, marked, draws):
     draw = hypergeometric(*(F.lit(n).cast("long") for n in (total, marked, draws)), F.col("id"))
@@ -52,9 +57,7 @@ def test_draws_from_billions_have_the_right_spread(spark):
 @pytest.mark.parametrize("shards", [1, 3, 150])
 def test_the_tree_meets_every_quota_with_disjoint_slots_and_even_shards(spark, shards):
     quotas = [9000, 0, 1, 4000, 2000]
-    rows = [(number, quota, end - quota) for number, (quota, end) in enumerate(zip(quotas, accumulate(quotas)))]
-    table = local_table(spark, rows, "source_number bigint, quota bigint, quota_before bigint")
-    dealt = split_quotas(table, shards, seed=1).collect()
+    dealt = deal(spark, quotas, shards)
     for number, quota in enumerate(quotas):
         slots = [row.first + n for row in dealt if row.source_number == number for n in range(row.blocks)]
         assert sorted(slots) == list(range(quota))
@@ -65,6 +68,13 @@ def test_the_tree_meets_every_quota_with_disjoint_slots_and_even_shards(spark, s
         assert spread == pytest.approx(math.sqrt(100 * 0.6 * 0.4), rel=0.2)
 
 
+def test_the_tree_deals_many_small_sources_beside_a_hot_one(spark):
+    quotas = [2000, *(number % 5 for number in range(2000))]
+    dealt = deal(spark, quotas, 300)
+    assert summed((row.source_number, row.blocks) for row in dealt) == {n: q for n, q in enumerate(quotas) if q}
+    assert summed((row.shard, row.blocks) for row in dealt) == dict.fromkeys(range(300), 20)
+
+
 def test_the_mix_follows_its_plan_whatever_the_partitioning(spark, large_spark):
     rng = random.Random(4)
     sources = ["big"] * 6 + ["Z", "é", "b", "b", None]

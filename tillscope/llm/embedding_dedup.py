@@ -46,8 +46,8 @@ def near_duplicate_vectors(
 
     links = findings.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
     components = connected_components(findings.select("id", "root")).withColumnRenamed("node", "first")
-    component = F.coalesce("component", "first")
-    return members.join(links.join(components, "first"), "first", "left").select(
+    linked, component = settle(links.join(components, "first"), "linked_vectors"), F.coalesce("component", "first")
+    return members.join(linked, "first", "left").select(
         F.col("id").alias(id_column),
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         component.alias("component_id"),

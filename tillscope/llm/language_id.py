@@ -29,6 +29,8 @@ LETTER = r"\p{L}"
 
 # Longer runs repeat more of their grams, and each distinct gram of a run is coded only once.
 _RUN_BYTES = 2**21
+# What it costs to claim that a text is in no learned language, so that a few odd bytes are no proof of it.
+_UNKNOWN_PRIOR_BITS = 32
 
 
 class ContextTree:
@@ -70,18 +72,23 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each learned language, in code-point order of the languages."""
+    """A context tree for each learned language, in code-point order of the languages.
+
+    Any other language is taken to cost ``unknown_bits`` a byte. A tree codes its own language in 2 or 3.
+    """
 
     trees: dict[str, ContextTree]
     order: int
+    unknown_bits: float = 5.0
 
     def identify(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``lang_pred``, its ``score`` and its ``bits_per_byte``, from the whole text alone and in one scan.
 
-        The score is the language's probability among the learned ones. Many bits per byte show that none of them
-        fits. Ties go to the first language. A text that is null or has no letter, and every text if no language was
-        learned, gets ``und``, score 0 and null bits. Repeated rows get equal results and an empty table stays empty.
-        Other columns pass through, and those with the names of the results are replaced.
+        The score is the language's probability among the learned ones and an unknown one, so it is near 0 for a text
+        that none of them fits. Ties go to the first language. A text that is null or has no letter, and every text if
+        no language was learned, gets ``und``, score 0 and null bits. A text of any length is coded whole. Repeated rows
+        get equal results and an empty table stays empty. Other columns pass through, and those with the names of the
+        results are replaced.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         predict = text_function(
@@ -109,8 +116,8 @@ class LanguageModel:
 
     def predictions(self, texts: pa.Array) -> pa.StructArray:
         """The columns that ``identify`` adds, for a run of texts."""
-        best = np.zeros(len(texts), int)
-        fewest, evidence = np.full(len(texts), np.inf), np.full(len(texts), -np.inf)
+        best, sizes = np.zeros(len(texts), int), np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), 1)
+        fewest, evidence = np.full(len(texts), np.inf), -self.unknown_bits * sizes - _UNKNOWN_PRIOR_BITS
         for number, bits in enumerate(self.code_lengths(texts), 1):
             best[bits < fewest] = number
             fewest, evidence = np.minimum(fewest, bits), np.logaddexp2(evidence, -bits)
@@ -119,7 +126,6 @@ class LanguageModel:
         told = best > 0
         scores = np.zeros(len(texts))
         scores[told] = np.exp2(-fewest[told] - evidence[told])
-        sizes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), 1)
         columns = [pa.array([UNDETERMINED, *self.trees]).take(best), scores, pa.array(fewest / sizes, mask=~told)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
 

@@ -124,7 +124,7 @@ def _nominated(texts: DataFrame, chunking: Chunking) -> DataFrame:
     """The ``doc`` and ``span`` of every chunk whose hash occurs more than once."""
     chunks = texts.select("doc", F.inline(_with_bodies(F.col("text"), chunking.removable)))
     hashed = settle(chunks.select("doc", "span", _digest(F.col("body")).alias("digest")), "line_chunks")
-    repeated = hashed.groupBy("digest").count().where("count > 1")
+    repeated = settle(hashed.groupBy("digest").count().where("count > 1").drop("count"), "repeated_chunks")
     return settle(hashed.join(repeated, "digest", "semi").drop("digest"), "nominated_chunks")
 
 

@@ -146,12 +146,9 @@ class Mixture:
         left = F.col("capacity_total") / self.max_epochs * self.budget - F.col("capacity_before")
         level = F.max(F.try_divide(left, F.col("weight_total") - F.col("weight_before"))).alias("level")
         target = F.least(F.col("capacity").cast("double"), F.col("weight") * F.zeroifnull("level"))
-        aimed = with_summary(filling, filling.where("weight > 0").agg(level)).select(
-            "source", "source_number", "source_size", target.alias("target"), F.ceil(target / self.block_words).alias(
-                "quota"
-            )
-        )
-        return running_totals(aimed, ["source_number"], ["quota"]).drop("quota_total")
+        levelled = with_summary(filling, filling.where("weight > 0").agg(level))
+        aimed = levelled.select("source", "source_number", "source_size", target.alias("target"))
+        return aimed.withColumn("quota", F.ceil(F.col("target") / self.block_words))
 
     def _streams(self, sized: DataFrame) -> DataFrame:
         """Each document's place in its source's order, ``words_before``, and the ``epochs`` in which it is taken.
@@ -180,9 +177,8 @@ class Mixture:
 
     def _deal_blocks(self, targets: Lookup, shards: int) -> DataFrame:
         """The ``shard`` of every ``block`` of every source: the shard's slots, through a permutation of the blocks."""
-        slots = targets.select("source_number", "quota").attach(
-            split_quotas(targets.table, shards, self.seed), ["source_number"]
-        )
+        dealt = split_quotas(targets.table, targets.rows, shards, self.seed)
+        slots = targets.select("source_number", "quota").attach(dealt, ["source_number"])
         shift = F.xxhash64(F.lit(self.seed), "source_number")
         block = F.pmod(F.col("slot").cast("decimal(18, 0)") * _PRIME + shift, F.col("quota")).cast("long")
         return slots.withColumn("slot", F.explode(F.sequence("first", F.col("first") + F.col("blocks") - 1))).select(

@@ -53,12 +53,13 @@ def format_preferences(
 
     Equal conversations are all prompt, and one without a counterpart is all completion; an empty mask shows that a side
     has nothing to train on. A null text is empty, a null role is the template's unknown one, a null turn number is 0,
-    and a null id is an id like any other. Repeated rows count once. Different rows with one number are sorted by role
-    and text, and are common only if all of them are. Empty tables give no rows, and other columns are ignored.
+    and a null id is an id like any other. No text is cut, however long. Repeated rows count once. Different rows with
+    one number are sorted by role and text, and are common only if all of them are. Empty tables give no rows, and other
+    columns are ignored.
     """
     sides = [
         turns.select(
-            column(id_column).alias("pair"),
+            F.struct(column(id_column).alias("id")).alias("pair"),
             F.zeroifnull(F.col("turn").cast("long")).alias("turn"),
             F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
             F.coalesce("text", F.lit("")).alias("text"),
@@ -66,31 +67,30 @@ def format_preferences(
         )
         for side, turns in zip(SIDES, (chosen, rejected), strict=True)
     ]
-    sections = _split_at_fork(sides[0].union(sides[1]))
-    parted = sections.withColumn("part", F.expr(f"greatest(turn, 0) DIV {int(turns_per_row)}"))
-    return _assemble(parted, template).withColumnRenamed("pair", id_column)
-
-
-def _split_at_fork(turns: DataFrame) -> DataFrame:
-    """Give each turn its ``section``: the prompt, once, if it comes before the first difference, else its side."""
-    merged = turns.groupBy("pair", "turn", "role", "text").agg(
-        *(F.bool_or(F.col("side") == side).alias(side) for side in SIDES)
-    )
-    forks = merged.where("chosen != rejected").groupBy(F.col("pair").alias("forked")).agg(F.min("turn").alias("fork"))
-    own_sides = F.array_compact(F.array(*(F.when(F.col(side), side) for side in SIDES)))
-    sections = F.when(F.col("turn") >= F.col("fork"), own_sides).otherwise(F.array(F.lit("prompt")))
-    return merged.join(forks, F.col("pair").eqNullSafe(F.col("forked")), "left").select(
-        "pair", "turn", "role", "text", F.explode(sections).alias("section")
+    turns = sides[0].union(sides[1]).withColumn("part", F.expr(f"greatest(turn, 0) DIV {int(turns_per_row)}"))
+    section = F.when(F.col("turn") >= F.col("fork"), F.col("side")).otherwise("prompt")
+    # This is the only shuffle of the texts: all that follows works within a pair's part.
+    placed = turns.repartition("pair", "part").join(_forks(turns), ["pair", "part"])
+    formatted = _assemble(placed.withColumn("section", section).drop("side", "fork").distinct(), template)
+    return formatted.withColumn("pair", F.col("pair.id")).withColumnRenamed("pair", id_column)
+
+
+def _forks(turns: DataFrame) -> DataFrame:
+    """For every part of every pair, the ``fork``: the pair's first turn that only one side has, or null."""
+    is_chosen = F.col("side") == SIDES[0]
+    return (
+        turns.groupBy("pair", "part", "turn", "role", F.unhex(F.sha2("text", 256)))
+        .agg((F.bool_and(is_chosen) == F.bool_or(is_chosen)).alias("one_sided"))
+        .groupBy("pair", "part")
+        .agg(F.min(F.when(F.col("one_sided"), F.col("turn"))).alias("fork"))
+        .withColumn("fork", F.min("fork").over(Window.partitionBy("pair")))
     )
 
 
 def _assemble(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     role, in_order = F.col("role"), Window.partitionBy("pair", "part", "section").orderBy("turn", "role", "text")
-    placed = (
-        turns.repartition("pair", "part")
-        .withColumn("rendered", template.render(role, F.col("text")))
-        .withColumn("end", F.sum(F.length("rendered")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    )
+    end = F.sum(F.length("rendered")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    placed = turns.withColumn("rendered", template.render(role, F.col("text"))).withColumn("end", end)
     loss_end = F.col("end") - len(template.after_turn)
     loss = F.struct((loss_end - len(template.close) - F.length("text")).alias("start"), loss_end.alias("end"))
 

@@ -1,21 +1,22 @@
 """Deal the blocks of several sources to shards as a full shuffle would, from their counts alone.
 
 A node of the tree is a range of shards with so many blocks of each source. Its lower half draws its share of them
-without replacement: a multivariate hypergeometric draw. See Sanders et al., "Efficient Parallel Random Sampling"
-(2018).
+without replacement: a multivariate hypergeometric draw, made by halving the range of sources again and again. See
+Sanders et al., "Efficient Parallel Random Sampling" (2018).
 
-Everything here is built-in Spark functions, and every random choice is a hash of the seed and the place in the tree.
+Every random choice is a hash of the seed and of its place among the shards and the sources. So a source needs only the
+counts of the ranges that it lies in to repeat the draws that concern it, and no row or task holds all sources.
+Everything here is built-in Spark functions.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.expressions import let
+from tillscope.llm.tables import settle
 from tillscope.session import checkpoint, shuffle_partitions
 
-# A node's first shard, its number of shards, the blocks that it holds, and those that the shards before it hold.
-_NODE = ("shard", "shards", "held", "used")
-_LEVELS_PER_TASK = 6
+_LEVELS_PER_TASK = 8
 
 
 def hypergeometric(total: Column, marked: Column, draws: Column, key: Column) -> Column:
@@ -40,67 +41,62 @@ def hypergeometric(total: Column, marked: Column, draws: Column, key: Column) ->
     return F.when(lowest < highest, walked["outcome"]).otherwise(lowest)
 
 
-def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+def split_quotas(quotas: DataFrame, sources: int, shards: int, seed: int) -> DataFrame:
     """Each ``shard``'s number of ``blocks`` of each source, and the ``first`` of the source's slots that they take.
 
-    ``quotas`` has the sources numbered from 0 in ``source_number``, with ``quota`` and ``quota_before``, the sum over
-    the lower numbers. Every source's quota is met exactly, the shards' slots are disjoint, and the shards differ in
-    size by one block at most. A node is one row with two numbers for each source, kept as running sums over them.
+    ``quotas`` has the ``quota`` of each ``source_number``, which lies below ``sources``. Every quota is met exactly,
+    the shards' slots are disjoint, and the shards differ in size by one block at most.
     """
-    ends = F.sort_array(F.collect_list(F.col("quota_before") + F.col("quota")))
-    nodes = checkpoint(
-        quotas.agg(F.array_prepend(ends, F.lit(0).cast("long")).alias("held")).select(
-            F.lit(0).alias("shard"), F.lit(shards).alias("shards"), "held", F.transform("held", lambda n: n * 0).alias(
-                "used"
-            )
-        )
-    )
+    root = {"shard": F.lit(0), "shards": F.lit(shards), "first": F.lit(0).cast("long")}
+    nodes, halves = _with_ranges(quotas.where("quota > 0"), sources).withColumns(root), F.inline(_halves(seed))
     for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.select(F.inline(_children(seed)))
+        nodes = nodes.select("source_number", halves)
         if level % _LEVELS_PER_TASK == 0:
-            nodes = checkpoint(nodes.repartition(shuffle_partitions(quotas.sparkSession), "shard"))
+            nodes = checkpoint(nodes.repartition(shuffle_partitions(quotas.sparkSession), "shard", "source_number"))
+    return nodes.select("shard", "source_number", "first", _own(F.col("held")).alias("blocks"))
 
-    def of_source(_: Column, number: Column) -> Column:
-        own = {"first": F.col("used"), "blocks": F.col("held")}
-        return F.struct(*((F.get(sums, number + 1) - sums[number]).alias(name) for name, sums in own.items()))
 
-    dealt = nodes.select("shard", F.posexplode(F.transform("held", of_source)).alias("source_number", "dealt"))
-    return dealt.select("shard", F.col("source_number").cast("long"), "dealt.*").where("blocks > 0")
+def _with_ranges(quotas: DataFrame, sources: int) -> DataFrame:
+    """For each source, ``held``: the blocks of all sources, of the half that it lies in, and so on down to its own."""
+    ranges = quotas.withColumn("height", F.explode(F.sequence(F.lit(0), F.lit(max(sources - 1, 1).bit_length()))))
+    ranges = ranges.withColumn("range", F.expr("shiftright(source_number, height)"))
+    totals = settle(ranges.groupBy("height", "range").agg(F.sum("quota").alias("blocks")), "source_ranges")
+    held = F.sort_array(F.collect_list("blocks"), asc=False)
+    return ranges.join(totals, ["height", "range"]).groupBy("source_number").agg(held.alias("held"))
 
 
-def _children(seed: int) -> Column:
-    """The two halves of a node. A single shard is its own upper half, and has no lower one."""
-    shard, shards, held, used = map(F.col, _NODE)
+def _halves(seed: int) -> Column:
+    """The halves of a node that get blocks of the row's source. A single shard is its own upper half."""
+    shard, shards, held, first = map(F.col, ("shard", "shards", "held", "first"))
     lower = F.shiftright(shards, 1)
 
-    def halves(drawn: Column) -> Column:
-        rest, after = F.zip_with(held, drawn, lambda a, b: a - b), F.zip_with(used, drawn, lambda a, b: a + b)
-        both = ((shard, lower, drawn, used), (shard + lower, shards - lower, rest, after))
-        nodes = F.array(*(F.struct(*(value.alias(name) for value, name in zip(half, _NODE))) for half in both))
-        return F.filter(nodes, lambda node: node["shards"] > 0)
+    def node(**fields: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def both(drawn: Column) -> Column:
+        rest = F.zip_with(held, drawn, lambda had, gone: had - gone)
+        return F.array(
+            node(shard=shard, shards=lower, held=drawn, first=first),
+            node(shard=shard + lower, shards=shards - lower, held=rest, first=first + _own(drawn)),
+        )
 
-    capacity = F.call_function("div", F.element_at(held, -1) * lower, shards)
-    return let(_draw(held, capacity, F.xxhash64(F.lit(seed), shard, shards)), halves)
+    capacity = F.call_function("div", held[0] * lower, shards)
+    drawn = _draw(held, capacity, F.xxhash64(F.lit(seed), shard, shards))
+    return F.filter(let(drawn, both), lambda half: _own(half["held"]) > 0)
 
 
 def _draw(held: Column, draws: Column, key: Column) -> Column:
-    """A multivariate hypergeometric draw from running sums, as running sums, made by halving the range of sources."""
-    sources = F.size(held) - 1
-
-    def before(number: Column) -> Column:
-        return held[F.least(number, sources)]
+    """What ``draws`` draws without replacement from all sources take of each range in ``held``."""
 
-    def halve(drawn: Column, power: Column) -> Column:
-        width = F.pow(2, power).cast("int")
+    def descend(drawn: Column, depth: Column) -> Column:
+        own_range = F.call_function("shiftright", F.col("source_number"), F.size(held) - 1 - depth)
+        is_lower, total, of_both = own_range % 2 == 0, held[depth - 1], drawn[depth - 1]
+        in_lower = F.when(is_lower, held[depth]).otherwise(total - held[depth])
+        of_lower = hypergeometric(total, in_lower, of_both, F.xxhash64(key, depth, F.shiftright(own_range, 1)))
+        return F.array_append(drawn, let(of_lower, lambda count: F.when(is_lower, count).otherwise(of_both - count)))
 
-        def with_middle(start: Column, index: Column) -> Column:
-            low, end = before(index * width), F.get(drawn, index + 1)
-            in_range = before(index * width + width) - low
-            in_lower = before(index * width + F.shiftright(width, 1)) - low
-            middle = start + hypergeometric(in_range, in_lower, end - start, F.xxhash64(key, power, index))
-            return F.when(end.isNull(), F.array(start)).otherwise(F.array(start, middle))
+    return F.aggregate(F.sequence(F.lit(1), F.size(held) - 1), F.array(draws), descend)
 
-        return F.flatten(F.transform(drawn, with_middle))
 
-    powers = F.sequence(F.length(F.bin(sources)), F.lit(1), F.lit(-1))
-    return F.slice(F.aggregate(powers, F.array(F.lit(0).cast("long"), draws), halve), 1, sources + 1)
+def _own(by_range: Column) -> Column:
+    return F.element_at(by_range, -1)

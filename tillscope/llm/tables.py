@@ -25,7 +25,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def settle(table: DataFrame, purpose: str) -> DataFrame:
     """Stage ``table`` on shared storage, and have Spark free the shuffles that made it as soon as it is written.
 
-    A chain of such steps then needs local disk for its largest step only.
+    A chain of such steps then needs local disk for its largest step only. Totals per key are also settled before they
+    are joined back to their rows: only then can Spark's skew join split the rows of a hot key among many tasks.
     """
     conf = table.sparkSession.conf
     before = conf.get(_FREE_SHUFFLES)
