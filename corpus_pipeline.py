@@ -16,9 +16,8 @@ from tillscope.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from tillscope.session import output_folder
 from tillscope.sources.storage import write_table
 
-# A language must be likelier than all others together, and code the text in less than it takes uncoded.
+# A language must be likelier than all others together, unknown ones included.
 MIN_LANGUAGE_SCORE = 0.5
-MAX_BITS_PER_BYTE = 8.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +30,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_languages(docs)
     if not model.trees:
         return docs.where(F.col("text").rlike(LETTER))
-    accepted = (F.col("score") > MIN_LANGUAGE_SCORE) & (F.col("bits_per_byte") < MAX_BITS_PER_BYTE)
-    return model.identify(docs).where(accepted).withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
+    accepted = model.identify(docs).where(F.col("score") > MIN_LANGUAGE_SCORE)
+    return accepted.withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
