@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents_table, prose, with_clashing_columns, words
+from tillscope.llm.hypergeometric import hypergeometric
 from tillscope.llm.mixing import Mixture, cyclic_weights, named_weights
 from tillscope.llm.queries import source_mix
-from tillscope.llm.splitting_tree import hypergeometric, split_quotas
+from tillscope.llm.splitting_tree import split_quotas
 from tillscope.llm.tables import read_corpus_table
 from tillscope.session import local_table
 
@@ -39,7 +40,9 @@ def deal(spark, quotas: list[int], shards: int) -> list:
     return split_quotas(table, len(quotas), shards, seed=1).collect()
 
 
-@pytest.mark.parametrize(("total", "marked", "draws"), [(20, 7, 12), (10, 9, 8), (5, 5, 3), (0, 0, 0)])
+@pytest.mark.parametrize(
+    ("total", "marked", "draws"), [(20, 7, 12), (10, 9, 8), (5, 5, 3), (0, 0, 0), (900, 1, 30), (900, 400, 450)]
+)
 def test_draws_follow_the_hypergeometric_law(spark, total, marked, draws):
     draw = hypergeometric(*(F.lit(n).cast("long") for n in (total, marked, draws)), F.col("id"))
     found = dict(spark.range(40_000).groupBy(draw).count().collect())

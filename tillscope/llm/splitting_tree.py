@@ -13,34 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.expressions import let
+from tillscope.llm.hypergeometric import hypergeometric
 from tillscope.llm.tables import settle
 from tillscope.session import checkpoint, shuffle_partitions
 
+# The nodes are dealt out anew after this many levels, each of which may double them.
 _LEVELS_PER_TASK = 8
 
 
-def hypergeometric(total: Column, marked: Column, draws: Column, key: Column) -> Column:
-    """How many of the ``marked`` among ``total`` items turn up in ``draws`` draws without replacement.
-
-    One walk over the outcomes keeps each with its share of the probability so far. It leaves out those more than
-    twelve standard deviations and twenty items from the mean, which no 64-bit ``key`` could select.
-    """
-    share = marked / F.greatest(total, F.lit(1))
-    reach = 12 * F.sqrt(draws * share * (1 - share)) + 20
-    lowest = F.greatest(F.lit(0), draws - (total - marked), F.floor(draws * share - reach))
-    highest = F.least(draws, marked, F.ceil(draws * share + reach))
-
-    def step(state: Column, outcome: Column) -> Column:
-        ratio = (marked - outcome + 1) / outcome * (draws - outcome + 1) / (total - marked - draws + outcome)
-        chance = state["chance"] * ratio / (1 + state["chance"] * ratio)
-        kept = F.shiftrightunsigned(F.xxhash64(key, outcome), 11) < chance * 2**53
-        return F.struct(chance.alias("chance"), F.when(kept, outcome).otherwise(state["outcome"]).alias("outcome"))
-
-    start = F.struct(F.lit(1.0).alias("chance"), lowest.alias("outcome"))
-    walked = F.aggregate(F.sequence(lowest + 1, highest), start, step)
-    return F.when(lowest < highest, walked["outcome"]).otherwise(lowest)
-
-
 def split_quotas(quotas: DataFrame, sources: int, shards: int, seed: int) -> DataFrame:
     """Each ``shard``'s number of ``blocks`` of each source, and the ``first`` of the source's slots that they take.
 
