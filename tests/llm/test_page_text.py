@@ -9,16 +9,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import with_clashing_columns
+from tillscope.llm.alignment import aligned_lines
 from tillscope.llm.html_lines import FURNITURE, page_lines
-from tillscope.llm.page_text import aligned_lines, extract_main_text
+from tillscope.llm.page_text import extract_main_text
 from tillscope.llm.queries import page_articles
 from tillscope.llm.tables import SCHEMAS, read_corpus_table
 from tillscope.session import local_table
 
 
-def extract(spark, pages) -> list:
+def extract(spark, pages, **options) -> list:
     table = local_table(spark, [(number, *page) for number, page in enumerate(pages)], SCHEMAS["pages"])
-    return extract_main_text(table).orderBy("page_id").collect()
+    return extract_main_text(table, **options).orderBy("page_id").collect()
 
 
 def bare(*lines: str) -> str:
@@ -26,6 +27,11 @@ def bare(*lines: str) -> str:
     return "".join(f"<div>{line}</div>" for line in lines)
 
 
+def article_blocks(source: str) -> list[str]:
+    article = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
+    return list(filter(None, (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))))
+
+
 @settings(deadline=None, database=None)
 @given(st.text("abcd", max_size=18), st.text("abce", max_size=18))
 def test_the_alignment_is_a_longest_common_subsequence(own, other):
@@ -59,7 +65,7 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     ids=range(10),
 )
 def test_lines_that_the_markup_leaves(source, wanted):
-    assert [text for text, marking in page_lines(source) if marking != FURNITURE] == wanted
+    assert [line.text for line in page_lines(source) if line.marking != FURNITURE] == wanted
 
 
 def test_each_section_of_a_large_host_loses_its_own_template(large_spark):
@@ -92,12 +98,35 @@ def test_copies_other_hosts_and_marked_articles_lose_nothing(spark):
     assert [row.text for row in found] == ["one story", whole, "another", whole, "first\nquoted", "second\nquoted"]
 
 
+def test_the_comparison_alone_removes_a_template_but_not_what_rotates(spark):
+    source = "<nav>home</nav><div class=ad>offer {0}</div><article><p>story {0}<p>quoted</article><footer>terms"
+    found = extract(spark, [(f"http://a.test/{n}", source.format(n)) for n in range(3)], use_markup=False)
+    assert [row[2:] for row in found] == [(f"offer {n}\nstory {n}", 3, 0) for n in range(3)]
+
+
+def test_unmarked_adverts_and_comments_go_and_a_near_copy_is_no_partner(spark):
+    def story(number: int) -> list[str]:
+        return [f"Headline {number}", f"the first and longest paragraph of story {number}", f"point {number}"]
+
+    def page(number: int, visit: int, heading: str) -> str:
+        headline, paragraph, point = story(number)
+        article = f"<div><{heading}>{headline}</{heading}></div><div><p>{paragraph}<ul><li>{point}</ul></div>"
+        body = bare("welcome", f"advert {visit}", article, bare(f"reader {visit} says", f"no {visit}"), "terms")
+        return f"<title>{headline} | A</title><div>{body}</div>"
+
+    stories = {"a": 1, "ab": 2, "abc": 2, "b": 3}
+    pages = [
+        (f"http://{heading}.test/{path}", page(number, visit, heading))
+        for heading in ("h1", "b")
+        for visit, (path, number) in enumerate(stories.items())
+    ]
+    assert [row.text.split("\n") for row in extract(spark, pages)] == 2 * list(map(story, stories.values()))
+
+
 def test_nulls_repeats_a_long_page_clashing_columns_and_no_rows(spark):
     long = [f"line {n}" for n in range(30_000)]
-    rows = [
-        (None, None, "<p>x</p>"), (1, "http://a.test/", None), (2, "", ""), (4, "http://a.test/b", bare("m", *long))
-    ]
-    rows += [(3, "http://a.test/ba", bare("m", "y"))] * 2
+    rows = [(None, None, "<p>x</p>"), (1, "http://a.test/", None), (2, "", "")]
+    rows += [(3, "http://a.test/ba", bare("m", "y"))] * 2 + [(4, "http://a.test/b", bare("m", *long))]
     pages = with_clashing_columns(local_table(spark, rows, SCHEMAS["pages"]), "host", "text", "id")
     found = [(row.page_id, row.text) for row in extract_main_text(pages).orderBy("page_id").collect()]
     assert found == [(None, "x"), (1, ""), (2, ""), (3, "y"), (3, "y"), (4, "\n".join(long))]
@@ -109,6 +138,4 @@ def test_query_on_the_sample(spark, data_dir):
     rows = page_articles(spark, data_dir).collect()
     assert len(rows) == len(sources)
     for row in rows:
-        article = re.search("<article>(.*)</article>", sources[row.page_id], re.DOTALL)[1]
-        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
-        assert row.text == "\n".join(filter(None, blocks)) and row.n_chars == len(row.text)
+        assert row.text == "\n".join(article_blocks(sources[row.page_id])) and row.n_chars == len(row.text)

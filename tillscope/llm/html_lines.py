@@ -48,6 +48,7 @@ _MARKUP = re.compile(
         |[!?/][^>]*+>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_TITLE = re.compile(r"<title>([^<]*+)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)(?:[-_]*(?:body|content|text))?", re.IGNORECASE)
@@ -55,6 +56,18 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+class Line(NamedTuple):
+    """A block's ``text`` and its ``marking``. A ``headline`` is a top heading, or makes up most of the page's title.
+
+    ``tie`` is the number of elements that hold both this line and the one before it.
+    """
+
+    text: str
+    marking: int
+    headline: bool
+    tie: int
+
+
 class _Scope(NamedTuple):
     """An open element, and what it and the elements around it make of the text inside."""
 
@@ -66,14 +79,15 @@ class _Scope(NamedTuple):
     unseen: bool = False
 
 
-def page_lines(source: str | None) -> list[tuple[str, int]]:
-    """Every non-empty block's text, with references decoded and white space collapsed, and its marking.
+def page_lines(source: str | None) -> list[Line]:
+    """A line for every non-empty block, with references decoded and white space collapsed.
 
     Where a page marks an article or a main part, all that lies outside is furniture. So is, outside an article, a line
     that is mostly links. Broken markup is read as far as it goes, in time linear in its length.
     """
-    blocks = _Reader().read(source or "")
-    content = [scope for _, scope in blocks if not scope.furniture]
+    blocks, titled = _Reader().read(source or ""), _TITLE.search(source or "")
+    title = " ".join(_decoded(titled[1]).split()) if titled else ""
+    content = [scope for _, scope, _ in blocks if not scope.furniture]
     has_article, has_main = any(scope.article for scope in content), any(scope.main for scope in content)
 
     def marking(scope: _Scope) -> int:
@@ -84,16 +98,20 @@ def page_lines(source: str | None) -> list[tuple[str, int]]:
         outside = (has_article or has_main and not scope.main) and scope.tag != "h1"
         return FURNITURE if outside or scope.link else UNMARKED
 
-    return [(text, marking(scope)) for text, scope in blocks]
+    def is_headline(text: str, scope: _Scope) -> bool:
+        return scope.tag == "h1" or (2 * len(text) > len(title) and text in title)
+
+    return [Line(text, marking(scope), is_headline(text, scope), tie) for text, scope, tie in blocks]
 
 
 class _Reader:
     def __init__(self):
         self.open, self.open_tags = [_Scope()], Counter()
         self.pieces: list[tuple[str, _Scope]] = []
-        self.blocks: list[tuple[str, _Scope]] = []
+        self.blocks: list[tuple[str, _Scope, int]] = []
+        self.tie = 0
 
-    def read(self, source: str) -> list[tuple[str, _Scope]]:
+    def read(self, source: str) -> list[tuple[str, _Scope, int]]:
         at = 0
         for markup in _MARKUP.finditer(source):
             self._text(source[at : markup.start()])
@@ -114,11 +132,11 @@ class _Reader:
 
     def _text(self, raw: str) -> None:
         if raw and not self.open[-1].unseen:
-            self.pieces.append(
-                (html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw, self.open[-1])
-            )
+            self.pieces.append((_decoded(raw), self.open[-1]))
 
     def _end_block(self) -> None:
+        if not self.pieces:
+            return
         pieces, self.pieces = self.pieces, []
         # Furniture in the middle of a block, such as a share link, goes without parting the text around it.
         if any(not scope.furniture and not piece.isspace() for piece, scope in pieces):
@@ -126,7 +144,8 @@ class _Reader:
         if text := " ".join("".join(piece for piece, _ in pieces).split()):
             scope = max(pieces, key=lambda piece: len(piece[0].strip()))[1]
             linked = sum(len(piece.strip()) for piece, within in pieces if within.link)
-            self.blocks.append((text, scope._replace(link=3 * linked > 2 * len(text))))
+            self.blocks.append((text, scope._replace(link=3 * linked > 2 * len(text)), self.tie))
+            self.tie = len(self.open) - 1
 
     def _open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -143,10 +162,15 @@ class _Reader:
         while self.open_tags[tag]:
             closed = self.open.pop().tag
             self.open_tags[closed] -= 1
+            self.tie = min(self.tie, len(self.open) - 1)
             if closed == tag:
                 return
 
 
+def _decoded(raw: str) -> str:
+    return html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+
+
 def _enter(outer: _Scope, tag: str, attribute_text: str) -> _Scope:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
     role = attributes.get("role", "").lower()

@@ -2,143 +2,175 @@
 
 The distinct paths of each host are sorted, and a page's partner is the neighbour with the longer common prefix. The
 two pages' lines are aligned by a longest common subsequence, and the aligned lines are the site's template.
+
+Pages are paired and compared as *outlines*, with a hash for each line. Only the fates of the lines go back to the
+pages, so no HTML is ever shuffled or stored.
 """
 
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Iterator
+from functools import partial
 from hashlib import blake2b
 from os.path import commonprefix
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillscope.functions.names import column
-from tillscope.llm.batches import runs_of_rows, text_function
-from tillscope.llm.html_lines import ARTICLE, FURNITURE, page_lines
+from tillscope.llm.alignment import aligned_lines
+from tillscope.llm.batches import text_function
+from tillscope.llm.html_lines import ARTICLE, FURNITURE, UNMARKED, Line, page_lines
 from tillscope.llm.tables import settle
+from tillscope.operators.joins import Lookup
 from tillscope.operators.ranking import with_position
 
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)"
-_PATHS_PER_BLOCK = 64
-_RESULTS = pa.schema({"text": pa.string(), "shared_lines": pa.int64(), "marked_lines": pa.int64()})
+# What tells pages apart. The version is a hash of the HTML.
+_PAGE = ["host", "path", "version"]
+_OUTLINED = {"hash": pa.int64(), "chars": pa.int32(), "marking": pa.int8(), "headline": pa.bool_(), "tie": pa.int32()}
+_OUTLINE = pa.list_(pa.struct(_OUTLINED))
+# The fates of a line.
+_KEPT, _SHARED, _MARKED = range(3)
+
+
+class _Outlined(NamedTuple):
+    """A ``Line`` with the hash and the length of its text in place of the text."""
+
+    hash: int
+    chars: int
+    marking: int
+    headline: bool
+    tie: int
 
 
 def extract_main_text(
-    pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html"
+    pages: DataFrame,
+    id_column: str = "page_id",
+    url_column: str = "url",
+    html_column: str = "html",
+    use_markup: bool = True,
 ) -> DataFrame:
     """One row per page: its id and URL, its main ``text`` with a line per block, and the lines that it lost.
 
-    ``shared_lines`` went because the partner has them too. A comparison cannot see adverts that rotate, comments, or
-    the template of a host with one page, so the lines left that the markup calls furniture go as ``marked_lines``. Nor
-    can it tell a template from a paragraph that two articles share, so a line marked as article text always stays. A
-    partner that would leave next to nothing is a copy of the page, and the other neighbour is asked instead.
+    ``shared_lines`` went because the partner has them too. A partner that would leave next to nothing, or under half
+    of what the other neighbour leaves, is a copy of the page, and the other one is asked instead.
+
+    A comparison cannot see adverts that rotate, comments, or the template of a host with one page. So with
+    ``use_markup``, the lines left over go as ``marked_lines`` if the markup calls them furniture, or if they lie
+    outside the element that holds the page's own headline and text. Nor can a comparison tell a template from a
+    paragraph that two articles share, so a line marked as article text then always stays.
 
-    Null or empty HTML gives an empty text. A page with a null URL, or one without a host, has no partner. Of pages with
-    one path, the one with the lowest line hashes stands for it, so repeated rows get equal results and are never each
-    other's partner. A host of any size is spread over all tasks. An empty table stays empty; other columns are ignored.
+    Null or empty HTML gives an empty text, and no page is too long. A page with a null URL, or one without a host, has
+    no partner. Of pages with one path, the one with the lowest hash stands for it, so repeated rows get equal results
+    and are never each other's partner. Of equally near neighbours the earlier is asked first. A host of any size is
+    spread over all tasks. An empty table stays empty, and other columns are ignored.
     """
+    url = F.coalesce(F.col("url"), F.lit(""))
     located = pages.select(
         column(id_column).alias("id"),
         column(url_column).cast("string").alias("url"),
         column(html_column).cast("string").alias("html"),
-    ).withColumns({"host": F.lower(F.regexp_extract("url", _URL, 1)), "path": F.regexp_extract("url", _URL, 2)})
-    paired = located.join(_neighbours(located), ["host", "path"], "left").drop("host")
-    id_type = located.schema["id"].dataType.simpleString()
-    extracted = paired.mapInArrow(
-        _extract, f"id {id_type}, url string, text string, shared_lines bigint, marked_lines bigint"
+    ).withColumns(
+        {
+            "host": F.lower(F.regexp_extract(url, _URL, 1)),
+            "path": F.regexp_extract(url, _URL, 2),
+            "version": F.xxhash64("html"),
+        }
+    )
+    outline = text_function(partial(_outlines, use_markup=use_markup), from_arrow_type(_OUTLINE).simpleString())
+    outlined = located.select(*_PAGE, outline("html").alias("lines")).groupBy(*_PAGE)
+    outlines = settle(outlined.agg(F.first("lines").alias("lines"), F.count("*").alias("work")), "page_outlines")
+    paired = outlines.join(_neighbours(outlines), ["host", "path"], "left")
+    fates = settle(paired.mapInArrow(_judge, "host string, path string, version bigint, fates array<tinyint>"), "fates")
+
+    def count_of(fate: int) -> Column:
+        return F.size(F.filter("fates", lambda met: met == fate)).cast("long")
+
+    texts = text_function(partial(_texts, use_markup=use_markup), "array<string>")
+    judged = Lookup.of(fates).attach(located.withColumn("texts", texts("html")).drop("html"), _PAGE, work=outlines)
+    return judged.select(
+        F.col("id").alias(id_column),
+        F.col("url").alias(url_column),
+        F.array_join(F.filter("texts", lambda _, place: F.col("fates")[place] == _KEPT), "\n").alias("text"),
+        count_of(_SHARED).alias("shared_lines"),
+        count_of(_MARKED).alias("marked_lines"),
     )
-    return extracted.toDF(id_column, url_column, *_RESULTS.names)
-
-
-def aligned_lines(own: Sequence[Hashable], other: Sequence[Hashable]) -> set[int]:
-    """The places in ``own`` of a longest common subsequence with ``other``."""
-    numbers = {line: number for number, line in enumerate(set(own) & set(other))}
-    places = [place for place, line in enumerate(own) if line in numbers]
-    first, second = ([numbers[line] for line in lines if line in numbers] for lines in (own, other))
-    return {places[at] for at in _hirschberg(first, second, 0)}
-
-
-def _hirschberg(first: list[int], second: list[int], offset: int) -> Iterator[int]:
-    """Align in linear space: strip equal ends, then split ``second`` where it best suits the halves of ``first``."""
-    head = len(commonprefix([first, second]))
-    tail = len(commonprefix([first[head:][::-1], second[head:][::-1]]))
-    yield from range(offset, offset + head)
-    yield from range(offset + len(first) - tail, offset + len(first))
-    first, second, offset = first[head : len(first) - tail], second[head : len(second) - tail], offset + head
-    if len(first) == 1 and first[0] in second:
-        yield offset
-    elif len(first) > 1 and second:
-        half = len(first) // 2
-        cut = int(np.argmax(_lengths(first[:half], second) + _lengths(first[half:][::-1], second[::-1])[::-1]))
-        yield from _hirschberg(first[:half], second[:cut], offset)
-        yield from _hirschberg(first[half:], second[cut:], offset + half)
 
 
-def _lengths(first: list[int], second: list[int]) -> np.ndarray:
-    """The length of the longest common subsequence of ``first`` with every prefix of ``second``."""
-    row, others = np.zeros(len(second) + 1, np.int32), np.array(second, np.int32)
-    for line in first:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (others == line)))
-    return row
+def _neighbours(outlines: DataFrame) -> DataFrame:
+    """For each ``host`` and ``path``, the path and line hashes of the ``neighbours`` before and after it."""
+    standing = outlines.where("host != ''").groupBy("host", "path").agg(F.min("version").alias("version"))
+    paths, position = with_position(standing, ["host", "path"], "position"), F.col("position")
+    offered = paths.join(outlines, _PAGE).withColumn("position", F.explode(F.array(position - 1, position + 1)))
+    neighbours = F.sort_array(F.collect_list(F.struct("path", F.col("lines.hash").alias("hashes"))))
+    gathered = offered.groupBy("host", "position").agg(neighbours.alias("neighbours"))
+    return settle(paths.join(gathered, ["host", "position"]).select("host", "path", "neighbours"), "page_neighbours")
 
 
-def _neighbours(located: DataFrame) -> DataFrame:
-    """For each ``host`` and ``path``, the path and line hashes of the ``neighbours`` before and after it.
+def _lines(source: str | None, use_markup: bool) -> list[Line]:
+    lines = page_lines(source)
+    return lines if use_markup else [line._replace(marking=UNMARKED, headline=False) for line in lines]
 
-    The sorted paths are cut into blocks, and each block also gets the path on either side of it.
-    """
-    hashed = text_function(_hash_pages, "array<bigint>")
-    outlines = located.where("host != ''").select("host", "path", hashed("html").alias("lines"))
-    paths = settle(outlines.groupBy("host", "path").agg(F.min("lines").alias("lines")), "page_outlines")
-
-    def block(shift: int) -> Column:
-        return F.floor((F.col("position") + shift) / _PATHS_PER_BLOCK)
-
-    in_order, page = Window.partitionBy("block", "host").orderBy("position"), F.struct("path", "lines")
-    return settle(
-        with_position(paths, ["host", "path"], "position")
-        .withColumn("block", F.explode(F.array_distinct(F.array(block(-1), block(1)))))
-        .withColumn("neighbours", F.array_compact(F.array(F.lag(page).over(in_order), F.lead(page).over(in_order))))
-        .where(F.col("block") == block(0))
-        .select("host", "path", "neighbours"),
-        "page_neighbours",
-    )
 
+def _outlines(sources: pa.Array, use_markup: bool) -> pa.Array:
+    def outlined(line: Line) -> _Outlined:
+        digest = int.from_bytes(blake2b(line.text.encode(), digest_size=8).digest(), signed=True)
+        return _Outlined(digest, len(line.text), line.marking, line.headline, line.tie)
 
-def _line_hashes(lines: list[tuple[str, int]]) -> list[int]:
-    return [int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True) for text, _ in lines]
+    return pa.array([list(map(outlined, _lines(source, use_markup))) for source in sources.to_pylist()], _OUTLINE)
 
 
-def _hash_pages(sources: pa.Array) -> pa.Array:
-    return pa.array([_line_hashes(page_lines(source)) for source in sources.to_pylist()], pa.list_(pa.int64()))
+def _texts(sources: pa.Array, use_markup: bool) -> pa.Array:
+    """The text of each line of each page, or null for one that is sure to go."""
+    pages = (_lines(source, use_markup) for source in sources.to_pylist())
+    texts = [[None if line.marking == FURNITURE else line.text for line in lines] for lines in pages]
+    return pa.array(texts, pa.list_(pa.string()))
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for run in (batch[rows] for batch in batches for rows in runs_of_rows(batch["html"])):
-        results = pa.RecordBatch.from_pylist(
-            [_main_text(page["html"], page["path"], page["neighbours"] or []) for page in run.to_pylist()], _RESULTS
-        )
-        yield pa.record_batch([run["id"], run["url"], *results.columns], ["id", "url", *_RESULTS.names])
+def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for run in (batch[start : start + 256] for batch in batches for start in range(0, len(batch), 256)):
+        fates = [
+            _fates([_Outlined(**line) for line in page["lines"]], page["path"], page["neighbours"] or [])
+            for page in run.to_pylist()
+        ]
+        yield run.select(_PAGE).append_column("fates", pa.array(fates, pa.list_(pa.int8())))
 
 
-def _main_text(source: str | None, path: str | None, neighbours: list[dict]) -> dict:
-    lines = page_lines(source)
+def _fates(lines: list[_Outlined], path: str, neighbours: list[dict]) -> list[int]:
     nearest_first = sorted(neighbours, key=lambda neighbour: -len(commonprefix([path, neighbour["path"]])))
-    template = _template(lines, [neighbour["lines"] for neighbour in nearest_first])
-    own = [line for place, line in enumerate(lines) if place not in template]
-    kept = [text for text, marking in own if marking != FURNITURE]
-    return {"text": "\n".join(kept), "shared_lines": len(template), "marked_lines": len(own) - len(kept)}
+    template = _template(lines, [neighbour["hashes"] for neighbour in nearest_first])
+    own = [place for place, line in enumerate(lines) if place not in template and line.marking != FURNITURE]
+    kept = set(own).intersection(_article_element(lines, own))
+    return [_KEPT if place in kept else _SHARED if place in template else _MARKED for place in range(len(lines))]
 
 
-def _template(lines: list[tuple[str, int]], partners: list[list[int]]) -> set[int]:
+def _template(lines: list[_Outlined], partners: list[list[int]]) -> set[int]:
     """The lines outside any marked article that align with the first partner that is no copy of the page."""
-    hashes = _line_hashes(lines)
-    sizes = [len(text) * (marking != FURNITURE) for text, marking in lines]
-    for partner in partners:
-        shared = aligned_lines(hashes, partner)
-        own_chars = sum(size for place, size in enumerate(sizes) if place not in shared)
+    sizes = [line.chars * (line.marking != FURNITURE) for line in lines]
+    alignments = [aligned_lines([line.hash for line in lines], partner) for partner in partners]
+    chars_left = [sum(sizes) - sum(sizes[place] for place in shared) for shared in alignments]
+    for shared, left in zip(alignments, chars_left, strict=True):
         # A copy differs in no more than a date or a counter, which is little beside the longest paragraph.
-        if 10 * own_chars > max(sizes, default=0):
-            return {place for place in shared if lines[place][1] != ARTICLE}
+        if 10 * left > max(sizes, default=0) and 2 * left >= max(chars_left):
+            return {place for place in shared if lines[place].marking != ARTICLE}
     return set()
+
+
+def _article_element(lines: list[_Outlined], own: list[int]) -> range:
+    """The lines of the smallest element that holds the first headline and the longest other line among the ``own``.
+
+    That is the whole page if either is missing, or if the markup has already told the article apart.
+    """
+    headline = next((place for place in own if lines[place].headline), None)
+    others = [place for place in own if place != headline]
+    if headline is None or not others or any(line.marking == ARTICLE for line in lines):
+        return range(len(lines))
+    first, last = sorted((headline, max(others, key=lambda place: lines[place].chars)))
+    depth = min(line.tie for line in lines[first + 1 : last + 1])
+    while first > 0 and lines[first].tie >= depth:
+        first -= 1
+    while last + 1 < len(lines) and lines[last + 1].tie >= depth:
+        last += 1
+    return range(first, last + 1)
