@@ -41,9 +41,9 @@ def jaccard_components(
     numbers. Every link is found, and verified on the words themselves; only equal sets are told by their hashes.
     ``block_bytes`` is about the most text on either side of a tile, and changes no result.
 
-    A text without words, null included, has no shingles and links with nothing. Ids are whole numbers. Rows without
-    one are left out, and rows that share one are one document, whose text is the one with the lowest hash. An empty
-    table gives an empty result, and other columns are ignored.
+    A text without words, null included, has no shingles and links with nothing; a long one is compared whole. Ids are
+    whole numbers. Rows without one are left out, and rows that share one are one document, whose text is the one with
+    the lowest hash. An empty table gives an empty result, and other columns are ignored.
     """
     if not 0.1 <= threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie between 0.1 and 1, and shingle_words be 1 or more")
@@ -55,10 +55,15 @@ def jaccard_components(
     )
     members = _merge_equal_sets(texts, scheme)
     contested = _contested(texts, members, scheme)
-    hits = _look_up(contested, scheme)
+    index = _index(contested, scheme)
+    probes = settle(_allocate(_lookups(index)), "probes")
 
-    anchored = connected_components(_verify(_anchor_tiles(hits, contested, block_bytes), contested, scheme))
-    further = _verify(_open_tiles(hits, anchored, contested, block_bytes), contested, scheme)
+    def verified(visitors: DataFrame) -> DataFrame:
+        tiles = _tiles(visitors, contested, block_bytes).groupBy("site", "tile_row", "tile_column")
+        return tiles.applyInArrow(lambda tile: scheme.verify(tile), LINKS)
+
+    anchored = connected_components(verified(_anchor_visitors(probes)))
+    further = verified(_open_visitors(index, probes, anchored))
     classes = connected_components(further.union(anchored)).withColumnRenamed("node", "first")
     return members.join(classes, "first", "left").select(
         F.col("doc").alias(id_column),
@@ -99,9 +104,9 @@ def _merge_equal_sets(texts: DataFrame, scheme: Segmentation) -> DataFrame:
     profiled = texts.select("doc", "text_hash", text_function(scheme.profiles, PROFILE)("text").alias("profile"))
     chosen = profiled.groupBy("doc").agg(F.min(F.struct("text_hash", "profile")).alias("own"))
     profiles = settle(chosen.select("doc", "own.text_hash", "own.profile.*"), "set_profiles")
-    firsts = profiles.where("size > 0").groupBy("digest").agg(F.min("doc").alias("first"))
-    merged = profiles.join(firsts, "digest", "left").withColumn("first", F.coalesce("first", "doc"))
-    return settle(merged.drop("digest"), "set_members")
+    equals = profiles.where("size > 0").groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("sets"))
+    firsts = settle(equals.where("sets > 1").drop("sets"), "equal_sets")
+    return profiles.join(firsts, "digest", "left").withColumn("first", F.coalesce("first", "doc"))
 
 
 def _contested(texts: DataFrame, members: DataFrame, scheme: Segmentation) -> DataFrame:
@@ -132,40 +137,46 @@ def _contested(texts: DataFrame, members: DataFrame, scheme: Segmentation) -> Da
     return settle(found.select("doc", "visits", "text", F.octet_length("text").alias("bytes")), "contested_sets")
 
 
-def _look_up(contested: DataFrame, scheme: Segmentation) -> DataFrame:
-    """The lookups that the sets choose (``probing``), and the hosts that are listed in the buckets looked up.
+def _index(contested: DataFrame, scheme: Segmentation) -> DataFrame:
+    """The entries whose signature another entry has too, each with the lengths of that signature's two lists.
 
-    A whole segment is listed in the bucket of its signature, and a segment less one shingle in that of the
-    signature's complement. Two deletions never need to meet, so those that equal no whole segment are dropped.
+    A host's whole segment is listed in the ``bucket`` of its signature, and a segment less one shingle in that of the
+    signature's complement. Two deletions never need to meet, so those that equal no whole segment are dropped. The
+    ``pivot`` is the most central host in either list.
     """
     visits = contested.select("doc", F.inline("visits"), "text")
-    wholes = (
-        visits.mapInArrow(partial(scheme.entries, deletions=False), ENTRIES)
-        .groupBy("signature")
-        .agg(F.count_if(~F.col("guest")).alias("whole_hosts"))
-    )
+    segments = visits.mapInArrow(partial(scheme.entries, deletions=False), ENTRIES)
+    wholes = settle(segments.select("signature").distinct(), "whole_segments")
     everything = visits.mapInArrow(partial(scheme.entries, deletions=True), ENTRIES)
-    entries = settle(everything.join(wholes.hint("shuffle_hash"), "signature"), "segment_index")
+    entries = settle(everything.join(wholes.hint("shuffle_hash"), "signature", "semi"), "segment_entries")
 
     whole, host, signature = F.col("whole"), ~F.col("guest"), F.col("signature")
-    near = entries.where(host & ~whole).groupBy("signature").agg(F.count("*").alias("cost"))
-    owner = ["doc", "guest", "segment", "spare"]
-    in_wholes = entries.select(
-        *owner,
-        F.when(whole, 1).otherwise(2).alias("step"),
-        signature.alias("bucket"),
-        (F.col("whole_hosts") - (whole & host).cast("long")).alias("cost"),
+    lists = entries.groupBy("signature").agg(
+        F.count("*").alias("entries"),
+        F.count_if(host & whole).alias("whole_hosts"),
+        F.count_if(host & ~whole).alias("near_hosts"),
+        F.min_by("doc", F.when(host, F.col("rank"))).alias("pivot"),
     )
-    in_deletions = (
-        entries.where(whole).join(near, "signature").select(*owner, F.lit(2), F.bitwise_not(signature), "cost")
-    )
-    probes = settle(_allocate(in_wholes.where("cost > 0").union(in_deletions)), "probes")
+    shared = settle(lists.where("entries > 1 AND pivot IS NOT NULL").drop("entries"), "segment_lists")
+    bucket = F.when(whole, signature).otherwise(F.bitwise_not(signature))
+    return settle(entries.join(shared, "signature"), "segment_index").withColumn("bucket", bucket)
+
+
+def _lookups(index: DataFrame) -> DataFrame:
+    """Every ``bucket`` in which a set could find another, with the ``step`` that it belongs to and its ``cost``.
 
-    listed = entries.where(host).select(
-        F.when(whole, signature).otherwise(F.bitwise_not(signature)).alias("bucket"), "doc", "rank"
+    A segment's first step looks it up among the whole segments. The second looks it up among the deletions, and its
+    own deletions among the whole segments.
+    """
+    whole, shared = F.col("whole"), ["doc", "guest", "segment", "spare", "pivot"]
+    in_wholes = index.select(
+        *shared,
+        F.when(whole, 1).otherwise(2).alias("step"),
+        F.col("signature").alias("bucket"),
+        (F.col("whole_hosts") - (whole & ~F.col("guest")).cast("long")).alias("cost"),
     )
-    found = settle(listed.join(probes.select("bucket").distinct(), "bucket", "semi"), "found_hosts")
-    return probes.withColumn("probing", F.lit(True)).unionByName(found.withColumn("probing", F.lit(False)), True)
+    in_deletions = index.where(whole).select(*shared, F.lit(2), F.bitwise_not("signature"), "near_hosts")
+    return in_wholes.union(in_deletions).where("cost > 0")
 
 
 def _allocate(lookups: DataFrame) -> DataFrame:
@@ -180,7 +191,7 @@ def _allocate(lookups: DataFrame) -> DataFrame:
         F.struct(
             F.lit(step).alias("step"),
             price.alias("price"),
-            F.collect_list(F.when(F.col("step") == step, F.col("bucket"))).alias("buckets"),
+            F.collect_list(F.when(F.col("step") == step, F.struct("bucket", "pivot"))).alias("lookups"),
         )
         for step, price in prices.items()
     ]
@@ -192,49 +203,34 @@ def _allocate(lookups: DataFrame) -> DataFrame:
         .select("doc", "guest", "segment", "spare", F.inline("steps"))
         .withColumn("place", F.row_number().over(dearest_first))
         .where("place > spare")
-        .select(F.explode("buckets").alias("bucket"), "doc")
+        .select("doc", F.inline("lookups"))
     )
 
 
-def _anchor_tiles(hits: DataFrame, contested: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles that pair each set with its anchor: of the most central hosts of its buckets, the one it meets most."""
-    pivots = (
-        hits.where("NOT probing")
-        .groupBy("bucket")
-        .agg(F.min_by("doc", "rank").alias("site"), F.min("rank").alias("rank"))
-    )
-    votes = (
-        hits.where("probing")
-        .drop("rank")
-        .join(pivots, "bucket")
-        .where("doc != site")
-        .groupBy("doc", "site", "rank")
-        .count()
-    )
-    anchors = votes.groupBy("doc").agg(F.min_by("site", F.struct(-F.col("count"), "rank", "site")).alias("site"))
+def _anchor_visitors(probes: DataFrame) -> DataFrame:
+    """Bring each set to the ``site`` of its anchor, the pivot that it meets most often, and the anchor there too."""
+    anchors = probes.where("doc != pivot").groupBy("doc").agg(F.mode("pivot", deterministic=True).alias("site"))
     both = anchors.select("site", F.explode(F.array("doc", "site")).alias("doc")).distinct()
-    roles = {"probing": F.col("doc") != F.col("site"), "class": F.col("doc"), "buckets": F.array("site")}
-    return _tiles(both.withColumns(roles), contested, block_bytes)
+    return both.selectExpr("site", "doc", "doc != site AS probing", "doc AS class", "array(site) AS buckets")
 
 
-def _open_tiles(hits: DataFrame, classes: DataFrame, contested: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles for the buckets that still hold several classes.
+def _open_visitors(index: DataFrame, probes: DataFrame, classes: DataFrame) -> DataFrame:
+    """Bring the hosts and the probing sets of every bucket that still holds several classes to one ``site``.
 
-    Buckets whose most central host is of one class are worked on at one site, so a text travels there only once.
+    Buckets whose most central host is of one class share a site, so a text travels there only once.
     """
+    hosts = index.where("NOT guest").select("bucket", "doc", "rank", F.lit(False).alias("probing"))
+    hits = hosts.union(probes.select("bucket", "doc", F.lit(None), F.lit(True)))
     labelled = hits.join(classes.toDF("doc", "class"), "doc", "left").withColumn("class", F.coalesce("class", "doc"))
     labelled = settle(labelled, "labelled_hits")
-    sites = (
-        labelled.groupBy("bucket")
-        .agg(F.min_by("class", "rank").alias("site"), (F.min("class") != F.max("class")).alias("open"))
-        .where("open")
-    )
-    visitors = labelled.join(sites, "bucket").groupBy("site", "doc", "probing", "class")
-    return _tiles(visitors.agg(F.collect_list("bucket").alias("buckets")), contested, block_bytes)
+    is_open = F.bool_or("probing") & (F.min("class") != F.max("class"))
+    buckets = labelled.groupBy("bucket").agg(F.min_by("class", "rank").alias("site"), is_open.alias("open"))
+    visitors = labelled.join(settle(buckets.where("open"), "open_buckets"), "bucket")
+    return visitors.groupBy("site", "doc", "probing", "class").agg(F.collect_list("bucket").alias("buckets"))
 
 
 def _tiles(visitors: DataFrame, contested: DataFrame, block_bytes: int) -> DataFrame:
-    """Cut each site's probing sets and its hosts into blocks, and send each block to the tiles of its row or column.
+    """Cut each site's probing sets and its hosts into blocks, and send their texts to the tiles of their row or column.
 
     Sets of the site's own class get negative blocks. Two of those make no tile, as they have nothing to learn.
     """
@@ -254,7 +250,7 @@ def _tiles(visitors: DataFrame, contested: DataFrame, block_bytes: int) -> DataF
     lowest = F.when(inside, 0).when(probing, -F.col("cols_in")).otherwise(-F.col("rows_in"))
     beyond = F.when(probing, F.col("cols_out")).otherwise(F.col("rows_out"))
     return (
-        sized.join(blocks, "site")
+        sized.join(settle(blocks, "site_blocks"), "site")
         .where(lowest < beyond)
         .withColumn("facing", F.explode(F.sequence(lowest, beyond - 1)))
         .select(
@@ -263,9 +259,5 @@ def _tiles(visitors: DataFrame, contested: DataFrame, block_bytes: int) -> DataF
             F.when(probing, F.col("facing")).otherwise(own).alias("tile_column"),
             *("doc", "probing", "class", "buckets"),
         )
+        .join(contested.select("doc", "text"), "doc")
     )
-
-
-def _verify(tiles: DataFrame, contested: DataFrame, scheme: Segmentation) -> DataFrame:
-    filled = tiles.join(contested.select("doc", "text"), "doc")
-    return filled.groupBy("site", "tile_row", "tile_column").applyInArrow(lambda tile: scheme.verify(tile), LINKS)
