@@ -13,7 +13,8 @@ from tests import brute_force
 from tests.support import INF, assert_same_rows, basket_rows, frame
 from tillscope.errors import NotSettledError
 from tillscope.operators.basket_components import basket_components
-from tillscope.operators.itemsets import baskets_to_sample, closed_itemsets, frequent_itemsets, sampled_itemsets
+from tillscope.operators.closures import closed_itemsets
+from tillscope.operators.itemsets import baskets_to_sample, frequent_itemsets, sampled_itemsets
 from tillscope.operators.partners import top_partners
 from tillscope.operators.rules import Thresholds, association_rules
 
@@ -48,7 +49,9 @@ def test_support_must_be_a_positive_share(spark):
         frequent_itemsets(lines_of(spark, TOY), 0)
 
 
-def test_rules_may_have_several_consequents(spark):
+@pytest.mark.parametrize("splits_at_once", [4, 4096])
+def test_rules_may_have_several_consequents(spark, monkeypatch, splits_at_once):
+    monkeypatch.setattr("tillscope.operators.rules._SPLITS_AT_ONCE", splits_at_once)
     rules = association_rules(frequent_itemsets(lines_of(spark, TOY), 0.4), Thresholds(0.4, 0, 0)).collect()
     measures = {("".join(rule.antecedents), "".join(rule.consequents)): rule[2:] for rule in rules}
     assert len(measures) == 12
@@ -63,11 +66,19 @@ def test_support_and_confidence_may_equal_their_thresholds_but_lift_may_not(spar
 
 
 def test_closed_and_maximal_itemsets(spark):
-    closed = closed_itemsets(frequent_itemsets(lines_of(spark, TOY), 0.4))
+    closed = closed_itemsets(lines_of(spark, TOY), 0.4)
     wanted = [("a", False), ("b", False), ("ab", False), ("ac", False), ("abc", True)]
     assert_same_rows(closed.select(F.array_join("itemset", ""), "maximal"), wanted)
 
 
+def test_a_large_kit_is_closed_without_listing_its_subsets(spark):
+    kit = [f"part {number:02d}" for number in range(60)]
+    baskets = [["bag", *kit]] * 3 + [["bag", "cable", *kit]] * 2 + [["bag", "cable", kit[0]], ["bag", "spare"]]
+    wanted = [(["bag"], 7, False), (["bag", kit[0]], 6, False), (["bag", *kit], 5, False)]
+    wanted += [(["bag", "cable", kit[0]], 3, False), (["bag", "cable", *kit], 2, True)]
+    assert_same_rows(closed_itemsets(lines_of(spark, baskets), 0.25).drop("support"), wanted)
+
+
 def test_a_sample_of_a_long_history_keeps_the_margin(spark):
     holds = {"a": "id % 2 = 0", "b": "id % 4 = 0", "c": "id % 8 = 1", "d": "id % 16 = 3", "e": "true"}
     products = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in holds.items())

@@ -52,6 +52,21 @@ class CodedBaskets:
         """Only the baskets that meet ``condition``, under the same codes."""
         return replace(self, baskets=self.baskets.where(condition))
 
+    def spread(self, rows: DataFrame, key: str) -> DataFrame:
+        """Deal the rows with a long ``rest`` of codes to all tasks by ``key``, so that none pairs a whole basket."""
+        if self.longest <= _SPREAD_BASKET:
+            return rows
+        is_long, tasks = F.size("rest") > _SPREAD_BASKET, shuffle_partitions(rows.sparkSession)
+        return rows.where(~is_long).union(rows.where(is_long).repartition(tasks, key))
+
+    def decode(self, found: DataFrame) -> DataFrame:
+        """Add to rows of distinct ``codes`` their sorted ``itemset``, their group and its ``total_baskets``."""
+        return (
+            self.catalogue.attach(found.withColumn("code", F.explode("codes")), ["code"])
+            .groupBy(*self.by, *found.columns, "total_baskets")
+            .agg(F.sort_array(F.collect_list("description")).alias("itemset"))
+        )
+
 
 def code_baskets(
     lines: DataFrame,
@@ -112,13 +127,7 @@ def _merged_baskets(lines: DataFrame, catalogue: Lookup, by: Sequence[str], peri
 def mine(coded: CodedBaskets, max_size: int | None = None) -> DataFrame:
     """Each frequent ``itemset``, sorted, with its ``baskets``, its group's ``total_baskets`` and its ``codes``."""
     found = reduce(DataFrame.union, _frequent_codes(coded, max_size or math.inf))
-    if max_size:
-        found = found.where(F.size("codes") <= max_size)
-    return (
-        coded.catalogue.attach(found.withColumn("code", F.explode("codes")), ["code"])
-        .groupBy(*coded.by, "codes", "baskets", "total_baskets")
-        .agg(F.sort_array(F.collect_list("description")).alias("itemset"))
-    )
+    return coded.decode(found.where(F.size("codes") <= max_size) if max_size else found)
 
 
 def _frequent_codes(coded: CodedBaskets, max_size: float) -> Iterator[DataFrame]:
@@ -128,10 +137,7 @@ def _frequent_codes(coded: CodedBaskets, max_size: float) -> Iterator[DataFrame]
     """
     singles = _extend(coded.baskets.selectExpr("slice(codes, 1, 0) AS codes", "codes AS rest", "needed", "weight"))
     yield _frequent(singles)
-    if coded.longest > _SPREAD_BASKET:
-        is_long, tasks = F.size("rest") > _SPREAD_BASKET, shuffle_partitions(singles.sparkSession)
-        singles = singles.where(~is_long).union(singles.where(is_long).repartition(tasks, "codes"))
-    grown, size = _extend(singles), 2
+    grown, size = _extend(coded.spread(singles, "codes")), 2
     while size < max_size:
         level = Lookup.of(_with_siblings(_frequent(grown)))
         yield level.table.drop("siblings")
@@ -216,27 +222,6 @@ def sampled_itemsets(
     return frequent_itemsets(lines, min_support)
 
 
-def closed_itemsets(itemsets: DataFrame) -> DataFrame:
-    """The frequent itemsets that no superset equals in count; ``maximal`` if none is frequent at all.
-
-    Supersets with one more product decide both questions, so each itemset reports to its own subsets.
-    """
-    itemsets = checkpoint(itemsets)
-    subsets = F.explode(F.transform("itemset", lambda product: F.array_remove("itemset", product)))
-    best_superset = (
-        itemsets.where(F.size("itemset") > 1)
-        .select(subsets.alias("itemset"), "baskets")
-        .groupBy("itemset")
-        .agg(F.max("baskets").alias("superset_baskets"))
-    )
-    return (
-        itemsets.join(best_superset, "itemset", "left")
-        .where(~F.col("superset_baskets").eqNullSafe(F.col("baskets")))
-        .withColumn("maximal", F.isnull("superset_baskets"))
-        .drop("superset_baskets")
-    )
-
-
 def count_by_period(coded: CodedBaskets, itemsets: DataFrame) -> DataFrame:
     """The ``baskets`` that hold each mined ``itemset`` in each ``period`` in which there are any.
 

@@ -16,7 +16,7 @@ from tillscope.functions.numeric import excess_over, wide
 from tillscope.operators.itemsets import frequent_itemsets
 from tillscope.operators.joins import Lookup, lookup_join
 from tillscope.operators.ranking import top_per_group
-from tillscope.session import checkpoint, concurrently, local_table
+from tillscope.session import checkpoint, concurrently, local_table, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,8 @@ class Thresholds:
 DEFAULT_THRESHOLDS = Thresholds()
 # The area of the chart bubble of a rule with a support of 1.
 BUBBLE_SCALE = 2000
+# The splits of a long itemset are dealt to the tasks in runs of this many.
+_SPLITS_AT_ONCE = 4096
 
 
 # The expressions below read a rule's four counts: ``baskets`` with both sides, ``antecedent_baskets``,
@@ -63,20 +65,28 @@ def has_lift(bound: float) -> Column:
 
 def rule_counts(itemsets: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, by: Sequence[str] = ()) -> DataFrame:
     """The splits of ``frequent_itemsets`` with enough confidence and lift, and their four counts."""
-    known = Lookup.of(itemsets.select(*by, "itemset", "baskets", "total_baskets"))
-    rules = (
-        known.table.where("size(itemset) > 1")
-        .withColumn("split", F.expr("explode(sequence(1L, shiftleft(1L, size(itemset)) - 2))"))
-        .withColumn("antecedents", F.expr("filter(itemset, (product, at) -> bit_get(split, at) = 1)"))
-        .withColumn("consequents", F.array_except("itemset", "antecedents"))
-        .drop("split")
-    )
+    known = Lookup.of(itemsets.select(*by, "itemset", "baskets", "total_baskets"), longest=F.max(F.size("itemset")))
+    rules = _splits(known.table.where("size(itemset) > 1"), known.summary["longest"] or 0)
     for side in ("antecedent", "consequent"):
         counts = known.select(*by, F.col("itemset").alias(f"{side}s"), F.col("baskets").alias(f"{side}_baskets"))
         rules = counts.attach(rules, [*by, f"{side}s"])
     return rules.where(has_confidence(thresholds.min_conf) & has_lift(thresholds.min_lift))
 
 
+def _splits(itemsets: DataFrame, longest: int) -> DataFrame:
+    """Every way to part each itemset into ``antecedents`` and ``consequents``, each told by the bits of a number."""
+    last = "shiftleft(1L, size(itemset)) - 2"
+    runs = itemsets.withColumn("first", F.expr(f"explode(sequence(1L, {last}, {_SPLITS_AT_ONCE}))"))
+    if 2**longest > _SPLITS_AT_ONCE:
+        runs = runs.repartition(shuffle_partitions(itemsets.sparkSession), "itemset", "first")
+    return (
+        runs.withColumn("split", F.expr(f"explode(sequence(first, least(first + {_SPLITS_AT_ONCE} - 1, {last})))"))
+        .withColumn("antecedents", F.expr("filter(itemset, (product, at) -> bit_get(split, at) = 1)"))
+        .withColumn("consequents", F.array_except("itemset", "antecedents"))
+        .drop("first", "split")
+    )
+
+
 def association_rules(itemsets: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The rules with all their measures. Conviction is infinite for a rule that never fails."""
     return (

@@ -7,7 +7,7 @@ from tillscope.incremental.loads import merge_monthly_loads
 from tillscope.incremental.pairs import basket_cells, merge_all_pairs, stored_pair_counts
 from tillscope.jobs.catalogue import run_catalogue
 from tillscope.jobs.market_basket import run_market_basket
-from tillscope.operators import baskets, itemsets, rule_history, rules
+from tillscope.operators import baskets, closures, itemsets, rule_history, rules
 from tillscope.operators.cleaning import basket_lines
 from tillscope.operators.joins import Lookup
 from tillscope.operators.partners import top_partners
@@ -66,7 +66,7 @@ def approx_frequent_itemsets(spark: SparkSession, data_dir: str, margin: float |
 
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent itemsets from which all the others can be told, with the maximal ones marked."""
-    return itemsets.closed_itemsets(_frequent(spark, data_dir)).select("itemset", "baskets", "support", "maximal")
+    return closures.closed_itemsets(purchases(spark, data_dir), DEFAULT_THRESHOLDS.min_support)
 
 
 def association_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
