@@ -64,9 +64,10 @@ def distance_sums(first: pa.Table, second: pa.Table) -> tuple[pa.Table, pa.Table
     cuts = np.union1d(starts[0], range(0, len(first), max(32, _DISTANCES_AT_ONCE // len(second))))
     for rows in map(slice, cuts, [*cuts[1:], len(first)]):
         squared = squared_distances(means[0][rows], means[1])
-        bounds = [(..., squared)] if are_points else enumerate(
-            (squared, squared + variances[0][rows, None] + variances[1])
-        )
+        if are_points:
+            bounds = [(..., squared)]
+        else:
+            bounds = [(0, squared), (1, squared + variances[0][rows, None] + variances[1])]
         for end, bound in bounds:
             distances = np.sqrt(bound)
             across[end, rows, :] = np.add.reduceat(distances * members[1], starts[1], axis=1)

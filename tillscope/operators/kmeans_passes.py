@@ -73,9 +73,9 @@ class Passes:
         for index, trial in enumerate(trials):
             if trial.settled:
                 continue
-            slots, gaps = nearest_anchors(points, np.array(trial.proposal)) if trial.proposal else (
-                0, np.ones(len(points))
-            )
+            slots, gaps = 0, np.ones(len(points))
+            if trial.proposal:
+                slots, gaps = nearest_anchors(points, np.array(trial.proposal))
             scores, moved = gaps, np.zeros(len(points))
             if number < DRAWING_PASSES:
                 hashes = hash_array(keys ^ np.random.default_rng([trial.seed % 2**32, number]).integers(2**63))

@@ -92,12 +92,12 @@ def conform(
     typed = {}
     for field, held in found.items():
         text, is_text = column(held.name), isinstance(held.dataType, StringType)
-        if is_text and isinstance(field.dataType, TimestampNTZType):
-            typed[field] = parse_date(text, date_format) if date_format else parse_any_date(
-                text, _day_first(table, text)
-            )
-        else:
+        if not (is_text and isinstance(field.dataType, TimestampNTZType)):
             typed[field] = _convert(held, field.dataType.simpleString())
+        elif date_format:
+            typed[field] = parse_date(text, date_format)
+        else:
+            typed[field] = parse_any_date(text, _day_first(table, text))
         if is_text and field.name in strict:
             if offender := table.where(is_unreadable(text, typed[field])).select(text).first():
                 raise UnreadableValueError(f"unreadable {field.name}: {offender[0]!r}")
