@@ -76,7 +76,7 @@ def run_descriptive_report(
     parts = {
         "boxplot": _Part(("delivery_time",), "delivery_outliers", _boxplot),
         "scatter": _Part(("advertising", "takings"), "ad_sales_pairs", _scatter),
-        "hist": _Part(("age",), "age_frequencies", partial(_histogram, bin_width=bin_width)),
+        "hist": _Part(("age",), "age_frequencies", partial(_histogram, bin_width=bin_width, max_bins=max_bins)),
     }
     chosen = [part for name, part in parts.items() if mode in (name, "all")]
     records = None if source is None else _read_measures(open_source(spark, source))
