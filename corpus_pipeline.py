@@ -1,9 +1,12 @@
 """From raw documents to shuffled shards of token ids: filter by language, remove repeats, mix the sources, encode.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept. All but the last
-return the columns of ``documents`` and drop any others. An empty table passes through every stage empty.
+Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept, and on whole texts of
+any length. It reads the columns of ``documents`` and drops any others, whatever their names; all but the last return
+just those columns. Any of them may be null. An empty table passes through every stage empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from tillscope.llm.line_dedup import remove_repeated_chunks
 from tillscope.llm.pieces import encode_pieces, load_vocabulary
 from tillscope.llm.queries import STANDARD_MIXTURE
 from tillscope.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
-from tillscope.session import output_folder
+from tillscope.session import build_session, output_folder
 from tillscope.sources.storage import write_table
 
 # A language must be likelier than all others together, unknown ones included.
@@ -23,8 +26,8 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, keep those clearly in one of them, and set ``lang`` to it.
 
-    Texts that are null or have no letter go. If no document has a label, nothing else can be judged and the rest stay.
-    Repeated rows share their fate.
+    Texts that are null or have no letter go, and so do those on which two languages tie. If no document has a label,
+    nothing can be learned and all other texts stay. Repeated rows share their fate.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     model = fit_languages(docs)
@@ -85,3 +88,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the stages' tables")
+    given = parser.parse_args()
+    run(build_session(), given.data, given.output)
