@@ -33,6 +33,7 @@ _OUTLINED = {"hash": pa.int64(), "chars": pa.int32(), "marking": pa.int8(), "hea
 _OUTLINE = pa.list_(pa.struct(_OUTLINED))
 # The fates of a line.
 _KEPT, _SHARED, _MARKED = range(3)
+_FATES = "host string, path string, version bigint, fates array<tinyint>"
 
 
 class _Outlined(NamedTuple):
@@ -83,14 +84,14 @@ def extract_main_text(
     outlined = located.select(*_PAGE, outline("html").alias("lines")).groupBy(*_PAGE)
     outlines = settle(outlined.agg(F.first("lines").alias("lines"), F.count("*").alias("work")), "page_outlines")
     paired = outlines.join(_neighbours(outlines), ["host", "path"], "left")
-    fates = settle(paired.mapInArrow(_judge, "host string, path string, version bigint, fates array<tinyint>"), "fates")
+    fates = settle(paired.mapInArrow(_compare, _FATES), "line_fates")
 
     def count_of(fate: int) -> Column:
         return F.size(F.filter("fates", lambda met: met == fate)).cast("long")
 
     texts = text_function(partial(_texts, use_markup=use_markup), "array<string>")
-    judged = Lookup.of(fates).attach(located.withColumn("texts", texts("html")).drop("html"), _PAGE, work=outlines)
-    return judged.select(
+    fated = Lookup.of(fates).attach(located.withColumn("texts", texts("html")).drop("html"), _PAGE, work=outlines)
+    return fated.select(
         F.col("id").alias(id_column),
         F.col("url").alias(url_column),
         F.array_join(F.filter("texts", lambda _, place: F.col("fates")[place] == _KEPT), "\n").alias("text"),
@@ -129,7 +130,7 @@ def _texts(sources: pa.Array, use_markup: bool) -> pa.Array:
     return pa.array(texts, pa.list_(pa.string()))
 
 
-def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for run in (batch[start : start + 256] for batch in batches for start in range(0, len(batch), 256)):
         fates = [
             _fates([_Outlined(**line) for line in page["lines"]], page["path"], page["neighbours"] or [])
