@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import INF, NAN, assert_same_rows
 from tillscope.operators.moments import correlations
@@ -52,6 +53,11 @@ def test_frequency_table_keeps_empty_intervals_and_rounds_half_to_even(spark):
     assert_same_rows(found, wanted)
 
 
+def test_a_value_that_no_interval_can_hold_is_named(spark):
+    with pytest.raises(PySparkException, match=r"holds x 1\.0E19"):
+        frequency_table(column_of(spark, [20, 1e19]), "x").collect()
+
+
 def test_trend_of_constant_columns(spark):
     rows = [(1, x, 7 - 2 * x) for x in (1.0, 2.0, 4.0)] + [(2, 0.1, y) for y in (1.0, 2.0, 3.0)]
     rows += [(3, x, 0.7) for x in (1.0, 2.0, 3.0)] + [(3, NAN, 9.0), (4, 1.0, None)]

@@ -136,17 +136,19 @@ def frequency_table(table: DataFrame, value: str, width: int = 5, empty_bins: bo
     """Count the values, truncated to whole numbers, in intervals of ``width``.
 
     Each interval has its ``bin_start``, ``label``, ``frequency``, ``percent`` and ``cumulative`` count. Only the
-    occupied ones are sorted and summed. The ``empty_bins`` between them are filled in afterwards, which needs values
-    within 64 bits; without them ``bin_start`` keeps the type of the values.
+    occupied ones are sorted and summed. The ``empty_bins`` between them are filled in afterwards, which fails, naming
+    the value, if one lies beyond 64 bits. Without them ``bin_start`` keeps the type of the values.
     """
     if width < 1:
         raise ValueError(f"width must be at least 1, not {width}")
     whole = truncate(F.col(value))
-    start = floor_to(whole.cast("long") if empty_bins else whole, width).alias("bin_start")
+    if empty_bins:
+        refusal = F.concat(F.lit(f"no interval within 64 bits holds {value} "), F.col(value).cast("string"))
+        whole = F.coalesce(whole.try_cast("long"), F.raise_error(refusal))
+    start = floor_to(whole, width).alias("bin_start")
     counts = table.where(is_finite(F.col(value))).groupBy(start).agg(F.count("*").alias("frequency"))
-    bins = running_totals(counts, ["bin_start"], ["frequency"]).withColumn(
-        "cumulative", F.expr("frequency_before + frequency")
-    )
+    summed = running_totals(counts, ["bin_start"], ["frequency"])
+    bins = summed.withColumn("cumulative", F.expr("frequency_before + frequency"))
     if empty_bins:
         bins = bins.unionByName(_empty_bins(bins, width), allowMissingColumns=True)
     ends = F.col("bin_start"), F.col("bin_start") + (width - 1)
