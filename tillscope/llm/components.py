@@ -1,7 +1,7 @@
 """Connected components of a table of links.
 
-The rounds are the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014). Between rounds every batch of links is contracted in memory, which saves most of them.
+Each pass takes the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+Beyond" (2014). Before it, every batch of links is turned into stars in memory, which saves most passes.
 """
 
 from collections.abc import Iterator
@@ -20,9 +20,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Links may repeat and run either way; one from a node to itself is ignored. No task holds all links of a node.
     """
-    edges = links.toDF("node", "root").where("node != root")
+    # Settled first, since links that come straight from Python would take a second worker in every task.
+    edges = settle(links.toDF("node", "root").where("node != root"), "links")
     while True:
-        edges = settle(edges.mapInArrow(_contract, "node bigint, root bigint"), "links")
+        edges = settle(edges.mapInArrow(_as_stars, "node bigint, root bigint"), "stars")
         reach, seen = checkpoint_with(
             edges.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("highest")),
             open_nodes=F.count_if(F.col("component") != F.col("highest")),
@@ -45,7 +46,7 @@ def lowest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndar
     return roots
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch by stars: every node, roots included, points to the lowest node it reaches in the batch."""
     for batch in batches:
         nodes, ends = np.unique(np.concatenate([side.to_numpy() for side in batch.columns]), return_inverse=True)

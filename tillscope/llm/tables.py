@@ -14,7 +14,11 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is settled, its shuffles are freed at the end, and long texts reach Python in small batches.
+_SETTLING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,9 +33,11 @@ def settle(table: DataFrame, purpose: str) -> DataFrame:
     are joined back to their rows: only then can Spark's skew join split the rows of a hot key among many tasks.
     """
     conf = table.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
+    before = {name: conf.get(name) for name in _SETTLING}
     try:
+        for name, value in _SETTLING.items():
+            conf.set(name, value)
         return stage(table, purpose)
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            conf.set(name, value)
