@@ -31,7 +31,7 @@ def segmentation_clean_lines(spark: SparkSession, data_dir: str, output: str | N
 
 def basket_clean_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lines that known customers paid for, stored with their totals."""
-    lines = paid_lines(read_sales(spark, table_path(data_dir, "invoice_lines")))
+    lines = paid_lines(read_sales(spark, table_path(data_dir, "invoice_lines"))).drop("loaded_at")
     return write_table(lines, output_folder(spark, output, "paid-lines"), "clean_lines")
 
 
