@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillscope.errors import NoRowsError
 from tillscope.functions.names import bare_name, column, distinct_names
 from tillscope.functions.text import parse_text
-from tillscope.sources.storage import exists, literal, text_lines
+from tillscope.sources.storage import input_pattern, literal, text_lines
 
 # What ``CsvFiles`` adds to each record: its file, and if it is malformed, how so and its text.
 FILE, FAULT, RECORD = "_file", "_fault", "_record"
@@ -79,9 +79,7 @@ class CsvFiles:
         The spellings of "no value" are null. Names that differ only in case, spaces and underscores are spelled as in
         the first file, and of equal names in one header the leftmost keeps its name. Empty files are passed over.
         """
-        if not exists(spark, self.path):
-            raise FileNotFoundError(f"input not found: {self.path}")
-        listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        listed = spark.read.load(input_pattern(spark, self.path), "binaryFile", recursiveFileLookup=True)
         files, by_header = sorted(path for (path,) in listed.select("path").collect()), defaultdict(list)
         with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
             for file, header in zip(files, pool.map(partial(_header, spark), files), strict=True):

@@ -14,7 +14,7 @@ from tillscope.functions.names import bare_name, column
 from tillscope.functions.text import day_first_vote, is_unreadable, parse_any_date, parse_date, parse_id, parse_number
 from tillscope.session import stage
 from tillscope.sources.csv_files import FAULT, FILE, RECORD, CsvFiles
-from tillscope.sources.storage import exists, modified_at
+from tillscope.sources.storage import exists, input_pattern, modified_at
 
 Source = DataFrame | CsvFiles | str
 
@@ -40,12 +40,11 @@ def open_source(spark: SparkSession, source: Source, schema: str | None = None)
         return refuse_malformed(records).drop(FAULT, RECORD)
     if source.startswith(_TABLE_PREFIX):
         return spark.table(source.removeprefix(_TABLE_PREFIX))
-    if not exists(spark, source):
-        raise FileNotFoundError(f"input not found: {source}")
-    if source.lower().endswith((".csv", ".csv.gz")) or exists(spark, f"{source}/*.csv*"):
+    files = input_pattern(spark, source)
+    if source.lower().endswith((".csv", ".csv.gz")) or exists(spark, f"{files}/*.csv*"):
         return open_source(spark, CsvFiles(source))
-    stored = spark.read.option("mergeSchema", True).parquet(source)
-    return spark.read.schema(StructType(list(_matches(stored, schema).values()))).parquet(source) if schema else stored
+    stored = spark.read.option("mergeSchema", True).parquet(files)
+    return spark.read.schema(StructType(list(_matches(stored, schema).values()))).parquet(files) if schema else stored
 
 
 def refuse_malformed(records: DataFrame) -> DataFrame:

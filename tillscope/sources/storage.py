@@ -30,6 +30,14 @@ def literal(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def input_pattern(spark: SparkSession, path: str) -> str:
+    """The glob for the file or folder of this very name, or else ``path`` itself. Fails if nothing matches either."""
+    for pattern in (literal(path), path):
+        if exists(spark, pattern):
+            return pattern
+    raise FileNotFoundError(f"input not found: {path}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in its one full spelling, with scheme and host."""
     file_system, location = _locate(spark, path)
