@@ -3,7 +3,9 @@
 import random
 import re
 from collections.abc import Iterable
+from contextlib import contextmanager
 
+from tests.support import physical_plan, recorded_actions
 from tillscope.llm.tables import SCHEMAS
 from tillscope.session import local_table
 
@@ -57,3 +59,13 @@ def documents_table(spark, rows):
 def with_clashing_columns(table, *names: str):
     """``table`` with columns named like an operator's working columns, and one whose name needs quoting."""
     return table.selectExpr("*", *(f"'extra' AS `{name}`" for name in (*names, "a.b")))
+
+
+@contextmanager
+def built_in_functions_only():
+    """Fail if any action within the block runs Python in its tasks, or a cross join."""
+    plans = []
+    with recorded_actions(lambda table: plans.append(physical_plan(table))):
+        yield
+    nodes = set(re.findall(r"^\(\d+\) (\w+)", "\n".join(plans), re.MULTILINE))
+    assert nodes and not [node for node in nodes if re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", node)]

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import documents_table, edited, prose
+from tests.llm.corpus import documents_table, edited, prose, with_clashing_columns
 from tillscope.llm.pieces import decode_pieces, load_vocabulary
 from tillscope.llm.tables import DOCUMENT_COLUMNS
 
@@ -39,6 +39,25 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert Counter((row.doc_id, row.text) for row in decoded) == Counter((row.doc_id, row.text) for row in mixed)
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("language_id", [None, 3, 3, 4]),
+        ("line_dedup", [None, 1, 2, 3, 3, 4]),
+        ("near_dedup", [None, 1, 2, 3, 4]),
+        ("source_mix", [None, None, 3, 3, 3, 3, 4]),
+        ("encode", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_clashing_columns(spark, stage, kept):
+    rows = [(None, "w1 w2", None, None), (1, None, "xx", "a"), (2, "", "xx", "a"), *[(3, "w3 w4", "xx", "a")] * 2]
+    rows += [(4, prose(random.Random(2), 100_000), "xx", "b")]
+    docs = with_clashing_columns(documents_table(spark, rows), "doc", "score", "removed_lines", "shard", "ids")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, "")
+    assert Counter(result.toArrow()["doc_id"].to_pylist()) == Counter(kept)
+    assert not {"doc", "a.b"} & set(result.columns)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert run(spark, tmp_path, []).collect() == []
 

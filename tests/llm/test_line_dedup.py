@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import prose, texts_table, with_clashing_columns, words
+from tests.llm.corpus import built_in_functions_only, prose, texts_table, with_clashing_columns, words
 from tillscope.llm import line_dedup
 from tillscope.llm.line_dedup import Chunking, remove_repeated_chunks
 from tillscope.llm.queries import unrepeated_texts
@@ -86,6 +86,7 @@ def test_nulls_repeats_a_long_text_clashing_columns_and_no_rows(spark):
 
 
 def test_query_on_the_sample(spark, data_dir):
-    found = unrepeated_texts(spark, data_dir).collect()
+    with built_in_functions_only():
+        found = unrepeated_texts(spark, data_dir).collect()
     assert {row.doc_id: row.text for row in found} == plain_loop(read_corpus_table(spark, data_dir, "documents"))
     assert 0 < sum(row.removed_lines > 0 for row in found) < len(found) / 3

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents_table, prose, with_clashing_columns, words
+from tests.llm.corpus import built_in_functions_only, documents_table, prose, with_clashing_columns, words
 from tillscope.llm.hypergeometric import hypergeometric
 from tillscope.llm.mixing import Mixture, cyclic_weights, named_weights
 from tillscope.llm.queries import source_mix
@@ -111,7 +111,8 @@ def test_odd_rows_named_weights_and_clashing_columns(spark):
 def test_query_on_the_sample(spark, data_dir):
     docs = read_corpus_table(spark, data_dir, "documents").collect()
     sizes = summed((doc.source, len(words(doc.text))) for doc in docs)
-    targets, rows = plain_targets(sizes), source_mix(spark, data_dir).collect()
+    with built_in_functions_only():
+        targets, rows = plain_targets(sizes), source_mix(spark, data_dir).collect()
     assert sorted((row.doc_id, row.size) for row in rows) == sorted((doc.doc_id, len(words(doc.text))) for doc in docs)
     assert all(row.source_size == sizes[row.source] and row.taken in (0, row.size, 2 * row.size) for row in rows)
     assert {row.source: row.target for row in rows} == pytest.approx(targets)

@@ -2,7 +2,7 @@
 
 import random
 
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import built_in_functions_only, with_clashing_columns
 from tillscope.llm.preferences import ChatTemplate, format_preferences
 from tillscope.llm.tables import SCHEMAS
 from tillscope.session import local_table
@@ -29,7 +29,8 @@ def test_random_pairs_against_a_plain_loop(large_spark):
 
     starts = {pair: [("system", "be brief"), *chat()] for pair in range(150)}
     chosen, rejected = ({pair: start + chat() for pair, start in starts.items()} for _ in range(2))
-    found = format_preferences(turns_table(large_spark, chosen), turns_table(large_spark, rejected)).collect()
+    with built_in_functions_only():
+        found = format_preferences(turns_table(large_spark, chosen), turns_table(large_spark, rejected)).collect()
     assert len(found) == len(starts)
     for row in found:
         sides = {"chosen": chosen[row.conv_id], "rejected": rejected[row.conv_id]}
