@@ -4,8 +4,9 @@ Nothing else in the library depends on this package. The steps that run inside t
 executors need NumPy, pandas and PyArrow but no copy of it.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import tillscope
+
+# The whole library, because a class that is sent to tasks takes along every helper that any of its methods uses.
+cloudpickle.register_pickle_by_value(tillscope)

@@ -1,16 +1,33 @@
-"""NumPy views of Arrow batches, cut into runs small enough to keep a task's memory flat."""
+"""What the steps inside tasks share: models, and NumPy views of Arrow batches in runs that keep memory flat."""
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 RUN_BYTES = 2**19
 
 
+class _WithItsClasses:
+    """Unpickles as the model itself. A plain broadcast would only name the model's classes."""
+
+    def __init__(self, model: object):
+        self.pickled = cloudpickle.dumps(model)
+
+    def __reduce__(self):
+        return pickle.loads, (self.pickled,)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model of bounded size once to each executor, which needs no copy of this package to use it."""
+    return spark.sparkContext.broadcast(_WithItsClasses(model))
+
+
 def runs_of_rows(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[slice]:
     """Cut a column into runs of whole rows, each of at most ``run_bytes`` of text plus one row."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]

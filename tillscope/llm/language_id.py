@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.names import column
-from tillscope.llm.batches import runs_of_rows, text_function, utf8_bytes
+from tillscope.llm.batches import broadcast_model, runs_of_rows, text_function, utf8_bytes
 from tillscope.llm.expressions import spare_names
 from tillscope.llm.tables import settle
 from tillscope.operators.joins import lookup_join
@@ -90,7 +90,7 @@ class LanguageModel:
         get equal results and an empty table stays empty. Other columns pass through, and those with the names of the
         results are replaced.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
+        model = broadcast_model(docs.sparkSession, self)
         predict = text_function(
             lambda texts: model.value.predictions(texts),
             "struct<lang_pred: string, score: double, bits_per_byte: double>",

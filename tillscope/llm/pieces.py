@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from tillscope.functions.names import column
-from tillscope.llm.batches import as_lists, offsets_of, ranges, runs_of_rows
+from tillscope.llm.batches import as_lists, broadcast_model, offsets_of, ranges, runs_of_rows
 from tillscope.llm.merge_dropout import NO_PIECE, MergeTable, merge_symbols
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -128,7 +128,7 @@ def encode_pieces(
         "text", "key", *(f"carried_{place}" for place in range(len(carried)))
     )
     schema = StructType(keyed.schema.fields[2:] + results.fields)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_model(docs.sparkSession, vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in (batch[rows] for batch in batches for rows in runs_of_rows(batch["text"])):
@@ -145,7 +145,7 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str =
 
     Control pieces spell nothing. Null or unknown ids, and bytes that are not UTF-8, give U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_model(encoded.sparkSession, vocabulary)
 
     def decode(ids: pa.Array) -> pa.Array:
         return pa.concat_arrays([shared.value.decode(ids[row : row + 256]) for row in range(0, len(ids) or 1, 256)])
