@@ -44,7 +44,10 @@ def text_function(
     """
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[rows]) for rows in runs_of_rows(texts, run_bytes)])
+        results = pa.concat_arrays([kernel(texts[rows]) for rows in runs_of_rows(texts, run_bytes)])
+        # An idle worker would otherwise keep its peak memory.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(apply, result_type).asNondeterministic()
 

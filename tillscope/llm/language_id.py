@@ -28,7 +28,7 @@ UNDETERMINED = "und"
 LETTER = r"\p{L}"
 
 # Longer runs repeat more of their grams, and each distinct gram of a run is coded only once.
-_RUN_BYTES = 2**21
+_RUN_BYTES = 2**20
 # What it costs to claim that a text is in no learned language, so that a few odd bytes are no proof of it.
 _UNKNOWN_PRIOR_BITS = 32
 
@@ -175,6 +175,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
             for rows in runs_of_rows(texts, _RUN_BYTES):
                 grams, counts = pc.value_counts(_grams(texts[rows], order)[0]).flatten()
                 yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
+        pa.default_memory_pool().release_unused()
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
