@@ -21,10 +21,13 @@ def top_partners(lines: DataFrame, count: int = 5, long_basket: int = _LONG_BASK
     """For every product, the ``count`` that share most baskets with it: the rarer first among equals."""
     matrix = basket_matrix(lines)
     long = Lookup.of(matrix.sizes.where(F.col("size") > long_basket))
-    shared = _pair_counts(long.attach(matrix.cells, ["invoice_no"], "left_anti"), hot=None)
+    pairs = _pairs(long.attach(matrix.cells, ["invoice_no"], "left_anti"), hot=None).where("code < partner_code")
     if long.rows:
-        shared = _with_long_baskets(shared, long.attach(matrix.cells, ["invoice_no"], "left_semi"), count)
-    best = top_per_group(shared.where("code != partner_code"), ["code"], [F.desc("shared"), "partner_code"], count)
+        shared = _with_long_baskets(pairs, long.attach(matrix.cells, ["invoice_no"], "left_semi"), count)
+    else:
+        shared = _counted(pairs)
+    both_ways = shared.selectExpr("stack(2, code, partner_code, partner_code, code) AS (code, partner_code)", "shared")
+    best = top_per_group(both_ways, ["code"], [F.desc("shared"), "partner_code"], count)
     as_partner = map(F.expr, ("code AS partner_code", "description AS partner", "baskets AS partner_baskets"))
     described = matrix.products.select(*as_partner).attach(matrix.products.attach(best, ["code"]), ["partner_code"])
     return described.selectExpr(
@@ -37,16 +40,21 @@ def top_partners(lines: DataFrame, count: int = 5, long_basket: int = _LONG_BASK
     )
 
 
-def _pair_counts(cells: DataFrame, hot: DataFrame | None) -> DataFrame:
+def _pairs(cells: DataFrame, hot: DataFrame | None) -> DataFrame:
     pairs = salted_join(cells, cells.withColumnRenamed("code", "partner_code"), ["invoice_no"], hot)
-    return pairs.groupBy("code", "partner_code").agg(F.count("*").alias("shared"))
+    return pairs.selectExpr("code", "partner_code", "1L AS shared")
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("code", "partner_code").agg(F.sum("shared").alias("shared"))
 
 
 def _with_long_baskets(in_short: DataFrame, cells: DataFrame, count: int) -> DataFrame:
-    """Add the long baskets of ``cells`` to the pairs of the short ones, and every other pair that could rank.
+    """Count the pairs ``in_short``, and every other that could rank, in the long baskets of ``cells`` too.
 
     A partner that is met in long baskets only shares as many as its group does. So each group needs only the
     ``count`` + 1 best such partners, one of which may be the product itself, and those are the rarest of their groups.
+    Each pair comes once, with its lower code first.
     """
     # Two sets of invoices are told apart by 128 bits of hashes.
     baskets = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "invoice_no")) for half in (0, 1))).alias("baskets")
@@ -57,7 +65,7 @@ def _with_long_baskets(in_short: DataFrame, cells: DataFrame, count: int) -> Dat
     def overlapping() -> Lookup:
         standing = rarest.where("rank = 1").attach(cells, ["code"], "left_semi")
         hot = hot_keys(standing.groupBy("invoice_no").agg(F.pow(F.count("*"), 2).alias("work")), ["invoice_no"])
-        return Lookup.of(_pair_counts(standing, hot).toDF("group", "partner_group", "overlap"))
+        return Lookup.of(_counted(_pairs(standing, hot)).toDF("group", "partner_group", "overlap"))
 
     overlaps, groups = concurrently(
         cells.sparkSession, overlapping, lambda: Lookup.of(leaders.attach(products, ["baskets"]).drop("baskets"))
@@ -67,10 +75,9 @@ def _with_long_baskets(in_short: DataFrame, cells: DataFrame, count: int) -> Dat
     nearest = top_per_group(
         overlaps.table.join(offered, "partner_group"), ["group"], [F.desc("overlap"), "partner_code"], count + 1
     )
-    candidates = (
-        in_short.union(lookup_join(groups.table, nearest, ["group"]).selectExpr("code", "partner_code", "0L"))
-        .groupBy("code", "partner_code")
-        .agg(F.sum("shared").alias("shared"))
+    in_long = lookup_join(groups.table, nearest, ["group"]).where("code != partner_code")
+    candidates = _counted(
+        in_short.union(in_long.selectExpr("least(code, partner_code)", "greatest(code, partner_code)", "0L"))
     )
     grouped = partners.attach(groups.attach(candidates, ["code"], "left"), ["partner_code"], "left")
     completed = overlaps.attach(grouped, ["group", "partner_group"], "left")
