@@ -181,9 +181,10 @@ def _key_ranges(rows: DataFrame, key: str) -> list[tuple]:
     Keys of equal length with a common stem make a range, for the longest stems that leave few enough ranges.
     """
     text = F.col(key).cast("string")
-    stem = F.when(F.col("kept") > 0, F.struct(F.length(text), F.left(text, F.col("kept") - 1)))
-    stems = rows.select(key).dropna().distinct().withColumn("kept", F.explode(F.lit(list(range(_STEM_LENGTHS)))))
-    ranges = stems.groupBy("kept", stem.alias("stem")).agg(F.min(key), F.max(key)).drop("stem").orderBy("kept")
+    length, stem = F.when(F.col("kept") > 0, F.length(text)), F.left(text, F.col("kept") - 1)
+    stems = rows.select(key).dropna().withColumn("kept", F.expr(f"explode(sequence(0, {_STEM_LENGTHS - 1}))"))
+    grouped = stems.groupBy("kept", length.alias("length"), stem.alias("stem"))
+    ranges = grouped.agg(F.min(key), F.max(key)).drop("length", "stem").orderBy("kept")
     by_characters = {}
     for kept, low, high in ranges.take(_STEM_LENGTHS * _MAX_RANGES + 1):
         by_characters.setdefault(kept, []).append((low, high))
