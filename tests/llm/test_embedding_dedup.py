@@ -57,6 +57,14 @@ def test_groups_larger_than_a_block_count_every_link_once(large_spark):
     assert search(large_spark, vectors, labels, block_size=50) == brute_force(vectors, labels)
 
 
+def test_the_number_of_passes_changes_no_result(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.normal(size=(60, 32)), 5, axis=0) + rng.normal(scale=0.27, size=(300, 32))
+    labels = [0] * 200 + [1] * 80 + [2] * 20
+    in_turn, at_once = (search(spark, vectors, labels, block_size=50, trees_per_pass=trees) for trees in (3, 100))
+    assert in_turn == at_once and sum(row[1] for row in in_turn) > 300
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(n, vector, 0) for n, vector in enumerate(unusable * 2)] + [(12, [1.0, 1.0], None), (13, [1.0, 1.0], None)]

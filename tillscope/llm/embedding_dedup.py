@@ -1,5 +1,7 @@
 """Near-duplicate vectors, found by counting collisions on random projections (see ``projections``)."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,12 @@ from tillscope.functions.names import column
 from tillscope.llm.components import connected_components
 from tillscope.llm.projections import FINDINGS, MAX_DEPTH, Projections
 from tillscope.llm.tables import settle
-from tillscope.operators.joins import lookup_join
+from tillscope.operators.joins import Lookup, lookup_join
 from tillscope.session import shuffle_partitions
 
+_CELL = ("label", "width", "tree", "cell")
+_TILE = (*_CELL, "low_block", "high_block")
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -21,13 +26,16 @@ def near_duplicate_vectors(
     projections: int = 48,
     block_size: int = 1024,
     seed: int = 42,
+    trees_per_pass: int = 2,
 ) -> DataFrame:
     """One row per vector: its id, ``n_links``, ``component_id`` (the smallest id that links reach) and ``kept``.
 
     Vectors of one label and length link if their cosine, in double precision, is ``threshold`` or more. No pair below
     it is ever linked. A pair at the threshold is found with probability ``recall`` or more, and equal vectors always.
     Links are counted inside tiles of about ``block_size`` vectors a side and never become rows, so a huge group of
-    near copies costs time on many tasks but no memory, and equal vectors cost no more than one.
+    near copies costs time on many tasks but no memory, and equal vectors cost no more than one. A larger label needs
+    more trees. They are searched ``trees_per_pass`` at a time, which bounds the copies of a vector that lie on local
+    disk at once and changes no result.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has a null label, links with nothing.
     Without a ``label_column`` all vectors are compared. Rows without an id are left out, and rows that share one are
@@ -35,14 +43,14 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and 0 < projections < 256):
         raise ValueError("threshold must lie in (0, 1], recall in (0, 1), and projections between 1 and 255")
+    if min(block_size, trees_per_pass) < 1:
+        raise ValueError("block_size and trees_per_pass must be 1 or more")
     search = Projections(threshold, recall, projections, seed)
     label = column(label_column) if label_column else F.lit(0)
     members, distinct = _merge_equal_vectors(
         vectors.select(column(id_column).cast("long"), label, column(vector_column)).toDF("id", "label", "vector")
     )
-    tile = ["label", "width", "tree", "cell", "low_block", "high_block"]
-    tiles = _tiles(distinct, search, block_size).repartition(shuffle_partitions(vectors.sparkSession), *tile)
-    findings = settle(tiles.groupBy(*tile).applyInArrow(lambda rows: search.link(rows), FINDINGS), "vector_links")
+    findings = _findings(distinct, search, block_size, trees_per_pass)
 
     links = findings.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
     components = connected_components(findings.select("id", "root")).withColumnRenamed("node", "first")
@@ -69,25 +77,41 @@ def _merge_equal_vectors(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, distinct.withColumnRenamed("first", "id").withColumn("width", F.size("vector"))
 
 
-def _tiles(distinct: DataFrame, search: Projections, block_size: int) -> DataFrame:
-    """Send each vector to its cell in every tree. An overfull cell is cut into blocks, and each two make a tile."""
-    group, cell = ["label", "width"], ["label", "width", "tree", "cell"]
+def _findings(distinct: DataFrame, search: Projections, block_size: int, trees_per_pass: int) -> DataFrame:
+    """What the tiles of all trees find. Each pass takes only the groups that still have a tree to search."""
+    group = ["label", "width"]
     depth = F.least(F.greatest(F.ceil(F.log2(F.count("*") / block_size)), F.lit(0)), F.lit(MAX_DEPTH))
-    sized = lookup_join(distinct, distinct.groupBy(*group).agg(depth.cast("int").alias("depth")), group)
-    coded = settle(sized.mapInArrow(search.with_cells, f"{sized.schema.toDDL()}, cells array<bigint>"), "vector_cells")
+    depths = Lookup.of(distinct.groupBy(*group).agg(depth.cast("int").alias("depth")), deepest=F.max("depth"))
+    sized = depths.attach(distinct, group)
+    if not depths.fits_broadcast:
+        sized = settle(sized, "sized_vectors")
+    needed = [search.trees(levels) for levels in range((depths.summary["deepest"] or 0) + 1)]
+
+    def found_in(trees: range) -> DataFrame:
+        unfinished = sized.where(F.lit(needed)[F.col("depth")] > trees.start)
+        schema = f"{sized.schema.toDDL()}, cells array<bigint>"
+        coded = unfinished.mapInArrow(partial(search.with_cells, trees=trees), schema)
+        placed = coded.select("*", F.posexplode("cells").alias("tree", "cell"))
+        tiles = _tiles(placed.withColumn("tree", F.col("tree") + trees.start), block_size)
+        spread = tiles.repartition(shuffle_partitions(distinct.sparkSession), *_TILE)
+        return settle(spread.groupBy(*_TILE).applyInArrow(lambda rows: search.link(rows), FINDINGS), "vector_links")
+
+    passes = (range(first, first + trees_per_pass) for first in range(0, needed[-1], trees_per_pass))
+    return reduce(DataFrame.union, map(found_in, passes))
+
 
-    placed = coded.select("*", F.posexplode("cells").alias("tree", "cell"))
-    overfull = placed.groupBy(*cell).agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
+def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
+    """Send each vector to the tiles of its cell. An overfull cell is cut into blocks, and each two make a tile."""
+    overfull = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
     return (
-        lookup_join(placed, overfull, cell, "left")
+        lookup_join(placed, overfull, _CELL, "left")
         .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
-            *cell,
+            *_CELL,
             F.least("block", "facing").alias("low_block"),
             F.greatest("block", "facing").alias("high_block"),
-            *("block", "id", "copies", "vector"),
-            F.slice("cells", 1, F.col("tree")).alias("earlier_cells"),
+            *("block", "depth", "id", "copies", "vector"),
         )
     )

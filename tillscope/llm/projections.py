@@ -55,16 +55,19 @@ class Projections:
         together = (1 - math.acos(self.threshold) / math.pi) ** depth
         return 1 if together == 1 else math.ceil(math.log(0.9 * (1 - self.recall)) / math.log1p(-together))
 
-    def with_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add ``cells``: each vector's cell in every tree of its group."""
+    def cells(self, units: np.ndarray, depth: int, tree: int) -> np.ndarray:
+        """Each vector's cell in one tree: the signs of ``depth`` projections, read as a number."""
+        return (units @ self.directions(units.shape[1], depth, tree + 1) > 0) @ 2 ** np.arange(depth)
+
+    def with_cells(self, batches: Iterator[pa.RecordBatch], trees: range) -> Iterator[pa.RecordBatch]:
+        """Add ``cells``: each vector's cell in those of ``trees`` that its group has, which must be one or more."""
         for batch in batches:
             shapes = np.column_stack((batch["width"].to_numpy(), batch["depth"].to_numpy()))
             for width, depth in np.unique(shapes, axis=0).tolist():
-                rows, trees = batch.filter((shapes == (width, depth)).all(axis=1)), self.trees(depth)
-                units, cells = _unit_vectors(rows["vector"]), np.empty((len(rows), trees), np.int64)
-                for tree in range(trees):
-                    cells[:, tree] = (units @ self.directions(width, depth, tree + 1) > 0) @ 2 ** np.arange(depth)
-                yield rows.append_column("cells", as_lists(cells.ravel(), np.arange(len(rows) + 1) * trees))
+                rows = batch.filter((shapes == (width, depth)).all(axis=1))
+                units = _unit_vectors(rows["vector"])
+                cells = np.column_stack([self.cells(units, depth, tree) for tree in trees if tree < self.trees(depth)])
+                yield rows.append_column("cells", as_lists(cells.ravel(), np.arange(len(rows) + 1) * cells.shape[1]))
 
     def link(self, tile: pa.Table) -> pa.Table:
         """For each vector of a tile that has links there: how many, and the lowest id that it reaches in the tile.
@@ -80,13 +83,12 @@ class Projections:
         candidates = self.collisions(units[queries], units[stored]) >= self.min_collisions
         if tile["low_block"][0] == tile["high_block"][0]:
             candidates &= queries[:, None] < stored
-        for cells in pc.list_flatten(tile["earlier_cells"]).to_numpy().reshape(len(tile), -1).T:
-            candidates &= cells[queries, None] != cells[stored]
 
         rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
         near = units[queries[rows]] @ units[stored[columns]].T >= self.threshold
         left, right = np.nonzero(near & candidates[np.ix_(rows, columns)])
         left, right = queries[rows][left], stored[columns][right]
+        left, right = self._first_meetings(units, left, right, tile["depth"][0].as_py(), tile["tree"][0].as_py())
 
         links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
         roots = ids[lowest_reachable(len(ids), left, right)]
@@ -110,6 +112,19 @@ class Projections:
         """Gaussian directions as columns: the same in every task, and independent for each ``purpose``."""
         return np.random.default_rng([self.seed, purpose]).standard_normal((width, count))
 
+    def _first_meetings(
+        self, units: np.ndarray, left: np.ndarray, right: np.ndarray, depth: int, tree: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of rows that share no cell in a tree before ``tree``. Only their cells are worked out again."""
+        paired, cells = np.flatnonzero(np.bincount(np.append(left, right))), np.zeros(len(units), np.int64)
+        for earlier in range(tree):
+            if not len(left):
+                break
+            cells[paired] = self.cells(units[paired], depth, earlier)
+            apart = cells[left] != cells[right]
+            left, right = left[apart], right[apart]
+        return left, right
+
 
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     matrix = np.asarray(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)
