@@ -29,9 +29,10 @@ def search(spark, vectors, labels, **options) -> list[tuple]:
     return sorted(map(tuple, near_duplicate_vectors(table, **options).collect()))
 
 
-def test_collisions_are_those_of_query_centred_windows():
+@pytest.mark.parametrize("sizes", [(40, 300), (3, 64), (3, 65), (1, 1), (0, 5), (5, 0)])
+def test_collisions_are_those_of_query_centred_windows(sizes):
     rng, projections = np.random.default_rng(1), Projections(0.93, 0.99, 48, seed=3)
-    queries, stored = unit(rng.normal(size=(40, 8))), unit(rng.normal(size=(300, 8)))
+    queries, stored = (unit(rng.normal(size=(size, 8))) for size in sizes)
     gaps = abs((queries[:, None] - stored) @ projections.directions(8, 48))
     assert (projections.collisions(queries, stored) == (gaps <= projections.half_window).sum(axis=2)).all()
 

@@ -95,18 +95,21 @@ class Projections:
         return pa.table({"id": ids, "links": links.astype(np.int64), "root": roots}).filter(links > 0)
 
     def collisions(self, queries: np.ndarray, stored: np.ndarray) -> np.ndarray:
-        """For each query and stored vector, on how many projections the stored one lies in the query's window."""
-        directions = self.directions(queries.shape[1], self.count)
-        rank_type = np.min_scalar_type(2 * len(stored) + 1)
-        counts = np.zeros((len(queries), len(stored)), np.uint8)
-        for centres, values in zip((queries @ directions).T, (stored @ directions).T, strict=True):
+        """For each query and stored vector, on how many projections the stored one lies in the query's window.
+
+        ``lowest[n]`` is the bit set of the n stored vectors that project lowest, so a window is a difference of two.
+        """
+        directions, words = self.directions(queries.shape[1], self.count).T, math.ceil(len(stored) / 64)
+        singles = np.packbits(np.eye(len(stored), 64 * words, dtype=bool), axis=1).view(np.uint64)
+        lowest = np.zeros((len(stored) + 1, words), np.uint64)
+        counts = np.zeros(len(queries) * 64 * words, np.uint8)
+        for centres, values in zip(directions @ queries.T, directions @ stored.T, strict=True):
             order = np.argsort(values)
-            ranks = np.argsort(order).astype(rank_type)
-            starts = np.searchsorted(values[order], centres - self.half_window, "left").astype(rank_type)
-            stops = np.searchsorted(values[order], centres + self.half_window, "right").astype(rank_type)
-            # Ranks are unsigned, so one below the window's start wraps around to far beyond its end.
-            counts += ranks - starts[:, None] < (stops - starts)[:, None]
-        return counts
+            np.cumsum(singles.take(order, axis=0), axis=0, out=lowest[1:])
+            starts = np.searchsorted(values[order], centres - self.half_window, "left")
+            stops = np.searchsorted(values[order], centres + self.half_window, "right")
+            counts += np.unpackbits((lowest.take(stops, axis=0) ^ lowest.take(starts, axis=0)).view(np.uint8))
+        return counts.reshape(len(queries), 64 * words)[:, : len(stored)]
 
     def directions(self, width: int, count: int, purpose: int = 0) -> np.ndarray:
         """Gaussian directions as columns: the same in every task, and independent for each ``purpose``."""
