@@ -20,18 +20,28 @@ def chunked(docs, chunking=Chunking()) -> dict[int, list[list[str]]]:
     return {doc: [text.split("\n")[first - 1 :][:length] for first, length in spans] for doc, text, spans in cut}
 
 
+def passages(lines: list[str]):
+    counts = [len(words(line)) for line in lines]
+    for start in range(len(lines)):
+        for end in range(start + 1, len(lines) + 1):
+            if counts[start] and counts[end - 1] and sum(counts[start:end]) > 50:
+                yield start, end
+            if sum(counts[start + 1 : end]) >= 50:
+                break
+
+
 def plain_loop(docs) -> dict[int, str]:
-    seen, texts = set(), {}
+    first_ends, texts = {}, {}
     for doc, chunks in chunked(docs).items():
-        kept = []
-        for chunk in map(tuple, chunks):
-            repeated = chunk in seen and len(chunk) > 1 and sum(len(line.strip(" ")) for line in chunk) >= 20
-            for line in chunk:
-                if not repeated and not (line in seen and len(words(line)) > 50):
-                    kept.append(line)
-                seen.add(line)
-            seen.add(chunk)
-        texts[doc] = "\n".join(kept)
+        lines, spans, cut = [], [], set()
+        for chunk in chunks:
+            if len(chunk) > 1 and sum(len(line.strip(" ")) for line in chunk) >= 20:
+                spans.append((len(lines), len(lines) + len(chunk)))
+            lines += chunk
+        for start, end in sorted([*spans, *passages(lines)]):
+            if first_ends.setdefault(tuple(lines[start:end]), (doc, end)) <= (doc, start):
+                cut.update(range(start, end))
+        texts[doc] = "\n".join(line for at, line in enumerate(lines) if at not in cut)
     return texts
 
 
@@ -63,6 +73,34 @@ def test_shared_passages_against_a_plain_loop(large_spark):
     assert sum(row.text.count(stock[4][15]) for row in found) == 1
 
 
+def test_a_passage_goes_whole_however_it_is_broken_into_lines(spark):
+    rng = random.Random(3)
+    layouts = [[60 // count] * count for count in range(2, 7)]
+    layouts += [[40, 20, 5], [2, 3, 55, 3, 2], [60, 0, 0, 60], [1] * 51, [25, 26]]
+    texts, wanted = [], []
+    for layout in layouts * 10:
+        passage = [prose(rng, count) for count in layout]
+        original = some_lines(rng, 3) + passage + some_lines(rng, 3)
+        before, after = some_lines(rng, rng.randrange(4)), some_lines(rng, rng.randrange(4))
+        texts += ["\n".join(original), "\n".join(before + passage + after)]
+        wanted += [("\n".join(original), 0), ("\n".join(before + after), len(passage))]
+    found = remove_repeated_chunks(texts_table(spark, texts)).orderBy("doc_id").collect()
+    assert [(row.text, row.removed_lines) for row in found] == wanted
+
+
+def test_fifty_words_are_no_passage_and_blank_lines_start_none(spark):
+    texts = ["a " * 25 + "\n" + "b " * 25, "\n" * 9_999 + "a " * 25 + "\n\n" + "b " * 26 + "\n"]
+    found = texts_table(spark, texts).orderBy("doc_id").select(Chunking().passages(F.split("text", "\n"))).collect()
+    assert [spans for (spans,) in found] == [[], [(10_000, 3)]]
+
+
+def test_a_passage_that_overlaps_itself_keeps_its_first_occurrence(spark):
+    line = prose(random.Random(4), 20)
+    texts = ["\n".join([line] * 30)]
+    [row] = remove_repeated_chunks(texts_table(spark, texts)).collect()
+    assert row.text == "\n".join([line] * 3)
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_digest", lambda body: F.length(body) * 0)
     texts = ["a first line here\nand a second", "a first line here\nand a Second", "a first line here\nand a Second"]

@@ -4,17 +4,18 @@ A hash rolls over the hashes of the lines, and a chunk ends wherever it has a lo
 same places whatever comes before it, and every chunk has two lines or more unless its document has just one. See
 Bjørner et al., "Content-dependent chunking for differential compression, the local maximum approach" (2010).
 
+A passage of a few lines is too short to fix both ends of a chunk, so passages are also compared wherever they start.
+
 Everything here is built-in Spark functions.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.names import column
-from tillscope.llm.expressions import document_key, let, spare_names
+from tillscope.llm.expressions import document_key, let, spare_names, word_count
 from tillscope.llm.tables import settle
 from tillscope.operators.joins import lookup_join
 
@@ -25,8 +26,9 @@ class Chunking:
 
     The hash rolls over ``window`` lines, and a boundary is its lowest value within ``reach`` lines either way, which
     makes chunks of ``2 * reach + 1`` lines on average. A chunk needs ``min_chars`` characters besides outer spaces,
-    since shorter ones repeat by chance. A single line never counts, unless it is a passage in itself, of more than
-    ``passage_words`` words; ``None`` turns that exception off.
+    since shorter ones repeat by chance. A passage is any run of whole lines with more than ``passage_words`` words,
+    from its first line with a word to its last, wherever the chunks end; ``None`` turns passages off. A single line
+    never counts unless it is a passage.
     """
 
     window: int = 2
@@ -43,6 +45,20 @@ class Chunking:
 
         return let(F.array_append(self._boundaries(lines), F.size(lines)), between)
 
+    def passages(self, lines: Column) -> Column:
+        """The distinct runs of lines on which ``passage_words + 1`` words in a row stand.
+
+        There are at most two for each line. Those within a longer passage cover it all, so it needs no span itself.
+        """
+
+        def runs(line_of_word: Column) -> Column:
+            count = F.greatest(F.size(line_of_word) - self.passage_words, F.lit(0))
+            firsts, lasts = F.slice(line_of_word, 1, count), F.slice(line_of_word, self.passage_words + 1, count)
+            return F.array_distinct(F.zip_with(firsts, lasts, lambda first, last: _packed(first, last - first + 1)))
+
+        numbered = F.transform(lines, lambda line, index: F.array_repeat(index + 1, word_count(line).cast("int")))
+        return F.transform(let(F.flatten(numbered), runs), _unpacked)
+
     def removable(self, lines: Column) -> Column:
         """The chunks and the passages that go if they repeat."""
 
@@ -50,11 +66,8 @@ class Chunking:
             chars = F.aggregate(_lines_of(lines, span), F.lit(0), lambda total, line: total + F.length(F.trim(line)))
             return (span["length"] > 1) & (chars >= self.min_chars)
 
-        def passage(line: Column, index: Column) -> Column:
-            return F.when(line.rlike(rf"^\s*+(?:\S++\s++){{{self.passage_words}}}\S"), _span(index + 1, F.lit(1)))
-
         chunks = F.filter(self.chunks(lines), substantial)
-        return chunks if self.passage_words is None else F.concat(chunks, F.array_compact(F.transform(lines, passage)))
+        return chunks if self.passage_words is None else F.concat(chunks, self.passages(lines))
 
     def _boundaries(self, lines: Column) -> Column:
         """The lines, other than the first and the last two, after which a chunk ends."""
@@ -86,11 +99,11 @@ class Chunking:
 def remove_repeated_chunks(
     docs: DataFrame, chunking: Chunking = Chunking(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Keep only the first occurrence, by id and then line, of every chunk, and add ``removed_lines``.
+    """Keep only the first occurrence, by id and then line, of every chunk and passage, and add ``removed_lines``.
 
-    Lines end at line feeds. Hashes only nominate chunks: one goes only if an earlier one has the same bytes. Nothing
-    else of a text changes, and a text that loses all its lines becomes empty. Only the nominated chunks are shuffled
-    as text, and a chunk that is in every document is reduced within each task first.
+    Lines end at line feeds. Hashes only nominate runs of lines: one goes only if an earlier one that it does not
+    overlap has the same bytes. Nothing else of a text changes, and a text that loses all its lines becomes empty. Only
+    the nominated runs are shuffled as text, and one that is in every document is reduced within each task first.
 
     Null and empty texts stay as they are. A null id sorts first, and equal ids by the hash of their text. Rows equal
     in id and text are one document, and all get its result. An empty table stays empty. Other columns pass through,
@@ -98,15 +111,23 @@ def remove_repeated_chunks(
     """
     texts = docs.select(document_key(id_column, text_column).alias("doc"), column(text_column).alias("text"))
     nominated = _nominated(texts, chunking)
-    place = F.struct("doc", "span")
+    body = _body(F.col("lines"), _unpacked(F.col("span")))
     firsts = (
         lookup_join(texts, _spans_by_document(nominated), ["doc"])
-        .select("doc", F.inline(_with_bodies(F.col("text"), lambda _: F.col("spans"))))
-        .groupBy(_digest(F.col("body")), "body")
-        .agg(F.min(place).alias("place"))
-        .select("place.*")
+        .select("doc", "spans", F.split("text", "\n").alias("lines"))
+        .select("doc", "lines", F.explode("spans").alias("span"))
+        .select(F.struct("doc", "span").alias("place"), body.alias("body"))
+        .groupBy(_digest(F.col("body")).alias("digest"), "body")
+        .agg(F.min("place").alias("place"))
+        .select("place.doc", "digest", _unpacked(F.col("place.span")))
+        .toDF("first_doc", "first_digest", "kept")
+    )
+    starts_in_first = (
+        (F.col("doc") == F.col("first_doc"))
+        & (F.col("digest") == F.col("first_digest"))
+        & (F.col("span.first") - F.col("kept.first")).between(0, F.col("kept.length") - 1)
     )
-    cuts = settle(_spans_by_document(nominated.join(firsts, ["doc", "span"], "anti")), "line_cuts")
+    cuts = settle(_spans_by_document(nominated.join(firsts, starts_in_first, "anti")), "line_cuts")
 
     doc, spans, cut = spare_names(docs, "doc", "spans", "cut")
     marked = lookup_join(
@@ -121,11 +142,18 @@ def remove_repeated_chunks(
 
 
 def _nominated(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """The ``doc`` and ``span`` of every chunk whose hash occurs more than once."""
-    chunks = texts.select("doc", F.inline(_with_bodies(F.col("text"), chunking.removable)))
-    hashed = settle(chunks.select("doc", "span", _digest(F.col("body")).alias("digest")), "line_chunks")
+    """The ``doc``, ``span`` and ``digest`` of every chunk and passage whose hash occurs more than once."""
+
+    def digests(lines: Column) -> Column:
+        return F.transform(
+            chunking.removable(lines),
+            lambda span: F.struct(span.alias("span"), _digest(_body(lines, span)).alias("digest")),
+        )
+
+    chunks = texts.where("text IS NOT NULL").select("doc", F.inline(let(F.split("text", "\n"), digests)))
+    hashed = settle(chunks, "line_chunks")
     repeated = settle(hashed.groupBy("digest").count().where("count > 1").drop("count"), "repeated_chunks")
-    return settle(hashed.join(repeated, "digest", "semi").drop("digest"), "nominated_chunks")
+    return settle(hashed.join(repeated, "digest", "semi"), "nominated_chunks")
 
 
 def _digest(body: Column) -> Column:
@@ -133,30 +161,21 @@ def _digest(body: Column) -> Column:
 
 
 def _spans_by_document(places: DataFrame) -> DataFrame:
-    return places.groupBy("doc").agg(F.collect_set("span").alias("spans"))
-
-
-def _with_bodies(text: Column, choose_spans: Callable[[Column], Column]) -> Column:
-    """The spans that ``choose_spans`` picks from the lines of ``text``, each with its text as ``body``."""
-
-    def of(lines: Column) -> Column:
-        return F.transform(
-            choose_spans(lines),
-            lambda span: F.struct(span.alias("span"), F.array_join(_lines_of(lines, span), "\n").alias("body")),
-        )
-
-    return F.when(text.isNotNull(), let(F.split(text, "\n"), of))
+    return places.groupBy("doc").agg(F.collect_set(_packed(F.col("span.first"), F.col("span.length"))).alias("spans"))
 
 
 def _without(text: Column, spans: Column) -> Column:
-    """The ``text`` that is left when ``spans``, which may overlap, are cut out, and the number of ``lines`` cut."""
+    """The ``text`` that is left when the packed ``spans``, which may overlap, go, and the number of ``lines`` cut."""
 
     def of(lines: Column) -> Column:
         def result(kept: Column) -> Column:
             remaining = F.array_join(F.transform(kept, lambda number: F.element_at(lines, number)), "\n")
             return F.struct(remaining.alias("text"), (F.size(lines) - F.size(kept)).alias("lines"))
 
-        cut = F.flatten(F.transform(spans, lambda span: F.sequence(span["first"], span["first"] + span["length"] - 1)))
+        def numbers(span: Column) -> Column:
+            return F.sequence(span["first"], span["first"] + span["length"] - 1)
+
+        cut = F.flatten(F.transform(spans, lambda span: numbers(_unpacked(span))))
         return let(F.array_except(F.sequence(F.lit(1), F.size(lines)), cut), result)
 
     return let(F.split(text, "\n"), of)
@@ -166,5 +185,18 @@ def _span(first: Column, length: Column) -> Column:
     return F.struct(first.alias("first"), length.alias("length"))
 
 
+def _packed(first: Column, length: Column) -> Column:
+    """A span as one number, which sorts like it and takes a quarter of its room in an array."""
+    return F.shiftleft(first.cast("long"), 32) + length
+
+
+def _unpacked(span: Column) -> Column:
+    return _span(F.shiftright(span, 32).cast("int"), span.bitwiseAND(2**32 - 1).cast("int"))
+
+
+def _body(lines: Column, span: Column) -> Column:
+    return F.array_join(_lines_of(lines, span), "\n")
+
+
 def _lines_of(lines: Column, span: Column) -> Column:
     return F.slice(lines, span["first"], span["length"])
