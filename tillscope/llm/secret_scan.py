@@ -2,9 +2,11 @@
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +17,10 @@ from tillscope.llm.batches import text_function
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
+_BASE64 = r"A-Za-z0-9+/_\-"
+# Candidates of these lengths leave a window little or no room to slide, so they are also judged whole.
+_SHORT_KEYS = range(16, 33)
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -33,21 +39,36 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Stretches of one ``alphabet`` in which ``window`` characters in a row carry ``min_bits`` each or more."""
+    """Stretches of one ``alphabet`` in which ``window`` characters in a row carry ``min_bits`` each or more.
+
+    ``whole_bits`` pairs lengths with the bits that make a candidate of just that length a finding as a whole.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    whole_bits: tuple[tuple[int, float], ...] = ()
+
+    @classmethod
+    def for_keys(
+        cls, kind: str, alphabet: str, symbols: int, window: int, min_bits: float | None = None
+    ) -> "CharacterClass":
+        """The class for keys drawn from ``symbols`` of the characters, with every threshold not given derived."""
+        whole_bits = tuple((length, random_bits(symbols, length)) for length in _SHORT_KEYS)
+        return cls(kind, alphabet, window, random_bits(symbols, window) if min_bits is None else min_bits, whole_bits)
 
     @property
     def pattern(self) -> str:
-        return f"[{self.alphabet}]{{{self.window},}}"
+        return f"[{self.alphabet}]{{{min([self.window, *dict(self.whole_bits)])},}}"
 
     def spans(self, text: str, allowed: re.Pattern) -> Iterator[tuple[int, int]]:
-        """The unions of overlapping random-looking windows, except in candidates that ``allowed`` matches whole."""
-        for candidate in re.finditer(self.pattern, text):
-            if allowed.fullmatch(text, *candidate.span()):
+        """Short random-looking candidates, and in all others the unions of overlapping random-looking windows."""
+        whole_bits = dict(self.whole_bits)
+        for candidate in self._candidates(text, allowed):
+            length = len(candidate[0])
+            if length in whole_bits and next(window_entropies(candidate[0], length)) >= whole_bits[length]:
+                yield candidate.span()
                 continue
             start = end = -1
             for at, bits in enumerate(window_entropies(candidate[0], self.window), candidate.start()):
@@ -61,6 +82,38 @@ class CharacterClass:
             if start >= 0:
                 yield start, end
 
+    def _candidates(self, text: str, allowed: re.Pattern) -> Iterator[re.Match]:
+        """All but those that ``allowed`` matches whole, and the short ones that a harmless string holds by chance."""
+        strings = (string.span() for string in re.finditer(f"[{_BASE64}]{{{_SHORT_KEYS[0]},}}", text))
+        harmless = [(0, 0), *(span for span in strings if allowed.fullmatch(text, *span))]
+        for candidate in re.finditer(self.pattern, text):
+            _, harmless_end = harmless[bisect_right(harmless, (candidate.start(), len(text))) - 1]
+            by_chance = len(candidate[0]) < _SHORT_KEYS[-1] and candidate.end() <= harmless_end
+            if not by_chance and not allowed.fullmatch(text, *candidate.span()):
+                yield candidate
+
+
+def random_bits(symbols: int, window: int, recall: float = 0.99) -> float:
+    """The entropy a character that a share ``recall`` of all strings of ``window`` out of ``symbols`` symbols reach.
+
+    Entropy depends only on how often the symbols repeat, so the strings are counted exactly by those counts.
+    """
+    strings = Counter()
+
+    def count(places: int, unused: int, most: int, tied: int, ways: int, total: float) -> None:
+        strings[total] += ways * math.perm(unused, places)
+        for times in range(2, min(most, places) + 1) if unused else ():
+            ties = tied + 1 if times == most else 1
+            more = ways * unused * math.comb(places, times) // ties
+            count(places - times, unused - 1, times, ties, more, total + times * math.log2(times))
+
+    count(window, symbols, window, 0, 1, 0.0)
+    totals = sorted(strings)
+    reached = list(accumulate(strings[total] for total in totals))
+    total = next(total for total, number in zip(totals, reached) if number / reached[-1] >= recall)
+    # The margin keeps strings that lie exactly on the threshold, however their entropy is rounded.
+    return math.log2(window) - total / window - 1e-9
+
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
 SHAPES = (
@@ -69,10 +122,13 @@ SHAPES = (
     Shape("hex", r"[0-9a-f]{16,}"),
 )
 
-# Random windows of these lengths carry about 3.6 and 4.25 bits a character; names and paths carry under 4.
+# Random windows of the first two carry about 3.6 and 4.25 bits a character; names and paths carry under 4.
 CHARACTER_CLASSES = (
-    CharacterClass("entropy_hex", "0-9a-fA-F", 32, 3.1),
-    CharacterClass("entropy_base64", r"A-Za-z0-9+/_\-", 24, 4.05),
+    CharacterClass.for_keys("entropy_hex", "0-9a-fA-F", symbols=16, window=32, min_bits=3.1),
+    CharacterClass.for_keys("entropy_base64", _BASE64, symbols=62, window=24, min_bits=4.05),
+    CharacterClass.for_keys("entropy_base36", "a-z0-9", symbols=36, window=24),
+    # With all ten digits, since the variants of base32 differ in which they use.
+    CharacterClass.for_keys("entropy_base32", "A-Z0-9", symbols=32, window=24),
 )
 
 # Candidates that look random but are harmless. Each pattern must match a whole candidate, and may look behind it.
