@@ -61,6 +61,26 @@ def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark):
         assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_stray_labels_leave_their_share_to_a_large_language(spark):
+    text = "".join(random.Random(1).choices("aaaabbbccdefg ", k=20_000))
+    rows = [("xx", text), *((f"stray{number}", "a") for number in range(100))]
+
+    def sizes(**options):
+        return {lang: len(tree.nodes) for lang, tree in fit(spark, rows, **options).trees.items()}
+
+    whole = sizes()
+    assert sizes(max_nodes=sum(whole.values())) == whole
+    pruned = sizes(max_nodes=2000)
+    assert 1700 < sum(pruned.values()) <= 2000 and pruned | {"xx": whole["xx"]} == whole
+
+
+def test_without_a_bound_every_gram_is_kept(spark):
+    text = "".join(random.Random(2).choices([chr(code) for code in range(33, 127)], k=700_000))
+    padded = "\n" * 3 + text
+    grams = {padded[end - length : end] for end in range(4, len(padded) + 1) for length in range(1, 5)}
+    assert len(fit(spark, [("xx", text)]).trees["xx"].nodes) == len(grams) > 1_000_000
+
+
 def test_odd_rows(spark):
     model = fit(spark, [*LABELLED, ("fr", None), ("es", ""), (None, "unlabelled"), ("ga", LABELLED[0][1])])
     assert list(model.trees) == ["de", "en", "ga"]

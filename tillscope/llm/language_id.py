@@ -131,13 +131,14 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, text_column: str = "text", lang_column: str = "lang", order: int = 3, max_nodes: int = 1_000_000
+    docs: DataFrame, text_column: str = "text", lang_column: str = "lang", order: int = 3, max_nodes: int | None = None
 ) -> LanguageModel:
     """Count every byte of every labelled text in its contexts of up to ``order`` bytes.
 
-    Rows with a null language, or a null or empty text, teach nothing; repeated rows count each time. ``max_nodes``
-    bounds the model, and with it the broadcast, at about 50 bytes a node: each language keeps its single bytes, and
-    as many of its most frequent longer grams as fit an equal share. What is pruned is coded in a shorter context.
+    Rows with a null language, or a null or empty text, teach nothing; repeated rows count each time. The model keeps
+    every count, and is broadcast at about 50 bytes a node. A caller can bound it by ``max_nodes``: if there are more,
+    each language keeps its single bytes, and as many of its most frequent longer grams as fit its share. What small
+    languages leave of an equal share goes to the larger ones. What is pruned is coded in a shorter context.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must lie between 0 and 6")
@@ -150,7 +151,8 @@ def fit_languages(
     )
     suffixes = F.array(*(F.col("gram") % 256**length + 256**length for length in range(1, order + 2)))
     counted = longest.select("lang", F.explode(suffixes).alias("node"), "count").groupBy("lang", "node")
-    nodes = _pruned(settle(counted.agg(F.sum("count").alias("count")), "context_counts"), max_nodes).toArrow()
+    counts = settle(counted.agg(F.sum("count").alias("count")), "context_counts")
+    nodes = (counts if max_nodes is None else _pruned(counts, max_nodes)).toArrow()
 
     trees = nodes.group_by("lang", use_threads=False).aggregate([("node", "list"), ("count", "list")]).sort_by("lang")
     rows = zip(trees["lang"].to_pylist(), trees["node_list"], trees["count_list"], strict=True)
@@ -161,13 +163,25 @@ def fit_languages(
 
 def _pruned(nodes: DataFrame, max_nodes: int) -> DataFrame:
     """Drop each language's rarest nodes. A suffix is never rarer than its node, so it stays whenever the node does."""
-    share = max_nodes // max(nodes.select("lang").distinct().count(), 1)
+    share = _share([size for _, size in nodes.groupBy("lang").count().collect()], max_nodes)
+    if share is None:
+        return nodes
     graded = nodes.withColumn("grade", F.floor(8 * F.log2("count")))
     as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
     grades = graded.groupBy("lang", "grade").count().select("lang", "grade", (as_frequent <= share).alias("fits"))
     return lookup_join(graded, grades, ["lang", "grade"]).where("fits OR node < 512").select("lang", "node", "count")
 
 
+def _share(sizes: list[int], budget: int) -> int | None:
+    """The highest cap on each of ``sizes`` that keeps their sum within ``budget``, or ``None`` if all fit uncapped."""
+    for served, size in enumerate(sorted(sizes)):
+        share = budget // (len(sizes) - served)
+        if size > share:
+            return share
+        budget -= size
+    return None
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique():
