@@ -1,6 +1,7 @@
 """Itemsets, rules and partners on baskets that the tests build."""
 
 import random
+import re
 from collections import Counter
 from itertools import permutations
 
@@ -10,9 +11,10 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import INF, assert_same_rows, basket_rows, frame
+from tests.support import INF, assert_same_rows, basket_rows, frame, physical_plan
 from tillscope.errors import NotSettledError
 from tillscope.operators.basket_components import basket_components
+from tillscope.operators.baskets import basket_items, incidence
 from tillscope.operators.closures import closed_itemsets
 from tillscope.operators.itemsets import baskets_to_sample, frequent_itemsets, sampled_itemsets
 from tillscope.operators.partners import top_partners
@@ -25,6 +27,22 @@ def lines_of(spark, baskets):
     return frame(spark, "invoice_lines", basket_rows(baskets))
 
 
+@pytest.mark.parametrize(
+    ("grouped", "wanted"),
+    [(basket_items, ("a",)), (lambda items: incidence(items, ["b", "a"])[0], (False, True, 0))],
+    ids=["items", "incidence"],
+)
+def test_more_invoices_make_more_tasks_and_not_larger_ones(spark, monkeypatch, grouped, wanted):
+    monkeypatch.setattr("tillscope.session._ROWS_PER_TASK", 500, raising=False)
+    for per_core in (1000, 4000):
+        invoices = per_core * spark.sparkContext.defaultParallelism
+        found = grouped(spark.range(invoices).selectExpr("id AS invoice_no", "IF(id < 0, 'b', 'a') AS description"))
+        steps = re.findall(r"\(\d+\) (\w+)", physical_plan(found))
+        assert steps.count("Exchange") == 1 and steps.index("Exchange") < steps.index("HashAggregate")
+        assert max(rows for _, rows in found.groupBy(F.spark_partition_id()).count().collect()) < 750
+        assert_same_rows(found, [(invoice, *wanted) for invoice in range(invoices)])
+
+
 @pytest.mark.parametrize("few_subsets", [0, 1000], ids=["size by size", "in one step"])
 def test_itemsets_of_every_size_are_found(spark, monkeypatch, few_subsets):
     monkeypatch.setattr("tillscope.operators.itemsets._FEW_SUBSETS", few_subsets)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillscope.operators.joins import Lookup
 from tillscope.operators.ranking import with_position
-from tillscope.session import checkpoint_with, concurrently, local_table, stage
+from tillscope.session import checkpoint_with, concurrently, in_bounded_tasks, local_table, stage
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,8 @@ class BasketMatrix:
 
 def basket_items(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per invoice and product: the true cells of the matrix."""
-    return lines.select(*by, "invoice_no", "description").distinct()
+    keys = [*by, "invoice_no", "description"]
+    return in_bounded_tasks(lines.select(*keys), *keys).distinct()
 
 
 def basket_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -43,10 +44,11 @@ def product_counts(items: DataFrame) -> DataFrame:
 def basket_matrix(lines: DataFrame) -> BasketMatrix:
     """Number the products, so that work which passes over the matrix many times moves no text."""
     items = stage(basket_items(lines), "basket_items")
+    invoices = in_bounded_tasks(items.select("invoice_no"), "invoice_no").groupBy("invoice_no")
     products, (sizes, seen) = concurrently(
         lines.sparkSession,
         lambda: Lookup.of(with_position(product_counts(items), ["baskets", "description"], "code")),
-        lambda: checkpoint_with(items.groupBy("invoice_no").agg(F.count("*").alias("size")), baskets=F.count("*")),
+        lambda: checkpoint_with(invoices.agg(F.count("*").alias("size")), baskets=F.count("*")),
     )
     coded = products.attach(items, ["description"], work=products.table.withColumnRenamed("baskets", "work"))
     return BasketMatrix(stage(coded.select("invoice_no", "code"), "basket_cells"), products, sizes, seen["baskets"])
@@ -84,7 +86,7 @@ def incidence(items: DataFrame, products: Sequence[str]) -> tuple[DataFrame, Dat
     place = F.array_position(F.lit(list(products)).cast("array<string>"), F.col("description"))
     flags = [F.expr(f"bool_or(place = {index}) AS {name}") for index, name in enumerate(names, start=1)]
     matrix = (
-        items.select("invoice_no", place.alias("place"))
+        in_bounded_tasks(items.select("invoice_no", place.alias("place")), "invoice_no")
         .groupBy("invoice_no")
         .agg(*flags, F.count_if(F.col("place") == 0).cast("int").alias("other_products"))
     )

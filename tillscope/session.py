@@ -1,5 +1,6 @@
 """The Spark session: a recommended set-up, and the few things the library asks of any session."""
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +16,9 @@ from tillscope.sources.storage import qualified, temporary_folder, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# As groups of an aggregation, this many rows take a few hundred megabytes. No result depends on it.
+_ROWS_PER_TASK = 1_000_000
+
 # No result depends on these. The last three cut the time that iterative jobs spend on planning and compiling.
 _RECOMMENDED_SETTINGS = {
     "spark.app.name": "tillscope",
@@ -36,6 +40,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_bounded_tasks(table: DataFrame, *keys: str) -> DataFrame:
+    """Count ``table`` and partition it by ``keys``, so that more rows make more tasks and not larger ones.
+
+    This is for grouping by keys that have few rows each. Left to itself, Spark first groups each whole input
+    split, which merges next to nothing and holds it all in memory.
+    """
+    tasks = max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() / _ROWS_PER_TASK))
+    return table.repartition(tasks, *keys)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
