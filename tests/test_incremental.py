@@ -1,6 +1,9 @@
 """Stored results equal one run over all rows, however the rows arrive and wherever a run stops."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     add_file,
@@ -25,7 +28,7 @@ from tillscope.operators.rules import Thresholds
 from tillscope.plans.baskets import pair_counts_incremental_merge
 from tillscope.plans.customers import rfm_incremental_upsert
 from tillscope.plans.segments import nightly_retail_refresh
-from tillscope.sources.state import BatchStore
+from tillscope.sources.state import BatchStore, SortedTable
 
 # Invoice 1 comes in three loads, one of them a repeat, and its last line is dated before the others.
 LOADS = [
@@ -106,6 +109,31 @@ def test_new_files_count_whatever_their_load_time_and_old_ones_are_not_read(spar
     assert caught_up.count() >= 3
 
 
+def test_a_large_month_of_one_file_is_read_by_several_tasks(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("tillscope.incremental.loads._BACKLOG_FILE_ROWS", 50, raising=False)
+    session, task_rows = spark.newSession(), []
+    session.conf.set("spark.sql.files.minPartitionNum", "8")
+
+    def watched(store, lines, batch, **facts):
+        task_rows.extend(rows for _, rows in lines.groupBy(F.spark_partition_id()).count().collect())
+        merge_all_pairs(store, lines, batch, **facts)
+
+    store = BatchStore(session, output)
+    merge_monthly_loads(store, add_file(tmp_path, "invoice_lines", basket_rows(["ab"] * 100)), basket_cells, watched)
+    assert task_rows == [50] * 4
+    assert_same_rows(stored_pair_counts(store), [(*pair, 100, 1.0) for pair in ("aa", "ab", "bb")])
+
+
+def test_a_batch_is_condensed_before_its_key_ranges_are_tried(spark, output):
+    store, table, plans = BatchStore(spark, output), SortedTable("items", "id"), []
+    store.commit(0, store.stage(table, spark.range(20_000)))
+    with recorded_actions(lambda action: plans.append(physical_plan(action))):
+        near = store.read_near(table, spark.range(9_500, 12_345))
+    steps = re.findall(r"\(\d+\) (\w+)", plans[0])
+    assert steps.index("HashAggregate") < steps.index("Generate")
+    assert_same_rows(near, zip(range(9_500, 12_345)))
+
+
 def test_a_file_that_changed_after_it_was_merged_is_refused(spark, tmp_path, output):
     rfm_incremental_upsert(spark, add_file(tmp_path / "before", "invoice_lines", LOADS[:1]), output)
     with pytest.raises(UnfitInputError, match="part-000.parquet has changed"):

@@ -13,6 +13,8 @@ from tillscope.sources.storage import matching_names, write_table
 from tillscope.sources.tables import read_files, table_files
 
 _LINES = "invoice_lines"
+# A month in one file is mostly one Parquet row group, which a single task has to read however many cores are idle.
+_BACKLOG_FILE_ROWS = 200_000
 
 
 class Merge(Protocol):
@@ -56,7 +58,7 @@ def merge_monthly_loads(
     month = F.zeroifnull(100 * F.year("loaded_at") + F.month("loaded_at"))
     lines = prepare(read_files(store.spark, data_dir, _LINES, files)).withColumn("month", month).drop("loaded_at")
     folder = f"backlog/{uuid.uuid4().hex}"
-    write_table(lines, store.folder, folder, ["month"])
+    write_table(lines, store.folder, folder, ["month"], maxRecordsPerFile=_BACKLOG_FILE_ROWS)
     months = sorted(int(name.split("=")[1]) for name in matching_names(store.spark, f"{store.folder}/{folder}/month=*"))
     backlog = {"folder": folder, "schema": lines.drop("month").schema.toNullable().toDDL()}
     store.commit(store.last_batch + 1, taken, backlog=backlog, month=None, months_due=months)

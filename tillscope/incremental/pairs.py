@@ -31,7 +31,10 @@ def merge_all_pairs(store: BatchStore, lines: DataFrame, batch: int, **facts: An
     if batch <= store.last_batch:
         return
     coded = lines.withColumn("code", F.xxhash64("description"))
-    spellings = _TEXTS.fold(coded.selectExpr("code", "description AS text", "description AS last_text"))
+    # Spark sorts the rows to find the lowest of some texts, so it is given each product once and not each line.
+    # Without the repartition, it would drop the ``distinct`` as redundant.
+    products = coded.select("code", "description").distinct().repartition("code")
+    spellings = _TEXTS.fold(products.selectExpr("code", "description AS text", "description AS last_text"))
     items, texts = concurrently(
         store.spark,
         lambda: with_stored_items(store, _ITEMS, coded.select("invoice_no", "code")),
@@ -52,7 +55,10 @@ def stored_pair_counts(store: BatchStore) -> DataFrame:
     checked = F.when(F.col("text") == F.col("last_text"), F.col("text")).otherwise(clash)
     texts = Lookup.of(store.read(_TEXTS).select("code", checked.alias("text")))
     partners = texts.select(F.col("code").alias("partner"), F.col("text").alias("partner_text"))
-    return partners.attach(texts.attach(store.read(_PAIRS), ["code"]), ["partner"]).select(
+    # Joins without a broadcast first count each side's keys, and should not fold the stored batches again for that.
+    pairs = store.read(_PAIRS) if texts.fits_broadcast else stage(store.read(_PAIRS), "pair_counts")
+    work = pairs.groupBy("partner").agg(F.count("*").alias("work"))
+    return partners.attach(texts.attach(pairs, ["code"]), ["partner"], work=work).select(
         F.least("text", "partner_text").alias("first_product"),
         F.greatest("text", "partner_text").alias("second_product"),
         "baskets",

@@ -27,6 +27,8 @@ FOLDERS_PER_TIER = 8
 _MAX_RANGES = 32
 _PAGE_ROWS = 2048
 _STEM_LENGTHS = 14
+# Keys that differ only in this many last characters always share a range: as numbers they fill about one page.
+_TAIL_CHARACTERS = 3
 
 
 @dataclass(frozen=True)
@@ -179,12 +181,15 @@ def _key_ranges(rows: DataFrame, key: str) -> list[tuple]:
     """A few ranges that cover the keys of ``rows``, so that one stray key does not make a scan read all up to it.
 
     Keys of equal length with a common stem make a range, for the longest stems that leave few enough ranges.
+    Neighbouring keys are merged first, so that the stem lengths are tried on far fewer rows.
     """
     text = F.col(key).cast("string")
-    length, stem = F.when(F.col("kept") > 0, F.length(text)), F.left(text, F.col("kept") - 1)
-    stems = rows.select(key).dropna().withColumn("kept", F.expr(f"explode(sequence(0, {_STEM_LENGTHS - 1}))"))
+    neighbours = F.length(text).alias("length"), F.left(text, F.length(text) - _TAIL_CHARACTERS).alias("stem")
+    spans = rows.select(key).dropna().groupBy(*neighbours).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    length, stem = F.when(F.col("kept") > 0, F.col("length")), F.left("stem", F.col("kept") - 1)
+    stems = spans.withColumn("kept", F.expr(f"explode(sequence(0, {_STEM_LENGTHS - 1}))"))
     grouped = stems.groupBy("kept", length.alias("length"), stem.alias("stem"))
-    ranges = grouped.agg(F.min(key), F.max(key)).drop("length", "stem").orderBy("kept")
+    ranges = grouped.agg(F.min("low"), F.max("high")).drop("length", "stem").orderBy("kept")
     by_characters = {}
     for kept, low, high in ranges.take(_STEM_LENGTHS * _MAX_RANGES + 1):
         by_characters.setdefault(kept, []).append((low, high))

@@ -9,9 +9,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(table: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``folder/name`` as Parquet, replacing that table's earlier content, and scan the result."""
-    return _overwrite(table, f"{folder}/{name}", partition_by, "static")
+def write_table(
+    table: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), **options: Any
+) -> DataFrame:
+    """Write ``folder/name`` as Parquet with the writer's ``options``, replacing its content, and scan the result."""
+    return _overwrite(table, f"{folder}/{name}", partition_by, "static", **options)
 
 
 def replace_partitions(table: DataFrame, folder: str, name: str, partition_by: Sequence[str]) -> DataFrame:
@@ -19,8 +21,9 @@ def replace_partitions(table: DataFrame, folder: str, name: str, partition_by: S
     return _overwrite(table, f"{folder}/{name}", partition_by, "dynamic")
 
 
-def _overwrite(table: DataFrame, path: str, partition_by: Sequence[str], reach: str) -> DataFrame:
-    table.write.mode("overwrite").option("partitionOverwriteMode", reach).partitionBy(*partition_by).parquet(path)
+def _overwrite(table: DataFrame, path: str, partition_by: Sequence[str], reach: str, **options: Any) -> DataFrame:
+    writer = table.write.mode("overwrite").options(partitionOverwriteMode=reach, **options)
+    writer.partitionBy(*partition_by).parquet(path)
     stored = table.sparkSession.read.schema(table.schema).parquet(path)
     return stored.select(*table.columns) if partition_by else stored
 
