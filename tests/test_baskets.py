@@ -11,7 +11,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import INF, assert_same_rows, basket_rows, frame, physical_plan
+from tests.support import INF, assert_same_rows, basket_rows, frame, physical_plan, recorded_actions
 from tillscope.errors import NotSettledError
 from tillscope.operators.basket_components import basket_components
 from tillscope.operators.baskets import basket_items, incidence
@@ -172,3 +172,20 @@ def test_basket_components_match_the_dense_matrix(spark, baskets):
     assert_allclose(variances, np.linalg.eigvalsh(covariance)[::-1][:5], rtol=0.005, atol=1e-9)
     leading = found.loadings.where("component = 1").orderBy("description").toArrow()["loading"].to_numpy()
     assert (leading @ leading, leading @ covariance @ leading) == pytest.approx((1, variances[0]), rel=0.005)
+
+
+@pytest.mark.parametrize("common_products", [1, 10])
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_basket_components_do_not_depend_on_which_products_are_common(request, monkeypatch, session, common_products):
+    monkeypatch.setattr("tillscope.operators.basket_components._COMMON_ENTRIES", 20 * common_products)
+    baskets = [*_random_baskets()[:600], range(800)]
+    test_basket_components_match_the_dense_matrix(request.getfixturevalue(session), baskets)
+
+
+def test_no_iteration_shuffles_the_baskets_of_common_products(spark):
+    plans = []
+    with recorded_actions(lambda table: plans.append(physical_plan(table))):
+        basket_components(lines_of(spark, TOY))
+    iterations = [plan for plan in plans if "images" in plan]
+    assert len(iterations) >= 3
+    assert not [plan for plan in iterations if "hashpartitioning(invoice_no" in plan]

@@ -2,10 +2,12 @@
 
 Subspace iteration (Halko, Martinsson and Tropp, "Finding Structure with Randomness", 2011) needs
 only to multiply the covariance by a narrow block of trial axes. The block is a table with a row
-per product, and a multiplication is two joins against the true cells of the matrix. Neither the
-covariance nor a pair of products is ever formed, and only matrices of the block's width are collected.
+per product. The rows of a bounded number of *common* products are broadcast to the baskets, which are
+gathered once and then only scanned. Those of all other, *rare* products are joined to their cells.
+Neither the covariance nor a pair of products is ever formed.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,16 +17,18 @@ from pyspark.sql import functions as F
 
 from tillscope.errors import NotSettledError
 from tillscope.operators.baskets import BasketMatrix, basket_matrix
-from tillscope.operators.joins import Lookup, hot_keys
-from tillscope.operators.kernels import as_lists, as_matrix
+from tillscope.operators.joins import Lookup, hot_keys, salted_join
+from tillscope.operators.kernels import as_lists, as_matrix, sparse_product, true_cells
 from tillscope.operators.moments import outer_product_sum
-from tillscope.session import concurrently, local_table, shuffle_partitions
+from tillscope.session import concurrently, in_bounded_tasks, local_table, stage
 
 # Beyond the wanted axes, the block starts with further popular products and with random directions.
 # The latter need a few iterations to bring out components that are spread over many rare products.
 _SPARE_POPULAR = 7
 _SPARE_RANDOM = 8
 _MIN_ITERATIONS = 3
+# The most entries of the block that are broadcast, 4 MiB of doubles. The result does not depend on it.
+_COMMON_ENTRIES = 2**19
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,21 @@ class _Block:
     ceilings: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """The matrix as every multiplication reads it. Codes rise with popularity, and are common from ``first_common``.
+
+    ``baskets`` has each invoice's common products, as ``places`` counted from there, and whether it ``is_mixed``
+    with rare ones. If there are rare products, ``mixed`` holds those baskets alone and ``rare`` their other cells.
+    """
+
+    first_common: int
+    baskets: DataFrame
+    mixed: DataFrame | None = None
+    rare: DataFrame | None = None
+    hot_invoices: DataFrame | None = None
+
+
 def basket_components(
     lines: DataFrame, count: int = 5, tolerance: float = 0.005, max_iterations: int = 1000, seed: int = 42
 ) -> BasketComponents:
@@ -54,14 +73,14 @@ def basket_components(
     """
     matrix = basket_matrix(lines)
     count = max(0, min(count, matrix.products.rows, matrix.baskets - 1))
-    total, block, hot = concurrently(
+    total, block, layout = concurrently(
         lines.sparkSession,
         lambda: _total_variance(matrix) if count else 0.0,
         lambda: _starting_block(matrix.products, count + _SPARE_POPULAR, seed),
-        lambda: hot_keys(matrix.sizes.withColumnRenamed("size", "work"), ["invoice_no"]),
+        lambda: _laid_out(matrix, count + _SPARE_POPULAR + _SPARE_RANDOM),
     )
     for iteration in range(1, max_iterations + 1) if total else ():
-        block = _refined(block, matrix, hot)
+        block = _refined(block, matrix, layout)
         highest = np.sort(block.ceilings)[::-1][:count]
         if iteration >= _MIN_ITERATIONS and all(highest <= block.variances[:count] * (1 + tolerance)):
             break
@@ -92,14 +111,31 @@ def _starting_block(products: Lookup, popular: int, seed: int) -> _Block:
     return _Block(Lookup.of(axes), np.zeros(width), np.zeros(width))
 
 
-def _refined(block: _Block, matrix: BasketMatrix, hot: DataFrame | None) -> _Block:
+def _laid_out(matrix: BasketMatrix, width: int) -> _Layout:
+    first_common = max(0, matrix.products.rows - max(1, _COMMON_ENTRIES // width))
+    is_rare = F.col("code") < first_common
+    places = F.collect_list(F.when(~is_rare, F.col("code") - first_common).cast("int"))
+    invoices = in_bounded_tasks(matrix.cells, "invoice_no").groupBy("invoice_no")
+    baskets = stage(invoices.agg(places.alias("places"), F.bool_or(is_rare).alias("is_mixed")), "baskets")
+    if not first_common:
+        return _Layout(first_common, baskets)
+    mixed, rare = concurrently(
+        baskets.sparkSession,
+        lambda: stage(baskets.where("is_mixed").drop("is_mixed"), "mixed_baskets"),
+        lambda: stage(matrix.cells.where(is_rare), "rare_cells"),
+    )
+    hot = hot_keys(rare.groupBy("invoice_no").agg(F.count("*").alias("work")), ["invoice_no"])
+    return _Layout(first_common, baskets, mixed, rare, hot)
+
+
+def _refined(block: _Block, matrix: BasketMatrix, layout: _Layout) -> _Block:
     """The axes of most variance within the block's span (Rayleigh-Ritz), each multiplied by the covariance.
 
-    No vector over the products comes to this process. Each is handled as its mix of the stored ``columns``,
+    No vector over all products comes to this process. Each is handled as its mix of the stored ``columns``,
     whose inner products are then all that is needed.
     """
     width = len(block.variances)
-    state = Lookup.of(_multiplied(block.products, width, matrix, hot))
+    state = Lookup.of(_multiplied(block.products, width, layout))
     inner = outer_product_sum(state.table, "columns", np.zeros(1 + 2 * width))[1:, 1:]
     popularity, axes, uncentred = np.split(np.eye(1 + 2 * width), [1, 1 + width], axis=1)
     covaried = (uncentred - popularity @ (popularity.T @ inner @ axes) / matrix.baskets) / (matrix.baskets - 1)
@@ -116,31 +152,58 @@ def _refined(block: _Block, matrix: BasketMatrix, hot: DataFrame | None) -> _Blo
     return _Block(replace(state, table=mixed), variances, variances + errors)
 
 
-def _multiplied(products: Lookup, width: int, matrix: BasketMatrix, hot: DataFrame | None) -> DataFrame:
+def _multiplied(products: Lookup, width: int, layout: _Layout) -> DataFrame:
     """Per product, as ``columns``: its baskets, its entries in the axes V, and those in X'XV for the matrix X."""
-
-    def scores(cells: DataFrame) -> DataFrame:
-        work = matrix.products.table.selectExpr("code", "baskets AS work")
-        sums = (F.expr(f"sum(axes[{axis}]) AS score_{axis}") for axis in range(width))
-        return products.select("code", "axes").attach(cells, ["code"], work=work).groupBy("invoice_no").agg(*sums)
-
-    # With the narrow cells partitioned by invoice first, the wide scores need no shuffle.
-    ordinary = matrix.cells if hot is None else matrix.cells.join(F.broadcast(hot), "invoice_no", "left_anti")
-    by_invoice = ordinary.repartition(shuffle_partitions(ordinary.sparkSession), "invoice_no")
-    scored = by_invoice.join(scores(by_invoice), "invoice_no")
-    if hot is not None:
-        # The cells of the few hot invoices stay where they are, and their scores come to them.
-        crowded = matrix.cells.join(F.broadcast(hot), "invoice_no", "left_semi")
-        scored = scored.unionByName(crowded.join(F.broadcast(scores(crowded)), "invoice_no"))
-    images = F.expr(f"array({', '.join(f'sum(score_{axis})' for axis in range(width))}) AS images")
     return (
-        scored.groupBy("code")
-        .agg(images)
+        _image_terms(products, width, layout)
+        .groupBy("code")
+        .agg(_vector_sum("images", width).alias("images"))
         .join(products.table, "code")
         .selectExpr("description", "code", "baskets", "concat(array(double(baskets)), axes, images) AS columns")
     )
 
 
+def _image_terms(products: Lookup, width: int, layout: _Layout) -> DataFrame:
+    """Rows of ``code`` and ``images`` that add up to X'XV: for each product, the scores XV of the baskets with it."""
+    first_common = layout.first_common
+    common = products.table.where(F.col("code") >= first_common).select("code", "axes").toArrow().sort_by("code")
+    axes = products.table.sparkSession.sparkContext.broadcast(np.asfortranarray(as_matrix(common["axes"])))
+
+    def scores_of(places: pa.Array, rare_scores: pa.Array | None = None) -> np.ndarray:
+        scores = sparse_product(*true_cells(places), len(places), axes.value)
+        return scores if rare_scores is None else scores + as_matrix(rare_scores)
+
+    def common_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        images, is_held = np.zeros_like(axes.value), np.zeros(len(axes.value), bool)
+        for batch in batches:
+            baskets, places = true_cells(batch["places"])
+            images += sparse_product(places, baskets, len(images), scores_of(*batch.columns))
+            is_held[places] = True
+        yield pa.record_batch({"code": first_common + np.flatnonzero(is_held), "images": as_lists(images[is_held])})
+
+    @F.arrow_udf("array<double>")
+    def whole_scores(places: pa.Array, rare_scores: pa.Array) -> pa.Array:
+        return as_lists(scores_of(places, rare_scores))
+
+    schema = "code bigint, images array<double>"
+    terms = layout.baskets.where("NOT is_mixed").select("places").mapInArrow(common_terms, schema)
+    if not first_common:
+        return terms
+
+    rare = products.where(F.col("code") < first_common)
+    work = rare.table.selectExpr("code", "baskets AS work")
+    entries = rare.select("code", "axes").attach(layout.rare, ["code"], work=work)
+    rare_scores = entries.groupBy("invoice_no").agg(_vector_sum("axes", width).alias("rare_scores"))
+    mixed = layout.mixed.join(rare_scores, "invoice_no")
+    scored = mixed.select("invoice_no", whole_scores("places", "rare_scores").alias("images"))
+    rare_terms = salted_join(layout.rare, scored, ["invoice_no"], layout.hot_invoices).select("code", "images")
+    return terms.union(mixed.select("places", "rare_scores").mapInArrow(common_terms, schema)).union(rare_terms)
+
+
+def _vector_sum(vector: str, width: int) -> Column:
+    return F.expr(f"array({', '.join(f'sum({vector}[{axis}])' for axis in range(width))})")
+
+
 def _orthonormal_mix(inner: np.ndarray) -> np.ndarray:
     """Mixes of some vectors that are orthonormal and span them, given their inner products."""
     unit = 1 / np.sqrt(inner.diagonal())

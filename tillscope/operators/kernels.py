@@ -27,6 +27,17 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
 
 
+def true_cells(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the column of every 1 in a 0/1 matrix that is given as each row's list of columns."""
+    rows = np.repeat(np.arange(len(lists)), np.asarray(pc.list_value_length(lists)))
+    return rows, np.asarray(pc.list_flatten(lists), dtype=np.intp)
+
+
+def sparse_product(rows: np.ndarray, columns: np.ndarray, height: int, dense: np.ndarray) -> np.ndarray:
+    """The 0/1 matrix of ``height`` rows that has these ``true_cells``, times ``dense``."""
+    return np.array([np.bincount(rows, vector[columns], height) for vector in dense.T], dtype=float).T
+
+
 def nearest_anchors(points: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each point of few coordinates, the nearest anchor, the first of equals, and the squared distance to it."""
     places, step = np.empty(len(points), np.intp), max(1, _DISTANCES_AT_ONCE // len(anchors))
