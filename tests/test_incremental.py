@@ -28,7 +28,7 @@ from tillscope.operators.rules import Thresholds
 from tillscope.plans.baskets import pair_counts_incremental_merge
 from tillscope.plans.customers import rfm_incremental_upsert
 from tillscope.plans.segments import nightly_retail_refresh
-from tillscope.sources.state import BatchStore, SortedTable
+from tillscope.sources.state import FOLDERS_PER_TIER, BatchStore, SortedTable
 
 # Invoice 1 comes in three loads, one of them a repeat, and its last line is dated before the others.
 LOADS = [
@@ -124,6 +124,44 @@ def test_a_large_month_of_one_file_is_read_by_several_tasks(spark, tmp_path, out
     assert_same_rows(stored_pair_counts(store), [(*pair, 100, 1.0) for pair in ("aa", "ab", "bb")])
 
 
+def test_a_batch_writes_its_items_once_and_sizes_its_baskets_once(spark, output):
+    store, plans = BatchStore(spark, output), []
+    merge_all_pairs(store, sales(spark, basket_rows(["ab"] * 50)), 0)
+    with recorded_actions(lambda action: plans.append(physical_plan(action))):
+        merge_all_pairs(store, sales(spark, basket_rows(["bc"] * 100)), 1)
+    # One look for the known items, one pass for the sizes, and the two sides of the pairs.
+    assert ["coded_items" in scan for plan in plans for scan in re.findall("Location: .*", plan)] == [True] * 4
+    counts = {"aa": 50, "bb": 100, "cc": 100, "ab": 50, "ac": 50, "bc": 100}
+    assert_same_rows(stored_pair_counts(store), [(*pair, n, n / 100) for pair, n in counts.items()])
+
+
+def test_a_backlog_folds_its_pairs_once_at_the_end(spark, tmp_path, output):
+    months = range(1, FOLDERS_PER_TIER + 2)
+    lines = [line(month, product, when=f"2025-{month:02d}-01") for month in months for product in "ab"]
+    found = pair_counts_incremental_merge(spark, add_file(tmp_path, "invoice_lines", lines), output)
+    assert "Aggregate" not in physical_plan(found)
+    assert_same_rows(found, [(*pair, len(months), 1.0) for pair in ("aa", "ab", "bb")])
+
+
+def test_late_lines_of_a_long_basket_are_spread_over_tasks(spark, output):
+    store, plans = BatchStore(spark, output), []
+    merge_all_pairs(store, sales(spark, basket_rows(["abcdefghijklmnopqrst"])), 0)
+    with recorded_actions(lambda action: plans.append(physical_plan(action))):
+        merge_all_pairs(store, sales(spark, basket_rows(["z"] * 20)), 1)
+    assert "_hot_lanes" in plans[-1]
+    assert stored_pair_counts(store).where("second_product = 'z'").count() == 21
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_batches_of_null_repeated_or_no_lines_add_no_pairs(request, output, session):
+    store = BatchStore(request.getfixturevalue(session), output)
+    valid = [line(1, "a"), line(1, "a"), line(1, ""), line(2, "a")]
+    invalid = [line(None, "a"), line(1, None), line(3, "b", None)]
+    for batch, lines in enumerate([[], valid + invalid, valid, invalid]):
+        merge_all_pairs(store, basket_cells(frame(store.spark, "invoice_lines", lines)), batch)
+    assert_same_rows(stored_pair_counts(store), [("", "", 1, 0.5), ("", "a", 1, 0.5), ("a", "a", 2, 1.0)])
+
+
 def test_a_batch_is_condensed_before_its_key_ranges_are_tried(spark, output):
     store, table, plans = BatchStore(spark, output), SortedTable("items", "id"), []
     store.commit(0, store.stage(table, spark.range(20_000)))

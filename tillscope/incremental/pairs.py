@@ -6,13 +6,13 @@ that is sent again is recognized. Products are paired and stored as 64-bit hashe
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.cleaning import basket_lines
 from tillscope.operators.joins import Lookup, hot_keys, salted_join
-from tillscope.session import concurrently, stage
-from tillscope.sources.state import BatchStore, KeyedTable, SortedTable
+from tillscope.session import checkpoint, concurrently, stage, stage_with
+from tillscope.sources.state import BatchStore, KeyedTable, SortedTable, Staged
 
 # A product paired with itself stands for that product alone.
 _PAIRS = KeyedTable("coded_pairs", ["code", "partner"], {"baskets": F.sum})
@@ -35,18 +35,18 @@ def merge_all_pairs(store: BatchStore, lines: DataFrame, batch: int, **facts: An
     # Without the repartition, it would drop the ``distinct`` as redundant.
     products = coded.select("code", "description").distinct().repartition("code")
     spellings = _TEXTS.fold(products.selectExpr("code", "description AS text", "description AS last_text"))
-    items, texts = concurrently(
+    # No batch reads these tables. Staged by name they are only appended to, so a backlog folds them once, at its end.
+    pair_table, text_table = (_PAIRS.name, _TEXTS.name) if facts.get("months_due") else (_PAIRS, _TEXTS)
+    (items, new_items), texts = concurrently(
         store.spark,
         lambda: with_stored_items(store, _ITEMS, coded.select("invoice_no", "code")),
-        lambda: store.stage(_TEXTS, spellings),
+        lambda: store.stage(text_table, spellings),
     )
-    new_items, pairs, opened = concurrently(
-        store.spark,
-        lambda: store.stage(_ITEMS, items.where("is_new").drop("is_new")),
-        lambda: store.stage(_PAIRS, _pairs_formed(items)),
-        lambda: opened_baskets(items),
-    )
-    store.commit(batch, new_items, pairs, texts, total_baskets=store.facts.get("total_baskets", 0) + opened, **facts)
+    work, seen = measure_baskets(items)
+    hot = hot_keys(work, ["invoice_no"], measured=(seen["total"], seen["highest"]))
+    pairs = store.stage(pair_table, _pairs_formed(items, hot))
+    total_baskets = store.facts.get("total_baskets", 0) + seen["opened"]
+    store.commit(batch, new_items, pairs, texts, total_baskets=total_baskets, **facts)
 
 
 def stored_pair_counts(store: BatchStore) -> DataFrame:
@@ -66,30 +66,48 @@ def stored_pair_counts(store: BatchStore) -> DataFrame:
     )
 
 
-def with_stored_items(store: BatchStore, table: SortedTable, arrived: DataFrame) -> DataFrame:
-    """The whole baskets of the invoices that have ``arrived`` items: each item once, and whether it ``is_new``."""
-    items = arrived.withColumn("is_new", F.lit(True))
+def with_stored_items(store: BatchStore, table: SortedTable, arrived: DataFrame) -> tuple[DataFrame, Staged]:
+    """The whole baskets of the invoices that have ``arrived`` items: each item once, and whether it ``is_new``.
+
+    The new items are written only once, for ``table``. Committing the second result adds them to it.
+    """
+    known = arrived.limit(0)
     if store.has(table):
-        stored = store.read_near(table, arrived).join(arrived.select("invoice_no").distinct(), "invoice_no", "semi")
-        items = items.unionByName(stored.withColumn("is_new", F.lit(False)))
-    return stage(items.groupBy(*arrived.columns).agg(F.bool_and("is_new").alias("is_new")), "touched_baskets")
+        invoices = arrived.select("invoice_no").distinct()
+        known = checkpoint(store.read_near(table, arrived).join(invoices, "invoice_no", "semi"))
+
+    def beside_known(items: DataFrame) -> DataFrame:
+        return items.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+
+    merged = beside_known(arrived).groupBy(*arrived.columns).agg(F.bool_and("is_new").alias("is_new"))
+    new_items = store.stage(table, merged.where("is_new").drop("is_new"))
+    return beside_known(store.rows_of(new_items)), new_items
+
+
+def measure_baskets(items: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    """The ``work`` of pairing the new items in each basket from ``with_stored_items``.
+
+    The same pass finds the ``total`` and the ``highest`` work, and how many baskets were ``opened``.
+    """
+    sizes = items.groupBy("invoice_no").agg(F.count("*").alias("size"), F.count_if("is_new").alias("new_items"))
+    work = sizes.withColumn("work", F.col("new_items").cast("double") * F.col("size"))
+    return stage_with(work, "basket_work", total=F.sum("work"), highest=F.max("work"), opened=opened_baskets(sizes))
 
 
-def opened_baskets(items: DataFrame) -> int:
-    """How many of the baskets from ``with_stored_items`` had no item before."""
-    return items.groupBy("invoice_no").agg(F.bool_and("is_new").alias("is_new")).where("is_new").count()
+def opened_baskets(sizes: DataFrame) -> Column:
+    """The aggregate that counts the baskets which had no item before."""
+    return F.count_if(sizes["new_items"] == sizes["size"])
 
 
-def _pairs_formed(items: DataFrame) -> DataFrame:
+def _pairs_formed(items: DataFrame, hot: DataFrame | None) -> DataFrame:
     """The ``baskets`` that the new items add to each pair.
 
     Every pair is wanted, so a basket yields up to the square of its size. But it is never gathered in
-    one place: long baskets are spread over tasks, and their pairs are counted on the map side.
+    one place: the ``hot`` baskets are spread over tasks, and their pairs are counted on the map side.
     """
-    work = items.groupBy("invoice_no").agg((F.count_if("is_new").cast("double") * F.count("*")).alias("work"))
     partners = items.selectExpr("invoice_no", "code AS other", "is_new AS other_is_new")
     return (
-        salted_join(items.where("is_new"), partners, ["invoice_no"], hot_keys(work, ["invoice_no"]))
+        salted_join(items.where("is_new"), partners, ["invoice_no"], hot)
         .where("NOT other_is_new OR other <= code")
         .groupBy(F.least("code", "other").alias("code"), F.greatest("code", "other").alias("partner"))
         .agg(F.count("*").alias("baskets"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.numeric import count_reaching
-from tillscope.incremental.pairs import opened_baskets, with_stored_items
+from tillscope.incremental.pairs import measure_baskets, with_stored_items
 from tillscope.operators.joins import Lookup, lookup_join
 from tillscope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, has_support, pair_rules
 from tillscope.session import concurrently
@@ -27,18 +27,17 @@ def merge_rules(store: BatchStore, lines: DataFrame, batch: int, thresholds: Thr
     """Take in one batch of ``basket_lines``, unless it is applied already, and replace the stored ``RULES``."""
     if batch <= store.last_batch:
         return
-    items = with_stored_items(store, ITEMS, lines.select("invoice_no", "description"))
+    items, new_items = with_stored_items(store, ITEMS, lines.select("invoice_no", "description"))
     arrived = items.where("is_new").drop("is_new")
     sold = arrived.selectExpr(
         "description", "1L AS baskets", "invoice_no AS first_invoice", "invoice_no AS last_invoice"
     )
-    new_items, products, opened = concurrently(
+    products, (_, seen) = concurrently(
         store.spark,
-        lambda: store.stage(ITEMS, arrived),
         lambda: store.stage(_PRODUCTS, _PRODUCTS.fold(sold)),
-        lambda: opened_baskets(items),
+        lambda: measure_baskets(items),
     )
-    total = store.facts.get("total_baskets", 0) + opened
+    total = store.facts.get("total_baskets", 0) + seen["opened"]
     tracked = _tracked_products(store, store.preview(products), total, thresholds.min_support)
     pairs = store.stage(PAIRS, _tracked_pairs(store, items, tracked), replaces=True)
     rules = store.stage(RULES, _rules_of(store.preview(pairs), total, thresholds), replaces=True)

@@ -86,13 +86,14 @@ def same_keys(keys: Sequence[str], prefix: str) -> Column:
     return reduce(operator.and_, (F.col(key).eqNullSafe(F.col(prefix + key)) for key in keys))
 
 
-def hot_keys(work: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(work: DataFrame, keys: Sequence[str], measured: tuple[float, float] | None = None) -> DataFrame | None:
     """The keys that cost more than one task's share, with the number of ``lanes`` that each needs, if there are any.
 
     ``work`` has one row per key and its cost in a column ``work``. Fewer keys than tasks can be hot.
+    A caller that has ``measured`` that column's sum and maximum spares it a pass.
     """
     tasks = shuffle_partitions(work.sparkSession)
-    total, highest = work.agg(F.sum("work"), F.max("work")).first()
+    total, highest = measured or work.agg(F.sum("work"), F.max("work")).first()
     if not total or highest * tasks <= total:
         return None
     lanes = F.ceil(F.col("work") * (tasks / total)).cast("int")

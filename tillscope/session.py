@@ -92,6 +92,13 @@ def checkpoint_with(table: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return checkpoint(table.observe(observation, *named)), observation.get
 
 
+def stage_with(table: DataFrame, purpose: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``stage`` a large ``table`` and take whole-table ``aggregates`` in the same pass."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return stage(table.observe(observation, *named), purpose), observation.get
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows held in Python, such as model parameters.
 
