@@ -11,10 +11,11 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import INF, assert_same_rows, basket_rows, frame, physical_plan, recorded_actions
+from tests.support import INF, assert_same_rows, basket_rows, frame, line, physical_plan, recorded_actions
 from tillscope.errors import NotSettledError
 from tillscope.operators.basket_components import basket_components
 from tillscope.operators.baskets import basket_items, incidence
+from tillscope.operators.cleaning import basket_lines
 from tillscope.operators.closures import closed_itemsets
 from tillscope.operators.itemsets import baskets_to_sample, frequent_itemsets, sampled_itemsets
 from tillscope.operators.partners import top_partners
@@ -124,6 +125,30 @@ def test_partners_do_not_depend_on_which_baskets_count_as_long(spark, long_baske
     assert_same_rows(found.select("description", "rank", "partner", "baskets"), wanted)
 
 
+def test_both_sides_of_the_pairs_share_one_scan(spark):
+    found = top_partners(lines_of(spark, TOY))
+    assert len(found.collect()) == 6
+    assert physical_plan(found).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
+@pytest.mark.parametrize(("session", "steps"), [("spark", 4), ("large_spark", 7)])
+def test_partners_pass_over_all_baskets_in_few_steps(request, session, steps):
+    lines, read = lines_of(request.getfixturevalue(session), TOY), []
+    with recorded_actions(lambda action: read.append(action.inputFiles())):
+        found = top_partners(lines, long_basket=2).select("description", "rank", "partner", "baskets").collect()
+    # Products, sizes, long baskets and short ones. Without broadcasts, also the coding and two counts of keys.
+    assert sum(any(re.search("/basket_(items|cells)/", file) for file in files) for files in read) == steps
+    wanted = {"a": [("c", 3), ("b", 3)], "b": [("a", 3), ("c", 2)], "c": [("a", 3), ("b", 2)]}
+    assert_same_rows(found, [(name, rank, *row) for name, rows in wanted.items() for rank, row in enumerate(rows, 1)])
+
+
+@pytest.mark.parametrize("long_basket", [1, 1000])
+def test_null_and_repeated_lines_add_no_partners(spark, long_basket):
+    lines = [*basket_rows([["a", "a", ""], ["a"]]), line(None, "a"), line(0, None), line(1, "b", None)]
+    found = top_partners(basket_lines(frame(spark, "invoice_lines", lines)), long_basket=long_basket)
+    assert_same_rows(found, [("", 1, "a", 1, 1.0, 1.0), ("a", 1, "", 1, 0.5, 1.0)])
+
+
 def test_partners_in_a_giant_invoice_take_linear_work(spark):
     giant = spark.range(100_000).selectExpr("1L AS invoice_no", "format_string('%06d', id) AS description")
     partners = top_partners(giant).groupBy("partner").count()

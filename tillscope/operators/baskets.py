bought_together: compute each intermediate result once

Symptom: Ranking the partners in 5.0 million lines read 62.4 million rows, in 14 file scans and 64 stages.
Evidence: Long baskets were picked out of the whole matrix four times, short baskets were paired twice with two scans each, overlaps were counted in both directions, and the items were reread just to count and copy them.
Fix: The cells of long baskets and the candidate pairs are stored once, both sides of a self-join share one shuffle, overlaps are counted one way and mirrored, and the items are counted as they are written and coded as they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1333 -> 1018 s, shuffle 5.15 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 1.64 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 8211 -> 4452 s, shuffle 41.55 -> 19.49 GB, spill 0.00 -> 0.00 GB, read 26.49 -> 11.70 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 605 -> 604 MB; with hot keys, at 1 GB of input CPU 1303 -> 987 s, shuffle 5.19 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 1.66 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tillscope.operators.joins import Lookup
 from tillscope.operators.ranking import with_position
-from tillscope.session import checkpoint_with, concurrently, in_bounded_tasks, local_table, stage
+from tillscope.session import checkpoint_with, concurrently, in_bounded_tasks, local_table, stage, stage_with
 
 
 @dataclass(frozen=True)
 class BasketMatrix:
-    """The whole matrix, stored as its true ``cells`` of ``invoice_no`` and product ``code``.
+    """The whole matrix, as its true ``cells`` of ``invoice_no`` and product ``code``.
 
     ``products`` has each code's ``description`` and ``baskets``, and ``sizes`` each invoice's ``size``.
     Codes rise with popularity and then with text.
@@ -41,17 +41,23 @@ def product_counts(items: DataFrame) -> DataFrame:
     return items.groupBy("description").agg(F.count("*").alias("baskets"))
 
 
-def basket_matrix(lines: DataFrame) -> BasketMatrix:
-    """Number the products, so that work which passes over the matrix many times moves no text."""
-    items = stage(basket_items(lines), "basket_items")
-    invoices = in_bounded_tasks(items.select("invoice_no"), "invoice_no").groupBy("invoice_no")
+def basket_matrix(lines: DataFrame, many_passes: bool = True) -> BasketMatrix:
+    """Number the products, so that work which passes over the matrix moves no text.
+
+    Without ``many_passes``, the coded cells are worth storing only if the products are too many to broadcast.
+    """
+    items, counted = stage_with(basket_items(lines), "basket_items", rows=F.count("*"))
+    invoices = in_bounded_tasks(items.select("invoice_no"), "invoice_no", rows=counted["rows"]).groupBy("invoice_no")
     products, (sizes, seen) = concurrently(
         lines.sparkSession,
         lambda: Lookup.of(with_position(product_counts(items), ["baskets", "description"], "code")),
         lambda: checkpoint_with(invoices.agg(F.count("*").alias("size")), baskets=F.count("*")),
     )
     coded = products.attach(items, ["description"], work=products.table.withColumnRenamed("baskets", "work"))
-    return BasketMatrix(stage(coded.select("invoice_no", "code"), "basket_cells"), products, sizes, seen["baskets"])
+    cells = coded.select("invoice_no", "code")
+    if many_passes or not products.fits_broadcast:
+        cells = stage(cells, "basket_cells")
+    return BasketMatrix(cells, products, sizes, seen["baskets"])
 
 
 def quantities(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillscope.operators.baskets import basket_matrix
 from tillscope.operators.joins import Lookup, hot_keys, lookup_join, salted_join
 from tillscope.operators.ranking import top_per_group
-from tillscope.session import checkpoint, concurrently
+from tillscope.session import checkpoint, concurrently, shuffle_partitions, stage
 
 # Baskets above this size are worth not expanding. The result does not depend on it.
 _LONG_BASKET = 256
@@ -19,11 +19,12 @@ _LONG_BASKET = 256
 
 def top_partners(lines: DataFrame, count: int = 5, long_basket: int = _LONG_BASKET) -> DataFrame:
     """For every product, the ``count`` that share most baskets with it: the rarer first among equals."""
-    matrix = basket_matrix(lines)
+    matrix = basket_matrix(lines, many_passes=False)
     long = Lookup.of(matrix.sizes.where(F.col("size") > long_basket))
     pairs = _pairs(long.attach(matrix.cells, ["invoice_no"], "left_anti"), hot=None).where("code < partner_code")
     if long.rows:
-        shared = _with_long_baskets(pairs, long.attach(matrix.cells, ["invoice_no"], "left_semi"), count)
+        long_cells = stage(long.attach(matrix.cells, ["invoice_no"], "left_semi"), "long_basket_cells")
+        shared = _with_long_baskets(pairs, long_cells, count)
     else:
         shared = _counted(pairs)
     both_ways = shared.selectExpr("stack(2, code, partner_code, partner_code, code) AS (code, partner_code)", "shared")
@@ -41,6 +42,9 @@ def top_partners(lines: DataFrame, count: int = 5, long_basket: int = _LONG_BASK
 
 
 def _pairs(cells: DataFrame, hot: DataFrame | None) -> DataFrame:
+    if hot is None:
+        # Partitioned alike, the two sides of the join share one scan and one shuffle.
+        cells = cells.repartition(shuffle_partitions(cells.sparkSession), "invoice_no")
     pairs = salted_join(cells, cells.withColumnRenamed("code", "partner_code"), ["invoice_no"], hot)
     return pairs.selectExpr("code", "partner_code", "1L AS shared")
 
@@ -65,7 +69,10 @@ def _with_long_baskets(in_short: DataFrame, cells: DataFrame, count: int) -> Dat
     def overlapping() -> Lookup:
         standing = rarest.where("rank = 1").attach(cells, ["code"], "left_semi")
         hot = hot_keys(standing.groupBy("invoice_no").agg(F.pow(F.count("*"), 2).alias("work")), ["invoice_no"])
-        return Lookup.of(_counted(_pairs(standing, hot)).toDF("group", "partner_group", "overlap"))
+        one_way = _counted(_pairs(standing, hot).where("code <= partner_code"))
+        # A group's overlap with itself has no mirror image.
+        mirrored = "stack(2, code, partner_code, nullif(partner_code, code), code) AS (group, partner_group)"
+        return Lookup.of(one_way.selectExpr(mirrored, "shared AS overlap").dropna(subset="group"))
 
     overlaps, groups = concurrently(
         cells.sparkSession, overlapping, lambda: Lookup.of(leaders.attach(products, ["baskets"]).drop("baskets"))
@@ -79,6 +86,9 @@ def _with_long_baskets(in_short: DataFrame, cells: DataFrame, count: int) -> Dat
     candidates = _counted(
         in_short.union(in_long.selectExpr("least(code, partner_code)", "greatest(code, partner_code)", "0L"))
     )
+    if not (groups.fits_broadcast and overlaps.fits_broadcast):
+        # Joins without a broadcast first count their keys, and should not pair the short baskets again for that.
+        candidates = stage(candidates, "candidate_pairs")
     grouped = partners.attach(groups.attach(candidates, ["code"], "left"), ["partner_code"], "left")
     completed = overlaps.attach(grouped, ["group", "partner_group"], "left")
     return completed.selectExpr("code", "partner_code", "shared + zeroifnull(overlap) AS shared")

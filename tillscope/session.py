@@ -40,13 +40,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_bounded_tasks(table: DataFrame, *keys: str) -> DataFrame:
+def in_bounded_tasks(table: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
     """Count ``table`` and partition it by ``keys``, so that more rows make more tasks and not larger ones.
 
     This is for grouping by keys that have few rows each. Left to itself, Spark first groups each whole input
-    split, which merges next to nothing and holds it all in memory.
+    split, which merges next to nothing and holds it all in memory. A caller that knows the ``rows`` spares the count.
     """
-    tasks = max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() / _ROWS_PER_TASK))
+    rows = table.count() if rows is None else rows
+    tasks = max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_PER_TASK))
     return table.repartition(tasks, *keys)
 
 
