@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from tests.support import add_file, assert_same_rows, at, line, write_text
+from tests.support import add_file, assert_same_rows, at, line, recorded_actions, write_text
 from tillscope.errors import MalformedRecordError, MissingColumnsError, NoRowsError
 from tillscope.jobs.handover import run_stored_totals
 from tillscope.jobs.reduction import run_reduction
@@ -92,6 +92,30 @@ def test_handed_over_files_give_rfm_a_quarantine_and_a_report(spark, tmp_path_fa
         run_stored_totals(spark, write_text(folder, "refund.txt", TOTALS_HEADER, records[3]), output)
 
 
+@pytest.mark.parametrize(
+    ("malformed", "strict", "reads"), [([], False, 1), ([], True, 1), (["2,2025-01-01,1,1,x"], False, 2)]
+)
+def test_handed_over_records_are_read_again_only_for_a_quarantine(spark, tmp_path, output, malformed, strict, reads):
+    source, read = write_text(tmp_path, "totals.csv", TOTALS_HEADER, "1,2025-01-01,1,10", *malformed), []
+    with recorded_actions(lambda action: read.extend(action.inputFiles())):
+        result = run_stored_totals(spark, source, output, strict)
+    assert sum("/records/" in file for file in read) == reads
+    assert_same_rows(result.rfm, [(1, 1, 1, 10.0)])
+    assert result.quarantine.columns == ["file", "reason", "record"]
+    assert [row.record.strip() for row in result.quarantine.collect()] == malformed
+
+
+def test_repeated_short_and_empty_records_are_each_reported_once(spark, tmp_path, output):
+    kept = ["1,13/1/2025,1,2", "1,13/1/2025,1,2", "2,2/1/2025,2,", "3,2025-01-12,3,1"]
+    source = write_text(tmp_path, "totals.csv", TOTALS_HEADER, *kept, ",,,", "4,soon,1,1", "5,2025-01-01", ",,,,")
+    result = run_stored_totals(spark, source, output)
+    assert_same_rows(result.rfm, [(1, 1, 1, 4.0), (2, 12, 1, 0.0), (3, 2, 1, 1.0)])
+    dropped = {"no_date": 2, "too_few_fields": 1, "too_many_fields": 1}
+    assert result.report == {"kept": 4, "valued_at_one": 0, "dropped": dropped}
+    with pytest.raises(NoRowsError, match="no customer"):
+        run_stored_totals(spark, write_text(tmp_path, "empty.csv", TOTALS_HEADER), output)
+
+
 def test_csv_and_parquet_give_the_same_reduction(spark, small_dir, tmp_path):
     as_csv = write_csv(read_table(spark, small_dir, "health_survey"), str(tmp_path), "survey")
     from_csv, from_parquet = (

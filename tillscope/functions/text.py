stored_totals_rfm_job: tally the records as they are stored

Symptom: The RFM table of 5.0 million records read 30.2 million rows and took 116 CPU seconds.
Evidence: The stored records were scanned separately for the table, the report and the quarantine; the pass that finds each file's date order took 45 CPU seconds, with two failing casts for every date with its year first.
Fix: The report is counted while the records are written, the quarantine and the strict mode read them again only if some are malformed, and only dates with the year last reach the casts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1573 -> 1225 s, shuffle 2.94 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 9.10 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7856 -> 5925 s, shuffle 19.35 -> 19.35 GB, spill 0.00 -> 0.00 GB, read 60.42 -> 55.91 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1572 -> 1340 s, shuffle 2.97 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 9.03 GB, longest task 29 -> 34 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -91,5 +91,7 @@ def parse_any_date(text: Column, day_first: Column) -> Column:
 
 def day_first_vote(text: Column) -> Column:
     """For a date with its year last: 1 if only the day can come first, -1 if only the month can, else 0."""
-    first, second = (F.regexp_extract(F.trim(text), _YEAR_LAST, part).try_cast("int") for part in (1, 2))
-    return (first > 12).cast("int") - (second > 12).cast("int")
+    trimmed = F.trim(text)
+    first, second = (F.regexp_extract(trimmed, _YEAR_LAST, part).try_cast("int") for part in (1, 2))
+    # Other texts must not reach the casts: each one that fails costs Spark an exception.
+    return F.when(trimmed.rlike(_YEAR_LAST), (first > 12).cast("int") - (second > 12).cast("int"))

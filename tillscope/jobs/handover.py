@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillscope.errors import require_rows
 from tillscope.operators.cleaning import IDENTITY_COLUMNS, IDENTITY_RULES, first_fault
 from tillscope.operators.rfm import rfm, without_net_refunds
-from tillscope.session import concurrently, stage
+from tillscope.session import concurrently, stage_with
 from tillscope.sources.csv_files import FAULT, FILE, RECORD, CsvFiles
 from tillscope.sources.inputs import conform, refuse_malformed
 from tillscope.sources.storage import write_json, write_table
@@ -18,6 +18,7 @@ from tillscope.sources.storage import write_json, write_table
 _log = logging.getLogger(__name__)
 
 _SCHEMA = "invoice_no string, invoice_date timestamp_ntz, customer_id bigint, total_price double"
+_WRONG_WIDTHS = ("too_many_fields", "too_few_fields")
 
 
 @dataclass(frozen=True)
@@ -37,27 +38,27 @@ def run_stored_totals(spark: SparkSession, source: CsvFiles | str, output: str,
     quarantined, or fails the run if ``strict``. Customers who got back more than they spent are left out.
     """
     layouts = (source if isinstance(source, CsvFiles) else CsvFiles(source)).layouts(spark)
-    records = stage(reduce(DataFrame.unionByName, map(_valued, layouts)), "records")
-    if strict:
-        refuse_malformed(records)
     reason = F.coalesce(FAULT, first_fault(IDENTITY_RULES))
-    customers, tally = concurrently(
-        spark,
-        lambda: require_rows(without_net_refunds(rfm(records.where(reason.isNull()))), "no customer remains"),
-        records.groupBy(reason, "has_total").count().collect,
+    drops = {fault: F.count_if(reason == fault) for fault in (*_WRONG_WIDTHS, *IDENTITY_RULES)}
+    records, tally = stage_with(
+        reduce(DataFrame.unionByName, map(_valued, layouts)),
+        "records",
+        kept=F.count_if(reason.isNull()),
+        valued_at_one=F.count_if(reason.isNull() & ~F.col("has_total")),
+        **drops,
     )
-    malformed = records.select(FILE, FAULT, RECORD).dropna(subset=FAULT).toDF("file", "reason", "record")
+    has_malformed = any(tally[fault] for fault in _WRONG_WIDTHS)
+    malformed = records.dropna(subset=FAULT) if has_malformed else records.limit(0)
+    if strict:
+        refuse_malformed(malformed)
+    customers = require_rows(without_net_refunds(rfm(records.where(reason.isNull()))), "no customer remains")
+    set_aside = malformed.select(FILE, FAULT, RECORD).toDF("file", "reason", "record")
     table, quarantine = concurrently(
-        spark, lambda: write_table(customers, output, "rfm"), lambda: write_table(malformed, output, "quarantine")
+        spark, lambda: write_table(customers, output, "rfm"), lambda: write_table(set_aside, output, "quarantine")
     )
 
-    report = {"kept": 0, "valued_at_one": 0, "dropped": {}}
-    for fault, has_total, count in tally:
-        if fault:
-            report["dropped"][fault] = report["dropped"].get(fault, 0) + count
-        else:
-            report["kept"] += count
-            report["valued_at_one"] += 0 if has_total else count
+    dropped = {fault: tally[fault] for fault in drops if tally[fault]}
+    report = {"kept": tally["kept"], "valued_at_one": tally["valued_at_one"], "dropped": dropped}
     _log.info("kept %(kept)d records and dropped %(dropped)s", report)
     if report["valued_at_one"]:
         _log.warning("%(valued_at_one)d lines count as 1.0 each, since their files have no total column", report)
